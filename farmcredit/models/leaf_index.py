@@ -1,0 +1,106 @@
+"""Finding the leaves that a batch of rows reaches in a forest. This runs inside Spark tasks.
+
+A feature's thresholds cut its values into intervals, and each leaf admits a range of intervals of
+every feature. With one bit per leaf, the leaves a row reaches are the AND of one precomputed bit
+set per feature (after QuickScorer, Lucchese et al. 2015), so no tree has to be walked.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+
+from farmcredit.domain import TICKS
+
+_WORD_BITS = 64
+
+
+def _round_to_ticks(values: np.ndarray) -> np.ndarray:
+    return np.trunc(values * TICKS + np.copysign(0.5, values)) / TICKS + 0.0
+
+
+def _rate(node: dict) -> float:
+    return node["count_1"] / (node["count_0"] + node["count_1"])
+
+
+class LeafIndex:
+    """A forest's leaves, laid out for scoring columns of feature values."""
+
+    def __init__(self, nodes: Sequence[dict], features: Sequence[str]):
+        self.features = list(features)
+        self.trees = sum(node["node_no"] == 0 for node in nodes)
+        splits = [node for node in nodes if node["left_no"] >= 0]
+        self.cuts = [np.unique([node["threshold"] for node in splits if node["feature"] == name]) for name in features]
+        self.rates, self.first, self.last, self.credits = (np.array(part).T for part in zip(*self._leaves(nodes)))
+        self.admitted = [self._bit_sets(place) for place in range(len(features))]
+
+    def _leaves(self, nodes: Sequence[dict]) -> Iterator[tuple]:
+        """Each leaf's rate and, per feature, its first and last interval and its credit along the path."""
+        node_at = {(node["tree_no"], node["node_no"]): node for node in nodes}
+        everything = np.zeros(len(self.cuts), np.int32), np.array([len(cuts) for cuts in self.cuts], np.int32)
+        pending = [(node_at[key], *everything, np.zeros(len(self.cuts))) for key in sorted(node_at) if key[1] == 0]
+        while pending:
+            node, first, last, credits = pending.pop()
+            if node["left_no"] < 0:
+                yield _rate(node), first, last, credits
+                continue
+            place = self.features.index(node["feature"])
+            cut = int(np.searchsorted(self.cuts[place], node["threshold"]))
+            split = np.arange(len(self.cuts)) == place
+            left, right = (node_at[node["tree_no"], node[side]] for side in ("left_no", "right_no"))
+            for child, child_first, child_last in (
+                (left, first, np.where(split, np.minimum(last, cut), last)),
+                (right, np.where(split, np.maximum(first, cut + 1), first), last),
+            ):
+                if child_first[place] <= child_last[place]:
+                    pending.append((child, child_first, child_last, credits + split * (_rate(child) - _rate(node))))
+
+    def _bit_sets(self, place: int) -> np.ndarray:
+        """For each interval of a feature, the leaves that admit it."""
+        intervals = np.arange(len(self.cuts[place]) + 1)[:, None]
+        admits = (self.first[place] <= intervals) & (intervals <= self.last[place])
+        padded = np.pad(admits, ((0, 0), (0, -len(self.rates) % _WORD_BITS)))
+        return np.packbits(padded, axis=1, bitorder="little").view("<u8")
+
+    def intervals(self, columns: Sequence) -> list[np.ndarray]:
+        """The interval of each value of each Arrow column. Nulls fall into the last."""
+        values = (column.to_numpy(zero_copy_only=False) for column in columns)
+        return [np.searchsorted(cuts, column) for cuts, column in zip(self.cuts, values)]
+
+    def _reached(self, intervals: Sequence[np.ndarray], free: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of row and reached leaf. With a ``free`` feature, the leaves that any value of it reaches."""
+        width = self.admitted[0].shape[1]
+        words = np.tile(np.bitwise_or.reduce(self.admitted[0]), (len(intervals[0]), 1))
+        for place, bit_sets in enumerate(self.admitted):
+            if place != free:
+                words &= bit_sets.take(intervals[place], axis=0)
+        at = np.flatnonzero(words != 0)
+        bits, found = words.take(at), [at[:0]]
+        while len(at):
+            below_lowest = (bits - 1) & ~bits
+            found.append(at * _WORD_BITS + np.bitwise_count(below_lowest))
+            bits &= bits - 1
+            more = np.flatnonzero(bits != 0)
+            at, bits = at.take(more), bits.take(more)
+        positions = np.concatenate(found)
+        rows = positions // (width * _WORD_BITS)
+        return rows, positions - rows * (width * _WORD_BITS)
+
+    def probability(self, intervals: Sequence[np.ndarray]) -> np.ndarray:
+        """The mean rate of class 1 in the reached leaves."""
+        rows, leaves = self._reached(intervals)
+        return _round_to_ticks(np.bincount(rows, self.rates.take(leaves)) / self.trees)
+
+    def contributions(self, intervals: Sequence[np.ndarray]) -> np.ndarray:
+        """Rows by features: how far the splits on each feature moved the probability."""
+        rows, leaves = self._reached(intervals)
+        totals = [np.bincount(rows, credits.take(leaves)) for credits in self.credits]
+        return _round_to_ticks(np.column_stack(totals) / self.trees)
+
+    def sweep(self, intervals: Sequence[np.ndarray], place: int) -> np.ndarray:
+        """Rows by intervals of one feature: the probability if that feature alone lay there."""
+        rows, leaves = self._reached(intervals, free=place)
+        width = len(self.cuts[place]) + 2
+        cells, rates = len(intervals[0]) * width, self.rates.take(leaves)
+        entered = np.bincount(rows * width + self.first[place].take(leaves), rates, cells)
+        passed = np.bincount(rows * width + self.last[place].take(leaves) + 1, rates, cells)
+        return _round_to_ticks((entered - passed).reshape(-1, width)[:, :-1].cumsum(axis=1) / self.trees)
