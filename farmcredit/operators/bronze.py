@@ -1,5 +1,6 @@
 """Sorting the lines of landed CSV files into bronze rows and a quarantine."""
 
+from codecs import BOM_UTF8
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,6 @@ from farmcredit.sources.workspace import materialize
 
 BRONZE_COLUMNS = ("farmer_id", "district_id", *REPORTED_MEASURES, "crop_name", "remarks_if_any")
 
-_BYTE_ORDER_MARK_SIZE = 3
 _WITHOUT_CR = "if(endswith(line, chr(13)), left(line, length(line) - 1), line)"
 
 
@@ -44,7 +44,7 @@ def _describe_files(lines: DataFrame) -> DataFrame:
         "filter(headers, (field, place) -> collides[place]) AS colliding",
         "CASE WHEN header IS NULL THEN 'empty' WHEN array_contains(collides, true) THEN 'refused' ELSE 'loaded' END AS load_state",
         # Counting an LF for every line overshoots by one byte if the last line has none.
-        f"if(unread_bytes + 1 IN (0, {_BYTE_ORDER_MARK_SIZE}), last_id, NULL) AS unended_id",
+        f"if(unread_bytes + 1 IN (0, {len(BOM_UTF8)}), last_id, NULL) AS unended_id",
     )
 
 

@@ -10,15 +10,15 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _enveloped(payload: str) -> Column:
-    """Parse a payload inside an envelope, with all fields as text.
+    """Parse a payload, with all fields as text, as the first item of a list that ends in a seal.
 
-    ``from_json`` stops after the first value and accepts whatever follows. In the envelope,
-    trailing text is a syntax error, a second value, or keeps the seal from being read.
+    On its own, ``from_json`` stops after the first value and accepts whatever follows. In the
+    list, trailing text is a syntax error, a further item, or cuts the seal off.
     """
     members = ", ".join(f"{name}: string" for name in APPLICATION_FEATURES)
     return F.from_json(
-        F.concat(F.lit('{"_content":['), payload, F.lit('],"_sealed":true}')),
-        f"_content array<struct<{members}>>, _sealed boolean, _broken string",
+        F.concat(F.lit('{"_items":['), payload, F.lit(',{"_seal":"intact"}]}')),
+        f"_items array<struct<{members}, _seal: string>>, _broken string",
         {**_STRICT, "columnNameOfCorruptRecord": "_broken"},
     )
 
@@ -40,8 +40,8 @@ def parse_payloads(requests: DataFrame, payload: str = "payload") -> DataFrame:
     A payload must be exactly one JSON object. Numbers may be quoted but must be whole and fit
     their type. Members that are absent or of another kind give null.
     """
-    only_object = """CASE WHEN _envelope._sealed AND _envelope._broken IS NULL AND size(_envelope._content) = 1
-                          THEN _envelope._content[0] END"""
+    only_object = """CASE WHEN _envelope._broken IS NULL AND size(_envelope._items) = 2
+                           AND get(_envelope._items, 1)._seal = 'intact' THEN get(_envelope._items, 0) END"""
     opened = requests.withColumn("_envelope", _enveloped(payload)).withColumn("_form", F.expr(only_object))
     fields = {
         field.name: _text_member(payload, field.name)

@@ -206,7 +206,7 @@ class Population:
             how="inner",
             where=F.expr("raw_ticks >= from_ticks AND raw_ticks < until_ticks"),
         )
-        percentile = f"try_divide(farms_below + if(raw_ticks = from_ticks, farms, 0) / 2, {self.size}) AS percentile"
+        percentile = f"try_divide(farms_below + if(raw_ticks = from_ticks, farms / 2, farms), {self.size}) AS percentile"
         return located.selectExpr(*scored.columns, percentile)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farmcredit.catalog import job
 from farmcredit.domain import APPROVAL_MODEL, FARM_SCORE, RISK_MODEL
 from farmcredit.functions import wording
 from farmcredit.models.generators import ChatEndpoint, DryRun
@@ -34,6 +35,7 @@ def hosted_advisor(spark: SparkSession, word_limit: int | None = None) -> Adviso
     )
 
 
+@job
 def build_applicant_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the prompt that asks a language model to explain each decision."""
     forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
@@ -45,6 +47,7 @@ def build_applicant_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def advise_applicants_with_fallback(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, advisor: Advisor | None = APPLICANT_DRY_RUN
 ) -> DataFrame:
@@ -66,6 +69,7 @@ def advise_applicants_with_fallback(
     return Table(spark, f"{output_dir}/applicant_advice").replace(advice.drop("prompt"))
 
 
+@job
 def advise_farmers_with_fallback(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, advisor: Advisor | None = FARMER_DRY_RUN
 ) -> DataFrame:
@@ -88,6 +92,7 @@ def advise_farmers_with_fallback(
     return Table(spark, f"{output_dir}/farmer_advice").replace(advice)
 
 
+@job
 def write_applicant_advice(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Have the hosted language model explain each decision in under 200 words.
 
@@ -98,6 +103,7 @@ def write_applicant_advice(spark: SparkSession, data_dir: str, output_dir: str |
     return advise_applicants_with_fallback(spark, data_dir, output_dir, advisor).drop("reply")
 
 
+@job
 def write_farmer_action_plans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Have the hosted language model write each farmer a step-by-step plan for raising their score.
 

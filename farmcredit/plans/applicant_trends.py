@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farmcredit.catalog import job
 from farmcredit.domain import APPROVAL_MODEL, MAX_SCORE, MIN_SCORE
 from farmcredit.functions.form import loan_to_income
 from farmcredit.functions.parsing import month_of
@@ -24,6 +25,7 @@ def _decided(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess(inputs.valid_applications(spark, data_dir), inputs.stored_forest(spark, data_dir, APPROVAL_MODEL))
 
 
+@job
 def monthly_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per month the reasons given for rejections. An application counts under each of its reasons."""
     rejected = with_reasons(_decided(spark, data_dir)).where("tier = 'rejected'")
@@ -39,6 +41,7 @@ def monthly_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.withColumn("share_of_month", share).drop("listed_first")
 
 
+@job
 def reapplication_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each rejection to the applicant's next valid attempt: what changed, and whether it worked."""
     attempts = _decided(spark, data_dir).where("applicant_id IS NOT NULL")
@@ -55,6 +58,7 @@ def reapplication_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_monthly_applicant_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many people applied in each month and up to it, and their median loan-to-income ratio."""
     months = (
@@ -75,6 +79,7 @@ def approx_monthly_applicant_profile(spark: SparkSession, data_dir: str) -> Data
     )
 
 
+@job
 def fit_bureau_score_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a skew-normal distribution to each applicant's latest bureau score, as a target for the farm score.
 

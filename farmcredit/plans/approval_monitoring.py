@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farmcredit.catalog import job
 from farmcredit.domain import APPLICATION_FEATURES, APPROVAL_MODEL, CANDIDATE_MODEL, TICKS
 from farmcredit.functions import decisions
 from farmcredit.functions.form import encoded_features
@@ -18,6 +19,7 @@ _SWEEP_STEP_PERCENT = 5
 _DRIFT_BLOCK = 2**16
 
 
+@job
 def approval_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate the forest in service and its candidate against officers' past decisions."""
     names = (APPROVAL_MODEL, CANDIDATE_MODEL)
@@ -31,6 +33,7 @@ def approval_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated.unpivot([], list(names), "model_name", "metrics").select("model_name", "metrics.*")
 
 
+@job
 def approval_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show approvals, precision, recall and accuracy on past decisions for cut-offs from 5% to 95%."""
     forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
@@ -61,6 +64,7 @@ def approval_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def compare_approval_models(spark: SparkSession, data_dir: str, candidate_path: str | None = None) -> DataFrame:
     """Show how valid applications would move between tiers if the candidate replaced the model in service."""
     current = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
@@ -78,6 +82,7 @@ def compare_approval_models(spark: SparkSession, data_dir: str, candidate_path:
     )
 
 
+@job
 def approval_rates_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the model's approval rates by education, employment and family size, as a fairness check."""
     assessed = assess(inputs.valid_applications(spark, data_dir), inputs.stored_forest(spark, data_dir, APPROVAL_MODEL))
@@ -91,6 +96,7 @@ def approval_rates_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("rate_to_best", F.expr("try_divide(approval_rate, max(approval_rate) OVER (PARTITION BY attribute))"))
 
 
+@job
 def application_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per feature and year how far applications have moved from the past decisions.
 
@@ -127,6 +133,7 @@ def application_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.where("applications > 0")
 
 
+@job
 def shuffled_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much accuracy the approval model loses when one feature's values are dealt out at random."""
     forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)

@@ -5,6 +5,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from farmcredit.catalog import job
 from farmcredit.domain import APPLICATION_FEATURES
 from farmcredit.functions.decisions import prediction
 from farmcredit.models.runs import RUN_TABLE, RunTable, Trial, stable_id
@@ -35,6 +36,7 @@ def _rate(predicted: DataFrame) -> Row:
     return predicted.agg(classification_metrics("approved", "prediction")).first()[0]
 
 
+@job
 def train_approval_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = APPROVAL_FOREST
 ) -> DataFrame:
@@ -72,6 +74,7 @@ def _mean_metrics(results: list[dict], settings: TreeSettings) -> dict[str, floa
     return {name: fmean(result[name] for result in rated) for name in ("accuracy", "f1", "weighted_f1")} if rated else {}
 
 
+@job
 def cross_validate_approval_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate forests and boosted trees, with all cases of an applicant in the same fold.
 

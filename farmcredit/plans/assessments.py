@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farmcredit.catalog import job
 from farmcredit.domain import (
     AMOUNT_STEP,
     APPROVAL_MODEL,
@@ -30,6 +31,7 @@ from farmcredit.sources.workspace import output_folder
 DECISION_COLUMNS = ("loan_status", "confidence", "tier")
 
 
+@job
 def assess_applications(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
 ) -> DataFrame:
@@ -45,12 +47,14 @@ def assess_applications(
     return Table(spark, f"{output_folder(spark, output_dir)}/assessments").replace(assessed)
 
 
+@job
 def explain_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each decision by the fixed rules: strengths if approved, reasons and remedies if not."""
     assessed = assess(inputs.applications(spark, data_dir), inputs.stored_forest(spark, data_dir, APPROVAL_MODEL))
     return explain(assessed).select("application_id", "tier", "score_band", "reasons", "recommendations", "explanation")
 
 
+@job
 def upsert_latest_assessment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_load_before: str = "2025-07-01"
 ) -> DataFrame:
@@ -74,6 +78,7 @@ def upsert_latest_assessment(
     return table.merge(assess_latest(received.where(~early))).select(*columns, "change_kind")
 
 
+@job
 def assess_thin_file_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assess applications without a usable bureau score, with the applicant's farm score in its place."""
     forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
@@ -94,6 +99,7 @@ def assess_thin_file_applicants(spark: SparkSession, data_dir: str) -> DataFrame
     return assessed.select("application_id", "applicant_id", "farm_score", "violations", *DECISION_COLUMNS)
 
 
+@job
 def find_approvable_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each rejection, find the largest smaller loan and the lowest higher score that would be approved."""
     forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
@@ -110,6 +116,7 @@ def find_approvable_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def decision_path_contributions(spark: SparkSession, data_dir: str, top: int = TOP_FEATURES) -> DataFrame:
     """Name the features that moved each valid application's approval probability most, with their effect."""
     forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)

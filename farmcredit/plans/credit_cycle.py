@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farmcredit.catalog import job
 from farmcredit.domain import FARM_SCORE
 from farmcredit.operators.actions import with_advice
 from farmcredit.operators.outcomes import attach_outcomes, is_held_out
@@ -64,6 +65,7 @@ def advance_cycle(spark: SparkSession, data_dir: str, output_dir: str, until: st
     return due
 
 
+@job
 def run_farm_credit_cycle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build silver and gold, choose a default model, and publish the farmer report scored by it.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farmcredit.catalog import job
 from farmcredit.domain import FARM_SCORE, MAX_SCORE, MEASURES, MIN_SCORE, RISK_MODEL
 from farmcredit.functions.literals import double_sql
 from farmcredit.operators.metrics import risk_metrics
@@ -23,6 +24,7 @@ def _rated_outcomes(spark: SparkSession, data_dir: str, *by: Column) -> DataFram
     return outcomes.withColumn("probability", forest.probability())
 
 
+@job
 def default_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate the default model (``r2``, ``auc``) and the farm score (``score_auc``), overall and per issue year."""
     outcomes = _rated_outcomes(spark, data_dir, F.expr("coalesce(string(year(issued_on)), 'unknown') AS issue_year"))
@@ -38,6 +40,7 @@ def default_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def default_calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare predicted with observed default rates by decile of risk. Equal probabilities share a decile."""
     counts = _rated_outcomes(spark, data_dir).groupBy("probability").agg(F.expr("sum(loans) AS loans"), F.expr("sum(defaults) AS defaults"))
@@ -52,6 +55,7 @@ def default_calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def default_rate_by_score_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the default rate in each band of the farm score, and that of lending only from the band up."""
     last_band = MAX_SCORE - BAND_WIDTH
@@ -69,6 +73,7 @@ def default_rate_by_score_band(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def default_risk_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show mean score and default risk as one measure is moved across its range in every farm."""
     forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)

@@ -8,6 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farmcredit.catalog import job
 from farmcredit.domain import MEASURES, RISK_FEATURES
 from farmcredit.models.runs import RUN_TABLE, RunTable, Trial, stable_id
 from farmcredit.models.trees import BOOSTED_TREES, RANDOM_FOREST, TrainingSet, TreeModel, TreeSettings, training_set
@@ -59,12 +60,14 @@ def _held_out_metrics(model: TreeModel, outcomes: DataFrame, training: TrainingS
     return {"train_rows": training.size, "holdout_rows": rating.loans, "r2": rating.r2, "auc": rating.auc}
 
 
+@job
 def build_default_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each finished loan its farm's features. A farmer's loans are all held out or none is."""
     loans = _labelled_loans(spark, data_dir, inputs.scored_farms(spark, data_dir).farms)
     return loans.select("loan_id", "farmer_id", *RISK_FEATURES, "defaulted", is_held_out("farmer_id").alias("is_holdout"))
 
 
+@job
 def train_default_forest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = DEFAULT_FOREST
 ) -> DataFrame:
@@ -79,6 +82,7 @@ def train_default_forest(
     return scored.selectExpr("farmer_id", "coalesce(loans, 0) AS training_loans", "default_probability")
 
 
+@job
 def train_default_boosted(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = DEFAULT_BOOSTED
 ) -> DataFrame:
@@ -132,6 +136,7 @@ def load_best_model(spark: SparkSession, output_dir: str) -> TreeModel:
     return TreeModel.load(spark, VersionedFolder(spark, f"{output_dir}/{BEST_MODEL_MARK}").current().notes()["model_path"])
 
 
+@job
 def select_default_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Try forests and boosted trees of several depths, and choose by R-squared on held-out farmers' loans.
 
@@ -148,6 +153,7 @@ def select_default_model(spark: SparkSession, data_dir: str, output_dir: str | N
     return small_table(spark, rows, schema)
 
 
+@job
 def learned_default_importances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit a forest and boosted trees on all finished loans, and rank the features in each.
 
@@ -172,6 +178,7 @@ def learned_default_importances(spark: SparkSession, data_dir: str, output_dir:
     return rank_importances(small_table(spark, rows, schema), "model_family")
 
 
+@job
 def backtest_default_model(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_FOREST) -> DataFrame:
     """Rate, for each year, a model trained on earlier years' loans with the farm details known at issue."""
     loans = inputs.finished_loans(spark, data_dir)
@@ -189,6 +196,7 @@ def backtest_default_model(spark: SparkSession, data_dir: str, settings: TreeSet
     return small_table(spark, map_concurrently(spark, backtest, years[1:]), schema)
 
 
+@job
 def fit_score_weights_to_defaults(spark: SparkSession, data_dir: str, penalty: float = 0.0001) -> DataFrame:
     """Suggest score weights from a logistic regression of default on the five scaled measures.
 

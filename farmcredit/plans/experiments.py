@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farmcredit.catalog import job
 from farmcredit.functions.wording import NO_IMPORTANCES
 from farmcredit.models.runs import RUN_TABLE, RunTable, best_runs, fold_entries, summarize_runs
 from farmcredit.operators.importances import forest_importances, summarize_importances
@@ -10,6 +11,7 @@ from farmcredit.sources.raw import read_raw
 from farmcredit.sources.workspace import output_folder
 
 
+@job
 def log_experiment_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 2) -> DataFrame:
     """Fold the training log, oldest entries first, into the table ``runs`` of each run's latest state.
 
@@ -21,16 +23,19 @@ def log_experiment_runs(spark: SparkSession, data_dir: str, output_dir: str | No
     return summarize_runs(runs.read())
 
 
+@job
 def best_run_per_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each experiment's best finished run by R-squared, with the path of its model."""
     return best_runs(summarize_runs(fold_entries(read_raw(spark, data_dir, "experiment_runs"))))
 
 
+@job
 def stored_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features of every stored forest by their share of its splits' gain."""
     return forest_importances(read_raw(spark, data_dir, "forest_nodes"))
 
 
+@job
 def top_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each stored forest's five most important features as the text that prompts quote."""
     nodes = read_raw(spark, data_dir, "forest_nodes")

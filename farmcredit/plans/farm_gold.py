@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farmcredit.catalog import job
 from farmcredit.domain import EXCELLENT_SCORE, FARM_SCORE, LENDING_SCORE, MEASURES, MIN_SCORE, TICKS
 from farmcredit.functions.literals import double_sql
 from farmcredit.functions.parsing import is_before, normalize_crop
@@ -69,6 +70,7 @@ def read_gold(spark: SparkSession, gold_dir: str) -> ScoredFarms:
     return ScoredFarms(read_versions(version), Population.from_notes(version.notes()["population"]), _stored_ranking(version))
 
 
+@job
 def build_farm_gold(spark: SparkSession, data_dir: str, output_dir: str | None = None, design: ScoreDesign = ScoreDesign()) -> DataFrame:
     """Give every farmer a credit score from 300 to 900, by their rank in weighted farm measures.
 
@@ -79,6 +81,7 @@ def build_farm_gold(spark: SparkSession, data_dir: str, output_dir: str | None =
     return gold_from_silver(spark, output_dir, design).select("farmer_id", "district_id", "raw_score", "percentile", FARM_SCORE)
 
 
+@job
 def approx_farm_scores(spark: SparkSession, data_dir: str, design: ScoreDesign = ScoreDesign()) -> DataFrame:
     """Score all farms from a quantile sketch, which spares the shuffles of an exact ranking."""
     farms = materialize(inputs.current_farms(spark, data_dir))
@@ -92,6 +95,7 @@ def approx_farm_scores(spark: SparkSession, data_dir: str, design: ScoreDesign =
     return count_reached(placed, design.cut_points(), {FARM_SCORE: "percentile"}, MIN_SCORE)
 
 
+@job
 def farm_score_components(spark: SparkSession, data_dir: str, design: ScoreDesign = ScoreDesign()) -> DataFrame:
     """Break each farm's raw score down by measure: scaled value, contribution and remaining room."""
     farms = materialize(inputs.current_farms(spark, data_dir))
@@ -106,6 +110,7 @@ def farm_score_components(spark: SparkSession, data_dir: str, design: ScoreDesig
     )
 
 
+@job
 def farm_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the scores of all farms and of each district, to audit them against their design."""
     farms = inputs.scored_farms(spark, data_dir).farms
@@ -127,6 +132,7 @@ def farm_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def farm_score_shift(spark: SparkSession, data_dir: str, old_build_before: str = "2025-01-01") -> DataFrame:
     """Compare each score with that from the reports received before a date, and name the cause of the change."""
     reports, conditions = read_raw(spark, data_dir, "farm_reports"), inputs.district_conditions(spark, data_dir)
@@ -145,6 +151,7 @@ def farm_score_shift(spark: SparkSession, data_dir: str, old_build_before: str =
     return both.selectExpr("farmer_id", "old_score", "new_score", "new_score - old_score AS score_shift", cause)
 
 
+@job
 def score_weight_sensitivity(spark: SparkSession, data_dir: str, design: ScoreDesign = ScoreDesign()) -> DataFrame:
     """Show how far scores move when one measure's weight is set to 0. All variants share one ranking job."""
     farms = materialize(inputs.current_farms(spark, data_dir))
@@ -166,6 +173,7 @@ def score_weight_sensitivity(spark: SparkSession, data_dir: str, design: ScoreDe
     )
 
 
+@job
 def district_peer_percentile(spark: SparkSession, data_dir: str, design: ScoreDesign = ScoreDesign()) -> DataFrame:
     """Rank each farm among those of its district and crop, so that local rain and soil don't mask good farming."""
     farms = materialize(inputs.current_farms(spark, data_dir, "crop").withColumn("crop", normalize_crop("crop")))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farmcredit.catalog import job
 from farmcredit.domain import MEASURES, REPORTED_MEASURES
 from farmcredit.functions.parsing import is_blank, month_of, parse_measure
 from farmcredit.operators.changes import as_first_load, latest_with_change_kind
@@ -43,6 +44,7 @@ def publish_silver(farms: DataFrame, output_dir: str, schema: str = SILVER_SCHEM
     return Table(farms.sparkSession, f"{output_dir}/{SILVER_TABLE}").replace(silver, {"scales": asdict(scales)})
 
 
+@job
 def build_farm_silver(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the reports into one typed row per farmer, with district conditions and no missing measure.
 
@@ -51,12 +53,14 @@ def build_farm_silver(spark: SparkSession, data_dir: str, output_dir: str | None
     return publish_silver(inputs.current_farms(spark, data_dir), output_folder(spark, output_dir))
 
 
+@job
 def fill_missing_by_strategy(spark: SparkSession, data_dir: str, strategies: Mapping[str, str | float] | None = None) -> DataFrame:
     """Treat each measure's missing values in its own way: ``drop``, ``mean``, ``median`` or a constant."""
     farms = materialize(inputs.current_farms(spark, data_dir).select("farmer_id", *MEASURES))
     return handle_missing(farms, strategies or DEFAULT_STRATEGIES)
 
 
+@job
 def approx_fill_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each measure's median and outer percentiles in a single pass, and count its gaps."""
     summaries = inputs.current_farms(spark, data_dir).selectExpr(
@@ -76,6 +80,7 @@ def approx_fill_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def farm_input_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per month and measure the raw entries that are null, blank, unreadable or usable."""
     reports = read_raw(spark, data_dir, "farm_reports").withColumn("received_month", month_of("received_at"))
@@ -95,6 +100,7 @@ def farm_input_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def merge_farm_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cut_offs: Sequence[str] = ("2025-01-01", "2025-07-01")
 ) -> DataFrame:
@@ -114,6 +120,7 @@ def merge_farm_updates(
     return table.read().select("farmer_id", "report_id", "district_id", "reported_at", *REPORTED_MEASURES, "change_kind")
 
 
+@job
 def farm_yield_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each farmer's yearly yields as credit features: level, worst year, spread and trend."""
     reports = read_raw(spark, data_dir, "farm_reports").select(
@@ -131,6 +138,7 @@ def farm_yield_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def district_conditions_from_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the station feed, with its corrections and gaps, into yearly rainfall and soil per district.
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farmcredit.catalog import job
 from farmcredit.domain import FARM_SCORE, LENDING_SCORE, RISK_MODEL
 from farmcredit.operators.actions import ADVISED_ACTIONS, greedy_plan, with_advice, with_ranked_actions
 from farmcredit.plans import inputs
@@ -12,6 +13,7 @@ from farmcredit.sources.workspace import output_folder
 REPORT_TABLE = "farmer_report"
 
 
+@job
 def rank_farm_actions(spark: SparkSession, data_dir: str, top: int = ADVISED_ACTIONS) -> DataFrame:
     """Find the single changes that would raise each farmer's score the most."""
     gold = inputs.scored_farms(spark, data_dir)
@@ -21,6 +23,7 @@ def rank_farm_actions(spark: SparkSession, data_dir: str, top: int = ADVISED_ACT
     )
 
 
+@job
 def plan_steps_to_target_score(spark: SparkSession, data_dir: str, target: int = LENDING_SCORE) -> DataFrame:
     """Give each farmer below ``target`` a sequence of changes that leads to it, or as near as possible."""
     gold = inputs.scored_farms(spark, data_dir)
@@ -36,6 +39,7 @@ def plan_steps_to_target_score(spark: SparkSession, data_dir: str, target: int =
     )
 
 
+@job
 def publish_farmer_report(
     spark: SparkSession,
     data_dir: str,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farmcredit.catalog import job
 from farmcredit.domain import APPLICATION_FEATURES, ASSET_FIELDS
 from farmcredit.functions import form
 from farmcredit.functions.formatting import format_money, format_ratio
@@ -14,12 +15,14 @@ from farmcredit.sources.tables import Table
 from farmcredit.sources.workspace import output_folder
 
 
+@job
 def parse_application_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw JSON requests into typed forms. A bad payload is flagged and stops nothing."""
     requests = read_raw(spark, data_dir, "application_requests").select("request_id", "payload")
     return drop_copies(parse_payloads(requests), "request_id")
 
 
+@job
 def validate_applications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every application against the form, and name each field that fails.
 
@@ -37,6 +40,7 @@ def validate_applications(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
+@job
 def encode_application_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out each application's eleven model features, and say whether all are present."""
     forms = read_raw(spark, data_dir, "loan_applications").select("application_id", *APPLICATION_FEATURES)
@@ -45,6 +49,7 @@ def encode_application_features(spark: SparkSession, data_dir: str) -> DataFrame
     return encoded.withColumn("is_complete", F.expr(complete))
 
 
+@job
 def application_key_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each application its loan-to-income ratio and total assets, with their display text."""
     amounts = read_raw(spark, data_dir, "loan_applications").select("application_id", "income_annum", "loan_amount", *ASSET_FIELDS)

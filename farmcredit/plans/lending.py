@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farmcredit.catalog import job
 from farmcredit.domain import FARM_SCORE, LENDING_SCORE, RISK_MODEL
 from farmcredit.operators.farms import REPORT_ORDER, attach_conditions, parse_reports
 from farmcredit.operators.joins import hot_keys, latest_known, lookup_join
@@ -30,6 +31,7 @@ def farms_at_issue(spark: SparkSession, data_dir: str, loans: DataFrame) -> Data
     return population.score(population.scales.fill(with_conditions))
 
 
+@job
 def score_at_loan_issue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every loan the score and default risk that the farm details known on its issue day imply."""
     forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)
@@ -53,6 +55,7 @@ def score_at_loan_issue(spark: SparkSession, data_dir: str) -> DataFrame:
     return audited.drop("known_on")
 
 
+@job
 def thin_file_coverage_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per district the farmers who never had a loan, and those whom the farm score makes creditworthy."""
     farms = inputs.scored_farms(spark, data_dir).farms
@@ -68,6 +71,7 @@ def thin_file_coverage_by_district(spark: SparkSession, data_dir: str) -> DataFr
     return names.join(districts, "district_id", "right")
 
 
+@job
 def shortlist_thin_file_farms(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """List each district's safest creditworthy farmers who never had a loan, for lenders to approach."""
     forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)
@@ -79,6 +83,7 @@ def shortlist_thin_file_farms(spark: SparkSession, data_dir: str, top: int = 10)
     )
 
 
+@job
 def open_loan_risk_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply default probabilities to the open loans, giving the principal at risk in each district.
 
@@ -100,6 +105,7 @@ def open_loan_risk_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def drought_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore every farm with less rain and yield against today's population, and total by district."""
     forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farmcredit.catalog import job
 from farmcredit.domain import FARM_SCORE, MEASURES, REPORTED_MEASURES
 from farmcredit.functions.csv_text import collisions, column_names, first_line, split_fields
 from farmcredit.functions.parsing import parse_id
@@ -22,6 +23,7 @@ QUARANTINE_TABLE = "crop_yields_quarantine"
 RECORDS_SCHEMA = f"file_name string, line_id bigint, farmer_id bigint, district_id bigint, {MEASURES_SCHEMA}"
 
 
+@job
 def normalize_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each uploaded file's headers to column names, and flag those that would collide."""
     headers = (
@@ -44,6 +46,7 @@ def _publish_bronze(spark: SparkSession, data_dir: str, output_dir: str, landing
     return Table(spark, f"{output_dir}/{BRONZE_TABLE}").replace(load.rows)
 
 
+@job
 def ingest_csv_bronze(spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None) -> DataFrame:
     """Load CSV files into a bronze table of unchanged text, setting unreadable lines and files aside.
 
@@ -53,6 +56,7 @@ def ingest_csv_bronze(spark: SparkSession, data_dir: str, output_dir: str | None
     return _publish_bronze(spark, data_dir, output_folder(spark, output_dir), landing_dir).drop("line_id")
 
 
+@job
 def score_csv_to_gold(
     spark: SparkSession,
     data_dir: str,

@@ -31,23 +31,23 @@ class Folder:
         """The sorted names of the folder's entries; none if it does not exist."""
         return sorted(entry.getPath().getName() for entry in self._entries())
 
-    def empty_files(self) -> list[str]:
-        """The names of the files of zero bytes."""
-        return [entry.getPath().getName() for entry in self._entries() if entry.getLen() == 0 and entry.isFile()]
+    def small_files(self, max_bytes: int) -> list[str]:
+        """The names of the files that have at most ``max_bytes``."""
+        return [entry.getPath().getName() for entry in self._entries() if entry.getLen() <= max_bytes and entry.isFile()]
 
-    def read_text(self, name: str) -> str:
+    def read(self, name: str) -> bytes:
         stream = self._fs.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
+    def write(self, name: str, content: bytes) -> None:
         """Write a new file, which appears whole or not at all."""
         partial = self._child(f"{name}.partial")
         stream = self._fs.create(partial, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._fs.rename(partial, self._child(name)):

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -63,8 +64,10 @@ def read_lines(reader: DataFrameReader | DataStreamReader, landing_dir: str) ->
     return lines.withColumn("file_name", _upload_name("file_name"))
 
 
-def empty_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The ``file_name`` of each landed file of zero bytes, which Spark's file sources pass over."""
-    names = [name for name in Folder(spark, landing_dir).empty_files() if not name.startswith((".", "_"))]
+def files_without_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The ``file_name`` of each landed file that ``read_lines`` passes over, because it holds no text."""
+    folder = Folder(spark, landing_dir)
+    visible = (name for name in folder.small_files(len(BOM_UTF8)) if not name.startswith((".", "_")))
+    names = [name for name in visible if folder.read(name) in (b"", BOM_UTF8)]
     listed = small_table(spark, [{"file_name": name} for name in names], "file_name string")
     return listed.withColumn("file_name", _upload_name("file_name"))

@@ -32,10 +32,10 @@ class Version:
 
     def commit(self, notes: dict) -> None:
         """Make everything written under ``path`` visible, together with ``notes``."""
-        Folder(self.spark, self.path).write_text(COMMIT_FILE, json.dumps(notes))
+        Folder(self.spark, self.path).write(COMMIT_FILE, json.dumps(notes).encode())
 
     def notes(self) -> dict:
-        return json.loads(Folder(self.spark, self.path).read_text(COMMIT_FILE))
+        return json.loads(Folder(self.spark, self.path).read(COMMIT_FILE))
 
 
 class VersionedFolder:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farmcredit.catalog import job
 from farmcredit.domain import APPROVAL_MODEL
 from farmcredit.functions import form
 from farmcredit.models.forest import StoredForest
@@ -30,6 +31,7 @@ def answer_requests(requests: DataFrame, forest: StoredForest) -> DataFrame:
     )
 
 
+@job
 def start_request_service(spark: SparkSession, landing_dir: str, model_path: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
     """Answer each arriving request exactly once, appending to the Parquet folder ``responses``."""
     forest = StoredForest.load(spark, model_path, APPROVAL_MODEL)
@@ -38,6 +40,7 @@ def start_request_service(spark: SparkSession, landing_dir: str, model_path: str
     return start(spark, writer, f"{output_dir}/checkpoints/{RESPONSES_TABLE}", pace)
 
 
+@job
 def serve_application_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay all raw requests through the request service, and return its responses."""
     output_dir, model_path = output_folder(spark, output_dir), raw_path(data_dir, "forest_nodes")
@@ -52,6 +55,7 @@ def live_assessments(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/{LATEST_TABLE}", latest_assessments)
 
 
+@job
 def start_latest_assessments(spark: SparkSession, landing_dir: str, model_path: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep ``live_assessments`` current. Only each applicant's last application of a batch is scored."""
     forest = StoredForest.load(spark, model_path, APPROVAL_MODEL)
@@ -67,6 +71,7 @@ def start_latest_assessments(spark: SparkSession, landing_dir: str, model_path:
     return start(spark, writer, f"{output_dir}/checkpoints/{LATEST_TABLE}", pace)
 
 
+@job
 def stream_latest_assessment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay all applications through the stream of latest assessments, and return its table."""
     output_dir, model_path = output_folder(spark, output_dir), raw_path(data_dir, "forest_nodes")
@@ -86,6 +91,7 @@ def daily_totals(assessed: DataFrame) -> DataFrame:
     )
 
 
+@job
 def start_daily_decisions(spark: SparkSession, landing_dir: str, model_path: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
     """Republish ``daily_decisions``, at most four rows a day, after each batch. Repeats count once."""
     forest = StoredForest.load(spark, model_path, APPROVAL_MODEL)
@@ -95,6 +101,7 @@ def start_daily_decisions(spark: SparkSession, landing_dir: str, model_path: str
     return start(spark, writer.foreachBatch(lambda totals, _: table.replace(totals)), f"{output_dir}/checkpoints/{DAILY_TABLE}", pace)
 
 
+@job
 def stream_daily_decisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay all applications through the stream of daily totals, and return its table."""
     output_dir, model_path = output_folder(spark, output_dir), raw_path(data_dir, "forest_nodes")

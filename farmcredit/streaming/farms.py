@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from farmcredit.catalog import job
 from farmcredit.domain import FARM_SCORE, RISK_MODEL
 from farmcredit.operators.farms import attach_conditions, current_reports, parse_reports
 from farmcredit.operators.scoring import MeasureScales, ScoreDesign
@@ -18,6 +19,7 @@ SCORES_SCHEMA = f"report_id bigint, farmer_id bigint, percentile double, {FARM_S
 LIVE_FARMS_TABLE = "live_farms"
 
 
+@job
 def start_farm_service(
     spark: SparkSession, landing_dir: str, data_dir: str, gold_dir: str, output_dir: str, pace: Pace = Pace()
 ) -> StreamingQuery:
@@ -39,6 +41,7 @@ def start_farm_service(
     return start(spark, writer, f"{output_dir}/checkpoints/{SCORES_TABLE}", pace)
 
 
+@job
 def serve_farm_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish gold, replay all farm reports through the farm service, and return its results."""
     output_dir = output_folder(spark, output_dir)
@@ -49,6 +52,7 @@ def serve_farm_stream(spark: SparkSession, data_dir: str, output_dir: str | None
     return spark.read.schema(SCORES_SCHEMA).parquet(f"{output_dir}/{SCORES_TABLE}")
 
 
+@job
 def start_gold_refresh(
     spark: SparkSession, landing_dir: str, data_dir: str, output_dir: str, design: ScoreDesign = ScoreDesign(), pace: Pace = Pace()
 ) -> StreamingQuery:
@@ -69,6 +73,7 @@ def start_gold_refresh(
     return start(spark, writer, f"{output_dir}/checkpoints/{GOLD_TABLE}", pace)
 
 
+@job
 def stream_farm_gold_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay all farm reports through the gold refresh, and return the gold that was published last."""
     output_dir = output_folder(spark, output_dir)

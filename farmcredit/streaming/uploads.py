@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from farmcredit.catalog import job
 from farmcredit.operators.bronze import load_bronze
 from farmcredit.plans.uploads import BRONZE_TABLE, QUARANTINE_TABLE
-from farmcredit.sources.landing import empty_files, land_uploads, read_lines
+from farmcredit.sources.landing import files_without_lines, land_uploads, read_lines
 from farmcredit.sources.raw import read_raw
 from farmcredit.sources.tables import KeyedTable, Table
 from farmcredit.sources.workspace import output_folder
@@ -20,9 +21,10 @@ def load_ledger(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 
 def _empty_file_entries(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return empty_files(spark, landing_dir).selectExpr("file_name", "'empty' AS load_state", "0L AS loaded_rows", "0L AS quarantined_rows")
+    return files_without_lines(spark, landing_dir).selectExpr("file_name", "'empty' AS load_state", "0L AS loaded_rows", "0L AS quarantined_rows")
 
 
+@job
 def start_bronze_loader(spark: SparkSession, landing_dir: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
     """Add each new CSV file to bronze and the quarantine exactly once, and enter it in ``load_ledger``."""
     bronze, quarantine = Table(spark, f"{output_dir}/{BRONZE_TABLE}"), Table(spark, f"{output_dir}/{QUARANTINE_TABLE}")
@@ -38,6 +40,7 @@ def start_bronze_loader(spark: SparkSession, landing_dir: str, output_dir: str,
     return start(spark, writer, f"{output_dir}/checkpoints/{BRONZE_TABLE}", pace)
 
 
+@job
 def stream_csv_bronze(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land all uploads for the bronze loader in order of arrival, and return its ledger."""
     output_dir = output_folder(spark, output_dir)

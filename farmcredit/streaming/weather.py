@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farmcredit.catalog import job
 from farmcredit.operators.farms import clean_readings, current_readings
 from farmcredit.sources.raw import read_raw
 from farmcredit.sources.tables import KeyedTable, Table
@@ -24,6 +25,7 @@ def monthly_rainfall(readings: DataFrame) -> DataFrame:
     )
 
 
+@job
 def start_district_rainfall(spark: SparkSession, landing_dir: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep ``district_rainfall`` current, taking back readings that corrections replace.
 
@@ -45,6 +47,7 @@ def start_district_rainfall(spark: SparkSession, landing_dir: str, output_dir: s
     return start(spark, writer, f"{output_dir}/checkpoints/{RAINFALL_TABLE}", pace)
 
 
+@job
 def stream_district_rainfall(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the station feed through the rainfall stream, and return its table."""
     output_dir = output_folder(spark, output_dir)
