@@ -32,6 +32,7 @@ FORM_FIELDS = (
     FormField("bank_asset_value", "bigint", (0, 50_000_000)),
 )
 APPLICATION_FEATURES = tuple(field.name for field in FORM_FIELDS)
+CATEGORY_FIELDS = tuple(field.name for field in FORM_FIELDS if field.encoded_as_one)
 ASSET_FIELDS = ("residential_assets_value", "commercial_assets_value", "luxury_assets_value", "bank_asset_value")
 
 # Steps in which the form offers loan amounts and bureau scores.

@@ -1,11 +1,14 @@
 """All text addressed to applicants, farmers and text generators."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from farmcredit.domain import ASSET_FIELDS, LENDING_SCORE, MAX_SCORE, MIN_SCORE
 from farmcredit.functions.decisions import DEFAULT_REASON, DEFAULT_RECOMMENDATIONS, REJECTION_RULES
 from farmcredit.functions.formatting import fill_template, format_money, format_percent, format_ratio
+from farmcredit.functions.literals import string_sql
 
 ADVICE_WORD_LIMIT = 200
 NO_IMPORTANCES = "Feature importance not available"
@@ -129,14 +132,13 @@ def applicant_prompt(feature_text: str) -> Column:
     )
 
 
-def farm_advice(ranked_actions: str) -> Column:
-    """A farm's ranked actions as numbered lines, or a sentence saying that none helps."""
-    lines = F.expr(
-        f"""transform({ranked_actions}, (action, place) -> concat(
-                place + 1, '. ', action.description, ': score +', action.score_gain, ', to ', action.new_score))"""
-    )
-    listed = F.concat(F.lit(_ACTIONS_HEADING), F.array_join(lines, "\n"))
-    return F.when(F.expr(f"size({ranked_actions}) > 0"), listed).otherwise(_NO_ACTION_HELPS)
+def farm_advice(outcomes: str, descriptions: Mapping[int, str]) -> Column:
+    """The outcomes of a farm's best actions as numbered lines, or a sentence saying that none helps."""
+    described = ", ".join(f"{action_id}L, {string_sql(text)}" for action_id, text in descriptions.items())
+    line = f"""concat(place + 1, '. ', cast(map({described}) AS map<bigint, string>)[outcome.action_id],
+                      ': score +', outcome.score_gain, ', to ', outcome.new_score)"""
+    listed = F.concat(F.lit(_ACTIONS_HEADING), F.array_join(F.expr(f"transform({outcomes}, (outcome, place) -> {line})"), "\n"))
+    return F.when(F.expr(f"size({outcomes}) > 0"), listed).otherwise(_NO_ACTION_HELPS)
 
 
 def farmer_prompt(feature_text: str) -> Column:

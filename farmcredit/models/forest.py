@@ -70,7 +70,7 @@ class StoredForest:
         # Unless marked so, the optimizer copies the call into filters on its result and scores rows twice.
         return forest_probability.asNondeterministic()(*(features or self.features))
 
-    def contributions(self, *features: Column | str) -> Column:
+    def contributions(self) -> Column:
         """An array, in feature order, of how far each feature's splits moved this row's probability."""
         index = self._index
 
@@ -80,7 +80,7 @@ class StoredForest:
             offsets = np.arange(0, credits.size + 1, len(columns), dtype=np.int32)
             return pa.ListArray.from_arrays(offsets, credits.ravel())
 
-        return forest_contributions.asNondeterministic()(*features)
+        return forest_contributions.asNondeterministic()(*self.features)
 
     def nearest_passing(self, feature: str, candidates: range, *features: Column | str) -> Column:
         """The first of ``candidates`` beyond a row's own value of ``feature`` that would give class 1.

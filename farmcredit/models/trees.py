@@ -1,8 +1,7 @@
 """Training, saving and applying tree ensembles with Spark ML."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import (
@@ -23,7 +22,7 @@ RANDOM_FOREST, BOOSTED_TREES = FAMILIES = ("random_forest", "boosted_trees")
 _MODEL_CLASSES = {RANDOM_FOREST: RandomForestClassificationModel, BOOSTED_TREES: GBTClassificationModel}
 
 # Every level of a tree is a Spark job, so tiny partitions cost more than they gain.
-_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 25_000, 2_000_000
+_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 10_000, 2_000_000
 # Declaring both classes saves a pass, and keeps two probabilities where only one outcome occurs.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -35,7 +34,7 @@ def assemble_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached, weighted examples. ``fingerprint`` tells whether two sets hold the same ones."""
+    """Weighted examples, ready for any number of fits. Sets of the same cases have the same ``fingerprint``."""
 
     examples: DataFrame
     features: tuple[str, ...]
@@ -43,30 +42,27 @@ class TrainingSet:
     has_both_classes: bool
     fingerprint: int
 
-
-@contextmanager
-def training_set(cases: DataFrame, features: Sequence[str], label: str, weight: str = "1") -> Iterator[TrainingSet]:
-    """Prepare labelled cases for any number of fits, and release them afterwards.
-
-    Equal cases become one weighted example, so a borrower with very many loans is two rows at
-    most. Spark ML samples by position, so the examples get a fixed layout to make fits repeatable.
-    """
-    counted = (
-        cases.groupBy(*features, F.expr(f"double({label}) AS label"))
-        .agg(F.expr(f"sum({weight}) AS weight"))
-        .where("weight > 0")
-    )
-    summary = counted.selectExpr("count(*)", "sum(weight)", "min(label) < max(label)", "bit_xor(xxhash64(*))")
-    rows, size, has_both_classes, fingerprint = summary.first()
-    cores = cases.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(math.ceil(rows / _MIN_PARTITION_ROWS), cores), math.ceil(rows / _MAX_PARTITION_ROWS), 1)
-    laid_out = counted.repartition(partitions, *features).sortWithinPartitions(*features, "label")
-    examples = assemble_features(laid_out, features).select("features", "label", "weight")
-    examples = examples.withMetadata("label", _TWO_CLASSES).persist()
-    try:
-        yield TrainingSet(examples, tuple(features), size or 0, bool(has_both_classes), fingerprint or 0)
-    finally:
-        examples.unpersist()
+    @classmethod
+    def of(cls, cases: DataFrame, features: Sequence[str], label: str, weight: str = "1") -> "TrainingSet":
+        """Prepare labelled cases, which should be materialized, as they are read twice.
+
+        Equal cases become one weighted example, so a borrower with very many loans is two rows at
+        most. Spark ML samples by position, so the examples get a fixed layout to make fits repeatable.
+        """
+        cases = cases.selectExpr(*features, f"double({label}) AS label", f"{weight} AS weight")
+        summary = cases.selectExpr("count(*)", "sum(weight)", "min(label) < max(label)", "sum(hash(*))")
+        rows, size, has_both_classes, fingerprint = summary.first()
+        cores = cases.sparkSession.sparkContext.defaultParallelism
+        partitions = max(min(math.ceil(rows / _MIN_PARTITION_ROWS), cores), math.ceil(rows / _MAX_PARTITION_ROWS), 1)
+        laid_out = (
+            cases.groupBy(*features, "label")
+            .agg(F.expr("sum(weight) AS weight"))
+            .repartition(partitions, *features)
+            .sortWithinPartitions(*features, "label")
+        )
+        examples = materialize(assemble_features(laid_out, features).select("features", "label", "weight"))
+        examples = examples.withMetadata("label", _TWO_CLASSES)
+        return cls(examples, tuple(features), size or 0, bool(has_both_classes), fingerprint or 0)
 
 
 @dataclass(frozen=True)

@@ -19,6 +19,7 @@ from farmcredit.operators.scoring import Population
 
 MAX_ACTIONS = 200
 ADVISED_ACTIONS = 3
+_OUTCOME = "struct<sort_key: int, action_id: bigint, new_score: int, score_gain: int>"
 
 
 @dataclass(frozen=True)
@@ -44,33 +45,38 @@ def collect_actions(actions: DataFrame) -> list[FarmAction]:
     return [FarmAction(**row.asDict()) for row in rows]
 
 
-def with_ranked_actions(
-    farms: DataFrame, population: Population, actions: Sequence[FarmAction], keep: int = ADVISED_ACTIONS
-) -> DataFrame:
-    """Add ``ranked_actions`` to scored farms: the best few that gain, best first, ties to the lower id."""
-    tried = {
-        f"_tried_{no}": population.raw_ticks({action.measure_name: f"{action.measure_name} + {double_sql(action.amount)}"})
-        for no, action in enumerate(actions)
-    }
-    rescored = population.scores_of(farms.withColumns(tried), {name: name for name in tried}) if tried else farms
-    outcomes = [
-        F.struct(F.expr(f"-{name}"), F.lit(action.action_id), name, F.expr(f"{name} - {FARM_SCORE}"), F.lit(action.description))
-        for name, action in zip(tried, actions)
-    ]
-    outcome_type = "struct<sort_key: int, action_id: bigint, new_score: int, score_gain: int, description: string>"
-    best_first = F.sort_array(F.array(*(outcome.cast(outcome_type) for outcome in outcomes)).cast(f"array<{outcome_type}>"))
-    gaining = F.filter(F.slice(best_first, 1, keep), lambda outcome: outcome.score_gain > 0)
-    return rescored.withColumn("ranked_actions", gaining).drop(*tried)
+def _with_outcomes(farms: DataFrame, population: Population, actions: Sequence[FarmAction], keep: int) -> DataFrame:
+    """Add ``outcomes``: the ``keep`` actions that give the highest scores, ties to the lower id."""
+    tried, outcomes = {}, []
+    for no, action in enumerate(actions):
+        name, changed = f"_tried_{no}", f"{action.measure_name} + {double_sql(action.amount)}"
+        tried[name] = population.raw_ticks({action.measure_name: changed})
+        outcomes.append(f"cast(struct(-{name}, {action.action_id}L, {name}, {name} - {FARM_SCORE}) AS {_OUTCOME})")
+    if tried:
+        farms = population.scores_of(farms.withColumns(tried), {name: name for name in tried})
+    best_first = f"sort_array(cast(array({', '.join(outcomes)}) AS array<{_OUTCOME}>))"
+    return farms.withColumn("outcomes", F.expr(f"slice({best_first}, 1, {keep})")).drop(*tried)
+
+
+def rank_actions(farms: DataFrame, population: Population, actions: Sequence[FarmAction], keep: int = ADVISED_ACTIONS) -> DataFrame:
+    """A row for each of a scored farm's best ``keep`` actions that gain, with ``action_rank`` from 1."""
+    # From a plain explode Spark would infer a filter that works out all outcomes a second time.
+    listed = _with_outcomes(farms, population, actions, keep).selectExpr("*", "posexplode_outer(outcomes) AS (place, outcome)")
+    return listed.where("outcome.score_gain > 0").selectExpr(
+        *farms.columns, "place + 1 AS action_rank", "outcome.action_id", "outcome.new_score", "outcome.score_gain"
+    )
 
 
 def with_advice(farms: DataFrame, population: Population, actions: Sequence[FarmAction]) -> DataFrame:
     """Add ``best_action_id``, its ``score_gain`` and the ``advice`` text to scored farms."""
+    tried = _with_outcomes(farms, population, actions, ADVISED_ACTIONS)
     advice = {
-        "best_action_id": F.expr("get(ranked_actions, 0).action_id"),
-        "score_gain": F.expr("coalesce(get(ranked_actions, 0).score_gain, 0)"),
-        "advice": farm_advice("ranked_actions"),
+        "best_action_id": F.expr("get(outcomes, 0).action_id"),
+        "score_gain": F.expr("coalesce(get(outcomes, 0).score_gain, 0)"),
+        "advice": farm_advice("outcomes", {action.action_id: action.description for action in actions}),
     }
-    return with_ranked_actions(farms, population, actions).withColumns(advice).drop("ranked_actions")
+    gaining = tried.withColumn("outcomes", F.expr("filter(outcomes, outcome -> outcome.score_gain > 0)"))
+    return gaining.withColumns(advice).drop("outcomes")
 
 
 def greedy_plan(population: Population, actions: Sequence[FarmAction], target: int) -> Column:

@@ -28,10 +28,14 @@ def decide(scored: DataFrame) -> DataFrame:
     )
 
 
-def assess(forms: DataFrame, forest: StoredForest, violations: Column | None = None) -> DataFrame:
-    """Check, score and decide every form. One with ``violations`` gets an error outcome."""
-    checked = forms.withColumn("violations", form.violations() if violations is None else violations)
-    return decide(checked.withColumn("p_approved", F.when(F.expr("violations = ''"), approval_probability(forest))))
+def score_forms(forms: DataFrame, forest: StoredForest) -> DataFrame:
+    """Add ``p_approved``, which is null for a form that fails the checks."""
+    return forms.withColumn("p_approved", F.when(form.passes_checks(), approval_probability(forest)))
+
+
+def assess(forms: DataFrame, forest: StoredForest) -> DataFrame:
+    """Check, score and decide every form. An invalid one gets an error outcome."""
+    return decide(score_forms(forms, forest))
 
 
 def with_reasons(assessed: DataFrame) -> DataFrame:

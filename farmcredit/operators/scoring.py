@@ -102,12 +102,10 @@ def count_reached(rows: DataFrame, edges: Sequence[float], columns: Mapping[str,
     # Bucketizer refuses equal splits, so repeated edges are moved down by the least possible amount.
     for place in range(len(edges) - 1, 0, -1):
         splits[place] = min(splits[place], math.nextafter(splits[place + 1], -math.inf))
-    buckets = {output: f"_bucket_{output}" for output in columns}
-    bucketizer = Bucketizer(
-        splitsArray=[splits] * len(columns), inputCols=list(columns.values()), outputCols=list(buckets.values())
-    )
-    counts = {output: F.expr(f"{base} + cast({bucket} AS int)") for output, bucket in buckets.items()}
-    return bucketizer.transform(rows).withColumns(counts).drop(*buckets.values())
+    for output, source in columns.items():
+        rows = Bucketizer(splits=splits, inputCol=source, outputCol=f"_bucket_{output}").transform(rows)
+    counts = {output: F.expr(f"{base} + int(_bucket_{output})") for output in columns}
+    return rows.withColumns(counts).drop(*(f"_bucket_{output}" for output in columns))
 
 
 def rank_raw_scores(farms: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

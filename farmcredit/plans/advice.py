@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from farmcredit.catalog import job
 from farmcredit.domain import APPROVAL_MODEL, FARM_SCORE, RISK_MODEL
 from farmcredit.functions import wording
+from farmcredit.models.forest import StoredForest
 from farmcredit.models.generators import ChatEndpoint, DryRun
 from farmcredit.operators.actions import with_advice
 from farmcredit.operators.advice import Advisor, advise
-from farmcredit.operators.assessment import assess, explain
+from farmcredit.operators.assessment import explain
 from farmcredit.operators.importances import feature_text
 from farmcredit.plans import inputs
 from farmcredit.sources.tables import Table
@@ -35,11 +36,15 @@ def hosted_advisor(spark: SparkSession, word_limit: int | None = None) -> Adviso
     )
 
 
+def _decided(spark: SparkSession, data_dir: str, forest: StoredForest) -> DataFrame:
+    return inputs.assessed_applications(spark, data_dir, forest, categories=True).where("loan_status != 'Error'")
+
+
 @job
 def build_applicant_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the prompt that asks a language model to explain each decision."""
     forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
-    return assess(inputs.valid_applications(spark, data_dir), forest).select(
+    return _decided(spark, data_dir, forest).select(
         "application_id",
         "loan_status",
         F.concat_ws("|", *wording.application_details().values()).alias("details"),
@@ -58,7 +63,7 @@ def advise_applicants_with_fallback(
     """
     forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
     output_dir = output_folder(spark, output_dir)
-    assessed = materialize(assess(inputs.valid_applications(spark, data_dir), forest))
+    assessed = materialize(_decided(spark, data_dir, forest))
     requests = explain(assessed).select(
         "application_id",
         "loan_status",

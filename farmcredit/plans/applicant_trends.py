@@ -9,7 +9,7 @@ from farmcredit.domain import APPROVAL_MODEL, MAX_SCORE, MIN_SCORE
 from farmcredit.functions.form import loan_to_income
 from farmcredit.functions.parsing import month_of
 from farmcredit.models.skew_normal import fit_skew_normal
-from farmcredit.operators.assessment import APPLICATION_ORDER, assess, latest_assessments, with_reasons
+from farmcredit.operators.assessment import APPLICATION_ORDER, latest_assessments, with_reasons
 from farmcredit.operators.ordering import with_next_row
 from farmcredit.plans import inputs
 from farmcredit.sources.local import small_table
@@ -22,7 +22,7 @@ _MEDIAN_ACCURACY = 1000
 
 
 def _decided(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assess(inputs.valid_applications(spark, data_dir), inputs.stored_forest(spark, data_dir, APPROVAL_MODEL))
+    return inputs.assessed_applications(spark, data_dir, inputs.stored_forest(spark, data_dir, APPROVAL_MODEL))
 
 
 @job
@@ -44,7 +44,7 @@ def monthly_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def reapplication_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each rejection to the applicant's next valid attempt: what changed, and whether it worked."""
-    attempts = _decided(spark, data_dir).where("applicant_id IS NOT NULL")
+    attempts = _decided(spark, data_dir).where("applicant_id IS NOT NULL AND loan_status != 'Error'")
     attempts = materialize(attempts.select("applicant_id", *APPLICATION_ORDER, "loan_status", "loan_amount", "cibil_score"))
     followed = with_next_row(attempts, "applicant_id", APPLICATION_ORDER, "next")
     return followed.where("loan_status = 'Rejected'").selectExpr(

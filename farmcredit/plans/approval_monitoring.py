@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farmcredit.catalog import job
-from farmcredit.domain import APPLICATION_FEATURES, APPROVAL_MODEL, CANDIDATE_MODEL, TICKS
+from farmcredit.domain import APPLICATION_FEATURES, APPROVAL_MODEL, CANDIDATE_MODEL, CATEGORY_FIELDS, TICKS
 from farmcredit.functions import decisions
-from farmcredit.functions.form import encoded_features
-from farmcredit.operators.assessment import approval_probability, assess
+from farmcredit.functions.form import passes_checks
+from farmcredit.operators.assessment import approval_probability
+from farmcredit.operators.keyed import drop_copies
 from farmcredit.operators.metrics import classification_metrics
 from farmcredit.operators.ordering import running_totals
 from farmcredit.plans import inputs
@@ -69,9 +70,9 @@ def compare_approval_models(spark: SparkSession, data_dir: str, candidate_path:
     """Show how valid applications would move between tiers if the candidate replaced the model in service."""
     current = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
     candidate = inputs.stored_forest(spark, data_dir, CANDIDATE_MODEL, candidate_path)
-    scored = inputs.valid_applications(spark, data_dir).withColumns(
-        {"current_p": approval_probability(current), "candidate_p": approval_probability(candidate)}
-    )
+    valid = inputs.received_applications(spark, data_dir).where(passes_checks())
+    both = {"current_p": approval_probability(current), "candidate_p": approval_probability(candidate)}
+    scored = drop_copies(valid.withColumns(both).drop(*CATEGORY_FIELDS), "application_id")
     tiers = decisions.tier("current_p").alias("current_tier"), decisions.tier("candidate_p").alias("candidate_tier")
     return scored.groupBy(*tiers).agg(
         F.expr("count(*) AS applications"),
@@ -85,7 +86,8 @@ def compare_approval_models(spark: SparkSession, data_dir: str, candidate_path:
 @job
 def approval_rates_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the model's approval rates by education, employment and family size, as a fairness check."""
-    assessed = assess(inputs.valid_applications(spark, data_dir), inputs.stored_forest(spark, data_dir, APPROVAL_MODEL))
+    forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
+    assessed = inputs.assessed_applications(spark, data_dir, forest, categories=True).where("loan_status != 'Error'")
     memberships = ", ".join(f"'{name}', string({name})" for name in FAIRNESS_ATTRIBUTES)
     groups = (
         assessed.selectExpr("loan_status", f"stack({len(FAIRNESS_ATTRIBUTES)}, {memberships}) AS (attribute, group_value)")
@@ -108,7 +110,7 @@ def application_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     years = read_raw(spark, data_dir, "loan_applications").agg(F.collect_set(submit_year)).first()[0]
     incoming = (
         inputs.valid_applications(spark, data_dir)
-        .withColumns({**encoded_features(), "submit_year": submit_year})
+        .withColumn("submit_year", submit_year)
         .selectExpr("submit_year", "1 AS incoming", "0 AS baseline", *features)
     )
     baseline = (

@@ -9,7 +9,7 @@ from farmcredit.catalog import job
 from farmcredit.domain import APPLICATION_FEATURES
 from farmcredit.functions.decisions import prediction
 from farmcredit.models.runs import RUN_TABLE, RunTable, Trial, stable_id
-from farmcredit.models.trees import BOOSTED_TREES, RANDOM_FOREST, TreeModel, TreeSettings, training_set
+from farmcredit.models.trees import BOOSTED_TREES, RANDOM_FOREST, TrainingSet, TreeModel, TreeSettings
 from farmcredit.operators.metrics import classification_metrics
 from farmcredit.operators.outcomes import is_held_out
 from farmcredit.plans import inputs
@@ -48,8 +48,8 @@ def train_approval_model(
     output_dir = output_folder(spark, output_dir)
     model_path = f"{output_dir}/{APPROVAL_MODEL_FOLDER}"
     cases, held_out = materialize(inputs.decided_cases(spark, data_dir)), is_held_out("decision_id")
-    with training_set(cases.where(~held_out), APPLICATION_FEATURES, "approved") as training:
-        settings.fit(training).save(spark, model_path)
+    training = TrainingSet.of(cases.where(~held_out), APPLICATION_FEATURES, "approved")
+    settings.fit(training).save(spark, model_path)
     predicted = _predict(TreeModel.load(spark, model_path), cases.where(held_out))
     metrics = {"train_rows": training.size, **_rate(predicted).asDict()}
     trial = Trial(stable_id("approval", settings, training.fingerprint), settings, metrics, model_path)
@@ -60,13 +60,13 @@ def train_approval_model(
 def _validate_fold(cases: DataFrame, fold: int) -> list[dict]:
     """Fit every candidate without one fold and rate it on that fold."""
     tested = cases.where(f"fold = {fold}")
-    with training_set(cases.where(f"fold != {fold}"), APPLICATION_FEATURES, "approved") as training:
+    training = TrainingSet.of(cases.where(f"fold != {fold}"), APPLICATION_FEATURES, "approved")
 
-        def validate(settings: TreeSettings) -> dict:
-            rating = _rate(_predict(settings.fit(training), tested)).asDict() if training.size else {"cases": tested.count()}
-            return {"settings": settings, "fold": fold, "train_rows": training.size, "test_rows": rating["cases"], **rating}
+    def validate(settings: TreeSettings) -> dict:
+        rating = _rate(_predict(settings.fit(training), tested)).asDict() if training.size else {"cases": tested.count()}
+        return {"settings": settings, "fold": fold, "train_rows": training.size, "test_rows": rating["cases"], **rating}
 
-        return map_concurrently(cases.sparkSession, validate, APPROVAL_CANDIDATES)
+    return map_concurrently(cases.sparkSession, validate, APPROVAL_CANDIDATES)
 
 
 def _mean_metrics(results: list[dict], settings: TreeSettings) -> dict[str, float]:
@@ -89,9 +89,9 @@ def cross_validate_approval_models(spark: SparkSession, data_dir: str, output_di
 
     means = {settings: _mean_metrics(results, settings) for settings in APPROVAL_CANDIDATES}
     best = max(APPROVAL_CANDIDATES, key=lambda settings: means[settings].get("weighted_f1", -1))
-    with training_set(cases, APPLICATION_FEATURES, "approved") as training:
-        if training.size:
-            best.fit(training).save(spark, model_path)
+    training = TrainingSet.of(cases, APPLICATION_FEATURES, "approved")
+    if training.size:
+        best.fit(training).save(spark, model_path)
     trials = [
         Trial(stable_id("approval_tuning", settings, training.fingerprint), settings, metrics, model_path if settings == best and training.size else None)
         for settings, metrics in means.items()

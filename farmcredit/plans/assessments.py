@@ -16,7 +16,7 @@ from farmcredit.domain import (
     MIN_SCORE,
     SCORE_STEP,
 )
-from farmcredit.functions.form import encoded_features
+from farmcredit.functions.form import encoded_features, violations
 from farmcredit.functions.parsing import is_before
 from farmcredit.operators.assessment import APPLICATION_ORDER, assess, explain, latest_assessments
 from farmcredit.operators.changes import as_first_load, latest_with_change_kind
@@ -24,7 +24,6 @@ from farmcredit.operators.importances import TOP_FEATURES
 from farmcredit.operators.joins import hot_keys, lookup_join
 from farmcredit.operators.keyed import drop_copies
 from farmcredit.plans import inputs
-from farmcredit.sources.raw import read_raw
 from farmcredit.sources.tables import KeyedTable, Table
 from farmcredit.sources.workspace import output_folder
 
@@ -41,7 +40,7 @@ def assess_applications(
     writes. Replaces the table ``assessments``.
     """
     forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL, model_path)
-    assessed = assess(inputs.applications(spark, data_dir), forest).select(
+    assessed = inputs.assessed_applications(spark, data_dir, forest).select(
         "application_id", "applicant_id", "p_approved", *DECISION_COLUMNS, "loan_to_income", "total_assets"
     )
     return Table(spark, f"{output_folder(spark, output_dir)}/assessments").replace(assessed)
@@ -50,7 +49,7 @@ def assess_applications(
 @job
 def explain_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each decision by the fixed rules: strengths if approved, reasons and remedies if not."""
-    assessed = assess(inputs.applications(spark, data_dir), inputs.stored_forest(spark, data_dir, APPROVAL_MODEL))
+    assessed = inputs.assessed_applications(spark, data_dir, inputs.stored_forest(spark, data_dir, APPROVAL_MODEL))
     return explain(assessed).select("application_id", "tier", "score_band", "reasons", "recommendations", "explanation")
 
 
@@ -64,7 +63,7 @@ def upsert_latest_assessment(
     are merged in. A late arrival of an older application changes nothing.
     """
     forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
-    received = read_raw(spark, data_dir, "loan_applications").drop("remarks")
+    received = inputs.received_applications(spark, data_dir)
     early = is_before("received_at", first_load_before)
     columns = ("applicant_id", "application_id", "submitted_at", *DECISION_COLUMNS)
 
@@ -83,11 +82,8 @@ def assess_thin_file_applicants(spark: SparkSession, data_dir: str) -> DataFrame
     """Assess applications without a usable bureau score, with the applicant's farm score in its place."""
     forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
     farm_scores = inputs.scored_farms(spark, data_dir).farms.selectExpr("farmer_id AS applicant_id", f"{FARM_SCORE} AS farm_score")
-    thin = (
-        read_raw(spark, data_dir, "loan_applications")
-        .where(f"cibil_score IS NULL OR cibil_score < {MIN_SCORE} OR cibil_score > {MAX_SCORE}")
-        .drop("remarks")
-    )
+    unusable = f"cibil_score IS NULL OR cibil_score < {MIN_SCORE} OR cibil_score > {MAX_SCORE}"
+    thin = inputs.received_applications(spark, data_dir).where(unusable)
     matched = lookup_join(
         drop_copies(thin, "application_id"),
         farm_scores,
@@ -96,14 +92,14 @@ def assess_thin_file_applicants(spark: SparkSession, data_dir: str) -> DataFrame
         row_id="application_id",
     )
     assessed = assess(matched.withColumn("cibil_score", F.col("farm_score")), forest)
-    return assessed.select("application_id", "applicant_id", "farm_score", "violations", *DECISION_COLUMNS)
+    return assessed.select("application_id", "applicant_id", "farm_score", violations().alias("violations"), *DECISION_COLUMNS)
 
 
 @job
 def find_approvable_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each rejection, find the largest smaller loan and the lowest higher score that would be approved."""
     forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
-    rejected = assess(inputs.valid_applications(spark, data_dir), forest).where("loan_status = 'Rejected'")
+    rejected = inputs.assessed_applications(spark, data_dir, forest, categories=True).where("loan_status = 'Rejected'")
     features = encoded_features().values()
     falling_amounts = range(MAX_AMOUNT, MIN_AMOUNT - 1, -AMOUNT_STEP)
     rising_scores = range(MIN_SCORE, MAX_SCORE + 1, SCORE_STEP)
@@ -120,7 +116,7 @@ def find_approvable_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def decision_path_contributions(spark: SparkSession, data_dir: str, top: int = TOP_FEATURES) -> DataFrame:
     """Name the features that moved each valid application's approval probability most, with their effect."""
     forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
-    credited = inputs.valid_applications(spark, data_dir).withColumn("credits", forest.contributions(*encoded_features().values()))
+    credited = inputs.valid_applications(spark, data_dir).withColumn("credits", forest.contributions())
     by_size = "sort_array(transform(credits, (credit, feature_no) -> struct(-abs(credit) AS sort_key, feature_no)))"
     largest = credited.selectExpr(
         "application_id", "credits", f"posexplode(slice({by_size}.feature_no, 1, {top})) AS (place, feature_no)"

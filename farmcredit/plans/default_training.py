@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from farmcredit.catalog import job
 from farmcredit.domain import MEASURES, RISK_FEATURES
 from farmcredit.models.runs import RUN_TABLE, RunTable, Trial, stable_id
-from farmcredit.models.trees import BOOSTED_TREES, RANDOM_FOREST, TrainingSet, TreeModel, TreeSettings, training_set
+from farmcredit.models.trees import BOOSTED_TREES, RANDOM_FOREST, TrainingSet, TreeModel, TreeSettings
 from farmcredit.operators.importances import rank_importances
 from farmcredit.operators.joins import hot_keys, lookup_join
 from farmcredit.operators.metrics import risk_metrics
@@ -43,9 +42,9 @@ def borrower_outcomes(spark: SparkSession, data_dir: str, farms: DataFrame) -> D
     return materialize(attach_outcomes(farms.select("farmer_id", *RISK_FEATURES), inputs.finished_loans(spark, data_dir)))
 
 
-def loan_training_set(outcomes: DataFrame, features: Sequence[str] = RISK_FEATURES) -> AbstractContextManager[TrainingSet]:
+def loan_training_set(outcomes: DataFrame, features: Sequence[str] = RISK_FEATURES) -> TrainingSet:
     """The training set in which every loan counted in ``outcomes`` weighs the same."""
-    return training_set(as_weighted_cases(outcomes), features, "defaulted", weight="cases")
+    return TrainingSet.of(as_weighted_cases(outcomes), features, "defaulted", weight="cases")
 
 
 def _labelled_loans(spark: SparkSession, data_dir: str, farms: DataFrame) -> DataFrame:
@@ -76,8 +75,8 @@ def train_default_forest(
     farms = inputs.scored_farms(spark, data_dir).farms.select("farmer_id", *RISK_FEATURES)
     fitted_loans = inputs.finished_loans(spark, data_dir).where(~is_held_out("farmer_id"))
     outcomes = materialize(attach_outcomes(farms, fitted_loans, how="left"))
-    with loan_training_set(outcomes) as training:
-        settings.fit(training).save(spark, model_path)
+    training = loan_training_set(outcomes)
+    settings.fit(training).save(spark, model_path)
     scored = TreeModel.load(spark, model_path).score(outcomes, "default_probability")
     return scored.selectExpr("farmer_id", "coalesce(loans, 0) AS training_loans", "default_probability")
 
@@ -90,8 +89,8 @@ def train_default_boosted(
     output_dir = output_folder(spark, output_dir)
     model_path = f"{output_dir}/default_boosted"
     outcomes, held_out = borrower_outcomes(spark, data_dir, inputs.scored_farms(spark, data_dir).farms), is_held_out("farmer_id")
-    with loan_training_set(outcomes.where(~held_out)) as training:
-        settings.fit(training).save(spark, model_path)
+    training = loan_training_set(outcomes.where(~held_out))
+    settings.fit(training).save(spark, model_path)
     model = TreeModel.load(spark, model_path)
     run_id = stable_id("default_boosted", settings, training.fingerprint)
     trial = Trial(run_id, settings, _held_out_metrics(model, outcomes, training), model_path)
@@ -113,19 +112,19 @@ def run_trials(outcomes: DataFrame, output_dir: str, candidates: Sequence[TreeSe
     model is already saved is therefore neither fitted nor logged a second time.
     """
     spark = outcomes.sparkSession
-    with loan_training_set(outcomes.where(~is_held_out("farmer_id"))) as training:
-
-        def run(settings: TreeSettings) -> Trial:
-            run_id = stable_id("default_selection", settings, training.fingerprint)
-            model_path = f"{output_dir}/default_trials/{run_id}"
-            if VersionedFolder(spark, model_path).exists():
-                model = TreeModel.load(spark, model_path)
-            else:
-                model = settings.fit(training)
-                model.save(spark, model_path)
-            return Trial(run_id, settings, _held_out_metrics(model, outcomes, training), model_path)
-
-        trials = sorted(map_concurrently(spark, run, candidates), key=_preference)
+    training = loan_training_set(outcomes.where(~is_held_out("farmer_id")))
+
+    def run(settings: TreeSettings) -> Trial:
+        run_id = stable_id("default_selection", settings, training.fingerprint)
+        model_path = f"{output_dir}/default_trials/{run_id}"
+        if VersionedFolder(spark, model_path).exists():
+            model = TreeModel.load(spark, model_path)
+        else:
+            model = settings.fit(training)
+            model.save(spark, model_path)
+        return Trial(run_id, settings, _held_out_metrics(model, outcomes, training), model_path)
+
+    trials = sorted(map_concurrently(spark, run, candidates), key=_preference)
     RunTable(spark, f"{output_dir}/{RUN_TABLE}").log("default_selection", trials)
     VersionedFolder(spark, f"{output_dir}/{BEST_MODEL_MARK}").draft().commit({"run_id": trials[0].run_id, "model_path": trials[0].model_path})
     return trials
@@ -161,14 +160,14 @@ def learned_default_importances(spark: SparkSession, data_dir: str, output_dir:
     """
     output_dir = output_folder(spark, output_dir)
     outcomes = borrower_outcomes(spark, data_dir, inputs.scored_farms(spark, data_dir).farms)
-    with loan_training_set(outcomes) as training:
+    training = loan_training_set(outcomes)
 
-        def fit_and_save(settings: TreeSettings) -> TreeModel:
-            model = settings.fit(training)
-            model.save(spark, f"{output_dir}/default_models/{settings.family}")
-            return model
+    def fit_and_save(settings: TreeSettings) -> TreeModel:
+        model = settings.fit(training)
+        model.save(spark, f"{output_dir}/default_models/{settings.family}")
+        return model
 
-        models = map_concurrently(spark, fit_and_save, (DEFAULT_FOREST, DEFAULT_BOOSTED) if training.has_both_classes else ())
+    models = map_concurrently(spark, fit_and_save, (DEFAULT_FOREST, DEFAULT_BOOSTED) if training.has_both_classes else ())
     rows = [
         {"model_family": model.settings.family, "feature": name, "feature_no": no, "train_rows": training.size, "importance": share}
         for model in models
@@ -186,8 +185,8 @@ def backtest_default_model(spark: SparkSession, data_dir: str, settings: TreeSet
     outcomes = materialize(days.selectExpr("year(issued_on) AS year", *RISK_FEATURES, "loans", "defaults"))
 
     def backtest(year: int) -> dict:
-        with loan_training_set(outcomes.where(f"year < {year}")) as training:
-            model = settings.fit(training)
+        training = loan_training_set(outcomes.where(f"year < {year}"))
+        model = settings.fit(training)
         rating = risk_metrics(model.score(outcomes.where(f"year = {year}"), "risk"), "risk").first()
         return {"test_year": year, "train_rows": training.size, "test_rows": rating.loans, "test_defaults": rating.defaults, **rating.asDict()}
 
@@ -207,11 +206,11 @@ def fit_score_weights_to_defaults(spark: SparkSession, data_dir: str, penalty: f
     scales = MeasureScales.of(farms)
     scaled = scales.fill(farms).selectExpr("farmer_id", *(f"{scales.scaled_sql(name, name)} AS {name}" for name in MEASURES))
     schema = "term string, coefficient double, suggested_weight double"
-    with loan_training_set(materialize(attach_outcomes(scaled, inputs.finished_loans(spark, data_dir))), MEASURES) as training:
-        if not training.has_both_classes:
-            return small_table(spark, [], schema)
-        regression = LogisticRegression(weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=500)
-        model = regression.fit(training.examples)
+    training = loan_training_set(materialize(attach_outcomes(scaled, inputs.finished_loans(spark, data_dir))), MEASURES)
+    if not training.has_both_classes:
+        return small_table(spark, [], schema)
+    regression = LogisticRegression(weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=500)
+    model = regression.fit(training.examples)
     coefficients = dict(zip(MEASURES, model.coefficients.toArray().tolist()))
     benefits = {name: max(0.0, -coefficient) for name, coefficient in coefficients.items()}
     total = sum(benefits.values())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farmcredit.catalog import job
 from farmcredit.domain import FARM_SCORE, LENDING_SCORE, RISK_MODEL
-from farmcredit.operators.actions import ADVISED_ACTIONS, greedy_plan, with_advice, with_ranked_actions
+from farmcredit.operators.actions import ADVISED_ACTIONS, greedy_plan, rank_actions, with_advice
 from farmcredit.plans import inputs
 from farmcredit.plans.farm_gold import build_farm_gold, read_gold
 from farmcredit.sources.tables import Table
@@ -17,10 +17,8 @@ REPORT_TABLE = "farmer_report"
 def rank_farm_actions(spark: SparkSession, data_dir: str, top: int = ADVISED_ACTIONS) -> DataFrame:
     """Find the single changes that would raise each farmer's score the most."""
     gold = inputs.scored_farms(spark, data_dir)
-    ranked = with_ranked_actions(gold.farms, gold.population, inputs.farm_actions(spark, data_dir), top)
-    return ranked.selectExpr("farmer_id", "posexplode(ranked_actions) AS (place, action)").selectExpr(
-        "farmer_id", "place + 1 AS action_rank", "action.action_id", "action.new_score", "action.score_gain"
-    )
+    ranked = rank_actions(gold.farms, gold.population, inputs.farm_actions(spark, data_dir), top)
+    return ranked.select("farmer_id", "action_rank", "action_id", "new_score", "score_gain")
 
 
 @job

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farmcredit.domain import APPLICATION_FEATURES, REPORTED_MEASURES
+from farmcredit.domain import CATEGORY_FIELDS, REPORTED_MEASURES
 from farmcredit.functions.form import encoded_features, passes_checks
 from farmcredit.models.forest import StoredForest
 from farmcredit.operators.actions import FarmAction, collect_actions
+from farmcredit.operators.assessment import decide, score_forms
 from farmcredit.operators.farms import REPORT_ORDER, attach_conditions, current_reports, parse_conditions, parse_reports
 from farmcredit.operators.keyed import drop_copies
 from farmcredit.operators.scoring import MeasureScales, ScoredFarms, ScoreDesign, score_population
@@ -20,15 +21,24 @@ def stored_forest(spark: SparkSession, data_dir: str, name: str, model_path: str
     return StoredForest.load(spark, model_path or raw_path(data_dir, "forest_nodes"), name)
 
 
-def applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every loan application once."""
-    return drop_copies(read_raw(spark, data_dir, "loan_applications").drop("remarks"), "application_id")
+def received_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loan applications as they arrived, repeats included, without their free text."""
+    return read_raw(spark, data_dir, "loan_applications").drop("remarks")
 
 
 def valid_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every loan application that passes the form's checks, once."""
-    valid = read_raw(spark, data_dir, "loan_applications").where(passes_checks())
-    return drop_copies(valid.drop("remarks"), "application_id")
+    """Every loan application that passes the form's checks, once, with encoded features."""
+    valid = received_applications(spark, data_dir).where(passes_checks())
+    return drop_copies(valid.withColumns(encoded_features()), "application_id")
+
+
+def assessed_applications(spark: SparkSession, data_dir: str, forest: StoredForest, categories: bool = False) -> DataFrame:
+    """Every loan application once, with its decision, and with the form's two ``categories`` if asked.
+
+    Scoring comes before repeats are dropped, so that only the columns a job goes on to use are shuffled.
+    """
+    scored = score_forms(received_applications(spark, data_dir), forest)
+    return decide(drop_copies(scored if categories else scored.drop(*CATEGORY_FIELDS), "application_id"))
 
 
 def decided_cases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from farmcredit.functions import form
 from farmcredit.functions.formatting import format_money, format_ratio
 from farmcredit.operators.keyed import drop_copies
 from farmcredit.operators.payloads import parse_payloads
-from farmcredit.plans import inputs
+from farmcredit.session import map_concurrently
 from farmcredit.sources.raw import read_raw
 from farmcredit.sources.tables import Table
 from farmcredit.sources.workspace import output_folder
@@ -30,11 +30,12 @@ def validate_applications(spark: SparkSession, data_dir: str, output_dir: str |
     of the others.
     """
     output_dir = output_folder(spark, output_dir)
-    failing = read_raw(spark, data_dir, "loan_applications").where(form.violations() != "")
-    quarantine = Table(spark, f"{output_dir}/applications_quarantine").replace(
-        drop_copies(failing, "application_id").withColumn("violations", form.violations())
+    received = read_raw(spark, data_dir, "loan_applications")
+    failing = received.withColumn("violations", form.violations()).where("violations != ''")
+    tables = {"applications_valid": received.where(form.passes_checks()), "applications_quarantine": failing}
+    valid, quarantine = map_concurrently(
+        spark, lambda name: Table(spark, f"{output_dir}/{name}").replace(drop_copies(tables[name], "application_id")), tables
     )
-    valid = Table(spark, f"{output_dir}/applications_valid").replace(inputs.valid_applications(spark, data_dir))
     return valid.selectExpr("application_id", "true AS is_valid", "'' AS violations").union(
         quarantine.selectExpr("application_id", "false AS is_valid", "violations")
     )

@@ -25,9 +25,9 @@ LATE_AFTER = "INTERVAL 24 HOURS"
 
 def answer_requests(requests: DataFrame, forest: StoredForest) -> DataFrame:
     """Parse, check, assess and explain raw requests. A malformed one has the single violation ``payload``."""
-    violations = F.when(F.col("is_malformed"), "payload").otherwise(form.violations())
-    return explain(assess(parse_payloads(requests), forest, violations)).select(
-        "request_id", "applicant_id", "violations", "loan_status", "confidence", "tier", "reasons", "explanation"
+    violations = F.when(F.col("is_malformed"), "payload").otherwise(form.violations()).alias("violations")
+    return explain(assess(parse_payloads(requests), forest)).select(
+        "request_id", "applicant_id", violations, "loan_status", "confidence", "tier", "reasons", "explanation"
     )
 
 

@@ -41,11 +41,13 @@ def read_landing(spark: SparkSession, landing_dir: str, table: str, pace: Pace)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, pace: Pace) -> StreamingQuery:
-    """Start or resume a stream, with ``STATE_SETTINGS`` wherever the session has no setting of its own."""
+    """Start or resume a stream. It keeps the settings given here, unless the session has its own."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+    # By default Spark starts one task for every file of a batch just to look up its size.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    unset = {name: value for name, value in (STATE_SETTINGS | listing).items() if spark.conf.get(name, None) is None}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
     try:
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint_dir).start()
     finally:
