@@ -22,7 +22,9 @@ def _option_reader(annotation: type) -> Callable[[str], object] | None:
         return kind
     if get_origin(kind) in (Sequence, Mapping):
         return json.loads
-    if dataclasses.is_dataclass(kind) and not any(get_origin(field.type) is Callable for field in dataclasses.fields(kind)):
+    if dataclasses.is_dataclass(kind) and not any(
+        get_origin(field.type) is Callable for field in dataclasses.fields(kind)
+    ):
         return lambda text: kind(**json.loads(text))
     return None
 

@@ -16,6 +16,7 @@ from farmcredit.domain import APPLICATION_FEATURES, APPROVAL_PROBABILITY, RISK_F
 from farmcredit.models import leaf_index
 from farmcredit.sources.files import Folder
 from farmcredit.sources.raw import SCHEMAS
+from farmcredit.sources.tables import Table
 
 # The index travels to the executors with its code, so they need not have this package installed.
 cloudpickle.register_pickle_by_value(leaf_index)
@@ -33,10 +34,11 @@ def feature_order(model_name: str) -> tuple[str, ...]:
 
 
 def read_nodes(spark: SparkSession, path: str) -> DataFrame:
-    """The node table at ``path``."""
+    """The node table at ``path``, which is plain Parquet or a table that a job has published."""
     if not Folder(spark, path).exists():
         raise ModelNotFoundError(f"there are no stored models at {path}")
-    return spark.read.schema(SCHEMAS["forest_nodes"]).parquet(path)
+    published = Table(spark, path)
+    return published.read() if published.exists() else spark.read.schema(SCHEMAS["forest_nodes"]).parquet(path)
 
 
 class StoredForest:
@@ -115,7 +117,9 @@ class StoredForest:
                 dealt = [[*own[:place], np.roll(own[place], 1), *own[place + 1 :]] for place in range(len(own))]
                 labels = batch[label].to_numpy()
                 hits, *shuffled = (
-                    int(np.sum((index.probability(variant) > APPROVAL_PROBABILITY) == labels)) for variant in [own, *dealt]
+                    int(
+                        np.sum((index.probability(variant) > APPROVAL_PROBABILITY) == labels)
+                    ) for variant in [own, *dealt]
                 )
                 yield pa.RecordBatch.from_pylist(
                     [

@@ -99,7 +99,9 @@ class DryRun:
         return generate
 
 
-def answer_prompts(batches: Iterator[pa.RecordBatch], factory: GeneratorFactory, threads: int) -> Iterator[pa.RecordBatch]:
+def answer_prompts(
+    batches: Iterator[pa.RecordBatch], factory: GeneratorFactory, threads: int
+) -> Iterator[pa.RecordBatch]:
     """Turn batches of key, fingerprint and prompt into key, fingerprint and reply.
 
     Prompts that fail or get a blank answer give no row, and nor does any if the setup fails.

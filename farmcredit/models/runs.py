@@ -56,7 +56,9 @@ def summarize_runs(runs: DataFrame) -> DataFrame:
         *(f"{_last_listed('metrics', name)} AS {name}" for name in HEADLINE_METRICS),
         "model_path",
     )
-    return listed.withColumns({name: F.expr(f"if(abs({name}) < double('inf'), {name}, NULL)") for name in HEADLINE_METRICS})
+    return listed.withColumns(
+        {name: F.expr(f"if(abs({name}) < double('inf'), {name}, NULL)") for name in HEADLINE_METRICS}
+    )
 
 
 def best_runs(summaries: DataFrame, metric: str = "r2") -> DataFrame:

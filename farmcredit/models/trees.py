@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farmcredit.models.forest import ModelNotFoundError
-from farmcredit.sources.tables import VersionedFolder
+from farmcredit.sources.tables import Version, VersionedFolder
+from farmcredit.sources.workspace import materialize
 
 RANDOM_FOREST, BOOSTED_TREES = FAMILIES = ("random_forest", "boosted_trees")
 _MODEL_CLASSES = {RANDOM_FOREST: RandomForestClassificationModel, BOOSTED_TREES: GBTClassificationModel}
@@ -98,6 +99,13 @@ class TreeSettings:
         return TreeModel(estimator.fit(training.examples), self, training.features)
 
 
+def _saved_version(spark: SparkSession, path: str) -> Version:
+    folder = VersionedFolder(spark, path)
+    if not folder.exists():
+        raise ModelNotFoundError(f"there is no saved model at {path}")
+    return folder.current()
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """A fitted ensemble together with the order of its features."""
@@ -119,15 +127,35 @@ class TreeModel:
         """Publish the model at ``path``, with its settings, feature order and importances beside it."""
         version = VersionedFolder(spark, path).draft()
         self.ensemble.write().session(spark).save(f"{version.path}/ensemble")
-        version.commit({"settings": asdict(self.settings), "features": self.features, "importances": self.importances()})
+        version.commit(
+            {"settings": asdict(self.settings), "features": self.features, "importances": self.importances()}
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeModel":
-        folder = VersionedFolder(spark, path)
-        if not folder.exists():
-            raise ModelNotFoundError(f"there is no saved model at {path}")
-        version = folder.current()
+        version = _saved_version(spark, path)
         notes = version.notes()
         settings = TreeSettings(**notes["settings"])
         ensemble = _MODEL_CLASSES[settings.family].read().session(spark).load(f"{version.path}/ensemble")
         return cls(ensemble, settings, tuple(notes["features"]))
+
+
+def as_node_table(spark: SparkSession, path: str, model_name: str) -> DataFrame:
+    """The random forest saved at ``path`` as tree nodes, the form in which scoring jobs and streams load it."""
+    version = _saved_version(spark, path)
+    notes = version.notes()
+    if notes["settings"]["family"] != RANDOM_FOREST:
+        raise ValueError(f"only a random forest fits a node table, and the model at {path} is none")
+    nodes = spark.read.parquet(f"{version.path}/ensemble/data").select("treeID", "nodeData.*")
+    return nodes.select(
+        F.expr("shiftleft(bigint(treeID), 32) + id AS node_id"),
+        F.lit(model_name).alias("model_name"),
+        F.expr("treeID AS tree_no"),
+        F.expr("id AS node_no"),
+        F.coalesce(F.get(F.lit(notes["features"]), "split.featureIndex"), F.lit("")).alias("feature"),
+        F.expr("coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold"),
+        F.expr("leftChild AS left_no"),
+        F.expr("rightChild AS right_no"),
+        F.expr("bigint(impurityStats[0]) AS count_0"),
+        F.expr("bigint(impurityStats[1]) AS count_1"),
+    )

@@ -58,10 +58,14 @@ def _with_outcomes(farms: DataFrame, population: Population, actions: Sequence[F
     return farms.withColumn("outcomes", F.expr(f"slice({best_first}, 1, {keep})")).drop(*tried)
 
 
-def rank_actions(farms: DataFrame, population: Population, actions: Sequence[FarmAction], keep: int = ADVISED_ACTIONS) -> DataFrame:
+def rank_actions(
+    farms: DataFrame, population: Population, actions: Sequence[FarmAction], keep: int = ADVISED_ACTIONS
+) -> DataFrame:
     """A row for each of a scored farm's best ``keep`` actions that gain, with ``action_rank`` from 1."""
     # From a plain explode Spark would infer a filter that works out all outcomes a second time.
-    listed = _with_outcomes(farms, population, actions, keep).selectExpr("*", "posexplode_outer(outcomes) AS (place, outcome)")
+    listed = _with_outcomes(farms, population, actions, keep).selectExpr(
+        "*", "posexplode_outer(outcomes) AS (place, outcome)"
+    )
     return listed.where("outcome.score_gain > 0").selectExpr(
         *farms.columns, "place + 1 AS action_rank", "outcome.action_id", "outcome.new_score", "outcome.score_gain"
     )

@@ -51,5 +51,8 @@ def advise(requests: DataFrame, key: str, advisor: Advisor | None, replies: Tabl
         answered = requests.join(replies.read(), [key, "fingerprint"], "left")
     else:
         answered = requests.withColumn("reply", F.expr("cast(NULL AS string)"))
-    advice = {"advice_source": F.expr("if(reply IS NULL, 'rules', 'generator')"), "advice": F.coalesce("reply", "fallback")}
+    advice = {
+        "advice_source": F.expr("if(reply IS NULL, 'rules', 'generator')"),
+        "advice": F.coalesce("reply", "fallback"),
+    }
     return answered.withColumns(advice).drop("fingerprint", "fallback")

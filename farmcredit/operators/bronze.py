@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farmcredit.domain import REPORTED_MEASURES
 from farmcredit.functions.csv_text import collisions, column_names, has_open_quote, split_fields
-from farmcredit.operators.joins import hot_keys, lookup_join
+from farmcredit.operators.joins import lookup_join
 from farmcredit.sources.workspace import materialize
 
 BRONZE_COLUMNS = ("farmer_id", "district_id", *REPORTED_MEASURES, "crop_name", "remarks_if_any")
@@ -18,11 +18,26 @@ _WITHOUT_CR = "if(endswith(line, chr(13)), left(line, length(line) - 1), line)"
 
 @dataclass(frozen=True)
 class BronzeLoad:
-    """What a set of files gives: ``rows`` of unchanged text, a ``quarantine``, and a ``ledger`` per file."""
+    """What a set of ``files`` gives: ``rows`` of unchanged text, and a ``quarantine`` with reasons."""
 
+    files: DataFrame
     rows: DataFrame
     quarantine: DataFrame
-    ledger: DataFrame
+
+    def ledger(self, stored_rows: DataFrame, stored_quarantine: DataFrame) -> DataFrame:
+        """Each file's ``load_state`` and the numbers of its data lines that were really stored."""
+        outcomes = stored_rows.selectExpr("file_name", "true AS loaded").union(
+            stored_quarantine.selectExpr("file_name", "false")
+        )
+        counts = outcomes.groupBy("file_name").agg(
+            F.expr("count_if(loaded) AS good"), F.expr("count_if(NOT loaded) AS bad")
+        )
+        return self.files.join(counts, "file_name", "left").selectExpr(
+            "file_name",
+            "load_state",
+            "coalesce(good, 0) AS loaded_rows",
+            "if(load_state = 'loaded', coalesce(bad, 0), 0) AS quarantined_rows",
+        )
 
 
 def _describe_files(lines: DataFrame) -> DataFrame:
@@ -50,8 +65,10 @@ def _describe_files(lines: DataFrame) -> DataFrame:
 
 def _data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The lines after the header of each accepted file, with their ``fields`` and any ``reason`` to refuse them."""
-    accepted = files.where("load_state = 'loaded'").selectExpr("file_name", "names", "unended_id", "header.line_id AS header_id")
-    headed = lookup_join(lines, accepted, "file_name", hot=hot_keys(lines, "file_name"), row_id="line_id", how="inner")
+    accepted = files.where("load_state = 'loaded'").selectExpr(
+        "file_name", "names", "unended_id", "header.line_id AS header_id"
+    )
+    headed = lookup_join(lines, accepted, "file_name", row_id="line_id", how="inner")
     # A carriage return is part of the line end only if a line feed follows it.
     data = headed.withColumn("line", F.expr(f"if(line_id = unended_id, line, {_WITHOUT_CR})"))
     miscounted = F.expr(
@@ -74,16 +91,13 @@ def load_bronze(landed_lines: DataFrame) -> BronzeLoad:
     files = materialize(_describe_files(lines))
     data = _data_lines(lines, files)
 
-    by_name = (f"nullif(get(fields, int(array_position(names, '{name}')) - 1), '') AS {name}" for name in BRONZE_COLUMNS)
+    by_name = (
+        f"nullif(get(fields, int(array_position(names, '{name}')) - 1), '') AS {name}" for name in BRONZE_COLUMNS
+    )
     rows = data.where("reason IS NULL").selectExpr("file_name", "line_id", *by_name)
 
     refusals = files.where("load_state = 'refused'").selectExpr(
         "file_name", "header.text AS line", "concat('file refused, headers collide: ', to_json(colliding)) AS reason"
     )
     quarantine = data.where("reason IS NOT NULL").select("file_name", "line", "reason").unionByName(refusals)
-
-    counts = data.groupBy("file_name").agg(F.expr("count(*) AS lines"), F.expr("count(reason) AS refused"))
-    ledger = files.join(counts, "file_name", "left").selectExpr(
-        "file_name", "load_state", "coalesce(lines - refused, 0) AS loaded_rows", "coalesce(refused, 0) AS quarantined_rows"
-    )
-    return BronzeLoad(rows, quarantine, ledger)
+    return BronzeLoad(files, rows, quarantine)

@@ -1,16 +1,14 @@
-"""From farm reports and weather readings to typed rows."""
+"""From farm reports to typed farms with their district conditions."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from farmcredit.domain import DISTRICT_MEASURES, REPORTED_MEASURES
-from farmcredit.functions.parsing import month_of, parse_measure
-from farmcredit.operators.joins import hot_keys, lookup_join
+from farmcredit.functions.parsing import parse_measure
+from farmcredit.operators.joins import lookup_join
 from farmcredit.operators.keyed import latest_per_key
 
 # A correction repeats the time of the report it corrects, and has a higher id.
 REPORT_ORDER = ("reported_at", "report_id")
-MAX_BROADCAST_DISTRICTS = 500_000
 
 
 def current_reports(reports: DataFrame) -> DataFrame:
@@ -29,28 +27,5 @@ def parse_conditions(conditions: DataFrame) -> DataFrame:
 
 
 def attach_conditions(farms: DataFrame, conditions: DataFrame, row_id: str) -> DataFrame:
-    """Add typed district conditions to farms, keeping those whose district has none.
-
-    A short list of districts is broadcast. A longer one is shuffled, with crowded districts
-    spread out by ``row_id``.
-    """
-    if conditions.count() <= MAX_BROADCAST_DISTRICTS:
-        return farms.join(F.broadcast(conditions), "district_id", "left")
-    crowded = [] if farms.isStreaming else hot_keys(farms, "district_id")
-    return lookup_join(farms, conditions, "district_id", hot=crowded, row_id=row_id)
-
-
-def clean_readings(readings: DataFrame) -> DataFrame:
-    """Add ``observed_month`` to station readings, and turn impossible values into nulls."""
-    return readings.withColumns(
-        {
-            "observed_month": month_of("observed_on"),
-            "rainfall_mm": F.expr("if(rainfall_mm >= 0 AND rainfall_mm < double('inf'), rainfall_mm, NULL)"),
-            "soil_quality": F.expr("if(soil_quality >= 1 AND soil_quality <= 10, soil_quality, NULL)"),
-        }
-    ).drop("observed_on")
-
-
-def current_readings(readings: DataFrame) -> DataFrame:
-    """The last cleaned reading received for each station and month. It replaces the others whole."""
-    return latest_per_key(readings, ["station_id", "observed_month"], ["received_at", "reading_id"])
+    """Add typed district conditions to farms, keeping those whose district has none."""
+    return lookup_join(farms, conditions, "district_id", row_id=row_id)

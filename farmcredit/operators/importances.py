@@ -33,16 +33,23 @@ def rank_importances(importances: DataFrame, model: str) -> DataFrame:
 
 def forest_importances(nodes: DataFrame) -> DataFrame:
     """Each feature's mean share of its trees' gain, for every model whose splits gain anything."""
-    gains = _split_gains(nodes).where("gain > 0").groupBy("model_name", "tree_no", "feature").agg(F.expr("sum(gain) AS gain"))
+    gains = _split_gains(nodes).where("gain > 0").groupBy("model_name", "tree_no", "feature").agg(
+        F.expr("sum(gain) AS gain")
+    )
     shares = (
         gains.repartition("model_name")
         .withColumn("share", F.expr("gain / sum(gain) OVER (PARTITION BY model_name, tree_no)"))
         .groupBy("model_name", "feature")
         .agg(F.expr("sum(share) AS share"))
         .groupBy("model_name")
-        .agg(F.expr("map_from_entries(collect_list(struct(feature, share))) AS shares"), F.expr("rint(sum(share)) AS trees"))
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(feature, share))) AS shares"),
+            F.expr("rint(sum(share)) AS trees"),
+        )
     )
-    order = F.when(F.col("model_name") == RISK_MODEL, F.lit(list(RISK_FEATURES))).otherwise(F.lit(list(APPLICATION_FEATURES)))
+    order = F.when(
+        F.col("model_name") == RISK_MODEL, F.lit(list(RISK_FEATURES))
+    ).otherwise(F.lit(list(APPLICATION_FEATURES)))
     importances = shares.select("*", F.posexplode(order).alias("feature_no", "feature")).selectExpr(
         "model_name", "feature", "feature_no", "coalesce(shares[feature], 0D) / trees AS importance"
     )
@@ -63,7 +70,9 @@ def summarize_importances(ranked: DataFrame, model: str, keep: int = TOP_FEATURE
         .agg(F.expr("sort_array(collect_list(struct(importance_rank, feature, line))) AS best"))
     )
     return best.select(
-        model, F.array_join("best.feature", ",").alias("top_features"), F.array_join("best.line", "\n").alias("feature_text")
+        model, F.array_join("best.feature", ",").alias("top_features"), F.array_join("best.line", "\n").alias(
+            "feature_text"
+        )
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_SPREAD = 1024
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def spread(rows: DataFrame) -> int:
@@ -18,7 +19,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return rows.where(f"{key} IS NOT NULL").freqItems([key], 1 / spread(rows)).first()[0]
 
 
-def lookup_join(
+def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
     key: str,
@@ -45,6 +46,20 @@ def lookup_join(
     return salted.join(copies, matches if where is None else matches & where, how).drop("_salt", "_copy", "_key")
 
 
+def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, *, row_id: str, how: str = "left") -> DataFrame:
+    """Inner or left join to a ``lookup`` table that is usually, but not surely, small.
+
+    It is broadcast if its measured size allows. Otherwise both sides are shuffled, with the hot
+    keys of ``facts`` spread out. A stream can't be searched for those, but its batches are bounded.
+    """
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        return facts.join(F.broadcast(lookup), key, how)
+    return salted_join(
+        facts, lookup, key, hot=[] if facts.isStreaming else hot_keys(facts, key), row_id=row_id, how=how
+    )
+
+
 def latest_known(requests: DataFrame, history: DataFrame, key: str, day: str, order: Sequence[str]) -> DataFrame:
     """An as-of join by day: for each distinct request, the history row that was current then.
 

@@ -43,7 +43,9 @@ class _Search:
 
 def _histograms(rows: DataFrame, series: Sequence[tuple[str, str]]) -> DataFrame:
     """One row per series of (value, rising bucket) expressions and bucket, with the ranks it spans."""
-    entries = ", ".join(f"struct({no} AS no, {value} AS value, {bucket} AS bucket)" for no, (value, bucket) in enumerate(series))
+    entries = ", ".join(
+        f"struct({no} AS no, {value} AS value, {bucket} AS bucket)" for no, (value, bucket) in enumerate(series)
+    )
     buckets = (
         rows.selectExpr(f"inline(array({entries}))")
         .where("value IS NOT NULL")

@@ -18,7 +18,9 @@ def classification_metrics(label: str, prediction: str) -> Column:
         for predicted, actual in ((1, 1), (1, 0), (0, 1), (0, 0))
     )
     f1_pos, f1_neg = (
-        f"coalesce(try_divide(2 * {right}, 2 * {right} + {false_pos} + {false_neg}), 0D)" for right in (true_pos, true_neg)
+        f"coalesce(try_divide(2 * {right}, 2 * {right} + {false_pos} + {false_neg}), 0D)" for right in (
+            true_pos, true_neg
+        )
     )
     weighted = f"{f1_pos} * ({true_pos} + {false_neg}) + {f1_neg} * ({true_neg} + {false_pos})"
     return F.expr(

@@ -13,7 +13,9 @@ def is_held_out(key: str) -> Column:
     return F.expr(f"{key} % {HOLDOUT_ONE_IN} = 0")
 
 
-def attach_outcomes(farms: DataFrame, loans: DataFrame, *by: Column, on: Sequence[str] = ("farmer_id",), how: str = "inner") -> DataFrame:
+def attach_outcomes(
+    farms: DataFrame, loans: DataFrame, *by: Column, on: Sequence[str] = ("farmer_id",), how: str = "inner"
+) -> DataFrame:
     """Add each farmer's number of finished ``loans`` and of ``defaults``, split further ``by`` loan attributes.
 
     Loans are counted before the join, so a borrower with very many of them is still one row.
@@ -24,4 +26,6 @@ def attach_outcomes(farms: DataFrame, loans: DataFrame, *by: Column, on: Sequenc
 
 def as_weighted_cases(outcomes: DataFrame) -> DataFrame:
     """Turn counts of ``loans`` and ``defaults`` into a row per value of ``defaulted``, with its number of ``cases``."""
-    return outcomes.selectExpr("*", "stack(2, 1, defaults, 0, loans - defaults) AS (defaulted, cases)").where("cases > 0")
+    return outcomes.selectExpr(
+        "*", "stack(2, 1, defaults, 0, loans - defaults) AS (defaulted, cases)"
+    ).where("cases > 0")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from farmcredit.domain import FARM_SCORE, MAX_SCORE, MEASURES, MIN_SCORE, TICKS
 from farmcredit.functions.literals import double_sql
 from farmcredit.models.skew_normal import SkewNormal
-from farmcredit.operators.joins import lookup_join, spread
+from farmcredit.operators.joins import salted_join, spread
 from farmcredit.operators.medians import profile_columns
 from farmcredit.operators.missing import fill_missing
 from farmcredit.operators.ordering import BLOCK, running_totals
@@ -114,6 +114,11 @@ def rank_raw_scores(farms: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return running_totals(counts, "raw_ticks", ["farms"], RANK_BLOCK, keys).drop(BLOCK)
 
 
+def rank_farms(filled: DataFrame, scales: MeasureScales, design: ScoreDesign) -> DataFrame:
+    """The ranking of the raw scores of farms with filled measures."""
+    return rank_raw_scores(filled.withColumn("raw_ticks", scales.raw_ticks(design.weights)))
+
+
 def landmarks(ranking: DataFrame, design: ScoreDesign) -> DataFrame:
     """The rows of a ranking at which the score rises, and those of crowded raw scores.
 
@@ -172,7 +177,7 @@ class Population:
     def with_percentile(self, members: DataFrame, ranking: DataFrame, row_id: str) -> DataFrame:
         """Add ``raw_score`` and the exact ``percentile`` to scored rows of this very population."""
         percentiles = ranking.selectExpr("raw_ticks", f"raw_ticks / {TICKS} AS raw_score", f"{MID_RANK} AS percentile")
-        return lookup_join(members, percentiles, "raw_ticks", hot=self.crowded_ticks, row_id=row_id, how="inner")
+        return salted_join(members, percentiles, "raw_ticks", hot=self.crowded_ticks, row_id=row_id, how="inner")
 
     @property
     def _page_ticks(self) -> int:
@@ -185,7 +190,9 @@ class Population:
         """
         width = self._page_ticks
         openings = ranking.sparkSession.range(0, TICKS + 1, width).selectExpr("id AS raw_ticks", "0L AS farms")
-        counts = ranking.select("raw_ticks", "farms").union(openings).groupBy("raw_ticks").agg(F.expr("sum(farms) AS farms"))
+        counts = ranking.select("raw_ticks", "farms").union(openings).groupBy("raw_ticks").agg(
+            F.expr("sum(farms) AS farms")
+        )
         pages = running_totals(counts, "raw_ticks", ["farms"], RANK_BLOCK).selectExpr(
             f"raw_ticks DIV {width} AS page", "raw_ticks AS from_ticks", "farms", "farms_below"
         )
@@ -195,7 +202,7 @@ class Population:
     def look_up_percentile(self, scored: DataFrame, index: DataFrame, row_id: str) -> DataFrame:
         """Add the exact ``percentile`` to any scored rows or stream. An empty population gives no rows."""
         width = self._page_ticks
-        located = lookup_join(
+        located = salted_join(
             scored.withColumn("page", F.expr(f"raw_ticks DIV {width}")),
             index.where(F.lit(self.size > 0)),
             "page",
@@ -210,20 +217,13 @@ class Population:
 
 @dataclass(frozen=True)
 class ScoredFarms:
-    """Farms with filled measures and scores, the population they form, and its ranking."""
+    """Farms with filled measures and scores, and the population they form."""
 
     farms: DataFrame
     population: Population
-    ranking: DataFrame
 
 
-def score_population(filled: DataFrame, scales: MeasureScales, design: ScoreDesign, store=None) -> ScoredFarms:
-    """Rank filled farms among one another and score them.
-
-    ``store`` may keep the ranking, for callers that go on to use it, and returns it as kept.
-    """
-    ranking = rank_raw_scores(filled.withColumn("raw_ticks", scales.raw_ticks(design.weights)))
-    if store:
-        ranking = store(ranking)
-    population = Population.of(ranking, scales, design)
-    return ScoredFarms(population.score(filled), population, ranking)
+def score_population(filled: DataFrame, scales: MeasureScales, design: ScoreDesign) -> ScoredFarms:
+    """Rank filled farms among one another and score them."""
+    population = Population.of(rank_farms(filled, scales, design), scales, design)
+    return ScoredFarms(population.score(filled), population)

@@ -29,7 +29,11 @@ def _decided(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per month the reasons given for rejections. An application counts under each of its reasons."""
     rejected = with_reasons(_decided(spark, data_dir)).where("tier = 'rejected'")
-    given = rejected.select("*", month_of("submitted_at").alias("submit_month"), F.expr("posexplode(split(reasons, ',')) AS (place, reason)"))
+    given = rejected.select(
+        "*",
+        month_of("submitted_at").alias("submit_month"),
+        F.expr("posexplode(split(reasons, ',')) AS (place, reason)"),
+    )
     totals = given.groupBy("submit_month", "reason").agg(
         F.expr("count(*) AS rejections"),
         F.expr("count_if(reasons = reason) AS sole_reason"),
@@ -45,7 +49,9 @@ def monthly_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def reapplication_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each rejection to the applicant's next valid attempt: what changed, and whether it worked."""
     attempts = _decided(spark, data_dir).where("applicant_id IS NOT NULL AND loan_status != 'Error'")
-    attempts = materialize(attempts.select("applicant_id", *APPLICATION_ORDER, "loan_status", "loan_amount", "cibil_score"))
+    attempts = materialize(
+        attempts.select("applicant_id", *APPLICATION_ORDER, "loan_status", "loan_amount", "cibil_score")
+    )
     followed = with_next_row(attempts, "applicant_id", APPLICATION_ORDER, "next")
     return followed.where("loan_status = 'Rejected'").selectExpr(
         "application_id",
@@ -86,11 +92,15 @@ def fit_bureau_score_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     Spark reduces the applicants to a count for each of the 601 possible scores, which holds all
     that the likelihood depends on. Fewer than three different scores give no fit.
     """
-    scored = read_raw(spark, data_dir, "loan_applications").where(f"cibil_score >= {MIN_SCORE} AND cibil_score <= {MAX_SCORE}")
+    scored = read_raw(spark, data_dir, "loan_applications").where(
+        f"cibil_score >= {MIN_SCORE} AND cibil_score <= {MAX_SCORE}"
+    )
     latest = latest_assessments(scored.select("applicant_id", *APPLICATION_ORDER, "cibil_score"))
     histogram = sorted(latest.groupBy("cibil_score").count().collect())
     result = {"applicants": sum(count for _, count in histogram)}
     if len(histogram) >= 3:
         fit = fit_skew_normal(*np.array(histogram, dtype=float).T)
         result |= {"fit_location": fit.location, "fit_scale": fit.scale, "fit_shape": fit.shape, "fit_mean": fit.mean}
-    return small_table(spark, [result], "applicants bigint, fit_location double, fit_scale double, fit_shape double, fit_mean double")
+    return small_table(
+        spark, [result], "applicants bigint, fit_location double, fit_scale double, fit_shape double, fit_mean double"
+    )

@@ -12,7 +12,7 @@ from farmcredit.operators.keyed import drop_copies
 from farmcredit.operators.metrics import classification_metrics
 from farmcredit.operators.ordering import running_totals
 from farmcredit.plans import inputs
-from farmcredit.sources.raw import read_raw
+from farmcredit.sources.workspace import materialize
 
 FAIRNESS_ATTRIBUTES = ("education", "self_employed", "no_of_dependents")
 _SWEEP_STEP_PERCENT = 5
@@ -90,12 +90,16 @@ def approval_rates_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     assessed = inputs.assessed_applications(spark, data_dir, forest, categories=True).where("loan_status != 'Error'")
     memberships = ", ".join(f"'{name}', string({name})" for name in FAIRNESS_ATTRIBUTES)
     groups = (
-        assessed.selectExpr("loan_status", f"stack({len(FAIRNESS_ATTRIBUTES)}, {memberships}) AS (attribute, group_value)")
+        assessed.selectExpr(
+            "loan_status", f"stack({len(FAIRNESS_ATTRIBUTES)}, {memberships}) AS (attribute, group_value)"
+        )
         .groupBy("attribute", "group_value")
         .agg(F.expr("count(*) AS applications"), F.expr("count_if(loan_status = 'Approved') AS approvals"))
         .withColumn("approval_rate", F.expr("approvals / applications"))
     )
-    return groups.withColumn("rate_to_best", F.expr("try_divide(approval_rate, max(approval_rate) OVER (PARTITION BY attribute))"))
+    return groups.withColumn(
+        "rate_to_best", F.expr("try_divide(approval_rate, max(approval_rate) OVER (PARTITION BY attribute))")
+    )
 
 
 @job
@@ -105,34 +109,27 @@ def application_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     ``distance`` is the exact two-sample Kolmogorov-Smirnov statistic: the widest gap between the
     two cumulative distributions.
     """
-    features = list(APPLICATION_FEATURES)
-    submit_year = F.year("submitted_at")
-    years = read_raw(spark, data_dir, "loan_applications").agg(F.collect_set(submit_year)).first()[0]
-    incoming = (
-        inputs.valid_applications(spark, data_dir)
-        .withColumn("submit_year", submit_year)
-        .selectExpr("submit_year", "1 AS incoming", "0 AS baseline", *features)
-    )
-    baseline = (
-        inputs.decided_cases(spark, data_dir)
-        .withColumn("submit_year", F.explode(F.lit(years).cast("array<int>")))
-        .selectExpr("submit_year", "0 AS incoming", "1 AS baseline", *features)
+    incoming = inputs.valid_applications(spark, data_dir).selectExpr(
+        "year(submitted_at) AS year", *APPLICATION_FEATURES
     )
-    counts = (
-        incoming.union(baseline)
-        .unpivot(["submit_year", "incoming", "baseline"], features, "feature", "value")
-        .groupBy("submit_year", "feature", "value")
-        .agg(F.expr("sum(incoming) AS incoming"), F.expr("sum(baseline) AS baseline"))
+    baseline = inputs.decided_cases(spark, data_dir).selectExpr("NULL AS year", *APPLICATION_FEATURES)
+    values = incoming.union(baseline).select("year", F.posexplode(F.array(*APPLICATION_FEATURES)).alias("no", "value"))
+    histogram = materialize(values.groupBy("year", "no", "value").agg(F.expr("count(*) AS size")))
+
+    # The baseline's counts have no year of their own and are set beside those of every year.
+    years = F.lit(histogram.agg(F.collect_set("year")).first()[0]).cast("array<int>")
+    paired = (
+        histogram.withColumn("submit_year", F.explode(F.when(F.isnull("year"), years).otherwise(F.array("year"))))
+        .groupBy("submit_year", "no", "value")
+        .agg(F.expr("sum(if(year IS NULL, 0, size)) AS new"), F.expr("sum(if(year IS NULL, size, 0)) AS old"))
     )
-    cumulative = running_totals(counts, "value", ["incoming", "baseline"], _DRIFT_BLOCK, ["submit_year", "feature"])
-    gap = "try_divide(incoming_below + incoming, incoming_total) - try_divide(baseline_below + baseline, baseline_total)"
-    drift = cumulative.groupBy("submit_year", "feature").agg(
-        F.expr("sum(incoming) AS applications"),
-        F.expr("try_divide(sum(value * baseline), sum(baseline)) AS baseline_mean"),
-        F.expr("try_divide(sum(value * incoming), sum(incoming)) AS year_mean"),
-        F.expr(f"max(abs({gap})) AS distance"),
+    cumulative = running_totals(paired, "value", ["new", "old"], _DRIFT_BLOCK, ["submit_year", "no"])
+    return cumulative.groupBy("submit_year", F.get(F.lit(list(APPLICATION_FEATURES)), "no").alias("feature")).agg(
+        F.expr("sum(new) AS applications"),
+        F.expr("try_divide(sum(value * old), sum(old)) AS baseline_mean"),
+        F.expr("sum(value * new) / sum(new) AS year_mean"),
+        F.expr("max(abs((new_below + new) / new_total - try_divide(old_below + old, old_total))) AS distance"),
     )
-    return drift.where("applications > 0")
 
 
 @job

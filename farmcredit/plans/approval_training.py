@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from farmcredit.catalog import job
-from farmcredit.domain import APPLICATION_FEATURES
+from farmcredit.domain import APPLICATION_FEATURES, CANDIDATE_MODEL
 from farmcredit.functions.decisions import prediction
 from farmcredit.models.runs import RUN_TABLE, RunTable, Trial, stable_id
-from farmcredit.models.trees import BOOSTED_TREES, RANDOM_FOREST, TrainingSet, TreeModel, TreeSettings
+from farmcredit.models.trees import BOOSTED_TREES, RANDOM_FOREST, TrainingSet, TreeModel, TreeSettings, as_node_table
 from farmcredit.operators.metrics import classification_metrics
 from farmcredit.operators.outcomes import is_held_out
 from farmcredit.plans import inputs
+from farmcredit.plans.approval_monitoring import compare_approval_models
 from farmcredit.session import map_concurrently
 from farmcredit.sources.local import small_table
+from farmcredit.sources.tables import Table
 from farmcredit.sources.workspace import materialize, output_folder
 
 APPROVAL_MODEL_FOLDER = "approval_model"
@@ -63,7 +65,9 @@ def _validate_fold(cases: DataFrame, fold: int) -> list[dict]:
     training = TrainingSet.of(cases.where(f"fold != {fold}"), APPLICATION_FEATURES, "approved")
 
     def validate(settings: TreeSettings) -> dict:
-        rating = _rate(_predict(settings.fit(training), tested)).asDict() if training.size else {"cases": tested.count()}
+        rating = _rate(_predict(settings.fit(training), tested)).asDict() if training.size else {
+            "cases": tested.count()
+        }
         return {"settings": settings, "fold": fold, "train_rows": training.size, "test_rows": rating["cases"], **rating}
 
     return map_concurrently(cases.sparkSession, validate, APPROVAL_CANDIDATES)
@@ -71,7 +75,9 @@ def _validate_fold(cases: DataFrame, fold: int) -> list[dict]:
 
 def _mean_metrics(results: list[dict], settings: TreeSettings) -> dict[str, float]:
     rated = [result for result in results if result["settings"] == settings and result.get("accuracy") is not None]
-    return {name: fmean(result[name] for result in rated) for name in ("accuracy", "f1", "weighted_f1")} if rated else {}
+    return {
+        name: fmean(result[name] for result in rated) for name in ("accuracy", "f1", "weighted_f1")
+    } if rated else {}
 
 
 @job
@@ -85,7 +91,11 @@ def cross_validate_approval_models(spark: SparkSession, data_dir: str, output_di
     model_path = f"{output_dir}/{APPROVAL_MODEL_FOLDER}"
     fold = F.expr(f"int(pmod(coalesce(applicant_id, decision_id), {FOLDS}))")
     cases = materialize(inputs.decided_cases(spark, data_dir).withColumn("fold", fold))
-    results = [result for batch in map_concurrently(spark, lambda no: _validate_fold(cases, no), range(FOLDS)) for result in batch]
+    results = [
+        result
+        for batch in map_concurrently(spark, lambda no: _validate_fold(cases, no), range(FOLDS))
+        for result in batch
+    ]
 
     means = {settings: _mean_metrics(results, settings) for settings in APPROVAL_CANDIDATES}
     best = max(APPROVAL_CANDIDATES, key=lambda settings: means[settings].get("weighted_f1", -1))
@@ -93,15 +103,47 @@ def cross_validate_approval_models(spark: SparkSession, data_dir: str, output_di
     if training.size:
         best.fit(training).save(spark, model_path)
     trials = [
-        Trial(stable_id("approval_tuning", settings, training.fingerprint), settings, metrics, model_path if settings == best and training.size else None)
+        Trial(
+            stable_id("approval_tuning", settings, training.fingerprint),
+            settings,
+            metrics,
+            model_path if settings == best and training.size else None,
+        )
         for settings, metrics in means.items()
     ]
     RunTable(spark, f"{output_dir}/{RUN_TABLE}").log("approval_tuning", trials)
 
     rows = [
-        {**result, "model_family": result["settings"].family, "max_depth": result["settings"].max_depth, "is_best": result["settings"] == best}
+        {
+            **result,
+            "model_family": result["settings"].family,
+            "max_depth": result["settings"].max_depth,
+            "is_best": result["settings"] == best,
+        }
         for result in results
     ]
     schema = """model_family string, max_depth int, fold int, train_rows bigint, test_rows bigint,
                 accuracy double, weighted_f1 double, is_best boolean"""
     return small_table(spark, rows, schema)
+
+
+@job
+def export_forest(spark: SparkSession, model_path: str, nodes_path: str, model_name: str) -> DataFrame:
+    """Publish a trained random forest as a node table, which scoring jobs and streams take as their model.
+
+    They look for the names ``approval``, ``approval_candidate`` and ``default_risk``.
+    """
+    return Table(spark, nodes_path).replace(as_node_table(spark, model_path, model_name))
+
+
+@job
+def compare_retrained_approval_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Retrain the approval forest, and show which decisions would change if it went into service.
+
+    Writes what ``train_approval_model`` writes, and the new forest's node table ``candidate_nodes``.
+    """
+    output_dir = output_folder(spark, output_dir)
+    nodes_path = f"{output_dir}/candidate_nodes"
+    train_approval_model(spark, data_dir, output_dir)
+    export_forest(spark, f"{output_dir}/{APPROVAL_MODEL_FOLDER}", nodes_path, CANDIDATE_MODEL)
+    return compare_approval_models(spark, data_dir, nodes_path)

@@ -21,7 +21,7 @@ from farmcredit.functions.parsing import is_before
 from farmcredit.operators.assessment import APPLICATION_ORDER, assess, explain, latest_assessments
 from farmcredit.operators.changes import as_first_load, latest_with_change_kind
 from farmcredit.operators.importances import TOP_FEATURES
-from farmcredit.operators.joins import hot_keys, lookup_join
+from farmcredit.operators.joins import hot_keys, salted_join
 from farmcredit.operators.keyed import drop_copies
 from farmcredit.plans import inputs
 from farmcredit.sources.tables import KeyedTable, Table
@@ -81,10 +81,12 @@ def upsert_latest_assessment(
 def assess_thin_file_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assess applications without a usable bureau score, with the applicant's farm score in its place."""
     forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
-    farm_scores = inputs.scored_farms(spark, data_dir).farms.selectExpr("farmer_id AS applicant_id", f"{FARM_SCORE} AS farm_score")
+    farm_scores = inputs.scored_farms(spark, data_dir).farms.selectExpr(
+        "farmer_id AS applicant_id", f"{FARM_SCORE} AS farm_score"
+    )
     unusable = f"cibil_score IS NULL OR cibil_score < {MIN_SCORE} OR cibil_score > {MAX_SCORE}"
     thin = inputs.received_applications(spark, data_dir).where(unusable)
-    matched = lookup_join(
+    matched = salted_join(
         drop_copies(thin, "application_id"),
         farm_scores,
         "applicant_id",
@@ -92,7 +94,9 @@ def assess_thin_file_applicants(spark: SparkSession, data_dir: str) -> DataFrame
         row_id="application_id",
     )
     assessed = assess(matched.withColumn("cibil_score", F.col("farm_score")), forest)
-    return assessed.select("application_id", "applicant_id", "farm_score", violations().alias("violations"), *DECISION_COLUMNS)
+    return assessed.select(
+        "application_id", "applicant_id", "farm_score", violations().alias("violations"), *DECISION_COLUMNS
+    )
 
 
 @job

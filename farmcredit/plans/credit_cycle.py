@@ -59,7 +59,9 @@ def advance_cycle(spark: SparkSession, data_dir: str, output_dir: str, until: st
     one that stopped. A half-written stage has no commit and is done again.
     """
     names = list(STAGES)
-    due = [name for name in names[: names.index(until) + 1] if not VersionedFolder(spark, f"{output_dir}/{name}").exists()]
+    due = [
+        name for name in names[: names.index(until) + 1] if not VersionedFolder(spark, f"{output_dir}/{name}").exists()
+    ]
     for name in due:
         STAGES[name](spark, data_dir, output_dir)
     return due

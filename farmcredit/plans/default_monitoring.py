@@ -43,7 +43,9 @@ def default_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def default_calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare predicted with observed default rates by decile of risk. Equal probabilities share a decile."""
-    counts = _rated_outcomes(spark, data_dir).groupBy("probability").agg(F.expr("sum(loans) AS loans"), F.expr("sum(defaults) AS defaults"))
+    counts = _rated_outcomes(spark, data_dir).groupBy("probability").agg(
+        F.expr("sum(loans) AS loans"), F.expr("sum(defaults) AS defaults")
+    )
     ranked = running_totals(materialize(counts), "probability", ["loans"], _PROBABILITY_BLOCK)
     return ranked.groupBy(F.expr("int(10 * loans_below DIV loans_total) + 1 AS decile")).agg(
         F.expr("sum(loans) AS loans"),
@@ -59,12 +61,16 @@ def default_calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_rate_by_score_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the default rate in each band of the farm score, and that of lending only from the band up."""
     last_band = MAX_SCORE - BAND_WIDTH
-    farms = attach_outcomes(inputs.scored_farms(spark, data_dir).farms, inputs.finished_loans(spark, data_dir), how="left")
+    farms = attach_outcomes(
+        inputs.scored_farms(spark, data_dir).farms, inputs.finished_loans(spark, data_dir), how="left"
+    )
     banded = farms.selectExpr(
         f"least({FARM_SCORE} - ({FARM_SCORE} - {MIN_SCORE}) % {BAND_WIDTH}, {last_band}) AS band_start", "1 AS farms", "loans", "defaults"
     )
     every_band = spark.range(MIN_SCORE, MAX_SCORE, BAND_WIDTH, 1).selectExpr("int(id)", "0", "0", "0")
-    bands = banded.union(every_band).groupBy("band_start").agg(*(F.sum(name).alias(name) for name in ("farms", "loans", "defaults")))
+    bands = banded.union(every_band).groupBy("band_start").agg(
+        *(F.sum(name).alias(name) for name in ("farms", "loans", "defaults"))
+    )
     from_top = "OVER (ORDER BY band_start DESC)"
     return bands.selectExpr(
         "*",

@@ -12,7 +12,7 @@ from farmcredit.domain import MEASURES, RISK_FEATURES
 from farmcredit.models.runs import RUN_TABLE, RunTable, Trial, stable_id
 from farmcredit.models.trees import BOOSTED_TREES, RANDOM_FOREST, TrainingSet, TreeModel, TreeSettings
 from farmcredit.operators.importances import rank_importances
-from farmcredit.operators.joins import hot_keys, lookup_join
+from farmcredit.operators.joins import hot_keys, salted_join
 from farmcredit.operators.metrics import risk_metrics
 from farmcredit.operators.outcomes import as_weighted_cases, attach_outcomes, is_held_out
 from farmcredit.operators.scoring import MeasureScales
@@ -39,7 +39,9 @@ DEFAULT_CANDIDATES = (
 
 def borrower_outcomes(spark: SparkSession, data_dir: str, farms: DataFrame) -> DataFrame:
     """Each scored borrower's features with their numbers of ``loans`` and ``defaults``, computed once."""
-    return materialize(attach_outcomes(farms.select("farmer_id", *RISK_FEATURES), inputs.finished_loans(spark, data_dir)))
+    return materialize(
+        attach_outcomes(farms.select("farmer_id", *RISK_FEATURES), inputs.finished_loans(spark, data_dir))
+    )
 
 
 def loan_training_set(outcomes: DataFrame, features: Sequence[str] = RISK_FEATURES) -> TrainingSet:
@@ -51,7 +53,7 @@ def _labelled_loans(spark: SparkSession, data_dir: str, farms: DataFrame) -> Dat
     """One row per finished loan of the given farms, with the farm's columns."""
     busy_borrowers = hot_keys(read_raw(spark, data_dir, "loan_history"), "farmer_id")
     loans = inputs.finished_loans(spark, data_dir)
-    return lookup_join(loans, farms, "farmer_id", hot=busy_borrowers, row_id="loan_id", how="inner")
+    return salted_join(loans, farms, "farmer_id", hot=busy_borrowers, row_id="loan_id", how="inner")
 
 
 def _held_out_metrics(model: TreeModel, outcomes: DataFrame, training: TrainingSet) -> dict[str, float | None]:
@@ -63,7 +65,9 @@ def _held_out_metrics(model: TreeModel, outcomes: DataFrame, training: TrainingS
 def build_default_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each finished loan its farm's features. A farmer's loans are all held out or none is."""
     loans = _labelled_loans(spark, data_dir, inputs.scored_farms(spark, data_dir).farms)
-    return loans.select("loan_id", "farmer_id", *RISK_FEATURES, "defaulted", is_held_out("farmer_id").alias("is_holdout"))
+    return loans.select(
+        "loan_id", "farmer_id", *RISK_FEATURES, "defaulted", is_held_out("farmer_id").alias("is_holdout")
+    )
 
 
 @job
@@ -88,7 +92,9 @@ def train_default_boosted(
     """Train and save ``default_boosted``, log its held-out metrics in ``runs``, and score the held-out loans."""
     output_dir = output_folder(spark, output_dir)
     model_path = f"{output_dir}/default_boosted"
-    outcomes, held_out = borrower_outcomes(spark, data_dir, inputs.scored_farms(spark, data_dir).farms), is_held_out("farmer_id")
+    outcomes, held_out = borrower_outcomes(
+        spark, data_dir, inputs.scored_farms(spark, data_dir).farms
+    ), is_held_out("farmer_id")
     training = loan_training_set(outcomes.where(~held_out))
     settings.fit(training).save(spark, model_path)
     model = TreeModel.load(spark, model_path)
@@ -105,7 +111,9 @@ def _preference(trial: Trial) -> tuple:
     return math.inf if r2 is None else -r2, trial.settings.max_depth, trial.settings.family != RANDOM_FOREST
 
 
-def run_trials(outcomes: DataFrame, output_dir: str, candidates: Sequence[TreeSettings] = DEFAULT_CANDIDATES) -> list[Trial]:
+def run_trials(
+    outcomes: DataFrame, output_dir: str, candidates: Sequence[TreeSettings] = DEFAULT_CANDIDATES
+) -> list[Trial]:
     """Fit, save, rate and log every candidate, mark the best, and return the trials, best first.
 
     A trial's id follows from its settings and training data. After a restart, a trial whose
@@ -126,13 +134,17 @@ def run_trials(outcomes: DataFrame, output_dir: str, candidates: Sequence[TreeSe
 
     trials = sorted(map_concurrently(spark, run, candidates), key=_preference)
     RunTable(spark, f"{output_dir}/{RUN_TABLE}").log("default_selection", trials)
-    VersionedFolder(spark, f"{output_dir}/{BEST_MODEL_MARK}").draft().commit({"run_id": trials[0].run_id, "model_path": trials[0].model_path})
+    VersionedFolder(spark, f"{output_dir}/{BEST_MODEL_MARK}").draft().commit(
+        {"run_id": trials[0].run_id, "model_path": trials[0].model_path}
+    )
     return trials
 
 
 def load_best_model(spark: SparkSession, output_dir: str) -> TreeModel:
     """The model that the last selection in ``output_dir`` marked as its best."""
-    return TreeModel.load(spark, VersionedFolder(spark, f"{output_dir}/{BEST_MODEL_MARK}").current().notes()["model_path"])
+    return TreeModel.load(
+        spark, VersionedFolder(spark, f"{output_dir}/{BEST_MODEL_MARK}").current().notes()["model_path"]
+    )
 
 
 @job
@@ -145,7 +157,12 @@ def select_default_model(spark: SparkSession, data_dir: str, output_dir: str | N
     outcomes = borrower_outcomes(spark, data_dir, inputs.scored_farms(spark, data_dir).farms)
     trials = run_trials(outcomes, output_folder(spark, output_dir))
     rows = [
-        {"model_family": trial.settings.family, "max_depth": trial.settings.max_depth, "is_best": trial is trials[0], **trial.metrics}
+        {
+            "model_family": trial.settings.family,
+            "max_depth": trial.settings.max_depth,
+            "is_best": trial is trials[0],
+            **trial.metrics,
+        }
         for trial in trials
     ]
     schema = "model_family string, max_depth int, train_rows bigint, holdout_rows bigint, r2 double, auc double, is_best boolean"
@@ -167,9 +184,17 @@ def learned_default_importances(spark: SparkSession, data_dir: str, output_dir:
         model.save(spark, f"{output_dir}/default_models/{settings.family}")
         return model
 
-    models = map_concurrently(spark, fit_and_save, (DEFAULT_FOREST, DEFAULT_BOOSTED) if training.has_both_classes else ())
+    models = map_concurrently(
+        spark, fit_and_save, (DEFAULT_FOREST, DEFAULT_BOOSTED) if training.has_both_classes else ()
+    )
     rows = [
-        {"model_family": model.settings.family, "feature": name, "feature_no": no, "train_rows": training.size, "importance": share}
+        {
+            "model_family": model.settings.family,
+            "feature": name,
+            "feature_no": no,
+            "train_rows": training.size,
+            "importance": share,
+        }
         for model in models
         for no, (name, share) in enumerate(model.importances().items())
     ]
@@ -188,7 +213,13 @@ def backtest_default_model(spark: SparkSession, data_dir: str, settings: TreeSet
         training = loan_training_set(outcomes.where(f"year < {year}"))
         model = settings.fit(training)
         rating = risk_metrics(model.score(outcomes.where(f"year = {year}"), "risk"), "risk").first()
-        return {"test_year": year, "train_rows": training.size, "test_rows": rating.loans, "test_defaults": rating.defaults, **rating.asDict()}
+        return {
+            "test_year": year,
+            "train_rows": training.size,
+            "test_rows": rating.loans,
+            "test_defaults": rating.defaults,
+            **rating.asDict(),
+        }
 
     years = sorted(outcomes.agg(F.collect_set("year")).first()[0])
     schema = "test_year int, train_rows bigint, test_rows bigint, test_defaults bigint, mean_probability double, r2 double, auc double"
@@ -204,12 +235,16 @@ def fit_score_weights_to_defaults(spark: SparkSession, data_dir: str, penalty: f
     """
     farms = materialize(inputs.current_farms(spark, data_dir))
     scales = MeasureScales.of(farms)
-    scaled = scales.fill(farms).selectExpr("farmer_id", *(f"{scales.scaled_sql(name, name)} AS {name}" for name in MEASURES))
+    scaled = scales.fill(farms).selectExpr(
+        "farmer_id", *(f"{scales.scaled_sql(name, name)} AS {name}" for name in MEASURES)
+    )
     schema = "term string, coefficient double, suggested_weight double"
     training = loan_training_set(materialize(attach_outcomes(scaled, inputs.finished_loans(spark, data_dir))), MEASURES)
     if not training.has_both_classes:
         return small_table(spark, [], schema)
-    regression = LogisticRegression(weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=500)
+    regression = LogisticRegression(
+        weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=500
+    )
     model = regression.fit(training.examples)
     coefficients = dict(zip(MEASURES, model.coefficients.toArray().tolist()))
     benefits = {name: max(0.0, -coefficient) for name, coefficient in coefficients.items()}

@@ -12,7 +12,9 @@ from farmcredit.sources.workspace import output_folder
 
 
 @job
-def log_experiment_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 2) -> DataFrame:
+def log_experiment_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 2
+) -> DataFrame:
     """Fold the training log, oldest entries first, into the table ``runs`` of each run's latest state.
 
     The table keeps all parameters and metrics; the headline ones are returned.

@@ -1,5 +1,7 @@
 """The gold layer: every farm's credit score, and audits of that score."""
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,18 +10,18 @@ from farmcredit.catalog import job
 from farmcredit.domain import EXCELLENT_SCORE, FARM_SCORE, LENDING_SCORE, MEASURES, MIN_SCORE, TICKS
 from farmcredit.functions.literals import double_sql
 from farmcredit.functions.parsing import is_before, normalize_crop
-from farmcredit.operators.joins import hot_keys, lookup_join
+from farmcredit.operators.joins import hot_keys, salted_join
 from farmcredit.operators.scoring import (
     MID_RANK,
     RANKING_SCHEMA,
     MeasureScales,
     Population,
-    ScoredFarms,
     ScoreDesign,
+    ScoredFarms,
     count_reached,
     landmarks,
+    rank_farms,
     rank_raw_scores,
-    score_population,
     score_steps,
 )
 from farmcredit.plans import inputs
@@ -36,6 +38,14 @@ _GRID_POINTS = 1000
 _SKETCH_ACCURACY = 2000
 
 
+@dataclass(frozen=True)
+class PublishedGold(ScoredFarms):
+    """One stored version of the gold table, with the ranking of its raw scores."""
+
+    ranking: DataFrame
+    path: str
+
+
 def _ranking_path(gold: Version) -> str:
     """The leading underscore hides the ranking from readers of the gold rows beside it."""
     return f"{gold.path}/_ranking/rows"
@@ -45,17 +55,16 @@ def _stored_ranking(gold: Version) -> DataFrame:
     return gold.spark.read.schema(RANKING_SCHEMA).parquet(_ranking_path(gold))
 
 
-def publish_gold(filled: DataFrame, scales: MeasureScales, output_dir: str, design: ScoreDesign, row_id: str) -> DataFrame:
+def publish_gold(
+    filled: DataFrame, scales: MeasureScales, output_dir: str, design: ScoreDesign, row_id: str
+) -> DataFrame:
     """Score filled farms and commit the rows, their ranking and the frozen population as one version."""
     version = Table(filled.sparkSession, f"{output_dir}/{GOLD_TABLE}").draft()
-
-    def store(ranking: DataFrame) -> DataFrame:
-        ranking.write.parquet(_ranking_path(version))
-        return _stored_ranking(version)
-
-    scored = score_population(filled, scales, design, store)
-    gold = scored.population.with_percentile(scored.farms, scored.ranking, row_id).drop("raw_ticks")
-    return write_version(version, gold, {"population": scored.population.to_notes()})
+    rank_farms(filled, scales, design).write.parquet(_ranking_path(version))
+    ranking = _stored_ranking(version)
+    population = Population.of(ranking, scales, design)
+    gold = population.with_percentile(population.score(filled), ranking, row_id).drop("raw_ticks")
+    return write_version(version, gold, {"population": population.to_notes()})
 
 
 def gold_from_silver(spark: SparkSession, output_dir: str, design: ScoreDesign, row_id: str = "farmer_id") -> DataFrame:
@@ -64,21 +73,26 @@ def gold_from_silver(spark: SparkSession, output_dir: str, design: ScoreDesign,
     return publish_gold(read_versions(silver), MeasureScales(**silver.notes()["scales"]), output_dir, design, row_id)
 
 
-def read_gold(spark: SparkSession, gold_dir: str) -> ScoredFarms:
+def read_gold(spark: SparkSession, gold_dir: str) -> PublishedGold:
     """The gold table last published in ``gold_dir``, with the population it was scored against."""
     version = Table(spark, f"{gold_dir}/{GOLD_TABLE}").current()
-    return ScoredFarms(read_versions(version), Population.from_notes(version.notes()["population"]), _stored_ranking(version))
+    population = Population.from_notes(version.notes()["population"])
+    return PublishedGold(read_versions(version), population, _stored_ranking(version), version.path)
 
 
 @job
-def build_farm_gold(spark: SparkSession, data_dir: str, output_dir: str | None = None, design: ScoreDesign = ScoreDesign()) -> DataFrame:
+def build_farm_gold(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: ScoreDesign = ScoreDesign()
+) -> DataFrame:
     """Give every farmer a credit score from 300 to 900, by their rank in weighted farm measures.
 
     Replaces the tables ``farms_silver`` and ``farmers_scored_gold``.
     """
     output_dir = output_folder(spark, output_dir)
     build_farm_silver(spark, data_dir, output_dir)
-    return gold_from_silver(spark, output_dir, design).select("farmer_id", "district_id", "raw_score", "percentile", FARM_SCORE)
+    return gold_from_silver(spark, output_dir, design).select(
+        "farmer_id", "district_id", "raw_score", "percentile", FARM_SCORE
+    )
 
 
 @job
@@ -91,7 +105,9 @@ def approx_farm_scores(spark: SparkSession, data_dir: str, design: ScoreDesign =
     grid = raw.approxQuantile("raw_ticks", shares.tolist(), 1 / _SKETCH_ACCURACY) or [0]
     # A grid point counts half at its own raw score and in full above it, which gives ties their mid-rank.
     halves = count_reached(raw, sorted(grid + [point + 1 for point in grid]), {"halves": "raw_ticks"})
-    placed = halves.selectExpr("farmer_id", f"raw_ticks / {TICKS} AS raw_score", f"halves / {2 * _GRID_POINTS} AS percentile")
+    placed = halves.selectExpr(
+        "farmer_id", f"raw_ticks / {TICKS} AS raw_score", f"halves / {2 * _GRID_POINTS} AS percentile"
+    )
     return count_reached(placed, design.cut_points(), {FARM_SCORE: "percentile"}, MIN_SCORE)
 
 
@@ -125,7 +141,9 @@ def farm_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("max(score) AS max_score"),
         F.expr("sum(score * size) / sum(size) AS mean_score"),
         F.expr("percentile(score, 0.5, size) AS median_score"),
-        F.expr("sqrt(greatest(sum(score * score * size) / sum(size) - pow(sum(score * size) / sum(size), 2), 0)) AS score_spread"),
+        F.expr(
+            "sqrt(greatest(sum(score * score * size) / sum(size) - pow(sum(score * size) / sum(size), 2), 0)) AS score_spread"
+        ),
         F.expr(f"sum(if(score < {LENDING_SCORE}, size, 0)) AS below_650"),
         F.expr(f"sum(if(score > {EXCELLENT_SCORE}, size, 0)) AS above_750"),
         F.expr("sum(filled) AS filled_farms"),
@@ -189,7 +207,7 @@ def district_peer_percentile(spark: SparkSession, data_dir: str, design: ScoreDe
         f"{MID_RANK} AS peer_percentile",
     )
     same_group = F.expr("struct(district_id, crop) = peer_group")
-    placed = lookup_join(raw, among_peers, "raw_ticks", hot=crowded, row_id="farmer_id", where=same_group)
-    return lookup_join(placed, among_all, "raw_ticks", hot=crowded, row_id="farmer_id").select(
+    placed = salted_join(raw, among_peers, "raw_ticks", hot=crowded, row_id="farmer_id", where=same_group)
+    return salted_join(placed, among_all, "raw_ticks", hot=crowded, row_id="farmer_id").select(
         "farmer_id", "district_id", "crop", "peers", "peer_rank", "peer_percentile", "percentile"
     )

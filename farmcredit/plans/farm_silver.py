@@ -1,4 +1,4 @@
-"""The silver layer: cleaning farm reports and weather readings, and reporting on their quality."""
+"""The silver layer: cleaning farm reports, and reporting on their quality."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
@@ -12,7 +12,7 @@ from farmcredit.catalog import job
 from farmcredit.domain import MEASURES, REPORTED_MEASURES
 from farmcredit.functions.parsing import is_blank, month_of, parse_measure
 from farmcredit.operators.changes import as_first_load, latest_with_change_kind
-from farmcredit.operators.farms import REPORT_ORDER, clean_readings, current_readings, current_reports, parse_reports
+from farmcredit.operators.farms import REPORT_ORDER, current_reports, parse_reports
 from farmcredit.operators.keyed import drop_copies, latest_per_key
 from farmcredit.operators.missing import DROP, MEAN, MEDIAN, handle_missing
 from farmcredit.operators.scoring import MeasureScales
@@ -54,7 +54,9 @@ def build_farm_silver(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 @job
-def fill_missing_by_strategy(spark: SparkSession, data_dir: str, strategies: Mapping[str, str | float] | None = None) -> DataFrame:
+def fill_missing_by_strategy(
+    spark: SparkSession, data_dir: str, strategies: Mapping[str, str | float] | None = None
+) -> DataFrame:
     """Treat each measure's missing values in its own way: ``drop``, ``mean``, ``median`` or a constant."""
     farms = materialize(inputs.current_farms(spark, data_dir).select("farmer_id", *MEASURES))
     return handle_missing(farms, strategies or DEFAULT_STRATEGIES)
@@ -102,7 +104,9 @@ def farm_input_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def merge_farm_updates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cut_offs: Sequence[str] = ("2025-01-01", "2025-07-01")
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cut_offs: Sequence[str] = (
+        "2025-01-01", "2025-07-01"
+    )
 ) -> DataFrame:
     """Keep each farmer's current report in the table ``current_farms``, one delivery at a time.
 
@@ -117,16 +121,22 @@ def merge_farm_updates(
         table.merge(as_first_load(parse_reports(current_reports(first)), "report_id"))
     for delivery in later:
         table.merge(parse_reports(delivery))
-    return table.read().select("farmer_id", "report_id", "district_id", "reported_at", *REPORTED_MEASURES, "change_kind")
+    return table.read().select(
+        "farmer_id", "report_id", "district_id", "reported_at", *REPORTED_MEASURES, "change_kind"
+    )
 
 
 @job
 def farm_yield_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each farmer's yearly yields as credit features: level, worst year, spread and trend."""
     reports = read_raw(spark, data_dir, "farm_reports").select(
-        "farmer_id", *REPORT_ORDER, F.year("reported_at").alias("year"), parse_measure("crop_yield_kg_ha").alias("harvest")
+        "farmer_id", *REPORT_ORDER, F.year("reported_at").alias("year"), parse_measure("crop_yield_kg_ha").alias(
+            "harvest"
+        )
+    )
+    yearly = latest_per_key(
+        reports.where("farmer_id IS NOT NULL AND harvest IS NOT NULL"), ["farmer_id", "year"], REPORT_ORDER
     )
-    yearly = latest_per_key(reports.where("farmer_id IS NOT NULL AND harvest IS NOT NULL"), ["farmer_id", "year"], REPORT_ORDER)
     return yearly.groupBy("farmer_id").agg(
         F.expr("int(count(*)) AS years_reported"),
         F.expr("max(year) AS last_year"),
@@ -136,35 +146,3 @@ def farm_yield_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("round(stddev_pop(harvest), 6) AS yield_spread"),
         F.expr("round(regr_slope(harvest, year), 6) AS yield_trend"),
     )
-
-
-@job
-def district_conditions_from_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the station feed, with its corrections and gaps, into yearly rainfall and soil per district.
-
-    A year's rainfall adds up the monthly means of the district's stations; ``months_covered`` shows
-    how complete it is. Replaces the table ``yearly_conditions``.
-    """
-    readings = current_readings(clean_readings(read_raw(spark, data_dir, "station_readings")))
-    # One mean per calendar month gives the monthly and the yearly figures in the same aggregation.
-    monthly_means = ", ".join(f"avg(if(month_no = {month}, rainfall_mm, NULL))" for month in range(1, 13))
-    years = (
-        readings.where("district_id IS NOT NULL")
-        .withColumn("month_no", F.month("observed_month"))
-        .groupBy("district_id", F.year("observed_month").alias("observed_year"))
-        .agg(
-            F.expr("count(DISTINCT station_id) AS stations"),
-            F.expr(f"array({monthly_means}) AS monthly"),
-            F.expr("avg(soil_quality) AS soil_quality"),
-        )
-        .withColumn("monthly", F.array_compact("monthly"))
-    )
-    conditions = years.selectExpr(
-        "district_id",
-        "observed_year",
-        "stations",
-        "size(monthly) AS months_covered",
-        "if(size(monthly) > 0, aggregate(monthly, 0D, (total, rain) -> total + rain), NULL) AS rainfall_mm",
-        "soil_quality",
-    )
-    return Table(spark, f"{output_folder(spark, output_dir)}/yearly_conditions").replace(conditions)

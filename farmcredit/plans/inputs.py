@@ -9,7 +9,7 @@ from farmcredit.operators.actions import FarmAction, collect_actions
 from farmcredit.operators.assessment import decide, score_forms
 from farmcredit.operators.farms import REPORT_ORDER, attach_conditions, current_reports, parse_conditions, parse_reports
 from farmcredit.operators.keyed import drop_copies
-from farmcredit.operators.scoring import MeasureScales, ScoredFarms, ScoreDesign, score_population
+from farmcredit.operators.scoring import MeasureScales, ScoreDesign, ScoredFarms, score_population
 from farmcredit.sources.raw import raw_path, read_raw
 from farmcredit.sources.workspace import materialize
 
@@ -32,7 +32,9 @@ def valid_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_copies(valid.withColumns(encoded_features()), "application_id")
 
 
-def assessed_applications(spark: SparkSession, data_dir: str, forest: StoredForest, categories: bool = False) -> DataFrame:
+def assessed_applications(
+    spark: SparkSession, data_dir: str, forest: StoredForest, categories: bool = False
+) -> DataFrame:
     """Every loan application once, with its decision, and with the form's two ``categories`` if asked.
 
     Scoring comes before repeats are dropped, so that only the columns a job goes on to use are shuffled.
@@ -71,7 +73,9 @@ def unfilled_farms(reports: DataFrame, conditions: DataFrame, *extra_columns: st
 
 def current_farms(spark: SparkSession, data_dir: str, *extra_columns: str) -> DataFrame:
     """``unfilled_farms`` from all raw reports."""
-    return unfilled_farms(read_raw(spark, data_dir, "farm_reports"), district_conditions(spark, data_dir), *extra_columns)
+    return unfilled_farms(
+        read_raw(spark, data_dir, "farm_reports"), district_conditions(spark, data_dir), *extra_columns
+    )
 
 
 def score_unfilled(farms: DataFrame) -> ScoredFarms:

@@ -34,7 +34,9 @@ def validate_applications(spark: SparkSession, data_dir: str, output_dir: str |
     failing = received.withColumn("violations", form.violations()).where("violations != ''")
     tables = {"applications_valid": received.where(form.passes_checks()), "applications_quarantine": failing}
     valid, quarantine = map_concurrently(
-        spark, lambda name: Table(spark, f"{output_dir}/{name}").replace(drop_copies(tables[name], "application_id")), tables
+        spark, lambda name: Table(spark, f"{output_dir}/{name}").replace(
+            drop_copies(tables[name], "application_id")
+        ), tables
     )
     return valid.selectExpr("application_id", "true AS is_valid", "'' AS violations").union(
         quarantine.selectExpr("application_id", "false AS is_valid", "violations")
@@ -53,7 +55,9 @@ def encode_application_features(spark: SparkSession, data_dir: str) -> DataFrame
 @job
 def application_key_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each application its loan-to-income ratio and total assets, with their display text."""
-    amounts = read_raw(spark, data_dir, "loan_applications").select("application_id", "income_annum", "loan_amount", *ASSET_FIELDS)
+    amounts = read_raw(spark, data_dir, "loan_applications").select(
+        "application_id", "income_annum", "loan_amount", *ASSET_FIELDS
+    )
     figures = {"loan_to_income": form.loan_to_income(), "total_assets": form.total_assets()}
     return drop_copies(amounts.withColumns(figures), "application_id").select(
         "application_id",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farmcredit.catalog import job
 from farmcredit.domain import FARM_SCORE, LENDING_SCORE, RISK_MODEL
 from farmcredit.operators.farms import REPORT_ORDER, attach_conditions, parse_reports
-from farmcredit.operators.joins import hot_keys, latest_known, lookup_join
+from farmcredit.operators.joins import hot_keys, latest_known, salted_join
 from farmcredit.operators.keyed import drop_copies, top_per_key
 from farmcredit.plans import inputs
 from farmcredit.sources.raw import read_raw
@@ -25,7 +25,9 @@ def farms_at_issue(spark: SparkSession, data_dir: str, loans: DataFrame) -> Data
     Scores are taken against today's population.
     """
     population = inputs.scored_farms(spark, data_dir).population
-    history = read_raw(spark, data_dir, "farm_reports").selectExpr(*inputs.REPORT_COLUMNS, "date(received_at) + 1 AS issued_on")
+    history = read_raw(spark, data_dir, "farm_reports").selectExpr(
+        *inputs.REPORT_COLUMNS, "date(received_at) + 1 AS issued_on"
+    )
     known = parse_reports(latest_known(loans, history, "farmer_id", "issued_on", REPORT_ORDER))
     with_conditions = attach_conditions(known, inputs.district_conditions(spark, data_dir), "report_id")
     return population.score(population.scales.fill(with_conditions))
@@ -44,7 +46,7 @@ def score_at_loan_issue(spark: SparkSession, data_dir: str) -> DataFrame:
         FARM_SCORE,
         forest.probability().alias("default_probability"),
     )
-    audited = lookup_join(
+    audited = salted_join(
         drop_copies(loans, "loan_id"),
         known,
         "farmer_id",
@@ -75,8 +77,12 @@ def thin_file_coverage_by_district(spark: SparkSession, data_dir: str) -> DataFr
 def shortlist_thin_file_farms(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """List each district's safest creditworthy farmers who never had a loan, for lenders to approach."""
     forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)
-    eligible = inputs.scored_farms(spark, data_dir).farms.where(f"district_id IS NOT NULL AND {FARM_SCORE} >= {LENDING_SCORE}")
-    candidates = eligible.join(_borrowers(spark, data_dir), "farmer_id", "left_anti").withColumn("default_probability", forest.probability())
+    eligible = inputs.scored_farms(spark, data_dir).farms.where(
+        f"district_id IS NOT NULL AND {FARM_SCORE} >= {LENDING_SCORE}"
+    )
+    candidates = eligible.join(_borrowers(spark, data_dir), "farmer_id", "left_anti").withColumn(
+        "default_probability", forest.probability()
+    )
     safest_first = ["default_probability", F.desc(FARM_SCORE), "farmer_id"]
     return top_per_key(candidates, ["district_id"], safest_first, top, "shortlist_rank").select(
         "district_id", "shortlist_rank", "farmer_id", FARM_SCORE, "default_probability"
@@ -90,7 +96,9 @@ def open_loan_risk_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     Loans whose borrower has no scored farm are reported under the null district.
     """
     forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)
-    open_loans = drop_copies(read_raw(spark, data_dir, "loan_history").where("defaulted IS NULL AND principal > 0"), "loan_id")
+    open_loans = drop_copies(
+        read_raw(spark, data_dir, "loan_history").where("defaulted IS NULL AND principal > 0"), "loan_id"
+    )
     exposure = open_loans.groupBy("farmer_id").agg(F.expr("count(*) AS loans"), F.expr("sum(principal) AS principal"))
     rated = exposure.join(inputs.scored_farms(spark, data_dir).farms, "farmer_id", "left").withColumn(
         "risk", F.when(F.isnotnull(FARM_SCORE), forest.probability())

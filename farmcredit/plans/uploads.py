@@ -9,10 +9,10 @@ from farmcredit.functions.csv_text import collisions, column_names, first_line,
 from farmcredit.functions.parsing import parse_id
 from farmcredit.operators.bronze import BRONZE_COLUMNS, load_bronze
 from farmcredit.operators.farms import attach_conditions, parse_reports
+from farmcredit.operators.scoring import ScoreDesign
 from farmcredit.plans import inputs
 from farmcredit.plans.farm_gold import gold_from_silver
 from farmcredit.plans.farm_silver import MEASURES_SCHEMA, publish_silver
-from farmcredit.operators.scoring import ScoreDesign
 from farmcredit.sources.landing import land_uploads, read_lines
 from farmcredit.sources.raw import read_raw
 from farmcredit.sources.tables import Table
@@ -47,7 +47,9 @@ def _publish_bronze(spark: SparkSession, data_dir: str, output_dir: str, landing
 
 
 @job
-def ingest_csv_bronze(spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None) -> DataFrame:
+def ingest_csv_bronze(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Load CSV files into a bronze table of unchanged text, setting unreadable lines and files aside.
 
     Reads the files in ``landing_dir``; without one, the uploads in ``crop_yield_files`` are landed
@@ -80,6 +82,8 @@ def score_csv_to_gold(
         .withColumns({name: parse_id(name) for name in ("farmer_id", "district_id")})
         .select("file_name", "line_id", "farmer_id", "district_id", *REPORTED_MEASURES)
     )
-    publish_silver(attach_conditions(records, inputs.district_conditions(spark, data_dir), "line_id"), output_dir, RECORDS_SCHEMA)
+    publish_silver(
+        attach_conditions(records, inputs.district_conditions(spark, data_dir), "line_id"), output_dir, RECORDS_SCHEMA
+    )
     gold = gold_from_silver(spark, output_dir, design, row_id="line_id")
     return gold.select("file_name", "farmer_id", "district_id", *MEASURES, FARM_SCORE)

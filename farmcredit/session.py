@@ -26,6 +26,11 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("farmcredit").config(map=SESSION_SETTINGS | (settings or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``work``, which submits Spark jobs, to all items at once; results keep the items' order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

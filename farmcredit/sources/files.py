@@ -7,10 +7,15 @@ class Folder:
     """A folder on shared storage."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        context = spark.sparkContext
+        self._hadoop_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(path)
-        self._fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._fs = self._root.getFileSystem(context._jsc.hadoopConfiguration())
+
+    @property
+    def location(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._fs.makeQualified(self._root).toString()
 
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
@@ -33,7 +38,9 @@ class Folder:
 
     def small_files(self, max_bytes: int) -> list[str]:
         """The names of the files that have at most ``max_bytes``."""
-        return [entry.getPath().getName() for entry in self._entries() if entry.getLen() <= max_bytes and entry.isFile()]
+        return [
+            entry.getPath().getName() for entry in self._entries() if entry.getLen() <= max_bytes and entry.isFile()
+        ]
 
     def read(self, name: str) -> bytes:
         stream = self._fs.open(self._child(name))
@@ -51,4 +58,4 @@ class Folder:
         finally:
             stream.close()
         if not self._fs.rename(partial, self._child(name)):
-            raise OSError(f"could not write {name} in {self._root.toString()}")
+            raise OSError(f"could not write {name} in {self.location}")

@@ -22,8 +22,9 @@ _ESCAPED = "escaped~"
 
 def land_uploads(uploads: DataFrame, landing_dir: str) -> int:
     """Have the executors write each (``file_name``, ``csv_text``) row as a file; return their number."""
-    Folder(uploads.sparkSession, landing_dir).create()
-    location = re.sub(r"\Afile:(//)?", "", re.sub(r"\As3a:", "s3:", landing_dir))
+    landing = Folder(uploads.sparkSession, landing_dir)
+    landing.create()
+    location = landing.location.removeprefix("file:").replace("s3a://", "s3://")
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, folder = FileSystem.from_uri(location)

@@ -6,6 +6,7 @@ that stops midway thus leaves the earlier table readable, and nothing is ever ov
 
 import json
 import re
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -65,6 +66,11 @@ class VersionedFolder:
                     break
         return list(live.values())
 
+    def superseded(self) -> list[str]:
+        """The paths of versions older than all live ones. Once their readers are done, they may be expired."""
+        oldest_live = min((version.path for version in self.live_versions()), default="")
+        return [path for match in self._numbered() if (path := f"{self.path}/{match[0]}") < oldest_live]
+
     def exists(self) -> bool:
         return bool(self.live_versions())
 
@@ -79,29 +85,35 @@ class VersionedFolder:
         return versions
 
 
-def write_version(version: Version, rows: DataFrame, notes: dict | None = None) -> DataFrame:
+def write_version(
+    version: Version, rows: DataFrame, notes: dict | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Write rows into a draft, commit it, and return the rows as stored."""
-    rows.write.mode("append").parquet(version.path)
-    version.commit({"schema": rows.schema.jsonValue(), **(notes or {})})
-    return rows.sparkSession.read.schema(rows.schema).parquet(version.path)
+    rows.write.save(version.path, file_format, mode="append")
+    version.commit({"format": file_format, "schema": rows.schema.jsonValue(), **(notes or {})})
+    return version.spark.read.load(version.path, file_format, rows.schema)
 
 
 def read_versions(*versions: Version) -> DataFrame:
-    """The rows of committed versions, with the schema of the first."""
-    schema = StructType.fromJson(versions[0].notes()["schema"])
-    return versions[0].spark.read.schema(schema).parquet(*(version.path for version in versions))
+    """The rows of committed versions, which have the format and schema of the first."""
+    notes, paths = versions[0].notes(), [version.path for version in versions]
+    return versions[0].spark.read.load(paths, notes["format"], StructType.fromJson(notes["schema"]))
 
 
 class Table(VersionedFolder):
-    """A Parquet table that is replaced whole or grows by labelled batches."""
+    """A table that is replaced whole or grows by labelled batches."""
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+        super().__init__(spark, path)
+        self._file_format = file_format
 
     def replace(self, rows: DataFrame, notes: dict | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
-        return write_version(self.draft(), rows, notes)
+        return write_version(self.draft(), rows, notes, self._file_format)
 
     def append(self, rows: DataFrame, batch: int | str) -> DataFrame:
         """Add a batch and return it as stored. A batch that is written again supersedes itself."""
-        return write_version(self.draft(f"batch-{batch}"), rows)
+        return write_version(self.draft(f"batch-{batch}"), rows, file_format=self._file_format)
 
     def read(self) -> DataFrame:
         return read_versions(*self._required_versions())
@@ -128,13 +140,13 @@ class KeyedTable:
             rows = self._table.read().unionByName(rows, allowMissingColumns=True)
         return self._table.replace(self._fold(rows))
 
-    def upsert(self, rows: DataFrame, batch: int | str) -> DataFrame:
+    def upsert(self, rows: DataFrame) -> DataFrame:
         """Take in a small batch without rewriting the table, and return the folded batch.
 
         Batches are stored beside the table and folded in on reading, until ``max_batches`` of
         them have gathered and are merged for good.
         """
-        stored = self._table.append(self._fold(rows), batch)
+        stored = self._table.append(self._fold(rows), uuid.uuid4().hex)
         if len(self._table.live_versions()) > self._max_batches:
             self._table.replace(self.read())
         return stored

@@ -2,23 +2,36 @@
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farmcredit.session import is_local
+from farmcredit.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+@cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    """A folder that this process makes for itself, and that goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="farmcredit-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
     Only a local session may leave the setting out, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+    configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if not (in_use or "").startswith(f"{Folder(spark, configured).location}/"):
+            context.setCheckpointDir(configured)
+    elif not in_use:
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="farmcredit-"))
+        context.setCheckpointDir(_local_scratch().name)
     return context.getCheckpointDir()
 
 

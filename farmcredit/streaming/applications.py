@@ -32,11 +32,15 @@ def answer_requests(requests: DataFrame, forest: StoredForest) -> DataFrame:
 
 
 @job
-def start_request_service(spark: SparkSession, landing_dir: str, model_path: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
+def start_request_service(
+    spark: SparkSession, landing_dir: str, model_path: str, output_dir: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Answer each arriving request exactly once, appending to the Parquet folder ``responses``."""
     forest = StoredForest.load(spark, model_path, APPROVAL_MODEL)
     requests = read_landing(spark, landing_dir, "application_requests", pace).dropDuplicates(["request_id"])
-    writer = answer_requests(requests, forest).writeStream.format("parquet").option("path", f"{output_dir}/{RESPONSES_TABLE}")
+    writer = answer_requests(requests, forest).writeStream.format("parquet").option(
+        "path", f"{output_dir}/{RESPONSES_TABLE}"
+    )
     return start(spark, writer, f"{output_dir}/checkpoints/{RESPONSES_TABLE}", pace)
 
 
@@ -56,16 +60,18 @@ def live_assessments(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 
 @job
-def start_latest_assessments(spark: SparkSession, landing_dir: str, model_path: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
+def start_latest_assessments(
+    spark: SparkSession, landing_dir: str, model_path: str, output_dir: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Keep ``live_assessments`` current. Only each applicant's last application of a batch is scored."""
     forest = StoredForest.load(spark, model_path, APPROVAL_MODEL)
     table = live_assessments(spark, output_dir)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
         assessed = with_reasons(assess(latest_assessments(batch), forest)).select(
             "applicant_id", "application_id", "submitted_at", "loan_status", "confidence", "tier", "total_assets", "reasons"
         )
-        table.upsert(assessed, batch_id)
+        table.upsert(assessed)
 
     writer = read_landing(spark, landing_dir, "loan_applications", pace).writeStream.foreachBatch(upsert)
     return start(spark, writer, f"{output_dir}/checkpoints/{LATEST_TABLE}", pace)
@@ -92,13 +98,20 @@ def daily_totals(assessed: DataFrame) -> DataFrame:
 
 
 @job
-def start_daily_decisions(spark: SparkSession, landing_dir: str, model_path: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
+def start_daily_decisions(
+    spark: SparkSession, landing_dir: str, model_path: str, output_dir: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Republish ``daily_decisions``, at most four rows a day, after each batch. Repeats count once."""
     forest = StoredForest.load(spark, model_path, APPROVAL_MODEL)
     table = Table(spark, f"{output_dir}/{DAILY_TABLE}")
     applications = read_landing(spark, landing_dir, "loan_applications", pace).dropDuplicates(["application_id"])
     writer = daily_totals(assess(applications, forest)).writeStream.outputMode("complete")
-    return start(spark, writer.foreachBatch(lambda totals, _: table.replace(totals)), f"{output_dir}/checkpoints/{DAILY_TABLE}", pace)
+    return start(
+        spark,
+        writer.foreachBatch(lambda totals, _: table.replace(totals)),
+        f"{output_dir}/checkpoints/{DAILY_TABLE}",
+        pace,
+    )
 
 
 @job

@@ -8,9 +8,9 @@ from farmcredit.domain import FARM_SCORE, RISK_MODEL
 from farmcredit.operators.farms import attach_conditions, current_reports, parse_reports
 from farmcredit.operators.scoring import MeasureScales, ScoreDesign
 from farmcredit.plans import inputs
-from farmcredit.plans.farm_gold import GOLD_TABLE, build_farm_gold, publish_gold, read_gold
+from farmcredit.plans.farm_gold import GOLD_TABLE, PublishedGold, build_farm_gold, publish_gold, read_gold
 from farmcredit.sources.raw import read_raw
-from farmcredit.sources.tables import KeyedTable
+from farmcredit.sources.tables import KeyedTable, Table
 from farmcredit.sources.workspace import materialize, output_folder
 from farmcredit.streaming.runner import Pace, read_landing, replay, start
 
@@ -19,6 +19,13 @@ SCORES_SCHEMA = f"report_id bigint, farmer_id bigint, percentile double, {FARM_S
 LIVE_FARMS_TABLE = "live_farms"
 
 
+def _percentile_index(gold: PublishedGold, table: Table) -> DataFrame:
+    """The stored index of a gold version. It is built once, not at every restart."""
+    if table.exists() and table.current().notes()["gold"] == gold.path:
+        return table.read()
+    return table.replace(gold.population.percentile_index(gold.ranking), {"gold": gold.path})
+
+
 @job
 def start_farm_service(
     spark: SparkSession, landing_dir: str, data_dir: str, gold_dir: str, output_dir: str, pace: Pace = Pace()
@@ -30,13 +37,16 @@ def start_farm_service(
     """
     forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)
     gold = read_gold(spark, gold_dir)
-    population = gold.population
-    index = materialize(population.percentile_index(gold.ranking))
+    population, index = gold.population, _percentile_index(gold, Table(spark, f"{output_dir}/percentile_index"))
 
-    reports = read_landing(spark, landing_dir, "farm_reports", pace).select(*inputs.REPORT_COLUMNS).dropDuplicates(["report_id"])
+    reports = read_landing(
+        spark, landing_dir, "farm_reports", pace
+    ).select(*inputs.REPORT_COLUMNS).dropDuplicates(["report_id"])
     farms = attach_conditions(parse_reports(reports), inputs.district_conditions(spark, data_dir), "report_id")
     placed = population.look_up_percentile(population.score(population.scales.fill(farms)), index, "report_id")
-    rated = placed.select("report_id", "farmer_id", "percentile", FARM_SCORE, forest.probability().alias("default_probability"))
+    rated = placed.select(
+        "report_id", "farmer_id", "percentile", FARM_SCORE, forest.probability().alias("default_probability")
+    )
     writer = rated.writeStream.format("parquet").option("path", f"{output_dir}/{SCORES_TABLE}")
     return start(spark, writer, f"{output_dir}/checkpoints/{SCORES_TABLE}", pace)
 
@@ -62,8 +72,8 @@ def start_gold_refresh(
     """
     live_farms = KeyedTable(spark, f"{output_dir}/{LIVE_FARMS_TABLE}", current_reports)
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        live_farms.upsert(parse_reports(batch.select(*inputs.REPORT_COLUMNS)), batch_id)
+    def refresh(batch: DataFrame, _batch_id: int) -> None:
+        live_farms.upsert(parse_reports(batch.select(*inputs.REPORT_COLUMNS)))
         current = live_farms.read().drop("reported_at")
         farms = materialize(attach_conditions(current, inputs.district_conditions(spark, data_dir), "farmer_id"))
         scales = MeasureScales.of(farms)

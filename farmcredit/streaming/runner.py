@@ -6,15 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from farmcredit.session import is_local
 from farmcredit.sources.deliveries import split_by_time
 from farmcredit.sources.raw import SCHEMAS
 
 REPLAY_DELIVERIES = 3
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_STATE_STORE = "spark.sql.streaming.stateStore"
 # Ids are remembered for good, so state belongs on disk and not on the heap.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -32,6 +35,9 @@ class Pace:
 
 def landing_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
     """A reader that takes each landed file once, however old its modification time is."""
+    # Left to itself, Spark starts a task for every file of a batch just to look up its size.
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, 16))
     return spark.readStream.options(maxBytesPerTrigger=pace.max_batch_bytes, maxFileAge="36500d")
 
 
@@ -41,13 +47,15 @@ def read_landing(spark: SparkSession, landing_dir: str, table: str, pace: Pace)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, pace: Pace) -> StreamingQuery:
-    """Start or resume a stream. It keeps the settings given here, unless the session has its own."""
+    """Start or resume a stream, with ``STATE_SETTINGS`` wherever the session has no setting of its own."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    # By default Spark starts one task for every file of a batch just to look up its size.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    unset = {name: value for name, value in (STATE_SETTINGS | listing).items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's default of 200 is meant for a cluster.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint_dir).start()
     finally:

@@ -21,7 +21,9 @@ def load_ledger(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 
 def _empty_file_entries(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return files_without_lines(spark, landing_dir).selectExpr("file_name", "'empty' AS load_state", "0L AS loaded_rows", "0L AS quarantined_rows")
+    return files_without_lines(spark, landing_dir).selectExpr(
+        "file_name", "'empty' AS load_state", "0L AS loaded_rows", "0L AS quarantined_rows"
+    )
 
 
 @job
@@ -32,9 +34,8 @@ def start_bronze_loader(spark: SparkSession, landing_dir: str, output_dir: str,
 
     def load_batch(lines: DataFrame, batch_id: int) -> None:
         load = load_bronze(lines)
-        bronze.append(load.rows, batch_id)
-        quarantine.append(load.quarantine, batch_id)
-        ledger.upsert(load.ledger.unionByName(_empty_file_entries(spark, landing_dir)), batch_id)
+        entries = load.ledger(bronze.append(load.rows, batch_id), quarantine.append(load.quarantine, batch_id))
+        ledger.upsert(entries.unionByName(_empty_file_entries(spark, landing_dir)))
 
     writer = read_lines(landing_reader(spark, pace), landing_dir).writeStream.foreachBatch(load_batch)
     return start(spark, writer, f"{output_dir}/checkpoints/{BRONZE_TABLE}", pace)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farmcredit.catalog import job
-from farmcredit.operators.farms import clean_readings, current_readings
+from farmcredit.operators.weather import clean_readings, current_readings, monthly_rainfall
 from farmcredit.sources.raw import read_raw
 from farmcredit.sources.tables import KeyedTable, Table
 from farmcredit.sources.workspace import output_folder
@@ -15,18 +15,10 @@ READINGS_TABLE = "live_readings"
 RAINFALL_TABLE = "district_rainfall"
 
 
-def monthly_rainfall(readings: DataFrame) -> DataFrame:
-    """Total current readings by district and month."""
-    return readings.where("district_id IS NOT NULL").groupBy("district_id", "observed_month").agg(
-        F.expr("count(*) AS stations"),
-        F.expr("count(rainfall_mm) AS usable_stations"),
-        F.expr("avg(rainfall_mm) AS mean_rainfall_mm"),
-        F.expr("max(rainfall_mm) AS max_rainfall_mm"),
-    )
-
-
 @job
-def start_district_rainfall(spark: SparkSession, landing_dir: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
+def start_district_rainfall(
+    spark: SparkSession, landing_dir: str, output_dir: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Keep ``district_rainfall`` current, taking back readings that corrections replace.
 
     A correction can move a reading to another district but not to another month. So each batch
@@ -35,8 +27,8 @@ def start_district_rainfall(spark: SparkSession, landing_dir: str, output_dir: s
     readings = KeyedTable(spark, f"{output_dir}/{READINGS_TABLE}", current_readings)
     rainfall = Table(spark, f"{output_dir}/{RAINFALL_TABLE}")
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        arrived = readings.upsert(clean_readings(batch).drop("soil_quality"), batch_id)
+    def refresh(batch: DataFrame, _batch_id: int) -> None:
+        arrived = readings.upsert(clean_readings(batch).drop("soil_quality"))
         totals = monthly_rainfall(readings.read())
         if rainfall.exists():
             touched = F.col("observed_month").isin(arrived.agg(F.collect_set("observed_month")).first()[0])

@@ -28,7 +28,7 @@ GOOD_VALUES = {
     "bank_asset_value": [0, 1_000, 50_000_000],
 }
 BAD_VALUES = {
-    "education": ["graduate", " Graduate", "Not Graduate", ""],
+    "education": ["graduate", " Graduate", "Not\xa0Graduate", ""],
     "self_employed": ["Self-Employed", "Salaried ", "Ｓalaried"],
     "no_of_dependents": [-1, 11],
     "income_annum": [0, -5, 1, 3, 99_999, LARGEST],
@@ -40,7 +40,23 @@ BAD_VALUES = {
     "luxury_assets_value": [50_000_001, SMALLEST],
     "bank_asset_value": [-1, 50_000_001],
 }
-BAD_MEASURES = [None, "", " \t", "N/A", "NaN", "-999", "1,250", "4 ha", "१२", "1e3", "5.", ".5", "7\n", "8 ", "1" * 10]
+BAD_MEASURES = [
+    None,
+    "",
+    " \t",
+    "N/A",
+    "NaN",
+    "-999",
+    "1,250",
+    "4 ha",
+    "१२",
+    "1e3",
+    "5.",
+    ".5",
+    "7\n",
+    "8\xa0",
+    "1" * 10,
+]
 
 _BODY = json.dumps(FORM)[1:-1]
 BROKEN_PAYLOADS = [
@@ -70,7 +86,7 @@ BROKEN_PAYLOADS = [
     '{"other": "bad \\x escape"}',
     '{"other": [1, }',
     '{"education": "Grad',
-    "﻿{}",
+    "\ufeff{}",
 ]
 ODD_PAYLOADS = [
     "{}",
@@ -91,9 +107,9 @@ HEADER = "Farmer ID,District ID,Farm Size (ha),Fertilizer (kg),Crop Yield (kg/ha
 CSV_FILES = {
     "plain.csv": f"{HEADER}\n1,1,2,100,2000\n1,1,2,100,2000\n2, 2 ,,N/A,1500\nx,1,1,1,1\n,1,1,1,1\n",
     "copy of plain + 100%.csv": f"{HEADER}\n1,1,2,100,2000\n1,1,2,100,2000\n",
-    "windows.csv": f"﻿\r\n\r\n{HEADER}\r\n3,3,4.5,0,900\r\n\r\n{HEADER}\r\n4,9,1,50,3100",
+    "windows.csv": f"\ufeff\r\n\r\n{HEADER}\r\n3,3,4.5,0,900\r\n\r\n{HEADER}\r\n4,9,1,50,3100",
     "cut_in_line_end.csv": f"{HEADER}\r\n5,1,1,1,1000\r\n6,1,1,1,1200\r",
-    "marked_and_cut.csv": f"﻿{HEADER}\r\n5,1,1\r,1,1000\r\r\n6,1,1,1,1300\r",
+    "marked_and_cut.csv": f"\ufeff{HEADER}\r\n5,1,1\r,1,1000\r\r\n6,1,1,1,1300\r",
     "quotes.csv": (
         '"Remarks, if any",Crop Name,"Farmer ""ID""",crop.yield.kg.ha\n'
         '"dry, ""very"" dry",Rice,7,800\n"",,"8","""9"""\n"cut off,Rice,9,700\nshort,1\nlong,1,2,3,4\n"two\nlines",a,1,2\n'
@@ -104,7 +120,7 @@ CSV_FILES = {
     "one_column.csv": "Farmer ID\n12\n \n1234567890123456789\n",
     "header_only.csv": HEADER,
     "empty.csv": "",
-    "mark_only.csv": "﻿",
+    "mark_only.csv": "\ufeff",
     "blank_lines.csv": "\n\r\n\n",
     "_hidden.csv": "",
     "../outside:[1].gz": f"{HEADER}\n13,2,3,200,2600\n",
@@ -147,7 +163,7 @@ def _report(rng, report_id):
     if rng.random() > 0.35:
         details = {name: _measure(rng, top) for name, top in zip(REPORTED_MEASURES, (20, 900, 5000))}
         details["district_id"] = rng.choice([None, 1, 2, 3, 4, 5, -6, 99])
-        details["crop"] = rng.choice([None, "", "\t", " Rice", "RICE\t", "rice ", "MAÏS", "maïs"])
+        details["crop"] = rng.choice([None, "", "\t", " Rice", "RICE\t", "rice\xa0", "MAÏS", "maïs"])
     return report(report_id, _person(rng), reported_at=made, received_at=made + _delay(rng), **details)
 
 
@@ -176,7 +192,9 @@ def _loan(rng, loan_id):
 
 def _log_entry(rng, run_id, logged_at):
     def pairs(names, values):
-        return rng.choice([None, [], *([{"name": rng.choice(names), "val": rng.choice(values)} for _ in range(6)],) * 6])
+        return rng.choice(
+            [None, [], *([{"name": rng.choice(names), "val": rng.choice(values)} for _ in range(6)],) * 6]
+        )
 
     return {
         "run_id": run_id,
@@ -214,7 +232,9 @@ def forests(rng):
         "approval_candidate": [(1, 1), ("loan_term", 84, (1, 2), (3, 6))],
         "default_risk": [(3, 1), *(_random_tree(rng, on_farm, 5) for _ in range(4))],
     }
-    return [node for name, trees in shapes.items() for no, shape in enumerate(trees) for node in tree(name, 3 * no, shape)]
+    return [
+        node for name, trees in shapes.items() for no, shape in enumerate(trees) for node in tree(name, 3 * no, shape)
+    ]
 
 
 def tables(seed=1):
@@ -231,8 +251,17 @@ def tables(seed=1):
         times = {"submitted_at": made, "received_at": made + _delay(rng)}
         applications.append(application(application_id, applicant_id=_person(rng), **times, **_form(rng)))
     payloads = [*BROKEN_PAYLOADS, *ODD_PAYLOADS, *(json.dumps(_form(rng)) for _ in range(40))]
-    decisions = [decision(no, rng.choice([None, 2, *[0, 1] * 5]), applicant_id=_person(rng), **_form(rng)) for no in range(-9, 150)]
-    districts = [(1, "North", "800", "6"), (2, "North", " 400.5\t", "N/A"), (3, None, None, "2"), (-6, "", "1200", "9.5"), (8, "Bare", "1", "1")]
+    decisions = [
+        decision(no, rng.choice([None, 2, *[0, 1] * 5]), applicant_id=_person(rng), **_form(rng))
+        for no in range(-9, 150)
+    ]
+    districts = [
+        (1, "North", "800", "6"),
+        (2, "North", " 400.5\t", "N/A"),
+        (3, None, None, "2"),
+        (-6, "", "1200", "9.5"),
+        (8, "Bare", "1", "1"),
+    ]
     actions = [
         (9, "fertilizer_kg", 150.0, 3, "Spread more fertilizer"),
         (4, "fertilizer_kg", 150.0, 1, "Spread manure"),
@@ -248,13 +277,19 @@ def tables(seed=1):
         ),
         "past_decisions": with_copies(decisions),
         "farm_reports": with_copies([_report(rng, report_id) for report_id in range(-5, 400)]),
-        "crop_yield_files": [{"file_name": name, "landed_at": _moment(rng), "csv_text": text} for name, text in CSV_FILES.items()],
-        "district_conditions": [dict(zip(("district_id", "district_name", "rainfall_mm", "soil_quality"), row)) for row in districts],
+        "crop_yield_files": [
+            {"file_name": name, "landed_at": _moment(rng), "csv_text": text} for name, text in CSV_FILES.items()
+        ],
+        "district_conditions": [
+            dict(zip(("district_id", "district_name", "rainfall_mm", "soil_quality"), row)) for row in districts
+        ],
         "station_readings": with_copies([_reading(rng, reading_id) for reading_id in range(120)]),
         "loan_history": with_copies([_loan(rng, loan_id) for loan_id in range(-5, 400)]),
         "forest_nodes": forests(rng),
         "experiment_runs": with_copies(
             [_log_entry(rng, run_id, moment) for run_id in range(60) for moment in sorted({_moment(rng), _moment(rng)})]
         ),
-        "farm_actions": [dict(zip(("action_id", "measure_name", "amount", "max_uses", "wording"), row)) for row in actions],
+        "farm_actions": [
+            dict(zip(("action_id", "measure_name", "amount", "max_uses", "wording"), row)) for row in actions
+        ],
     }

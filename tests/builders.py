@@ -83,7 +83,9 @@ def deliver(folder, table, rows):
     """Add one Parquet file of a raw table's rows to a folder."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), f"{folder}/{uuid.uuid4().hex}.parquet")
+    hidden = Path(folder, ".arriving")
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), hidden)
+    hidden.rename(Path(folder, f"{uuid.uuid4().hex}.parquet"))
 
 
 def write_tables(folder, **tables):

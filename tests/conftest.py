@@ -63,7 +63,7 @@ def settings(spark):
             spark.conf.set(name, value)
 
     yield change
-    for name, value in earlier.items():
+    for name, value in reversed(earlier.items()):
         if value is None:
             spark.conf.unset(name)
         else:
