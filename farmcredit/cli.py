@@ -15,6 +15,13 @@ from farmcredit.session import build_session
 from farmcredit.sources.tables import Table
 
 
+def _is_plain_settings(kind: type) -> bool:
+    """Whether JSON can describe a class. It can't where a field holds code, such as a text generator."""
+    if not dataclasses.is_dataclass(kind):
+        return False
+    return all(get_origin(field.type) is not Callable for field in dataclasses.fields(kind))
+
+
 def _option_reader(annotation: type) -> Callable[[str], object] | None:
     """How an option's text becomes a value. Lists, maps and settings objects are given as JSON."""
     kind = get_args(annotation)[0] if isinstance(annotation, UnionType) else annotation
@@ -22,9 +29,7 @@ def _option_reader(annotation: type) -> Callable[[str], object] | None:
         return kind
     if get_origin(kind) in (Sequence, Mapping):
         return json.loads
-    if dataclasses.is_dataclass(kind) and not any(
-        get_origin(field.type) is Callable for field in dataclasses.fields(kind)
-    ):
+    if _is_plain_settings(kind):
         return lambda text: kind(**json.loads(text))
     return None
 

@@ -137,9 +137,8 @@ def farm_advice(outcomes: str, descriptions: Mapping[int, str]) -> Column:
     described = ", ".join(f"{action_id}L, {string_sql(text)}" for action_id, text in descriptions.items())
     line = f"""concat(place + 1, '. ', cast(map({described}) AS map<bigint, string>)[outcome.action_id],
                       ': score +', outcome.score_gain, ', to ', outcome.new_score)"""
-    listed = F.concat(
-        F.lit(_ACTIONS_HEADING), F.array_join(F.expr(f"transform({outcomes}, (outcome, place) -> {line})"), "\n")
-    )
+    lines = F.expr(f"transform({outcomes}, (outcome, place) -> {line})")
+    listed = F.concat(F.lit(_ACTIONS_HEADING), F.array_join(lines, "\n"))
     return F.when(F.expr(f"size({outcomes}) > 0"), listed).otherwise(_NO_ACTION_HELPS)
 
 

@@ -111,22 +111,17 @@ class StoredForest:
         """
         index = self._index
 
+        def hits(intervals: Sequence[np.ndarray], labels: pa.Array) -> int:
+            return int(np.sum((index.probability(intervals) > APPROVAL_PROBABILITY) == labels.to_numpy()))
+
         def count_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 own = index.intervals([batch[name] for name in index.features])
-                dealt = [[*own[:place], np.roll(own[place], 1), *own[place + 1 :]] for place in range(len(own))]
-                labels = batch[label].to_numpy()
-                hits, *shuffled = (
-                    int(
-                        np.sum((index.probability(variant) > APPROVAL_PROBABILITY) == labels)
-                    ) for variant in [own, *dealt]
-                )
-                yield pa.RecordBatch.from_pylist(
-                    [
-                        {"feature": name, "cases": batch.num_rows, "hits": hits, "shuffled_hits": count}
-                        for name, count in zip(index.features, shuffled)
-                    ]
-                )
+                unshuffled, counts = {"cases": batch.num_rows, "hits": hits(own, batch[label])}, []
+                for place, name in enumerate(index.features):
+                    dealt = [*own[:place], np.roll(own[place], 1), *own[place + 1 :]]
+                    counts.append({"feature": name, **unshuffled, "shuffled_hits": hits(dealt, batch[label])})
+                yield pa.RecordBatch.from_pylist(counts)
 
         schema = "feature string, cases bigint, hits bigint, shuffled_hits bigint"
         return cases.select(*self.features, label).mapInArrow(count_hits, schema)

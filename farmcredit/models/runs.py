@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farmcredit.models.trees import TreeSettings
+from farmcredit.models.trees import TrainingSet, TreeSettings
 from farmcredit.operators.keyed import latest_per_key
 from farmcredit.sources.local import small_table
 from farmcredit.sources.raw import SCHEMAS
@@ -19,11 +19,15 @@ HEADLINE_PARAMS = ("max_depth", "num_trees")
 HEADLINE_METRICS = ("r2", "accuracy", "f1")
 
 
-def stable_id(*parts: object) -> int:
-    """An id that is the same in every run for the same parts."""
+def _stable_id(*parts: object) -> int:
     return int.from_bytes(hashlib.blake2b(repr(parts).encode(), digest_size=8).digest(), "big") >> 1
 
 
+def trial_id(experiment: str, settings: TreeSettings, training: TrainingSet) -> int:
+    """A trial's run id. Repeating a trial on the same cases gives the same id."""
+    return _stable_id(experiment, settings, training.size, training.fingerprint)
+
+
 @dataclass(frozen=True)
 class Trial:
     """A finished training trial."""
@@ -56,30 +60,27 @@ def summarize_runs(runs: DataFrame) -> DataFrame:
         *(f"{_last_listed('metrics', name)} AS {name}" for name in HEADLINE_METRICS),
         "model_path",
     )
-    return listed.withColumns(
-        {name: F.expr(f"if(abs({name}) < double('inf'), {name}, NULL)") for name in HEADLINE_METRICS}
-    )
+    finite = {name: F.expr(f"if(abs({name}) < double('inf'), {name}, NULL)") for name in HEADLINE_METRICS}
+    return listed.withColumns(finite)
 
 
 def best_runs(summaries: DataFrame, metric: str = "r2") -> DataFrame:
     """Per experiment, the finished run with the highest ``metric``; ties go to the lowest run id."""
     eligible = f"run_state = 'FINISHED' AND {metric} IS NOT NULL"
-    ranked = f"struct(-{metric} AS sort_key, run_id, model_family, {metric}, model_path)"
+    ranked = f"struct(-{metric} AS sort_key, run_id AS best_run_id, model_family, {metric}, model_path)"
     experiments = summaries.groupBy("experiment_id").agg(
         F.expr("count(*) AS runs"),
         F.expr(f"count_if({eligible}) AS eligible_runs"),
         F.expr(f"min(if({eligible}, {ranked}, NULL)) AS best"),
     )
-    return experiments.selectExpr(
-        "experiment_id", "runs", "eligible_runs", "best.run_id AS best_run_id", "best.model_family", f"best.{metric}", "best.model_path"
-    )
+    return experiments.select("experiment_id", "runs", "eligible_runs", "best.*").drop("sort_key")
 
 
 class RunTable(KeyedTable):
-    """A stored table with one row per run. Logging a run again never adds a second row."""
+    """The table ``runs`` of an output folder. Logging a run again never adds a second row."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, fold_entries)
+    def __init__(self, spark: SparkSession, output_dir: str):
+        super().__init__(spark, f"{output_dir}/{RUN_TABLE}", fold_entries)
         self._spark = spark
 
     def log(self, experiment: str, trials: Sequence[Trial]) -> None:
@@ -87,7 +88,7 @@ class RunTable(KeyedTable):
         entries = [
             {
                 "run_id": trial.run_id,
-                "experiment_id": stable_id(experiment),
+                "experiment_id": _stable_id(experiment),
                 "logged_at": datetime.now(timezone.utc).replace(tzinfo=None),
                 "run_state": "FINISHED",
                 "model_family": trial.settings.family,

@@ -54,7 +54,7 @@ class TrainingSet:
         summary = cases.selectExpr("count(*)", "sum(weight)", "min(label) < max(label)", "sum(hash(*))")
         rows, size, has_both_classes, fingerprint = summary.first()
         cores = cases.sparkSession.sparkContext.defaultParallelism
-        partitions = max(min(math.ceil(rows / _MIN_PARTITION_ROWS), cores), math.ceil(rows / _MAX_PARTITION_ROWS), 1)
+        partitions = max(min(math.ceil(rows / _MIN_PARTITION_ROWS), cores), math.ceil(rows / _MAX_PARTITION_ROWS), 2)
         laid_out = (
             cases.groupBy(*features, "label")
             .agg(F.expr("sum(weight) AS weight"))
@@ -82,6 +82,10 @@ class TreeSettings:
         if self.family not in FAMILIES:
             raise ValueError(f"the model family must be one of {FAMILIES}, not {self.family!r}")
 
+    def headline(self) -> dict:
+        """What tells candidates apart in reports."""
+        return {"model_family": self.family, "max_depth": self.max_depth}
+
     def fit(self, training: TrainingSet) -> "TreeModel":
         if not training.size:
             raise ValueError("there are no labelled cases to train on")
@@ -127,9 +131,8 @@ class TreeModel:
         """Publish the model at ``path``, with its settings, feature order and importances beside it."""
         version = VersionedFolder(spark, path).draft()
         self.ensemble.write().session(spark).save(f"{version.path}/ensemble")
-        version.commit(
-            {"settings": asdict(self.settings), "features": self.features, "importances": self.importances()}
-        )
+        notes = {"settings": asdict(self.settings), "features": self.features, "importances": self.importances()}
+        version.commit(notes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeModel":

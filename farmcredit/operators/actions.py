@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from farmcredit.domain import FARM_SCORE, MIN_SCORE, TICKS
 from farmcredit.functions.literals import double_sql
 from farmcredit.functions.wording import farm_advice
-from farmcredit.operators.scoring import Population
+from farmcredit.operators.population import Population
 
 MAX_ACTIONS = 200
 ADVISED_ACTIONS = 3
@@ -62,10 +62,9 @@ def rank_actions(
     farms: DataFrame, population: Population, actions: Sequence[FarmAction], keep: int = ADVISED_ACTIONS
 ) -> DataFrame:
     """A row for each of a scored farm's best ``keep`` actions that gain, with ``action_rank`` from 1."""
+    tried = _with_outcomes(farms, population, actions, keep)
     # From a plain explode Spark would infer a filter that works out all outcomes a second time.
-    listed = _with_outcomes(farms, population, actions, keep).selectExpr(
-        "*", "posexplode_outer(outcomes) AS (place, outcome)"
-    )
+    listed = tried.selectExpr("*", "posexplode_outer(outcomes) AS (place, outcome)")
     return listed.where("outcome.score_gain > 0").selectExpr(
         *farms.columns, "place + 1 AS action_rank", "outcome.action_id", "outcome.new_score", "outcome.score_gain"
     )

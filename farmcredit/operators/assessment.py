@@ -8,6 +8,7 @@ from farmcredit.models.forest import StoredForest
 from farmcredit.operators.keyed import latest_per_key
 
 APPLICATION_ORDER = ("submitted_at", "application_id")
+DECISION_COLUMNS = ("loan_status", "confidence", "tier")
 
 
 def approval_probability(forest: StoredForest) -> Column:
@@ -54,6 +55,6 @@ def explain(assessed: DataFrame) -> DataFrame:
     return with_reasons(assessed).withColumn("explanation", wording.explanation())
 
 
-def latest_assessments(applications: DataFrame) -> DataFrame:
+def latest_applications(applications: DataFrame) -> DataFrame:
     """Each applicant's last submitted application, whole. Rows without an applicant are left out."""
     return latest_per_key(applications.where("applicant_id IS NOT NULL"), ["applicant_id"], APPLICATION_ORDER)

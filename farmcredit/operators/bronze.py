@@ -3,7 +3,7 @@
 from codecs import BOM_UTF8
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farmcredit.domain import REPORTED_MEASURES
@@ -26,11 +26,11 @@ class BronzeLoad:
 
     def ledger(self, stored_rows: DataFrame, stored_quarantine: DataFrame) -> DataFrame:
         """Each file's ``load_state`` and the numbers of its data lines that were really stored."""
-        outcomes = stored_rows.selectExpr("file_name", "true AS loaded").union(
-            stored_quarantine.selectExpr("file_name", "false")
-        )
-        counts = outcomes.groupBy("file_name").agg(
-            F.expr("count_if(loaded) AS good"), F.expr("count_if(NOT loaded) AS bad")
+        counts = (
+            stored_rows.selectExpr("file_name", "true AS loaded")
+            .union(stored_quarantine.selectExpr("file_name", "false AS loaded"))
+            .groupBy("file_name")
+            .agg(F.expr("count_if(loaded) AS good"), F.expr("count_if(NOT loaded) AS bad"))
         )
         return self.files.join(counts, "file_name", "left").selectExpr(
             "file_name",
@@ -57,7 +57,9 @@ def _describe_files(lines: DataFrame) -> DataFrame:
         "header",
         "names",
         "filter(headers, (field, place) -> collides[place]) AS colliding",
-        "CASE WHEN header IS NULL THEN 'empty' WHEN array_contains(collides, true) THEN 'refused' ELSE 'loaded' END AS load_state",
+        """CASE WHEN header IS NULL THEN 'empty'
+                WHEN array_contains(collides, true) THEN 'refused'
+                ELSE 'loaded' END AS load_state""",
         # Counting an LF for every line overshoots by one byte if the last line has none.
         f"if(unread_bytes + 1 IN (0, {len(BOM_UTF8)}), last_id, NULL) AS unended_id",
     )
@@ -81,6 +83,11 @@ def _data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def _field_named(name: str) -> Column:
+    """A line's field under the given column name; null if it is empty or the file has no such column."""
+    return F.expr(f"nullif(get(fields, int(array_position(names, '{name}')) - 1), '') AS {name}")
+
+
 def load_bronze(landed_lines: DataFrame) -> BronzeLoad:
     """Match every line to its own file's header, however large the file is.
 
@@ -91,10 +98,7 @@ def load_bronze(landed_lines: DataFrame) -> BronzeLoad:
     files = materialize(_describe_files(lines))
     data = _data_lines(lines, files)
 
-    by_name = (
-        f"nullif(get(fields, int(array_position(names, '{name}')) - 1), '') AS {name}" for name in BRONZE_COLUMNS
-    )
-    rows = data.where("reason IS NULL").selectExpr("file_name", "line_id", *by_name)
+    rows = data.where("reason IS NULL").select("file_name", "line_id", *map(_field_named, BRONZE_COLUMNS))
 
     refusals = files.where("load_state = 'refused'").selectExpr(
         "file_name", "header.text AS line", "concat('file refused, headers collide: ', to_json(colliding)) AS reason"

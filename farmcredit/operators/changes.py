@@ -22,5 +22,7 @@ def latest_with_change_kind(rows: DataFrame, key: str, order: Sequence[str]) ->
     with the previous merge's, so merging a delivery again changes nothing.
     """
     latest = latest_per_key(rows, [key], order, across={FIRST_LOADED: F.max(FIRST_LOADED)})
-    kind = f"CASE WHEN {FIRST_LOADED} IS NULL THEN 'inserted' WHEN {FIRST_LOADED} = {order[-1]} THEN 'kept' ELSE 'updated' END"
+    kind = f"""CASE WHEN {FIRST_LOADED} IS NULL THEN 'inserted'
+                    WHEN {FIRST_LOADED} = {order[-1]} THEN 'kept'
+                    ELSE 'updated' END"""
     return latest.withColumn("change_kind", F.expr(kind))

@@ -20,8 +20,8 @@ def _split_gains(nodes: DataFrame) -> DataFrame:
     splits = nodes.join(left, ["model_name", "tree_no", "left_no"]).selectExpr(
         "*", "double(count_0 - left_0) AS right_0", "double(count_1 - left_1) AS right_1"
     )
-    gain = "2 * pow(left_0 * right_1 - left_1 * right_0, 2) / (left_0 + left_1) / (right_0 + right_1) / (count_0 + count_1)"
-    return splits.selectExpr("model_name", "tree_no", "feature", f"{gain} AS gain")
+    sizes = "(left_0 + left_1) * (right_0 + right_1) * (count_0 + count_1)"
+    return splits.withColumn("gain", F.expr(f"2 * pow(left_0 * right_1 - left_1 * right_0, 2) / ({sizes})"))
 
 
 def rank_importances(importances: DataFrame, model: str) -> DataFrame:
@@ -33,24 +33,23 @@ def rank_importances(importances: DataFrame, model: str) -> DataFrame:
 
 def forest_importances(nodes: DataFrame) -> DataFrame:
     """Each feature's mean share of its trees' gain, for every model whose splits gain anything."""
-    gains = _split_gains(nodes).where("gain > 0").groupBy("model_name", "tree_no", "feature").agg(
-        F.expr("sum(gain) AS gain")
-    )
     shares = (
-        gains.repartition("model_name")
+        _split_gains(nodes)
+        .where("gain > 0")
+        .groupBy("model_name", "tree_no", "feature")
+        .agg(F.expr("sum(gain) AS gain"))
+        .repartition("model_name")
         .withColumn("share", F.expr("gain / sum(gain) OVER (PARTITION BY model_name, tree_no)"))
         .groupBy("model_name", "feature")
         .agg(F.expr("sum(share) AS share"))
-        .groupBy("model_name")
-        .agg(
-            F.expr("map_from_entries(collect_list(struct(feature, share))) AS shares"),
-            F.expr("rint(sum(share)) AS trees"),
-        )
     )
-    order = F.when(
-        F.col("model_name") == RISK_MODEL, F.lit(list(RISK_FEATURES))
-    ).otherwise(F.lit(list(APPLICATION_FEATURES)))
-    importances = shares.select("*", F.posexplode(order).alias("feature_no", "feature")).selectExpr(
+    # Every tree's shares add up to 1, so their total is the number of trees that gain anything.
+    models = shares.groupBy("model_name").agg(
+        F.expr("map_from_entries(collect_list(struct(feature, share))) AS shares"), F.expr("rint(sum(share)) AS trees")
+    )
+    farm_order, form_order = F.lit(list(RISK_FEATURES)), F.lit(list(APPLICATION_FEATURES))
+    order = F.when(F.col("model_name") == RISK_MODEL, farm_order).otherwise(form_order)
+    importances = models.select("*", F.posexplode(order).alias("feature_no", "feature")).selectExpr(
         "model_name", "feature", "feature_no", "coalesce(shares[feature], 0D) / trees AS importance"
     )
     return rank_importances(importances, "model_name")
@@ -70,13 +69,13 @@ def summarize_importances(ranked: DataFrame, model: str, keep: int = TOP_FEATURE
         .agg(F.expr("sort_array(collect_list(struct(importance_rank, feature, line))) AS best"))
     )
     return best.select(
-        model, F.array_join("best.feature", ",").alias("top_features"), F.array_join("best.line", "\n").alias(
-            "feature_text"
-        )
+        model,
+        F.array_join("best.feature", ",").alias("top_features"),
+        F.array_join("best.line", "\n").alias("feature_text"),
     )
 
 
 def feature_text(nodes: DataFrame) -> str:
     """The text that prompts quote about the one model in ``nodes``."""
-    summaries = summarize_importances(forest_importances(nodes), "model_name").take(1)
-    return summaries[0].feature_text if summaries else NO_IMPORTANCES
+    summary = summarize_importances(forest_importances(nodes), "model_name").first()
+    return summary.feature_text if summary else NO_IMPORTANCES

@@ -55,9 +55,8 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, *, row_id: str, h
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= MAX_BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), key, how)
-    return salted_join(
-        facts, lookup, key, hot=[] if facts.isStreaming else hot_keys(facts, key), row_id=row_id, how=how
-    )
+    hot = [] if facts.isStreaming else hot_keys(facts, key)
+    return salted_join(facts, lookup, key, hot=hot, row_id=row_id, how=how)
 
 
 def latest_known(requests: DataFrame, history: DataFrame, key: str, day: str, order: Sequence[str]) -> DataFrame:

@@ -2,34 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _RISK_BLOCKS = 4096
 
 
 def classification_metrics(label: str, prediction: str) -> Column:
-    """An aggregate struct: the four confusion counts, ``accuracy``, ``f1`` and ``weighted_f1``.
+    """An aggregate struct: ``cases``, the four confusion counts, ``accuracy``, ``f1`` and ``weighted_f1``.
 
     Class 1 is the positive one. The three ratios are null without cases.
     """
-    true_pos, false_pos, false_neg, true_neg = (
-        f"count_if({prediction} = {predicted} AND {label} = {actual})"
-        for predicted, actual in ((1, 1), (1, 0), (0, 1), (0, 0))
-    )
-    f1_pos, f1_neg = (
-        f"coalesce(try_divide(2 * {right}, 2 * {right} + {false_pos} + {false_neg}), 0D)" for right in (
-            true_pos, true_neg
-        )
-    )
-    weighted = f"{f1_pos} * ({true_pos} + {false_neg}) + {f1_neg} * ({true_neg} + {false_pos})"
+    true_pos = f"count_if({prediction} = 1 AND {label} = 1)"
+    false_pos = f"count_if({prediction} = 1 AND {label} = 0)"
+    false_neg = f"count_if({prediction} = 0 AND {label} = 1)"
+    true_neg = f"count_if({prediction} = 0 AND {label} = 0)"
+
+    def f1(right: str) -> str:
+        return f"coalesce(try_divide(2 * {right}, 2 * {right} + {false_pos} + {false_neg}), 0D)"
+
+    weighted_sum = f"{f1(true_pos)} * ({true_pos} + {false_neg}) + {f1(true_neg)} * ({true_neg} + {false_pos})"
     return F.expr(
         f"""struct(
             count(*) AS cases,
             {true_pos} AS true_pos, {false_pos} AS false_pos, {false_neg} AS false_neg, {true_neg} AS true_neg,
             try_divide({true_pos} + {true_neg}, count(*)) AS accuracy,
-            if(count(*) > 0, {f1_pos}, NULL) AS f1,
-            try_divide({weighted}, count(*)) AS weighted_f1)"""
+            if(count(*) > 0, {f1(true_pos)}, NULL) AS f1,
+            try_divide({weighted_sum}, count(*)) AS weighted_f1)"""
     )
 
 
@@ -42,29 +41,29 @@ def risk_metrics(outcomes: DataFrame, risk: str, keys: Sequence[str] = ()) -> Da
 
     Pairs are counted, never formed: first inside narrow blocks of risk, then between the blocks.
     """
-    in_block, in_group = ", ".join([*keys, "block"]), f"PARTITION BY {', '.join(keys)}" if keys else ""
     levels = (
         outcomes.groupBy(*keys, F.col(risk).alias("risk"))
         .agg(F.expr("sum(defaults) AS defaults"), F.expr("sum(loans - defaults) AS repaid"))
         .withColumn("block", F.expr(f"floor(risk * {_RISK_BLOCKS})"))
-        .withColumn("outranked", F.expr(f"sum(repaid) OVER (PARTITION BY {in_block} ORDER BY risk) - repaid / 2"))
+        .withColumn("repaid_so_far", F.sum("repaid").over(Window.partitionBy(*keys, "block").orderBy("risk")))
     )
     blocks = (
         levels.groupBy(*keys, "block")
         .agg(
             F.expr("sum(defaults) AS defaults"),
             F.expr("sum(repaid) AS repaid"),
-            F.expr("sum(defaults * outranked) AS right_pairs"),
-            F.expr("sum((defaults + repaid) * risk) AS expected"),
+            F.expr("sum(defaults * (repaid_so_far - repaid / 2)) AS right_inside"),
+            F.expr("sum((defaults + repaid) * risk) AS expected_defaults"),
             F.expr("sum(defaults * (1 - risk) * (1 - risk) + repaid * risk * risk) AS squared_error"),
         )
-        .withColumn("outranked", F.expr(f"double(sum(repaid) OVER ({in_group} ORDER BY block) - repaid)"))
+        .withColumn("repaid_so_far", F.sum("repaid").over(Window.partitionBy(*keys).orderBy("block")))
+        .withColumn("right_between", F.expr("double(defaults) * (repaid_so_far - repaid)"))
     )
     loans, pairs = "sum(defaults + repaid)", "double(sum(defaults)) * sum(repaid)"
     return blocks.groupBy(*keys).agg(
         F.expr(f"coalesce({loans}, 0) AS loans"),
         F.expr("coalesce(sum(defaults), 0) AS defaults"),
-        F.expr(f"try_divide(sum(expected), {loans}) AS mean_probability"),
+        F.expr(f"try_divide(sum(expected_defaults), {loans}) AS mean_probability"),
         F.expr(f"1 - try_divide(sum(squared_error) * {loans}, {pairs}) AS r2"),
-        F.expr(f"try_divide(sum(right_pairs + defaults * outranked), {pairs}) AS auc"),
+        F.expr(f"try_divide(sum(right_inside + right_between), {pairs}) AS auc"),
     )

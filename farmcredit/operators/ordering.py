@@ -4,14 +4,16 @@ A plain window sends a whole group to one task. These operators cut the order in
 the window inside each block, and carry only a summary from one block to the next.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farmcredit.operators.joins import spread
 
-BLOCK = "_block"
+_BLOCK = "_block"
 _BOUNDARIES_PER_TASK = 4
 
 
@@ -25,24 +27,23 @@ def running_totals(
     """Add ``<weight>_below``, the sum over lower values, and ``<weight>_total``, within each group.
 
     ``counts`` has one row per group and value. A task holds at most the values of one block of
-    ``block_width`` (the column ``BLOCK``), or one row per block of a group. Null keys form groups
-    like any other.
+    ``block_width``, or one row per block of a group. Null keys form groups like any other.
     """
-    blocked = counts.withColumn(BLOCK, F.struct(*keys, F.expr(f"floor({value} / {block_width}) AS number")))
-    group = [f"{BLOCK}.{key}" for key in keys]
-    earlier_blocks, whole_group = _earlier_rows(group, f"{BLOCK}.number"), Window.partitionBy(*group)
-    block_sums = blocked.groupBy(BLOCK).agg(*(F.sum(weight).alias(weight) for weight in weights))
+    blocked = counts.withColumn(_BLOCK, F.struct(*keys, F.expr(f"floor({value} / {block_width}) AS number")))
+    group = [f"{_BLOCK}.{key}" for key in keys]
+    earlier_blocks, whole_group = _earlier_rows(group, f"{_BLOCK}.number"), Window.partitionBy(*group)
+    block_sums = blocked.groupBy(_BLOCK).agg(*(F.sum(weight).alias(weight) for weight in weights))
     offsets = block_sums.select(
-        BLOCK,
+        _BLOCK,
         *(F.sum(weight).over(earlier_blocks).alias(f"{weight}_below") for weight in weights),
         *(F.sum(weight).over(whole_group).alias(f"{weight}_total") for weight in weights),
     )
-    earlier_values = _earlier_rows([BLOCK], value)
+    earlier_values = _earlier_rows([_BLOCK], value)
     below = {
         f"{weight}_below": F.zeroifnull(f"{weight}_below") + F.zeroifnull(F.sum(weight).over(earlier_values))
         for weight in weights
     }
-    return blocked.join(offsets, BLOCK).withColumns(below)
+    return blocked.join(offsets, _BLOCK).withColumns(below).drop(_BLOCK)
 
 
 def with_next_row(rows: DataFrame, key: str, order: Sequence[str], output: str) -> DataFrame:
@@ -64,3 +65,15 @@ def with_next_row(rows: DataFrame, key: str, order: Sequence[str], output: str)
     located = packed.join(F.broadcast(blocks), in_block, "left")
     following = F.lead("_row").over(Window.partitionBy(key, "_end").orderBy("_row"))
     return located.withColumn(output, F.coalesce(following, "_end")).select(key, "_row.*", output)
+
+
+def count_reached(rows: DataFrame, edges: Sequence[float], columns: Mapping[str, str], base: int = 0) -> DataFrame:
+    """Add ``base`` plus the number of sorted ``edges`` at or below a value, for each output: input column."""
+    splits = [-math.inf, *map(float, edges), math.inf]
+    # Bucketizer refuses equal splits, so repeated edges are moved down by the least possible amount.
+    for place in range(len(edges) - 1, 0, -1):
+        splits[place] = min(splits[place], math.nextafter(splits[place + 1], -math.inf))
+    for output, source in columns.items():
+        rows = Bucketizer(splits=splits, inputCol=source, outputCol=f"_bucket_{output}").transform(rows)
+    counts = {output: F.expr(f"{base} + int(_bucket_{output})") for output in columns}
+    return rows.withColumns(counts).drop(*(f"_bucket_{output}" for output in columns))

@@ -26,6 +26,5 @@ def attach_outcomes(
 
 def as_weighted_cases(outcomes: DataFrame) -> DataFrame:
     """Turn counts of ``loans`` and ``defaults`` into a row per value of ``defaulted``, with its number of ``cases``."""
-    return outcomes.selectExpr(
-        "*", "stack(2, 1, defaults, 0, loans - defaults) AS (defaulted, cases)"
-    ).where("cases > 0")
+    cases = outcomes.selectExpr("*", "stack(2, 1, defaults, 0, loans - defaults) AS (defaulted, cases)")
+    return cases.where("cases > 0")

@@ -1,32 +1,18 @@
-"""The farm credit score: scale, weigh, rank among all farms, and map onto the credit scale.
+"""The recipe of the farm credit score: how measures are filled, scaled, weighed and shaped."""
 
-A score rises with the raw score in at most 600 steps. Once a population has been ranked, those
-steps are all it takes to score any real or imagined farm against it, without a join or shuffle.
-"""
-
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farmcredit.domain import FARM_SCORE, MAX_SCORE, MEASURES, MIN_SCORE, TICKS
+from farmcredit.domain import MAX_SCORE, MEASURES, MIN_SCORE, TICKS
 from farmcredit.functions.literals import double_sql
 from farmcredit.models.skew_normal import SkewNormal
-from farmcredit.operators.joins import salted_join, spread
 from farmcredit.operators.medians import profile_columns
 from farmcredit.operators.missing import fill_missing
-from farmcredit.operators.ordering import BLOCK, running_totals
-
-# Raw scores span TICKS values, so a ranking has under a thousand blocks of at most this many rows.
-RANK_BLOCK = 2**20
-RANKING_SCHEMA = "raw_ticks bigint, farms bigint, farms_below bigint, farms_total bigint"
-MID_RANK = "(farms_below + farms / 2) / farms_total"
-_SCORE_STEPS = MAX_SCORE - MIN_SCORE
-_FARMS_PER_PAGE = 16
+from farmcredit.sources.workspace import materialize
 
 DEFAULT_WEIGHTS = {
     "crop_yield_kg_ha": 0.30,
@@ -49,16 +35,19 @@ class ScoreDesign:
     def __post_init__(self):
         if set(self.weights) != set(MEASURES):
             raise ValueError(f"give exactly one weight for each of {MEASURES}")
-        if min(self.weights.values()) < 0 or sum(self.weights.values()) > 1 + 0.25 / TICKS:
+        if min(self.weights.values()) < 0 or round(sum(self.weights.values()) * TICKS) > TICKS:
             raise ValueError("weights must not be negative or add up to more than 1")
         if self.scale <= 0:
             raise ValueError("the scale must be positive")
 
     def cut_points(self) -> np.ndarray:
-        """The percentile at which each score above the lowest begins."""
+        """The percentile at which each score above the lowest begins. None is 0, which earns the lowest."""
         distribution = SkewNormal.with_mean(self.mean, self.scale, self.shape)
         shares = distribution.cdf(np.arange(MIN_SCORE, MAX_SCORE) + 0.5)
-        return np.maximum.accumulate(np.clip(shares, 1e-300, 1.0))
+        return np.maximum.accumulate(np.clip(shares, np.finfo(float).tiny, 1.0))
+
+
+STANDARD_DESIGN = ScoreDesign()
 
 
 @dataclass(frozen=True)
@@ -69,19 +58,6 @@ class MeasureScales:
     minima: dict[str, float]
     maxima: dict[str, float]
 
-    @classmethod
-    def of(cls, farms: DataFrame) -> "MeasureScales":
-        """Measure farms whose missing values are still null. Filling in medians moves no bound."""
-        profiles = profile_columns(farms, MEASURES).items()
-        return cls(
-            {name: profile.median for name, profile in profiles},
-            {name: profile.minimum for name, profile in profiles},
-            {name: profile.maximum for name, profile in profiles},
-        )
-
-    def fill(self, farms: DataFrame) -> DataFrame:
-        return fill_missing(farms, self.fill_values)
-
     def scaled_sql(self, measure: str, value: str) -> str:
         """A value's place from 0 to 1 in the measure's range; 0.5 if the measure is constant."""
         low, high = self.minima[measure], self.maxima[measure]
@@ -96,134 +72,28 @@ class MeasureScales:
         return F.expr(f"floor(({' + '.join(terms)}) * {TICKS} + 0.5D)")
 
 
-def count_reached(rows: DataFrame, edges: Sequence[float], columns: Mapping[str, str], base: int = 0) -> DataFrame:
-    """Add ``base`` plus the number of sorted ``edges`` at or below a value, for each output: input column."""
-    splits = [-math.inf, *map(float, edges), math.inf]
-    # Bucketizer refuses equal splits, so repeated edges are moved down by the least possible amount.
-    for place in range(len(edges) - 1, 0, -1):
-        splits[place] = min(splits[place], math.nextafter(splits[place + 1], -math.inf))
-    for output, source in columns.items():
-        rows = Bucketizer(splits=splits, inputCol=source, outputCol=f"_bucket_{output}").transform(rows)
-    counts = {output: F.expr(f"{base} + int(_bucket_{output})") for output in columns}
-    return rows.withColumns(counts).drop(*(f"_bucket_{output}" for output in columns))
-
-
-def rank_raw_scores(farms: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """One row per group and ``raw_ticks``, with ``farms``, ``farms_below`` and ``farms_total``."""
-    counts = farms.groupBy(*keys, "raw_ticks").agg(F.expr("count(*) AS farms"))
-    return running_totals(counts, "raw_ticks", ["farms"], RANK_BLOCK, keys).drop(BLOCK)
-
-
-def rank_farms(filled: DataFrame, scales: MeasureScales, design: ScoreDesign) -> DataFrame:
-    """The ranking of the raw scores of farms with filled measures."""
-    return rank_raw_scores(filled.withColumn("raw_ticks", scales.raw_ticks(design.weights)))
-
-
-def landmarks(ranking: DataFrame, design: ScoreDesign) -> DataFrame:
-    """The rows of a ranking at which the score rises, and those of crowded raw scores.
-
-    A group has at most 600 of the first kind and ``MAX_SPREAD`` of the second.
-    """
-    spans = ranking.selectExpr("*", "farms_below / farms_total AS _from", "(farms_below + farms) / farms_total AS _to")
-    scored = count_reached(spans, design.cut_points(), {"_first": "_from", "_last": "_to"})
-    marked = scored.withColumn("is_crowded", F.expr(f"farms * {spread(ranking)} > farms_total"))
-    return marked.where("_first < _last OR is_crowded").select(*ranking.columns, "is_crowded")
-
-
-def score_steps(marks: Sequence, design: ScoreDesign) -> list[int]:
-    """From one group's ``landmarks``, the lowest raw score that earns each score above the lowest."""
-    cut_points = design.cut_points()
-    steps = np.full(_SCORE_STEPS, TICKS + 1)
-    for mark in sorted(marks, key=lambda mark: -mark.raw_ticks):
-        steps[cut_points <= (mark.farms_below + mark.farms) / mark.farms_total] = mark.raw_ticks + 1
-        steps[cut_points <= (mark.farms_below + mark.farms / 2) / mark.farms_total] = mark.raw_ticks
-    return steps.tolist()
-
-
 @dataclass(frozen=True)
-class Population:
-    """A ranked set of farms, frozen in a few kilobytes, against which farms are scored."""
+class MeasuredFarms:
+    """Materialized farms whose missing measures are still null, and the scales taken from them."""
 
-    design: ScoreDesign
+    unfilled: DataFrame
     scales: MeasureScales
-    size: int
-    steps: list[int]
-    crowded_ticks: list[int]
-
-    @classmethod
-    def of(cls, ranking: DataFrame, scales: MeasureScales, design: ScoreDesign) -> "Population":
-        marks = landmarks(ranking, design).collect()
-        crowded = [mark.raw_ticks for mark in marks if mark.is_crowded]
-        return cls(design, scales, marks[0].farms_total if marks else 0, score_steps(marks, design), crowded)
 
     @classmethod
-    def from_notes(cls, notes: dict) -> "Population":
-        return cls(**{**notes, "design": ScoreDesign(**notes["design"]), "scales": MeasureScales(**notes["scales"])})
-
-    def to_notes(self) -> dict:
-        return asdict(self)
-
-    def raw_ticks(self, changed: Mapping[str, str] | None = None) -> Column:
-        return self.scales.raw_ticks(self.design.weights, changed)
-
-    def scores_of(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-        """Add the score that a raw score earns, for each output: input column."""
-        return count_reached(rows, self.steps, columns, MIN_SCORE)
-
-    def score(self, farms: DataFrame) -> DataFrame:
-        """Give farms with filled measures their ``raw_ticks`` and score, replacing earlier ones."""
-        return self.scores_of(farms.withColumn("raw_ticks", self.raw_ticks()), {FARM_SCORE: "raw_ticks"})
-
-    def with_percentile(self, members: DataFrame, ranking: DataFrame, row_id: str) -> DataFrame:
-        """Add ``raw_score`` and the exact ``percentile`` to scored rows of this very population."""
-        percentiles = ranking.selectExpr("raw_ticks", f"raw_ticks / {TICKS} AS raw_score", f"{MID_RANK} AS percentile")
-        return salted_join(members, percentiles, "raw_ticks", hot=self.crowded_ticks, row_id=row_id, how="inner")
-
-    @property
-    def _page_ticks(self) -> int:
-        return max(_FARMS_PER_PAGE * TICKS // max(self.size, 1), _FARMS_PER_PAGE)
-
-    def percentile_index(self, ranking: DataFrame) -> DataFrame:
-        """The ranking as ranges that cover every possible raw score, in pages of about 16 farms.
-
-        Each page opens with a range of its own, so a lookup never has to leave its page.
-        """
-        width = self._page_ticks
-        openings = ranking.sparkSession.range(0, TICKS + 1, width).selectExpr("id AS raw_ticks", "0L AS farms")
-        counts = ranking.select("raw_ticks", "farms").union(openings).groupBy("raw_ticks").agg(
-            F.expr("sum(farms) AS farms")
-        )
-        pages = running_totals(counts, "raw_ticks", ["farms"], RANK_BLOCK).selectExpr(
-            f"raw_ticks DIV {width} AS page", "raw_ticks AS from_ticks", "farms", "farms_below"
-        )
-        following = F.lead("from_ticks", default=TICKS + 1).over(Window.partitionBy("page").orderBy("from_ticks"))
-        return pages.withColumn("until_ticks", following)
-
-    def look_up_percentile(self, scored: DataFrame, index: DataFrame, row_id: str) -> DataFrame:
-        """Add the exact ``percentile`` to any scored rows or stream. An empty population gives no rows."""
-        width = self._page_ticks
-        located = salted_join(
-            scored.withColumn("page", F.expr(f"raw_ticks DIV {width}")),
-            index.where(F.lit(self.size > 0)),
-            "page",
-            hot=[ticks // width for ticks in self.crowded_ticks],
-            row_id=row_id,
-            how="inner",
-            where=F.expr("raw_ticks >= from_ticks AND raw_ticks < until_ticks"),
+    def of(cls, farms: DataFrame) -> "MeasuredFarms":
+        """Take medians and bounds in the same passes, as filling in medians moves no bound."""
+        farms = materialize(farms)
+        profiles = profile_columns(farms, MEASURES).items()
+        scales = MeasureScales(
+            fill_values={name: profile.median for name, profile in profiles},
+            minima={name: profile.minimum for name, profile in profiles},
+            maxima={name: profile.maximum for name, profile in profiles},
         )
-        percentile = f"try_divide(farms_below + if(raw_ticks = from_ticks, farms / 2, farms), {self.size}) AS percentile"
-        return located.selectExpr(*scored.columns, percentile)
-
-
-@dataclass(frozen=True)
-class ScoredFarms:
-    """Farms with filled measures and scores, and the population they form."""
-
-    farms: DataFrame
-    population: Population
+        return cls(farms, scales)
 
+    def filled(self) -> DataFrame:
+        return fill_missing(self.unfilled, self.scales.fill_values)
 
-def score_population(filled: DataFrame, scales: MeasureScales, design: ScoreDesign) -> ScoredFarms:
-    """Rank filled farms among one another and score them."""
-    population = Population.of(rank_farms(filled, scales, design), scales, design)
-    return ScoredFarms(population.score(filled), population)
+    def weighed(self, design: ScoreDesign) -> DataFrame:
+        """The filled farms with their raw score as ``raw_ticks``."""
+        return self.filled().withColumn("raw_ticks", self.scales.raw_ticks(design.weights))

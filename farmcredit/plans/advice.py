@@ -76,7 +76,11 @@ def advise_applicants_with_fallback(
 
 @job
 def advise_farmers_with_fallback(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, advisor: Advisor | None = FARMER_DRY_RUN
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    gold_dir: str | None = None,
+    advisor: Advisor | None = FARMER_DRY_RUN,
 ) -> DataFrame:
     """Have ``advisor`` write each farmer an action plan, with their ranked actions wherever it doesn't.
 
@@ -85,7 +89,7 @@ def advise_farmers_with_fallback(
     """
     forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)
     output_dir = output_folder(spark, output_dir)
-    gold = inputs.scored_farms(spark, data_dir)
+    gold = inputs.scored_farms(spark, data_dir, gold_dir)
     rated = materialize(gold.farms.withColumn("default_probability", forest.probability()))
     requests = with_advice(rated, gold.population, inputs.farm_actions(spark, data_dir)).select(
         "farmer_id",
@@ -109,9 +113,12 @@ def write_applicant_advice(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 @job
-def write_farmer_action_plans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def write_farmer_action_plans(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, gold_dir: str | None = None
+) -> DataFrame:
     """Have the hosted language model write each farmer a step-by-step plan for raising their score.
 
     Where no model is configured, all advice comes from the rules, as ``advice_source`` shows.
     """
-    return advise_farmers_with_fallback(spark, data_dir, output_dir, hosted_advisor(spark)).drop("prompt", "reply")
+    plans = advise_farmers_with_fallback(spark, data_dir, output_dir, gold_dir, hosted_advisor(spark))
+    return plans.drop("prompt", "reply")

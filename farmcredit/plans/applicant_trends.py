@@ -9,26 +9,26 @@ from farmcredit.domain import APPROVAL_MODEL, MAX_SCORE, MIN_SCORE
 from farmcredit.functions.form import loan_to_income
 from farmcredit.functions.parsing import month_of
 from farmcredit.models.skew_normal import fit_skew_normal
-from farmcredit.operators.assessment import APPLICATION_ORDER, latest_assessments, with_reasons
+from farmcredit.operators.assessment import APPLICATION_ORDER, latest_applications, with_reasons
 from farmcredit.operators.ordering import with_next_row
 from farmcredit.plans import inputs
 from farmcredit.sources.local import small_table
-from farmcredit.sources.raw import read_raw
 from farmcredit.sources.workspace import materialize
 
 # Sketches of 2**14 buckets count distinct people with a standard error below 1%.
 _SKETCH_BITS = 14
 _MEDIAN_ACCURACY = 1000
+_FIT_SCHEMA = "applicants bigint, fit_location double, fit_scale double, fit_shape double, fit_mean double"
 
 
-def _decided(spark: SparkSession, data_dir: str) -> DataFrame:
+def _assessed(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.assessed_applications(spark, data_dir, inputs.stored_forest(spark, data_dir, APPROVAL_MODEL))
 
 
 @job
 def monthly_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per month the reasons given for rejections. An application counts under each of its reasons."""
-    rejected = with_reasons(_decided(spark, data_dir)).where("tier = 'rejected'")
+    rejected = with_reasons(_assessed(spark, data_dir)).where("tier = 'rejected'")
     given = rejected.select(
         "*",
         month_of("submitted_at").alias("submit_month"),
@@ -48,11 +48,12 @@ def monthly_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def reapplication_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each rejection to the applicant's next valid attempt: what changed, and whether it worked."""
-    attempts = _decided(spark, data_dir).where("applicant_id IS NOT NULL AND loan_status != 'Error'")
-    attempts = materialize(
-        attempts.select("applicant_id", *APPLICATION_ORDER, "loan_status", "loan_amount", "cibil_score")
+    attempts = (
+        _assessed(spark, data_dir)
+        .where("applicant_id IS NOT NULL AND loan_status != 'Error'")
+        .select("applicant_id", *APPLICATION_ORDER, "loan_status", "loan_amount", "cibil_score")
     )
-    followed = with_next_row(attempts, "applicant_id", APPLICATION_ORDER, "next")
+    followed = with_next_row(materialize(attempts), "applicant_id", APPLICATION_ORDER, "next")
     return followed.where("loan_status = 'Rejected'").selectExpr(
         "application_id",
         "applicant_id",
@@ -92,15 +93,11 @@ def fit_bureau_score_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     Spark reduces the applicants to a count for each of the 601 possible scores, which holds all
     that the likelihood depends on. Fewer than three different scores give no fit.
     """
-    scored = read_raw(spark, data_dir, "loan_applications").where(
-        f"cibil_score >= {MIN_SCORE} AND cibil_score <= {MAX_SCORE}"
-    )
-    latest = latest_assessments(scored.select("applicant_id", *APPLICATION_ORDER, "cibil_score"))
+    scored = inputs.received_applications(spark, data_dir).where(F.col("cibil_score").between(MIN_SCORE, MAX_SCORE))
+    latest = latest_applications(scored.select("applicant_id", *APPLICATION_ORDER, "cibil_score"))
     histogram = sorted(latest.groupBy("cibil_score").count().collect())
     result = {"applicants": sum(count for _, count in histogram)}
     if len(histogram) >= 3:
         fit = fit_skew_normal(*np.array(histogram, dtype=float).T)
         result |= {"fit_location": fit.location, "fit_scale": fit.scale, "fit_shape": fit.shape, "fit_mean": fit.mean}
-    return small_table(
-        spark, [result], "applicants bigint, fit_location double, fit_scale double, fit_shape double, fit_mean double"
-    )
+    return small_table(spark, [result], _FIT_SCHEMA)

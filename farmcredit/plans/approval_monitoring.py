@@ -1,6 +1,6 @@
 """Watching the stored approval models: accuracy, cut-off, fairness, drift and what they rely on."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farmcredit.catalog import job
@@ -39,15 +39,12 @@ def approval_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show approvals, precision, recall and accuracy on past decisions for cut-offs from 5% to 95%."""
     forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
     step_ticks = TICKS * _SWEEP_STEP_PERCENT // 100
+    scored = inputs.decided_cases(spark, data_dir).withColumn("p_approved", forest.probability())
     # Each case counts once, at the highest cut-off that it exceeds; a running sum covers the lower ones.
-    cases = inputs.decided_cases(spark, data_dir).withColumn("p_approved", forest.probability()).selectExpr(
-        f"(bigint(rint(p_approved * {TICKS})) - 1) DIV {step_ticks} * {_SWEEP_STEP_PERCENT} AS cut_off",
-        "1 AS cases",
-        "approved",
-        "bigint(loan_amount) AS amount",
-    )
-    every_cut_off = spark.range(0, 100, _SWEEP_STEP_PERCENT, 1).selectExpr("id", "0", "0", "0")
-    running = cases.union(every_cut_off).groupBy("cut_off").agg(
+    exceeded = f"(bigint(rint(p_approved * {TICKS})) - 1) DIV {step_ticks} * {_SWEEP_STEP_PERCENT}"
+    cases = scored.selectExpr(f"{exceeded} AS cut_off", "1 AS cases", "approved", "bigint(loan_amount) AS amount")
+    with_every_cut_off = cases.union(spark.range(0, 100, _SWEEP_STEP_PERCENT).selectExpr("id", "0", "0", "0"))
+    running = with_every_cut_off.groupBy("cut_off").agg(
         F.expr("sum(sum(cases)) OVER (ORDER BY cut_off DESC) AS passed"),
         F.expr("sum(sum(amount)) OVER (ORDER BY cut_off DESC) AS passed_amount"),
         F.expr("sum(sum(approved)) OVER (ORDER BY cut_off DESC) AS true_pos"),
@@ -88,18 +85,15 @@ def approval_rates_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the model's approval rates by education, employment and family size, as a fairness check."""
     forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
     assessed = inputs.assessed_applications(spark, data_dir, forest, categories=True).where("loan_status != 'Error'")
-    memberships = ", ".join(f"'{name}', string({name})" for name in FAIRNESS_ATTRIBUTES)
     groups = (
-        assessed.selectExpr(
-            "loan_status", f"stack({len(FAIRNESS_ATTRIBUTES)}, {memberships}) AS (attribute, group_value)"
-        )
+        assessed.withColumn("no_of_dependents", F.expr("string(no_of_dependents)"))
+        .unpivot("loan_status", list(FAIRNESS_ATTRIBUTES), "attribute", "group_value")
         .groupBy("attribute", "group_value")
         .agg(F.expr("count(*) AS applications"), F.expr("count_if(loan_status = 'Approved') AS approvals"))
         .withColumn("approval_rate", F.expr("approvals / applications"))
     )
-    return groups.withColumn(
-        "rate_to_best", F.expr("try_divide(approval_rate, max(approval_rate) OVER (PARTITION BY attribute))")
-    )
+    best_rate = F.max("approval_rate").over(Window.partitionBy("attribute"))
+    return groups.withColumn("rate_to_best", F.try_divide("approval_rate", best_rate))
 
 
 @job
@@ -109,11 +103,9 @@ def application_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     ``distance`` is the exact two-sample Kolmogorov-Smirnov statistic: the widest gap between the
     two cumulative distributions.
     """
-    incoming = inputs.valid_applications(spark, data_dir).selectExpr(
-        "year(submitted_at) AS year", *APPLICATION_FEATURES
-    )
-    baseline = inputs.decided_cases(spark, data_dir).selectExpr("NULL AS year", *APPLICATION_FEATURES)
-    values = incoming.union(baseline).select("year", F.posexplode(F.array(*APPLICATION_FEATURES)).alias("no", "value"))
+    features = F.posexplode(F.array(*APPLICATION_FEATURES)).alias("no", "value")
+    incoming = inputs.valid_applications(spark, data_dir).select(F.year("submitted_at").alias("year"), features)
+    values = incoming.unionByName(inputs.decided_cases(spark, data_dir).select(features), allowMissingColumns=True)
     histogram = materialize(values.groupBy("year", "no", "value").agg(F.expr("count(*) AS size")))
 
     # The baseline's counts have no year of their own and are set beside those of every year.
@@ -138,8 +130,10 @@ def shuffled_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame
     forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
     # Cases are already spread over the tasks by a hash of their id; a second hash orders each task's.
     in_random_order = inputs.decided_cases(spark, data_dir).sortWithinPartitions(F.xxhash64("decision_id"))
-    return forest.shuffled_hits(in_random_order, "approved").groupBy("feature").agg(
+    batches = forest.shuffled_hits(in_random_order, "approved")
+    features = batches.groupBy("feature").agg(
         F.expr("sum(cases) AS cases"),
         F.expr("sum(hits) / sum(cases) AS accuracy"),
         F.expr("sum(shuffled_hits) / sum(cases) AS shuffled_accuracy"),
-    ).withColumn("accuracy_drop", F.expr("accuracy - shuffled_accuracy"))
+    )
+    return features.withColumn("accuracy_drop", F.expr("accuracy - shuffled_accuracy"))

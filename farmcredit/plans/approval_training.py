@@ -1,20 +1,17 @@
 """Training and tuning the approval model on officers' past decisions."""
 
-from statistics import fmean
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farmcredit.catalog import job
 from farmcredit.domain import APPLICATION_FEATURES, CANDIDATE_MODEL
 from farmcredit.functions.decisions import prediction
-from farmcredit.models.runs import RUN_TABLE, RunTable, Trial, stable_id
+from farmcredit.models.runs import RunTable, Trial, trial_id
+from farmcredit.models.selection import cross_validate, mean_metrics, rate_on_cases
 from farmcredit.models.trees import BOOSTED_TREES, RANDOM_FOREST, TrainingSet, TreeModel, TreeSettings, as_node_table
-from farmcredit.operators.metrics import classification_metrics
 from farmcredit.operators.outcomes import is_held_out
 from farmcredit.plans import inputs
 from farmcredit.plans.approval_monitoring import compare_approval_models
-from farmcredit.session import map_concurrently
 from farmcredit.sources.local import small_table
 from farmcredit.sources.tables import Table
 from farmcredit.sources.workspace import materialize, output_folder
@@ -29,13 +26,8 @@ APPROVAL_CANDIDATES = (
 )
 FOLDS = 3
 
-
-def _predict(model: TreeModel, cases: DataFrame) -> DataFrame:
-    return model.score(cases, "p_approved").withColumn("prediction", prediction("p_approved"))
-
-
-def _rate(predicted: DataFrame) -> Row:
-    return predicted.agg(classification_metrics("approved", "prediction")).first()[0]
+_FOLDS_SCHEMA = """model_family string, max_depth int, fold int, train_rows bigint, test_rows bigint,
+                   accuracy double, weighted_f1 double, is_best boolean"""
 
 
 @job
@@ -47,37 +39,18 @@ def train_approval_model(
     Saves ``approval_model`` with its feature order and importances, scores with the reloaded
     model, and logs the training rows, accuracy and F1 in the table ``runs``.
     """
-    output_dir = output_folder(spark, output_dir)
+    output_dir, experiment = output_folder(spark, output_dir), "approval"
     model_path = f"{output_dir}/{APPROVAL_MODEL_FOLDER}"
-    cases, held_out = materialize(inputs.decided_cases(spark, data_dir)), is_held_out("decision_id")
-    training = TrainingSet.of(cases.where(~held_out), APPLICATION_FEATURES, "approved")
+    cases = materialize(inputs.decided_cases(spark, data_dir))
+    training = TrainingSet.of(cases.where(~is_held_out("decision_id")), APPLICATION_FEATURES, "approved")
     settings.fit(training).save(spark, model_path)
-    predicted = _predict(TreeModel.load(spark, model_path), cases.where(held_out))
-    metrics = {"train_rows": training.size, **_rate(predicted).asDict()}
-    trial = Trial(stable_id("approval", settings, training.fingerprint), settings, metrics, model_path)
-    RunTable(spark, f"{output_dir}/{RUN_TABLE}").log("approval", [trial])
-    return predicted.select("decision_id", "approved", "p_approved", "prediction")
-
-
-def _validate_fold(cases: DataFrame, fold: int) -> list[dict]:
-    """Fit every candidate without one fold and rate it on that fold."""
-    tested = cases.where(f"fold = {fold}")
-    training = TrainingSet.of(cases.where(f"fold != {fold}"), APPLICATION_FEATURES, "approved")
-
-    def validate(settings: TreeSettings) -> dict:
-        rating = _rate(_predict(settings.fit(training), tested)).asDict() if training.size else {
-            "cases": tested.count()
-        }
-        return {"settings": settings, "fold": fold, "train_rows": training.size, "test_rows": rating["cases"], **rating}
 
-    return map_concurrently(cases.sparkSession, validate, APPROVAL_CANDIDATES)
-
-
-def _mean_metrics(results: list[dict], settings: TreeSettings) -> dict[str, float]:
-    rated = [result for result in results if result["settings"] == settings and result.get("accuracy") is not None]
-    return {
-        name: fmean(result[name] for result in rated) for name in ("accuracy", "f1", "weighted_f1")
-    } if rated else {}
+    model, held_out = TreeModel.load(spark, model_path), cases.where(is_held_out("decision_id"))
+    metrics = {"train_rows": training.size, **rate_on_cases(model, held_out, "approved").asDict()}
+    trial = Trial(trial_id(experiment, settings, training), settings, metrics, model_path)
+    RunTable(spark, output_dir).log(experiment, [trial])
+    scored = model.score(held_out, "p_approved")
+    return scored.select("decision_id", "approved", "p_approved", prediction("p_approved").alias("prediction"))
 
 
 @job
@@ -87,44 +60,25 @@ def cross_validate_approval_models(spark: SparkSession, data_dir: str, output_di
     The candidate with the best mean weighted F1 is refitted on all cases and saved as
     ``approval_model``. Every candidate is logged in the table ``runs``.
     """
-    output_dir = output_folder(spark, output_dir)
-    model_path = f"{output_dir}/{APPROVAL_MODEL_FOLDER}"
-    fold = F.expr(f"int(pmod(coalesce(applicant_id, decision_id), {FOLDS}))")
+    output_dir, experiment = output_folder(spark, output_dir), "approval_tuning"
+    fold = F.expr(f"pmod(coalesce(applicant_id, decision_id), {FOLDS})")
     cases = materialize(inputs.decided_cases(spark, data_dir).withColumn("fold", fold))
-    results = [
-        result
-        for batch in map_concurrently(spark, lambda no: _validate_fold(cases, no), range(FOLDS))
-        for result in batch
-    ]
+    results = cross_validate(cases, APPLICATION_FEATURES, "approved", APPROVAL_CANDIDATES, FOLDS)
+    means = {settings: mean_metrics(results, settings) for settings in APPROVAL_CANDIDATES}
+    best = max(means, key=lambda settings: means[settings].get("weighted_f1", -1))
 
-    means = {settings: _mean_metrics(results, settings) for settings in APPROVAL_CANDIDATES}
-    best = max(APPROVAL_CANDIDATES, key=lambda settings: means[settings].get("weighted_f1", -1))
-    training = TrainingSet.of(cases, APPLICATION_FEATURES, "approved")
+    training, model_paths = TrainingSet.of(cases, APPLICATION_FEATURES, "approved"), {}
     if training.size:
-        best.fit(training).save(spark, model_path)
+        model_paths[best] = f"{output_dir}/{APPROVAL_MODEL_FOLDER}"
+        best.fit(training).save(spark, model_paths[best])
     trials = [
-        Trial(
-            stable_id("approval_tuning", settings, training.fingerprint),
-            settings,
-            metrics,
-            model_path if settings == best and training.size else None,
-        )
+        Trial(trial_id(experiment, settings, training), settings, metrics, model_paths.get(settings))
         for settings, metrics in means.items()
     ]
-    RunTable(spark, f"{output_dir}/{RUN_TABLE}").log("approval_tuning", trials)
-
-    rows = [
-        {
-            **result,
-            "model_family": result["settings"].family,
-            "max_depth": result["settings"].max_depth,
-            "is_best": result["settings"] == best,
-        }
-        for result in results
-    ]
-    schema = """model_family string, max_depth int, fold int, train_rows bigint, test_rows bigint,
-                accuracy double, weighted_f1 double, is_best boolean"""
-    return small_table(spark, rows, schema)
+    RunTable(spark, output_dir).log(experiment, trials)
+
+    rows = [{**result.settings.headline(), **vars(result), "is_best": result.settings == best} for result in results]
+    return small_table(spark, rows, _FOLDS_SCHEMA)
 
 
 @job

@@ -17,18 +17,16 @@ from farmcredit.domain import (
     SCORE_STEP,
 )
 from farmcredit.functions.form import encoded_features, violations
-from farmcredit.functions.parsing import is_before
-from farmcredit.operators.assessment import APPLICATION_ORDER, assess, explain, latest_assessments
+from farmcredit.operators.assessment import APPLICATION_ORDER, DECISION_COLUMNS, assess, explain, latest_applications
 from farmcredit.operators.changes import as_first_load, latest_with_change_kind
 from farmcredit.operators.importances import TOP_FEATURES
 from farmcredit.operators.joins import hot_keys, salted_join
 from farmcredit.operators.keyed import drop_copies
 from farmcredit.plans import inputs
+from farmcredit.sources.deliveries import split_at
 from farmcredit.sources.tables import KeyedTable, Table
 from farmcredit.sources.workspace import output_folder
 
-DECISION_COLUMNS = ("loan_status", "confidence", "tier")
-
 
 @job
 def assess_applications(
@@ -63,40 +61,36 @@ def upsert_latest_assessment(
     are merged in. A late arrival of an older application changes nothing.
     """
     forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
-    received = inputs.received_applications(spark, data_dir)
-    early = is_before("received_at", first_load_before)
+    first, later = split_at(inputs.received_applications(spark, data_dir), "received_at", [first_load_before])
     columns = ("applicant_id", "application_id", "submitted_at", *DECISION_COLUMNS)
 
     def assess_latest(delivery: DataFrame) -> DataFrame:
-        return assess(latest_assessments(delivery), forest).select(*columns)
+        return assess(latest_applications(delivery), forest).select(*columns)
 
     fold = partial(latest_with_change_kind, key="applicant_id", order=APPLICATION_ORDER)
     table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/latest_assessments", fold)
     if not table.exists():
-        table.merge(as_first_load(assess_latest(received.where(early)), "application_id"))
-    return table.merge(assess_latest(received.where(~early))).select(*columns, "change_kind")
+        table.merge(as_first_load(assess_latest(first), "application_id"))
+    return table.merge(assess_latest(later)).select(*columns, "change_kind")
 
 
 @job
-def assess_thin_file_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+def assess_thin_file_applicants(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Assess applications without a usable bureau score, with the applicant's farm score in its place."""
     forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
-    farm_scores = inputs.scored_farms(spark, data_dir).farms.selectExpr(
-        "farmer_id AS applicant_id", f"{FARM_SCORE} AS farm_score"
-    )
+    farms = inputs.scored_farms(spark, data_dir, gold_dir).farms
     unusable = f"cibil_score IS NULL OR cibil_score < {MIN_SCORE} OR cibil_score > {MAX_SCORE}"
     thin = inputs.received_applications(spark, data_dir).where(unusable)
     matched = salted_join(
         drop_copies(thin, "application_id"),
-        farm_scores,
+        farms.selectExpr("farmer_id AS applicant_id", f"{FARM_SCORE} AS farm_score"),
         "applicant_id",
         hot=hot_keys(thin, "applicant_id"),
         row_id="application_id",
     )
-    assessed = assess(matched.withColumn("cibil_score", F.col("farm_score")), forest)
-    return assessed.select(
-        "application_id", "applicant_id", "farm_score", violations().alias("violations"), *DECISION_COLUMNS
-    )
+    completed = matched.withColumn("cibil_score", F.col("farm_score")).withColumn("violations", violations())
+    assessed = assess(completed, forest)
+    return assessed.select("application_id", "applicant_id", "farm_score", "violations", *DECISION_COLUMNS)
 
 
 @job

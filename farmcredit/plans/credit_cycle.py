@@ -5,24 +5,25 @@ from pyspark.sql import functions as F
 
 from farmcredit.catalog import job
 from farmcredit.domain import FARM_SCORE
+from farmcredit.models.selection import BEST_MODEL_MARK, load_best_model
 from farmcredit.operators.actions import with_advice
 from farmcredit.operators.outcomes import attach_outcomes, is_held_out
-from farmcredit.operators.scoring import ScoreDesign
+from farmcredit.operators.scoring import STANDARD_DESIGN
 from farmcredit.plans import inputs
-from farmcredit.plans.default_training import BEST_MODEL_MARK, borrower_outcomes, load_best_model, run_trials
-from farmcredit.plans.farm_gold import GOLD_TABLE, gold_from_silver, read_gold
-from farmcredit.plans.farm_silver import SILVER_TABLE, build_farm_silver
+from farmcredit.plans.default_training import select_default_model
+from farmcredit.plans.farm_silver import build_farm_silver
 from farmcredit.plans.farmer_report import REPORT_TABLE
+from farmcredit.plans.layers import GOLD_TABLE, SILVER_TABLE, gold_from_silver, read_gold
 from farmcredit.sources.tables import Table, VersionedFolder
 from farmcredit.sources.workspace import output_folder
 
 
-def _score_farms(spark: SparkSession, data_dir: str, output_dir: str) -> None:
-    gold_from_silver(spark, output_dir, ScoreDesign())
+def _score_farms(spark: SparkSession, _data_dir: str, output_dir: str) -> None:
+    gold_from_silver(spark, output_dir, STANDARD_DESIGN)
 
 
 def _choose_model(spark: SparkSession, data_dir: str, output_dir: str) -> None:
-    run_trials(borrower_outcomes(spark, data_dir, read_gold(spark, output_dir).farms), output_dir)
+    select_default_model(spark, data_dir, output_dir, gold_dir=output_dir)
 
 
 def _publish_report(spark: SparkSession, data_dir: str, output_dir: str) -> None:
@@ -58,13 +59,14 @@ def advance_cycle(spark: SparkSession, data_dir: str, output_dir: str, until: st
     Stages share nothing but what is stored in ``output_dir``, so any process can take over from
     one that stopped. A half-written stage has no commit and is done again.
     """
-    names = list(STAGES)
-    due = [
-        name for name in names[: names.index(until) + 1] if not VersionedFolder(spark, f"{output_dir}/{name}").exists()
-    ]
-    for name in due:
-        STAGES[name](spark, data_dir, output_dir)
-    return due
+    done = []
+    for name, stage in STAGES.items():
+        if not VersionedFolder(spark, f"{output_dir}/{name}").exists():
+            stage(spark, data_dir, output_dir)
+            done.append(name)
+        if name == until:
+            break
+    return done
 
 
 @job

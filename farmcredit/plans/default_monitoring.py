@@ -18,34 +18,37 @@ CURVE_POINTS = 5
 _PROBABILITY_BLOCK = 0.001
 
 
-def _rated_outcomes(spark: SparkSession, data_dir: str, *by: Column) -> DataFrame:
+def _rated_outcomes(spark: SparkSession, data_dir: str, gold_dir: str | None, *by: Column) -> DataFrame:
+    """Each scored borrower's counts of finished loans, with their ``probability`` of default."""
     forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)
-    outcomes = attach_outcomes(inputs.scored_farms(spark, data_dir).farms, inputs.finished_loans(spark, data_dir), *by)
+    farms = inputs.scored_farms(spark, data_dir, gold_dir).farms
+    outcomes = attach_outcomes(farms, inputs.finished_loans(spark, data_dir), *by)
     return outcomes.withColumn("probability", forest.probability())
 
 
 @job
-def default_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def default_model_metrics(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Rate the default model (``r2``, ``auc``) and the farm score (``score_auc``), overall and per issue year."""
-    outcomes = _rated_outcomes(spark, data_dir, F.expr("coalesce(string(year(issued_on)), 'unknown') AS issue_year"))
-    predictions = outcomes.withColumn("cohort", F.expr("explode(array(issue_year, 'all'))")).selectExpr(
-        "cohort", "loans", "defaults", f"stack(2, true, probability, false, 1 - {FARM_SCORE} / {MAX_SCORE}) AS (by_model, risk)"
+    issue_year = F.expr("coalesce(string(year(issued_on)), 'unknown') AS issue_year")
+    predictions = (
+        _rated_outcomes(spark, data_dir, gold_dir, issue_year)
+        .withColumn("score_as_risk", F.expr(f"1 - {FARM_SCORE} / {MAX_SCORE}"))
+        .withColumn("cohort", F.expr("explode(array(issue_year, 'all'))"))
+        .unpivot(["cohort", "loans", "defaults"], ["probability", "score_as_risk"], "predictor", "risk")
     )
-    return risk_metrics(predictions, "risk", ["cohort", "by_model"]).groupBy("cohort").agg(
-        F.expr("max(loans) AS loans"),
-        F.expr("max(defaults) AS defaults"),
-        F.expr("max(if(by_model, r2, NULL)) AS r2"),
-        F.expr("max(if(by_model, auc, NULL)) AS auc"),
-        F.expr("max(if(by_model, NULL, auc)) AS score_auc"),
+    ratings = risk_metrics(predictions, "risk", ["cohort", "predictor"])
+    return ratings.groupBy("cohort", "loans", "defaults").agg(
+        F.expr("max(r2) FILTER (WHERE predictor = 'probability') AS r2"),
+        F.expr("max(auc) FILTER (WHERE predictor = 'probability') AS auc"),
+        F.expr("max(auc) FILTER (WHERE predictor = 'score_as_risk') AS score_auc"),
     )
 
 
 @job
-def default_calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def default_calibration_table(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Compare predicted with observed default rates by decile of risk. Equal probabilities share a decile."""
-    counts = _rated_outcomes(spark, data_dir).groupBy("probability").agg(
-        F.expr("sum(loans) AS loans"), F.expr("sum(defaults) AS defaults")
-    )
+    outcomes = _rated_outcomes(spark, data_dir, gold_dir)
+    counts = outcomes.groupBy("probability").agg(F.expr("sum(loans) AS loans"), F.expr("sum(defaults) AS defaults"))
     ranked = running_totals(materialize(counts), "probability", ["loans"], _PROBABILITY_BLOCK)
     return ranked.groupBy(F.expr("int(10 * loans_below DIV loans_total) + 1 AS decile")).agg(
         F.expr("sum(loans) AS loans"),
@@ -58,18 +61,18 @@ def default_calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def default_rate_by_score_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def default_rate_by_score_band(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Give the default rate in each band of the farm score, and that of lending only from the band up."""
-    last_band = MAX_SCORE - BAND_WIDTH
-    farms = attach_outcomes(
-        inputs.scored_farms(spark, data_dir).farms, inputs.finished_loans(spark, data_dir), how="left"
-    )
-    banded = farms.selectExpr(
-        f"least({FARM_SCORE} - ({FARM_SCORE} - {MIN_SCORE}) % {BAND_WIDTH}, {last_band}) AS band_start", "1 AS farms", "loans", "defaults"
+    farms = inputs.scored_farms(spark, data_dir, gold_dir).farms
+    band_start = f"least({FARM_SCORE} - ({FARM_SCORE} - {MIN_SCORE}) % {BAND_WIDTH}, {MAX_SCORE - BAND_WIDTH})"
+    banded = attach_outcomes(farms, inputs.finished_loans(spark, data_dir), how="left").selectExpr(
+        f"{band_start} AS band_start", "1 AS farms", "loans", "defaults"
     )
-    every_band = spark.range(MIN_SCORE, MAX_SCORE, BAND_WIDTH, 1).selectExpr("int(id)", "0", "0", "0")
-    bands = banded.union(every_band).groupBy("band_start").agg(
-        *(F.sum(name).alias(name) for name in ("farms", "loans", "defaults"))
+    every_band = spark.range(MIN_SCORE, MAX_SCORE, BAND_WIDTH).selectExpr("int(id) AS band_start")
+    bands = (
+        banded.unionByName(every_band, allowMissingColumns=True)
+        .groupBy("band_start")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("farms", "loans", "defaults")))
     )
     from_top = "OVER (ORDER BY band_start DESC)"
     return bands.selectExpr(
@@ -80,20 +83,19 @@ def default_rate_by_score_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def default_risk_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def default_risk_response_curves(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Show mean score and default risk as one measure is moved across its range in every farm."""
     forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)
-    gold = inputs.scored_farms(spark, data_dir)
+    gold = inputs.scored_farms(spark, data_dir, gold_dir)
     minima, maxima = gold.population.scales.minima, gold.population.scales.maxima
     points = [
-        f"'{name}', {no}, {double_sql(minima[name] + no * (maxima[name] - minima[name]) / (CURVE_POINTS - 1))}"
+        f"('{name}', {no}, {double_sql(minima[name] + no * (maxima[name] - minima[name]) / (CURVE_POINTS - 1))})"
         for name in MEASURES
         for no in range(CURVE_POINTS)
     ]
-    moved = gold.farms.selectExpr(
-        *MEASURES, f"stack({len(points)}, {', '.join(points)}) AS (measure_name, grid_no, measure_value)"
-    ).withColumns({name: F.expr(f"if(measure_name = '{name}', measure_value, {name})") for name in MEASURES})
-    rated = gold.population.score(moved).withColumn("risk", forest.probability())
+    tried = gold.farms.selectExpr("*", f"inline(array({', '.join(points)})) AS (measure_name, grid_no, measure_value)")
+    moved = {name: F.expr(f"if(measure_name = '{name}', measure_value, {name})") for name in MEASURES}
+    rated = gold.population.score(tried.withColumns(moved)).withColumn("risk", forest.probability())
     return rated.groupBy("measure_name", "grid_no", "measure_value").agg(
         F.expr(f"avg({FARM_SCORE}) AS mean_score"), F.expr("avg(risk) AS mean_default_probability")
     )

@@ -1,52 +1,48 @@
 """Training, tuning and choosing the model that predicts loan default from farm measures."""
 
-import math
-from collections.abc import Sequence
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farmcredit.catalog import job
 from farmcredit.domain import MEASURES, RISK_FEATURES
-from farmcredit.models.runs import RUN_TABLE, RunTable, Trial, stable_id
-from farmcredit.models.trees import BOOSTED_TREES, RANDOM_FOREST, TrainingSet, TreeModel, TreeSettings
+from farmcredit.models.runs import RunTable, Trial, trial_id
+from farmcredit.models.selection import held_out_metrics, loan_training_set, rate_on_loans, run_trials
+from farmcredit.models.trees import BOOSTED_TREES, RANDOM_FOREST, TreeModel, TreeSettings
 from farmcredit.operators.importances import rank_importances
 from farmcredit.operators.joins import hot_keys, salted_join
-from farmcredit.operators.metrics import risk_metrics
-from farmcredit.operators.outcomes import as_weighted_cases, attach_outcomes, is_held_out
-from farmcredit.operators.scoring import MeasureScales
+from farmcredit.operators.outcomes import attach_outcomes, is_held_out
+from farmcredit.operators.scoring import MeasuredFarms
 from farmcredit.plans import inputs
-from farmcredit.plans.lending import farms_at_issue
 from farmcredit.session import map_concurrently
 from farmcredit.sources.local import small_table
 from farmcredit.sources.raw import read_raw
-from farmcredit.sources.tables import VersionedFolder
 from farmcredit.sources.workspace import materialize, output_folder
 
-BEST_MODEL_MARK = "best_default_model"
-DEFAULT_FOREST = TreeSettings(RANDOM_FOREST, max_depth=5, num_trees=30, min_leaf_rows=20)
-DEFAULT_BOOSTED = TreeSettings(BOOSTED_TREES, max_depth=3, num_trees=10, min_leaf_rows=20, learning_rate=0.15)
-DEFAULT_CANDIDATES = (
+RISK_FOREST = TreeSettings(RANDOM_FOREST, max_depth=5, num_trees=30, min_leaf_rows=20)
+RISK_BOOSTED = TreeSettings(BOOSTED_TREES, max_depth=3, num_trees=10, min_leaf_rows=20, learning_rate=0.15)
+# Defaults are noisy labels, so deeper boosted trees get fewer iterations before they overfit.
+RISK_CANDIDATES = (
     TreeSettings(RANDOM_FOREST, max_depth=3, num_trees=30, min_leaf_rows=20),
-    DEFAULT_FOREST,
+    RISK_FOREST,
     TreeSettings(RANDOM_FOREST, max_depth=8, num_trees=30, min_leaf_rows=20),
-    DEFAULT_BOOSTED,
+    RISK_BOOSTED,
     TreeSettings(BOOSTED_TREES, max_depth=5, num_trees=6, min_leaf_rows=20, learning_rate=0.15),
     TreeSettings(BOOSTED_TREES, max_depth=8, num_trees=4, min_leaf_rows=20, learning_rate=0.15),
 )
 
-
-def borrower_outcomes(spark: SparkSession, data_dir: str, farms: DataFrame) -> DataFrame:
-    """Each scored borrower's features with their numbers of ``loans`` and ``defaults``, computed once."""
-    return materialize(
-        attach_outcomes(farms.select("farmer_id", *RISK_FEATURES), inputs.finished_loans(spark, data_dir))
-    )
+_TRIALS_SCHEMA = """model_family string, max_depth int, train_rows bigint, holdout_rows bigint, r2 double, auc double,
+                    is_best boolean"""
+_IMPORTANCES_SCHEMA = "model_family string, feature string, feature_no int, train_rows bigint, importance double"
+_BACKTEST_SCHEMA = """test_year int, train_rows bigint, loans bigint, defaults bigint, mean_probability double,
+                      r2 double, auc double"""
+_WEIGHTS_SCHEMA = "term string, coefficient double"
 
 
-def loan_training_set(outcomes: DataFrame, features: Sequence[str] = RISK_FEATURES) -> TrainingSet:
-    """The training set in which every loan counted in ``outcomes`` weighs the same."""
-    return TrainingSet.of(as_weighted_cases(outcomes), features, "defaulted", weight="cases")
+def borrower_outcomes(spark: SparkSession, data_dir: str, gold_dir: str | None) -> DataFrame:
+    """Each scored borrower's features with their numbers of ``loans`` and ``defaults``, materialized."""
+    farms = inputs.scored_farms(spark, data_dir, gold_dir).farms.select("farmer_id", *RISK_FEATURES)
+    return materialize(attach_outcomes(farms, inputs.finished_loans(spark, data_dir)))
 
 
 def _labelled_loans(spark: SparkSession, data_dir: str, farms: DataFrame) -> DataFrame:
@@ -56,174 +52,111 @@ def _labelled_loans(spark: SparkSession, data_dir: str, farms: DataFrame) -> Dat
     return salted_join(loans, farms, "farmer_id", hot=busy_borrowers, row_id="loan_id", how="inner")
 
 
-def _held_out_metrics(model: TreeModel, outcomes: DataFrame, training: TrainingSet) -> dict[str, float | None]:
-    rating = risk_metrics(model.score(outcomes.where(is_held_out("farmer_id")), "risk"), "risk").first()
-    return {"train_rows": training.size, "holdout_rows": rating.loans, "r2": rating.r2, "auc": rating.auc}
-
-
 @job
-def build_default_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_default_training_set(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Give each finished loan its farm's features. A farmer's loans are all held out or none is."""
-    loans = _labelled_loans(spark, data_dir, inputs.scored_farms(spark, data_dir).farms)
-    return loans.select(
-        "loan_id", "farmer_id", *RISK_FEATURES, "defaulted", is_held_out("farmer_id").alias("is_holdout")
-    )
+    loans = _labelled_loans(spark, data_dir, inputs.scored_farms(spark, data_dir, gold_dir).farms)
+    is_holdout = is_held_out("farmer_id").alias("is_holdout")
+    return loans.select("loan_id", "farmer_id", *RISK_FEATURES, "defaulted", is_holdout)
 
 
 @job
 def train_default_forest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = DEFAULT_FOREST
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    gold_dir: str | None = None,
+    settings: TreeSettings = RISK_FOREST,
 ) -> DataFrame:
     """Train and save ``default_forest``, then give every farmer a default probability, borrower or not."""
     model_path = f"{output_folder(spark, output_dir)}/default_forest"
-    farms = inputs.scored_farms(spark, data_dir).farms.select("farmer_id", *RISK_FEATURES)
+    farms = inputs.scored_farms(spark, data_dir, gold_dir).farms.select("farmer_id", *RISK_FEATURES)
     fitted_loans = inputs.finished_loans(spark, data_dir).where(~is_held_out("farmer_id"))
     outcomes = materialize(attach_outcomes(farms, fitted_loans, how="left"))
-    training = loan_training_set(outcomes)
-    settings.fit(training).save(spark, model_path)
+    settings.fit(loan_training_set(outcomes)).save(spark, model_path)
     scored = TreeModel.load(spark, model_path).score(outcomes, "default_probability")
     return scored.selectExpr("farmer_id", "coalesce(loans, 0) AS training_loans", "default_probability")
 
 
 @job
 def train_default_boosted(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = DEFAULT_BOOSTED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    gold_dir: str | None = None,
+    settings: TreeSettings = RISK_BOOSTED,
 ) -> DataFrame:
     """Train and save ``default_boosted``, log its held-out metrics in ``runs``, and score the held-out loans."""
-    output_dir = output_folder(spark, output_dir)
-    model_path = f"{output_dir}/default_boosted"
-    outcomes, held_out = borrower_outcomes(
-        spark, data_dir, inputs.scored_farms(spark, data_dir).farms
-    ), is_held_out("farmer_id")
+    output_dir, experiment = output_folder(spark, output_dir), "default_boosted"
+    model_path = f"{output_dir}/{experiment}"
+    outcomes, held_out = borrower_outcomes(spark, data_dir, gold_dir), is_held_out("farmer_id")
     training = loan_training_set(outcomes.where(~held_out))
     settings.fit(training).save(spark, model_path)
+
     model = TreeModel.load(spark, model_path)
-    run_id = stable_id("default_boosted", settings, training.fingerprint)
-    trial = Trial(run_id, settings, _held_out_metrics(model, outcomes, training), model_path)
-    RunTable(spark, f"{output_dir}/{RUN_TABLE}").log("default_boosted", [trial])
+    metrics = held_out_metrics(model, outcomes, training)
+    trial = Trial(trial_id(experiment, settings, training), settings, metrics, model_path)
+    RunTable(spark, output_dir).log(experiment, [trial])
     loans = _labelled_loans(spark, data_dir, model.score(outcomes.where(held_out), "default_probability"))
     return loans.select("loan_id", "farmer_id", "defaulted", "default_probability")
 
 
-def _preference(trial: Trial) -> tuple:
-    """Sorts the best trial first: by held-out R-squared, then the shallower, then the forest."""
-    r2 = trial.metrics["r2"]
-    return math.inf if r2 is None else -r2, trial.settings.max_depth, trial.settings.family != RANDOM_FOREST
-
-
-def run_trials(
-    outcomes: DataFrame, output_dir: str, candidates: Sequence[TreeSettings] = DEFAULT_CANDIDATES
-) -> list[Trial]:
-    """Fit, save, rate and log every candidate, mark the best, and return the trials, best first.
-
-    A trial's id follows from its settings and training data. After a restart, a trial whose
-    model is already saved is therefore neither fitted nor logged a second time.
-    """
-    spark = outcomes.sparkSession
-    training = loan_training_set(outcomes.where(~is_held_out("farmer_id")))
-
-    def run(settings: TreeSettings) -> Trial:
-        run_id = stable_id("default_selection", settings, training.fingerprint)
-        model_path = f"{output_dir}/default_trials/{run_id}"
-        if VersionedFolder(spark, model_path).exists():
-            model = TreeModel.load(spark, model_path)
-        else:
-            model = settings.fit(training)
-            model.save(spark, model_path)
-        return Trial(run_id, settings, _held_out_metrics(model, outcomes, training), model_path)
-
-    trials = sorted(map_concurrently(spark, run, candidates), key=_preference)
-    RunTable(spark, f"{output_dir}/{RUN_TABLE}").log("default_selection", trials)
-    VersionedFolder(spark, f"{output_dir}/{BEST_MODEL_MARK}").draft().commit(
-        {"run_id": trials[0].run_id, "model_path": trials[0].model_path}
-    )
-    return trials
-
-
-def load_best_model(spark: SparkSession, output_dir: str) -> TreeModel:
-    """The model that the last selection in ``output_dir`` marked as its best."""
-    return TreeModel.load(
-        spark, VersionedFolder(spark, f"{output_dir}/{BEST_MODEL_MARK}").current().notes()["model_path"]
-    )
-
-
 @job
-def select_default_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def select_default_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, gold_dir: str | None = None
+) -> DataFrame:
     """Try forests and boosted trees of several depths, and choose by R-squared on held-out farmers' loans.
 
     Saves every model under ``default_trials``, logs it in ``runs``, and marks the best for
     ``load_best_model``.
     """
-    outcomes = borrower_outcomes(spark, data_dir, inputs.scored_farms(spark, data_dir).farms)
-    trials = run_trials(outcomes, output_folder(spark, output_dir))
-    rows = [
-        {
-            "model_family": trial.settings.family,
-            "max_depth": trial.settings.max_depth,
-            "is_best": trial is trials[0],
-            **trial.metrics,
-        }
-        for trial in trials
-    ]
-    schema = "model_family string, max_depth int, train_rows bigint, holdout_rows bigint, r2 double, auc double, is_best boolean"
-    return small_table(spark, rows, schema)
+    trials = run_trials(borrower_outcomes(spark, data_dir, gold_dir), RISK_CANDIDATES, output_folder(spark, output_dir))
+    rows = [{**trial.settings.headline(), **trial.metrics, "is_best": trial is trials[0]} for trial in trials]
+    return small_table(spark, rows, _TRIALS_SCHEMA)
 
 
 @job
-def learned_default_importances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def learned_default_importances(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, gold_dir: str | None = None
+) -> DataFrame:
     """Fit a forest and boosted trees on all finished loans, and rank the features in each.
 
-    The models are saved under ``default_models`` with their importances beside them.
+    The models are saved under ``default_models`` with their importances beside them. Unless both
+    outcomes occur there is nothing to learn, and no rows.
     """
     output_dir = output_folder(spark, output_dir)
-    outcomes = borrower_outcomes(spark, data_dir, inputs.scored_farms(spark, data_dir).farms)
-    training = loan_training_set(outcomes)
+    training = loan_training_set(borrower_outcomes(spark, data_dir, gold_dir))
 
-    def fit_and_save(settings: TreeSettings) -> TreeModel:
+    def learn(settings: TreeSettings) -> list[dict]:
         model = settings.fit(training)
         model.save(spark, f"{output_dir}/default_models/{settings.family}")
-        return model
+        about = {"model_family": settings.family, "train_rows": training.size}
+        shares = enumerate(model.importances().items())
+        return [{**about, "feature": name, "feature_no": no, "importance": share} for no, (name, share) in shares]
 
-    models = map_concurrently(
-        spark, fit_and_save, (DEFAULT_FOREST, DEFAULT_BOOSTED) if training.has_both_classes else ()
-    )
-    rows = [
-        {
-            "model_family": model.settings.family,
-            "feature": name,
-            "feature_no": no,
-            "train_rows": training.size,
-            "importance": share,
-        }
-        for model in models
-        for no, (name, share) in enumerate(model.importances().items())
-    ]
-    schema = "model_family string, feature string, feature_no int, train_rows bigint, importance double"
-    return rank_importances(small_table(spark, rows, schema), "model_family")
+    candidates = (RISK_FOREST, RISK_BOOSTED) if training.has_both_classes else ()
+    rows = [row for learned in map_concurrently(spark, learn, candidates) for row in learned]
+    return rank_importances(small_table(spark, rows, _IMPORTANCES_SCHEMA), "model_family")
 
 
 @job
-def backtest_default_model(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_FOREST) -> DataFrame:
+def backtest_default_model(
+    spark: SparkSession, data_dir: str, gold_dir: str | None = None, settings: TreeSettings = RISK_FOREST
+) -> DataFrame:
     """Rate, for each year, a model trained on earlier years' loans with the farm details known at issue."""
     loans = inputs.finished_loans(spark, data_dir)
-    days = attach_outcomes(farms_at_issue(spark, data_dir, loans), loans, on=["farmer_id", "issued_on"])
-    outcomes = materialize(days.selectExpr("year(issued_on) AS year", *RISK_FEATURES, "loans", "defaults"))
+    known = inputs.farms_at_issue(spark, data_dir, loans, gold_dir)
+    issue_days = attach_outcomes(known, loans, on=["farmer_id", "issued_on"])
+    outcomes = materialize(issue_days.selectExpr("year(issued_on) AS year", *RISK_FEATURES, "loans", "defaults"))
 
     def backtest(year: int) -> dict:
         training = loan_training_set(outcomes.where(f"year < {year}"))
-        model = settings.fit(training)
-        rating = risk_metrics(model.score(outcomes.where(f"year = {year}"), "risk"), "risk").first()
-        return {
-            "test_year": year,
-            "train_rows": training.size,
-            "test_rows": rating.loans,
-            "test_defaults": rating.defaults,
-            **rating.asDict(),
-        }
+        rating = rate_on_loans(settings.fit(training), outcomes.where(f"year = {year}"))
+        return {"test_year": year, "train_rows": training.size, **rating.asDict()}
 
     years = sorted(outcomes.agg(F.collect_set("year")).first()[0])
-    schema = "test_year int, train_rows bigint, test_rows bigint, test_defaults bigint, mean_probability double, r2 double, auc double"
-    return small_table(spark, map_concurrently(spark, backtest, years[1:]), schema)
+    ratings = small_table(spark, map_concurrently(spark, backtest, years[1:]), _BACKTEST_SCHEMA)
+    return ratings.withColumnsRenamed({"loans": "test_rows", "defaults": "test_defaults"})
 
 
 @job
@@ -231,26 +164,20 @@ def fit_score_weights_to_defaults(spark: SparkSession, data_dir: str, penalty: f
     """Suggest score weights from a logistic regression of default on the five scaled measures.
 
     The fit minimizes the mean log loss plus ``penalty`` times the squared coefficients. A measure's
-    weight is its share of all the coefficients that lower the risk.
+    weight is its share of all the coefficients that lower the risk. Unless both outcomes occur,
+    there are no rows.
     """
-    farms = materialize(inputs.current_farms(spark, data_dir))
-    scales = MeasureScales.of(farms)
-    scaled = scales.fill(farms).selectExpr(
-        "farmer_id", *(f"{scales.scaled_sql(name, name)} AS {name}" for name in MEASURES)
-    )
-    schema = "term string, coefficient double, suggested_weight double"
-    training = loan_training_set(materialize(attach_outcomes(scaled, inputs.finished_loans(spark, data_dir))), MEASURES)
-    if not training.has_both_classes:
-        return small_table(spark, [], schema)
-    regression = LogisticRegression(
-        weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=500
-    )
-    model = regression.fit(training.examples)
-    coefficients = dict(zip(MEASURES, model.coefficients.toArray().tolist()))
-    benefits = {name: max(0.0, -coefficient) for name, coefficient in coefficients.items()}
-    total = sum(benefits.values())
-    rows = [{"term": "intercept", "coefficient": model.intercept}] + [
-        {"term": name, "coefficient": coefficient, "suggested_weight": benefits[name] / total if total else None}
-        for name, coefficient in coefficients.items()
-    ]
-    return small_table(spark, rows, schema)
+    measured = MeasuredFarms.of(inputs.current_farms(spark, data_dir))
+    scaled = [f"{measured.scales.scaled_sql(name, name)} AS {name}" for name in MEASURES]
+    farms = measured.filled().selectExpr("farmer_id", *scaled)
+    training = loan_training_set(materialize(attach_outcomes(farms, inputs.finished_loans(spark, data_dir))), MEASURES)
+
+    terms = {}
+    if training.has_both_classes:
+        # Spark ML halves its penalty, and by default applies it to standardized coefficients.
+        regression = LogisticRegression(weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-14)
+        model = regression.setMaxIter(500).fit(training.examples)
+        terms = {"intercept": model.intercept, **dict(zip(MEASURES, model.coefficients.toArray().tolist()))}
+    fitted = small_table(spark, [{"term": term, "coefficient": terms[term]} for term in terms], _WEIGHTS_SCHEMA)
+    benefit = "CASE WHEN term != 'intercept' THEN if(coefficient < 0, -coefficient, 0) END"
+    return fitted.withColumn("suggested_weight", F.expr(f"try_divide({benefit}, sum({benefit}) OVER ())"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farmcredit.catalog import job
 from farmcredit.functions.wording import NO_IMPORTANCES
-from farmcredit.models.runs import RUN_TABLE, RunTable, best_runs, fold_entries, summarize_runs
+from farmcredit.models.runs import RunTable, best_runs, fold_entries, summarize_runs
 from farmcredit.operators.importances import forest_importances, summarize_importances
 from farmcredit.sources.deliveries import split_by_time
 from farmcredit.sources.raw import read_raw
@@ -19,7 +19,7 @@ def log_experiment_runs(
 
     The table keeps all parameters and metrics; the headline ones are returned.
     """
-    runs = RunTable(spark, f"{output_folder(spark, output_dir)}/{RUN_TABLE}")
+    runs = RunTable(spark, output_folder(spark, output_dir))
     for entries in split_by_time(read_raw(spark, data_dir, "experiment_runs"), "logged_at", instalments):
         runs.merge(entries)
     return summarize_runs(runs.read())

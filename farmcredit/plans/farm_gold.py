@@ -1,9 +1,9 @@
 """The gold layer: every farm's credit score, and audits of that score."""
 
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farmcredit.catalog import job
@@ -11,139 +11,83 @@ from farmcredit.domain import EXCELLENT_SCORE, FARM_SCORE, LENDING_SCORE, MEASUR
 from farmcredit.functions.literals import double_sql
 from farmcredit.functions.parsing import is_before, normalize_crop
 from farmcredit.operators.joins import hot_keys, salted_join
-from farmcredit.operators.scoring import (
-    MID_RANK,
-    RANKING_SCHEMA,
-    MeasureScales,
-    Population,
-    ScoreDesign,
-    ScoredFarms,
-    count_reached,
-    landmarks,
-    rank_farms,
-    rank_raw_scores,
-    score_steps,
-)
+from farmcredit.operators.ordering import count_reached
+from farmcredit.operators.population import MID_RANK, landmarks, rank_raw_scores, score_farms, score_steps
+from farmcredit.operators.scoring import STANDARD_DESIGN, MeasuredFarms, ScoreDesign
 from farmcredit.plans import inputs
-from farmcredit.plans.farm_silver import SILVER_TABLE, build_farm_silver
+from farmcredit.plans.layers import gold_from_silver, publish_silver
 from farmcredit.session import map_concurrently
 from farmcredit.sources.raw import read_raw
-from farmcredit.sources.tables import Table, Version, read_versions, write_version
-from farmcredit.sources.workspace import materialize, output_folder
-
-GOLD_TABLE = "farmers_scored_gold"
+from farmcredit.sources.workspace import output_folder
 
 # An estimated percentile is off by at most half a grid step plus the sketch's error: 0.001 in all.
 _GRID_POINTS = 1000
-_SKETCH_ACCURACY = 2000
-
-
-@dataclass(frozen=True)
-class PublishedGold(ScoredFarms):
-    """One stored version of the gold table, with the ranking of its raw scores."""
-
-    ranking: DataFrame
-    path: str
-
-
-def _ranking_path(gold: Version) -> str:
-    """The leading underscore hides the ranking from readers of the gold rows beside it."""
-    return f"{gold.path}/_ranking/rows"
-
-
-def _stored_ranking(gold: Version) -> DataFrame:
-    return gold.spark.read.schema(RANKING_SCHEMA).parquet(_ranking_path(gold))
-
-
-def publish_gold(
-    filled: DataFrame, scales: MeasureScales, output_dir: str, design: ScoreDesign, row_id: str
-) -> DataFrame:
-    """Score filled farms and commit the rows, their ranking and the frozen population as one version."""
-    version = Table(filled.sparkSession, f"{output_dir}/{GOLD_TABLE}").draft()
-    rank_farms(filled, scales, design).write.parquet(_ranking_path(version))
-    ranking = _stored_ranking(version)
-    population = Population.of(ranking, scales, design)
-    gold = population.with_percentile(population.score(filled), ranking, row_id).drop("raw_ticks")
-    return write_version(version, gold, {"population": population.to_notes()})
-
-
-def gold_from_silver(spark: SparkSession, output_dir: str, design: ScoreDesign, row_id: str = "farmer_id") -> DataFrame:
-    """Publish gold from the silver table stored in the same folder."""
-    silver = Table(spark, f"{output_dir}/{SILVER_TABLE}").current()
-    return publish_gold(read_versions(silver), MeasureScales(**silver.notes()["scales"]), output_dir, design, row_id)
-
-
-def read_gold(spark: SparkSession, gold_dir: str) -> PublishedGold:
-    """The gold table last published in ``gold_dir``, with the population it was scored against."""
-    version = Table(spark, f"{gold_dir}/{GOLD_TABLE}").current()
-    population = Population.from_notes(version.notes()["population"])
-    return PublishedGold(read_versions(version), population, _stored_ranking(version), version.path)
+_SKETCH_ERROR = 0.0005
 
 
 @job
 def build_farm_gold(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: ScoreDesign = ScoreDesign()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: ScoreDesign = STANDARD_DESIGN
 ) -> DataFrame:
     """Give every farmer a credit score from 300 to 900, by their rank in weighted farm measures.
 
     Replaces the tables ``farms_silver`` and ``farmers_scored_gold``.
     """
     output_dir = output_folder(spark, output_dir)
-    build_farm_silver(spark, data_dir, output_dir)
-    return gold_from_silver(spark, output_dir, design).select(
-        "farmer_id", "district_id", "raw_score", "percentile", FARM_SCORE
-    )
+    publish_silver(inputs.current_farms(spark, data_dir), output_dir)
+    gold = gold_from_silver(spark, output_dir, design)
+    return gold.select("farmer_id", "district_id", "raw_score", "percentile", FARM_SCORE)
 
 
 @job
-def approx_farm_scores(spark: SparkSession, data_dir: str, design: ScoreDesign = ScoreDesign()) -> DataFrame:
+def approx_farm_scores(spark: SparkSession, data_dir: str, design: ScoreDesign = STANDARD_DESIGN) -> DataFrame:
     """Score all farms from a quantile sketch, which spares the shuffles of an exact ranking."""
-    farms = materialize(inputs.current_farms(spark, data_dir))
-    scales = MeasureScales.of(farms)
-    raw = scales.fill(farms).select("farmer_id", scales.raw_ticks(design.weights).alias("raw_ticks"))
+    farms = MeasuredFarms.of(inputs.current_farms(spark, data_dir)).weighed(design)
     shares = (np.arange(_GRID_POINTS) + 0.5) / _GRID_POINTS
-    grid = raw.approxQuantile("raw_ticks", shares.tolist(), 1 / _SKETCH_ACCURACY) or [0]
+    grid = farms.approxQuantile("raw_ticks", shares.tolist(), _SKETCH_ERROR) or [0]
     # A grid point counts half at its own raw score and in full above it, which gives ties their mid-rank.
-    halves = count_reached(raw, sorted(grid + [point + 1 for point in grid]), {"halves": "raw_ticks"})
-    placed = halves.selectExpr(
-        "farmer_id", f"raw_ticks / {TICKS} AS raw_score", f"halves / {2 * _GRID_POINTS} AS percentile"
+    half_steps = sorted(grid + [point + 1 for point in grid])
+    placed = count_reached(farms, half_steps, {"halves": "raw_ticks"}).selectExpr(
+        "farmer_id", f"raw_ticks / {TICKS} AS raw_score", f"halves / {len(half_steps)} AS percentile"
     )
     return count_reached(placed, design.cut_points(), {FARM_SCORE: "percentile"}, MIN_SCORE)
 
 
 @job
-def farm_score_components(spark: SparkSession, data_dir: str, design: ScoreDesign = ScoreDesign()) -> DataFrame:
+def farm_score_components(spark: SparkSession, data_dir: str, design: ScoreDesign = STANDARD_DESIGN) -> DataFrame:
     """Break each farm's raw score down by measure: scaled value, contribution and remaining room."""
-    farms = materialize(inputs.current_farms(spark, data_dir))
-    scales = MeasureScales.of(farms)
-    parts = []
-    for name, weight in design.weights.items():
-        value = f"coalesce({name}, {double_sql(scales.fill_values[name])})"
-        parts.append(f"'{name}', {value}, {name} IS NULL, {scales.scaled_sql(name, value)}, {double_sql(weight)}")
-    stacked = f"stack({len(parts)}, {', '.join(parts)}) AS (measure_name, measure_value, was_filled, scaled, weight)"
-    return farms.selectExpr("farmer_id", stacked).selectExpr(
+    measured = MeasuredFarms.of(inputs.current_farms(spark, data_dir))
+
+    def component(name: str, weight: float) -> Column:
+        value = f"coalesce({name}, {double_sql(measured.scales.fill_values[name])})"
+        return F.expr(
+            f"""struct('{name}' AS measure_name, {value} AS measure_value, {name} IS NULL AS was_filled,
+                       {measured.scales.scaled_sql(name, value)} AS scaled, {double_sql(weight)} AS weight)"""
+        )
+
+    components = F.array(*(component(name, weight) for name, weight in design.weights.items()))
+    return measured.unfilled.select("farmer_id", F.inline(components)).selectExpr(
         "* EXCEPT (weight)", "weight * scaled AS contribution", "weight * (1 - scaled) AS headroom"
     )
 
 
 @job
-def farm_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def farm_score_distribution(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Describe the scores of all farms and of each district, to audit them against their design."""
-    farms = inputs.scored_farms(spark, data_dir).farms
+    farms = inputs.scored_farms(spark, data_dir, gold_dir).farms
     # An area has at most 601 different scores, so its exact median needs only their counts.
     counts = farms.groupBy("district_id", F.col(FARM_SCORE).alias("score")).agg(
         F.expr("count(*) AS size"), F.expr("count_if(filled_count > 0) AS filled")
     )
     areas = counts.withColumn("area", F.expr("explode(array(coalesce(string(district_id), 'unknown'), 'all'))"))
+    mean, mean_square = "sum(score * size) / sum(size)", "sum(score * score * size) / sum(size)"
     return areas.groupBy("area").agg(
         F.expr("sum(size) AS farms"),
         F.expr("min(score) AS min_score"),
         F.expr("max(score) AS max_score"),
-        F.expr("sum(score * size) / sum(size) AS mean_score"),
+        F.expr(f"{mean} AS mean_score"),
         F.expr("percentile(score, 0.5, size) AS median_score"),
-        F.expr(
-            "sqrt(greatest(sum(score * score * size) / sum(size) - pow(sum(score * size) / sum(size), 2), 0)) AS score_spread"
-        ),
+        F.expr(f"sqrt(greatest({mean_square} - pow({mean}, 2), 0)) AS score_spread"),
         F.expr(f"sum(if(score < {LENDING_SCORE}, size, 0)) AS below_650"),
         F.expr(f"sum(if(score > {EXCELLENT_SCORE}, size, 0)) AS above_750"),
         F.expr("sum(filled) AS filled_farms"),
@@ -153,35 +97,38 @@ def farm_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def farm_score_shift(spark: SparkSession, data_dir: str, old_build_before: str = "2025-01-01") -> DataFrame:
     """Compare each score with that from the reports received before a date, and name the cause of the change."""
-    reports, conditions = read_raw(spark, data_dir, "farm_reports"), inputs.district_conditions(spark, data_dir)
-    old, new = map_concurrently(
-        spark,
-        lambda known: inputs.score_unfilled(inputs.unfilled_farms(known, conditions)).farms,
-        [reports.where(is_before("received_at", old_build_before)), reports],
-    )
-    both = new.selectExpr("farmer_id", "report_id", f"{FARM_SCORE} AS new_score").join(
-        old.selectExpr("farmer_id", "report_id AS old_report_id", f"{FARM_SCORE} AS old_score"), "farmer_id", "left"
-    )
-    cause = """CASE WHEN old_report_id IS NULL THEN 'new_farm'
-                    WHEN old_report_id != report_id THEN 'own_report'
+    reports = read_raw(spark, data_dir, "farm_reports")
+    builds = {"old": reports.where(is_before("received_at", old_build_before)), "new": reports}
+
+    def score(build: str) -> DataFrame:
+        farms = score_farms(inputs.unfilled_farms(builds[build], inputs.district_conditions(spark, data_dir))).farms
+        return farms.selectExpr("farmer_id", f"report_id AS {build}_report", f"{FARM_SCORE} AS {build}_score")
+
+    old, new = map_concurrently(spark, score, builds)
+    cause = """CASE WHEN old_report IS NULL THEN 'new_farm'
+                    WHEN old_report != new_report THEN 'own_report'
                     WHEN old_score != new_score THEN 'population'
-                    ELSE 'unchanged' END AS cause"""
-    return both.selectExpr("farmer_id", "old_score", "new_score", "new_score - old_score AS score_shift", cause)
+                    ELSE 'unchanged' END"""
+    return new.join(old, "farmer_id", "left").selectExpr(
+        "farmer_id", "old_score", "new_score", "new_score - old_score AS score_shift", f"{cause} AS cause"
+    )
 
 
 @job
-def score_weight_sensitivity(spark: SparkSession, data_dir: str, design: ScoreDesign = ScoreDesign()) -> DataFrame:
+def score_weight_sensitivity(spark: SparkSession, data_dir: str, design: ScoreDesign = STANDARD_DESIGN) -> DataFrame:
     """Show how far scores move when one measure's weight is set to 0. All variants share one ranking job."""
-    farms = materialize(inputs.current_farms(spark, data_dir))
-    scales = MeasureScales.of(farms)
+    measured = MeasuredFarms.of(inputs.current_farms(spark, data_dir))
     variants = {"ordinary": design.weights} | {name: design.weights | {name: 0.0} for name in MEASURES}
-    scores = scales.fill(farms).select(*(scales.raw_ticks(weights).alias(name) for name, weights in variants.items()))
-    ranking = rank_raw_scores(scores.unpivot([], list(variants), "variant", "raw_ticks"), ["variant"])
-    marks = landmarks(ranking, design).collect()
+    raw_scores = [measured.scales.raw_ticks(weights).alias(name) for name, weights in variants.items()]
+    farms = measured.filled().select(*raw_scores)
+
+    marks = landmarks(rank_raw_scores(farms.unpivot([], list(variants), "variant", "raw_ticks"), ["variant"]), design)
     for name in variants:
         steps = score_steps([mark for mark in marks if mark.variant == name], design)
-        scores = count_reached(scores, steps, {name: name}, MIN_SCORE)
-    return scores.unpivot("ordinary", list(MEASURES), "measure_name", "score").groupBy("measure_name").agg(
+        farms = count_reached(farms, steps, {name: name}, MIN_SCORE)
+
+    rescored = farms.unpivot("ordinary", list(MEASURES), "measure_name", "score")
+    return rescored.groupBy("measure_name").agg(
         F.expr("count(*) AS farms"),
         F.expr("count_if(score != ordinary) AS changed_farms"),
         F.expr("avg(abs(score - ordinary)) AS mean_abs_shift"),
@@ -192,22 +139,18 @@ def score_weight_sensitivity(spark: SparkSession, data_dir: str, design: ScoreDe
 
 
 @job
-def district_peer_percentile(spark: SparkSession, data_dir: str, design: ScoreDesign = ScoreDesign()) -> DataFrame:
+def district_peer_percentile(spark: SparkSession, data_dir: str, design: ScoreDesign = STANDARD_DESIGN) -> DataFrame:
     """Rank each farm among those of its district and crop, so that local rain and soil don't mask good farming."""
-    farms = materialize(inputs.current_farms(spark, data_dir, "crop").withColumn("crop", normalize_crop("crop")))
-    scales = MeasureScales.of(farms)
-    raw = scales.fill(farms).withColumn("raw_ticks", scales.raw_ticks(design.weights))
-    crowded = hot_keys(raw, "raw_ticks")
-    among_all = rank_raw_scores(raw).selectExpr("raw_ticks", f"{MID_RANK} AS percentile")
-    among_peers = rank_raw_scores(raw, ["district_id", "crop"]).selectExpr(
+    with_crop = inputs.current_farms(spark, data_dir, "crop").withColumn("crop", normalize_crop("crop"))
+    farms = MeasuredFarms.of(with_crop).weighed(design)
+    among_all = rank_raw_scores(farms).selectExpr("raw_ticks", f"{MID_RANK} AS percentile")
+    among_peers = rank_raw_scores(farms, ["district_id", "crop"]).selectExpr(
         "raw_ticks",
         "struct(district_id, crop) AS peer_group",
         "farms_total AS peers",
         "farms_total - farms_below - farms + 1 AS peer_rank",
         f"{MID_RANK} AS peer_percentile",
     )
-    same_group = F.expr("struct(district_id, crop) = peer_group")
-    placed = salted_join(raw, among_peers, "raw_ticks", hot=crowded, row_id="farmer_id", where=same_group)
-    return salted_join(placed, among_all, "raw_ticks", hot=crowded, row_id="farmer_id").select(
-        "farmer_id", "district_id", "crop", "peers", "peer_rank", "peer_percentile", "percentile"
-    )
+    attach = partial(salted_join, key="raw_ticks", hot=hot_keys(farms, "raw_ticks"), row_id="farmer_id")
+    placed = attach(attach(farms, among_all), among_peers, where=F.expr("struct(district_id, crop) = peer_group"))
+    return placed.select("farmer_id", "district_id", "crop", "peers", "peer_rank", "peer_percentile", "percentile")

@@ -1,12 +1,10 @@
 """The silver layer: cleaning farm reports, and reporting on their quality."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from farmcredit.catalog import job
 from farmcredit.domain import MEASURES, REPORTED_MEASURES
@@ -15,17 +13,14 @@ from farmcredit.operators.changes import as_first_load, latest_with_change_kind
 from farmcredit.operators.farms import REPORT_ORDER, current_reports, parse_reports
 from farmcredit.operators.keyed import drop_copies, latest_per_key
 from farmcredit.operators.missing import DROP, MEAN, MEDIAN, handle_missing
-from farmcredit.operators.scoring import MeasureScales
 from farmcredit.plans import inputs
+from farmcredit.plans.layers import publish_silver
 from farmcredit.sources.deliveries import split_at
 from farmcredit.sources.raw import read_raw
-from farmcredit.sources.tables import KeyedTable, Table
+from farmcredit.sources.tables import KeyedTable
 from farmcredit.sources.workspace import materialize, output_folder
 
-SILVER_TABLE = "farms_silver"
-MEASURES_SCHEMA = ", ".join(f"{name} double" for name in MEASURES) + ", filled_count int"
-SILVER_SCHEMA = f"farmer_id bigint, report_id bigint, district_id bigint, {MEASURES_SCHEMA}"
-
+DELIVERY_CUT_OFFS = ("2025-01-01", "2025-07-01")
 DEFAULT_STRATEGIES = {
     "crop_yield_kg_ha": DROP,
     "farm_size_ha": MEAN,
@@ -36,14 +31,6 @@ DEFAULT_STRATEGIES = {
 _QUANTILE_ACCURACY = 2000
 
 
-def publish_silver(farms: DataFrame, output_dir: str, schema: str = SILVER_SCHEMA) -> DataFrame:
-    """Fill typed farms' gaps with medians and store them as silver, with the fill values and bounds."""
-    farms = materialize(farms)
-    scales = MeasureScales.of(farms)
-    silver = scales.fill(farms).to(StructType.fromDDL(schema))
-    return Table(farms.sparkSession, f"{output_dir}/{SILVER_TABLE}").replace(silver, {"scales": asdict(scales)})
-
-
 @job
 def build_farm_silver(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the reports into one typed row per farmer, with district conditions and no missing measure.
@@ -65,13 +52,12 @@ def fill_missing_by_strategy(
 @job
 def approx_fill_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each measure's median and outer percentiles in a single pass, and count its gaps."""
-    summaries = inputs.current_farms(spark, data_dir).selectExpr(
-        *(
-            f"""struct(count({name}) AS present, count_if({name} IS NULL) AS missing,
-                       percentile_approx({name}, array(0.01, 0.5, 0.99), {_QUANTILE_ACCURACY}) AS quantiles) AS {name}"""
-            for name in MEASURES
-        )
-    )
+
+    def summary(name: str) -> str:
+        quantiles = f"percentile_approx({name}, array(0.01, 0.5, 0.99), {_QUANTILE_ACCURACY})"
+        return f"struct(count({name}) AS present, count_if({name} IS NULL) AS missing, {quantiles} AS quantiles)"
+
+    summaries = inputs.current_farms(spark, data_dir).selectExpr(*(f"{summary(name)} AS {name}" for name in MEASURES))
     return summaries.unpivot([], list(MEASURES), "measure_name", "summary").selectExpr(
         "measure_name",
         "summary.present AS present_count",
@@ -104,9 +90,7 @@ def farm_input_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def merge_farm_updates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cut_offs: Sequence[str] = (
-        "2025-01-01", "2025-07-01"
-    )
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cut_offs: Sequence[str] = DELIVERY_CUT_OFFS
 ) -> DataFrame:
     """Keep each farmer's current report in the table ``current_farms``, one delivery at a time.
 
@@ -121,22 +105,20 @@ def merge_farm_updates(
         table.merge(as_first_load(parse_reports(current_reports(first)), "report_id"))
     for delivery in later:
         table.merge(parse_reports(delivery))
-    return table.read().select(
-        "farmer_id", "report_id", "district_id", "reported_at", *REPORTED_MEASURES, "change_kind"
-    )
+    stored = table.read()
+    return stored.select("farmer_id", "report_id", "district_id", "reported_at", *REPORTED_MEASURES, "change_kind")
 
 
 @job
 def farm_yield_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each farmer's yearly yields as credit features: level, worst year, spread and trend."""
-    reports = read_raw(spark, data_dir, "farm_reports").select(
-        "farmer_id", *REPORT_ORDER, F.year("reported_at").alias("year"), parse_measure("crop_yield_kg_ha").alias(
-            "harvest"
-        )
-    )
-    yearly = latest_per_key(
-        reports.where("farmer_id IS NOT NULL AND harvest IS NOT NULL"), ["farmer_id", "year"], REPORT_ORDER
+    harvests = (
+        read_raw(spark, data_dir, "farm_reports")
+        .withColumns({"year": F.year("reported_at"), "harvest": parse_measure("crop_yield_kg_ha")})
+        .where("farmer_id IS NOT NULL AND harvest IS NOT NULL")
+        .select("farmer_id", "year", *REPORT_ORDER, "harvest")
     )
+    yearly = latest_per_key(harvests, ["farmer_id", "year"], REPORT_ORDER)
     return yearly.groupBy("farmer_id").agg(
         F.expr("int(count(*)) AS years_reported"),
         F.expr("max(year) AS last_year"),

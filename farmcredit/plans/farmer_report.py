@@ -6,7 +6,8 @@ from farmcredit.catalog import job
 from farmcredit.domain import FARM_SCORE, LENDING_SCORE, RISK_MODEL
 from farmcredit.operators.actions import ADVISED_ACTIONS, greedy_plan, rank_actions, with_advice
 from farmcredit.plans import inputs
-from farmcredit.plans.farm_gold import build_farm_gold, read_gold
+from farmcredit.plans.farm_gold import build_farm_gold
+from farmcredit.plans.layers import read_gold
 from farmcredit.sources.tables import Table
 from farmcredit.sources.workspace import output_folder
 
@@ -14,17 +15,21 @@ REPORT_TABLE = "farmer_report"
 
 
 @job
-def rank_farm_actions(spark: SparkSession, data_dir: str, top: int = ADVISED_ACTIONS) -> DataFrame:
+def rank_farm_actions(
+    spark: SparkSession, data_dir: str, gold_dir: str | None = None, top: int = ADVISED_ACTIONS
+) -> DataFrame:
     """Find the single changes that would raise each farmer's score the most."""
-    gold = inputs.scored_farms(spark, data_dir)
+    gold = inputs.scored_farms(spark, data_dir, gold_dir)
     ranked = rank_actions(gold.farms, gold.population, inputs.farm_actions(spark, data_dir), top)
     return ranked.select("farmer_id", "action_rank", "action_id", "new_score", "score_gain")
 
 
 @job
-def plan_steps_to_target_score(spark: SparkSession, data_dir: str, target: int = LENDING_SCORE) -> DataFrame:
+def plan_steps_to_target_score(
+    spark: SparkSession, data_dir: str, gold_dir: str | None = None, target: int = LENDING_SCORE
+) -> DataFrame:
     """Give each farmer below ``target`` a sequence of changes that leads to it, or as near as possible."""
-    gold = inputs.scored_farms(spark, data_dir)
+    gold = inputs.scored_farms(spark, data_dir, gold_dir)
     plan = greedy_plan(gold.population, inputs.farm_actions(spark, data_dir), target)
     planned = gold.farms.where(f"{FARM_SCORE} < {target}").withColumn("plan", plan)
     return planned.selectExpr(

@@ -8,10 +8,11 @@ from farmcredit.models.forest import StoredForest
 from farmcredit.operators.actions import FarmAction, collect_actions
 from farmcredit.operators.assessment import decide, score_forms
 from farmcredit.operators.farms import REPORT_ORDER, attach_conditions, current_reports, parse_conditions, parse_reports
+from farmcredit.operators.joins import latest_known
 from farmcredit.operators.keyed import drop_copies
-from farmcredit.operators.scoring import MeasureScales, ScoreDesign, ScoredFarms, score_population
+from farmcredit.operators.population import ScoredFarms, score_farms
+from farmcredit.plans.layers import read_gold
 from farmcredit.sources.raw import raw_path, read_raw
-from farmcredit.sources.workspace import materialize
 
 REPORT_COLUMNS = ("farmer_id", *REPORT_ORDER, "district_id", *REPORTED_MEASURES)
 
@@ -73,18 +74,23 @@ def unfilled_farms(reports: DataFrame, conditions: DataFrame, *extra_columns: st
 
 def current_farms(spark: SparkSession, data_dir: str, *extra_columns: str) -> DataFrame:
     """``unfilled_farms`` from all raw reports."""
-    return unfilled_farms(
-        read_raw(spark, data_dir, "farm_reports"), district_conditions(spark, data_dir), *extra_columns
-    )
+    reports = read_raw(spark, data_dir, "farm_reports")
+    return unfilled_farms(reports, district_conditions(spark, data_dir), *extra_columns)
 
 
-def score_unfilled(farms: DataFrame) -> ScoredFarms:
-    """Fill, rank and score farms as the gold job does, without publishing anything."""
-    farms = materialize(farms)
-    scales = MeasureScales.of(farms)
-    return score_population(scales.fill(farms), scales, ScoreDesign())
+def scored_farms(spark: SparkSession, data_dir: str, gold_dir: str | None) -> ScoredFarms:
+    """All farms with their scores: as published in ``gold_dir``, or else worked out from the raw reports."""
+    return read_gold(spark, gold_dir) if gold_dir else score_farms(current_farms(spark, data_dir))
 
 
-def scored_farms(spark: SparkSession, data_dir: str) -> ScoredFarms:
-    """All current farms with their filled measures and scores."""
-    return score_unfilled(current_farms(spark, data_dir))
+def farms_at_issue(spark: SparkSession, data_dir: str, loans: DataFrame, gold_dir: str | None) -> DataFrame:
+    """Per farmer and ``issued_on`` of ``loans``, the report known when that day began, filled and scored.
+
+    Scores are taken against today's population.
+    """
+    population = scored_farms(spark, data_dir, gold_dir).population
+    reports = read_raw(spark, data_dir, "farm_reports")
+    history = reports.selectExpr(*REPORT_COLUMNS, "date(received_at) + 1 AS issued_on")
+    known = parse_reports(latest_known(loans, history, "farmer_id", "issued_on", REPORT_ORDER))
+    farms = attach_conditions(known, district_conditions(spark, data_dir), "report_id")
+    return population.score(population.fill(farms))

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farmcredit.catalog import job
-from farmcredit.domain import APPLICATION_FEATURES, ASSET_FIELDS
+from farmcredit.domain import APPLICATION_FEATURES, CATEGORY_FIELDS
 from farmcredit.functions import form
 from farmcredit.functions.formatting import format_money, format_ratio
 from farmcredit.operators.keyed import drop_copies
 from farmcredit.operators.payloads import parse_payloads
+from farmcredit.plans import inputs
 from farmcredit.session import map_concurrently
 from farmcredit.sources.raw import read_raw
 from farmcredit.sources.tables import Table
@@ -33,11 +34,11 @@ def validate_applications(spark: SparkSession, data_dir: str, output_dir: str |
     received = read_raw(spark, data_dir, "loan_applications")
     failing = received.withColumn("violations", form.violations()).where("violations != ''")
     tables = {"applications_valid": received.where(form.passes_checks()), "applications_quarantine": failing}
-    valid, quarantine = map_concurrently(
-        spark, lambda name: Table(spark, f"{output_dir}/{name}").replace(
-            drop_copies(tables[name], "application_id")
-        ), tables
-    )
+
+    def store(name: str) -> DataFrame:
+        return Table(spark, f"{output_dir}/{name}").replace(drop_copies(tables[name], "application_id"))
+
+    valid, quarantine = map_concurrently(spark, store, tables)
     return valid.selectExpr("application_id", "true AS is_valid", "'' AS violations").union(
         quarantine.selectExpr("application_id", "false AS is_valid", "violations")
     )
@@ -55,9 +56,7 @@ def encode_application_features(spark: SparkSession, data_dir: str) -> DataFrame
 @job
 def application_key_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each application its loan-to-income ratio and total assets, with their display text."""
-    amounts = read_raw(spark, data_dir, "loan_applications").select(
-        "application_id", "income_annum", "loan_amount", *ASSET_FIELDS
-    )
+    amounts = inputs.received_applications(spark, data_dir).drop(*CATEGORY_FIELDS)
     figures = {"loan_to_income": form.loan_to_income(), "total_assets": form.total_assets()}
     return drop_copies(amounts.withColumns(figures), "application_id").select(
         "application_id",

@@ -1,12 +1,13 @@
 """The lender's view: whom to approach, what the open book risks, and how past lending holds up."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farmcredit.catalog import job
 from farmcredit.domain import FARM_SCORE, LENDING_SCORE, RISK_MODEL
-from farmcredit.operators.farms import REPORT_ORDER, attach_conditions, parse_reports
-from farmcredit.operators.joins import hot_keys, latest_known, salted_join
+from farmcredit.operators.joins import hot_keys, salted_join
 from farmcredit.operators.keyed import drop_copies, top_per_key
 from farmcredit.plans import inputs
 from farmcredit.sources.raw import read_raw
@@ -16,29 +17,16 @@ DROUGHT_MEASURES = ("rainfall_mm", "crop_yield_kg_ha")
 
 
 def _borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw(spark, data_dir, "loan_history").select("farmer_id").distinct()
-
-
-def farms_at_issue(spark: SparkSession, data_dir: str, loans: DataFrame) -> DataFrame:
-    """Per farmer and ``issued_on`` of ``loans``, the report known when that day began, filled and scored.
-
-    Scores are taken against today's population.
-    """
-    population = inputs.scored_farms(spark, data_dir).population
-    history = read_raw(spark, data_dir, "farm_reports").selectExpr(
-        *inputs.REPORT_COLUMNS, "date(received_at) + 1 AS issued_on"
-    )
-    known = parse_reports(latest_known(loans, history, "farmer_id", "issued_on", REPORT_ORDER))
-    with_conditions = attach_conditions(known, inputs.district_conditions(spark, data_dir), "report_id")
-    return population.score(population.scales.fill(with_conditions))
+    """Everyone who ever had a loan, once."""
+    return read_raw(spark, data_dir, "loan_history").select("farmer_id").distinct().withColumn("borrowed", F.lit(True))
 
 
 @job
-def score_at_loan_issue(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_at_loan_issue(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Give every loan the score and default risk that the farm details known on its issue day imply."""
     forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)
     loans = read_raw(spark, data_dir, "loan_history").select("loan_id", "farmer_id", "issued_on")
-    known = farms_at_issue(spark, data_dir, loans).select(
+    known = inputs.farms_at_issue(spark, data_dir, loans, gold_dir).select(
         "farmer_id",
         F.expr("issued_on AS known_on"),
         "report_id",
@@ -58,11 +46,11 @@ def score_at_loan_issue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def thin_file_coverage_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+def thin_file_coverage_by_district(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Count per district the farmers who never had a loan, and those whom the farm score makes creditworthy."""
-    farms = inputs.scored_farms(spark, data_dir).farms
-    marked = farms.join(_borrowers(spark, data_dir).withColumn("borrowed", F.lit(True)), "farmer_id", "left")
-    districts = marked.withColumn("thin", F.isnull("borrowed")).groupBy("district_id").agg(
+    farms = inputs.scored_farms(spark, data_dir, gold_dir).farms
+    marked = farms.join(_borrowers(spark, data_dir), "farmer_id", "left").withColumn("thin", F.isnull("borrowed"))
+    districts = marked.groupBy("district_id").agg(
         F.expr("count(*) AS farms"),
         F.expr("count_if(thin) AS thin_farms"),
         F.expr(f"count_if(thin AND {FARM_SCORE} >= {LENDING_SCORE}) AS thin_eligible"),
@@ -74,36 +62,38 @@ def thin_file_coverage_by_district(spark: SparkSession, data_dir: str) -> DataFr
 
 
 @job
-def shortlist_thin_file_farms(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def shortlist_thin_file_farms(
+    spark: SparkSession, data_dir: str, gold_dir: str | None = None, top: int = 10
+) -> DataFrame:
     """List each district's safest creditworthy farmers who never had a loan, for lenders to approach."""
     forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)
-    eligible = inputs.scored_farms(spark, data_dir).farms.where(
-        f"district_id IS NOT NULL AND {FARM_SCORE} >= {LENDING_SCORE}"
-    )
-    candidates = eligible.join(_borrowers(spark, data_dir), "farmer_id", "left_anti").withColumn(
-        "default_probability", forest.probability()
+    farms = inputs.scored_farms(spark, data_dir, gold_dir).farms
+    candidates = (
+        farms.where(f"district_id IS NOT NULL AND {FARM_SCORE} >= {LENDING_SCORE}")
+        .join(_borrowers(spark, data_dir), "farmer_id", "left_anti")
+        .withColumn("default_probability", forest.probability())
     )
     safest_first = ["default_probability", F.desc(FARM_SCORE), "farmer_id"]
-    return top_per_key(candidates, ["district_id"], safest_first, top, "shortlist_rank").select(
-        "district_id", "shortlist_rank", "farmer_id", FARM_SCORE, "default_probability"
-    )
+    shortlist = top_per_key(candidates, ["district_id"], safest_first, top, "shortlist_rank")
+    return shortlist.select("district_id", "shortlist_rank", "farmer_id", FARM_SCORE, "default_probability")
 
 
 @job
-def open_loan_risk_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_loan_risk_by_district(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Apply default probabilities to the open loans, giving the principal at risk in each district.
 
     Loans whose borrower has no scored farm are reported under the null district.
     """
     forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)
-    open_loans = drop_copies(
-        read_raw(spark, data_dir, "loan_history").where("defaulted IS NULL AND principal > 0"), "loan_id"
-    )
-    exposure = open_loans.groupBy("farmer_id").agg(F.expr("count(*) AS loans"), F.expr("sum(principal) AS principal"))
-    rated = exposure.join(inputs.scored_farms(spark, data_dir).farms, "farmer_id", "left").withColumn(
-        "risk", F.when(F.isnotnull(FARM_SCORE), forest.probability())
+    open_loans = read_raw(spark, data_dir, "loan_history").where("defaulted IS NULL AND principal > 0")
+    borrowers = (
+        drop_copies(open_loans, "loan_id")
+        .groupBy("farmer_id")
+        .agg(F.expr("count(*) AS loans"), F.expr("sum(principal) AS principal"))
+        .join(inputs.scored_farms(spark, data_dir, gold_dir).farms, "farmer_id", "left")
+        .withColumn("risk", F.when(F.isnotnull(FARM_SCORE), forest.probability()))
     )
-    return rated.groupBy("district_id").agg(
+    return borrowers.groupBy("district_id").agg(
         F.expr("sum(loans) AS open_loans"),
         F.expr("sum(principal) AS open_principal"),
         F.expr("sum(if(risk IS NULL, loans, 0)) AS unscored_loans"),
@@ -114,11 +104,13 @@ def open_loan_risk_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def drought_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def drought_stress_test(
+    spark: SparkSession, data_dir: str, gold_dir: str | None = None, cuts_percent: Sequence[int] = DROUGHT_CUTS_PERCENT
+) -> DataFrame:
     """Rescore every farm with less rain and yield against today's population, and total by district."""
     forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)
-    gold = inputs.scored_farms(spark, data_dir)
-    scenarios = gold.farms.withColumn("cut_percent", F.explode(F.lit(list(DROUGHT_CUTS_PERCENT))))
+    gold = inputs.scored_farms(spark, data_dir, gold_dir)
+    scenarios = gold.farms.withColumn("cut_percent", F.explode(F.lit(list(cuts_percent))))
     parched = scenarios.withColumns({name: F.expr(f"{name} * (1 - cut_percent / 100)") for name in DROUGHT_MEASURES})
     rated = gold.population.score(parched).withColumn("risk", forest.probability())
     return rated.groupBy("cut_percent", "district_id").agg(

@@ -11,8 +11,7 @@ from farmcredit.operators.bronze import BRONZE_COLUMNS, load_bronze
 from farmcredit.operators.farms import attach_conditions, parse_reports
 from farmcredit.operators.scoring import ScoreDesign
 from farmcredit.plans import inputs
-from farmcredit.plans.farm_gold import gold_from_silver
-from farmcredit.plans.farm_silver import MEASURES_SCHEMA, publish_silver
+from farmcredit.plans.layers import MEASURES_SCHEMA, gold_from_silver, publish_silver
 from farmcredit.sources.landing import land_uploads, read_lines
 from farmcredit.sources.raw import read_raw
 from farmcredit.sources.tables import Table
@@ -82,8 +81,7 @@ def score_csv_to_gold(
         .withColumns({name: parse_id(name) for name in ("farmer_id", "district_id")})
         .select("file_name", "line_id", "farmer_id", "district_id", *REPORTED_MEASURES)
     )
-    publish_silver(
-        attach_conditions(records, inputs.district_conditions(spark, data_dir), "line_id"), output_dir, RECORDS_SCHEMA
-    )
+    farms = attach_conditions(records, inputs.district_conditions(spark, data_dir), "line_id")
+    publish_silver(farms, output_dir, RECORDS_SCHEMA)
     gold = gold_from_silver(spark, output_dir, design, row_id="line_id")
     return gold.select("file_name", "farmer_id", "district_id", *MEASURES, FARM_SCORE)

@@ -28,21 +28,23 @@ def district_conditions_from_readings(spark: SparkSession, data_dir: str, output
 
 
 @job
-def score_farms_on_measured_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_farms_on_measured_weather(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Show how each farm would score on the weather its district last had, instead of the long-run figures.
 
     Rainfall is that of the latest year with all twelve months, and soil quality that of the latest
     year with a sample. Where the stations give neither, the long-run figure stays.
     """
-    measured = _yearly_conditions(spark, data_dir).groupBy("district_id").agg(
+    years = _yearly_conditions(spark, data_dir)
+    measured = years.groupBy("district_id").agg(
         F.expr("max_by(rainfall_mm, if(months_covered = 12, observed_year, NULL)) AS measured_rainfall_mm"),
         F.expr("max_by(soil_quality, if(soil_quality IS NULL, NULL, observed_year)) AS measured_soil_quality"),
     )
-    gold = inputs.scored_farms(spark, data_dir)
-    farms = attach_conditions(gold.farms, materialize(measured), "farmer_id").withColumnRenamed(
-        FARM_SCORE, "long_run_score"
+    gold = inputs.scored_farms(spark, data_dir, gold_dir)
+    changed = (
+        attach_conditions(gold.farms, materialize(measured), "farmer_id")
+        .withColumnRenamed(FARM_SCORE, "long_run_score")
+        .withColumns({name: F.coalesce(f"measured_{name}", name) for name in DISTRICT_MEASURES})
     )
-    changed = farms.withColumns({name: F.coalesce(f"measured_{name}", name) for name in DISTRICT_MEASURES})
     return gold.population.score(changed).selectExpr(
         "farmer_id",
         "district_id",

@@ -8,17 +8,18 @@ from farmcredit.catalog import job
 from farmcredit.domain import APPROVAL_MODEL
 from farmcredit.functions import form
 from farmcredit.models.forest import StoredForest
-from farmcredit.operators.assessment import assess, explain, latest_assessments, with_reasons
+from farmcredit.operators.assessment import DECISION_COLUMNS, assess, explain, latest_applications, with_reasons
 from farmcredit.operators.payloads import parse_payloads
 from farmcredit.sources.raw import raw_path, read_raw
 from farmcredit.sources.tables import KeyedTable, Table
 from farmcredit.sources.workspace import output_folder
-from farmcredit.streaming.runner import Pace, read_landing, replay, start
+from farmcredit.streaming.runner import CATCH_UP, Pace, read_landing, replay, start
 
 RESPONSES_TABLE = "responses"
 RESPONSES_SCHEMA = """request_id bigint, applicant_id bigint, violations string, loan_status string, confidence double,
                       tier string, reasons string, explanation string"""
 LATEST_TABLE = "live_assessments"
+LATEST_COLUMNS = ("applicant_id", "application_id", "submitted_at", *DECISION_COLUMNS, "total_assets", "reasons")
 DAILY_TABLE = "daily_decisions"
 LATE_AFTER = "INTERVAL 24 HOURS"
 
@@ -27,63 +28,63 @@ def answer_requests(requests: DataFrame, forest: StoredForest) -> DataFrame:
     """Parse, check, assess and explain raw requests. A malformed one has the single violation ``payload``."""
     violations = F.when(F.col("is_malformed"), "payload").otherwise(form.violations()).alias("violations")
     return explain(assess(parse_payloads(requests), forest)).select(
-        "request_id", "applicant_id", violations, "loan_status", "confidence", "tier", "reasons", "explanation"
+        "request_id", "applicant_id", violations, *DECISION_COLUMNS, "reasons", "explanation"
     )
 
 
 @job
 def start_request_service(
-    spark: SparkSession, landing_dir: str, model_path: str, output_dir: str, pace: Pace = Pace()
+    spark: SparkSession, landing_dir: str, model_path: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Answer each arriving request exactly once, appending to the Parquet folder ``responses``."""
     forest = StoredForest.load(spark, model_path, APPROVAL_MODEL)
     requests = read_landing(spark, landing_dir, "application_requests", pace).dropDuplicates(["request_id"])
-    writer = answer_requests(requests, forest).writeStream.format("parquet").option(
-        "path", f"{output_dir}/{RESPONSES_TABLE}"
-    )
-    return start(spark, writer, f"{output_dir}/checkpoints/{RESPONSES_TABLE}", pace)
+    responses = answer_requests(requests, forest)
+    writer = responses.writeStream.format("parquet").option("path", f"{output_dir}/{RESPONSES_TABLE}")
+    return start(spark, writer, output_dir, RESPONSES_TABLE, pace)
 
 
 @job
 def serve_application_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay all raw requests through the request service, and return its responses."""
     output_dir, model_path = output_folder(spark, output_dir), raw_path(data_dir, "forest_nodes")
-    landing_dir = f"{output_dir}/landing/{RESPONSES_TABLE}"
-    requests = read_raw(spark, data_dir, "application_requests")
-    replay(requests, landing_dir, lambda: start_request_service(spark, landing_dir, model_path, output_dir))
+    replay(
+        read_raw(spark, data_dir, "application_requests"),
+        f"{output_dir}/landing/{RESPONSES_TABLE}",
+        lambda landing_dir: start_request_service(spark, landing_dir, model_path, output_dir),
+    )
     return spark.read.schema(RESPONSES_SCHEMA).parquet(f"{output_dir}/{RESPONSES_TABLE}")
 
 
 def live_assessments(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table of each applicant's latest assessment that the stream keeps."""
-    return KeyedTable(spark, f"{output_dir}/{LATEST_TABLE}", latest_assessments)
+    return KeyedTable(spark, f"{output_dir}/{LATEST_TABLE}", latest_applications)
 
 
 @job
 def start_latest_assessments(
-    spark: SparkSession, landing_dir: str, model_path: str, output_dir: str, pace: Pace = Pace()
+    spark: SparkSession, landing_dir: str, model_path: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep ``live_assessments`` current. Only each applicant's last application of a batch is scored."""
     forest = StoredForest.load(spark, model_path, APPROVAL_MODEL)
     table = live_assessments(spark, output_dir)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        assessed = with_reasons(assess(latest_assessments(batch), forest)).select(
-            "applicant_id", "application_id", "submitted_at", "loan_status", "confidence", "tier", "total_assets", "reasons"
-        )
-        table.upsert(assessed)
+        table.upsert(with_reasons(assess(latest_applications(batch), forest)).select(*LATEST_COLUMNS))
 
     writer = read_landing(spark, landing_dir, "loan_applications", pace).writeStream.foreachBatch(upsert)
-    return start(spark, writer, f"{output_dir}/checkpoints/{LATEST_TABLE}", pace)
+    return start(spark, writer, output_dir, LATEST_TABLE, pace)
 
 
 @job
 def stream_latest_assessment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay all applications through the stream of latest assessments, and return its table."""
     output_dir, model_path = output_folder(spark, output_dir), raw_path(data_dir, "forest_nodes")
-    landing_dir = f"{output_dir}/landing/{LATEST_TABLE}"
-    applications = read_raw(spark, data_dir, "loan_applications")
-    replay(applications, landing_dir, lambda: start_latest_assessments(spark, landing_dir, model_path, output_dir))
+    replay(
+        read_raw(spark, data_dir, "loan_applications"),
+        f"{output_dir}/landing/{LATEST_TABLE}",
+        lambda landing_dir: start_latest_assessments(spark, landing_dir, model_path, output_dir),
+    )
     return live_assessments(spark, output_dir).read()
 
 
@@ -99,26 +100,24 @@ def daily_totals(assessed: DataFrame) -> DataFrame:
 
 @job
 def start_daily_decisions(
-    spark: SparkSession, landing_dir: str, model_path: str, output_dir: str, pace: Pace = Pace()
+    spark: SparkSession, landing_dir: str, model_path: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Republish ``daily_decisions``, at most four rows a day, after each batch. Repeats count once."""
     forest = StoredForest.load(spark, model_path, APPROVAL_MODEL)
     table = Table(spark, f"{output_dir}/{DAILY_TABLE}")
     applications = read_landing(spark, landing_dir, "loan_applications", pace).dropDuplicates(["application_id"])
-    writer = daily_totals(assess(applications, forest)).writeStream.outputMode("complete")
-    return start(
-        spark,
-        writer.foreachBatch(lambda totals, _: table.replace(totals)),
-        f"{output_dir}/checkpoints/{DAILY_TABLE}",
-        pace,
-    )
+    totals = daily_totals(assess(applications, forest))
+    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda batch, _batch_id: table.replace(batch))
+    return start(spark, writer, output_dir, DAILY_TABLE, pace)
 
 
 @job
 def stream_daily_decisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay all applications through the stream of daily totals, and return its table."""
     output_dir, model_path = output_folder(spark, output_dir), raw_path(data_dir, "forest_nodes")
-    landing_dir = f"{output_dir}/landing/{DAILY_TABLE}"
-    applications = read_raw(spark, data_dir, "loan_applications")
-    replay(applications, landing_dir, lambda: start_daily_decisions(spark, landing_dir, model_path, output_dir))
+    replay(
+        read_raw(spark, data_dir, "loan_applications"),
+        f"{output_dir}/landing/{DAILY_TABLE}",
+        lambda landing_dir: start_daily_decisions(spark, landing_dir, model_path, output_dir),
+    )
     return Table(spark, f"{output_dir}/{DAILY_TABLE}").read()

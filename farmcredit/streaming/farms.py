@@ -6,19 +6,24 @@ from pyspark.sql.streaming import StreamingQuery
 from farmcredit.catalog import job
 from farmcredit.domain import FARM_SCORE, RISK_MODEL
 from farmcredit.operators.farms import attach_conditions, current_reports, parse_reports
-from farmcredit.operators.scoring import MeasureScales, ScoreDesign
+from farmcredit.operators.scoring import STANDARD_DESIGN, MeasuredFarms, ScoreDesign
 from farmcredit.plans import inputs
-from farmcredit.plans.farm_gold import GOLD_TABLE, PublishedGold, build_farm_gold, publish_gold, read_gold
+from farmcredit.plans.farm_gold import build_farm_gold
+from farmcredit.plans.layers import GOLD_TABLE, PublishedGold, publish_gold, read_gold
 from farmcredit.sources.raw import read_raw
 from farmcredit.sources.tables import KeyedTable, Table
-from farmcredit.sources.workspace import materialize, output_folder
-from farmcredit.streaming.runner import Pace, read_landing, replay, start
+from farmcredit.sources.workspace import output_folder
+from farmcredit.streaming.runner import CATCH_UP, Pace, read_landing, replay, start
 
 SCORES_TABLE = "report_scores"
 SCORES_SCHEMA = f"report_id bigint, farmer_id bigint, percentile double, {FARM_SCORE} int, default_probability double"
 LIVE_FARMS_TABLE = "live_farms"
 
 
+def _arriving_reports(spark: SparkSession, landing_dir: str, pace: Pace) -> DataFrame:
+    return parse_reports(read_landing(spark, landing_dir, "farm_reports", pace).select(*inputs.REPORT_COLUMNS))
+
+
 def _percentile_index(gold: PublishedGold, table: Table) -> DataFrame:
     """The stored index of a gold version. It is built once, not at every restart."""
     if table.exists() and table.current().notes()["gold"] == gold.path:
@@ -28,43 +33,58 @@ def _percentile_index(gold: PublishedGold, table: Table) -> DataFrame:
 
 @job
 def start_farm_service(
-    spark: SparkSession, landing_dir: str, data_dir: str, gold_dir: str, output_dir: str, pace: Pace = Pace()
+    spark: SparkSession,
+    landing_dir: str,
+    data_dir: str,
+    gold_dir: str,
+    output_dir: str,
+    model_path: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Clean, score and rate each arriving report once, appending to the Parquet folder ``report_scores``.
 
     Reports are scored against the population that is published in ``gold_dir`` when the stream
-    starts. District conditions and the default model come from ``data_dir``.
+    starts. District conditions come from ``data_dir``.
     """
-    forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)
+    forest = inputs.stored_forest(spark, data_dir, RISK_MODEL, model_path)
     gold = read_gold(spark, gold_dir)
     population, index = gold.population, _percentile_index(gold, Table(spark, f"{output_dir}/percentile_index"))
 
-    reports = read_landing(
-        spark, landing_dir, "farm_reports", pace
-    ).select(*inputs.REPORT_COLUMNS).dropDuplicates(["report_id"])
-    farms = attach_conditions(parse_reports(reports), inputs.district_conditions(spark, data_dir), "report_id")
-    placed = population.look_up_percentile(population.score(population.scales.fill(farms)), index, "report_id")
-    rated = placed.select(
-        "report_id", "farmer_id", "percentile", FARM_SCORE, forest.probability().alias("default_probability")
-    )
-    writer = rated.writeStream.format("parquet").option("path", f"{output_dir}/{SCORES_TABLE}")
-    return start(spark, writer, f"{output_dir}/checkpoints/{SCORES_TABLE}", pace)
+    reports = _arriving_reports(spark, landing_dir, pace).dropDuplicates(["report_id"])
+    farms = attach_conditions(reports, inputs.district_conditions(spark, data_dir), "report_id")
+    placed = population.look_up_percentile(population.score(population.fill(farms)), index, "report_id")
+    risk = forest.probability().alias("default_probability")
+    writer = placed.select("report_id", "farmer_id", "percentile", FARM_SCORE, risk).writeStream.format("parquet")
+    return start(spark, writer.option("path", f"{output_dir}/{SCORES_TABLE}"), output_dir, SCORES_TABLE, pace)
 
 
 @job
-def serve_farm_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish gold, replay all farm reports through the farm service, and return its results."""
+def serve_farm_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, gold_dir: str | None = None
+) -> DataFrame:
+    """Replay all farm reports through the farm service, giving each a score and a probability of default.
+
+    Without a ``gold_dir``, gold is built in ``output_dir`` first.
+    """
     output_dir = output_folder(spark, output_dir)
-    landing_dir = f"{output_dir}/landing/{SCORES_TABLE}"
-    build_farm_gold(spark, data_dir, output_dir)
-    reports = read_raw(spark, data_dir, "farm_reports")
-    replay(reports, landing_dir, lambda: start_farm_service(spark, landing_dir, data_dir, output_dir, output_dir))
+    if gold_dir is None:
+        build_farm_gold(spark, data_dir, output_dir)
+    replay(
+        read_raw(spark, data_dir, "farm_reports"),
+        f"{output_dir}/landing/{SCORES_TABLE}",
+        lambda landing_dir: start_farm_service(spark, landing_dir, data_dir, gold_dir or output_dir, output_dir),
+    )
     return spark.read.schema(SCORES_SCHEMA).parquet(f"{output_dir}/{SCORES_TABLE}")
 
 
 @job
 def start_gold_refresh(
-    spark: SparkSession, landing_dir: str, data_dir: str, output_dir: str, design: ScoreDesign = ScoreDesign(), pace: Pace = Pace()
+    spark: SparkSession,
+    landing_dir: str,
+    data_dir: str,
+    output_dir: str,
+    design: ScoreDesign = STANDARD_DESIGN,
+    pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Upsert each batch of reports into ``live_farms``, then rescore all farms and publish gold anew.
 
@@ -73,21 +93,22 @@ def start_gold_refresh(
     live_farms = KeyedTable(spark, f"{output_dir}/{LIVE_FARMS_TABLE}", current_reports)
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
-        live_farms.upsert(parse_reports(batch.select(*inputs.REPORT_COLUMNS)))
-        current = live_farms.read().drop("reported_at")
-        farms = materialize(attach_conditions(current, inputs.district_conditions(spark, data_dir), "farmer_id"))
-        scales = MeasureScales.of(farms)
-        publish_gold(scales.fill(farms), scales, output_dir, design, "farmer_id")
+        live_farms.upsert(batch)
+        conditions = inputs.district_conditions(spark, data_dir)
+        measured = MeasuredFarms.of(attach_conditions(live_farms.read().drop("reported_at"), conditions, "farmer_id"))
+        publish_gold(measured.filled(), measured.scales, output_dir, design)
 
-    writer = read_landing(spark, landing_dir, "farm_reports", pace).writeStream.foreachBatch(refresh)
-    return start(spark, writer, f"{output_dir}/checkpoints/{GOLD_TABLE}", pace)
+    writer = _arriving_reports(spark, landing_dir, pace).writeStream.foreachBatch(refresh)
+    return start(spark, writer, output_dir, GOLD_TABLE, pace)
 
 
 @job
 def stream_farm_gold_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay all farm reports through the gold refresh, and return the gold that was published last."""
     output_dir = output_folder(spark, output_dir)
-    landing_dir = f"{output_dir}/landing/{GOLD_TABLE}"
-    reports = read_raw(spark, data_dir, "farm_reports")
-    replay(reports, landing_dir, lambda: start_gold_refresh(spark, landing_dir, data_dir, output_dir))
+    replay(
+        read_raw(spark, data_dir, "farm_reports"),
+        f"{output_dir}/landing/{GOLD_TABLE}",
+        lambda landing_dir: start_gold_refresh(spark, landing_dir, data_dir, output_dir),
+    )
     return read_gold(spark, output_dir).farms.select("farmer_id", "report_id", "filled_count", "raw_score", FARM_SCORE)

@@ -33,6 +33,9 @@ class Pace:
     max_batch_bytes: int = 64 * 2**30
 
 
+CATCH_UP = Pace()
+
+
 def landing_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
     """A reader that takes each landed file once, however old its modification time is."""
     # Left to itself, Spark starts a task for every file of a batch just to look up its size.
@@ -46,8 +49,8 @@ def read_landing(spark: SparkSession, landing_dir: str, table: str, pace: Pace)
     return landing_reader(spark, pace).schema(SCHEMAS[table]).parquet(landing_dir).drop("remarks")
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, pace: Pace) -> StreamingQuery:
-    """Start or resume a stream, with ``STATE_SETTINGS`` wherever the session has no setting of its own."""
+def start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, name: str, pace: Pace) -> StreamingQuery:
+    """Start or resume the named stream, with ``STATE_SETTINGS`` wherever the session has no setting of its own."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     settings = dict(STATE_SETTINGS)
     if is_local(spark):
@@ -57,7 +60,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, pa
     for name in unset:
         spark.conf.set(name, settings[name])
     try:
-        return writer.trigger(**trigger).option("checkpointLocation", checkpoint_dir).start()
+        return writer.trigger(**trigger).option("checkpointLocation", f"{output_dir}/checkpoints/{name}").start()
     finally:
         for name in unset:
             spark.conf.unset(name)
@@ -71,11 +74,11 @@ def land_rows(delivery: DataFrame, landing_dir: str) -> None:
 def replay(
     history: DataFrame,
     landing_dir: str,
-    start_stream: Callable[[], StreamingQuery],
+    start_stream: Callable[[str], StreamingQuery],
     arrival: str = "received_at",
     land: Callable[[DataFrame, str], object] = land_rows,
 ) -> None:
     """Feed all of ``history`` to a stream in order of arrival, which stops and resumes between deliveries."""
     for delivery in split_by_time(history, arrival, REPLAY_DELIVERIES):
         land(delivery, landing_dir)
-        start_stream().awaitTermination()
+        start_stream(landing_dir).awaitTermination()

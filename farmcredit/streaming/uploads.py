@@ -10,7 +10,7 @@ from farmcredit.sources.landing import files_without_lines, land_uploads, read_l
 from farmcredit.sources.raw import read_raw
 from farmcredit.sources.tables import KeyedTable, Table
 from farmcredit.sources.workspace import output_folder
-from farmcredit.streaming.runner import Pace, landing_reader, replay, start
+from farmcredit.streaming.runner import CATCH_UP, Pace, landing_reader, replay, start
 
 LEDGER_TABLE = "load_ledger"
 
@@ -27,7 +27,9 @@ def _empty_file_entries(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 @job
-def start_bronze_loader(spark: SparkSession, landing_dir: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
+def start_bronze_loader(
+    spark: SparkSession, landing_dir: str, output_dir: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Add each new CSV file to bronze and the quarantine exactly once, and enter it in ``load_ledger``."""
     bronze, quarantine = Table(spark, f"{output_dir}/{BRONZE_TABLE}"), Table(spark, f"{output_dir}/{QUARANTINE_TABLE}")
     ledger = load_ledger(spark, output_dir)
@@ -38,7 +40,7 @@ def start_bronze_loader(spark: SparkSession, landing_dir: str, output_dir: str,
         ledger.upsert(entries.unionByName(_empty_file_entries(spark, landing_dir)))
 
     writer = read_lines(landing_reader(spark, pace), landing_dir).writeStream.foreachBatch(load_batch)
-    return start(spark, writer, f"{output_dir}/checkpoints/{BRONZE_TABLE}", pace)
+    return start(spark, writer, output_dir, BRONZE_TABLE, pace)
 
 
 @job
@@ -46,7 +48,12 @@ def stream_csv_bronze(spark: SparkSession, data_dir: str, output_dir: str | None
     """Land all uploads for the bronze loader in order of arrival, and return its ledger."""
     output_dir = output_folder(spark, output_dir)
     landing_dir = f"{output_dir}/landing/{BRONZE_TABLE}"
-    uploads = read_raw(spark, data_dir, "crop_yield_files")
-    replay(uploads, landing_dir, lambda: start_bronze_loader(spark, landing_dir, output_dir), "landed_at", land_uploads)
+    replay(
+        read_raw(spark, data_dir, "crop_yield_files"),
+        landing_dir,
+        lambda folder: start_bronze_loader(spark, folder, output_dir),
+        arrival="landed_at",
+        land=land_uploads,
+    )
     ledger = load_ledger(spark, output_dir)
     return ledger.read() if ledger.exists() else _empty_file_entries(spark, landing_dir)

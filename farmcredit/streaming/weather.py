@@ -9,7 +9,7 @@ from farmcredit.operators.weather import clean_readings, current_readings, month
 from farmcredit.sources.raw import read_raw
 from farmcredit.sources.tables import KeyedTable, Table
 from farmcredit.sources.workspace import output_folder
-from farmcredit.streaming.runner import Pace, read_landing, replay, start
+from farmcredit.streaming.runner import CATCH_UP, Pace, read_landing, replay, start
 
 READINGS_TABLE = "live_readings"
 RAINFALL_TABLE = "district_rainfall"
@@ -17,7 +17,7 @@ RAINFALL_TABLE = "district_rainfall"
 
 @job
 def start_district_rainfall(
-    spark: SparkSession, landing_dir: str, output_dir: str, pace: Pace = Pace()
+    spark: SparkSession, landing_dir: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep ``district_rainfall`` current, taking back readings that corrections replace.
 
@@ -36,14 +36,16 @@ def start_district_rainfall(
         rainfall.replace(totals)
 
     writer = read_landing(spark, landing_dir, "station_readings", pace).writeStream.foreachBatch(refresh)
-    return start(spark, writer, f"{output_dir}/checkpoints/{RAINFALL_TABLE}", pace)
+    return start(spark, writer, output_dir, RAINFALL_TABLE, pace)
 
 
 @job
 def stream_district_rainfall(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the station feed through the rainfall stream, and return its table."""
     output_dir = output_folder(spark, output_dir)
-    landing_dir = f"{output_dir}/landing/{RAINFALL_TABLE}"
-    readings = read_raw(spark, data_dir, "station_readings")
-    replay(readings, landing_dir, lambda: start_district_rainfall(spark, landing_dir, output_dir))
+    replay(
+        read_raw(spark, data_dir, "station_readings"),
+        f"{output_dir}/landing/{RAINFALL_TABLE}",
+        lambda landing_dir: start_district_rainfall(spark, landing_dir, output_dir),
+    )
     return Table(spark, f"{output_dir}/{RAINFALL_TABLE}").read()

@@ -112,7 +112,8 @@ CSV_FILES = {
     "marked_and_cut.csv": f"\ufeff{HEADER}\r\n5,1,1\r,1,1000\r\r\n6,1,1,1,1300\r",
     "quotes.csv": (
         '"Remarks, if any",Crop Name,"Farmer ""ID""",crop.yield.kg.ha\n'
-        '"dry, ""very"" dry",Rice,7,800\n"",,"8","""9"""\n"cut off,Rice,9,700\nshort,1\nlong,1,2,3,4\n"two\nlines",a,1,2\n'
+        '"dry, ""very"" dry",Rice,7,800\n"",,"8","""9"""\n'
+        '"cut off,Rice,9,700\nshort,1\nlong,1,2,3,4\n"two\nlines",a,1,2\n'
     ),
     "collision.csv": "Farmer ID,Farm Size (ha),farm_size_ha\n1,2,3\n",
     "blank_names.csv": "Farmer ID,,%\n1,2,3\n",

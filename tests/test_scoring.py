@@ -9,11 +9,14 @@ import pytest
 
 from farmcredit.domain import FARM_SCORE, MEASURES, RISK_FEATURES, TICKS
 from farmcredit.models.skew_normal import SkewNormal
-from farmcredit.operators.scoring import MeasureScales, Population, ScoreDesign, count_reached, rank_raw_scores
+from farmcredit.operators.ordering import count_reached
+from farmcredit.operators.population import Population, rank_raw_scores
+from farmcredit.operators.scoring import MeasureScales, ScoreDesign
 from farmcredit.plans import inputs
 from farmcredit.plans.advice import advise_farmers_with_fallback
-from farmcredit.plans.farm_gold import build_farm_gold, read_gold
+from farmcredit.plans.farm_gold import build_farm_gold
 from farmcredit.plans.farmer_report import plan_steps_to_target_score, publish_farmer_report
+from farmcredit.plans.layers import read_gold
 from farmcredit.sources.local import small_table
 from tests.builders import report, stump, write_tables
 from tests.expected import by_key, defined_rows, rows_of

@@ -10,7 +10,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from farmcredit.plans.farm_gold import build_farm_gold, read_gold
+from farmcredit.plans.farm_gold import build_farm_gold
+from farmcredit.plans.layers import read_gold
 from farmcredit.sources.raw import raw_path
 from farmcredit.sources.tables import Table, Version
 from farmcredit.streaming.applications import (

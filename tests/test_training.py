@@ -9,6 +9,7 @@ import pytest
 from farmcredit.domain import APPLICATION_FEATURES, RISK_FEATURES
 from farmcredit.models.forest import StoredForest
 from farmcredit.models.runs import RunTable
+from farmcredit.models.selection import load_best_model
 from farmcredit.models.trees import FAMILIES, TrainingSet, TreeModel, TreeSettings
 from farmcredit.plans import inputs
 from farmcredit.plans.approval_training import (
@@ -22,7 +23,6 @@ from farmcredit.plans.default_training import (
     backtest_default_model,
     fit_score_weights_to_defaults,
     learned_default_importances,
-    load_best_model,
     select_default_model,
     train_default_boosted,
     train_default_forest,
@@ -34,7 +34,7 @@ from tests.expected import assert_same_rows, by_key, defined_rows, defined_table
 
 
 def logged_metrics(spark, output_dir):
-    runs = rows_of(RunTable(spark, f"{output_dir}/runs").read())
+    runs = rows_of(RunTable(spark, str(output_dir)).read())
     return [{pair["name"]: pair["val"] for pair in run["metrics"]} for run in runs]
 
 
