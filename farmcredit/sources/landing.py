@@ -21,7 +21,10 @@ _ESCAPED = "escaped~"
 
 
 def land_uploads(uploads: DataFrame, landing_dir: str) -> int:
-    """Have the executors write each (``file_name``, ``csv_text``) row as a file; return their number."""
+    """Have the executors write each (``file_name``, ``csv_text``) row as a file; return their number.
+
+    A file appears whole or not at all, and one that has landed before is left as it is.
+    """
     landing = Folder(uploads.sparkSession, landing_dir)
     landing.create()
     location = landing.location.removeprefix("file:").replace("s3a://", "s3://")
@@ -31,10 +34,11 @@ def land_uploads(uploads: DataFrame, landing_dir: str) -> int:
         for batch in batches:
             for name, text in zip(batch["file_name"].to_pylist(), batch["csv_text"]):
                 landed_name = name if re.fullmatch(_SAFE_NAME, name) else f"{_ESCAPED}{quote(name, safe='')}.csv"
-                hidden = f"{folder}/.{uuid.uuid4().hex}"
-                with storage.open_output_stream(hidden) as file:
-                    file.write(text.as_buffer())
-                storage.move(hidden, f"{folder}/{landed_name}")
+                target, hidden = f"{folder}/{landed_name}", f"{folder}/.{uuid.uuid4().hex}"
+                if not storage.get_file_info(target).is_file:
+                    with storage.open_output_stream(hidden) as file:
+                        file.write(text.as_buffer())
+                    storage.move(hidden, target)
             yield pa.record_batch({"files": [batch.num_rows]})
 
     written = uploads.select("file_name", "csv_text").mapInArrow(write_files, "files bigint")

@@ -1,6 +1,8 @@
 """Starting streams, and replaying stored tables through them."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,7 @@ STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_settings_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -49,21 +52,29 @@ def read_landing(spark: SparkSession, landing_dir: str, table: str, pace: Pace)
     return landing_reader(spark, pace).schema(SCHEMAS[table]).parquet(landing_dir).drop("remarks")
 
 
+@contextmanager
+def _fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the time being, those settings for which the session has no value of its own."""
+    with _settings_lock:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, name: str, pace: Pace) -> StreamingQuery:
-    """Start or resume the named stream, with ``STATE_SETTINGS`` wherever the session has no setting of its own."""
+    """Start or resume the named stream. It takes a copy of the session's settings as it starts."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     settings = dict(STATE_SETTINGS)
     if is_local(spark):
         # State partitions are never coalesced, and Spark's default of 200 is meant for a cluster.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
+    with _fallback_settings(spark, settings):
         return writer.trigger(**trigger).option("checkpointLocation", f"{output_dir}/checkpoints/{name}").start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def land_rows(delivery: DataFrame, landing_dir: str) -> None:

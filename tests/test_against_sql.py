@@ -1,5 +1,7 @@
 """Every job that SQL can state gives what the SQL gives, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from farmcredit import definitions
@@ -18,18 +20,31 @@ DEFINED_BUT_FOR_WORDING = {
 }
 
 
-@pytest.fixture(params=["small_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The future result of each selected job. Small jobs mostly wait, so several run at once."""
+    selected = (item.callspec.params["name"] for item in request.session.items if item.module is request.module)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, jobs()[name], spark, data_dir) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+
+
+def run(function, spark, data_dir):
+    return function(spark, data_dir).toArrow()
+
+
 @pytest.mark.parametrize("name", WHOLLY_DEFINED)
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_same_rows(jobs()[name](spark, data_dir).toArrow(), defined_table(name, data_dir))
+def test_job_matches_its_sql(results, data_dir, name):
+    assert_same_rows(results[name].result(), defined_table(name, data_dir))
 
 
 @pytest.mark.parametrize("name", DEFINED_BUT_FOR_WORDING)
-def test_job_matches_its_sql_and_words_every_row(spark, data_dir, name):
-    actual, expected = jobs()[name](spark, data_dir).toArrow(), defined_table(DEFINED_BUT_FOR_WORDING[name], data_dir)
+def test_job_matches_its_sql_and_words_every_row(results, data_dir, name):
+    actual, expected = results[name].result(), defined_table(DEFINED_BUT_FOR_WORDING[name], data_dir)
     assert_same_rows(actual.select(expected.column_names), expected)
     assert all(text for row in actual.drop_columns(expected.column_names).to_pylist() for text in row.values())
