@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,22 @@ def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     return rows.dropDuplicates([key, *(name for name, kind in rows.dtypes if kind == "string")])
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """``drop_copies`` for a stream: each integer key passes once, however much later it is repeated.
+
+    Spark's stateful operator would shuffle all copies of a key to one task, so each reading task
+    first keeps only one per Arrow batch.
+    """
+
+    @F.arrow_udf("boolean")
+    def first_in_batch(keys: pa.Array) -> pa.Array:
+        is_first = np.zeros(len(keys), dtype=bool)
+        is_first[np.unique(keys.to_numpy(), return_index=True)[1]] = True
+        return pa.array(is_first)
+
+    return stream.where(first_in_batch.asNondeterministic()(key)).dropDuplicates([key])
+
+
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], across: Mapping[str, Column] | None = None
 ) -> DataFrame:

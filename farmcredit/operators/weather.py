@@ -9,13 +9,12 @@ from farmcredit.operators.keyed import latest_per_key
 
 def clean_readings(readings: DataFrame) -> DataFrame:
     """Add ``observed_month`` to station readings, and turn impossible values into nulls."""
-    return readings.withColumns(
-        {
-            "observed_month": month_of("observed_on"),
-            "rainfall_mm": F.expr("if(rainfall_mm >= 0 AND rainfall_mm < double('inf'), rainfall_mm, NULL)"),
-            "soil_quality": F.expr("if(soil_quality >= 1 AND soil_quality <= 10, soil_quality, NULL)"),
-        }
-    ).drop("observed_on")
+    cleaned = {
+        "observed_month": month_of("observed_on"),
+        "rainfall_mm": F.expr("if(rainfall_mm >= 0 AND rainfall_mm < double('inf'), rainfall_mm, NULL)"),
+        "soil_quality": F.expr("if(soil_quality >= 1 AND soil_quality <= 10, soil_quality, NULL)"),
+    }
+    return readings.withColumns(cleaned).drop("observed_on")
 
 
 def current_readings(readings: DataFrame) -> DataFrame:

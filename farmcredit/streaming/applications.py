@@ -9,6 +9,7 @@ from farmcredit.domain import APPROVAL_MODEL
 from farmcredit.functions import form
 from farmcredit.models.forest import StoredForest
 from farmcredit.operators.assessment import DECISION_COLUMNS, assess, explain, latest_applications, with_reasons
+from farmcredit.operators.keyed import first_arrivals
 from farmcredit.operators.payloads import parse_payloads
 from farmcredit.sources.raw import raw_path, read_raw
 from farmcredit.sources.tables import KeyedTable, Table
@@ -38,7 +39,7 @@ def start_request_service(
 ) -> StreamingQuery:
     """Answer each arriving request exactly once, appending to the Parquet folder ``responses``."""
     forest = StoredForest.load(spark, model_path, APPROVAL_MODEL)
-    requests = read_landing(spark, landing_dir, "application_requests", pace).dropDuplicates(["request_id"])
+    requests = first_arrivals(read_landing(spark, landing_dir, "application_requests", pace), "request_id")
     responses = answer_requests(requests, forest)
     writer = responses.writeStream.format("parquet").option("path", f"{output_dir}/{RESPONSES_TABLE}")
     return start(spark, writer, output_dir, RESPONSES_TABLE, pace)
@@ -105,7 +106,7 @@ def start_daily_decisions(
     """Republish ``daily_decisions``, at most four rows a day, after each batch. Repeats count once."""
     forest = StoredForest.load(spark, model_path, APPROVAL_MODEL)
     table = Table(spark, f"{output_dir}/{DAILY_TABLE}")
-    applications = read_landing(spark, landing_dir, "loan_applications", pace).dropDuplicates(["application_id"])
+    applications = first_arrivals(read_landing(spark, landing_dir, "loan_applications", pace), "application_id")
     totals = daily_totals(assess(applications, forest))
     writer = totals.writeStream.outputMode("complete").foreachBatch(lambda batch, _batch_id: table.replace(batch))
     return start(spark, writer, output_dir, DAILY_TABLE, pace)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farmcredit.catalog import job
 from farmcredit.domain import FARM_SCORE, RISK_MODEL
 from farmcredit.operators.farms import attach_conditions, current_reports, parse_reports
+from farmcredit.operators.keyed import first_arrivals
 from farmcredit.operators.scoring import STANDARD_DESIGN, MeasuredFarms, ScoreDesign
 from farmcredit.plans import inputs
 from farmcredit.plans.farm_gold import build_farm_gold
@@ -50,7 +51,7 @@ def start_farm_service(
     gold = read_gold(spark, gold_dir)
     population, index = gold.population, _percentile_index(gold, Table(spark, f"{output_dir}/percentile_index"))
 
-    reports = _arriving_reports(spark, landing_dir, pace).dropDuplicates(["report_id"])
+    reports = first_arrivals(_arriving_reports(spark, landing_dir, pace), "report_id")
     farms = attach_conditions(reports, inputs.district_conditions(spark, data_dir), "report_id")
     placed = population.look_up_percentile(population.score(population.fill(farms)), index, "report_id")
     risk = forest.probability().alias("default_probability")

@@ -29,9 +29,8 @@ def test_profiles_are_exact(spark, pairs):
     rows = small_table(spark, [{"a": a, "b": b} for a, b in pairs], "a double, b double")
     for place, profile in enumerate(profile_columns(rows, ["a", "b"]).values()):
         present = [pair[place] for pair in pairs if pair[place] is not None] or [0.0]
-        assert (profile.minimum, profile.median, profile.maximum) == (
-            min(present), statistics.median(present), max(present)
-        )
+        assert (profile.minimum, profile.maximum) == (min(present), max(present))
+        assert profile.median == statistics.median(present)
         assert profile.mean == pytest.approx(statistics.fmean(present), abs=1e-6)
 
 
@@ -39,9 +38,8 @@ def test_profiles_are_exact(spark, pairs):
 @given(st.dictionaries(st.tuples(keys, st.integers(-40, 40)), st.integers(0, 9), min_size=10, max_size=60))
 def test_running_totals_carry_across_blocks(spark, counts):
     rows = [{"key": key, "value": value, "size": size} for (key, value), size in counts.items()]
-    totals = running_totals(
-        small_table(spark, rows, "key int, value int, size bigint"), "value", ["size"], 7, ["key"]
-    ).collect()
+    table = small_table(spark, rows, "key int, value int, size bigint")
+    totals = running_totals(table, "value", ["size"], 7, ["key"]).collect()
     assert len(totals) == len(counts)
     for row in totals:
         group = {value: size for (key, value), size in counts.items() if key == row.key}

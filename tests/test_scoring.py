@@ -112,9 +112,7 @@ def test_advice_names_each_ranked_action_with_its_amount_and_gain(spark, small_d
 def test_without_actions_farmers_are_told_that_none_helps(spark, tmp_path):
     reports = [report(no, no, crop_yield_kg_ha=str(no)) for no in range(20)]
     data_dir = write_tables(tmp_path, farm_reports=reports, forest_nodes=stump("default_risk", "soil_quality", 5))
-    (row,) = publish_farmer_report(spark, data_dir).select(
-        "best_action_id", "score_gain", "advice"
-    ).distinct().collect()
+    (row,) = set(publish_farmer_report(spark, data_dir).select("best_action_id", "score_gain", "advice").collect())
     assert row[:2] == (None, 0) and row.advice.startswith("None of")
     plans = plan_steps_to_target_score(spark, data_dir).collect()
     assert [(plan.step_count, plan.action_ids, plan.reached) for plan in plans] == [(0, "", False)] * 3

@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from farmcredit.operators.assessment import latest_applications
 from farmcredit.plans.farm_gold import build_farm_gold
 from farmcredit.plans.layers import read_gold
 from farmcredit.sources.raw import raw_path
@@ -21,7 +22,7 @@ from farmcredit.streaming.applications import (
     start_request_service,
 )
 from farmcredit.streaming.farms import start_farm_service, start_gold_refresh
-from farmcredit.streaming.runner import STATE_SETTINGS, Pace
+from farmcredit.streaming.runner import STATE_SETTINGS, Pace, read_landing, start
 from farmcredit.streaming.uploads import load_ledger, start_bronze_loader
 from farmcredit.streaming.weather import start_district_rainfall
 from tests.awkward import HEADER
@@ -91,9 +92,8 @@ def test_a_running_stream_replaces_assessments_whole_and_ignores_late_ones(spark
         for arrival, expected in steps:
             deliver(landing, "loan_applications", [arrival, application(7, applicant_id=None)])
             stream.processAllAvailable()
-            assert live_assessments(spark, output).read().select(
-                "application_id", "tier", "reasons"
-            ).collect() == [expected]
+            latest = live_assessments(spark, output).read()
+            assert latest.select("application_id", "tier", "reasons").collect() == [expected]
     finally:
         stream.stop()
 
@@ -165,3 +165,23 @@ def test_each_file_is_loaded_once_after_a_crash(spark, landing, output, crash_af
     ledger = sorted(load_ledger(spark, output).read().collect())
     assert ledger == [("empty.csv", "empty", 0, 0), ("first.csv", "loaded", 2, 1), ("same.csv", "loaded", 2, 1)]
     assert [Table(spark, f"{output}/crop_yields_{name}").read().count() for name in ("bronze", "quarantine")] == [4, 2]
+
+
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, landing, model_path, output):
+    deliver(landing, "application_requests", [request(1, "{}")] * 25_000 + [request(2, "{}")])
+    stream = start_request_service(spark, landing, model_path, output)
+    stream.awaitTermination()
+    assert spark.read.parquet(f"{output}/responses").count() == 2
+    assert stream.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
+def test_latest_applications_can_be_kept_in_streaming_state(spark, landing, output):
+    deliver(landing, "loan_applications", [application(1, applicant_id=7)])
+    deliver(landing, "loan_applications", [application(2, applicant_id=7, submitted_at=EARLIER)])
+    file_by_file = Pace(max_batch_bytes=1)
+    latest = latest_applications(read_landing(spark, landing, "loan_applications", file_by_file))
+    writer = latest.writeStream.outputMode("complete").format("memory").queryName("latest_in_state")
+    stream = start(spark, writer, output, "latest", file_by_file)
+    stream.awaitTermination()
+    assert len(stream.recentProgress) == 2
+    assert spark.table("latest_in_state").select("applicant_id", "application_id").collect() == [(7, 1)]

@@ -121,14 +121,12 @@ def test_held_out_labels_and_row_order_do_not_reach_the_model(spark, tmp_path):
     reports = [report(no, no, crop_yield_kg_ha=str(rng.randrange(5000))) for no in range(300)]
     history = [loan(no, no % 300, int(rng.random() < 0.3)) for no in range(900)]
     flipped = [row | {"defaulted": 1 - row["defaulted"]} if row["farmer_id"] % 5 == 0 else row for row in history]
-    first, second = (
-        sorted(
-            train_default_forest(
-                spark, write_tables(tmp_path / name, farm_reports=reports, loan_history=rows)
-            ).collect()
-        )
-        for name, rows in (("plain", history), ("flipped", flipped[::-1]))
-    )
+
+    def scores(name, rows):
+        data_dir = write_tables(tmp_path / name, farm_reports=reports, loan_history=rows)
+        return sorted(train_default_forest(spark, data_dir).collect())
+
+    first, second = scores("plain", history), scores("flipped", flipped[::-1])
     assert first == second and len({row.default_probability for row in first}) > 1
 
 
