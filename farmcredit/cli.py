@@ -14,6 +14,16 @@ from farmcredit.catalog import jobs
 from farmcredit.session import build_session
 from farmcredit.sources.tables import Table
 
+_OPTION_HELP = {
+    "data_dir": "folder of the raw tables",
+    "output_dir": "folder for the job's tables; if it may be left out, a new one under spark.checkpoint.dir is used",
+    "gold_dir": "folder in which gold was published; without it, scores are worked out from the raw reports",
+    "landing_dir": "folder in which files arrive",
+    "model_path": "location of the stored model",
+    "nodes_path": "where to publish the node table",
+    "model_name": "name under which scoring jobs will look for the model",
+}
+
 
 def _is_plain_settings(kind: type) -> bool:
     """Whether JSON can describe a class. It can't where a field holds code, such as a text generator."""
@@ -34,25 +44,28 @@ def _option_reader(annotation: type) -> Callable[[str], object] | None:
     return None
 
 
+def _add_options(command: argparse.ArgumentParser, signature: inspect.Signature) -> None:
+    for name, parameter in signature.parameters.items():
+        if read := _option_reader(parameter.annotation):
+            command.add_argument(
+                f"--{name.replace('_', '-')}",
+                type=read,
+                required=parameter.default is parameter.empty,
+                default=argparse.SUPPRESS,
+                help=_OPTION_HELP.get(name) or f"default: {json.dumps(parameter.default, default=dataclasses.asdict)}",
+            )
+    if signature.return_annotation is not StreamingQuery:
+        command.add_argument("--save-as", help="publish the result as a table at this path instead of showing it")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="farmcredit", description="Farm credit scoring and loan assessment.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, function in jobs().items():
-        about, signature = inspect.getdoc(function), inspect.signature(function)
-        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
-        for parameter in signature.parameters.values():
-            if read := _option_reader(parameter.annotation):
-                required = parameter.default is parameter.empty
-                command.add_argument(
-                    f"--{parameter.name.replace('_', '-')}",
-                    type=read,
-                    required=required,
-                    default=argparse.SUPPRESS,
-                    help=None if required else f"default: {parameter.default}",
-                )
-        if signature.return_annotation is not StreamingQuery:
-            command.add_argument("--save-as", help="publish the result as a table at this path instead of showing it")
+        about = inspect.getdoc(function).replace("``", "")
+        summary = about.splitlines()[0].replace("%", "%%")
+        _add_options(commands.add_parser(name, help=summary, description=about), inspect.signature(function))
     return parser
 
 

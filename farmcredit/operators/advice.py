@@ -19,10 +19,12 @@ cloudpickle.register_pickle_by_value(generators)
 class Advisor:
     """A text generator and the way to drive it.
 
-    Each task has ``threads`` requests under way. Replies are committed in ``instalments``, so a
-    job that stops loses at most the instalment it was working on.
+    Replies are stored under ``name``, so that one generator's never pass for another's. Each task
+    has ``threads`` requests under way. Replies are committed in ``instalments``, so a job that
+    stops loses at most the instalment it was working on.
     """
 
+    name: str
     factory: generators.GeneratorFactory
     threads: int = 1
     instalments: int = 1
@@ -44,15 +46,11 @@ def advise(requests: DataFrame, key: str, advisor: Advisor | None, replies: Tabl
     Replies cost money and differ from call to call, so they are stored in ``replies`` before
     use. A later run asks only where there was a failure or the prompt has changed.
     """
-    requests = requests.withColumn("fingerprint", F.xxhash64("prompt"))
     if advisor:
+        requests = requests.withColumn("fingerprint", F.xxhash64(F.lit(advisor.name), "prompt"))
         _gather_replies(requests, key, advisor, replies)
-    if replies.exists():
-        answered = requests.join(replies.read(), [key, "fingerprint"], "left")
+        answered = requests.join(replies.read(), [key, "fingerprint"], "left").drop("fingerprint")
     else:
-        answered = requests.withColumn("reply", F.expr("cast(NULL AS string)"))
-    advice = {
-        "advice_source": F.expr("if(reply IS NULL, 'rules', 'generator')"),
-        "advice": F.coalesce("reply", "fallback"),
-    }
-    return answered.withColumns(advice).drop("fingerprint", "fallback")
+        answered = requests.withColumn("reply", F.lit(None).cast("string"))
+    source = F.expr("if(reply IS NULL, 'rules', 'generator')")
+    return answered.withColumns({"advice_source": source, "advice": F.coalesce("reply", "fallback")}).drop("fallback")

@@ -17,8 +17,8 @@ from farmcredit.sources.tables import Table
 from farmcredit.sources.workspace import materialize, output_folder
 
 GENERATOR_SETTINGS = "spark.farmcredit.generator"
-APPLICANT_DRY_RUN = Advisor(DryRun("{key}|{temperature}|{max_tokens}"))
-FARMER_DRY_RUN = Advisor(DryRun("plan {key}"))
+APPLICANT_DRY_RUN = Advisor("dry run", DryRun("{key}|{temperature}|{max_tokens}"))
+FARMER_DRY_RUN = Advisor("dry run", DryRun("plan {key}"))
 
 
 def hosted_advisor(spark: SparkSession, word_limit: int | None = None) -> Advisor | None:
@@ -29,8 +29,10 @@ def hosted_advisor(spark: SparkSession, word_limit: int | None = None) -> Adviso
     url = spark.conf.get(f"{GENERATOR_SETTINGS}.url", None)
     if not url:
         return None
+    model = spark.conf.get(f"{GENERATOR_SETTINGS}.model")
     return Advisor(
-        ChatEndpoint(url, spark.conf.get(f"{GENERATOR_SETTINGS}.model"), word_limit),
+        model,
+        ChatEndpoint(url, model, word_limit),
         threads=int(spark.conf.get(f"{GENERATOR_SETTINGS}.threads", "4")),
         instalments=int(spark.conf.get(f"{GENERATOR_SETTINGS}.instalments", "8")),
     )
@@ -52,26 +54,44 @@ def build_applicant_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _applicant_advice(spark: SparkSession, data_dir: str, output_dir: str, advisor: Advisor | None) -> DataFrame:
+    forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
+    requests = explain(materialize(_decided(spark, data_dir, forest))).select(
+        "application_id",
+        "loan_status",
+        wording.applicant_prompt(feature_text(forest.nodes)).alias("prompt"),
+        F.col("explanation").alias("fallback"),
+    )
+    return advise(requests, "application_id", advisor, Table(spark, f"{output_dir}/applicant_replies")).drop("prompt")
+
+
+def _farmer_advice(
+    spark: SparkSession, data_dir: str, output_dir: str, gold_dir: str | None, advisor: Advisor | None
+) -> DataFrame:
+    forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)
+    gold = inputs.scored_farms(spark, data_dir, gold_dir)
+    rated = gold.farms.withColumn("default_probability", forest.probability())
+    requests = materialize(with_advice(rated, gold.population, inputs.farm_actions(spark, data_dir))).select(
+        "farmer_id",
+        FARM_SCORE,
+        wording.farmer_prompt(feature_text(forest.nodes)).alias("prompt"),
+        F.col("advice").alias("fallback"),
+    )
+    return advise(requests, "farmer_id", advisor, Table(spark, f"{output_dir}/farmer_replies"))
+
+
 @job
 def advise_applicants_with_fallback(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, advisor: Advisor | None = APPLICANT_DRY_RUN
 ) -> DataFrame:
-    """Have ``advisor`` explain each decision, with the rule-based explanation wherever it doesn't.
+    """Have a text generator explain each decision, with the rule-based explanation wherever it fails.
 
-    The default is a dry run, and None uses the rules throughout. Replaces the table
+    The default ``advisor`` is a dry run, and None uses the rules throughout. Replaces the table
     ``applicant_advice``; replies are kept in ``applicant_replies`` and never asked for twice.
     """
-    forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
     output_dir = output_folder(spark, output_dir)
-    assessed = materialize(_decided(spark, data_dir, forest))
-    requests = explain(assessed).select(
-        "application_id",
-        "loan_status",
-        wording.applicant_prompt(feature_text(forest.nodes)).alias("prompt"),
-        F.col("explanation").alias("fallback"),
-    )
-    advice = advise(requests, "application_id", advisor, Table(spark, f"{output_dir}/applicant_replies"))
-    return Table(spark, f"{output_dir}/applicant_advice").replace(advice.drop("prompt"))
+    advice = _applicant_advice(spark, data_dir, output_dir, advisor)
+    return Table(spark, f"{output_dir}/applicant_advice").replace(advice)
 
 
 @job
@@ -82,22 +102,13 @@ def advise_farmers_with_fallback(
     gold_dir: str | None = None,
     advisor: Advisor | None = FARMER_DRY_RUN,
 ) -> DataFrame:
-    """Have ``advisor`` write each farmer an action plan, with their ranked actions wherever it doesn't.
+    """Have a text generator write each farmer an action plan, with their ranked actions wherever it fails.
 
-    The default is a dry run, and None uses the rules throughout. Replaces the table
+    The default ``advisor`` is a dry run, and None uses the rules throughout. Replaces the table
     ``farmer_advice``; replies are kept in ``farmer_replies`` and never asked for twice.
     """
-    forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)
     output_dir = output_folder(spark, output_dir)
-    gold = inputs.scored_farms(spark, data_dir, gold_dir)
-    rated = materialize(gold.farms.withColumn("default_probability", forest.probability()))
-    requests = with_advice(rated, gold.population, inputs.farm_actions(spark, data_dir)).select(
-        "farmer_id",
-        FARM_SCORE,
-        wording.farmer_prompt(feature_text(forest.nodes)).alias("prompt"),
-        F.col("advice").alias("fallback"),
-    )
-    advice = advise(requests, "farmer_id", advisor, Table(spark, f"{output_dir}/farmer_replies"))
+    advice = _farmer_advice(spark, data_dir, output_dir, gold_dir, advisor)
     return Table(spark, f"{output_dir}/farmer_advice").replace(advice)
 
 
@@ -106,10 +117,11 @@ def write_applicant_advice(spark: SparkSession, data_dir: str, output_dir: str |
     """Have the hosted language model explain each decision in under 200 words.
 
     Longer replies count as failures. Where no model is configured, all advice comes from the
-    rules, as ``advice_source`` shows.
+    rules, as ``advice_source`` shows. Replaces the table ``applicant_letters``.
     """
-    advisor = hosted_advisor(spark, wording.ADVICE_WORD_LIMIT)
-    return advise_applicants_with_fallback(spark, data_dir, output_dir, advisor).drop("reply")
+    output_dir = output_folder(spark, output_dir)
+    advice = _applicant_advice(spark, data_dir, output_dir, hosted_advisor(spark, wording.ADVICE_WORD_LIMIT))
+    return Table(spark, f"{output_dir}/applicant_letters").replace(advice.drop("reply"))
 
 
 @job
@@ -119,6 +131,8 @@ def write_farmer_action_plans(
     """Have the hosted language model write each farmer a step-by-step plan for raising their score.
 
     Where no model is configured, all advice comes from the rules, as ``advice_source`` shows.
+    Replaces the table ``farmer_action_plans``.
     """
-    plans = advise_farmers_with_fallback(spark, data_dir, output_dir, gold_dir, hosted_advisor(spark))
-    return plans.drop("prompt", "reply")
+    output_dir = output_folder(spark, output_dir)
+    advice = _farmer_advice(spark, data_dir, output_dir, gold_dir, hosted_advisor(spark))
+    return Table(spark, f"{output_dir}/farmer_action_plans").replace(advice.drop("prompt", "reply"))

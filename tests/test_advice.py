@@ -9,6 +9,7 @@ import pytest
 from farmcredit.models.generators import KEY_VARIABLE, ChatEndpoint, TextRequest
 from farmcredit.operators.advice import Advisor, advise
 from farmcredit.plans.advice import (
+    FARMER_DRY_RUN,
     advise_applicants_with_fallback,
     hosted_advisor,
     write_applicant_advice,
@@ -40,19 +41,25 @@ def advised(spark, folder, advisor, prompts):
 
 def test_a_restart_asks_only_about_failures_and_changed_prompts(spark, tmp_path):
     prompts = {1: "a", -2: "b", 3: "c"}
-    first = Advisor(replying("first", failing={-2}), threads=2, instalments=2)
+    first = Advisor("small", replying("first", failing={-2}), threads=2, instalments=2)
     assert advised(spark, tmp_path, first, prompts) == ["by rule", "first", "first"]
-    changed = prompts | {3: "new figures", 4: "d"}
-    assert advised(spark, tmp_path, Advisor(replying("second")), changed) == ["second", "first", "second", "second"]
+    second, changed = Advisor("small", replying("second")), prompts | {3: "new figures", 4: "d"}
+    assert advised(spark, tmp_path, second, changed) == ["second", "first", "second", "second"]
+
+
+def test_replies_of_a_dry_run_never_pass_for_real_advice(spark, tmp_path):
+    assert advised(spark, tmp_path, FARMER_DRY_RUN, {1: "a", 7: "b"}) == ["plan 1", "by rule"]
+    assert advised(spark, tmp_path, Advisor("small", replying("real")), {1: "a", 7: "b"}) == ["real"] * 2
+    assert advised(spark, tmp_path, None, {1: "a", 7: "b"}) == ["by rule"] * 2
 
 
 @pytest.mark.parametrize(
-    "advisor",
-    [None, Advisor(lambda: 1 / 0), Advisor(replying(" \n")), Advisor(replying(None)), Advisor(replying("\ud800"))],
-    ids=["absent", "cannot be set up", "blank", "no text", "broken text"],
+    "factory",
+    [lambda: 1 / 0, replying(" \n"), replying(None), replying("\ud800")],
+    ids=["cannot be set up", "blank", "no text", "broken text"],
 )
-def test_rules_stand_in_for_a_useless_generator(spark, tmp_path, advisor):
-    assert advised(spark, tmp_path, advisor, {1: "a", 2: "b"}) == ["by rule"] * 2
+def test_rules_stand_in_for_a_useless_generator(spark, tmp_path, factory):
+    assert advised(spark, tmp_path, Advisor("small", factory), {1: "a", 2: "b"}) == ["by rule"] * 2
 
 
 def test_applicants_fall_back_to_their_explanation(spark, awkward_dir):
