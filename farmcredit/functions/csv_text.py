@@ -7,6 +7,8 @@ by position to all files, so lines are split here and matched to their own file'
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from farmcredit.functions.parsing import lower_ascii
+
 # A comma and the field after it. Possessive matching keeps the time linear in the line's length.
 _FIELD = r',((?:[^",]++|"[^"]*+"?+)*+)'
 # An optional byte order mark and empty lines, then a line without its LF or CRLF.
@@ -34,9 +36,13 @@ def has_open_quote(line: str) -> Column:
     return F.expr(f"""(octet_length({line}) - octet_length(replace({line}, '"', ''))) % 2 = 1""")
 
 
+def _column_name(header: Column) -> Column:
+    return lower_ascii(F.btrim(F.regexp_replace(header, "[^A-Za-z0-9]+", "_"), F.lit("_")))
+
+
 def column_names(headers: str) -> Column:
     """Header fields in lower snake case: ``Crop Yield (kg/ha)`` gives ``crop_yield_kg_ha``."""
-    return F.expr(f"transform({headers}, header -> lower(btrim(regexp_replace(header, '[^A-Za-z0-9]+', '_'), '_')))")
+    return F.transform(headers, _column_name)
 
 
 def collisions(names: str) -> Column:

@@ -1,6 +1,6 @@
 """Numbers as the text that applicants and farmers see."""
 
-from string import Formatter
+from string import Formatter, ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +34,15 @@ def format_money(rupees: str) -> Column:
     return F.expr(f"concat('₹', format_number({rupees}, 0))")
 
 
+def format_title(name: str) -> Column:
+    """A column name as a title: ``cibil_score`` gives ``Cibil Score``.
+
+    ``initcap`` would do the same, but loads Unicode tables for seconds on every executor.
+    """
+    capitalized = f"concat(translate(left(word, 1), '{ascii_lowercase}', '{ascii_uppercase}'), substr(word, 2))"
+    return F.expr(f"array_join(transform(split({name}, '_'), word -> {capitalized}), ' ')")
+
+
 def fill_template(template: str, **values: Column) -> Column:
     """Fill each ``{name}`` with the given expression, or else with the column of that name."""
     parts = []

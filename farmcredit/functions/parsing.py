@@ -34,17 +34,11 @@ def is_blank(text: str) -> Column:
     return F.expr(rf"{text} RLIKE r'\A[ \t]*\z'")
 
 
-def normalize_crop(text: str) -> Column:
-    """A crop's name without padding and with ASCII letters in lower case; null if nothing is left."""
-    trimmed = F.btrim(text, F.lit(" \t"))
-    return F.nullif(F.translate(trimmed, ascii_uppercase, ascii_lowercase), F.lit(""))
-
+def lower_ascii(text: Column) -> Column:
+    """Text with its ASCII letters in lower case, and all other characters as they are."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
-def month_of(moment: str) -> Column:
-    """The first day of the month of a date or zoneless timestamp, whatever the session's time zone."""
-    return F.expr(f"trunc(cast({moment} AS date), 'MM')")
 
-
-def is_before(moment: str, cut_off: str) -> Column:
-    """Whether a zoneless timestamp lies before ``cut_off``, an ISO date or time."""
-    return F.col(moment) < F.to_timestamp_ntz(F.lit(cut_off))
+def normalize_crop(text: str) -> Column:
+    """A crop's name without padding and with ASCII letters in lower case; null if nothing is left."""
+    return F.nullif(lower_ascii(F.btrim(text, F.lit(" \t"))), F.lit(""))

@@ -59,6 +59,7 @@ class StoredForest:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, name: str) -> "StoredForest":
+        """The named forest of the node table at ``path``."""
         return cls(read_nodes(spark, path), name)
 
     def probability(self, *features: Column | str) -> Column:

@@ -38,6 +38,7 @@ class SkewNormal:
 
     @classmethod
     def with_mean(cls, mean: float, scale: float, shape: float) -> "SkewNormal":
+        """The distribution whose mean, rather than its location, is the given value."""
         return cls(mean - cls(0.0, scale, shape).mean, scale, shape)
 
     @property

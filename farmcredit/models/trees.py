@@ -87,6 +87,7 @@ class TreeSettings:
         return {"model_family": self.family, "max_depth": self.max_depth}
 
     def fit(self, training: TrainingSet) -> "TreeModel":
+        """Fit a model with these settings."""
         if not training.size:
             raise ValueError("there are no labelled cases to train on")
         shared = {
@@ -136,6 +137,7 @@ class TreeModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeModel":
+        """The model last saved at ``path``."""
         version = _saved_version(spark, path)
         notes = version.notes()
         settings = TreeSettings(**notes["settings"])

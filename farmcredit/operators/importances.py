@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farmcredit.domain import APPLICATION_FEATURES, RISK_FEATURES, RISK_MODEL
-from farmcredit.functions.formatting import fill_template, format_fixed
+from farmcredit.functions.formatting import fill_template, format_fixed, format_title
 from farmcredit.functions.wording import NO_IMPORTANCES
 
 TOP_FEATURES = 5
@@ -57,11 +57,8 @@ def forest_importances(nodes: DataFrame) -> DataFrame:
 
 def summarize_importances(ranked: DataFrame, model: str, keep: int = TOP_FEATURES) -> DataFrame:
     """Per model, its best features as the list ``top_features`` and as numbered lines in ``feature_text``."""
-    line = fill_template(
-        "{importance_rank}. {title}: {weight}",
-        title=F.initcap(F.translate("feature", "_", " ")),
-        weight=format_fixed("importance", 3),
-    )
+    title, weight = format_title("feature"), format_fixed("importance", 3)
+    line = fill_template("{importance_rank}. {title}: {weight}", title=title, weight=weight)
     best = (
         ranked.where(f"importance_rank <= {keep}")
         .withColumn("line", line)

@@ -68,15 +68,18 @@ class Population:
 
     @classmethod
     def of(cls, ranking: DataFrame, scales: MeasureScales, design: ScoreDesign) -> "Population":
+        """Freeze the ranking that ``scales`` and ``design`` have led to."""
         marks = landmarks(ranking, design)
         crowded = [mark.raw_ticks for mark in marks if mark.is_crowded]
         return cls(design, scales, marks[0].farms_total if marks else 0, score_steps(marks, design), crowded)
 
     @classmethod
     def from_notes(cls, notes: dict) -> "Population":
+        """The population that ``to_notes`` described."""
         return cls(**{**notes, "design": ScoreDesign(**notes["design"]), "scales": MeasureScales(**notes["scales"])})
 
     def to_notes(self) -> dict:
+        """The population as plain values, to be stored beside gold."""
         return asdict(self)
 
     def fill(self, farms: DataFrame) -> DataFrame:
@@ -84,6 +87,7 @@ class Population:
         return fill_missing(farms, self.scales.fill_values)
 
     def raw_ticks(self, changed: Mapping[str, str] | None = None) -> Column:
+        """A filled farm's raw score on this population's scales, optionally with ``changed`` measures."""
         return self.scales.raw_ticks(self.design.weights, changed)
 
     def scores_of(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:

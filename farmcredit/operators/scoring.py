@@ -92,6 +92,7 @@ class MeasuredFarms:
         return cls(farms, scales)
 
     def filled(self) -> DataFrame:
+        """The farms with medians for their missing measures, and ``filled_count``."""
         return fill_missing(self.unfilled, self.scales.fill_values)
 
     def weighed(self, design: ScoreDesign) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farmcredit.functions.parsing import month_of
+from farmcredit.functions.times import month_of
 from farmcredit.operators.keyed import latest_per_key
 
 

@@ -44,7 +44,11 @@ def _decided(spark: SparkSession, data_dir: str, forest: StoredForest) -> DataFr
 
 @job
 def build_applicant_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the prompt that asks a language model to explain each decision."""
+    """Build the prompt that asks a language model to explain each decision.
+
+    One row per valid application. The prompt holds the form, the decision and the model's five most important
+    features, and ``details`` lists the form's values as it quotes them.
+    """
     forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
     return _decided(spark, data_dir, forest).select(
         "application_id",

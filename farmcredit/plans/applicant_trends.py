@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from farmcredit.catalog import job
 from farmcredit.domain import APPROVAL_MODEL, MAX_SCORE, MIN_SCORE
 from farmcredit.functions.form import loan_to_income
-from farmcredit.functions.parsing import month_of
+from farmcredit.functions.times import month_of
 from farmcredit.models.skew_normal import fit_skew_normal
 from farmcredit.operators.assessment import APPLICATION_ORDER, latest_applications, with_reasons
 from farmcredit.operators.ordering import with_next_row
@@ -27,7 +27,11 @@ def _assessed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def monthly_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per month the reasons given for rejections. An application counts under each of its reasons."""
+    """Count per month the reasons given for rejections. An application counts under each of its reasons.
+
+    One row per month of submission and reason, so a month's shares can add up to more than 1. Many
+    ``multiple_factors`` mean that the rules no longer explain the model.
+    """
     rejected = with_reasons(_assessed(spark, data_dir)).where("tier = 'rejected'")
     given = rejected.select(
         "*",
@@ -47,7 +51,11 @@ def monthly_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def reapplication_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each rejection to the applicant's next valid attempt: what changed, and whether it worked."""
+    """Follow each rejection to the applicant's next valid attempt: what changed, and whether it worked.
+
+    One row per rejection of a known applicant, which shows whether people follow the advice. Attempts are
+    ordered by submission time, then id. The other columns are null if none follows.
+    """
     attempts = (
         _assessed(spark, data_dir)
         .where("applicant_id IS NOT NULL AND loan_status != 'Error'")
@@ -67,7 +75,11 @@ def reapplication_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_monthly_applicant_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many people applied in each month and up to it, and their median loan-to-income ratio."""
+    """Estimate how many people applied in each month and up to it, and their median loan-to-income ratio.
+
+    One row per month with valid applications. Their number is exact. People are counted with sketches, which
+    merge over months without a second pass, and the median is a ratio within 0.1% of the middle rank.
+    """
     months = (
         inputs.valid_applications(spark, data_dir)
         .groupBy(month_of("submitted_at").alias("submit_month"))

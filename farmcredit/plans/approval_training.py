@@ -17,12 +17,12 @@ from farmcredit.sources.tables import Table
 from farmcredit.sources.workspace import materialize, output_folder
 
 APPROVAL_MODEL_FOLDER = "approval_model"
-APPROVAL_FOREST = TreeSettings(RANDOM_FOREST, max_depth=8, num_trees=20)
+APPROVAL_FOREST = TreeSettings(RANDOM_FOREST, max_depth=8, num_trees=20, min_leaf_rows=5)
 APPROVAL_CANDIDATES = (
-    TreeSettings(RANDOM_FOREST, max_depth=4, num_trees=20),
+    TreeSettings(RANDOM_FOREST, max_depth=4, num_trees=20, min_leaf_rows=5),
     APPROVAL_FOREST,
-    TreeSettings(BOOSTED_TREES, max_depth=4, num_trees=10),
-    TreeSettings(BOOSTED_TREES, max_depth=8, num_trees=5, min_leaf_rows=5),
+    TreeSettings(BOOSTED_TREES, max_depth=4, num_trees=6, min_leaf_rows=5, learning_rate=0.5),
+    TreeSettings(BOOSTED_TREES, max_depth=8, num_trees=3, min_leaf_rows=5, learning_rate=0.5),
 )
 FOLDS = 3
 

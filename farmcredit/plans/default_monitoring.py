@@ -28,7 +28,11 @@ def _rated_outcomes(spark: SparkSession, data_dir: str, gold_dir: str | None, *b
 
 @job
 def default_model_metrics(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
-    """Rate the default model (``r2``, ``auc``) and the farm score (``score_auc``), overall and per issue year."""
+    """Rate the default model (``r2``, ``auc``) and the farm score (``score_auc``), overall and per issue year.
+
+    One row per ``cohort``: a year of issue, ``unknown`` for loans without a date, and ``all``. Every finished
+    loan of a scored farm counts. The ratings are null where only one outcome occurs.
+    """
     issue_year = F.expr("coalesce(string(year(issued_on)), 'unknown') AS issue_year")
     predictions = (
         _rated_outcomes(spark, data_dir, gold_dir, issue_year)
@@ -46,7 +50,11 @@ def default_model_metrics(spark: SparkSession, data_dir: str, gold_dir: str | No
 
 @job
 def default_calibration_table(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
-    """Compare predicted with observed default rates by decile of risk. Equal probabilities share a decile."""
+    """Compare predicted with observed default rates by decile of risk. Equal probabilities share a decile.
+
+    One row per decile that has finished loans. If the probabilities shown to farmers are honest,
+    ``mean_probability`` is close to ``default_rate`` in every row.
+    """
     outcomes = _rated_outcomes(spark, data_dir, gold_dir)
     counts = outcomes.groupBy("probability").agg(F.expr("sum(loans) AS loans"), F.expr("sum(defaults) AS defaults"))
     ranked = running_totals(materialize(counts), "probability", ["loans"], _PROBABILITY_BLOCK)
@@ -62,7 +70,11 @@ def default_calibration_table(spark: SparkSession, data_dir: str, gold_dir: str
 
 @job
 def default_rate_by_score_band(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
-    """Give the default rate in each band of the farm score, and that of lending only from the band up."""
+    """Give the default rate in each band of the farm score, and that of lending only from the band up.
+
+    One row for each of the twelve bands of 50 points, empty ones included; the last also holds 900. It tests
+    the score against real outcomes, and shows where a lending threshold belongs.
+    """
     farms = inputs.scored_farms(spark, data_dir, gold_dir).farms
     band_start = f"least({FARM_SCORE} - ({FARM_SCORE} - {MIN_SCORE}) % {BAND_WIDTH}, {MAX_SCORE - BAND_WIDTH})"
     banded = attach_outcomes(farms, inputs.finished_loans(spark, data_dir), how="left").selectExpr(
@@ -84,7 +96,11 @@ def default_rate_by_score_band(spark: SparkSession, data_dir: str, gold_dir: str
 
 @job
 def default_risk_response_curves(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
-    """Show mean score and default risk as one measure is moved across its range in every farm."""
+    """Show mean score and default risk as one measure is moved across its range in every farm.
+
+    One row per measure and each of five evenly spaced values. Advice points the right way only where risk falls
+    as the score rises.
+    """
     forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)
     gold = inputs.scored_farms(spark, data_dir, gold_dir)
     minima, maxima = gold.population.scales.minima, gold.population.scales.maxima

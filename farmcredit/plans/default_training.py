@@ -54,7 +54,11 @@ def _labelled_loans(spark: SparkSession, data_dir: str, farms: DataFrame) -> Dat
 
 @job
 def build_default_training_set(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
-    """Give each finished loan its farm's features. A farmer's loans are all held out or none is."""
+    """Give each finished loan its farm's features. A farmer's loans are all held out or none is.
+
+    One row per repaid or defaulted loan of a scored farm. One farmer's loans share their features, so splitting
+    by loan would leak the held-out answers into training.
+    """
     loans = _labelled_loans(spark, data_dir, inputs.scored_farms(spark, data_dir, gold_dir).farms)
     is_holdout = is_held_out("farmer_id").alias("is_holdout")
     return loans.select("loan_id", "farmer_id", *RISK_FEATURES, "defaulted", is_holdout)
@@ -68,7 +72,11 @@ def train_default_forest(
     gold_dir: str | None = None,
     settings: TreeSettings = RISK_FOREST,
 ) -> DataFrame:
-    """Train and save ``default_forest``, then give every farmer a default probability, borrower or not."""
+    """Train and save ``default_forest``, then give every farmer a default probability, borrower or not.
+
+    One row per farmer, scored by the reloaded model. ``training_loans`` counts their loans that it was fitted
+    on, which is 0 for the held-out fifth of the farmers.
+    """
     model_path = f"{output_folder(spark, output_dir)}/default_forest"
     farms = inputs.scored_farms(spark, data_dir, gold_dir).farms.select("farmer_id", *RISK_FEATURES)
     fitted_loans = inputs.finished_loans(spark, data_dir).where(~is_held_out("farmer_id"))
@@ -86,7 +94,11 @@ def train_default_boosted(
     gold_dir: str | None = None,
     settings: TreeSettings = RISK_BOOSTED,
 ) -> DataFrame:
-    """Train and save ``default_boosted``, log its held-out metrics in ``runs``, and score the held-out loans."""
+    """Train and save ``default_boosted``, log its held-out metrics in ``runs``, and score the held-out loans.
+
+    One row per held-out loan, scored by the reloaded model. The number of iterations is fixed, so held-out
+    labels don't even decide when boosting stops.
+    """
     output_dir, experiment = output_folder(spark, output_dir), "default_boosted"
     model_path = f"{output_dir}/{experiment}"
     outcomes, held_out = borrower_outcomes(spark, data_dir, gold_dir), is_held_out("farmer_id")
@@ -107,6 +119,8 @@ def select_default_model(
 ) -> DataFrame:
     """Try forests and boosted trees of several depths, and choose by R-squared on held-out farmers' loans.
 
+    One row per trial. Ties go to the shallower model, then to the forest.
+
     Saves every model under ``default_trials``, logs it in ``runs``, and marks the best for
     ``load_best_model``.
     """
@@ -143,7 +157,11 @@ def learned_default_importances(
 def backtest_default_model(
     spark: SparkSession, data_dir: str, gold_dir: str | None = None, settings: TreeSettings = RISK_FOREST
 ) -> DataFrame:
-    """Rate, for each year, a model trained on earlier years' loans with the farm details known at issue."""
+    """Rate, for each year, a model trained on earlier years' loans with the farm details known at issue.
+
+    One row per year of issue but the first. It shows how a model would have done on loans still to come, which
+    a split by farmer can't.
+    """
     loans = inputs.finished_loans(spark, data_dir)
     known = inputs.farms_at_issue(spark, data_dir, loans, gold_dir)
     issue_days = attach_outcomes(known, loans, on=["farmer_id", "issued_on"])

@@ -27,19 +27,31 @@ def log_experiment_runs(
 
 @job
 def best_run_per_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick each experiment's best finished run by R-squared, with the path of its model."""
+    """Pick each experiment's best finished run by R-squared, with the path of its model.
+
+    One row per experiment, with each run in its latest state. Failed and unfinished runs never win, ties go to
+    the lowest run id, and an experiment without a winner keeps null columns.
+    """
     return best_runs(summarize_runs(fold_entries(read_raw(spark, data_dir, "experiment_runs"))))
 
 
 @job
 def stored_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the features of every stored forest by their share of its splits' gain."""
+    """Rank the features of every stored forest by their share of its splits' gain.
+
+    One row per model and feature, unused features included. A model's importances add up to 1; one whose splits
+    gain nothing has no rows.
+    """
     return forest_importances(read_raw(spark, data_dir, "forest_nodes"))
 
 
 @job
 def top_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each stored forest's five most important features as the text that prompts quote."""
+    """List each stored forest's five most important features as the text that prompts quote.
+
+    One row per model, with lines such as ``1. Cibil Score: 0.812``, or a fixed sentence for a model without
+    importances.
+    """
     nodes = read_raw(spark, data_dir, "forest_nodes")
     summaries = summarize_importances(forest_importances(nodes), "model_name")
     models = nodes.select("model_name").distinct()

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from farmcredit.catalog import job
 from farmcredit.domain import EXCELLENT_SCORE, FARM_SCORE, LENDING_SCORE, MEASURES, MIN_SCORE, TICKS
 from farmcredit.functions.literals import double_sql
-from farmcredit.functions.parsing import is_before, normalize_crop
+from farmcredit.functions.parsing import normalize_crop
+from farmcredit.functions.times import is_before
 from farmcredit.operators.joins import hot_keys, salted_join
 from farmcredit.operators.ordering import count_reached
 from farmcredit.operators.population import MID_RANK, landmarks, rank_raw_scores, score_farms, score_steps
@@ -31,6 +32,10 @@ def build_farm_gold(
 ) -> DataFrame:
     """Give every farmer a credit score from 300 to 900, by their rank in weighted farm measures.
 
+    ``raw_score`` is the weighted sum of the measures, each scaled to 0..1 over all farms. ``percentile`` is the
+    share of farms with a lower one, ties counting half, and the score is that quantile of the design's
+    distribution.
+
     Replaces the tables ``farms_silver`` and ``farmers_scored_gold``.
     """
     output_dir = output_folder(spark, output_dir)
@@ -41,7 +46,11 @@ def build_farm_gold(
 
 @job
 def approx_farm_scores(spark: SparkSession, data_dir: str, design: ScoreDesign = STANDARD_DESIGN) -> DataFrame:
-    """Score all farms from a quantile sketch, which spares the shuffles of an exact ranking."""
+    """Score all farms from a quantile sketch, which spares the shuffles of an exact ranking.
+
+    One row per farmer, with gold's raw score and a percentile within 0.001 of gold's. Equal raw scores get
+    equal results, and a higher one never scores lower.
+    """
     farms = MeasuredFarms.of(inputs.current_farms(spark, data_dir)).weighed(design)
     shares = (np.arange(_GRID_POINTS) + 0.5) / _GRID_POINTS
     grid = farms.approxQuantile("raw_ticks", shares.tolist(), _SKETCH_ERROR) or [0]
@@ -55,7 +64,11 @@ def approx_farm_scores(spark: SparkSession, data_dir: str, design: ScoreDesign =
 
 @job
 def farm_score_components(spark: SparkSession, data_dir: str, design: ScoreDesign = STANDARD_DESIGN) -> DataFrame:
-    """Break each farm's raw score down by measure: scaled value, contribution and remaining room."""
+    """Break each farm's raw score down by measure: scaled value, contribution and remaining room.
+
+    Five rows per farmer, whose contributions add up to the raw score. ``headroom`` is what the best value in
+    the population would add, and ``was_filled`` marks values that were never reported.
+    """
     measured = MeasuredFarms.of(inputs.current_farms(spark, data_dir))
 
     def component(name: str, weight: float) -> Column:
@@ -73,7 +86,11 @@ def farm_score_components(spark: SparkSession, data_dir: str, design: ScoreDesig
 
 @job
 def farm_score_distribution(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
-    """Describe the scores of all farms and of each district, to audit them against their design."""
+    """Describe the scores of all farms and of each district, to audit them against their design.
+
+    One row per ``area``: a district id, ``unknown`` for farms without one, and ``all``. Scores are always those
+    of the whole population.
+    """
     farms = inputs.scored_farms(spark, data_dir, gold_dir).farms
     # An area has at most 601 different scores, so its exact median needs only their counts.
     counts = farms.groupBy("district_id", F.col(FARM_SCORE).alias("score")).agg(
@@ -96,7 +113,11 @@ def farm_score_distribution(spark: SparkSession, data_dir: str, gold_dir: str |
 
 @job
 def farm_score_shift(spark: SparkSession, data_dir: str, old_build_before: str = "2025-01-01") -> DataFrame:
-    """Compare each score with that from the reports received before a date, and name the cause of the change."""
+    """Compare each score with that from the reports received before a date, and name the cause of the change.
+
+    One row per farmer. Scores are ranks, so besides ``own_report`` and ``new_farm`` the cause can be that only
+    the ``population`` changed.
+    """
     reports = read_raw(spark, data_dir, "farm_reports")
     builds = {"old": reports.where(is_before("received_at", old_build_before)), "new": reports}
 
@@ -116,7 +137,11 @@ def farm_score_shift(spark: SparkSession, data_dir: str, old_build_before: str =
 
 @job
 def score_weight_sensitivity(spark: SparkSession, data_dir: str, design: ScoreDesign = STANDARD_DESIGN) -> DataFrame:
-    """Show how far scores move when one measure's weight is set to 0. All variants share one ranking job."""
+    """Show how far scores move when one measure's weight is set to 0. All variants share one ranking job.
+
+    One row per measure, which shows how much a hand-set weight matters to farmers. The other weights stay as
+    they are, and the whole population is ranked anew.
+    """
     measured = MeasuredFarms.of(inputs.current_farms(spark, data_dir))
     variants = {"ordinary": design.weights} | {name: design.weights | {name: 0.0} for name in MEASURES}
     raw_scores = [measured.scales.raw_ticks(weights).alias(name) for name, weights in variants.items()]
@@ -140,7 +165,11 @@ def score_weight_sensitivity(spark: SparkSession, data_dir: str, design: ScoreDe
 
 @job
 def district_peer_percentile(spark: SparkSession, data_dir: str, design: ScoreDesign = STANDARD_DESIGN) -> DataFrame:
-    """Rank each farm among those of its district and crop, so that local rain and soil don't mask good farming."""
+    """Rank each farm among those of its district and crop, so that local rain and soil don't mask good farming.
+
+    One row per farmer. Crop names are compared without padding and ASCII case, and a missing district or crop
+    is a group of its own. Rank 1 is the best; ``percentile`` is gold's, for comparison.
+    """
     with_crop = inputs.current_farms(spark, data_dir, "crop").withColumn("crop", normalize_crop("crop"))
     farms = MeasuredFarms.of(with_crop).weighed(design)
     among_all = rank_raw_scores(farms).selectExpr("raw_ticks", f"{MID_RANK} AS percentile")

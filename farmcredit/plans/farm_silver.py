@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from farmcredit.catalog import job
 from farmcredit.domain import MEASURES, REPORTED_MEASURES
-from farmcredit.functions.parsing import is_blank, month_of, parse_measure
+from farmcredit.functions.parsing import is_blank, parse_measure
+from farmcredit.functions.times import month_of
 from farmcredit.operators.changes import as_first_load, latest_with_change_kind
 from farmcredit.operators.farms import REPORT_ORDER, current_reports, parse_reports
 from farmcredit.operators.keyed import drop_copies, latest_per_key
@@ -35,6 +36,10 @@ _QUANTILE_ACCURACY = 2000
 def build_farm_silver(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the reports into one typed row per farmer, with district conditions and no missing measure.
 
+    A farmer's current report is the last one made, whenever it arrived. A measure that is not a plain number is
+    missing and takes the median over all farms; older reports don't stand in. ``filled_count`` says how many of
+    a row's measures were filled.
+
     Replaces the table ``farms_silver``.
     """
     return publish_silver(inputs.current_farms(spark, data_dir), output_folder(spark, output_dir))
@@ -44,14 +49,22 @@ def build_farm_silver(spark: SparkSession, data_dir: str, output_dir: str | None
 def fill_missing_by_strategy(
     spark: SparkSession, data_dir: str, strategies: Mapping[str, str | float] | None = None
 ) -> DataFrame:
-    """Treat each measure's missing values in its own way: ``drop``, ``mean``, ``median`` or a constant."""
+    """Treat each measure's missing values in its own way: ``drop``, ``mean``, ``median`` or a constant.
+
+    An alternative to silver's medians, with one row per farmer who is not dropped. By default farms without a
+    yield are dropped, size takes the mean, fertilizer 0, and rain and soil their medians.
+    """
     farms = materialize(inputs.current_farms(spark, data_dir).select("farmer_id", *MEASURES))
     return handle_missing(farms, strategies or DEFAULT_STRATEGIES)
 
 
 @job
 def approx_fill_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each measure's median and outer percentiles in a single pass, and count its gaps."""
+    """Estimate each measure's median and outer percentiles in a single pass, and count its gaps.
+
+    One row per measure, over the current farms before filling. Each estimate is a value that occurs, within
+    0.05% of the wanted rank.
+    """
 
     def summary(name: str) -> str:
         quantiles = f"percentile_approx({name}, array(0.01, 0.5, 0.99), {_QUANTILE_ACCURACY})"
@@ -70,7 +83,11 @@ def approx_fill_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def farm_input_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per month and measure the raw entries that are null, blank, unreadable or usable."""
+    """Count per month and measure the raw entries that are null, blank, unreadable or usable.
+
+    Filling hides bad input, so this looks at it first. Every report counts once, under the month in which it
+    arrived, including superseded reports and those without a farmer.
+    """
     reports = read_raw(spark, data_dir, "farm_reports").withColumn("received_month", month_of("received_at"))
     entries = (
         drop_copies(reports.select("report_id", "received_month", *REPORTED_MEASURES), "report_id")
@@ -94,6 +111,9 @@ def merge_farm_updates(
 ) -> DataFrame:
     """Keep each farmer's current report in the table ``current_farms``, one delivery at a time.
 
+    A newer report replaces the row whole, and a late older one changes nothing. Measures are typed but not
+    filled, and ``change_kind`` compares each row with the first load.
+
     The rising ``cut_offs`` divide the reports by arrival. Those before the first are loaded if the
     table is new, and each later delivery is merged into what is stored.
     """
@@ -111,7 +131,11 @@ def merge_farm_updates(
 
 @job
 def farm_yield_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize each farmer's yearly yields as credit features: level, worst year, spread and trend."""
+    """Summarize each farmer's yearly yields as credit features: level, worst year, spread and trend.
+
+    A year's yield is that of its last report with a readable one. One row per farmer who has such a year. The
+    trend is the least-squares slope in kg/ha a year, null for a single year.
+    """
     harvests = (
         read_raw(spark, data_dir, "farm_reports")
         .withColumns({"year": F.year("reported_at"), "harvest": parse_measure("crop_yield_kg_ha")})

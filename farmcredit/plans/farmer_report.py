@@ -18,7 +18,11 @@ REPORT_TABLE = "farmer_report"
 def rank_farm_actions(
     spark: SparkSession, data_dir: str, gold_dir: str | None = None, top: int = ADVISED_ACTIONS
 ) -> DataFrame:
-    """Find the single changes that would raise each farmer's score the most."""
+    """Find the single changes that would raise each farmer's score the most.
+
+    Each action is tried once, on its own, against the unchanged population. Up to ``top`` rows per farmer, only
+    for actions that gain; ties go to the lower action id.
+    """
     gold = inputs.scored_farms(spark, data_dir, gold_dir)
     ranked = rank_actions(gold.farms, gold.population, inputs.farm_actions(spark, data_dir), top)
     return ranked.select("farmer_id", "action_rank", "action_id", "new_score", "score_gain")
@@ -28,7 +32,11 @@ def rank_farm_actions(
 def plan_steps_to_target_score(
     spark: SparkSession, data_dir: str, gold_dir: str | None = None, target: int = LENDING_SCORE
 ) -> DataFrame:
-    """Give each farmer below ``target`` a sequence of changes that leads to it, or as near as possible."""
+    """Give each farmer below ``target`` a sequence of changes that leads to it, or as near as possible.
+
+    One row per such farmer. Every step takes the action that gains most on top of the earlier ones and is not
+    used up. ``reached`` is false where the actions run out first.
+    """
     gold = inputs.scored_farms(spark, data_dir, gold_dir)
     plan = greedy_plan(gold.population, inputs.farm_actions(spark, data_dir), target)
     planned = gold.farms.where(f"{FARM_SCORE} < {target}").withColumn("plan", plan)

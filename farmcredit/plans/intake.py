@@ -18,7 +18,11 @@ from farmcredit.sources.workspace import output_folder
 
 @job
 def parse_application_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn raw JSON requests into typed forms. A bad payload is flagged and stops nothing."""
+    """Turn raw JSON requests into typed forms. A bad payload is flagged and stops nothing.
+
+    One row per request. A payload that is not exactly one JSON object has ``is_malformed`` set and no fields.
+    The form's domains are not checked here.
+    """
     requests = read_raw(spark, data_dir, "application_requests").select("request_id", "payload")
     return drop_copies(parse_payloads(requests), "request_id")
 
@@ -27,6 +31,9 @@ def parse_application_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_applications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every application against the form, and name each field that fails.
 
+    One row per application. A null always fails, text must match exactly, and ``violations`` is empty for a
+    valid form.
+
     Writes ``applications_valid``, and ``applications_quarantine`` with the values and violations
     of the others.
     """
@@ -46,7 +53,11 @@ def validate_applications(spark: SparkSession, data_dir: str, output_dir: str |
 
 @job
 def encode_application_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out each application's eleven model features, and say whether all are present."""
+    """Lay out each application's eleven model features, and say whether all are present.
+
+    One row per application, valid or not. Numbers are neither scaled nor filled, so the rows show exactly what
+    a model would be given.
+    """
     forms = read_raw(spark, data_dir, "loan_applications").select("application_id", *APPLICATION_FEATURES)
     complete = " AND ".join(f"{name} IS NOT NULL" for name in APPLICATION_FEATURES)
     encoded = drop_copies(forms.withColumns(form.encoded_features()), "application_id")
@@ -55,7 +66,11 @@ def encode_application_features(spark: SparkSession, data_dir: str) -> DataFrame
 
 @job
 def application_key_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each application its loan-to-income ratio and total assets, with their display text."""
+    """Give each application its loan-to-income ratio and total assets, with their display text.
+
+    One row per application, valid or not. The ratio is 999 for an income of 0 or less, and a null figure has no
+    text.
+    """
     amounts = inputs.received_applications(spark, data_dir).drop(*CATEGORY_FIELDS)
     figures = {"loan_to_income": form.loan_to_income(), "total_assets": form.total_assets()}
     return drop_copies(amounts.withColumns(figures), "application_id").select(

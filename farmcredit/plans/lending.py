@@ -23,7 +23,11 @@ def _borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def score_at_loan_issue(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
-    """Give every loan the score and default risk that the farm details known on its issue day imply."""
+    """Give every loan the score and default risk that the farm details known on its issue day imply.
+
+    An audit of past lending, with one row per loan. Only reports received before the issue day count, and they
+    are scored against today's population. Loans without such a report keep null columns.
+    """
     forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)
     loans = read_raw(spark, data_dir, "loan_history").select("loan_id", "farmer_id", "issued_on")
     known = inputs.farms_at_issue(spark, data_dir, loans, gold_dir).select(
@@ -47,7 +51,11 @@ def score_at_loan_issue(spark: SparkSession, data_dir: str, gold_dir: str | None
 
 @job
 def thin_file_coverage_by_district(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
-    """Count per district the farmers who never had a loan, and those whom the farm score makes creditworthy."""
+    """Count per district the farmers who never had a loan, and those whom the farm score makes creditworthy.
+
+    One row per district with farms, which shows how far the score widens access to credit. Any loan at all
+    makes a farmer a borrower, and a score of 650 makes them eligible.
+    """
     farms = inputs.scored_farms(spark, data_dir, gold_dir).farms
     marked = farms.join(_borrowers(spark, data_dir), "farmer_id", "left").withColumn("thin", F.isnull("borrowed"))
     districts = marked.groupBy("district_id").agg(
@@ -65,7 +73,11 @@ def thin_file_coverage_by_district(spark: SparkSession, data_dir: str, gold_dir:
 def shortlist_thin_file_farms(
     spark: SparkSession, data_dir: str, gold_dir: str | None = None, top: int = 10
 ) -> DataFrame:
-    """List each district's safest creditworthy farmers who never had a loan, for lenders to approach."""
+    """List each district's safest creditworthy farmers who never had a loan, for lenders to approach.
+
+    Up to ``top`` rows per district, among farmers who score at least 650. They are ranked by probability of
+    default, then by score, then by id.
+    """
     forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)
     farms = inputs.scored_farms(spark, data_dir, gold_dir).farms
     candidates = (
@@ -107,7 +119,11 @@ def open_loan_risk_by_district(spark: SparkSession, data_dir: str, gold_dir: str
 def drought_stress_test(
     spark: SparkSession, data_dir: str, gold_dir: str | None = None, cuts_percent: Sequence[int] = DROUGHT_CUTS_PERCENT
 ) -> DataFrame:
-    """Rescore every farm with less rain and yield against today's population, and total by district."""
+    """Rescore every farm with less rain and yield against today's population, and total by district.
+
+    One row per cut and district, which shows where a drought would hurt most. The population stays frozen, as
+    ranking anew would hide a loss that all farms share. A cut of 0 gives the published figures.
+    """
     forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)
     gold = inputs.scored_farms(spark, data_dir, gold_dir)
     scenarios = gold.farms.withColumn("cut_percent", F.explode(F.lit(list(cuts_percent))))

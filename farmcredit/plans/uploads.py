@@ -24,7 +24,11 @@ RECORDS_SCHEMA = f"file_name string, line_id bigint, farmer_id bigint, district_
 
 @job
 def normalize_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map each uploaded file's headers to column names, and flag those that would collide."""
+    """Map each uploaded file's headers to column names, and flag those that would collide.
+
+    One row per file and header field, which shows before loading which files would be refused. The header is a
+    file's first line that is not empty.
+    """
     headers = (
         read_raw(spark, data_dir, "crop_yield_files")
         .withColumn("header", first_line("csv_text"))
@@ -51,6 +55,10 @@ def ingest_csv_bronze(
 ) -> DataFrame:
     """Load CSV files into a bronze table of unchanged text, setting unreadable lines and files aside.
 
+    One row per data line, repeats included, with fields matched by header name. Every line break ends a line,
+    even inside quotes. Lines with unbalanced quotes or the wrong number of fields, and files whose headers
+    collide, are quarantined with a reason.
+
     Reads the files in ``landing_dir``; without one, the uploads in ``crop_yield_files`` are landed
     first. Replaces the tables ``crop_yields_bronze`` and ``crop_yields_quarantine``.
     """
@@ -68,7 +76,8 @@ def score_csv_to_gold(
     """Take CSV files all the way to a gold table in which every line is a scored farm record.
 
     Replaces the tables of ``ingest_csv_bronze``, then ``farms_silver`` and ``farmers_scored_gold``.
-    Rows without a readable farmer go to ``farms_quarantine``.
+    Rows without a readable farmer go to ``farms_quarantine``. A farmer can have several records
+    here, so don't pass this output folder to other jobs as their ``gold_dir``.
     """
     output_dir = output_folder(spark, output_dir)
     bronze = _publish_bronze(spark, data_dir, output_dir, landing_dir)

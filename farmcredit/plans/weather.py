@@ -21,6 +21,9 @@ def _yearly_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_conditions_from_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the station feed, with its corrections and gaps, into yearly rainfall and soil per district.
 
+    One row per district and year. Only the last reading received for a station's month counts, even if its
+    values are unusable. ``months_covered`` shows how complete a year's rainfall is.
+
     Replaces the table ``yearly_conditions``.
     """
     table = Table(spark, f"{output_folder(spark, output_dir)}/yearly_conditions")

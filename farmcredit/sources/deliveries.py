@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farmcredit.functions.parsing import is_before
+from farmcredit.functions.times import is_before
 
 
 def split_at(rows: DataFrame, moment: str, cut_offs: Sequence[str]) -> list[DataFrame]:

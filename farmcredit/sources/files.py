@@ -24,12 +24,15 @@ class Folder:
         return self._fs.listStatus(self._root) if self.exists() else []
 
     def exists(self) -> bool:
+        """Whether there is a folder or file at the path."""
         return self._fs.exists(self._root)
 
     def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._root)
 
     def contains(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
         return self._fs.exists(self._child(name))
 
     def names(self) -> list[str]:
@@ -43,6 +46,7 @@ class Folder:
         ]
 
     def read(self, name: str) -> bytes:
+        """The whole content of a small file."""
         stream = self._fs.open(self._child(name))
         try:
             return bytes(stream.readAllBytes())

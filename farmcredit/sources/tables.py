@@ -29,6 +29,7 @@ class Version:
     label: str
 
     def is_committed(self) -> bool:
+        """Whether the version was written to its end."""
         return Folder(self.spark, self.path).contains(COMMIT_FILE)
 
     def commit(self, notes: dict) -> None:
@@ -36,6 +37,7 @@ class Version:
         Folder(self.spark, self.path).write(COMMIT_FILE, json.dumps(notes).encode())
 
     def notes(self) -> dict:
+        """What was committed with the version."""
         return json.loads(Folder(self.spark, self.path).read(COMMIT_FILE))
 
 
@@ -72,6 +74,7 @@ class VersionedFolder:
         return [path for match in self._numbered() if (path := f"{self.path}/{match[0]}") < oldest_live]
 
     def exists(self) -> bool:
+        """Whether anything has been committed."""
         return bool(self.live_versions())
 
     def current(self) -> Version:
@@ -116,6 +119,7 @@ class Table(VersionedFolder):
         return write_version(self.draft(f"batch-{batch}"), rows, file_format=self._file_format)
 
     def read(self) -> DataFrame:
+        """The table's committed rows. Later writes don't change what is returned."""
         return read_versions(*self._required_versions())
 
 
@@ -132,6 +136,7 @@ class KeyedTable:
         self._max_batches = max_batches
 
     def exists(self) -> bool:
+        """Whether anything has been committed."""
         return self._table.exists()
 
     def merge(self, rows: DataFrame) -> DataFrame:
@@ -152,5 +157,6 @@ class KeyedTable:
         return stored
 
     def read(self) -> DataFrame:
+        """The committed rows, one per key."""
         versions = self._table.live_versions()
         return self._fold(read_versions(*versions)) if len(versions) > 1 else read_versions(self._table.current())

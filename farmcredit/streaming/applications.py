@@ -47,7 +47,11 @@ def start_request_service(
 
 @job
 def serve_application_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay all raw requests through the request service, and return its responses."""
+    """Replay all raw requests through the request service, and return its responses.
+
+    One row per request, however late or often it comes, with the decision and explanation that a batch run
+    would give. A bad payload gets an error response.
+    """
     output_dir, model_path = output_folder(spark, output_dir), raw_path(data_dir, "forest_nodes")
     replay(
         read_raw(spark, data_dir, "application_requests"),
@@ -79,7 +83,11 @@ def start_latest_assessments(
 
 @job
 def stream_latest_assessment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay all applications through the stream of latest assessments, and return its table."""
+    """Replay all applications through the stream of latest assessments, and return its table.
+
+    One row per applicant, for their last submitted application even if that is an error. Applicants never
+    expire, and a late older application changes nothing.
+    """
     output_dir, model_path = output_folder(spark, output_dir), raw_path(data_dir, "forest_nodes")
     replay(
         read_raw(spark, data_dir, "loan_applications"),
@@ -114,7 +122,11 @@ def start_daily_decisions(
 
 @job
 def stream_daily_decisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay all applications through the stream of daily totals, and return its table."""
+    """Replay all applications through the stream of daily totals, and return its table.
+
+    One row per day of submission and tier, for a dashboard. An application counts once, under its own day
+    however late it arrives, and is late if that took more than 24 hours.
+    """
     output_dir, model_path = output_folder(spark, output_dir), raw_path(data_dir, "forest_nodes")
     replay(
         read_raw(spark, data_dir, "loan_applications"),

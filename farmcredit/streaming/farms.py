@@ -105,7 +105,10 @@ def start_gold_refresh(
 
 @job
 def stream_farm_gold_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay all farm reports through the gold refresh, and return the gold that was published last."""
+    """Replay all farm reports through the gold refresh, and return the gold that was published last.
+
+    One row per farmer, equal to what ``build_farm_gold`` gives for all reports at once.
+    """
     output_dir = output_folder(spark, output_dir)
     replay(
         read_raw(spark, data_dir, "farm_reports"),

@@ -45,7 +45,11 @@ def start_bronze_loader(
 
 @job
 def stream_csv_bronze(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land all uploads for the bronze loader in order of arrival, and return its ledger."""
+    """Land all uploads for the bronze loader in order of arrival, and return its ledger.
+
+    One row per file, which is ``loaded``, ``empty`` or ``refused``, with its numbers of lines in bronze and in
+    the quarantine. Files with equal content but different names are all loaded.
+    """
     output_dir = output_folder(spark, output_dir)
     landing_dir = f"{output_dir}/landing/{BRONZE_TABLE}"
     replay(

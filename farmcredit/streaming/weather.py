@@ -41,7 +41,11 @@ def start_district_rainfall(
 
 @job
 def stream_district_rainfall(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the station feed through the rainfall stream, and return its table."""
+    """Replay the station feed through the rainfall stream, and return its table.
+
+    One row per district and month that still has a reading after all corrections. The mean and maximum cover
+    the usable values only.
+    """
     output_dir = output_folder(spark, output_dir)
     replay(
         read_raw(spark, data_dir, "station_readings"),
