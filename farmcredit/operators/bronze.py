@@ -13,6 +13,7 @@ from farmcredit.sources.workspace import materialize
 
 BRONZE_COLUMNS = ("farmer_id", "district_id", *REPORTED_MEASURES, "crop_name", "remarks_if_any")
 
+_TEXT_BYTES_PER_TASK = 128 * 2**20
 _WITHOUT_CR = "if(endswith(line, chr(13)), left(line, length(line) - 1), line)"
 
 
@@ -42,26 +43,32 @@ class BronzeLoad:
 
 def _describe_files(lines: DataFrame) -> DataFrame:
     """One row per file, with its header's position and column names and its ``load_state``."""
-    files = lines.groupBy("file_name").agg(
-        F.expr(f"min(if(line IN ('', chr(13)), NULL, struct(split_start, line_id, {_WITHOUT_CR} AS text))) AS header"),
-        F.expr("max(struct(split_start, line_id)).line_id AS last_id"),
-        F.expr("max(file_size) - sum(octet_length(line) + 1) AS unread_bytes"),
+    placed = lines.withColumn("placed", F.expr(f"struct(split_start, line_id, {_WITHOUT_CR} AS text)"))
+    files = placed.groupBy("file_name").agg(
+        F.expr("min(placed) FILTER (WHERE placed.text != '') AS first_filled"),
+        F.expr("max(placed) AS last"),
+        F.expr("max(file_size) AS file_size"),
+        F.expr("sum(octet_length(line) + 1) AS line_bytes"),
     )
+    # Counting an LF for every line overshoots the file's size by one byte if the last line has none.
+    unended = F.expr(f"if(file_size - line_bytes + 1 IN (0, {len(BOM_UTF8)}), last, NULL)")
     named = (
-        files.withColumn("headers", split_fields("header.text"))
+        files.withColumn("unended", unended)
+        .withColumn("header", F.coalesce("first_filled", "unended"))
+        .withColumn("headers", split_fields("header.text"))
         .withColumn("names", column_names("headers"))
         .withColumn("collides", collisions("names"))
     )
     return named.selectExpr(
         "file_name",
+        "file_size",
         "header",
         "names",
+        "unended.line_id AS unended_id",
         "filter(headers, (field, place) -> collides[place]) AS colliding",
         """CASE WHEN header IS NULL THEN 'empty'
                 WHEN array_contains(collides, true) THEN 'refused'
                 ELSE 'loaded' END AS load_state""",
-        # Counting an LF for every line overshoots by one byte if the last line has none.
-        f"if(unread_bytes + 1 IN (0, {len(BOM_UTF8)}), last_id, NULL) AS unended_id",
     )
 
 
@@ -96,7 +103,10 @@ def load_bronze(landed_lines: DataFrame) -> BronzeLoad:
     """
     lines = materialize(landed_lines.withColumn("line_id", F.monotonically_increasing_id()))
     files = materialize(_describe_files(lines))
-    data = _data_lines(lines, files)
+    # Small uploads are read by many tasks, and would otherwise become as many small files in bronze.
+    landed_bytes = files.agg(F.sum("file_size")).first()[0] or 0
+    tasks = max(landed_bytes // _TEXT_BYTES_PER_TASK + 1, lines.sparkSession.sparkContext.defaultParallelism)
+    data = _data_lines(lines.coalesce(tasks), files)
 
     rows = data.where("reason IS NULL").select("file_name", "line_id", *map(_field_named, BRONZE_COLUMNS))
 

@@ -43,13 +43,13 @@ def _decided(spark: SparkSession, data_dir: str, forest: StoredForest) -> DataFr
 
 
 @job
-def build_applicant_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_applicant_prompts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Build the prompt that asks a language model to explain each decision.
 
     One row per valid application. The prompt holds the form, the decision and the model's five most important
     features, and ``details`` lists the form's values as it quotes them.
     """
-    forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
+    forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL, model_path)
     return _decided(spark, data_dir, forest).select(
         "application_id",
         "loan_status",
@@ -58,8 +58,10 @@ def build_applicant_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _applicant_advice(spark: SparkSession, data_dir: str, output_dir: str, advisor: Advisor | None) -> DataFrame:
-    forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
+def _applicant_advice(
+    spark: SparkSession, data_dir: str, output_dir: str, model_path: str | None, advisor: Advisor | None
+) -> DataFrame:
+    forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL, model_path)
     requests = explain(materialize(_decided(spark, data_dir, forest))).select(
         "application_id",
         "loan_status",
@@ -70,9 +72,14 @@ def _applicant_advice(spark: SparkSession, data_dir: str, output_dir: str, advis
 
 
 def _farmer_advice(
-    spark: SparkSession, data_dir: str, output_dir: str, gold_dir: str | None, advisor: Advisor | None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    gold_dir: str | None,
+    model_path: str | None,
+    advisor: Advisor | None,
 ) -> DataFrame:
-    forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)
+    forest = inputs.stored_forest(spark, data_dir, RISK_MODEL, model_path)
     gold = inputs.scored_farms(spark, data_dir, gold_dir)
     rated = gold.farms.withColumn("default_probability", forest.probability())
     requests = materialize(with_advice(rated, gold.population, inputs.farm_actions(spark, data_dir))).select(
@@ -86,7 +93,11 @@ def _farmer_advice(
 
 @job
 def advise_applicants_with_fallback(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, advisor: Advisor | None = APPLICANT_DRY_RUN
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+    advisor: Advisor | None = APPLICANT_DRY_RUN,
 ) -> DataFrame:
     """Have a text generator explain each decision, with the rule-based explanation wherever it fails.
 
@@ -94,7 +105,7 @@ def advise_applicants_with_fallback(
     ``applicant_advice``; replies are kept in ``applicant_replies`` and never asked for twice.
     """
     output_dir = output_folder(spark, output_dir)
-    advice = _applicant_advice(spark, data_dir, output_dir, advisor)
+    advice = _applicant_advice(spark, data_dir, output_dir, model_path, advisor)
     return Table(spark, f"{output_dir}/applicant_advice").replace(advice)
 
 
@@ -104,6 +115,7 @@ def advise_farmers_with_fallback(
     data_dir: str,
     output_dir: str | None = None,
     gold_dir: str | None = None,
+    model_path: str | None = None,
     advisor: Advisor | None = FARMER_DRY_RUN,
 ) -> DataFrame:
     """Have a text generator write each farmer an action plan, with their ranked actions wherever it fails.
@@ -112,25 +124,31 @@ def advise_farmers_with_fallback(
     ``farmer_advice``; replies are kept in ``farmer_replies`` and never asked for twice.
     """
     output_dir = output_folder(spark, output_dir)
-    advice = _farmer_advice(spark, data_dir, output_dir, gold_dir, advisor)
+    advice = _farmer_advice(spark, data_dir, output_dir, gold_dir, model_path, advisor)
     return Table(spark, f"{output_dir}/farmer_advice").replace(advice)
 
 
 @job
-def write_applicant_advice(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def write_applicant_advice(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Have the hosted language model explain each decision in under 200 words.
 
     Longer replies count as failures. Where no model is configured, all advice comes from the
     rules, as ``advice_source`` shows. Replaces the table ``applicant_letters``.
     """
-    output_dir = output_folder(spark, output_dir)
-    advice = _applicant_advice(spark, data_dir, output_dir, hosted_advisor(spark, wording.ADVICE_WORD_LIMIT))
+    output_dir, advisor = output_folder(spark, output_dir), hosted_advisor(spark, wording.ADVICE_WORD_LIMIT)
+    advice = _applicant_advice(spark, data_dir, output_dir, model_path, advisor)
     return Table(spark, f"{output_dir}/applicant_letters").replace(advice.drop("reply"))
 
 
 @job
 def write_farmer_action_plans(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, gold_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    gold_dir: str | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Have the hosted language model write each farmer a step-by-step plan for raising their score.
 
@@ -138,5 +156,5 @@ def write_farmer_action_plans(
     Replaces the table ``farmer_action_plans``.
     """
     output_dir = output_folder(spark, output_dir)
-    advice = _farmer_advice(spark, data_dir, output_dir, gold_dir, hosted_advisor(spark))
+    advice = _farmer_advice(spark, data_dir, output_dir, gold_dir, model_path, hosted_advisor(spark))
     return Table(spark, f"{output_dir}/farmer_action_plans").replace(advice.drop("prompt", "reply"))

@@ -21,18 +21,19 @@ _MEDIAN_ACCURACY = 1000
 _FIT_SCHEMA = "applicants bigint, fit_location double, fit_scale double, fit_shape double, fit_mean double"
 
 
-def _assessed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.assessed_applications(spark, data_dir, inputs.stored_forest(spark, data_dir, APPROVAL_MODEL))
+def _assessed(spark: SparkSession, data_dir: str, model_path: str | None) -> DataFrame:
+    forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL, model_path)
+    return inputs.assessed_applications(spark, data_dir, forest)
 
 
 @job
-def monthly_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_rejection_reasons(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Count per month the reasons given for rejections. An application counts under each of its reasons.
 
     One row per month of submission and reason, so a month's shares can add up to more than 1. Many
     ``multiple_factors`` mean that the rules no longer explain the model.
     """
-    rejected = with_reasons(_assessed(spark, data_dir)).where("tier = 'rejected'")
+    rejected = with_reasons(_assessed(spark, data_dir, model_path)).where("tier = 'rejected'")
     given = rejected.select(
         "*",
         month_of("submitted_at").alias("submit_month"),
@@ -50,14 +51,14 @@ def monthly_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def reapplication_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def reapplication_outcomes(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Follow each rejection to the applicant's next valid attempt: what changed, and whether it worked.
 
     One row per rejection of a known applicant, which shows whether people follow the advice. Attempts are
     ordered by submission time, then id. The other columns are null if none follows.
     """
     attempts = (
-        _assessed(spark, data_dir)
+        _assessed(spark, data_dir, model_path)
         .where("applicant_id IS NOT NULL AND loan_status != 'Error'")
         .select("applicant_id", *APPLICATION_ORDER, "loan_status", "loan_amount", "cibil_score")
     )

@@ -21,14 +21,14 @@ _DRIFT_BLOCK = 2**16
 
 
 @job
-def approval_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def approval_model_metrics(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Rate the forest in service and its candidate against officers' past decisions.
 
     One row per model, over all valid decisions that have a label. ``f1`` is that of approvals, and
     ``weighted_f1`` averages both classes by their size.
     """
     names = (APPROVAL_MODEL, CANDIDATE_MODEL)
-    forests = [inputs.stored_forest(spark, data_dir, name) for name in names]
+    forests = [inputs.stored_forest(spark, data_dir, name, model_path) for name in names]
     predicted = (
         inputs.decided_cases(spark, data_dir)
         .withColumns({forest.name: forest.probability() for forest in forests})
@@ -39,13 +39,13 @@ def approval_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def approval_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def approval_threshold_sweep(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Show approvals, precision, recall and accuracy on past decisions for cut-offs from 5% to 95%.
 
     One row per cut-off, for choosing how strict lending should be. A case passes if its probability is strictly
     above the cut-off. A ratio over no cases is null.
     """
-    forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
+    forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL, model_path)
     step_ticks = TICKS * _SWEEP_STEP_PERCENT // 100
     scored = inputs.decided_cases(spark, data_dir).withColumn("p_approved", forest.probability())
     # Each case counts once, at the highest cut-off that it exceeds; a running sum covers the lower ones.
@@ -71,13 +71,15 @@ def approval_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def compare_approval_models(spark: SparkSession, data_dir: str, candidate_path: str | None = None) -> DataFrame:
+def compare_approval_models(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, candidate_path: str | None = None
+) -> DataFrame:
     """Show how valid applications would move between tiers if the candidate replaced the model in service.
 
     One row per pair of tiers that occurs, unchanged ones included. The candidate comes from the node table at
     ``candidate_path``, or else from the raw tables.
     """
-    current = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
+    current = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL, model_path)
     candidate = inputs.stored_forest(spark, data_dir, CANDIDATE_MODEL, candidate_path)
     valid = inputs.received_applications(spark, data_dir).where(passes_checks())
     both = {"current_p": approval_probability(current), "candidate_p": approval_probability(candidate)}
@@ -93,13 +95,13 @@ def compare_approval_models(spark: SparkSession, data_dir: str, candidate_path:
 
 
 @job
-def approval_rates_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def approval_rates_by_group(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Compare the model's approval rates by education, employment and family size, as a fairness check.
 
     One row per attribute and value, over valid applications. ``rate_to_best`` is a group's rate as a share of
     the highest among that attribute's groups.
     """
-    forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
+    forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL, model_path)
     assessed = inputs.assessed_applications(spark, data_dir, forest, categories=True).where("loan_status != 'Error'")
     groups = (
         assessed.withColumn("no_of_dependents", F.expr("string(no_of_dependents)"))
@@ -141,13 +143,13 @@ def application_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def shuffled_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def shuffled_feature_importance(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Measure how much accuracy the approval model loses when one feature's values are dealt out at random.
 
     One row per feature, over the labelled past decisions. It is a check on the importances that advice quotes,
     which favour features with many values. An unused feature loses exactly 0.
     """
-    forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
+    forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL, model_path)
     # Cases are already spread over the tasks by a hash of their id; a second hash orders each task's.
     in_random_order = inputs.decided_cases(spark, data_dir).sortWithinPartitions(F.xxhash64("decision_id"))
     batches = forest.shuffled_hits(in_random_order, "approved")

@@ -100,4 +100,4 @@ def compare_retrained_approval_model(spark: SparkSession, data_dir: str, output_
     nodes_path = f"{output_dir}/candidate_nodes"
     train_approval_model(spark, data_dir, output_dir)
     export_forest(spark, f"{output_dir}/{APPROVAL_MODEL_FOLDER}", nodes_path, CANDIDATE_MODEL)
-    return compare_approval_models(spark, data_dir, nodes_path)
+    return compare_approval_models(spark, data_dir, candidate_path=nodes_path)

@@ -45,26 +45,31 @@ def assess_applications(
 
 
 @job
-def explain_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_assessments(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Explain each decision by the fixed rules: strengths if approved, reasons and remedies if not.
 
     One row per application. The codes are for reports, and ``explanation`` is the text that the applicant sees.
     Codes that don't apply to a tier are null.
     """
-    assessed = inputs.assessed_applications(spark, data_dir, inputs.stored_forest(spark, data_dir, APPROVAL_MODEL))
+    forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL, model_path)
+    assessed = inputs.assessed_applications(spark, data_dir, forest)
     return explain(assessed).select("application_id", "tier", "score_band", "reasons", "recommendations", "explanation")
 
 
 @job
 def upsert_latest_assessment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_load_before: str = "2025-07-01"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+    first_load_before: str = "2025-07-01",
 ) -> DataFrame:
     """Keep each applicant's latest assessment in the table ``latest_assessments``.
 
     A new table is loaded from the applications received before ``first_load_before``; the others
     are merged in. A late arrival of an older application changes nothing.
     """
-    forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
+    forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL, model_path)
     first, later = split_at(inputs.received_applications(spark, data_dir), "received_at", [first_load_before])
     columns = ("applicant_id", "application_id", "submitted_at", *DECISION_COLUMNS)
 
@@ -79,13 +84,15 @@ def upsert_latest_assessment(
 
 
 @job
-def assess_thin_file_applicants(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
+def assess_thin_file_applicants(
+    spark: SparkSession, data_dir: str, gold_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Assess applications without a usable bureau score, with the applicant's farm score in its place.
 
     This is how the farm score opens credit to people without a history. One row per such application; where the
     applicant has no farm or another field is bad, the outcome is an error.
     """
-    forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
+    forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL, model_path)
     farms = inputs.scored_farms(spark, data_dir, gold_dir).farms
     unusable = f"cibil_score IS NULL OR cibil_score < {MIN_SCORE} OR cibil_score > {MAX_SCORE}"
     thin = inputs.received_applications(spark, data_dir).where(unusable)
@@ -102,13 +109,13 @@ def assess_thin_file_applicants(spark: SparkSession, data_dir: str, gold_dir: st
 
 
 @job
-def find_approvable_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_approvable_changes(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """For each rejection, find the largest smaller loan and the lowest higher score that would be approved.
 
     This puts numbers on the recommendations. One field changes at a time, in the form's steps; a result is null
     where no allowed value of that field is enough.
     """
-    forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
+    forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL, model_path)
     rejected = inputs.assessed_applications(spark, data_dir, forest, categories=True).where("loan_status = 'Rejected'")
     features = encoded_features().values()
     falling_amounts = range(MAX_AMOUNT, MIN_AMOUNT - 1, -AMOUNT_STEP)
@@ -123,13 +130,15 @@ def find_approvable_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def decision_path_contributions(spark: SparkSession, data_dir: str, top: int = TOP_FEATURES) -> DataFrame:
+def decision_path_contributions(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, top: int = TOP_FEATURES
+) -> DataFrame:
     """Name the features that moved each valid application's approval probability most, with their effect.
 
     Every split on an application's way through a tree credits its feature with the change in the approval rate.
     ``top`` rows per application, ranked by the size of the mean credit; ties keep feature order.
     """
-    forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL)
+    forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL, model_path)
     credited = inputs.valid_applications(spark, data_dir).withColumn("credits", forest.contributions())
     by_size = "sort_array(transform(credits, (credit, feature_no) -> struct(-abs(credit) AS sort_key, feature_no)))"
     largest = credited.selectExpr(

@@ -18,16 +18,20 @@ CURVE_POINTS = 5
 _PROBABILITY_BLOCK = 0.001
 
 
-def _rated_outcomes(spark: SparkSession, data_dir: str, gold_dir: str | None, *by: Column) -> DataFrame:
+def _rated_outcomes(
+    spark: SparkSession, data_dir: str, gold_dir: str | None, model_path: str | None, *by: Column
+) -> DataFrame:
     """Each scored borrower's counts of finished loans, with their ``probability`` of default."""
-    forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)
+    forest = inputs.stored_forest(spark, data_dir, RISK_MODEL, model_path)
     farms = inputs.scored_farms(spark, data_dir, gold_dir).farms
     outcomes = attach_outcomes(farms, inputs.finished_loans(spark, data_dir), *by)
     return outcomes.withColumn("probability", forest.probability())
 
 
 @job
-def default_model_metrics(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
+def default_model_metrics(
+    spark: SparkSession, data_dir: str, gold_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Rate the default model (``r2``, ``auc``) and the farm score (``score_auc``), overall and per issue year.
 
     One row per ``cohort``: a year of issue, ``unknown`` for loans without a date, and ``all``. Every finished
@@ -35,7 +39,7 @@ def default_model_metrics(spark: SparkSession, data_dir: str, gold_dir: str | No
     """
     issue_year = F.expr("coalesce(string(year(issued_on)), 'unknown') AS issue_year")
     predictions = (
-        _rated_outcomes(spark, data_dir, gold_dir, issue_year)
+        _rated_outcomes(spark, data_dir, gold_dir, model_path, issue_year)
         .withColumn("score_as_risk", F.expr(f"1 - {FARM_SCORE} / {MAX_SCORE}"))
         .withColumn("cohort", F.expr("explode(array(issue_year, 'all'))"))
         .unpivot(["cohort", "loans", "defaults"], ["probability", "score_as_risk"], "predictor", "risk")
@@ -49,13 +53,15 @@ def default_model_metrics(spark: SparkSession, data_dir: str, gold_dir: str | No
 
 
 @job
-def default_calibration_table(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
+def default_calibration_table(
+    spark: SparkSession, data_dir: str, gold_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Compare predicted with observed default rates by decile of risk. Equal probabilities share a decile.
 
     One row per decile that has finished loans. If the probabilities shown to farmers are honest,
     ``mean_probability`` is close to ``default_rate`` in every row.
     """
-    outcomes = _rated_outcomes(spark, data_dir, gold_dir)
+    outcomes = _rated_outcomes(spark, data_dir, gold_dir, model_path)
     counts = outcomes.groupBy("probability").agg(F.expr("sum(loans) AS loans"), F.expr("sum(defaults) AS defaults"))
     ranked = running_totals(materialize(counts), "probability", ["loans"], _PROBABILITY_BLOCK)
     return ranked.groupBy(F.expr("int(10 * loans_below DIV loans_total) + 1 AS decile")).agg(
@@ -95,13 +101,15 @@ def default_rate_by_score_band(spark: SparkSession, data_dir: str, gold_dir: str
 
 
 @job
-def default_risk_response_curves(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
+def default_risk_response_curves(
+    spark: SparkSession, data_dir: str, gold_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Show mean score and default risk as one measure is moved across its range in every farm.
 
     One row per measure and each of five evenly spaced values. Advice points the right way only where risk falls
     as the score rises.
     """
-    forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)
+    forest = inputs.stored_forest(spark, data_dir, RISK_MODEL, model_path)
     gold = inputs.scored_farms(spark, data_dir, gold_dir)
     minima, maxima = gold.population.scales.minima, gold.population.scales.maxima
     points = [

@@ -11,6 +11,7 @@ from farmcredit.models.selection import held_out_metrics, loan_training_set, rat
 from farmcredit.models.trees import BOOSTED_TREES, RANDOM_FOREST, TreeModel, TreeSettings
 from farmcredit.operators.importances import rank_importances
 from farmcredit.operators.joins import hot_keys, salted_join
+from farmcredit.operators.keyed import drop_copies
 from farmcredit.operators.outcomes import attach_outcomes, is_held_out
 from farmcredit.operators.scoring import MeasuredFarms
 from farmcredit.plans import inputs
@@ -162,9 +163,9 @@ def backtest_default_model(
     One row per year of issue but the first. It shows how a model would have done on loans still to come, which
     a split by farmer can't.
     """
-    loans = inputs.finished_loans(spark, data_dir)
-    known = inputs.farms_at_issue(spark, data_dir, loans, gold_dir)
-    issue_days = attach_outcomes(known, loans, on=["farmer_id", "issued_on"])
+    finished = read_raw(spark, data_dir, "loan_history").where(inputs.IS_FINISHED)
+    known = inputs.farms_at_issue(spark, data_dir, finished, gold_dir)
+    issue_days = attach_outcomes(known, drop_copies(finished, "loan_id"), on=["farmer_id", "issued_on"])
     outcomes = materialize(issue_days.selectExpr("year(issued_on) AS year", *RISK_FEATURES, "loans", "defaults"))
 
     def backtest(year: int) -> dict:

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farmcredit.catalog import job
 from farmcredit.functions.wording import NO_IMPORTANCES
+from farmcredit.models.forest import read_nodes
 from farmcredit.models.runs import RunTable, best_runs, fold_entries, summarize_runs
 from farmcredit.operators.importances import forest_importances, summarize_importances
+from farmcredit.plans import inputs
 from farmcredit.sources.deliveries import split_by_time
 from farmcredit.sources.raw import read_raw
 from farmcredit.sources.workspace import output_folder
@@ -36,23 +38,23 @@ def best_run_per_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def stored_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_feature_importances(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Rank the features of every stored forest by their share of its splits' gain.
 
     One row per model and feature, unused features included. A model's importances add up to 1; one whose splits
     gain nothing has no rows.
     """
-    return forest_importances(read_raw(spark, data_dir, "forest_nodes"))
+    return forest_importances(read_nodes(spark, inputs.model_location(data_dir, model_path)))
 
 
 @job
-def top_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_feature_summary(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """List each stored forest's five most important features as the text that prompts quote.
 
     One row per model, with lines such as ``1. Cibil Score: 0.812``, or a fixed sentence for a model without
     importances.
     """
-    nodes = read_raw(spark, data_dir, "forest_nodes")
+    nodes = read_nodes(spark, inputs.model_location(data_dir, model_path))
     summaries = summarize_importances(forest_importances(nodes), "model_name")
     models = nodes.select("model_name").distinct()
     return models.join(summaries, "model_name", "left").fillna({"top_features": "", "feature_text": NO_IMPORTANCES})

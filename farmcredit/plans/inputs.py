@@ -15,11 +15,17 @@ from farmcredit.plans.layers import read_gold
 from farmcredit.sources.raw import raw_path, read_raw
 
 REPORT_COLUMNS = ("farmer_id", *REPORT_ORDER, "district_id", *REPORTED_MEASURES)
+IS_FINISHED = "defaulted IN (0, 1) AND farmer_id IS NOT NULL"
 
 
-def stored_forest(spark: SparkSession, data_dir: str, name: str, model_path: str | None = None) -> StoredForest:
-    """The named forest from the node table at ``model_path``, or else from the one among the raw tables."""
-    return StoredForest.load(spark, model_path or raw_path(data_dir, "forest_nodes"), name)
+def model_location(data_dir: str, model_path: str | None) -> str:
+    """The node table to score with: the caller's, or else the one among the raw tables."""
+    return model_path or raw_path(data_dir, "forest_nodes")
+
+
+def stored_forest(spark: SparkSession, data_dir: str, name: str, model_path: str | None) -> StoredForest:
+    """The named forest of the node table at the ``model_location``."""
+    return StoredForest.load(spark, model_location(data_dir, model_path), name)
 
 
 def received_applications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +58,7 @@ def decided_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finished_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan that a known person repaid or defaulted on, once."""
-    loans = read_raw(spark, data_dir, "loan_history")
-    return drop_copies(loans.where("defaulted IN (0, 1) AND farmer_id IS NOT NULL"), "loan_id")
+    return drop_copies(read_raw(spark, data_dir, "loan_history").where(IS_FINISHED), "loan_id")
 
 
 def farm_actions(spark: SparkSession, data_dir: str) -> list[FarmAction]:

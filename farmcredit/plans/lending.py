@@ -22,13 +22,15 @@ def _borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def score_at_loan_issue(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
+def score_at_loan_issue(
+    spark: SparkSession, data_dir: str, gold_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Give every loan the score and default risk that the farm details known on its issue day imply.
 
     An audit of past lending, with one row per loan. Only reports received before the issue day count, and they
     are scored against today's population. Loans without such a report keep null columns.
     """
-    forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)
+    forest = inputs.stored_forest(spark, data_dir, RISK_MODEL, model_path)
     loans = read_raw(spark, data_dir, "loan_history").select("loan_id", "farmer_id", "issued_on")
     known = inputs.farms_at_issue(spark, data_dir, loans, gold_dir).select(
         "farmer_id",
@@ -71,14 +73,14 @@ def thin_file_coverage_by_district(spark: SparkSession, data_dir: str, gold_dir:
 
 @job
 def shortlist_thin_file_farms(
-    spark: SparkSession, data_dir: str, gold_dir: str | None = None, top: int = 10
+    spark: SparkSession, data_dir: str, gold_dir: str | None = None, model_path: str | None = None, top: int = 10
 ) -> DataFrame:
     """List each district's safest creditworthy farmers who never had a loan, for lenders to approach.
 
     Up to ``top`` rows per district, among farmers who score at least 650. They are ranked by probability of
     default, then by score, then by id.
     """
-    forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)
+    forest = inputs.stored_forest(spark, data_dir, RISK_MODEL, model_path)
     farms = inputs.scored_farms(spark, data_dir, gold_dir).farms
     candidates = (
         farms.where(f"district_id IS NOT NULL AND {FARM_SCORE} >= {LENDING_SCORE}")
@@ -91,12 +93,14 @@ def shortlist_thin_file_farms(
 
 
 @job
-def open_loan_risk_by_district(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
+def open_loan_risk_by_district(
+    spark: SparkSession, data_dir: str, gold_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Apply default probabilities to the open loans, giving the principal at risk in each district.
 
     Loans whose borrower has no scored farm are reported under the null district.
     """
-    forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)
+    forest = inputs.stored_forest(spark, data_dir, RISK_MODEL, model_path)
     open_loans = read_raw(spark, data_dir, "loan_history").where("defaulted IS NULL AND principal > 0")
     borrowers = (
         drop_copies(open_loans, "loan_id")
@@ -117,14 +121,18 @@ def open_loan_risk_by_district(spark: SparkSession, data_dir: str, gold_dir: str
 
 @job
 def drought_stress_test(
-    spark: SparkSession, data_dir: str, gold_dir: str | None = None, cuts_percent: Sequence[int] = DROUGHT_CUTS_PERCENT
+    spark: SparkSession,
+    data_dir: str,
+    gold_dir: str | None = None,
+    model_path: str | None = None,
+    cuts_percent: Sequence[int] = DROUGHT_CUTS_PERCENT,
 ) -> DataFrame:
     """Rescore every farm with less rain and yield against today's population, and total by district.
 
     One row per cut and district, which shows where a drought would hurt most. The population stays frozen, as
     ranking anew would hide a loss that all farms share. A cut of 0 gives the published figures.
     """
-    forest = inputs.stored_forest(spark, data_dir, RISK_MODEL)
+    forest = inputs.stored_forest(spark, data_dir, RISK_MODEL, model_path)
     gold = inputs.scored_farms(spark, data_dir, gold_dir)
     scenarios = gold.farms.withColumn("cut_percent", F.explode(F.lit(list(cuts_percent))))
     parched = scenarios.withColumns({name: F.expr(f"{name} * (1 - cut_percent / 100)") for name in DROUGHT_MEASURES})

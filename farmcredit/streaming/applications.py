@@ -11,7 +11,8 @@ from farmcredit.models.forest import StoredForest
 from farmcredit.operators.assessment import DECISION_COLUMNS, assess, explain, latest_applications, with_reasons
 from farmcredit.operators.keyed import first_arrivals
 from farmcredit.operators.payloads import parse_payloads
-from farmcredit.sources.raw import raw_path, read_raw
+from farmcredit.plans import inputs
+from farmcredit.sources.raw import read_raw
 from farmcredit.sources.tables import KeyedTable, Table
 from farmcredit.sources.workspace import output_folder
 from farmcredit.streaming.runner import CATCH_UP, Pace, read_landing, replay, start
@@ -46,13 +47,15 @@ def start_request_service(
 
 
 @job
-def serve_application_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def serve_application_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Replay all raw requests through the request service, and return its responses.
 
     One row per request, however late or often it comes, with the decision and explanation that a batch run
     would give. A bad payload gets an error response.
     """
-    output_dir, model_path = output_folder(spark, output_dir), raw_path(data_dir, "forest_nodes")
+    output_dir, model_path = output_folder(spark, output_dir), inputs.model_location(data_dir, model_path)
     replay(
         read_raw(spark, data_dir, "application_requests"),
         f"{output_dir}/landing/{RESPONSES_TABLE}",
@@ -82,13 +85,15 @@ def start_latest_assessments(
 
 
 @job
-def stream_latest_assessment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_latest_assessment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Replay all applications through the stream of latest assessments, and return its table.
 
     One row per applicant, for their last submitted application even if that is an error. Applicants never
     expire, and a late older application changes nothing.
     """
-    output_dir, model_path = output_folder(spark, output_dir), raw_path(data_dir, "forest_nodes")
+    output_dir, model_path = output_folder(spark, output_dir), inputs.model_location(data_dir, model_path)
     replay(
         read_raw(spark, data_dir, "loan_applications"),
         f"{output_dir}/landing/{LATEST_TABLE}",
@@ -121,13 +126,15 @@ def start_daily_decisions(
 
 
 @job
-def stream_daily_decisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_decisions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Replay all applications through the stream of daily totals, and return its table.
 
     One row per day of submission and tier, for a dashboard. An application counts once, under its own day
     however late it arrives, and is late if that took more than 24 hours.
     """
-    output_dir, model_path = output_folder(spark, output_dir), raw_path(data_dir, "forest_nodes")
+    output_dir, model_path = output_folder(spark, output_dir), inputs.model_location(data_dir, model_path)
     replay(
         read_raw(spark, data_dir, "loan_applications"),
         f"{output_dir}/landing/{DAILY_TABLE}",

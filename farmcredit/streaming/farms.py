@@ -61,7 +61,11 @@ def start_farm_service(
 
 @job
 def serve_farm_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, gold_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    gold_dir: str | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Replay all farm reports through the farm service, giving each a score and a probability of default.
 
@@ -69,11 +73,12 @@ def serve_farm_stream(
     """
     output_dir = output_folder(spark, output_dir)
     if gold_dir is None:
-        build_farm_gold(spark, data_dir, output_dir)
+        gold_dir = output_dir
+        build_farm_gold(spark, data_dir, gold_dir)
     replay(
         read_raw(spark, data_dir, "farm_reports"),
         f"{output_dir}/landing/{SCORES_TABLE}",
-        lambda landing_dir: start_farm_service(spark, landing_dir, data_dir, gold_dir or output_dir, output_dir),
+        lambda landing_dir: start_farm_service(spark, landing_dir, data_dir, gold_dir, output_dir, model_path),
     )
     return spark.read.schema(SCORES_SCHEMA).parquet(f"{output_dir}/{SCORES_TABLE}")
 

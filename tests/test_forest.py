@@ -11,10 +11,10 @@ from farmcredit.domain import APPLICATION_FEATURES
 from farmcredit.models.forest import ModelNotFoundError, StoredForest
 from farmcredit.operators.importances import feature_text, rank_importances, summarize_importances
 from farmcredit.plans.approval_monitoring import shuffled_feature_importance
-from farmcredit.plans.assessments import assess_applications
+from farmcredit.plans.assessments import assess_applications, explain_assessments, upsert_latest_assessment
 from farmcredit.plans.farmer_report import publish_farmer_report
 from farmcredit.sources.local import small_table
-from tests.builders import application, decision, frame, stump, tree, write_tables
+from tests.builders import application, decision, deliver, frame, stump, tree, write_tables
 from tests.expected import by_key, rows_of
 
 
@@ -104,3 +104,11 @@ def test_unfit_models_are_refused(spark, monkeypatch):
     monkeypatch.setattr("farmcredit.models.forest.MAX_NODES", 2)
     with pytest.raises(ValueError, match="more than 2 nodes"):
         StoredForest(frame(spark, "forest_nodes", stump("approval", "loan_term", 9)), "approval")
+
+
+@pytest.mark.parametrize("scoring_job", [assess_applications, explain_assessments, upsert_latest_assessment])
+def test_jobs_score_with_the_model_they_are_given(spark, tmp_path, scoring_job):
+    lenient, strict = (stump("approval", "cibil_score", limit) for limit in (600, 800))
+    data_dir = write_tables(tmp_path / "raw", loan_applications=[application(1)], forest_nodes=lenient)
+    deliver(tmp_path / "strict", "forest_nodes", strict)
+    assert scoring_job(spark, data_dir, model_path=str(tmp_path / "strict")).first().tier == "rejected"

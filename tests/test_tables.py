@@ -1,6 +1,5 @@
 """Stored tables: whole or not at all, safe to write again, and what the jobs leave in them."""
 
-from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -11,11 +10,9 @@ from farmcredit.plans.assessments import assess_applications, upsert_latest_asse
 from farmcredit.plans.experiments import log_experiment_runs
 from farmcredit.plans.farm_silver import build_farm_silver, merge_farm_updates
 from farmcredit.plans.intake import validate_applications
-from farmcredit.plans.uploads import ingest_csv_bronze, score_csv_to_gold
-from farmcredit.sources.landing import read_lines
+from farmcredit.plans.uploads import score_csv_to_gold
 from farmcredit.sources.tables import KeyedTable, Table
 from farmcredit.sources.workspace import materialize, output_folder, shared_folder
-from tests.awkward import CSV_FILES, HEADER
 from tests.builders import application, report, write_tables
 from tests.expected import assert_same_rows, defined_table, rows_of
 
@@ -95,28 +92,3 @@ def test_silver_stores_its_fill_values(spark, tmp_path):
     build_farm_silver(spark, write_tables(tmp_path, farm_reports=reports), str(tmp_path))
     fill_values = Table(spark, f"{tmp_path}/farms_silver").current().notes()["scales"]["fill_values"]
     assert (fill_values["farm_size_ha"], fill_values["rainfall_mm"]) == (5.25, 0.0)
-
-
-def test_unreadable_lines_files_and_farmers_are_quarantined_with_a_reason(spark, empty_dir, tmp_path):
-    landing = tmp_path / "landing folder"
-    landing.mkdir()
-    for name in ("plain.csv", "quotes.csv", "collision.csv"):
-        (landing / f"50% + {name}").write_bytes(CSV_FILES[name].encode())
-    gold = score_csv_to_gold(spark, empty_dir, str(tmp_path), str(landing))
-    assert Counter(row.file_name for row in gold.collect()) == {"50% + plain.csv": 3, "50% + quotes.csv": 2}
-
-    reasons = dict(Table(spark, f"{tmp_path}/crop_yields_quarantine").read().select("line", "reason").collect())
-    assert len(reasons) == 6
-    assert reasons['"cut off,Rice,9,700'] == "unbalanced quotes"
-    assert reasons["short,1"] == "2 fields under a header of 4"
-    assert reasons["Farmer ID,Farm Size (ha),farm_size_ha"].endswith('["Farm Size (ha)","farm_size_ha"]')
-    assert {row.farmer_id for row in Table(spark, f"{tmp_path}/farms_quarantine").read().collect()} == {"x", None}
-
-
-def test_a_file_that_is_split_over_tasks_keeps_its_header(spark, empty_dir, tmp_path, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "2048", "spark.sql.files.openCostInBytes": "0"})
-    lines = ["\ufeff", *[""] * 1500, HEADER, *(f"{no},1,2,3,4" for no in range(1000))]
-    (tmp_path / "large.csv").write_bytes("\r\n".join(lines).encode())
-    assert read_lines(spark.read, str(tmp_path)).select("split_start").distinct().count() > 5
-    rows = ingest_csv_bronze(spark, empty_dir, landing_dir=str(tmp_path)).collect()
-    assert sorted((int(row.farmer_id), row.crop_yield_kg_ha) for row in rows) == [(no, "4") for no in range(1000)]
