@@ -1,20 +1,22 @@
 """Ranking a population of farms, and scoring farms against it once it is frozen.
 
-A score rises with the raw score in at most 600 steps. Those steps are all it takes to score any
-real or imagined farm against a ranked population, without a join or a shuffle.
+A score rises with the raw score in 600 steps, which are exact quantiles of the population. They
+are all it takes to score any real or imagined farm, without a join or a shuffle. Only a farm's
+percentile needs the full ranking.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farmcredit.domain import FARM_SCORE, MIN_SCORE, TICKS
 from farmcredit.operators.joins import salted_join, spread
 from farmcredit.operators.missing import fill_missing
 from farmcredit.operators.ordering import count_reached, running_totals
+from farmcredit.operators.quantiles import Quantiles, exact_quantiles
 from farmcredit.operators.scoring import STANDARD_DESIGN, MeasuredFarms, MeasureScales, ScoreDesign
 
 RANKING_SCHEMA = "raw_ticks bigint, farms bigint, farms_below bigint, farms_total bigint"
@@ -31,34 +33,19 @@ def rank_raw_scores(farms: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return running_totals(counts, "raw_ticks", ["farms"], _RANK_BLOCK, keys)
 
 
-def landmarks(ranking: DataFrame, design: ScoreDesign) -> list[Row]:
-    """The rows of a ranking at which the score rises, and those of crowded raw scores.
-
-    A group has at most 600 of the first kind and ``MAX_SPREAD`` of the second.
-    """
-    spans = ranking.selectExpr(
-        "*",
-        "farms_below / farms_total AS share_before",
-        "(farms_below + farms) / farms_total AS share_after",
-        f"farms * {spread(ranking)} > farms_total AS is_crowded",
-    )
-    scored = count_reached(spans, design.cut_points(), {"steps_before": "share_before", "steps_after": "share_after"})
-    return scored.where("steps_before < steps_after OR is_crowded").select(*ranking.columns, "is_crowded").collect()
-
-
-def score_steps(marks: Sequence[Row], design: ScoreDesign) -> list[int]:
-    """From one group's ``landmarks``, the lowest raw score that earns each score above the lowest."""
-    cut_points = design.cut_points()
-    steps = np.full(len(cut_points), TICKS + 1)
-    for mark in sorted(marks, key=lambda mark: mark.raw_ticks, reverse=True):
-        steps[cut_points <= (mark.farms_below + mark.farms) / mark.farms_total] = mark.raw_ticks + 1
-        steps[cut_points <= (mark.farms_below + mark.farms / 2) / mark.farms_total] = mark.raw_ticks
-    return steps.tolist()
+def _score_steps(quantiles: Quantiles, cut_points: np.ndarray) -> list[int]:
+    """For each cut point, the lowest raw score whose percentile reaches it."""
+    if not quantiles.total:
+        return [TICKS + 1] * len(cut_points)
+    at = np.searchsorted((quantiles.below + quantiles.equal) / quantiles.total, cut_points)
+    mid_ranks = (quantiles.below + quantiles.equal / 2) / quantiles.total
+    # Where a quantile's own mid-rank falls short, the next higher raw score outranks all its farms.
+    return (quantiles.values[at] + (mid_ranks[at] < cut_points)).tolist()
 
 
 @dataclass(frozen=True)
 class Population:
-    """A ranked set of farms of any size, frozen in a few kilobytes."""
+    """A set of farms of any size, frozen in a few kilobytes."""
 
     design: ScoreDesign
     scales: MeasureScales
@@ -67,11 +54,13 @@ class Population:
     crowded_ticks: list[int]
 
     @classmethod
-    def of(cls, ranking: DataFrame, scales: MeasureScales, design: ScoreDesign) -> "Population":
-        """Freeze the ranking that ``scales`` and ``design`` have led to."""
-        marks = landmarks(ranking, design)
-        crowded = [mark.raw_ticks for mark in marks if mark.is_crowded]
-        return cls(design, scales, marks[0].farms_total if marks else 0, score_steps(marks, design), crowded)
+    def of(cls, weighed: DataFrame, scales: MeasureScales, design: ScoreDesign) -> "Population":
+        """Freeze the farms to which ``scales`` and ``design`` have given their ``raw_ticks``."""
+        cut_points, ways = design.cut_points(), spread(weighed)
+        # A raw score with more than one task's share of the farms can't hide between evenly spaced quantiles.
+        quantiles = exact_quantiles(weighed, "raw_ticks", np.union1d(cut_points, np.linspace(0, 1, ways + 1)), TICKS)
+        crowded = quantiles.values[quantiles.equal * ways > quantiles.total]
+        return cls(design, scales, quantiles.total, _score_steps(quantiles, cut_points), crowded.tolist())
 
     @classmethod
     def from_notes(cls, notes: dict) -> "Population":
@@ -147,8 +136,8 @@ class ScoredFarms:
 
 
 def score_farms(unfilled: DataFrame, design: ScoreDesign = STANDARD_DESIGN) -> ScoredFarms:
-    """Fill typed farms, rank them among one another and score them."""
+    """Fill typed farms and score them among one another."""
     measured = MeasuredFarms.of(unfilled)
     weighed = measured.weighed(design)
-    population = Population.of(rank_raw_scores(weighed), measured.scales, design)
+    population = Population.of(weighed, measured.scales, design)
     return ScoredFarms(population.scores_of(weighed, {FARM_SCORE: "raw_ticks"}), population)

@@ -1,5 +1,6 @@
 """The gold layer: every farm's credit score, and audits of that score."""
 
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -13,7 +14,7 @@ from farmcredit.functions.parsing import normalize_crop
 from farmcredit.functions.times import is_before
 from farmcredit.operators.joins import hot_keys, salted_join
 from farmcredit.operators.ordering import count_reached
-from farmcredit.operators.population import MID_RANK, landmarks, rank_raw_scores, score_farms, score_steps
+from farmcredit.operators.population import MID_RANK, Population, rank_raw_scores, score_farms
 from farmcredit.operators.scoring import STANDARD_DESIGN, MeasuredFarms, ScoreDesign
 from farmcredit.plans import inputs
 from farmcredit.plans.layers import gold_from_silver, publish_silver
@@ -137,7 +138,7 @@ def farm_score_shift(spark: SparkSession, data_dir: str, old_build_before: str =
 
 @job
 def score_weight_sensitivity(spark: SparkSession, data_dir: str, design: ScoreDesign = STANDARD_DESIGN) -> DataFrame:
-    """Show how far scores move when one measure's weight is set to 0. All variants share one ranking job.
+    """Show how far scores move when one measure's weight is set to 0.
 
     One row per measure, which shows how much a hand-set weight matters to farmers. The other weights stay as
     they are, and the whole population is ranked anew.
@@ -147,12 +148,14 @@ def score_weight_sensitivity(spark: SparkSession, data_dir: str, design: ScoreDe
     raw_scores = [measured.scales.raw_ticks(weights).alias(name) for name, weights in variants.items()]
     farms = measured.filled().select(*raw_scores)
 
-    marks = landmarks(rank_raw_scores(farms.unpivot([], list(variants), "variant", "raw_ticks"), ["variant"]), design)
-    for name in variants:
-        steps = score_steps([mark for mark in marks if mark.variant == name], design)
-        farms = count_reached(farms, steps, {name: name}, MIN_SCORE)
+    def freeze(variant: str) -> Population:
+        weighed = farms.withColumnRenamed(variant, "raw_ticks")
+        return Population.of(weighed, measured.scales, replace(design, weights=variants[variant]))
 
-    rescored = farms.unpivot("ordinary", list(MEASURES), "measure_name", "score")
+    scores = farms
+    for variant, population in zip(variants, map_concurrently(spark, freeze, variants)):
+        scores = population.scores_of(scores, {variant: variant})
+    rescored = scores.unpivot("ordinary", list(MEASURES), "measure_name", "score")
     return rescored.groupBy("measure_name").agg(
         F.expr("count(*) AS farms"),
         F.expr("count_if(score != ordinary) AS changed_farms"),

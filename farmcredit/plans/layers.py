@@ -47,9 +47,8 @@ def publish_gold(
     version = Table(filled.sparkSession, f"{output_dir}/{GOLD_TABLE}").draft()
     weighed = filled.withColumn("raw_ticks", scales.raw_ticks(design.weights))
     rank_raw_scores(weighed).write.parquet(_ranking_path(version))
-    ranking = _stored_ranking(version)
-    population = Population.of(ranking, scales, design)
-    gold = population.with_percentile(population.score(filled), ranking, row_id).drop("raw_ticks")
+    population = Population.of(weighed, scales, design)
+    gold = population.with_percentile(population.score(filled), _stored_ranking(version), row_id).drop("raw_ticks")
     return write_version(version, gold, {"population": population.to_notes()})
 
 

@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream runs the same plans for every batch, and their compiled code outgrows the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of each column operation makes plans ten times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

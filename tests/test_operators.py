@@ -4,6 +4,7 @@ import random
 import statistics
 from datetime import date
 
+import numpy as np
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from farmcredit.operators.medians import profile_columns
 from farmcredit.operators.metrics import risk_metrics
 from farmcredit.operators.missing import handle_missing
 from farmcredit.operators.ordering import running_totals, with_next_row
+from farmcredit.operators.quantiles import exact_quantiles
 from farmcredit.sources.local import small_table
 from tests.expected import pairwise_auc, r_squared
 
@@ -34,6 +36,18 @@ def test_profiles_are_exact(spark, pairs):
         assert profile.mean == pytest.approx(statistics.fmean(present), abs=1e-6)
 
 
+@pytest.mark.parametrize("max_cells", [8, 2**16])
+def test_quantiles_are_exact_however_many_passes_they_take(spark, monkeypatch, max_cells):
+    monkeypatch.setattr("farmcredit.operators.quantiles._MAX_CELLS", max_cells)
+    rng, largest, shares = random.Random(1), 2**20, np.array([1e-9, 0.25, 0.5, 0.501, 1.0])
+    values = np.sort([0, largest, *[777] * 300, *rng.choices(range(700, 900), k=400), *rng.sample(range(largest), 298)])
+    rows = small_table(spark, [{"value": value} for value in values], "value bigint")
+    found = exact_quantiles(rows, "value", shares, largest)
+    assert found.values.tolist() == np.unique(np.quantile(values, shares, method="inverted_cdf")).tolist()
+    assert found.below.tolist() == [np.sum(values < value) for value in found.values]
+    assert found.equal.tolist() == [np.sum(values == value) for value in found.values]
+
+
 @examples
 @given(st.dictionaries(st.tuples(keys, st.integers(-40, 40)), st.integers(0, 9), min_size=10, max_size=60))
 def test_running_totals_carry_across_blocks(spark, counts):

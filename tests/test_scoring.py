@@ -52,12 +52,13 @@ def test_any_raw_score_is_placed_exactly_in_a_frozen_population(spark, members):
         )
 
     ranking, design = rank_raw_scores(table(members)), ScoreDesign()
-    population = Population.of(ranking, MeasureScales({}, {}, {}), design)
+    population = Population.of(table(members), MeasureScales({}, {}, {}), design)
     probes = [0, TICKS, *(min(max(value + offset, 0), TICKS) for value in set(members) for offset in (-1, 0, 1))]
     scored = population.scores_of(table(probes), {"score": "raw_ticks"})
     placed = population.look_up_percentile(scored, population.percentile_index(ranking), "id").collect()
 
     assert len(placed) == len(probes)
+    assert statistics.mode(members) in population.crowded_ticks
     ticks, cut_points = np.array(members), design.cut_points()
     for row in placed:
         percentile = (np.sum(ticks < row.raw_ticks) + np.sum(ticks == row.raw_ticks) / 2) / len(members)
