@@ -93,12 +93,11 @@ class StoredForest:
         """
         index, place = self._index, self.features.index(feature)
         values = np.array(candidates, dtype=np.int64)
-        intervals = np.searchsorted(index.cuts[place], values)
         beyond = np.greater if candidates.step > 0 else np.less
 
         @F.arrow_udf("bigint")
         def forest_nearest_passing(*columns: pa.Array) -> pa.Array:
-            passes = (index.sweep(index.intervals(columns), place) > APPROVAL_PROBABILITY).take(intervals, axis=1)
+            passes = index.passing(index.intervals(columns), place, values, APPROVAL_PROBABILITY)
             passes &= beyond(values, columns[place].to_numpy()[:, None])
             return pa.array(values[passes.argmax(axis=1)], mask=~passes.any(axis=1))
 

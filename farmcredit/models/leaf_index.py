@@ -12,9 +12,11 @@ import numpy as np
 from farmcredit.domain import TICKS
 
 _WORD_BITS = 64
+_SWEEP_CELLS = 2**17
 
 
 def _round_to_ticks(values: np.ndarray) -> np.ndarray:
+    """Round half away from zero. Adding 0.0 turns a negative zero into a plain one."""
     return np.trunc(values * TICKS + np.copysign(0.5, values)) / TICKS + 0.0
 
 
@@ -69,12 +71,14 @@ class LeafIndex:
     def _reached(self, intervals: Sequence[np.ndarray], free: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of row and reached leaf. With a ``free`` feature, the leaves that any value of it reaches."""
         width = self.admitted[0].shape[1]
-        words = np.tile(np.bitwise_or.reduce(self.admitted[0]), (len(intervals[0]), 1))
+        all_leaves = np.bitwise_or.reduce(self.admitted[0])
+        words = np.tile(all_leaves, (len(intervals[0]), 1))
         for place, bit_sets in enumerate(self.admitted):
             if place != free:
                 words &= bit_sets.take(intervals[place], axis=0)
         at = np.flatnonzero(words != 0)
         bits, found = words.take(at), [at[:0]]
+        # Each turn reads and clears the lowest bit of every word that still has one.
         while len(at):
             below_lowest = (bits - 1) & ~bits
             found.append(at * _WORD_BITS + np.bitwise_count(below_lowest))
@@ -96,7 +100,7 @@ class LeafIndex:
         totals = [np.bincount(rows, credits.take(leaves)) for credits in self.credits]
         return _round_to_ticks(np.column_stack(totals) / self.trees)
 
-    def sweep(self, intervals: Sequence[np.ndarray], place: int) -> np.ndarray:
+    def _sweep(self, intervals: Sequence[np.ndarray], place: int) -> np.ndarray:
         """Rows by intervals of one feature: the probability if that feature alone lay there."""
         rows, leaves = self._reached(intervals, free=place)
         width = len(self.cuts[place]) + 2
@@ -104,3 +108,13 @@ class LeafIndex:
         entered = np.bincount(rows * width + self.first[place].take(leaves), rates, cells)
         passed = np.bincount(rows * width + self.last[place].take(leaves) + 1, rates, cells)
         return _round_to_ticks((entered - passed).reshape(-1, width)[:, :-1].cumsum(axis=1) / self.trees)
+
+    def passing(self, intervals: Sequence[np.ndarray], place: int, values: np.ndarray, limit: float) -> np.ndarray:
+        """Rows by ``values``: whether the probability exceeds ``limit`` with that value of one feature.
+
+        Rows are swept a few at a time, so memory doesn't grow with the feature's number of thresholds.
+        """
+        tried = np.searchsorted(self.cuts[place], values)
+        size = _SWEEP_CELLS // (len(self.cuts[place]) + 1) + 1
+        chunks = ([column[start : start + size] for column in intervals] for start in range(0, len(intervals[0]), size))
+        return np.concatenate([(self._sweep(chunk, place) > limit).take(tried, axis=1) for chunk in chunks])

@@ -1,7 +1,7 @@
-"""Exact ranks and neighbours in groups that are too large for one task.
+"""Exact places in an order, in groups that are too large for one task.
 
-A plain window sends a whole group to one task. These operators cut the order into blocks, run
-the window inside each block, and carry only a summary from one block to the next.
+A plain window sends a whole group to one task. The windows here cut the order into blocks, run
+inside each block, and carry only a summary from one block to the next.
 """
 
 import math

@@ -1,7 +1,6 @@
 """The gold layer: every farm's credit score, and audits of that score."""
 
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -176,13 +175,25 @@ def district_peer_percentile(spark: SparkSession, data_dir: str, design: ScoreDe
     with_crop = inputs.current_farms(spark, data_dir, "crop").withColumn("crop", normalize_crop("crop"))
     farms = MeasuredFarms.of(with_crop).weighed(design)
     among_all = rank_raw_scores(farms).selectExpr("raw_ticks", f"{MID_RANK} AS percentile")
-    among_peers = rank_raw_scores(farms, ["district_id", "crop"]).selectExpr(
-        "raw_ticks",
-        "struct(district_id, crop) AS peer_group",
-        "farms_total AS peers",
-        "farms_total - farms_below - farms + 1 AS peer_rank",
-        f"{MID_RANK} AS peer_percentile",
+    placed = salted_join(farms, among_all, "raw_ticks", hot=hot_keys(farms, "raw_ticks"), row_id="farmer_id")
+
+    # Peers with the same raw score share a place. Its hash tells the crowded places apart, and as
+    # a struct it compares equal also where the district or crop is null.
+    place = F.struct("district_id", "crop", "raw_ticks")
+    place_hash = F.xxhash64(place).alias("place_hash")
+    among_peers = rank_raw_scores(farms, ["district_id", "crop"]).select(
+        place_hash,
+        place.alias("place"),
+        F.expr("farms_total AS peers"),
+        F.expr("farms_total - farms_below - farms + 1 AS peer_rank"),
+        F.expr(f"{MID_RANK} AS peer_percentile"),
     )
-    attach = partial(salted_join, key="raw_ticks", hot=hot_keys(farms, "raw_ticks"), row_id="farmer_id")
-    placed = attach(attach(farms, among_all), among_peers, where=F.expr("struct(district_id, crop) = peer_group"))
-    return placed.select("farmer_id", "district_id", "crop", "peers", "peer_rank", "peer_percentile", "percentile")
+    ranked = salted_join(
+        placed.select("*", place_hash),
+        among_peers,
+        "place_hash",
+        hot=hot_keys(farms.select(place_hash), "place_hash"),
+        row_id="farmer_id",
+        where=place == F.col("place"),
+    )
+    return ranked.select("farmer_id", "district_id", "crop", "peers", "peer_rank", "peer_percentile", "percentile")

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from farmcredit.domain import APPLICATION_FEATURES, RISK_FEATURES
+from farmcredit.domain import APPLICATION_FEATURES, MEASURES, RISK_FEATURES
 from farmcredit.models.forest import StoredForest
 from farmcredit.models.runs import RunTable
 from farmcredit.models.selection import load_best_model
@@ -27,6 +27,7 @@ from farmcredit.plans.default_training import (
     train_default_boosted,
     train_default_forest,
 )
+from farmcredit.session import map_concurrently
 from farmcredit.sources.local import small_table
 from farmcredit.sources.tables import Table, VersionedFolder
 from tests.builders import decision, loan, report, write_tables
@@ -207,3 +208,29 @@ def test_cycle_skips_finished_stages_and_redoes_a_half_written_one(spark, medium
     importances = load_best_model(spark, str(tmp_path)).importances()
     assert {row["top_feature"] for row in farmers.values()} == {max(importances, key=importances.get)}
     assert_predicts_defaults(held_out, [farmers[row["farmer_id"]]["default_probability"] for row in held_out])
+
+
+def test_training_jobs_count_the_right_cases_in_awkward_tables(spark, awkward_dir):
+    training_jobs = [
+        train_approval_model,
+        cross_validate_approval_models,
+        train_default_boosted,
+        learned_default_importances,
+        run_farm_credit_cycle,
+    ]
+    approvals, folds, boosted, importances, report_rows = map_concurrently(
+        spark, lambda run: run(spark, awkward_dir).collect(), training_jobs
+    )
+    cases = {row["decision_id"] for row in defined_rows("scored_decisions", awkward_dir)}
+    assert sorted(row.decision_id for row in approvals) == sorted(case for case in cases if case % 5 == 0)
+    assert {row.train_rows + row.test_rows for row in folds} == {len(cases)}
+    assert sum(row.test_rows for row in folds if row.is_best) == len(cases)
+
+    labelled = defined_rows("build_default_training_set", awkward_dir)
+    assert sorted(row.loan_id for row in boosted) == sorted(row["loan_id"] for row in labelled if row["is_holdout"])
+    assert [row.train_rows for row in importances] == [len(labelled)] * 12
+    assert all(0 <= row.default_probability <= 1 for row in [*boosted, *report_rows])
+
+    farms = by_key(defined_rows("build_farm_silver", awkward_dir), "farmer_id")
+    rated = {(*(farms[row.farmer_id][name] for name in MEASURES), row.default_probability) for row in report_rows}
+    assert len(report_rows) == len(farms) > len(rated) == len({farm[:-1] for farm in rated})

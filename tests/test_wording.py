@@ -1,6 +1,7 @@
 """Number formats, the limits of the lending rules, and what explanations and prompts say."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from farmcredit.functions.formatting import format_money, format_percent, format_ratio
 from farmcredit.functions.wording import applicant_prompt
 from farmcredit.operators.assessment import decide, explain
+from farmcredit.plans.advice import build_applicant_prompts
 from farmcredit.sources.local import small_table
 from tests.builders import application, frame
+from tests.expected import by_key, defined_rows
 
 
 def explained(spark, probability, **form):
@@ -85,3 +88,10 @@ def test_prompt_gives_the_form_then_the_decision_then_the_request(spark):
     places = [prompt.index(part) for part in [*form, "Rejected", "87.5%", "1. Cibil Score: 0.812", *request]]
     assert places == sorted(places)
     assert "424242" not in prompt and "private note" not in prompt
+
+
+def test_every_prompt_quotes_its_details_and_the_top_features(spark, awkward_dir):
+    features = by_key(defined_rows("top_feature_summary", awkward_dir), "model_name")["approval"]["feature_text"]
+    for row in build_applicant_prompts(spark, awkward_dir).collect():
+        in_order = ".*".join(map(re.escape, [*row.details.split("|"), row.loan_status, features]))
+        assert re.search(in_order, row.prompt, re.DOTALL)
