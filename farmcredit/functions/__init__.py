@@ -1 +1,5 @@
-"""Column expressions. All of them run in the JVM and work on tables and streams alike."""
+"""Column expressions. All of them run in the JVM and work on tables and streams alike.
+
+They take column names. Longer formulas are written as Spark SQL, which reaches the JVM in one
+call where the same formula in column operators takes hundreds.
+"""

@@ -4,8 +4,3 @@
 def double_sql(value: float) -> str:
     """The literal of exactly this finite double. Without its suffix, Spark would read a decimal."""
     return f"({float(value)!r}D)"
-
-
-def string_sql(text: str) -> str:
-    """A constant for any text. Given in hexadecimal, quotes and backslashes in it need no escaping."""
-    return f"string(X'{text.encode().hex()}')"

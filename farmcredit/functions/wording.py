@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from farmcredit.domain import ASSET_FIELDS, LENDING_SCORE, MAX_SCORE, MIN_SCORE
 from farmcredit.functions.decisions import DEFAULT_REASON, DEFAULT_RECOMMENDATIONS, REJECTION_RULES
 from farmcredit.functions.formatting import fill_template, format_money, format_percent, format_ratio
-from farmcredit.functions.literals import string_sql
 
 ADVICE_WORD_LIMIT = 200
 NO_IMPORTANCES = "Feature importance not available"
@@ -68,6 +67,7 @@ _FARMER_PROMPT = (
     "Write this farmer step-by-step advice on raising the score and securing a loan."
 )
 _ACTIONS_HEADING = "Changes that would raise the score, each taken on its own:\n"
+_ACTION_LINE = "{no}. {action}: score +{gain}, to {score}"
 _NO_ACTION_HELPS = "None of the farm changes on offer would raise the score."
 
 
@@ -134,11 +134,14 @@ def applicant_prompt(feature_text: str) -> Column:
 
 def farm_advice(outcomes: str, descriptions: Mapping[int, str]) -> Column:
     """The outcomes of a farm's best actions as numbered lines, or a sentence saying that none helps."""
-    described = ", ".join(f"{action_id}L, {string_sql(text)}" for action_id, text in descriptions.items())
-    line = f"""concat(place + 1, '. ', cast(map({described}) AS map<bigint, string>)[outcome.action_id],
-                      ': score +', outcome.score_gain, ', to ', outcome.new_score)"""
-    lines = F.expr(f"transform({outcomes}, (outcome, place) -> {line})")
-    listed = F.concat(F.lit(_ACTIONS_HEADING), F.array_join(lines, "\n"))
+    entries = (F.lit(part) for pair in descriptions.items() for part in pair)
+    described = F.create_map(*entries).cast("map<bigint, string>")
+
+    def line(outcome: Column, place: Column) -> Column:
+        values = {"action": described[outcome.action_id], "gain": outcome.score_gain, "score": outcome.new_score}
+        return fill_template(_ACTION_LINE, no=place + 1, **values)
+
+    listed = F.concat(F.lit(_ACTIONS_HEADING), F.array_join(F.transform(outcomes, line), "\n"))
     return F.when(F.expr(f"size({outcomes}) > 0"), listed).otherwise(_NO_ACTION_HELPS)
 
 
