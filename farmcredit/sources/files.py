@@ -61,5 +61,9 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
-        if not self._fs.rename(partial, self._child(name)):
+        self.take_in(partial.toString(), name)
+
+    def take_in(self, finished_file: str, name: str) -> None:
+        """Give a file that was just written on the same storage its final name in this folder."""
+        if not self._fs.rename(self._hadoop_path(finished_file), self._child(name)):
             raise OSError(f"could not write {name} in {self.location}")

@@ -1,13 +1,12 @@
 """The landing folder in which crop-yield CSV files arrive."""
 
-import re
 import uuid
 from codecs import BOM_UTF8
 from collections.abc import Iterator
-from urllib.parse import quote
+from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -16,33 +15,58 @@ from farmcredit.sources.files import Folder
 from farmcredit.sources.local import small_table
 
 # Other names could leave the folder, be hidden from Spark or pass for archives, so they are escaped.
-_SAFE_NAME = r"[A-Za-z0-9][A-Za-z0-9_.-]*\.csv"
+_SAFE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_.-]*\.csv\z"
 _ESCAPED = "escaped~"
 
 
-def land_uploads(uploads: DataFrame, landing_dir: str) -> int:
-    """Have the executors write each (``file_name``, ``csv_text``) row as a file; return their number.
+def _write_to_mounted(files: DataFrame, folder: Path) -> None:
+    """Have the tasks write straight into a folder that every machine has mounted."""
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, text in zip(batch["name"].to_pylist(), batch["csv_text"]):
+                if not (folder / name).exists():
+                    hidden = folder / f".{uuid.uuid4().hex}"
+                    hidden.write_bytes(text.as_buffer())
+                    hidden.rename(folder / name)
+            yield batch.select(["name"])
+
+    files.mapInArrow(write_files, "name string").count()
+
+
+def _write_through_spark(files: DataFrame, landing: Folder) -> None:
+    """Reach any other storage with Spark's own writer, which is slower, and then rename its files.
+
+    That writer ends every file with a line feed, which adds no data line. A final carriage
+    return is doubled, so that it stays data instead of becoming part of the line end.
+    """
+    spark, staging = files.sparkSession, f"{landing.location}/_staging-{uuid.uuid4().hex}"
+    texts = files.selectExpr("name", "if(endswith(csv_text, chr(13)), csv_text || chr(13), csv_text)")
+    texts.write.partitionBy("name").text(staging, compression="none")
+    for partition in Folder(spark, staging).names():
+        column, _, name = unquote(partition).partition("=")
+        if column == "name" and not landing.contains(name):
+            written = next(entry for entry in Folder(spark, f"{staging}/{partition}").names() if _is_visible(entry))
+            landing.take_in(f"{staging}/{partition}/{written}", name)
+
+
+def land_uploads(uploads: DataFrame, landing_dir: str) -> None:
+    """Have the executors write each (``file_name``, ``csv_text``) row as a file in the landing folder.
 
     A file appears whole or not at all, and one that has landed before is left as it is.
     """
+    escaped = f"concat('{_ESCAPED}', replace(url_encode(file_name), '*', '%2A'), '.csv')"
+    files = uploads.selectExpr(f"if(file_name RLIKE r'{_SAFE_NAME}', file_name, {escaped}) AS name", "csv_text")
     landing = Folder(uploads.sparkSession, landing_dir)
     landing.create()
-    location = landing.location.removeprefix("file:").replace("s3a://", "s3://")
+    if landing.location.startswith("file:"):
+        _write_to_mounted(files, Path(landing.location.removeprefix("file:")))
+    else:
+        _write_through_spark(files, landing)
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, folder = FileSystem.from_uri(location)
-        for batch in batches:
-            for name, text in zip(batch["file_name"].to_pylist(), batch["csv_text"]):
-                landed_name = name if re.fullmatch(_SAFE_NAME, name) else f"{_ESCAPED}{quote(name, safe='')}.csv"
-                target, hidden = f"{folder}/{landed_name}", f"{folder}/.{uuid.uuid4().hex}"
-                if not storage.get_file_info(target).is_file:
-                    with storage.open_output_stream(hidden) as file:
-                        file.write(text.as_buffer())
-                    storage.move(hidden, target)
-            yield pa.record_batch({"files": [batch.num_rows]})
 
-    written = uploads.select("file_name", "csv_text").mapInArrow(write_files, "files bigint")
-    return written.agg(F.sum("files")).first()[0] or 0
+def _is_visible(name: str) -> bool:
+    return not name.startswith((".", "_"))
 
 
 def _upload_name(landed_name: str) -> Column:
@@ -72,7 +96,7 @@ def read_lines(reader: DataFrameReader | DataStreamReader, landing_dir: str) ->
 def files_without_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The ``file_name`` of each landed file that ``read_lines`` passes over, because it holds no text."""
     folder = Folder(spark, landing_dir)
-    visible = (name for name in folder.small_files(len(BOM_UTF8)) if not name.startswith((".", "_")))
+    visible = filter(_is_visible, folder.small_files(len(BOM_UTF8)))
     names = [name for name in visible if folder.read(name) in (b"", BOM_UTF8)]
     listed = small_table(spark, [{"file_name": name} for name in names], "file_name string")
     return listed.withColumn("file_name", _upload_name("file_name"))

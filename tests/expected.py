@@ -49,9 +49,8 @@ def _same(first, second):
 
 def assert_same_rows(actual, expected):
     """Two Arrow tables have the same columns, types and rows, in any order of rows."""
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(
-        zip(expected.schema.names, expected.schema.types)
-    )
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(sorted(actual.to_pylist(), key=_sort_key), sorted(expected.to_pylist(), key=_sort_key)):
         assert all(map(_same, got.values(), wanted.values())), f"{got} instead of {wanted}"

@@ -9,9 +9,10 @@ import pytest
 
 from farmcredit.operators.bronze import BRONZE_COLUMNS
 from farmcredit.plans.uploads import ingest_csv_bronze, normalize_csv_headers, score_csv_to_gold
-from farmcredit.sources.landing import read_lines
+from farmcredit.sources.landing import land_uploads, read_lines
+from farmcredit.sources.raw import read_raw
 from farmcredit.sources.tables import Table
-from farmcredit.streaming.uploads import stream_csv_bronze
+from farmcredit.streaming.uploads import load_ledger, start_bronze_loader, stream_csv_bronze
 from tests.awkward import CSV_FILES, HEADER
 from tests.builders import NOON, write_tables
 from tests.expected import assert_same_rows, defined_table
@@ -72,3 +73,15 @@ def test_a_file_that_is_split_over_tasks_keeps_its_header(spark, empty_dir, tmp_
     assert read_lines(spark.read, str(tmp_path)).select("split_start").distinct().count() > 5
     rows = ingest_csv_bronze(spark, empty_dir, landing_dir=str(tmp_path)).collect()
     assert sorted((int(row.farmer_id), row.crop_yield_kg_ha) for row in rows) == [(no, "4") for no in range(1000)]
+
+
+def test_uploads_land_once_on_storage_that_only_hadoop_can_reach(spark, awkward_dir, tmp_path):
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.uploads.link./data", tmp_path.as_uri())
+    for _ in range(2):
+        land_uploads(read_raw(spark, awkward_dir, "crop_yield_files"), "viewfs://uploads/data/landing")
+    output_dir = "viewfs://uploads/data/output"
+    start_bronze_loader(spark, "viewfs://uploads/data/landing", output_dir).awaitTermination()
+    bronze, ledger = Table(spark, f"{output_dir}/crop_yields_bronze"), load_ledger(spark, output_dir)
+    assert_same_rows(bronze.read().drop("line_id").toArrow(), defined_table("ingest_csv_bronze", awkward_dir))
+    assert_same_rows(ledger.read().toArrow(), defined_table("stream_csv_bronze", awkward_dir))
