@@ -66,11 +66,12 @@ def upsert_latest_assessment(
 ) -> DataFrame:
     """Keep each applicant's latest assessment in the table ``latest_assessments``.
 
-    A new table is loaded from the applications received before ``first_load_before``; the others
-    are merged in. A late arrival of an older application changes nothing.
+    A new table is loaded from the applications received before ``first_load_before``, and the
+    others are merged in. Into an existing table all of them are merged, so ``data_dir`` then need
+    only hold a new delivery. A late arrival of an older application changes nothing.
     """
     forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL, model_path)
-    first, later = split_at(inputs.received_applications(spark, data_dir), "received_at", [first_load_before])
+    pending = inputs.received_applications(spark, data_dir)
     columns = ("applicant_id", "application_id", "submitted_at", *DECISION_COLUMNS)
 
     def assess_latest(delivery: DataFrame) -> DataFrame:
@@ -79,8 +80,9 @@ def upsert_latest_assessment(
     fold = partial(latest_with_change_kind, key="applicant_id", order=APPLICATION_ORDER)
     table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/latest_assessments", fold)
     if not table.exists():
+        first, pending = split_at(pending, "received_at", [first_load_before])
         table.merge(as_first_load(assess_latest(first), "application_id"))
-    return table.merge(assess_latest(later)).select(*columns, "change_kind")
+    return table.merge(assess_latest(pending)).select(*columns, "change_kind")
 
 
 @job

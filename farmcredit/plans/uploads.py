@@ -9,7 +9,7 @@ from farmcredit.functions.csv_text import collisions, column_names, first_line,
 from farmcredit.functions.parsing import parse_id
 from farmcredit.operators.bronze import BRONZE_COLUMNS, load_bronze
 from farmcredit.operators.farms import attach_conditions, parse_reports
-from farmcredit.operators.scoring import ScoreDesign
+from farmcredit.operators.scoring import STANDARD_DESIGN, ScoreDesign
 from farmcredit.plans import inputs
 from farmcredit.plans.layers import MEASURES_SCHEMA, gold_from_silver, publish_silver
 from farmcredit.sources.landing import land_uploads, read_lines
@@ -71,7 +71,7 @@ def score_csv_to_gold(
     data_dir: str,
     output_dir: str | None = None,
     landing_dir: str | None = None,
-    design: ScoreDesign = ScoreDesign(),
+    design: ScoreDesign = STANDARD_DESIGN,
 ) -> DataFrame:
     """Take CSV files all the way to a gold table in which every line is a scored farm record.
 

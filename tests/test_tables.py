@@ -13,7 +13,7 @@ from farmcredit.plans.intake import validate_applications
 from farmcredit.plans.uploads import score_csv_to_gold
 from farmcredit.sources.tables import KeyedTable, Table
 from farmcredit.sources.workspace import materialize, output_folder, shared_folder
-from tests.builders import application, report, write_tables
+from tests.builders import application, report, stump, write_tables
 from tests.expected import assert_same_rows, defined_table, rows_of
 
 
@@ -78,6 +78,18 @@ def test_a_rerun_changes_nothing(spark, awkward_dir, tmp_path, storing_job):
     assert_same_rows(rerun.toArrow(), defined_table(storing_job.__name__, awkward_dir))
 
 
+def test_a_later_delivery_is_merged_whole_whenever_its_rows_were_received(spark, tmp_path):
+    nodes = stump("approval", "cibil_score", 600)
+    for name, people in (("first", {1: 1, 2: 2}), ("second", {3: 2, 4: 3})):
+        reports = [report(row_id, person) for row_id, person in people.items()]
+        forms = [application(row_id, applicant_id=person) for row_id, person in people.items()]
+        data_dir = write_tables(tmp_path / name, farm_reports=reports, loan_applications=forms, forest_nodes=nodes)
+        merged = [run(spark, data_dir, str(tmp_path)) for run in (merge_farm_updates, upsert_latest_assessment)]
+    for table in merged:
+        changes = sorted((*row[:2], row.change_kind) for row in table.collect())
+        assert changes == [(1, 1, "kept"), (2, 3, "updated"), (3, 4, "inserted")]
+
+
 def test_invalid_applications_are_quarantined_with_their_values(spark, tmp_path):
     invalid = application(2, education="graduate", cibil_score=250, remarks="by post")
     validate_applications(spark, write_tables(tmp_path, loan_applications=[application(1), invalid] * 2), str(tmp_path))
