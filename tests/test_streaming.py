@@ -24,9 +24,10 @@ from farmcredit.streaming.applications import (
 from farmcredit.streaming.farms import start_farm_service, start_gold_refresh
 from farmcredit.streaming.runner import STATE_SETTINGS, Pace, read_landing, start
 from farmcredit.streaming.uploads import load_ledger, start_bronze_loader
-from farmcredit.streaming.weather import start_district_rainfall
+from farmcredit.streaming.weather import start_district_rainfall, stream_district_rainfall
 from tests.awkward import HEADER
 from tests.builders import FORM, NOON, application, deliver, reading, report, request, stump, write_tables
+from tests.expected import assert_same_rows, defined_table
 
 EARLIER, LATER = NOON - timedelta(days=700), NOON + timedelta(days=2)
 
@@ -185,3 +186,10 @@ def test_latest_applications_can_be_kept_in_streaming_state(spark, landing, outp
     stream.awaitTermination()
     assert len(stream.recentProgress) == 2
     assert spark.table("latest_in_state").select("applicant_id", "application_id").collect() == [(7, 1)]
+
+
+def test_enough_batches_to_merge_the_upserts_give_the_same_result(spark, awkward_dir, output, monkeypatch):
+    monkeypatch.setattr("farmcredit.streaming.runner.REPLAY_DELIVERIES", 12)
+    result = stream_district_rainfall(spark, awkward_dir, output)
+    assert Table(spark, f"{output}/live_readings").superseded()
+    assert_same_rows(result.toArrow(), defined_table("stream_district_rainfall", awkward_dir))
