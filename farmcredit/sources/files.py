@@ -31,6 +31,10 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._root)
 
+    def remove(self) -> None:
+        """Delete the folder with its content. This is only for folders that the running job made itself."""
+        self._fs.delete(self._root, True)
+
     def contains(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         return self._fs.exists(self._child(name))

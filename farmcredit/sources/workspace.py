@@ -1,8 +1,14 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive lost executors."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +17,9 @@ from farmcredit.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_shipped_to: set[str] = set()
+_shipping = threading.Lock()
+
 
 @cache
 def _local_scratch() -> tempfile.TemporaryDirectory:
@@ -44,3 +53,44 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, for work that passes over them several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like ``materialize``, but as Parquet: compressed, read by column, and of a size that the planner knows."""
+    path = f"{folder or shared_folder(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder for rows that only the enclosed steps read. It is removed when they end."""
+    folder = Folder(spark, f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
+    folder.create()
+    try:
+        yield folder.location
+    finally:
+        folder.remove()
+
+
+def _zipped_library() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        pending = [("farmcredit", resources.files("farmcredit"))]
+        for name, entry in pending:
+            if entry.is_dir():
+                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
+            elif name.endswith(".py"):
+                archive.writestr(name, entry.read_bytes())
+    return content.getvalue()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library, whether or not it is installed there."""
+    context = spark.sparkContext
+    with _shipping:
+        if context.applicationId not in _shipped_to:
+            folder, name = Folder(spark, shared_folder(spark)), f"farmcredit-{uuid.uuid4().hex}.zip"
+            folder.write(name, _zipped_library())
+            context.addPyFile(f"{folder.location}/{name}")
+            _shipped_to.add(context.applicationId)
