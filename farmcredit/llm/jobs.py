@@ -3,18 +3,27 @@
 The jobs report long texts and lists of ids by their digests. The operators return them in full.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farmcredit.llm.arrays.minhash import Similarity
 from farmcredit.llm.corpus import whole_text
 from farmcredit.llm.encoding import decode_tokens, encode_texts
+from farmcredit.llm.licenses import find_licenses, strictest_category
+from farmcredit.llm.lines import drop_shared_lines
+from farmcredit.llm.near_duplicates import find_near_duplicates
+from farmcredit.llm.neighbours import build_vector_index, nearest_neighbours
+from farmcredit.llm.packing import pack_documents
 from farmcredit.llm.quality import rate_quality
+from farmcredit.llm.secret_scan import find_secrets
+from farmcredit.llm.substrings import drop_repeated_passages
 from farmcredit.llm.token_counts import count_tokens
 from farmcredit.llm.tokenizer.vocabulary import vocabulary_path
 from farmcredit.sources.raw import raw_path
 
 MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 TRAINING_VOCABULARY = "byte_bpe_50k.json"
+BASE_SECRET_KINDS = ("assign", "access", "hex")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +35,11 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", "text")
 
 
+def _listed(spans: Column | str, label: str) -> Column:
+    """Spans as ``label:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"])), ",")
+
+
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with the multilingual vocabulary, and decode its ids again."""
     vocabulary = vocabulary_path(MULTILINGUAL_VOCABULARY, tokenizer_dir)
@@ -59,3 +73,75 @@ def count_document_tokens(
         "n_tokens",
         (F.col("n_tokens") > token_limit).alias("over_limit"),
     )
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the credentials in every document, and count and digest those of the three base kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    return find_secrets(_texts(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_SECRET_KINDS),
+        F.sha2(_listed(of_kinds(*BASE_SECRET_KINDS), "kind"), 256).alias("base_sha256"),
+        _listed("secrets", "kind").alias("spans"),
+    )
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licenses in every document, where they stand, and the category that allows the least."""
+    differences = F.flatten(F.concat("notices.missing_words", "notices.added_words"))
+    return find_licenses(_texts(spark, data_dir)).select(
+        "doc_id",
+        F.size("notices").cast("long").alias("n_notices"),
+        F.array_join(F.sort_array(F.array_distinct("notices.license")), ",").alias("licenses"),
+        strictest_category(F.col("notices")).alias("category"),
+        _listed("notices", "license").alias("spans"),
+        F.size(differences).cast("long").alias("n_differing_words"),
+    )
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with ``ids_crc32``, by which a reader of the ids can verify them."""
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
+
+
+def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens among their lexical neighbours, and list the pieces."""
+    pieces = pack_documents(_texts(spark, data_dir), vocabulary_path(TRAINING_VOCABULARY, tokenizer_dir))
+    return with_checksums(pieces).drop("token_ids")
+
+
+def dedup_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every run of 20 words that also stands earlier in the corpus."""
+    return drop_repeated_passages(_texts(spark, data_dir)).select(
+        "doc_id",
+        "deduplicated.n_words",
+        "deduplicated.n_removed",
+        F.sha2("deduplicated.kept_text", 256).alias("kept_sha256"),
+    )
+
+
+def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leave a line of 20 characters or more that three documents share only in the last of them."""
+    return drop_shared_lines(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_lines",
+        F.size("dropped_lines").cast("long").alias("n_dropped"),
+        F.sha2("kept_text", 256).alias("kept_sha256"),
+    )
+
+
+def group_near_duplicates(
+    spark: SparkSession, data_dir: str, similarity: Similarity = Similarity(shingle_words=3, threshold=0.85)
+) -> DataFrame:
+    """Group the documents whose shingles are nearly the same, and keep the first of each group."""
+    return find_near_duplicates(_texts(spark, data_dir), similarity)
+
+
+def search_embeddings(spark: SparkSession, data_dir: str, query_every: int = 50, k: int = 5) -> DataFrame:
+    """Find the ``k`` nearest of all embeddings for those whose id is divisible by ``query_every``."""
+    embeddings = spark.read.parquet(raw_path(data_dir, "embeddings"))
+    return nearest_neighbours(build_vector_index(embeddings), embeddings.where(F.col("vec_id") % query_every == 0), k)
