@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farmcredit.llm.corpus import WORD, on_all_cores, whole_text
 
-REPEAT_WINDOW = 5
+_WINDOW = 5
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -59,7 +59,7 @@ THRESHOLDS = (
     Threshold("letter_share", lowest=0.5),
     Threshold("capital_share", highest=0.5),
     Threshold("stop_word_share", lowest=0.03, from_words=50),
-    Threshold("dup_line_share", highest=0.3, from_words=50),
+    Threshold("dup_line_share", highest=0.5, from_words=50),
     Threshold("bullet_line_share", highest=0.9, from_words=50),
     Threshold("ellipsis_line_share", highest=0.5, from_words=50),
 )
@@ -70,10 +70,6 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _repeats(items: Column) -> Column:
-    return F.size(items) - F.size(F.array_distinct(items))
-
-
 def _repeated_starts(windows: Column) -> Column:
     """In rising order, the places of the windows that sort next to an equal one."""
 
@@ -90,19 +86,29 @@ def _repeated_starts(windows: Column) -> Column:
 
 def _covered_words(starts: Column) -> Column:
     """Each window adds its words up to where the next begins."""
-    added = F.transform(starts, lambda start, rank: F.least(F.get(starts, rank + 1) - start, F.lit(REPEAT_WINDOW)))
+    added = F.transform(starts, lambda start, rank: F.least(F.get(starts, rank + 1) - start, F.lit(_WINDOW)))
     return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
 
+def _window_hashes(words: Column) -> Column:
+    """A hash of the five words from each place on, put together from those of two and of four."""
+
+    def followed_by(head: Column, tail: Column, distance: int) -> Column:
+        return F.zip_with(head, F.slice(tail, distance + 1, F.size(tail)), lambda one, other: F.xxhash64(one, other))
+
+    return _let(followed_by(words, words, 1), lambda twos: followed_by(followed_by(twos, twos, 2), words, 4))
+
+
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Only texts that have such a window are sorted."""
+    """How many words lie in a window that occurs twice or more. Windows are spelled out only if their hashes repeat."""
+    starts = F.sequence(F.lit(0), F.size(words) - _WINDOW)
+    windows = F.transform(starts, lambda at: F.concat_ws(" ", *(words[at + step] for step in range(_WINDOW))))
+    may_repeat = (F.size(words) > _WINDOW) & (F.size(F.array_distinct(_window_hashes(words))) < F.size(words))
+    return F.when(may_repeat, _let(_repeated_starts(windows), _covered_words)).otherwise(0)
 
-    def covered(windows: Column) -> Column:
-        return F.when(_repeats(windows) > 0, _let(_repeated_starts(windows), _covered_words)).otherwise(0)
 
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", *(words[at + step] for step in range(REPEAT_WINDOW))))
-    return F.when(F.size(words) > REPEAT_WINDOW, _let(windows, covered)).otherwise(0)
+def _ends_in_ellipsis(line: Column) -> Column:
+    return F.right(line, F.lit(8)).rlike(r"(\.\.\.|…)\s*\z")
 
 
 def _counts(text: Column, stop_words: Sequence[str]) -> Column:
@@ -123,21 +129,17 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
             "n_repeat_words": _repeat_words(words),
             "n_lines": F.size(lines),
-            "n_dup_lines": _repeats(lines),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"\A\s*[-*•‣◦]\s"))),
             "n_ellipsis_lines": F.size(F.filter(lines, _ends_in_ellipsis)),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    all_words = F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
     filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return _let(F.struct(all_words.alias("words"), filled_lines.alias("lines")), count_parts)
 
 
-def _ends_in_ellipsis(line: Column) -> Column:
-    return F.right(line, F.lit(8)).rlike(r"(\.\.\.|…)\s*\z")
-
-
 def quality_report(
     text: Column, thresholds: Sequence[Threshold] = THRESHOLDS, stop_words: Sequence[str] = STOP_WORDS
 ) -> Column:
