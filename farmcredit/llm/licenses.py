@@ -95,10 +95,13 @@ class _Wording:
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    """The dictionary is padded, because zstandard indexes nothing in its last eight bytes."""
+    """A compressor that only replaces repeats. Entropy coding is off, as its noise would drown a short notice.
+
+    The dictionary is padded, because zstandard indexes nothing in its last eight bytes.
+    """
     raw = zstandard.ZstdCompressionDict(dictionary + bytes(8), zstandard.DICT_TYPE_RAWCONTENT)
     parameters = zstandard.ZstdCompressionParameters(
-        window_log=14, hash_log=12, chain_log=12, search_log=4, min_match=5, strategy=zstandard.STRATEGY_LAZY
+        window_log=14, hash_log=12, min_match=6, target_length=1, strategy=zstandard.STRATEGY_FAST
     )
     raw.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=parameters)
@@ -115,7 +118,8 @@ class LicenseMatcher:
         self._best_in = lru_cache(maxsize=1024)(self._best_in)
 
     def _savings(self, content: bytes, wordings: Sequence[_Wording]) -> list[int]:
-        content += bytes(16)
+        """The bytes that each wording saves. Padding keeps zstandard from storing a block as not worth compressing."""
+        content += bytes(64)
         unaided = len(self._plain.compress(content))
         return [unaided - len(wording.compressor.compress(content)) for wording in wordings]
 
