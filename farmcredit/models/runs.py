@@ -80,7 +80,7 @@ class RunTable(KeyedTable):
     """The table ``runs`` of an output folder. Logging a run again never adds a second row."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, f"{output_dir}/{RUN_TABLE}", fold_entries)
+        super().__init__(spark, f"{output_dir}/{RUN_TABLE}", ["run_id"], fold_entries)
         self._spark = spark
 
     def log(self, experiment: str, trials: Sequence[Trial]) -> None:

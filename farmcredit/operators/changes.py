@@ -21,6 +21,8 @@ def latest_with_change_kind(rows: DataFrame, key: str, order: Sequence[str]) ->
     The last column of ``order`` identifies a row. The kind compares it with the first load's, not
     with the previous merge's, so merging a delivery again changes nothing.
     """
+    if FIRST_LOADED not in rows.columns:
+        rows = rows.withColumn(FIRST_LOADED, F.lit(None).cast("bigint"))
     latest = latest_per_key(rows, [key], order, across={FIRST_LOADED: F.max(FIRST_LOADED)})
     kind = f"""CASE WHEN {FIRST_LOADED} IS NULL THEN 'inserted'
                     WHEN {FIRST_LOADED} = {order[-1]} THEN 'kept'

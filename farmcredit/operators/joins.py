@@ -46,15 +46,18 @@ def salted_join(
     return salted.join(copies, matches if where is None else matches & where, how).drop("_salt", "_copy", "_key")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether rows, measured as uncompressed text, are few enough to be sent to every executor."""
+    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, *, row_id: str, how: str = "left") -> DataFrame:
     """Inner or left join to a ``lookup`` table that is usually, but not surely, small.
 
-    It is broadcast if its size, measured as uncompressed text, allows. Otherwise both sides are
-    shuffled, with the hot keys of ``facts`` spread out. A stream can't be searched for those, but
-    its batches are bounded.
+    It is broadcast if its measured size allows. Otherwise both sides are shuffled, with the hot keys
+    of ``facts`` spread out. A stream can't be searched for those, but its batches are bounded.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
     hot = [] if facts.isStreaming else hot_keys(facts, key)
     return salted_join(facts, lookup, key, hot=hot, row_id=row_id, how=how)

@@ -1,25 +1,30 @@
 """From the feed of weather stations to district figures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farmcredit.functions.times import month_of
 from farmcredit.operators.keyed import latest_per_key
 
+READING_KEYS = ("observed_month", "station_id")
 
-def clean_readings(readings: DataFrame) -> DataFrame:
-    """Add ``observed_month`` to station readings, and turn impossible values into nulls."""
-    cleaned = {
-        "observed_month": month_of("observed_on"),
+
+def usable_measures() -> dict[str, Column]:
+    """A reading's rainfall and soil quality, with null for impossible values."""
+    return {
         "rainfall_mm": F.expr("if(rainfall_mm >= 0 AND rainfall_mm < double('inf'), rainfall_mm, NULL)"),
         "soil_quality": F.expr("if(soil_quality >= 1 AND soil_quality <= 10, soil_quality, NULL)"),
     }
-    return readings.withColumns(cleaned).drop("observed_on")
+
+
+def clean_readings(readings: DataFrame) -> DataFrame:
+    """Add ``observed_month`` to station readings, and turn impossible values into nulls."""
+    return readings.withColumns({"observed_month": month_of("observed_on"), **usable_measures()}).drop("observed_on")
 
 
 def current_readings(readings: DataFrame) -> DataFrame:
     """The last cleaned reading received for each station and month. It replaces the others whole."""
-    return latest_per_key(readings, ["station_id", "observed_month"], ["received_at", "reading_id"])
+    return latest_per_key(readings, READING_KEYS, ["received_at", "reading_id"])
 
 
 def monthly_rainfall(readings: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def upsert_latest_assessment(
 
     A new table is loaded from the applications received before ``first_load_before``, and the
     others are merged in. Into an existing table all of them are merged, so ``data_dir`` then need
-    only hold a new delivery. A late arrival of an older application changes nothing.
+    only hold a new delivery, and only that is written. A late arrival of an older application changes nothing.
     """
     forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL, model_path)
     pending = inputs.received_applications(spark, data_dir)
@@ -78,11 +78,12 @@ def upsert_latest_assessment(
         return assess(latest_applications(delivery), forest).select(*columns)
 
     fold = partial(latest_with_change_kind, key="applicant_id", order=APPLICATION_ORDER)
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/latest_assessments", fold)
+    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/latest_assessments", ["applicant_id"], fold)
     if not table.exists():
         first, pending = split_at(pending, "received_at", [first_load_before])
         table.merge(as_first_load(assess_latest(first), "application_id"))
-    return table.merge(assess_latest(pending)).select(*columns, "change_kind")
+    table.upsert(assess_latest(pending))
+    return table.read().select(*columns, "change_kind")
 
 
 @job

@@ -116,16 +116,16 @@ def merge_farm_updates(
 
     The rising ``cut_offs`` divide the reports by arrival. A new table is loaded from the first
     delivery, and every other is merged into what is stored. Once the table exists, ``data_dir``
-    need only hold new reports.
+    need only hold new reports, and only those are written.
     """
     fold = partial(latest_with_change_kind, key="farmer_id", order=REPORT_ORDER)
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/current_farms", fold)
+    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/current_farms", ["farmer_id"], fold)
     reports = read_raw(spark, data_dir, "farm_reports").where("farmer_id IS NOT NULL")
     deliveries = [delivery.select(*inputs.REPORT_COLUMNS) for delivery in split_at(reports, "received_at", cut_offs)]
     if not table.exists():
         table.merge(as_first_load(parse_reports(current_reports(deliveries.pop(0))), "report_id"))
     for delivery in deliveries:
-        table.merge(parse_reports(delivery))
+        table.upsert(parse_reports(delivery))
     stored = table.read()
     return stored.select("farmer_id", "report_id", "district_id", "reported_at", *REPORTED_MEASURES, "change_kind")
 

@@ -13,7 +13,7 @@ from farmcredit.plans import inputs
 from farmcredit.session import map_concurrently
 from farmcredit.sources.raw import read_raw
 from farmcredit.sources.tables import Table
-from farmcredit.sources.workspace import output_folder
+from farmcredit.sources.workspace import output_folder, scratch_folder, store
 
 
 @job
@@ -38,14 +38,16 @@ def validate_applications(spark: SparkSession, data_dir: str, output_dir: str |
     of the others.
     """
     output_dir = output_folder(spark, output_dir)
-    received = read_raw(spark, data_dir, "loan_applications")
-    failing = received.withColumn("violations", form.violations()).where("violations != ''")
-    tables = {"applications_valid": received.where(form.passes_checks()), "applications_quarantine": failing}
-
-    def store(name: str) -> DataFrame:
-        return Table(spark, f"{output_dir}/{name}").replace(drop_copies(tables[name], "application_id"))
-
-    valid, quarantine = map_concurrently(spark, store, tables)
+    distinct = read_raw(spark, data_dir, "loan_applications").dropDuplicates(["application_id"])
+    with scratch_folder(spark) as scratch:
+        checked = store(distinct.withColumn("violations", form.violations()), scratch)
+        tables = {
+            "applications_valid": checked.where("violations = ''").drop("violations"),
+            "applications_quarantine": checked.where("violations != ''"),
+        }
+        valid, quarantine = map_concurrently(
+            spark, lambda name: Table(spark, f"{output_dir}/{name}").replace(tables[name]), tables
+        )
     return valid.selectExpr("application_id", "true AS is_valid", "'' AS violations").union(
         quarantine.selectExpr("application_id", "false AS is_valid", "violations")
     )

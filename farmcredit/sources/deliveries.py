@@ -9,12 +9,12 @@ from farmcredit.functions.times import is_before
 
 
 def split_at(rows: DataFrame, moment: str, cut_offs: Sequence[str]) -> list[DataFrame]:
-    """The rows before each of the rising ``cut_offs`` in turn, and then the rest."""
+    """The rows before each of the rising ``cut_offs`` in turn, and then the rest, undated ones included."""
     deliveries = []
     for cut_off in cut_offs:
         early = is_before(moment, cut_off)
         deliveries.append(rows.where(early))
-        rows = rows.where(~early)
+        rows = rows.where(~early | F.isnull(moment))
     return [*deliveries, rows]
 
 

@@ -7,17 +7,23 @@ that stops midway thus leaves the earlier table readable, and nothing is ever ov
 import json
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farmcredit.operators.joins import fits_broadcast
 from farmcredit.sources.files import Folder
 
 COMMIT_FILE = "_commit.json"
 _WHOLE = "whole"
 _VERSION_NAME = re.compile(r"(\d{8})-(.+)")
+# The label of a version that replaces batches: how often they were compacted, and the number of the first.
+_COMPACTED = re.compile(r"compacted-(\d+)-from-(\d{8})")
+
+_drafted_in_this_run: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -28,6 +34,16 @@ class Version:
     path: str
     label: str
 
+    @property
+    def depth(self) -> int:
+        """How many compactions the version's rows have been through."""
+        return int(match[1]) if (match := _COMPACTED.fullmatch(self.label)) else 0
+
+    @property
+    def first_number(self) -> str:
+        """The number of the oldest version whose rows this one stands for."""
+        return match[2] if (match := _COMPACTED.fullmatch(self.label)) else self.path.rpartition("/")[2][:8]
+
     def is_committed(self) -> bool:
         """Whether the version was written to its end."""
         return Folder(self.spark, self.path).contains(COMMIT_FILE)
@@ -55,23 +71,38 @@ class VersionedFolder:
     def draft(self, label: str = _WHOLE) -> Version:
         """An unused version, numbered after all others, abandoned ones included."""
         number = max((int(match[1]) for match in self._numbered()), default=0) + 1
-        return Version(self.spark, f"{self.path}/{number:08d}-{label}", label)
+        version = Version(self.spark, f"{self.path}/{number:08d}-{label}", label)
+        _drafted_in_this_run.add(version.path)
+        return version
 
     def live_versions(self) -> list[Version]:
-        """Newest first: the last commit of each label, back to the last whole version."""
-        live = {}
+        """Newest first: the last commit of each label that isn't compacted, back to the last whole version."""
+        live, covered_from = {}, "~"
         for match in reversed(self._numbered()):
             version = Version(self.spark, f"{self.path}/{match[0]}", match[2])
-            if version.label not in live and version.is_committed():
-                live[version.label] = version
+            if match[1] < covered_from and version.label not in live and version.is_committed():
+                live[version.label], covered_from = version, version.first_number
                 if version.label == _WHOLE:
                     break
         return list(live.values())
 
     def superseded(self) -> list[str]:
-        """The paths of versions older than all live ones. Once their readers are done, they may be expired."""
-        oldest_live = min((version.path for version in self.live_versions()), default="")
-        return [path for match in self._numbered() if (path := f"{self.path}/{match[0]}") < oldest_live]
+        """The paths of versions that newer ones have replaced. Once their readers are done, they may be expired."""
+        live = [version.path for version in self.live_versions()]
+        paths = (f"{self.path}/{match[0]}" for match in self._numbered())
+        return [path for path in paths if live and path < live[0] and path not in live]
+
+    def expire(self, keep: int) -> None:
+        """Remove what this very run wrote before the last ``keep`` superseded whole versions.
+
+        Those stay for readers that are still busy with them. Versions of earlier runs are never touched.
+        """
+        superseded = self.superseded()
+        wholes = [*(path for path in superseded if path.endswith(f"-{_WHOLE}")), f"{self.path}/~"]
+        for path in _drafted_in_this_run.intersection(superseded):
+            if len(wholes) > keep and path < wholes[-1 - keep]:
+                Folder(self.spark, path).remove()
+                _drafted_in_this_run.discard(path)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -104,18 +135,31 @@ def read_versions(*versions: Version) -> DataFrame:
 
 
 class Table(VersionedFolder):
-    """A table that is replaced whole or grows by labelled batches."""
+    """A table that is replaced whole or grows by labelled batches.
+
+    Every ``fan_in`` batches are compacted into one version, and so on for those, so the number of live
+    versions and of rewrites of a row grows only with the logarithm of the number of batches.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", fan_in: int = 16):
         super().__init__(spark, path)
         self._file_format = file_format
+        self._fan_in = fan_in
 
     def replace(self, rows: DataFrame, notes: dict | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
         return write_version(self.draft(), rows, notes, self._file_format)
 
+    def _compact(self, coming_label: str) -> None:
+        while len(newest := self.live_versions()[: self._fan_in]) == self._fan_in:
+            if any(version.label in (_WHOLE, coming_label) or version.depth != newest[0].depth for version in newest):
+                return
+            label = f"compacted-{newest[0].depth + 1}-from-{newest[-1].first_number}"
+            write_version(self.draft(label), read_versions(*newest), file_format=self._file_format)
+
     def append(self, rows: DataFrame, batch: int | str) -> DataFrame:
-        """Add a batch and return it as stored. A batch that is written again supersedes itself."""
+        """Add a batch and return it as stored. If the last batch is written again, it supersedes itself."""
+        self._compact(f"batch-{batch}")
         return write_version(self.draft(f"batch-{batch}"), rows, file_format=self._file_format)
 
     def read(self) -> DataFrame:
@@ -124,14 +168,22 @@ class Table(VersionedFolder):
 
 
 class KeyedTable:
-    """A table with one row per key, into which new rows are merged.
+    """A table with one row per combination of ``keys``, into which new rows are merged.
 
     ``fold`` reduces any rows to one per key. It must give the same result for rows that are
     repeated, reordered or partly folded already, which makes every merge safe to repeat.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fold: Callable[[DataFrame], DataFrame], max_batches: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        fold: Callable[[DataFrame], DataFrame],
+        max_batches: int = 8,
+    ):
         self._table = Table(spark, path)
+        self._keys = keys
         self._fold = fold
         self._max_batches = max_batches
 
@@ -139,8 +191,12 @@ class KeyedTable:
         """Whether anything has been committed."""
         return self._table.exists()
 
+    def expire(self, keep: int) -> None:
+        """Remove old versions that this run wrote, as ``Table.expire`` does."""
+        self._table.expire(keep)
+
     def merge(self, rows: DataFrame) -> DataFrame:
-        """Fold rows into the stored ones, and return the new table as stored."""
+        """Fold rows into the stored ones by rewriting the table, and return it as stored."""
         if self._table.exists():
             rows = self._table.read().unionByName(rows, allowMissingColumns=True)
         return self._table.replace(self._fold(rows))
@@ -157,6 +213,13 @@ class KeyedTable:
         return stored
 
     def read(self) -> DataFrame:
-        """The committed rows, one per key."""
-        versions = self._table.live_versions()
-        return self._fold(read_versions(*versions)) if len(versions) > 1 else read_versions(self._table.current())
+        """The committed rows, one per key. If pending batches touch few keys, only those are shuffled and folded."""
+        *batches, base = self._table.live_versions() or [self._table.current()]
+        if not batches:
+            return read_versions(base)
+        stored, pending, key = read_versions(base), read_versions(*batches), F.struct(*self._keys)
+        touched = pending.select(key.alias("_touched"))
+        if not fits_broadcast(touched):
+            return self._fold(stored.unionByName(pending))
+        changed, unchanged = (stored.join(F.broadcast(touched), key == F.col("_touched"), how) for how in ("semi", "anti"))
+        return unchanged.unionByName(self._fold(changed.unionByName(pending)))

@@ -66,7 +66,7 @@ def serve_application_stream(
 
 def live_assessments(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table of each applicant's latest assessment that the stream keeps."""
-    return KeyedTable(spark, f"{output_dir}/{LATEST_TABLE}", latest_applications)
+    return KeyedTable(spark, f"{output_dir}/{LATEST_TABLE}", ["applicant_id"], latest_applications)
 
 
 @job
@@ -79,6 +79,7 @@ def start_latest_assessments(
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         table.upsert(with_reasons(assess(latest_applications(batch), forest)).select(*LATEST_COLUMNS))
+        table.expire(pace.keep_versions)
 
     writer = read_landing(spark, landing_dir, "loan_applications", pace).writeStream.foreachBatch(upsert)
     return start(spark, writer, output_dir, LATEST_TABLE, pace)
@@ -121,7 +122,12 @@ def start_daily_decisions(
     table = Table(spark, f"{output_dir}/{DAILY_TABLE}")
     applications = first_arrivals(read_landing(spark, landing_dir, "loan_applications", pace), "application_id")
     totals = daily_totals(assess(applications, forest))
-    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda batch, _batch_id: table.replace(batch))
+
+    def publish(batch: DataFrame, _batch_id: int) -> None:
+        table.replace(batch)
+        table.expire(pace.keep_versions)
+
+    writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
     return start(spark, writer, output_dir, DAILY_TABLE, pace)
 
 

@@ -29,11 +29,13 @@ class Pace:
     """How a stream takes its input.
 
     With an ``interval`` such as ``"1 minute"`` it runs until it is stopped. Without one it works
-    off what has landed and ends, which suits a scheduler.
+    off what has landed and ends, which suits a scheduler. Of the table versions that a run itself
+    writes and then supersedes, it leaves ``keep_versions`` for slow readers and removes the older ones.
     """
 
     interval: str | None = None
     max_batch_bytes: int = 64 * 2**30
+    keep_versions: int = 3
 
 
 CATCH_UP = Pace()
@@ -66,6 +68,11 @@ def _fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(name)
 
 
+def checkpoint_folder(output_dir: str, name: str) -> str:
+    """Where the named stream records its progress."""
+    return f"{output_dir}/checkpoints/{name}"
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, name: str, pace: Pace) -> StreamingQuery:
     """Start or resume the named stream. It takes a copy of the session's settings as it starts."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
@@ -74,7 +81,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, name:
         # State partitions are never coalesced, and Spark's default of 200 is meant for a cluster.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _fallback_settings(spark, settings):
-        return writer.trigger(**trigger).option("checkpointLocation", f"{output_dir}/checkpoints/{name}").start()
+        return writer.trigger(**trigger).option("checkpointLocation", checkpoint_folder(output_dir, name)).start()
 
 
 def land_rows(delivery: DataFrame, landing_dir: str) -> None:

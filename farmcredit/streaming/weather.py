@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farmcredit.catalog import job
-from farmcredit.operators.weather import clean_readings, current_readings, monthly_rainfall
+from farmcredit.operators.weather import READING_KEYS, clean_readings, current_readings, monthly_rainfall
 from farmcredit.sources.raw import read_raw
 from farmcredit.sources.tables import KeyedTable, Table
 from farmcredit.sources.workspace import output_folder
@@ -15,6 +15,11 @@ READINGS_TABLE = "live_readings"
 RAINFALL_TABLE = "district_rainfall"
 
 
+def _current_by_month(readings: DataFrame) -> DataFrame:
+    """Stored in order of month, so that Parquet's statistics let a batch skip the months it doesn't touch."""
+    return current_readings(readings).sortWithinPartitions("observed_month")
+
+
 @job
 def start_district_rainfall(
     spark: SparkSession, landing_dir: str, output_dir: str, pace: Pace = CATCH_UP
@@ -24,7 +29,7 @@ def start_district_rainfall(
     A correction can move a reading to another district but not to another month. So each batch
     totals the months it touches anew from ``live_readings``, and leaves the others as they are.
     """
-    readings = KeyedTable(spark, f"{output_dir}/{READINGS_TABLE}", current_readings)
+    readings = KeyedTable(spark, f"{output_dir}/{READINGS_TABLE}", READING_KEYS, _current_by_month)
     rainfall = Table(spark, f"{output_dir}/{RAINFALL_TABLE}")
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
@@ -34,6 +39,8 @@ def start_district_rainfall(
             touched = F.col("observed_month").isin(arrived.agg(F.collect_set("observed_month")).first()[0])
             totals = totals.where(touched).unionByName(rainfall.read().where(~touched))
         rainfall.replace(totals)
+        for table in (readings, rainfall):
+            table.expire(pace.keep_versions)
 
     writer = read_landing(spark, landing_dir, "station_readings", pace).writeStream.foreachBatch(refresh)
     return start(spark, writer, output_dir, RAINFALL_TABLE, pace)

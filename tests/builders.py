@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from farmcredit.operators.advice import Advisor
 from farmcredit.sources.local import small_table
 from farmcredit.sources.raw import SCHEMAS, raw_path
 
@@ -58,6 +59,21 @@ def loan(loan_id, farmer_id, defaulted, **changes):
     return {"loan_id": loan_id, "farmer_id": farmer_id, **terms, "defaulted": defaulted, **changes}
 
 
+def action(action_id, measure_name, amount):
+    return {"action_id": action_id, "measure_name": measure_name, "amount": amount, "max_uses": 2, "wording": "Try"}
+
+
+def stand_in(template):
+    """A text generator that fills in a template from the request, and fails for keys divisible by 7."""
+
+    def generate(asked):
+        if asked.key % 7 == 0:
+            raise ConnectionError
+        return template.format_map(asked._asdict())
+
+    return Advisor("stand-in", lambda: generate)
+
+
 def tree(model_name, tree_no, shape, node_no=0):
     """Node rows from nested tuples: a leaf is (count_0, count_1), a split (feature, threshold, left, right)."""
     place = {"node_id": tree_no * 10_000 + node_no, "model_name": model_name, "tree_no": tree_no, "node_no": node_no}

@@ -31,11 +31,11 @@ def test_batches_add_to_the_last_whole_version_and_supersede_themselves(spark, t
     for batch in (1, 2, 2):
         table.append(spark.range(10 * batch, 10 * batch + 1), batch)
     assert ids(Table(spark, table.path)) == [0, 1, 10, 20]
-    assert table.superseded() == [f"{table.path}/00000001-batch-0"]
+    assert table.superseded() == [f"{table.path}/{name}" for name in ("00000001-batch-0", "00000004-batch-2")]
 
 
 def test_a_failed_merge_leaves_the_earlier_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), lambda rows: rows)
+    table = KeyedTable(spark, str(tmp_path), ["id"], lambda rows: rows)
     table.merge(spark.range(3))
     with pytest.raises(PySparkException, match="executor lost"):
         table.merge(spark.range(3, 99).selectExpr("if(id < 98, id, raise_error('executor lost')) AS id"))
@@ -45,12 +45,45 @@ def test_a_failed_merge_leaves_the_earlier_table(spark, tmp_path):
 
 
 def test_upserts_read_the_same_before_and_after_they_are_merged_for_good(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), lambda rows: latest_per_key(rows, ["key"], ["id"]), max_batches=2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], lambda rows: latest_per_key(rows, ["key"], ["id"]), max_batches=2)
     for new_id, expected, versions in ((4, [4], 1), (2, [4], 2), (7, [4, 7], 1), (6, [6, 7], 2)):
         table.upsert(spark.range(new_id, new_id + 1).selectExpr("id % 2 AS key", "id"))
         assert (ids(table), len(Table(spark, str(tmp_path)).live_versions())) == (expected, versions)
 
 
+def test_a_small_delivery_neither_rewrites_nor_shuffles_the_table(spark, tmp_path):
+    folded = []
+
+    def fold(rows):
+        folded.append(rows.count())
+        return latest_per_key(rows, ["key"], ["id"])
+
+    table = KeyedTable(spark, str(tmp_path), ["key"], fold)
+    table.merge(spark.range(1000).selectExpr("nullif(id, 0) AS key", "id"))
+    assert table.upsert(spark.sql("SELECT bigint(NULL) AS key, 1000L AS id")).count() == 1
+    assert ids(table) == list(range(1, 1001)) and folded == [1000, 1, 2]
+
+
+def test_batches_are_compacted_and_the_last_can_still_be_written_again(spark, tmp_path):
+    table = Table(spark, str(tmp_path), fan_in=2)
+    for batch in (0, 1, 1, 2, 3, 3, 4, 4):
+        table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert ids(table) == [0, 1, 2, 3, 4]
+    assert [version.depth for version in table.live_versions()] == [0, 2]
+
+
+def test_only_old_versions_of_this_run_expire(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    # Made up for the test: a version that an earlier run left behind.
+    (tmp_path / "00000001-whole").mkdir()
+    for size in range(4):
+        table.replace(spark.range(size, numPartitions=1))
+    for keep, numbers in ((9, [1, 2, 3, 4, 5]), (1, [1, 4, 5]), (0, [1, 5])):
+        table.expire(keep)
+        assert sorted(int(folder.name[:8]) for folder in tmp_path.iterdir()) == numbers
+    assert ids(table) == [0, 1, 2]
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path, settings):
     settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
     assert materialize(spark.range(5)).count() == 5
