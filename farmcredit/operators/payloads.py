@@ -1,23 +1,40 @@
 """Reading loan forms out of raw JSON payloads, strictly and without ever failing."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farmcredit.domain import APPLICATION_FEATURES, FORM_FIELDS
+from farmcredit.functions.json_text import plain_members
 from farmcredit.functions.parsing import parse_integer
+from farmcredit.sources.workspace import ship_library
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark's parser refuses a number with more digits than this, and a value that is nested deeper.
+_PARSER_LIMIT = 1000
+
+
+def _within_parser_limits(payload: str) -> Column:
+    """The payload itself or, if it is long enough to exceed a limit, an object of just the members that count."""
+
+    @F.arrow_udf("string")
+    def cut_down(texts: pa.Array) -> pa.Array:
+        return pa.array([text and plain_members(text, APPLICATION_FEATURES) for text in texts.to_pylist()], pa.string())
+
+    is_long = F.octet_length(payload) > _PARSER_LIMIT
+    return F.when(is_long, cut_down(F.when(is_long, F.col(payload)))).otherwise(F.col(payload))
 
 
 def _enveloped(payload: str) -> Column:
     """Parse a payload, with all fields as text, as the first item of a list that ends in a seal.
 
     On its own, ``from_json`` stops after the first value and accepts whatever follows. In the
-    list, trailing text is a syntax error, a further item, or cuts the seal off.
+    list, trailing text is a syntax error, a further item, or cuts the seal off. The seal is the
+    payload's own hash, which it can't contain.
     """
     members = ", ".join(f"{name}: string" for name in APPLICATION_FEATURES)
     return F.from_json(
-        F.concat(F.lit('{"_items":['), payload, F.lit(',{"_seal":"intact"}]}')),
+        F.concat(F.lit('{"_items":['), payload, F.lit(',{"_seal":"'), "_seal", F.lit('"}]}')),
         f"_items array<struct<{members}, _seal: string>>, _broken string",
         {**_STRICT, "columnNameOfCorruptRecord": "_broken"},
     )
@@ -41,12 +58,14 @@ def parse_payloads(requests: DataFrame, payload: str = "payload") -> DataFrame:
     their type. Members that are absent or of another kind give null.
     """
     only_object = """CASE WHEN _envelope._broken IS NULL AND size(_envelope._items) = 2
-                           AND get(_envelope._items, 1)._seal = 'intact' THEN get(_envelope._items, 0) END"""
-    opened = requests.withColumn("_envelope", _enveloped(payload)).withColumn("_form", F.expr(only_object))
+                           AND get(_envelope._items, 1)._seal = _seal THEN get(_envelope._items, 0) END"""
+    ship_library(requests.sparkSession)
+    sealed = requests.withColumn(payload, _within_parser_limits(payload)).withColumn("_seal", F.sha2(payload, 256))
+    opened = sealed.withColumn("_envelope", _enveloped(payload)).withColumn("_form", F.expr(only_object))
     fields = {
         field.name: _text_member(payload, field.name)
         if field.sql_type == "string"
         else parse_integer(f"_form.{field.name}", field.sql_type)
         for field in FORM_FIELDS
     }
-    return opened.withColumns({"is_malformed": F.isnull("_form"), **fields}).drop(payload, "_envelope", "_form")
+    return opened.withColumns({"is_malformed": F.isnull("_form"), **fields}).drop(payload, "_seal", "_envelope", "_form")

@@ -6,8 +6,9 @@ import re
 
 from farmcredit.domain import FORM_FIELDS
 from farmcredit.operators.payloads import parse_payloads
+from farmcredit.streaming.applications import serve_application_stream
 from tests.awkward import BROKEN_PAYLOADS, ODD_PAYLOADS
-from tests.builders import FORM, frame, request
+from tests.builders import FORM, frame, request, stump, write_tables
 from tests.expected import rows_of
 
 
@@ -47,9 +48,27 @@ def test_payloads_are_read_as_strict_json_would_read_them(spark):
     rng = random.Random(1)
     originals = [*ODD_PAYLOADS, json.dumps(FORM, indent=1)]
     payloads = [*BROKEN_PAYLOADS, *originals, *(corrupted(rng, rng.choice(originals)) for _ in range(8000))]
+    payloads += [payload + " " * 1000 for payload in payloads[-2000:]]
     requests = frame(spark, "application_requests", [request(no, text) for no, text in enumerate(payloads)])
     rows = rows_of(parse_payloads(requests.select("request_id", "payload")))
     assert len(rows) == len(payloads)
     for row in rows:
         payload = payloads[row.pop("request_id")]
         assert row == parsed_in_python(payload), payload
+
+
+def test_the_stream_refuses_a_forged_ending_and_ignores_oversized_members(spark, tmp_path):
+    # Made up for the test: payloads that try to break out of the parser or to exceed its limits.
+    form, digits, nested = json.dumps(FORM), "9" * 5000, "[" * 50_000 + "]" * 50_000
+    violations = {
+        form + ',{"_seal":"intact"}]} junk': "payload",
+        form + ',{"_seal":null}]}': "payload",
+        f'{form[:-1]}, "extra": {digits}, "{"x" * 60_000}": {nested}}}': "",
+        f'{form[:-1]}, "loan_amount": {digits}}}': "loan_amount",
+        f'{form[:-1]}, "education": {nested}}}': "education",
+        f'{form[:-1]}, "extra": {nested.replace("[]", "[,]")}}}': "payload",
+    }
+    requests = [request(no, payload) for no, payload in enumerate(violations)]
+    data_dir = write_tables(tmp_path, application_requests=requests, forest_nodes=stump("approval", "cibil_score", 600))
+    responses = serve_application_stream(spark, data_dir).orderBy("request_id").select("violations", "loan_status")
+    assert responses.collect() == [(fields, "Error" if fields else "Approved") for fields in violations.values()]
