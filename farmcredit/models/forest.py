@@ -1,31 +1,25 @@
-"""Scoring with random forests that are stored as a table of tree nodes.
+"""Scoring with stored tree models, whichever their family and however many nodes they have.
 
-A row goes left at a node if its value is at most the threshold. The probability of class 1 is
-the mean over trees of the reached leaf's share of class 1, kept to nine decimals.
+A row goes left at a node if its value is at most the threshold. Probabilities are kept to nine decimals.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farmcredit.domain import APPLICATION_FEATURES, APPROVAL_PROBABILITY, RISK_FEATURES, RISK_MODEL
-from farmcredit.models import leaf_index
+from farmcredit.models.tree_walk import FlatTrees, as_matrix
+from farmcredit.models.trees import ModelNotFoundError, as_node_table
+from farmcredit.operators.importances import feature_text, learned_feature_text
 from farmcredit.sources.files import Folder
 from farmcredit.sources.raw import SCHEMAS
 from farmcredit.sources.tables import Table
+from farmcredit.sources.workspace import ship_library
 
-# The index travels to the executors with its code, so they need not have this package installed.
-cloudpickle.register_pickle_by_value(leaf_index)
-
-MAX_NODES = 60_000
-
-
-class ModelNotFoundError(LookupError):
-    """A job was started without the model it scores with."""
+_CASES_PER_DEAL = 20_000
 
 
 def feature_order(model_name: str) -> tuple[str, ...]:
@@ -42,48 +36,88 @@ def read_nodes(spark: SparkSession, path: str) -> DataFrame:
 
 
 class StoredForest:
-    """One forest of a node table. It is read once, checked for size, and sent along with the tasks."""
+    """One model of a node table, read once and broadcast at 49 bytes a node.
+
+    For a model that was trained here, ``settings`` and ``importances`` are those saved with it.
+    """
 
-    def __init__(self, nodes: DataFrame, name: str, features: Sequence[str] | None = None):
+    def __init__(self, nodes: DataFrame, name: str, features: Sequence[str] | None = None, notes: dict | None = None):
         self.name = name
         self.features = tuple(features or feature_order(name))
         self.nodes = nodes.where(F.col("model_name") == name)
-        listed = self.nodes.drop("node_id", "model_name").limit(MAX_NODES + 1).toArrow().to_pylist()
+        self.settings, self.importances = ((notes or {}).get(key, {}) for key in ("settings", "importances"))
+        listed = self.nodes.drop("node_id", "model_name").toArrow()
         if not listed:
             raise ModelNotFoundError(f"the stored models include none named {name!r}")
-        if len(listed) > MAX_NODES:
-            raise ValueError(f"model {name!r} has more than {MAX_NODES} nodes, too many to send to every task")
-        if unknown := {node["feature"] for node in listed if node["left_no"] >= 0} - set(self.features):
+        split_on = listed["feature"].filter(listed["left_no"].to_numpy() >= 0).unique().to_pylist()
+        if unknown := set(split_on) - set(self.features):
             raise ValueError(f"model {name!r} splits on unknown features: {sorted(unknown)}")
-        self._index = leaf_index.LeafIndex(listed, self.features)
+        ship_library(nodes.sparkSession)
+        self.trees = nodes.sparkSession.sparkContext.broadcast(FlatTrees(listed, self.features))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, name: str) -> "StoredForest":
-        """The named forest of the node table at ``path``."""
-        return cls(read_nodes(spark, path), name)
+        """The model at ``path``, to serve under ``name``.
 
-    def probability(self, *features: Column | str) -> Column:
-        """The probability of class 1. Without arguments, it takes the columns named after the features."""
-        index = self._index
+        The path may be that of a node table, of a model that a training job saved, or of a mark such as
+        ``best_default_model`` that points to either.
+        """
+        folder = Table(spark, path)
+        notes = folder.current().notes() if folder.exists() else {}
+        if "model_path" in notes:
+            return cls.load(spark, notes["model_path"], name)
+        nodes = as_node_table(spark, path, name) if "features" in notes else read_nodes(spark, path)
+        return cls(nodes, name, notes=notes)
+
+    def headline(self) -> list[Column]:
+        """The columns ``model_family`` and ``max_depth``, which are null for a model that was trained elsewhere."""
+        family, depth = (F.lit(self.settings.get(name)) for name in ("family", "max_depth"))
+        return [family.cast("string").alias("model_family"), depth.cast("int").alias("max_depth")]
+
+    def feature_text(self) -> str:
+        """The model's most important features, as prompts quote them."""
+        if self.importances:
+            return learned_feature_text(self.nodes.sparkSession, self.importances)
+        return feature_text(self.nodes)
+
+    def probability(self, *features: Column | str, where: Column | None = None) -> Column:
+        """The probability of class 1. Without arguments, it takes the columns named after the features.
+
+        Rows for which ``where`` doesn't hold never reach the trees, and get null.
+        """
+        trees = self.trees
 
         @F.arrow_udf("double")
-        def forest_probability(*columns: pa.Array) -> pa.Array:
-            return pa.array(index.probability(index.intervals(columns)))
+        def forest_probability(wanted: pa.Array, *columns: pa.Array) -> pa.Array:
+            is_wanted, chances = wanted.fill_null(False).to_numpy(zero_copy_only=False), np.zeros(len(wanted))
+            chances[is_wanted] = trees.value.probability(as_matrix(columns)[is_wanted])
+            return pa.array(chances, mask=~is_wanted)
 
         # Unless marked so, the optimizer copies the call into filters on its result and scores rows twice.
-        return forest_probability.asNondeterministic()(*(features or self.features))
+        score = forest_probability.asNondeterministic()
+        return score(F.lit(True) if where is None else where, *(features or self.features))
 
-    def contributions(self) -> Column:
-        """An array, in feature order, of how far each feature's splits moved this row's probability."""
-        index = self._index
+    def _per_feature(self, credit: Callable[[FlatTrees, np.ndarray], np.ndarray]) -> Column:
+        trees = self.trees
 
         @F.arrow_udf("array<double>")
-        def forest_contributions(*columns: pa.Array) -> pa.Array:
-            credits = index.contributions(index.intervals(columns))
+        def forest_credits(*columns: pa.Array) -> pa.Array:
+            credits = credit(trees.value, as_matrix(columns))
             offsets = np.arange(0, credits.size + 1, len(columns), dtype=np.int32)
             return pa.ListArray.from_arrays(offsets, credits.ravel())
 
-        return forest_contributions.asNondeterministic()(*self.features)
+        return forest_credits.asNondeterministic()(*self.features)
+
+    def contributions(self) -> Column:
+        """An array, in feature order, of how far each feature's splits moved this row's probability.
+
+        Boosted trees add up log-odds, so theirs are in log-odds.
+        """
+        return self._per_feature(FlatTrees.contributions)
+
+    def shapley_values(self) -> Column:
+        """Like ``contributions``, but averaged over all orders in which the features could become known."""
+        return self._per_feature(FlatTrees.shapley_values)
 
     def nearest_passing(self, feature: str, candidates: range, *features: Column | str) -> Column:
         """The first of ``candidates`` beyond a row's own value of ``feature`` that would give class 1.
@@ -91,37 +125,37 @@ class StoredForest:
         The range's direction says whether to look above or below. Every candidate is considered,
         as the outcome can flip back and forth. The result is null if none passes.
         """
-        index, place = self._index, self.features.index(feature)
+        trees, place = self.trees, self.features.index(feature)
         values = np.array(candidates, dtype=np.int64)
         beyond = np.greater if candidates.step > 0 else np.less
 
         @F.arrow_udf("bigint")
         def forest_nearest_passing(*columns: pa.Array) -> pa.Array:
-            passes = index.passing(index.intervals(columns), place, values, APPROVAL_PROBABILITY)
-            passes &= beyond(values, columns[place].to_numpy()[:, None])
+            rows = as_matrix(columns)
+            passes = trees.value.passing(rows, place, values, APPROVAL_PROBABILITY) & beyond(values, rows[:, [place]])
             return pa.array(values[passes.argmax(axis=1)], mask=~passes.any(axis=1))
 
         return forest_nearest_passing(*features)
 
-    def shuffled_hits(self, cases: DataFrame, label: str) -> DataFrame:
-        """Per batch and feature: ``cases``, right predictions (``hits``) and ``shuffled_hits``.
+    def shuffled_hits(self, cases: DataFrame, case_id: str, label: str) -> DataFrame:
+        """Per deal and feature: ``cases``, right predictions (``hits``) and ``shuffled_hits``.
 
-        For the latter, each case takes that feature from its neighbour, which deals the values
-        out at random provided that ``cases`` comes in random order.
+        For the latter, each case takes that feature from a donor. Hashes of their ids divide the
+        materialized cases into large deals and seat them in a ring, whatever their partitions were.
         """
-        index = self._index
-
-        def hits(intervals: Sequence[np.ndarray], labels: pa.Array) -> int:
-            return int(np.sum((index.probability(intervals) > APPROVAL_PROBABILITY) == labels.to_numpy()))
-
-        def count_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                own = index.intervals([batch[name] for name in index.features])
-                unshuffled, counts = {"cases": batch.num_rows, "hits": hits(own, batch[label])}, []
-                for place, name in enumerate(index.features):
-                    dealt = [*own[:place], np.roll(own[place], 1), *own[place + 1 :]]
-                    counts.append({"feature": name, **unshuffled, "shuffled_hits": hits(dealt, batch[label])})
-                yield pa.RecordBatch.from_pylist(counts)
-
-        schema = "feature string, cases bigint, hits bigint, shuffled_hits bigint"
-        return cases.select(*self.features, label).mapInArrow(count_hits, schema)
+        trees, features = self.trees, self.features
+
+        def count_hits(deal: pa.Table) -> pa.Table:
+            deal = deal.sort_by("seat")
+            own, labels = as_matrix([deal[name] for name in features]), deal[label].to_numpy()
+
+            def hits(donated: str | None) -> int:
+                rows = np.where([name == donated for name in features], np.roll(own, 1, axis=0), own)
+                return int(np.sum((trees.value.probability(rows) > APPROVAL_PROBABILITY) == labels))
+
+            whole = {"cases": len(deal), "hits": hits(None)}
+            return pa.Table.from_pylist([{"feature": name, **whole, "shuffled_hits": hits(name)} for name in features])
+
+        seated = cases.select(*features, label, F.xxhash64(case_id).alias("seat"))
+        deals = seated.groupBy(F.pmod("seat", F.lit(cases.count() // _CASES_PER_DEAL + 1)))
+        return deals.applyInArrow(count_hits, "feature string, cases bigint, hits bigint, shuffled_hits bigint")

@@ -17,6 +17,7 @@ from farmcredit.session import map_concurrently
 from farmcredit.sources.tables import VersionedFolder
 
 BEST_MODEL_MARK = "best_default_model"
+IN_SERVICE_MARK = "default_model_in_service"
 
 
 def loan_training_set(outcomes: DataFrame, features: Sequence[str] = RISK_FEATURES) -> TrainingSet:
@@ -73,6 +74,19 @@ def load_best_model(spark: SparkSession, output_dir: str) -> TreeModel:
     return TreeModel.load(spark, mark.notes()["model_path"])
 
 
+def put_into_service(spark: SparkSession, output_dir: str, model_path: str) -> str:
+    """Record which default model is in service, and return the ``model_path`` under which jobs find it.
+
+    A mark is resolved now, so that a later selection doesn't change the model in service by itself.
+    """
+    source = VersionedFolder(spark, model_path)
+    if source.exists():
+        model_path = source.current().notes().get("model_path", model_path)
+    mark = VersionedFolder(spark, f"{output_dir}/{IN_SERVICE_MARK}")
+    mark.draft().commit({"model_path": model_path})
+    return mark.path
+
+
 def rate_on_cases(model: TreeModel, cases: DataFrame, label: str) -> Row:
     """A model's ``classification_metrics`` on labelled cases."""
     predicted = model.score(cases, "chance").withColumn("predicted", prediction("chance"))

@@ -15,19 +15,29 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farmcredit.models.forest import ModelNotFoundError
 from farmcredit.sources.tables import Version, VersionedFolder
 from farmcredit.sources.workspace import materialize
 
 RANDOM_FOREST, BOOSTED_TREES = FAMILIES = ("random_forest", "boosted_trees")
 _MODEL_CLASSES = {RANDOM_FOREST: RandomForestClassificationModel, BOOSTED_TREES: GBTClassificationModel}
 
-# Every level of a tree is a Spark job, so tiny partitions cost more than they gain.
-_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 10_000, 2_000_000
+# Every level of a tree is a Spark job, so partitions grow in size as they grow in number, between these bounds.
+_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 2_500, 2_000_000
 # Declaring both classes saves a pass, and keeps two probabilities where only one outcome occurs.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+class ModelNotFoundError(LookupError):
+    """A job was started without the model it scores with."""
+
+
+class NoTrainingCasesError(ValueError):
+    """A model was to be fitted on nothing."""
+
+    def __init__(self):
+        super().__init__("there are no labelled cases to train on")
+
+
 def assemble_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the vector ``features``, in the given order."""
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
@@ -48,13 +58,13 @@ class TrainingSet:
         """Prepare labelled cases, which should be materialized, as they are read twice.
 
         Equal cases become one weighted example, so a borrower with very many loans is two rows at
-        most. Spark ML samples by position, so the examples get a fixed layout to make fits repeatable.
+        most. Spark ML samples by position, so the layout follows from the cases alone, and a fit
+        gives the same model on any cluster.
         """
         cases = cases.selectExpr(*features, f"double({label}) AS label", f"{weight} AS weight")
         summary = cases.selectExpr("count(*)", "sum(weight)", "min(label) < max(label)", "sum(hash(*))")
         rows, size, has_both_classes, fingerprint = summary.first()
-        cores = cases.sparkSession.sparkContext.defaultParallelism
-        partitions = max(min(math.ceil(rows / _MIN_PARTITION_ROWS), cores), math.ceil(rows / _MAX_PARTITION_ROWS), 2)
+        partitions = math.ceil(max(math.sqrt(rows / _MIN_PARTITION_ROWS), rows / _MAX_PARTITION_ROWS, 2))
         laid_out = (
             cases.groupBy(*features, "label")
             .agg(F.expr("sum(weight) AS weight"))
@@ -89,7 +99,7 @@ class TreeSettings:
     def fit(self, training: TrainingSet) -> "TreeModel":
         """Fit a model with these settings."""
         if not training.size:
-            raise ValueError("there are no labelled cases to train on")
+            raise NoTrainingCasesError
         shared = {
             "weightCol": "weight",
             "maxDepth": self.max_depth,
@@ -146,12 +156,19 @@ class TreeModel:
 
 
 def as_node_table(spark: SparkSession, path: str, model_name: str) -> DataFrame:
-    """The random forest saved at ``path`` as tree nodes, the form in which scoring jobs and streams load it."""
+    """The model saved at ``path`` as tree nodes, the form in which scoring jobs and streams load it.
+
+    A node of boosted trees has no classes. It counts all its cases in ``count_0``, and its ``margin``
+    is what it adds to the log-odds. A forest's margins are null.
+    """
     version = _saved_version(spark, path)
     notes = version.notes()
-    if notes["settings"]["family"] != RANDOM_FOREST:
-        raise ValueError(f"only a random forest fits a node table, and the model at {path} is none")
     nodes = spark.read.parquet(f"{version.path}/ensemble/data").select("treeID", "nodeData.*")
+    if notes["settings"]["family"] == BOOSTED_TREES:
+        weights = spark.read.parquet(f"{version.path}/ensemble/treesMetadata").toDF("treeID", "metadata", "weight")
+        nodes, outcome = nodes.join(weights, "treeID"), ("0L AS count_1", "2 * weight * prediction AS margin")
+    else:
+        outcome = ("bigint(impurityStats[1]) AS count_1", "double(NULL) AS margin")
     return nodes.select(
         F.expr("shiftleft(bigint(treeID), 32) + id AS node_id"),
         F.lit(model_name).alias("model_name"),
@@ -162,5 +179,5 @@ def as_node_table(spark: SparkSession, path: str, model_name: str) -> DataFrame:
         F.expr("leftChild AS left_no"),
         F.expr("rightChild AS right_no"),
         F.expr("bigint(impurityStats[0]) AS count_0"),
-        F.expr("bigint(impurityStats[1]) AS count_1"),
+        *map(F.expr, outcome),
     )

@@ -12,8 +12,8 @@ DECISION_COLUMNS = ("loan_status", "confidence", "tier")
 
 
 def approval_probability(forest: StoredForest) -> Column:
-    """A forest's probability of approving a valid form."""
-    return forest.probability(*form.encoded_features().values())
+    """A model's probability of approving a form. One that fails the checks isn't scored, and gets null."""
+    return forest.probability(*form.encoded_features().values(), where=form.passes_checks())
 
 
 def decide(scored: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def decide(scored: DataFrame) -> DataFrame:
 
 def score_forms(forms: DataFrame, forest: StoredForest) -> DataFrame:
     """Add ``p_approved``, which is null for a form that fails the checks."""
-    return forms.withColumn("p_approved", F.when(form.passes_checks(), approval_probability(forest)))
+    return forms.withColumn("p_approved", approval_probability(forest))
 
 
 def assess(forms: DataFrame, forest: StoredForest) -> DataFrame:

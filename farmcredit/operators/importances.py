@@ -1,11 +1,14 @@
 """Model-wide feature importances. They describe a model, not any one of its decisions."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farmcredit.domain import APPLICATION_FEATURES, RISK_FEATURES, RISK_MODEL
 from farmcredit.functions.formatting import fill_template, format_fixed, format_title
 from farmcredit.functions.wording import NO_IMPORTANCES
+from farmcredit.sources.local import small_table
 
 TOP_FEATURES = 5
 
@@ -72,7 +75,22 @@ def summarize_importances(ranked: DataFrame, model: str, keep: int = TOP_FEATURE
     )
 
 
-def feature_text(nodes: DataFrame) -> str:
-    """The text that prompts quote about the one model in ``nodes``."""
-    summary = summarize_importances(forest_importances(nodes), "model_name").first()
+def _only_feature_text(ranked: DataFrame) -> str:
+    summary = summarize_importances(ranked, "model_name").first()
     return summary.feature_text if summary else NO_IMPORTANCES
+
+
+def feature_text(nodes: DataFrame) -> str:
+    """The text that prompts quote about the one forest in ``nodes``."""
+    return _only_feature_text(forest_importances(nodes))
+
+
+def learned_feature_text(spark: SparkSession, importances: Mapping[str, float]) -> str:
+    """The same text from the importances, in feature order, that were saved with a trained model."""
+    rows = [
+        {"model_name": "", "feature": name, "feature_no": no, "importance": share}
+        for no, (name, share) in enumerate(importances.items())
+        if any(importances.values())
+    ]
+    listed = small_table(spark, rows, "model_name string, feature string, feature_no int, importance double")
+    return _only_feature_text(rank_importances(listed, "model_name"))

@@ -150,10 +150,8 @@ def shuffled_feature_importance(spark: SparkSession, data_dir: str, model_path:
     which favour features with many values. An unused feature loses exactly 0.
     """
     forest = inputs.stored_forest(spark, data_dir, APPROVAL_MODEL, model_path)
-    # Cases are already spread over the tasks by a hash of their id; a second hash orders each task's.
-    in_random_order = inputs.decided_cases(spark, data_dir).sortWithinPartitions(F.xxhash64("decision_id"))
-    batches = forest.shuffled_hits(in_random_order, "approved")
-    features = batches.groupBy("feature").agg(
+    deals = forest.shuffled_hits(materialize(inputs.decided_cases(spark, data_dir)), "decision_id", "approved")
+    features = deals.groupBy("feature").agg(
         F.expr("sum(cases) AS cases"),
         F.expr("sum(hits) / sum(cases) AS accuracy"),
         F.expr("sum(shuffled_hits) / sum(cases) AS shuffled_accuracy"),

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from farmcredit.catalog import job
 from farmcredit.domain import APPLICATION_FEATURES, CANDIDATE_MODEL
 from farmcredit.functions.decisions import prediction
+from farmcredit.models.forest import StoredForest
 from farmcredit.models.runs import RunTable, Trial, trial_id
 from farmcredit.models.selection import cross_validate, mean_metrics, rate_on_cases
-from farmcredit.models.trees import BOOSTED_TREES, RANDOM_FOREST, TrainingSet, TreeModel, TreeSettings, as_node_table
+from farmcredit.models.trees import BOOSTED_TREES, RANDOM_FOREST, TrainingSet, TreeModel, TreeSettings
 from farmcredit.operators.outcomes import is_held_out
 from farmcredit.plans import inputs
 from farmcredit.plans.approval_monitoring import compare_approval_models
@@ -37,12 +38,15 @@ def train_approval_model(
     """Train the approval model on four fifths of the past decisions, and score the held-out fifth.
 
     Saves ``approval_model`` with its feature order and importances, scores with the reloaded
-    model, and logs the training rows, accuracy and F1 in the table ``runs``.
+    model, and logs the training rows, accuracy and F1 in the table ``runs``. Without any labelled
+    decision there is no model and no row.
     """
     output_dir, experiment = output_folder(spark, output_dir), "approval"
     model_path = f"{output_dir}/{APPROVAL_MODEL_FOLDER}"
     cases = materialize(inputs.decided_cases(spark, data_dir))
     training = TrainingSet.of(cases.where(~is_held_out("decision_id")), APPLICATION_FEATURES, "approved")
+    if not training.size and cases.isEmpty():
+        return small_table(spark, [], "decision_id bigint, approved int, p_approved double, prediction int")
     settings.fit(training).save(spark, model_path)
 
     model, held_out = TreeModel.load(spark, model_path), cases.where(is_held_out("decision_id"))
@@ -83,11 +87,12 @@ def cross_validate_approval_models(spark: SparkSession, data_dir: str, output_di
 
 @job
 def export_forest(spark: SparkSession, model_path: str, nodes_path: str, model_name: str) -> DataFrame:
-    """Publish a trained random forest as a node table, which scoring jobs and streams take as their model.
+    """Publish a trained forest or boosted model as a node table, which can be read without Spark ML.
 
-    They look for the names ``approval``, ``approval_candidate`` and ``default_risk``.
+    Scoring jobs and streams look for the names ``approval``, ``approval_candidate`` and ``default_risk``.
     """
-    return Table(spark, nodes_path).replace(as_node_table(spark, model_path, model_name))
+    model = StoredForest.load(spark, model_path, model_name)
+    return Table(spark, nodes_path).replace(model.nodes, {"settings": model.settings, "importances": model.importances})
 
 
 @job

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farmcredit.catalog import job
-from farmcredit.domain import MEASURES, RISK_FEATURES
+from farmcredit.domain import FARM_SCORE, MEASURES, RISK_FEATURES
 from farmcredit.models.runs import RunTable, Trial, trial_id
 from farmcredit.models.selection import held_out_metrics, loan_training_set, rate_on_loans, run_trials
 from farmcredit.models.trees import BOOSTED_TREES, RANDOM_FOREST, TreeModel, TreeSettings
@@ -13,6 +13,7 @@ from farmcredit.operators.importances import rank_importances
 from farmcredit.operators.joins import hot_keys, salted_join
 from farmcredit.operators.keyed import drop_copies
 from farmcredit.operators.outcomes import attach_outcomes, is_held_out
+from farmcredit.operators.population import score_farms
 from farmcredit.operators.scoring import MeasuredFarms
 from farmcredit.plans import inputs
 from farmcredit.session import map_concurrently
@@ -35,8 +36,8 @@ RISK_CANDIDATES = (
 _TRIALS_SCHEMA = """model_family string, max_depth int, train_rows bigint, holdout_rows bigint, r2 double, auc double,
                     is_best boolean"""
 _IMPORTANCES_SCHEMA = "model_family string, feature string, feature_no int, train_rows bigint, importance double"
-_BACKTEST_SCHEMA = """test_year int, train_rows bigint, loans bigint, defaults bigint, mean_probability double,
-                      r2 double, auc double"""
+_BACKTEST_SCHEMA = """test_year int, population_farms bigint, train_rows bigint, loans bigint, defaults bigint,
+                      mean_score double, mean_probability double, r2 double, auc double"""
 _WEIGHTS_SCHEMA = "term string, coefficient double"
 
 
@@ -98,12 +99,14 @@ def train_default_boosted(
     """Train and save ``default_boosted``, log its held-out metrics in ``runs``, and score the held-out loans.
 
     One row per held-out loan, scored by the reloaded model. The number of iterations is fixed, so held-out
-    labels don't even decide when boosting stops.
+    labels don't even decide when boosting stops. Without any finished loan there is no model and no row.
     """
     output_dir, experiment = output_folder(spark, output_dir), "default_boosted"
     model_path = f"{output_dir}/{experiment}"
     outcomes, held_out = borrower_outcomes(spark, data_dir, gold_dir), is_held_out("farmer_id")
     training = loan_training_set(outcomes.where(~held_out))
+    if not training.size and outcomes.isEmpty():
+        return small_table(spark, [], "loan_id bigint, farmer_id bigint, defaulted int, default_probability double")
     settings.fit(training).save(spark, model_path)
 
     model = TreeModel.load(spark, model_path)
@@ -155,23 +158,30 @@ def learned_default_importances(
 
 
 @job
-def backtest_default_model(
-    spark: SparkSession, data_dir: str, gold_dir: str | None = None, settings: TreeSettings = RISK_FOREST
-) -> DataFrame:
+def backtest_default_model(spark: SparkSession, data_dir: str, settings: TreeSettings = RISK_FOREST) -> DataFrame:
     """Rate, for each year, a model trained on earlier years' loans with the farm details known at issue.
 
-    One row per year of issue but the first. It shows how a model would have done on loans still to come, which
-    a split by farmer can't.
+    One row per year of issue but the first. Farms are filled and scored against the population as it was known
+    when the year began. That shows how a model would have done on loans still to come, which a split by farmer can't.
     """
     finished = read_raw(spark, data_dir, "loan_history").where(inputs.IS_FINISHED)
-    known = inputs.farms_at_issue(spark, data_dir, finished, gold_dir)
+    known = inputs.farms_at_issue(spark, data_dir, finished)
     issue_days = attach_outcomes(known, drop_copies(finished, "loan_id"), on=["farmer_id", "issued_on"])
-    outcomes = materialize(issue_days.selectExpr("year(issued_on) AS year", *RISK_FEATURES, "loans", "defaults"))
+    outcomes = materialize(issue_days.selectExpr("year(issued_on) AS year", *MEASURES, "loans", "defaults"))
+    reports, conditions = read_raw(spark, data_dir, "farm_reports"), inputs.district_conditions(spark, data_dir)
 
     def backtest(year: int) -> dict:
-        training = loan_training_set(outcomes.where(f"year < {year}"))
-        rating = rate_on_loans(settings.fit(training), outcomes.where(f"year = {year}"))
-        return {"test_year": year, "train_rows": training.size, **rating.asDict()}
+        earlier_reports = reports.where(f"received_at < make_timestamp_ntz({year}, 1, 1, 0, 0, 0)")
+        population = score_farms(inputs.unfilled_farms(earlier_reports, conditions)).population
+        scored = population.score(population.fill(outcomes))
+        training, tested = loan_training_set(scored.where(f"year < {year}")), scored.where(f"year = {year}")
+        return {
+            "test_year": year,
+            "population_farms": population.size,
+            "train_rows": training.size,
+            "mean_score": tested.selectExpr(f"sum(loans * {FARM_SCORE}) / sum(loans)").first()[0],
+            **rate_on_loans(settings.fit(training), tested).asDict(),
+        }
 
     years = sorted(outcomes.agg(F.collect_set("year")).first()[0])
     ratings = small_table(spark, map_concurrently(spark, backtest, years[1:]), _BACKTEST_SCHEMA)

@@ -19,12 +19,12 @@ IS_FINISHED = "defaulted IN (0, 1) AND farmer_id IS NOT NULL"
 
 
 def model_location(data_dir: str, model_path: str | None) -> str:
-    """The node table to score with: the caller's, or else the one among the raw tables."""
+    """Where to find the model: at the caller's path, or else in the node table among the raw tables."""
     return model_path or raw_path(data_dir, "forest_nodes")
 
 
 def stored_forest(spark: SparkSession, data_dir: str, name: str, model_path: str | None) -> StoredForest:
-    """The named forest of the node table at the ``model_location``."""
+    """The named model at the ``model_location``."""
     return StoredForest.load(spark, model_location(data_dir, model_path), name)
 
 
@@ -88,14 +88,9 @@ def scored_farms(spark: SparkSession, data_dir: str, gold_dir: str | None) -> Sc
     return read_gold(spark, gold_dir) if gold_dir else score_farms(current_farms(spark, data_dir))
 
 
-def farms_at_issue(spark: SparkSession, data_dir: str, loans: DataFrame, gold_dir: str | None) -> DataFrame:
-    """Per farmer and ``issued_on`` of ``loans``, the report known when that day began, filled and scored.
-
-    Scores are taken against today's population.
-    """
-    population = scored_farms(spark, data_dir, gold_dir).population
+def farms_at_issue(spark: SparkSession, data_dir: str, loans: DataFrame) -> DataFrame:
+    """Per farmer and ``issued_on`` of ``loans``, the typed but unfilled farm as it was known when that day began."""
     reports = read_raw(spark, data_dir, "farm_reports")
     history = reports.selectExpr(*REPORT_COLUMNS, "date(received_at) + 1 AS issued_on")
     known = parse_reports(latest_known(loans, history, "farmer_id", "issued_on", REPORT_ORDER))
-    farms = attach_conditions(known, district_conditions(spark, data_dir), "report_id")
-    return population.score(population.fill(farms))
+    return attach_conditions(known, district_conditions(spark, data_dir), "report_id")

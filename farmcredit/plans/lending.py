@@ -32,7 +32,8 @@ def score_at_loan_issue(
     """
     forest = inputs.stored_forest(spark, data_dir, RISK_MODEL, model_path)
     loans = read_raw(spark, data_dir, "loan_history").select("loan_id", "farmer_id", "issued_on")
-    known = inputs.farms_at_issue(spark, data_dir, loans, gold_dir).select(
+    population = inputs.scored_farms(spark, data_dir, gold_dir).population
+    known = population.score(population.fill(inputs.farms_at_issue(spark, data_dir, loans))).select(
         "farmer_id",
         F.expr("issued_on AS known_on"),
         "report_id",
@@ -107,7 +108,7 @@ def open_loan_risk_by_district(
         .groupBy("farmer_id")
         .agg(F.expr("count(*) AS loans"), F.expr("sum(principal) AS principal"))
         .join(inputs.scored_farms(spark, data_dir, gold_dir).farms, "farmer_id", "left")
-        .withColumn("risk", F.when(F.isnotnull(FARM_SCORE), forest.probability()))
+        .withColumn("risk", forest.probability(where=F.isnotnull(FARM_SCORE)))
     )
     return borrowers.groupBy("district_id").agg(
         F.expr("sum(loans) AS open_loans"),

@@ -1,14 +1,20 @@
 """Stored forests against a plain walk through their trees."""
 
+import itertools
 import math
 import random
 import statistics
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from farmcredit.domain import APPLICATION_FEATURES
 from farmcredit.models.forest import ModelNotFoundError, StoredForest
+from farmcredit.models.tree_walk import FlatTrees
+from farmcredit.operators.assessment import score_forms
 from farmcredit.operators.importances import feature_text, rank_importances, summarize_importances
 from farmcredit.plans.approval_monitoring import shuffled_feature_importance
 from farmcredit.plans.assessments import assess_applications, explain_assessments, upsert_latest_assessment
@@ -44,6 +50,73 @@ def test_deep_and_bare_trees_score_as_a_walk_does(spark):
         assert row["p"] == pytest.approx(walked(by_place(nodes, "m"), row), abs=1e-12)
 
 
+def random_forest(rng, n_trees, depth):
+    def shape(levels):
+        if not levels:
+            return rng.randrange(9), rng.randrange(1, 9)
+        return rng.choice("abc"), rng.randrange(100), shape(levels - 1), shape(levels - 1)
+
+    return [node for tree_no in range(n_trees) for node in tree("m", tree_no, shape(depth))]
+
+
+def test_a_forest_of_200000_nodes_scores_as_a_walk_does(spark):
+    rng = random.Random(2)
+    nodes = random_forest(rng, 25, 12)
+    forest, places = StoredForest(frame(spark, "forest_nodes", nodes), "m", "abc"), by_place(nodes, "m")
+    rows = small_table(spark, [{name: rng.randrange(100) for name in "abc"} for _ in range(30)], "a int, b int, c int")
+    assert len(nodes) > 200_000
+    for row in rows_of(rows.withColumn("p", forest.probability())):
+        assert row["p"] == pytest.approx(walked(places, row), abs=1e-12)
+
+
+def test_a_sweep_over_one_feature_equals_a_walk_for_every_value():
+    nodes, values = random_forest(random.Random(3), 4, 5), np.arange(105, -5, -3)
+    rows = np.random.default_rng(3).integers(100, size=(20, 3)).astype(float)
+    passes = FlatTrees(pa.Table.from_pylist(nodes), ["a", "b", "c"]).passing(rows, 1, values, 0.55)
+    places = by_place(nodes, "m")
+    assert passes.tolist() == [[walked(places, {"a": a, "b": b, "c": c}) > 0.55 for b in values] for a, _, c in rows]
+
+
+def test_shapley_values_equal_the_mean_over_all_orders():
+    nodes = random_forest(random.Random(4), 2, 10)
+    places, trees = by_place(nodes, "m"), FlatTrees(pa.Table.from_pylist(nodes), ["a", "b", "c"])
+
+    def rate(node, known):
+        if node["left_no"] < 0:
+            return node["count_1"] / (node["count_0"] + node["count_1"])
+        children = [places[node["tree_no"], node[side]] for side in ("left_no", "right_no")]
+        if node["feature"] in known:
+            return rate(children[known[node["feature"]] > node["threshold"]], known)
+        weights = [child["count_0"] + child["count_1"] for child in children]
+        return statistics.fmean([rate(child, known) for child in children], weights)
+
+    def risk(row, names):
+        return statistics.fmean(rate(places[tree_no, 0], {name: row[name] for name in names}) for tree_no in range(2))
+
+    assert trees.base_outcome() == pytest.approx(risk({}, ""))
+    for row in ({"a": 10, "b": 50, "c": 90}, {"a": 77, "b": 3, "c": 41}):
+        before = {name: [order[: order.index(name)] for order in itertools.permutations("abc")] for name in "abc"}
+        rises = [[risk(row, (*known, name)) - risk(row, known) for known in before[name]] for name in "abc"]
+        found = trees.shapley_values(np.array([list(row.values())], float))[0]
+        assert found == pytest.approx(np.mean(rises, axis=1), abs=1e-9)
+
+
+def test_invalid_forms_never_reach_the_model(spark):
+    forest = StoredForest(frame(spark, "forest_nodes", stump("approval", "loan_term", 9)), "approval")
+    forest.trees = SimpleNamespace(value=SimpleNamespace(probability=lambda rows: np.full(len(rows), float(len(rows)))))
+    forms = frame(spark, "loan_applications", [application(1), application(2, loan_term=7), application(3, education=None)])
+    assert [row.p_approved for row in score_forms(forms.coalesce(1), forest).collect()] == [1, None, None]
+
+
+def test_shuffled_accuracy_does_not_depend_on_the_partitions(spark, tmp_path, settings):
+    decisions = [decision(no, no % 2, cibil_score=500 + 200 * (no % 2)) for no in range(64)]
+    data_dir = write_tables(tmp_path, forest_nodes=stump("approval", "cibil_score", 600), past_decisions=decisions)
+    usual = by_key(rows_of(shuffled_feature_importance(spark, data_dir)), "feature")
+    settings({"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert by_key(rows_of(shuffled_feature_importance(spark, data_dir)), "feature") == usual
+    assert usual["cibil_score"]["shuffled_accuracy"] == pytest.approx(0.5, abs=2 / math.sqrt(64))
+
+
 def test_shuffled_accuracy_is_near_that_over_all_pairs(spark, tmp_path):
     rng = random.Random(1)
     shape = ("cibil_score", 600, (9, 1), ("loan_term", 60, (1, 9), (6, 4)))
@@ -98,12 +171,9 @@ def test_a_missing_model_stops_a_job_before_it_writes(spark, tmp_path, scoring_j
     assert not output_dir.exists()
 
 
-def test_unfit_models_are_refused(spark, monkeypatch):
+def test_unfit_models_are_refused(spark):
     with pytest.raises(ValueError, match="shoe_size"):
         StoredForest(frame(spark, "forest_nodes", stump("approval", "shoe_size", 9)), "approval")
-    monkeypatch.setattr("farmcredit.models.forest.MAX_NODES", 2)
-    with pytest.raises(ValueError, match="more than 2 nodes"):
-        StoredForest(frame(spark, "forest_nodes", stump("approval", "loan_term", 9)), "approval")
 
 
 @pytest.mark.parametrize("scoring_job", [assess_applications, explain_assessments, upsert_latest_assessment])

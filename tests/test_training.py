@@ -178,6 +178,13 @@ def test_fits_need_loans_and_some_need_both_outcomes(spark, tmp_path, empty_dir)
     assert sorted(train_default_forest(spark, repaid).collect()) == [(1, 1, 0.0), (2, 0, 0.0)]
     with pytest.raises(ValueError, match="no labelled cases"):
         train_default_forest(spark, empty_dir)
+    assert train_approval_model(spark, empty_dir).collect() == train_default_boosted(spark, empty_dir).collect() == []
+
+
+def test_the_layout_of_a_training_set_does_not_depend_on_the_cores(spark, monkeypatch):
+    monkeypatch.delattr(type(spark.sparkContext), "defaultParallelism")
+    cases = spark.range(40_000).selectExpr("id", "id % 2 AS outcome")
+    assert TrainingSet.of(cases, ["id"], "outcome").examples.selectExpr("spark_partition_id()").distinct().count() == 4
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
