@@ -1,7 +1,5 @@
 """All text addressed to applicants, farmers and text generators."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -132,13 +130,11 @@ def applicant_prompt(feature_text: str) -> Column:
     )
 
 
-def farm_advice(outcomes: str, descriptions: Mapping[int, str]) -> Column:
+def farm_advice(outcomes: str) -> Column:
     """The outcomes of a farm's best actions as numbered lines, or a sentence saying that none helps."""
-    entries = (F.lit(part) for pair in descriptions.items() for part in pair)
-    described = F.create_map(*entries).cast("map<bigint, string>")
 
     def line(outcome: Column, place: Column) -> Column:
-        values = {"action": described[outcome.action_id], "gain": outcome.score_gain, "score": outcome.new_score}
+        values = {"action": outcome.action, "gain": outcome.score_gain, "score": outcome.new_score}
         return fill_template(_ACTION_LINE, no=place + 1, **values)
 
     listed = F.concat(F.lit(_ACTIONS_HEADING), F.array_join(F.transform(outcomes, line), "\n"))

@@ -1,10 +1,11 @@
-"""Which changes to a farm would raise its score.
+"""Which changes to a farm would raise its score or lower its risk.
 
-Changed farms are scored against the frozen population, so each farm is handled on its own row.
-A gain describes the scoring formula; it is no forecast of a harvest.
+Changed farms are scored against the frozen population, so each farm is handled on its own row. The
+actions travel as data, so the query plan is the same for any number of them. A gain describes the
+scoring formula; it is no forecast of a harvest.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,14 +13,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farmcredit.domain import FARM_SCORE, MIN_SCORE, TICKS
-from farmcredit.functions.literals import double_sql
+from farmcredit.domain import MEASURES
 from farmcredit.functions.wording import farm_advice
+from farmcredit.models.forest import StoredForest
+from farmcredit.models.tree_walk import as_matrix
+from farmcredit.models.what_if import ActionTrials
 from farmcredit.operators.population import Population
+from farmcredit.sources.workspace import ship_library
 
-MAX_ACTIONS = 200
 ADVISED_ACTIONS = 3
-_OUTCOME = "struct<sort_key: int, action_id: bigint, new_score: int, score_gain: int>"
+
+_GAIN = "action_id: bigint, new_score: int, score_gain: int"
+_RISKS = "default_probability: double, new_probability: double, risk_drop: double"
 
 
 @dataclass(frozen=True)
@@ -38,91 +43,83 @@ class FarmAction:
 
 
 def collect_actions(actions: DataFrame) -> list[FarmAction]:
-    """The catalogue of actions, by rising id. It becomes part of the query plan, so it must be short."""
-    rows = actions.orderBy("action_id").limit(MAX_ACTIONS + 1).collect()
-    if len(rows) > MAX_ACTIONS:
-        raise ValueError(f"the catalogue holds more than {MAX_ACTIONS} farm actions")
-    return [FarmAction(**row.asDict()) for row in rows]
-
-
-def _with_outcomes(farms: DataFrame, population: Population, actions: Sequence[FarmAction], keep: int) -> DataFrame:
-    """Add ``outcomes``: the ``keep`` actions that give the highest scores, ties to the lower id."""
-    tried, outcomes = {}, []
-    for no, action in enumerate(actions):
-        name, changed = f"_tried_{no}", f"{action.measure_name} + {double_sql(action.amount)}"
-        tried[name] = population.raw_ticks({action.measure_name: changed})
-        outcomes.append(f"cast(struct(-{name}, {action.action_id}L, {name}, {name} - {FARM_SCORE}) AS {_OUTCOME})")
-    if tried:
-        farms = population.scores_of(farms.withColumns(tried), {name: name for name in tried})
-    best_first = f"sort_array(cast(array({', '.join(outcomes)}) AS array<{_OUTCOME}>))"
-    return farms.withColumn("outcomes", F.expr(f"slice({best_first}, 1, {keep})")).drop(*tried)
+    """The whole catalogue of actions, each once. People write it, so it doesn't grow with the farms."""
+    return list(dict.fromkeys(FarmAction(**row) for row in actions.toArrow().to_pylist()))
+
+
+def _tried(
+    farms: DataFrame,
+    population: Population,
+    actions: Sequence[FarmAction],
+    result_type: str,
+    trial: Callable[[ActionTrials, np.ndarray], pa.Array],
+) -> Column:
+    """What ``trial`` makes of the catalogue and each farm's measures."""
+    actions = sorted(actions, key=lambda action: action.action_id)
+    changes = [action.amount * (action.measure_name == name) for action in actions for name in MEASURES]
+    ship_library(farms.sparkSession)
+    trials = farms.sparkSession.sparkContext.broadcast(
+        ActionTrials(
+            population.frozen_score(),
+            np.array([action.action_id for action in actions], np.int64),
+            np.reshape(changes, (-1, len(MEASURES))),
+            np.array([action.max_uses for action in actions], np.int64),
+            pa.array([action.description for action in actions], pa.string()),
+        )
+    )
+
+    @F.arrow_udf(result_type)
+    def try_actions(*measures: pa.Array) -> pa.Array:
+        return pa.concat_arrays([trial(trials.value, some) for some in trials.value.portions(as_matrix(measures))])
+
+    # Unless marked so, the optimizer copies the call into filters on its result and tries all actions twice.
+    return try_actions.asNondeterministic()(*MEASURES)
+
+
+def _best_gains(farms: DataFrame, population: Population, actions: Sequence[FarmAction], keep: int) -> Column:
+    result_type = f"array<struct<{_GAIN}, action: string>>"
+    return _tried(farms, population, actions, result_type, lambda trials, some: trials.best_gains(some, keep))
+
+
+def _one_row_each(farms: DataFrame, outcomes: Column) -> DataFrame:
+    listed = farms.withColumn("outcomes", outcomes).selectExpr("*", "posexplode(outcomes) AS (place, outcome)")
+    return listed.selectExpr(*farms.columns, "place + 1 AS action_rank", "outcome.*")
 
 
 def rank_actions(
     farms: DataFrame, population: Population, actions: Sequence[FarmAction], keep: int = ADVISED_ACTIONS
 ) -> DataFrame:
-    """A row for each of a scored farm's best ``keep`` actions that gain, with ``action_rank`` from 1."""
-    tried = _with_outcomes(farms, population, actions, keep)
-    # From a plain explode Spark would infer a filter that works out all outcomes a second time.
-    listed = tried.selectExpr("*", "posexplode_outer(outcomes) AS (place, outcome)")
-    return listed.where("outcome.score_gain > 0").selectExpr(
-        *farms.columns, "place + 1 AS action_rank", "outcome.action_id", "outcome.new_score", "outcome.score_gain"
-    )
+    """A row for each of a filled farm's best ``keep`` actions that gain, with ``action_rank`` from 1."""
+    return _one_row_each(farms, _best_gains(farms, population, actions, keep))
+
+
+def rank_risk_drops(
+    farms: DataFrame, population: Population, actions: Sequence[FarmAction], forest: StoredForest
+) -> DataFrame:
+    """A row for every action that lowers a filled farm's probability of default, with ``action_rank`` from 1."""
+    trees, result_type = forest.trees, f"array<struct<{_GAIN}, {_RISKS}>>"
+    drops = _tried(farms, population, actions, result_type, lambda trials, some: trials.risk_drops(some, trees.value))
+    return _one_row_each(farms, drops)
 
 
 def with_advice(farms: DataFrame, population: Population, actions: Sequence[FarmAction]) -> DataFrame:
-    """Add ``best_action_id``, its ``score_gain`` and the ``advice`` text to scored farms."""
-    tried = _with_outcomes(farms, population, actions, ADVISED_ACTIONS)
+    """Add ``best_action_id``, its ``score_gain`` and the ``advice`` text to filled farms."""
     advice = {
         "best_action_id": F.expr("get(outcomes, 0).action_id"),
         "score_gain": F.expr("coalesce(get(outcomes, 0).score_gain, 0)"),
-        "advice": farm_advice("outcomes", {action.action_id: action.description for action in actions}),
+        "advice": farm_advice("outcomes"),
     }
-    gaining = tried.withColumn("outcomes", F.expr("filter(outcomes, outcome -> outcome.score_gain > 0)"))
-    return gaining.withColumns(advice).drop("outcomes")
+    tried = farms.withColumn("outcomes", _best_gains(farms, population, actions, ADVISED_ACTIONS))
+    return tried.withColumns(advice).drop("outcomes")
 
 
-def greedy_plan(population: Population, actions: Sequence[FarmAction], target: int) -> Column:
-    """A farm's way to ``target`` as a struct of ``final_score`` and the ``action_ids`` taken in order.
+def with_greedy_plan(farms: DataFrame, population: Population, actions: Sequence[FarmAction], target: int) -> DataFrame:
+    """Add a farm's way to ``target`` as the struct ``plan``: its ``final_score`` and the ``action_ids`` in order.
 
     Each step takes the available action with the highest new score, until the target is reached
     or nothing gains. As farms differ in their number of steps, the loop runs inside the tasks on
     whole Arrow batches instead of costing a pass over the table for every step.
     """
-    measures = list(population.design.weights)
-    weights = np.array(list(population.design.weights.values()))
-    minima = np.array([population.scales.minima[name] for name in measures])
-    spans = np.array([population.scales.maxima[name] for name in measures]) - minima
-    steps = np.array(population.steps)
-    actions = sorted(actions, key=lambda action: action.action_id)
-    ids = np.array([action.action_id for action in actions], dtype=np.int64)
-    max_uses = np.array([action.max_uses for action in actions], dtype=np.int64)
-    changes = np.array([[action.amount * (action.measure_name == name) for name in measures] for action in actions])
-
-    def score(values: np.ndarray) -> np.ndarray:
-        scaled = np.divide(values - minima, spans, out=np.full(values.shape, 0.5), where=spans > 0).clip(0, 1)
-        raw = sum(weight * scaled[..., place] for place, weight in enumerate(weights))
-        return MIN_SCORE + np.searchsorted(steps, np.floor(raw * TICKS + 0.5), side="right")
-
-    @F.arrow_udf("struct<final_score: int, action_ids: array<bigint>>")
-    def plan(*columns: pa.Array) -> pa.Array:
-        values = np.column_stack([column.to_numpy() for column in columns])
-        scores = score(values)
-        uses_left = np.tile(max_uses, (len(values), 1))
-        taken = np.full((len(values), max_uses.sum()), -1)
-        planning = np.flatnonzero(scores < target)
-        for step in range(taken.shape[1]):
-            offers = np.where(uses_left[planning] > 0, score(values[planning, None] + changes), 0)
-            gains = offers.max(axis=1) > scores[planning]
-            planning, offers = planning[gains], offers[gains]
-            chosen = offers.argmax(axis=1)
-            values[planning] += changes[chosen]
-            scores[planning] = offers.max(axis=1)
-            uses_left[planning, chosen] -= 1
-            taken[planning, step] = chosen
-            planning = planning[scores[planning] < target]
-        offsets = np.append(0, (taken >= 0).sum(axis=1).cumsum()).astype(np.int32)
-        plans = pa.ListArray.from_arrays(offsets, ids[taken[taken >= 0]])
-        return pa.StructArray.from_arrays([pa.array(scores, pa.int32()), plans], ["final_score", "action_ids"])
-
-    return plan(*measures)
+    result_type = "struct<final_score: int, action_ids: array<bigint>>"
+    plan = _tried(farms, population, actions, result_type, lambda trials, some: trials.plans(some, target))
+    return farms.withColumn("plan", plan)

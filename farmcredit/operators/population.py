@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farmcredit.domain import FARM_SCORE, MIN_SCORE, TICKS
+from farmcredit.domain import FARM_SCORE, MEASURES, MIN_SCORE, TICKS
+from farmcredit.models.what_if import FrozenScore
 from farmcredit.operators.joins import salted_join, spread
 from farmcredit.operators.missing import fill_missing
 from farmcredit.operators.ordering import count_reached, running_totals
@@ -24,7 +25,8 @@ MID_RANK = "(farms_below + farms / 2) / farms_total"
 
 # Raw scores span TICKS values, so a ranking has under a thousand blocks of at most this many rows.
 _RANK_BLOCK = 2**20
-_FARMS_PER_PAGE = 16
+# Pages of the percentile index, and how many of them the query plan itself chooses among.
+RANGES_PER_PAGE, _TOP_PAGES = 32, 1024
 
 
 def rank_raw_scores(farms: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -54,11 +56,12 @@ class Population:
     crowded_ticks: list[int]
 
     @classmethod
-    def of(cls, weighed: DataFrame, scales: MeasureScales, design: ScoreDesign) -> "Population":
-        """Freeze the farms to which ``scales`` and ``design`` have given their ``raw_ticks``."""
+    def of(cls, weighed: DataFrame, scales: MeasureScales, design: ScoreDesign, farms: str = "1") -> "Population":
+        """Freeze the farms to which ``scales`` and ``design`` have given their ``raw_ticks``, ``farms`` to a row."""
         cut_points, ways = design.cut_points(), spread(weighed)
         # A raw score with more than one task's share of the farms can't hide between evenly spaced quantiles.
-        quantiles = exact_quantiles(weighed, "raw_ticks", np.union1d(cut_points, np.linspace(0, 1, ways + 1)), TICKS)
+        shares = np.union1d(cut_points, np.linspace(0, 1, ways + 1))
+        quantiles = exact_quantiles(weighed, "raw_ticks", shares, TICKS, farms)
         crowded = quantiles.values[quantiles.equal * ways > quantiles.total]
         return cls(design, scales, quantiles.total, _score_steps(quantiles, cut_points), crowded.tolist())
 
@@ -87,42 +90,65 @@ class Population:
         """Give farms with filled measures their ``raw_ticks`` and score, replacing earlier ones."""
         return self.scores_of(farms.withColumn("raw_ticks", self.raw_ticks()), {FARM_SCORE: "raw_ticks"})
 
+    def frozen_score(self) -> FrozenScore:
+        """What ``score`` computes, for the many imagined farms that a task tries on each real one."""
+        weights = tuple((MEASURES.index(name), weight) for name, weight in self.design.weights.items())
+        minima, maxima = np.array([(self.scales.minima[name], self.scales.maxima[name]) for name in MEASURES]).T
+        return FrozenScore(weights, minima, maxima, np.array(self.steps))
+
     def with_percentile(self, members: DataFrame, ranking: DataFrame, row_id: str) -> DataFrame:
         """Add ``raw_score`` and the exact ``percentile`` to scored rows of this very population."""
         percentiles = ranking.selectExpr("raw_ticks", f"raw_ticks / {TICKS} AS raw_score", f"{MID_RANK} AS percentile")
         return salted_join(members, percentiles, "raw_ticks", hot=self.crowded_ticks, row_id=row_id, how="inner")
 
     @property
-    def _page_ticks(self) -> int:
-        return max(_FARMS_PER_PAGE * TICKS // max(self.size, 1), _FARMS_PER_PAGE)
+    def _index_levels(self) -> range:
+        """From the top level down. Raw scores take ``TICKS`` values, so there are four levels at most."""
+        ranges, top = min(self.size, TICKS) + 1, 0
+        while ranges > _TOP_PAGES * RANGES_PER_PAGE ** (top + 1):
+            top += 1
+        return range(top, -1, -1)
 
     def percentile_index(self, ranking: DataFrame) -> DataFrame:
-        """The ranking as ranges that cover every possible raw score, in pages of 16 farms on average.
+        """The ranking as ranges that cover every possible raw score, cut by rank into pages of equal size.
 
-        Each page opens with a range of its own, so a lookup never has to leave its page.
+        On level 0 each raw score of the ranking opens a range. A range of a higher level spans the
+        ``next_page`` of the level below. So no page is larger than another, however the scores crowd.
         """
-        width = self._page_ticks
-        openings = ranking.sparkSession.range(0, TICKS + 1, width).selectExpr("id AS raw_ticks", "0L AS farms")
-        starts = ranking.select("raw_ticks", "farms").union(openings)
-        counts = starts.groupBy("raw_ticks").agg(F.expr("sum(farms) AS farms"))
-        pages = running_totals(counts, "raw_ticks", ["farms"], _RANK_BLOCK).selectExpr(
-            f"raw_ticks DIV {width} AS page", "raw_ticks AS from_ticks", "farms", "farms_below"
+        opening = ranking.sparkSession.range(1).selectExpr("id AS raw_ticks", "0L AS farms")
+        starts = ranking.select("raw_ticks", "farms").union(opening).groupBy("raw_ticks")
+        counts = starts.agg(F.expr("sum(farms) AS farms"), F.expr("1L AS ranges"))
+        spans = ", ".join(f"ranges_below DIV {RANGES_PER_PAGE**level}" for level in reversed(self._index_levels))
+        ranges = (
+            running_totals(counts, "raw_ticks", ["farms", "ranges"], _RANK_BLOCK)
+            .selectExpr("*", f"posexplode(array({spans})) AS (level, next_page)")
+            .groupBy("level", F.expr(f"next_page DIV {RANGES_PER_PAGE} AS page"), "next_page")
+            .agg(*map(F.expr, ["min(raw_ticks) AS from_ticks", "sum(farms) AS farms", "min(farms_below) AS farms_below"]))
         )
-        in_page = Window.partitionBy("page").orderBy("from_ticks")
-        return pages.withColumn("until_ticks", F.lead("from_ticks", default=TICKS + 1).over(in_page))
+        in_page = Window.partitionBy("level", "page").orderBy("from_ticks")
+        return ranges.withColumn("until_ticks", F.lead("from_ticks", default=TICKS + 1).over(in_page))
 
     def look_up_percentile(self, scored: DataFrame, index: DataFrame, row_id: str) -> DataFrame:
-        """Add the exact ``percentile`` to any scored rows or stream. An empty population gives no rows."""
-        width = self._page_ticks
-        located = salted_join(
-            scored.withColumn("page", F.expr(f"raw_ticks DIV {width}")),
-            index.where(F.lit(self.size > 0)),
-            "page",
-            hot=[ticks // width for ticks in self.crowded_ticks],
-            row_id=row_id,
-            how="inner",
-            where=F.expr("raw_ticks >= from_ticks AND raw_ticks < until_ticks"),
-        )
+        """Add the exact ``percentile`` to any scored rows or stream. An empty population gives no rows.
+
+        A page that holds more than one task's share of the farms is spread over all tasks.
+        """
+        top = self._index_levels[0]
+        is_hot = F.expr(f"sum(farms) * {spread(index)} > {self.size} AS is_hot")
+        pages = index.groupBy("level", "page").agg(F.expr("min(from_ticks) AS from_ticks"), is_hot)
+        notable = pages.where(f"level = {top} OR is_hot").collect()
+        edges = sorted(page.from_ticks for page in notable if page.level == top and page.page)
+        located = count_reached(scored, edges or [TICKS + 1], {"next_page": "raw_ticks"})
+        for level in self._index_levels:
+            located = salted_join(
+                located.selectExpr(*scored.columns, "bigint(next_page) AS page"),
+                index.where(f"level = {level} AND {self.size} > 0"),
+                "page",
+                hot=[page.page for page in notable if page.level == level and page.is_hot],
+                row_id=row_id,
+                how="inner",
+                where=F.expr("raw_ticks >= from_ticks AND raw_ticks < until_ticks"),
+            )
         outranked = "farms_below + if(raw_ticks = from_ticks, farms / 2, farms)"
         return located.selectExpr(*scored.columns, f"try_divide({outranked}, {self.size}) AS percentile")
 

@@ -32,19 +32,20 @@ class Quantiles:
         return Quantiles(self.values[kept], self.equal[kept], self.below[kept], self.total)
 
 
-def _count_cells(rows: DataFrame, column: str, hidden_bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _count_cells(rows: DataFrame, column: str, weight: str, hidden_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The values that occur once their last ``hidden_bits`` are cut off, rising, and their counts."""
-    counts = rows.groupBy(F.expr(f"shiftright({column}, {hidden_bits}) AS cell")).count().toArrow().sort_by("cell")
+    cells = rows.groupBy(F.expr(f"shiftright({column}, {hidden_bits}) AS cell"))
+    counts = cells.agg(F.expr(f"sum({weight}) AS count")).toArrow().sort_by("cell")
     return counts["cell"].to_numpy(), counts["count"].to_numpy()
 
 
-def exact_quantiles(rows: DataFrame, column: str, shares: np.ndarray, largest: int) -> Quantiles:
+def exact_quantiles(rows: DataFrame, column: str, shares: np.ndarray, largest: int, weight: str = "1") -> Quantiles:
     """The quantiles at the sorted ``shares`` of a column with values from 0 to ``largest``.
 
-    ``rows`` should be materialized. No pass returns more than ``_MAX_CELLS`` counts.
+    ``rows`` should be materialized, and each counts ``weight`` times. No pass returns more than ``_MAX_CELLS`` counts.
     """
     hidden_bits = max(largest.bit_length() - _FIRST_PASS_BITS, 0)
-    cells, sizes = _count_cells(rows, column, hidden_bits)
+    cells, sizes = _count_cells(rows, column, weight, hidden_bits)
     found = Quantiles(cells, sizes, sizes.cumsum() - sizes, int(sizes.sum())).reaching(shares)
     while hidden_bits and len(found.values):
         affordable_bits = max(int(math.log2(_MAX_CELLS / len(found.values))), 1)
@@ -52,7 +53,7 @@ def exact_quantiles(rows: DataFrame, column: str, shares: np.ndarray, largest: i
         kept_cells = ", ".join(f"{cell}L" for cell in found.values)
         candidates = rows.where(f"shiftright({column}, {hidden_bits}) IN ({kept_cells})")
         hidden_bits -= new_bits
-        cells, sizes = _count_cells(candidates, column, hidden_bits)
+        cells, sizes = _count_cells(candidates, column, weight, hidden_bits)
         passed_over = found.below - (found.equal.cumsum() - found.equal)
         below = passed_over[np.searchsorted(found.values, cells >> new_bits)] + sizes.cumsum() - sizes
         found = Quantiles(cells, sizes, below, found.total).reaching(shares)

@@ -1,10 +1,11 @@
 """What farmers are told: their score, their risk of default, and how to do better."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farmcredit.catalog import job
-from farmcredit.domain import FARM_SCORE, LENDING_SCORE, RISK_MODEL
-from farmcredit.operators.actions import ADVISED_ACTIONS, greedy_plan, rank_actions, with_advice
+from farmcredit.domain import FARM_SCORE, LENDING_SCORE, MEASURES, RISK_MODEL
+from farmcredit.operators.actions import ADVISED_ACTIONS, rank_actions, rank_risk_drops, with_advice, with_greedy_plan
 from farmcredit.plans import inputs
 from farmcredit.plans.farm_gold import build_farm_gold
 from farmcredit.plans.layers import read_gold
@@ -28,6 +29,46 @@ def rank_farm_actions(
     return ranked.select("farmer_id", "action_rank", "action_id", "new_score", "score_gain")
 
 
+@job
+def rank_actions_by_default_risk(
+    spark: SparkSession, data_dir: str, gold_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Rank each farmer's possible changes by how far they lower the probability of default.
+
+    Each action is tried once, on its own, and the model sees the changed measure with the score that it earns.
+    One row for every action that lowers the risk, even if it costs score; ties go to the lower action id.
+    """
+    forest = inputs.stored_forest(spark, data_dir, RISK_MODEL, model_path)
+    gold = inputs.scored_farms(spark, data_dir, gold_dir)
+    farms = gold.farms.select("farmer_id", *MEASURES)
+    return rank_risk_drops(farms, gold.population, inputs.farm_actions(spark, data_dir), forest).drop(*MEASURES)
+
+
+@job
+def explain_default_risk(
+    spark: SparkSession, data_dir: str, gold_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Divide each farmer's probability of default exactly among their five measures and their score.
+
+    Six rows per farmer, ranked by falling ``contribution``; ties keep feature order. A contribution is the
+    feature's Shapley value: the rise in risk when it becomes known, averaged over all orders of the features.
+    With ``base_probability``, the risk when nothing is known, the six add up to the farmer's probability.
+    """
+    forest = inputs.stored_forest(spark, data_dir, RISK_MODEL, model_path)
+    if forest.trees.value.is_boosted:
+        raise ValueError("boosted trees add up log-odds, so their probability can't be divided in this way")
+    farms = inputs.scored_farms(spark, data_dir, gold_dir).farms.withColumn("credits", forest.shapley_values())
+    falling = "sort_array(transform(credits, (credit, feature_no) -> struct(0 - credit AS sort_key, feature_no)))"
+    return farms.selectExpr("*", f"posexplode({falling}.feature_no) AS (place, feature_no)").select(
+        "farmer_id",
+        F.get(F.lit(list(forest.features)), "feature_no").alias("feature"),
+        F.get(F.array(*forest.features), "feature_no").alias("feature_value"),
+        F.lit(forest.trees.value.base_outcome()).alias("base_probability"),
+        F.expr("credits[feature_no] AS contribution"),
+        F.expr("place + 1 AS contribution_rank"),
+    )
+
+
 @job
 def plan_steps_to_target_score(
     spark: SparkSession, data_dir: str, gold_dir: str | None = None, target: int = LENDING_SCORE
@@ -38,8 +79,8 @@ def plan_steps_to_target_score(
     used up. ``reached`` is false where the actions run out first.
     """
     gold = inputs.scored_farms(spark, data_dir, gold_dir)
-    plan = greedy_plan(gold.population, inputs.farm_actions(spark, data_dir), target)
-    planned = gold.farms.where(f"{FARM_SCORE} < {target}").withColumn("plan", plan)
+    below = gold.farms.where(f"{FARM_SCORE} < {target}")
+    planned = with_greedy_plan(below, gold.population, inputs.farm_actions(spark, data_dir), target)
     return planned.selectExpr(
         "farmer_id",
         f"{FARM_SCORE} AS start_score",

@@ -47,9 +47,10 @@ def publish_gold(
     version = Table(filled.sparkSession, f"{output_dir}/{GOLD_TABLE}").draft()
     weighed = filled.withColumn("raw_ticks", scales.raw_ticks(design.weights))
     rank_raw_scores(weighed).write.parquet(_ranking_path(version))
-    population = Population.of(weighed, scales, design)
-    gold = population.with_percentile(population.score(filled), _stored_ranking(version), row_id).drop("raw_ticks")
-    return write_version(version, gold, {"population": population.to_notes()})
+    ranking = _stored_ranking(version)
+    population = Population.of(ranking, scales, design, farms="farms")
+    gold = population.with_percentile(population.score(filled), ranking, row_id).drop("raw_ticks")
+    return write_version(version, gold, {"key": row_id, "population": population.to_notes()})
 
 
 def gold_from_silver(spark: SparkSession, output_dir: str, design: ScoreDesign, row_id: str = "farmer_id") -> DataFrame:
@@ -61,5 +62,8 @@ def gold_from_silver(spark: SparkSession, output_dir: str, design: ScoreDesign,
 def read_gold(spark: SparkSession, gold_dir: str) -> PublishedGold:
     """The gold table last published in ``gold_dir``, with the population it was scored against."""
     version = Table(spark, f"{gold_dir}/{GOLD_TABLE}").current()
-    population = Population.from_notes(version.notes()["population"])
+    notes = version.notes()
+    if notes.get("key", "farmer_id") != "farmer_id":
+        raise ValueError(f"the gold table in {gold_dir} has a row per {notes['key']}, not per farmer")
+    population = Population.from_notes(notes["population"])
     return PublishedGold(read_versions(version), population, _stored_ranking(version), version.path)

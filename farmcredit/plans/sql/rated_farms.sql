@@ -2,7 +2,7 @@
 WITH RECURSIVE walk AS (
     SELECT case_no, node.*
     FROM rescored_farms, forest_nodes AS node
-    WHERE change != 'action' AND model_name = 'default_risk' AND node_no = 0
+    WHERE model_name = 'default_risk' AND node_no = 0
     UNION ALL
     SELECT case_no, child.*
     FROM walk

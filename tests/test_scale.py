@@ -2,17 +2,26 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from farmcredit.domain import FARM_SCORE, MEASURES, REPORTED_MEASURES
+from farmcredit.operators.actions import FarmAction, rank_actions
 from farmcredit.operators.joins import hot_keys, salted_join
+from farmcredit.operators.keyed import top_per_key
 from farmcredit.operators.ordering import with_next_row
+from farmcredit.operators.population import RANGES_PER_PAGE, rank_raw_scores, score_farms
 from farmcredit.plans import inputs
 from farmcredit.plans.applicant_trends import monthly_rejection_reasons
 from farmcredit.plans.default_monitoring import default_model_metrics, default_risk_response_curves
 from farmcredit.plans.farm_gold import build_farm_gold
 from farmcredit.plans.farmer_report import plan_steps_to_target_score, rank_farm_actions
+from farmcredit.plans.layers import read_gold
 from farmcredit.plans.lending import drought_stress_test, score_at_loan_issue, shortlist_thin_file_farms
+from farmcredit.sources.workspace import store
+from tests.builders import action, frame
 from tests.expected import assert_same_rows, defined_table
 
 
@@ -82,3 +91,38 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, settings):
     assert largest_task_share(rows.join(lookup, "key", "left")) > 1 / 3
     assert largest_task_share(salted_join(rows, lookup, "key", hot=hot_keys(rows, "key"), row_id="id")) < 0.15
     assert largest_task_share(with_next_row(rows.fillna(2), "key", ["moment", "id"], "next").dropna()) < 0.15
+
+
+def test_a_thousand_actions_rank_as_the_scoring_expression_says_in_a_plan_of_the_same_size(spark, gold_dir, plan_of):
+    gold = read_gold(spark, gold_dir)
+    listed = [action(no, MEASURES[no % 5], (no * 37 % 1000 - 200) / 8) for no in range(1000)]
+    few, many = (
+        rank_actions(gold.farms, gold.population, [FarmAction(**row) for row in listed[:count]]) for count in (2, 1000)
+    )
+    assert len(re.sub(r"\d", "", plan_of(many))) == len(re.sub(r"\d", "", plan_of(few)))
+
+    pairs = gold.farms.withColumnRenamed(FARM_SCORE, "own").join(frame(spark, "farm_actions", listed))
+    changed = pairs.withColumns({name: F.expr(f"{name} + if(measure_name = '{name}', amount, 0)") for name in MEASURES})
+    gaining = gold.population.score(changed).withColumnRenamed(FARM_SCORE, "new_score").where("new_score > own")
+    expected = top_per_key(gaining, ["farmer_id"], [F.desc("new_score"), "action_id"], 3, "action_rank")
+    columns = ["farmer_id", "action_rank", "action_id", "new_score"]
+    assert_same_rows(many.select(columns).toArrow(), expected.select(columns).toArrow())
+
+
+def test_one_outlier_and_a_crowd_leave_percentile_pages_small_and_tasks_even(spark, settings):
+    rng, size = np.random.default_rng(5), 60_000
+    measures = {name: np.full(size, 5.0) for name in MEASURES}
+    for name in REPORTED_MEASURES:
+        measures[name][size // 3 :] = [*rng.uniform(0, 1e6, 2 * size // 3 - 1), 999_999_999]
+    gold = score_farms(spark.createDataFrame(pa.table({"id": np.arange(size), **measures})))
+    index = store(gold.population.percentile_index(rank_raw_scores(gold.farms)))
+    pages = index.groupBy("level", "page").count()
+    assert pages.agg(F.max("level"), F.max("count")).first() == (1, RANGES_PER_PAGE)
+
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings({"spark.sql.shuffle.partitions": "32"})
+    placed = gold.population.look_up_percentile(gold.farms, index, "id")
+    assert largest_task_share(placed) < 0.15
+    ticks, percentiles = (column.to_numpy() for column in placed.select("raw_ticks", "percentile").toArrow().columns)
+    below, up_to = (np.searchsorted(np.sort(ticks), ticks, side) for side in ("left", "right"))
+    assert len(ticks) == size and (percentiles == (below + up_to) / 2 / size).all()
