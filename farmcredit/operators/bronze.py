@@ -1,6 +1,7 @@
 """Sorting the lines of landed CSV files into bronze rows and a quarantine."""
 
 from codecs import BOM_UTF8
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from farmcredit.domain import REPORTED_MEASURES
 from farmcredit.functions.csv_text import collisions, column_names, has_open_quote, split_fields
 from farmcredit.operators.joins import lookup_join
-from farmcredit.sources.workspace import materialize
+from farmcredit.sources.landing import with_file_names
+from farmcredit.sources.workspace import materialize, store
 
 BRONZE_COLUMNS = ("farmer_id", "district_id", *REPORTED_MEASURES, "crop_name", "remarks_if_any")
 
@@ -44,7 +46,7 @@ class BronzeLoad:
 def _describe_files(lines: DataFrame) -> DataFrame:
     """One row per file, with its header's position and column names and its ``load_state``."""
     placed = lines.withColumn("placed", F.expr(f"struct(split_start, line_id, {_WITHOUT_CR} AS text)"))
-    files = placed.groupBy("file_name").agg(
+    files = placed.groupBy("file_path").agg(
         F.expr("min(placed) FILTER (WHERE placed.text != '') AS first_filled"),
         F.expr("max(placed) AS last"),
         F.expr("max(file_size) AS file_size"),
@@ -60,7 +62,7 @@ def _describe_files(lines: DataFrame) -> DataFrame:
         .withColumn("collides", collisions("names"))
     )
     return named.selectExpr(
-        "file_name",
+        "file_path",
         "file_size",
         "header",
         "names",
@@ -75,9 +77,9 @@ def _describe_files(lines: DataFrame) -> DataFrame:
 def _data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The lines after the header of each accepted file, with their ``fields`` and any ``reason`` to refuse them."""
     accepted = files.where("load_state = 'loaded'").selectExpr(
-        "file_name", "names", "unended_id", "header.line_id AS header_id"
+        "file_path", "file_name", "names", "unended_id", "header.line_id AS header_id"
     )
-    headed = lookup_join(lines, accepted, "file_name", row_id="line_id", how="inner")
+    headed = lookup_join(lines, accepted, "file_path", row_id="line_id", how="inner")
     # A carriage return is part of the line end only if a line feed follows it.
     data = headed.withColumn("line", F.expr(f"if(line_id = unended_id, line, {_WITHOUT_CR})"))
     miscounted = F.expr(
@@ -95,21 +97,36 @@ def _field_named(name: str) -> Column:
     return F.expr(f"nullif(get(fields, int(array_position(names, '{name}')) - 1), '') AS {name}")
 
 
-def load_bronze(landed_lines: DataFrame) -> BronzeLoad:
+def _other_fields(columns: Sequence[str]) -> Column:
+    """A readable line's fields outside ``columns``, by name."""
+    others = F.map_filter(F.map_from_arrays("names", "fields"), lambda name, _: ~name.isin(*columns))
+    return F.when(F.isnull("reason"), others).alias("other_fields")
+
+
+def load_bronze(landed_lines: DataFrame, landing_dir: str, columns: Sequence[str] = BRONZE_COLUMNS) -> BronzeLoad:
     """Match every line to its own file's header, however large the file is.
 
-    A file whose headers would get the same column name is refused whole. ``line_id`` tells the
-    lines of one load apart, also where their text repeats.
+    The expected ``columns`` become text columns, and every other field is kept in the map ``other_fields``.
+    A file whose headers would get the same column name is refused whole. ``line_id`` tells the lines of one
+    load apart, also where their text repeats; after ``split_start`` it gives their order in the file.
     """
     lines = materialize(landed_lines.withColumn("line_id", F.monotonically_increasing_id()))
-    files = materialize(_describe_files(lines))
+    files = materialize(with_file_names(_describe_files(lines), landing_dir))
     # Small uploads are read by many tasks, and would otherwise become as many small files in bronze.
     landed_bytes = files.agg(F.sum("file_size")).first()[0] or 0
     tasks = max(landed_bytes // _TEXT_BYTES_PER_TASK + 1, lines.sparkSession.sparkContext.defaultParallelism)
-    data = _data_lines(lines.coalesce(tasks), files)
-
-    rows = data.where("reason IS NULL").select("file_name", "line_id", *map(_field_named, BRONZE_COLUMNS))
-
+    data = store(
+        _data_lines(lines.coalesce(tasks), files).select(
+            "file_name",
+            "split_start",
+            "line_id",
+            *map(_field_named, columns),
+            _other_fields(columns),
+            F.expr("if(reason IS NULL, NULL, line) AS line"),
+            "reason",
+        )
+    )
+    rows = data.where("reason IS NULL").drop("line", "reason")
     refusals = files.where("load_state = 'refused'").selectExpr(
         "file_name", "header.text AS line", "concat('file refused, headers collide: ', to_json(colliding)) AS reason"
     )

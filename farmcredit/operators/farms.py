@@ -1,6 +1,7 @@
 """From farm reports to typed farms with their district conditions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from farmcredit.domain import DISTRICT_MEASURES, REPORTED_MEASURES
 from farmcredit.functions.parsing import parse_measure
@@ -9,6 +10,7 @@ from farmcredit.operators.keyed import latest_per_key
 
 # A correction repeats the time of the report it corrects, and has a higher id.
 REPORT_ORDER = ("reported_at", "report_id")
+RECORD_FIELDS = ("district_id", *REPORTED_MEASURES)
 
 
 def current_reports(reports: DataFrame) -> DataFrame:
@@ -29,3 +31,27 @@ def parse_conditions(conditions: DataFrame) -> DataFrame:
 def attach_conditions(farms: DataFrame, conditions: DataFrame, row_id: str) -> DataFrame:
     """Add typed district conditions to farms, keeping those whose district has none."""
     return lookup_join(farms, conditions, "district_id", row_id=row_id)
+
+
+def reconcile(forms: DataFrame, uploads: DataFrame) -> DataFrame:
+    """One record per farmer from their typed report and their typed upload, of which either may be absent.
+
+    The upload is the ``lead_source`` if it landed after the report was made. ``borrowed_count`` counts
+    the fields that only the other record has, and ``conflict_count`` those in which the two differ.
+    """
+    form = forms.select("farmer_id", F.struct(*REPORT_ORDER, *RECORD_FIELDS).alias("form"))
+    upload = uploads.select("farmer_id", F.struct("landed_at", *RECORD_FIELDS).alias("upload"))
+    upload_leads = F.expr("form IS NULL OR upload.landed_at > form.reported_at")
+
+    def record(if_upload_leads: str, otherwise: str) -> list[Column]:
+        return [F.when(upload_leads, F.col(if_upload_leads)[name]).otherwise(F.col(otherwise)[name]) for name in RECORD_FIELDS]
+
+    pairs = list(zip(record("upload", "form"), record("form", "upload")))
+    return form.join(upload, "farmer_id", "full").select(
+        "farmer_id",
+        "form.report_id",
+        F.when(upload_leads, "upload").otherwise("form").alias("lead_source"),
+        *(F.coalesce(*pair).alias(name) for name, pair in zip(RECORD_FIELDS, pairs)),
+        sum((lead.isNull() & other.isNotNull()).cast("int") for lead, other in pairs).alias("borrowed_count"),
+        sum(F.when(lead != other, 1).otherwise(0) for lead, other in pairs).alias("conflict_count"),
+    )

@@ -1,24 +1,27 @@
 """Uploaded crop-yield CSV files, from the landing folder through bronze and silver to gold."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farmcredit.catalog import job
-from farmcredit.domain import FARM_SCORE, MEASURES, REPORTED_MEASURES
+from farmcredit.domain import FARM_SCORE, MEASURES
 from farmcredit.functions.csv_text import collisions, column_names, first_line, split_fields
 from farmcredit.functions.parsing import parse_id
 from farmcredit.operators.bronze import BRONZE_COLUMNS, load_bronze
-from farmcredit.operators.farms import attach_conditions, parse_reports
+from farmcredit.operators.farms import RECORD_FIELDS, attach_conditions, current_reports, parse_reports, reconcile
+from farmcredit.operators.joins import lookup_join
+from farmcredit.operators.keyed import latest_per_key
 from farmcredit.operators.scoring import STANDARD_DESIGN, ScoreDesign
 from farmcredit.plans import inputs
-from farmcredit.plans.layers import MEASURES_SCHEMA, gold_from_silver, publish_silver
+from farmcredit.plans.layers import MEASURES_SCHEMA, SILVER_SCHEMA, gold_from_silver, publish_silver
 from farmcredit.sources.landing import land_uploads, read_lines
 from farmcredit.sources.raw import read_raw
 from farmcredit.sources.tables import Table
-from farmcredit.sources.workspace import output_folder
+from farmcredit.sources.workspace import materialize, output_folder
 
-BRONZE_TABLE = "crop_yields_bronze"
-QUARANTINE_TABLE = "crop_yields_quarantine"
+CROP_YIELDS = "crop_yields"
 RECORDS_SCHEMA = f"file_name string, line_id bigint, farmer_id bigint, district_id bigint, {MEASURES_SCHEMA}"
 
 
@@ -40,13 +43,31 @@ def normalize_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return headers.selectExpr("file_name", "inline(arrays_zip(column_no, raw_header, column_name, collides))")
 
 
-def _publish_bronze(spark: SparkSession, data_dir: str, output_dir: str, landing_dir: str | None) -> DataFrame:
+def publish_bronze(spark: SparkSession, landing_dir: str, source_path: str, columns: Sequence[str]) -> DataFrame:
+    """Replace ``<source_path>_bronze`` and ``<source_path>_quarantine`` by the landed files, and return bronze."""
+    load = load_bronze(read_lines(spark.read, landing_dir), landing_dir, columns)
+    Table(spark, f"{source_path}_quarantine").replace(load.quarantine)
+    return Table(spark, f"{source_path}_bronze").replace(load.rows)
+
+
+def _crop_yield_bronze(spark: SparkSession, data_dir: str, output_dir: str, landing_dir: str | None) -> DataFrame:
     if landing_dir is None:
         landing_dir = output_folder(spark, None)
         land_uploads(read_raw(spark, data_dir, "crop_yield_files"), landing_dir)
-    load = load_bronze(read_lines(spark.read, landing_dir))
-    Table(spark, f"{output_dir}/{QUARANTINE_TABLE}").replace(load.quarantine)
-    return Table(spark, f"{output_dir}/{BRONZE_TABLE}").replace(load.rows)
+    return publish_bronze(spark, landing_dir, f"{output_dir}/{CROP_YIELDS}", BRONZE_COLUMNS)
+
+
+def _farm_records(bronze: DataFrame, output_dir: str) -> DataFrame:
+    """Bronze rows with typed ids and measures. Those without a readable farmer replace ``farms_quarantine``."""
+    farmerless = parse_id("farmer_id").isNull()
+    Table(bronze.sparkSession, f"{output_dir}/farms_quarantine").replace(
+        bronze.where(farmerless).selectExpr("file_name", *BRONZE_COLUMNS, "'no readable farmer_id' AS reason")
+    )
+    return (
+        parse_reports(bronze.where(~farmerless))
+        .withColumns({name: parse_id(name) for name in ("farmer_id", "district_id")})
+        .select("file_name", "split_start", "line_id", "farmer_id", *RECORD_FIELDS)
+    )
 
 
 @job
@@ -57,12 +78,13 @@ def ingest_csv_bronze(
 
     One row per data line, repeats included, with fields matched by header name. Every line break ends a line,
     even inside quotes. Lines with unbalanced quotes or the wrong number of fields, and files whose headers
-    collide, are quarantined with a reason.
+    collide, are quarantined with a reason. The stored table keeps unexpected columns in ``other_fields``.
 
     Reads the files in ``landing_dir``; without one, the uploads in ``crop_yield_files`` are landed
     first. Replaces the tables ``crop_yields_bronze`` and ``crop_yields_quarantine``.
     """
-    return _publish_bronze(spark, data_dir, output_folder(spark, output_dir), landing_dir).drop("line_id")
+    bronze = _crop_yield_bronze(spark, data_dir, output_folder(spark, output_dir), landing_dir)
+    return bronze.select("file_name", *BRONZE_COLUMNS)
 
 
 @job
@@ -77,20 +99,33 @@ def score_csv_to_gold(
 
     Replaces the tables of ``ingest_csv_bronze``, then ``farms_silver`` and ``farmers_scored_gold``.
     Rows without a readable farmer go to ``farms_quarantine``. A farmer can have several records
-    here, so don't pass this output folder to other jobs as their ``gold_dir``.
+    here, so other jobs refuse this gold table; ``consolidate_farm_sources`` makes one for them.
     """
     output_dir = output_folder(spark, output_dir)
-    bronze = _publish_bronze(spark, data_dir, output_dir, landing_dir)
-    farmerless = parse_id("farmer_id").isNull()
-    Table(spark, f"{output_dir}/farms_quarantine").replace(
-        bronze.where(farmerless).selectExpr("file_name", *BRONZE_COLUMNS, "'no readable farmer_id' AS reason")
-    )
-    records = (
-        parse_reports(bronze.where(~farmerless))
-        .withColumns({name: parse_id(name) for name in ("farmer_id", "district_id")})
-        .select("file_name", "line_id", "farmer_id", "district_id", *REPORTED_MEASURES)
-    )
+    records = _farm_records(_crop_yield_bronze(spark, data_dir, output_dir, landing_dir), output_dir)
     farms = attach_conditions(records, inputs.district_conditions(spark, data_dir), "line_id")
     publish_silver(farms, output_dir, RECORDS_SCHEMA)
     gold = gold_from_silver(spark, output_dir, design, row_id="line_id")
     return gold.select("file_name", "farmer_id", "district_id", *MEASURES, FARM_SCORE)
+
+
+@job
+def consolidate_farm_sources(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: ScoreDesign = STANDARD_DESIGN
+) -> DataFrame:
+    """Reconcile each farmer's current report with their last uploaded record, and score the farms that result.
+
+    One row per farmer known to either source. The later record leads, and the other fills its gaps;
+    ``conflict_count`` says in how many fields the two disagree. Replaces the tables of ``score_csv_to_gold``,
+    but with one row per farmer, so the output folder can serve as other jobs' ``gold_dir``.
+    """
+    output_dir = output_folder(spark, output_dir)
+    records = _farm_records(_crop_yield_bronze(spark, data_dir, output_dir, None), output_dir)
+    landings = read_raw(spark, data_dir, "crop_yield_files").groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+    dated = lookup_join(records, materialize(landings), "file_name", row_id="line_id")
+    uploads = latest_per_key(dated, ["farmer_id"], ["landed_at", "file_name", "split_start", "line_id"])
+    forms = parse_reports(current_reports(read_raw(spark, data_dir, "farm_reports").select(*inputs.REPORT_COLUMNS)))
+    farms = attach_conditions(reconcile(forms, uploads), inputs.district_conditions(spark, data_dir), "farmer_id")
+    publish_silver(farms, output_dir, f"{SILVER_SCHEMA}, lead_source string, borrowed_count int, conflict_count int")
+    gold = gold_from_silver(spark, output_dir, design)
+    return gold.select("farmer_id", "lead_source", *RECORD_FIELDS, "borrowed_count", "conflict_count", FARM_SCORE)

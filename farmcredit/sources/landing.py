@@ -1,10 +1,9 @@
-"""The landing folder in which crop-yield CSV files arrive."""
+"""The landing folder in which CSV files arrive."""
 
+import json
 import uuid
-from codecs import BOM_UTF8
 from collections.abc import Iterator
 from pathlib import Path
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -12,91 +11,107 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from farmcredit.sources.files import Folder
-from farmcredit.sources.local import small_table
 
-# Other names could leave the folder, be hidden from Spark or pass for archives, so they are escaped.
-_SAFE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_.-]*\.csv\z"
-_ESCAPED = "escaped~"
+# Other names could be too long, leave the folder, be hidden from Spark or pass for archives.
+_SAFE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_.-]{0,200}\.csv\z"
+# The leading underscore hides the true names of such uploads from readers of the files beside them.
+_NAMES_TABLE, _NAMES_SCHEMA = "_names/rows", "upload string, file_name string"
 
 
-def _write_to_mounted(files: DataFrame, folder: Path) -> None:
-    """Have the tasks write straight into a folder that every machine has mounted."""
+def _write_to_mounted(files: DataFrame, landing: Folder) -> None:
+    """Have the tasks write straight into a folder that every machine has mounted, which each one checks."""
+    folder, probe_name = Path(landing.location.removeprefix("file:")), f"_probe-{uuid.uuid4().hex}"
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (folder / probe_name).exists():
+            raise OSError(f"the landing folder {folder} is not shared with the executors")
         for batch in batches:
-            for name, text in zip(batch["name"].to_pylist(), batch["csv_text"]):
+            for name, text in zip(batch["upload"].to_pylist(), batch["csv_text"]):
                 if not (folder / name).exists():
                     hidden = folder / f".{uuid.uuid4().hex}"
                     hidden.write_bytes(text.as_buffer())
                     hidden.rename(folder / name)
-            yield batch.select(["name"])
+            yield batch.select(["upload"])
 
-    files.mapInArrow(write_files, "name string").count()
+    probe = Folder(files.sparkSession, f"{landing.location}/{probe_name}")
+    probe.create()
+    try:
+        files.mapInArrow(write_files, "upload string").count()
+    finally:
+        probe.remove()
 
 
 def _write_through_spark(files: DataFrame, landing: Folder) -> None:
-    """Reach any other storage with Spark's own writer, which is slower, and then rename its files.
+    """Reach any other storage with Spark's own writer, whose tasks give each file a folder ``upload=<name>``.
 
     That writer ends every file with a line feed, which adds no data line. A final carriage
     return is doubled, so that it stays data instead of becoming part of the line end.
     """
-    spark, staging = files.sparkSession, f"{landing.location}/_staging-{uuid.uuid4().hex}"
-    texts = files.selectExpr("name", "if(endswith(csv_text, chr(13)), csv_text || chr(13), csv_text)")
-    texts.write.partitionBy("name").text(staging, compression="none")
-    for partition in Folder(spark, staging).names():
-        column, _, name = unquote(partition).partition("=")
-        if column == "name" and not landing.contains(name):
-            written = next(entry for entry in Folder(spark, f"{staging}/{partition}").names() if _is_visible(entry))
-            landing.take_in(f"{staging}/{partition}/{written}", name)
+    present = files.sparkSession.read.load(landing.location, "binaryFile", recursiveFileLookup=True)
+    landed = present.select(_landed_name(F.col("_metadata.file_path")).alias("upload"))
+    new = files.dropDuplicates(["upload"]).join(landed, "upload", "left_anti")
+    texts = new.selectExpr("upload", "if(endswith(csv_text, chr(13)), csv_text || chr(13), csv_text)")
+    writer = texts.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+    writer.partitionBy("upload").text(landing.location, compression="none")
 
 
 def land_uploads(uploads: DataFrame, landing_dir: str) -> None:
     """Have the executors write each (``file_name``, ``csv_text``) row as a file in the landing folder.
 
-    A file appears whole or not at all, and one that has landed before is left as it is.
+    A file appears whole or not at all, and one that has landed before is left as it is. An upload
+    whose name no file system would take as it is lands under a hash, after its true name is recorded.
     """
-    escaped = f"concat('{_ESCAPED}', replace(url_encode(file_name), '*', '%2A'), '.csv')"
-    files = uploads.selectExpr(f"if(file_name RLIKE r'{_SAFE_NAME}', file_name, {escaped}) AS name", "csv_text")
+    upload = f"if(file_name RLIKE r'{_SAFE_NAME}', file_name, 'hashed~' || sha2(file_name, 256) || '.csv') AS upload"
     landing = Folder(uploads.sparkSession, landing_dir)
     landing.create()
-    if landing.location.startswith("file:"):
-        _write_to_mounted(files, Path(landing.location.removeprefix("file:")))
-    else:
-        _write_through_spark(files, landing)
+    renamed = uploads.selectExpr(upload, "file_name").where("upload != file_name")
+    if not renamed.isEmpty():
+        renamed.write.mode("append").parquet(f"{landing.location}/{_NAMES_TABLE}")
+    write = _write_to_mounted if landing.location.startswith("file:") else _write_through_spark
+    write(uploads.selectExpr(upload, "coalesce(csv_text, '') AS csv_text"), landing)
 
 
-def _is_visible(name: str) -> bool:
-    return not name.startswith((".", "_"))
+def _landed_name(path: Column) -> Column:
+    own_folder = F.nullif(F.regexp_extract(path, r"/upload=([^/]+)/[^/]+\z", 1), F.lit(""))
+    return F.url_decode(F.replace(F.coalesce(own_folder, F.substring_index(path, "/", -1)), F.lit("+"), F.lit("%2B")))
 
 
-def _upload_name(landed_name: str) -> Column:
-    return F.expr(
-        f"""coalesce(
-            CASE WHEN {landed_name} LIKE '{_ESCAPED}%.csv'
-                 THEN try_url_decode(regexp_extract({landed_name}, '~(.*)[.]csv', 1)) END,
-            {landed_name})"""
-    )
+def with_file_names(files: DataFrame, landing_dir: str) -> DataFrame:
+    """Add to each landed ``file_path`` the ``file_name`` under which it was uploaded."""
+    spark, names_path = files.sparkSession, f"{landing_dir}/{_NAMES_TABLE}"
+    landed = files.withColumn("upload", _landed_name(F.col("file_path")))
+    if not Folder(spark, names_path).exists():
+        return landed.withColumnRenamed("upload", "file_name")
+    named = landed.join(spark.read.schema(_NAMES_SCHEMA).parquet(names_path).distinct(), "upload", "left")
+    return named.withColumn("file_name", F.coalesce("file_name", "upload")).drop("upload")
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, landing_dir: str) -> DataFrame:
-    """One row per line of every landed file, as a table or a stream.
+    """One row per line of every file in the landing folder or below it, as a table or a stream.
 
     Large files are split over many tasks; ``split_start`` is the byte at which a line's split
     begins. Only LF ends a line here, and the text source drops a leading byte order mark.
     """
-    lines = reader.text(landing_dir, lineSep="\n").selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+    return reader.text(landing_dir, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_path",
         "_metadata.file_size AS file_size",
         "_metadata.file_block_start AS split_start",
         "value AS line",
     )
-    return lines.withColumn("file_name", _upload_name("file_name"))
 
 
-def files_without_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The ``file_name`` of each landed file that ``read_lines`` passes over, because it holds no text."""
-    folder = Folder(spark, landing_dir)
-    visible = filter(_is_visible, folder.small_files(len(BOM_UTF8)))
-    names = [name for name in visible if folder.read(name) in (b"", BOM_UTF8)]
-    listed = small_table(spark, [{"file_name": name} for name in names], "file_name string")
-    return listed.withColumn("file_name", _upload_name("file_name"))
+def files_of_batch(spark: SparkSession, checkpoint_dir: str, batch_id: int) -> DataFrame:
+    """The ``file_path`` of every file in one batch of a stream, also of those that give no line.
+
+    They come from the stream's own log of the files it took, so the landing folder isn't listed again.
+    """
+    offsets, log = Folder(spark, f"{checkpoint_dir}/offsets"), Folder(spark, f"{checkpoint_dir}/sources/0")
+
+    def last_entry(batch: int) -> int:
+        return json.loads(offsets.read(str(batch)).splitlines()[-1])["logOffset"] if batch >= 0 else -1
+
+    entries = range(last_entry(batch_id - 1) + 1, last_entry(batch_id) + 1)
+    paths = [f"{log.location}/{entry}{'' if log.contains(str(entry)) else '.compact'}" for entry in entries]
+    logged = spark.read.json(paths, "path string, batchId long").where(F.col("batchId") >= entries.start)
+    # The log spells an empty authority out, as in file:///a, where a scan reports file:/a.
+    return logged.select(F.regexp_replace("path", "^([^/]+)///", "$1/").alias("file_path")).distinct()

@@ -5,25 +5,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farmcredit.catalog import job
 from farmcredit.operators.bronze import load_bronze
-from farmcredit.plans.uploads import BRONZE_TABLE, QUARANTINE_TABLE
-from farmcredit.sources.landing import files_without_lines, land_uploads, read_lines
+from farmcredit.plans.uploads import CROP_YIELDS
+from farmcredit.sources.landing import files_of_batch, land_uploads, read_lines, with_file_names
+from farmcredit.sources.local import small_table
 from farmcredit.sources.raw import read_raw
 from farmcredit.sources.tables import KeyedTable, Table
 from farmcredit.sources.workspace import output_folder
-from farmcredit.streaming.runner import CATCH_UP, Pace, landing_reader, replay, start
+from farmcredit.streaming.runner import CATCH_UP, Pace, checkpoint_folder, landing_reader, replay, start
 
+BRONZE_TABLE, QUARANTINE_TABLE = f"{CROP_YIELDS}_bronze", f"{CROP_YIELDS}_quarantine"
 LEDGER_TABLE = "load_ledger"
+LEDGER_SCHEMA = "file_name string, load_state string, loaded_rows bigint, quarantined_rows bigint"
 
 
 def load_ledger(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that says what became of each landed file."""
-    return KeyedTable(spark, f"{output_dir}/{LEDGER_TABLE}", lambda entries: entries.distinct())
-
-
-def _empty_file_entries(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return files_without_lines(spark, landing_dir).selectExpr(
-        "file_name", "'empty' AS load_state", "0L AS loaded_rows", "0L AS quarantined_rows"
-    )
+    return KeyedTable(spark, f"{output_dir}/{LEDGER_TABLE}", ["file_name"], lambda entries: entries.distinct())
 
 
 @job
@@ -35,9 +32,12 @@ def start_bronze_loader(
     ledger = load_ledger(spark, output_dir)
 
     def load_batch(lines: DataFrame, batch_id: int) -> None:
-        load = load_bronze(lines)
+        load = load_bronze(lines, landing_dir)
         entries = load.ledger(bronze.append(load.rows, batch_id), quarantine.append(load.quarantine, batch_id))
-        ledger.upsert(entries.unionByName(_empty_file_entries(spark, landing_dir)))
+        taken = files_of_batch(spark, checkpoint_folder(output_dir, BRONZE_TABLE), batch_id)
+        without_lines = with_file_names(taken.join(load.files, "file_path", "left_anti"), landing_dir)
+        ledger.upsert(entries.union(without_lines.selectExpr("file_name", "'empty'", "0L", "0L")))
+        ledger.expire(pace.keep_versions)
 
     writer = read_lines(landing_reader(spark, pace), landing_dir).writeStream.foreachBatch(load_batch)
     return start(spark, writer, output_dir, BRONZE_TABLE, pace)
@@ -60,4 +60,4 @@ def stream_csv_bronze(spark: SparkSession, data_dir: str, output_dir: str | None
         land=land_uploads,
     )
     ledger = load_ledger(spark, output_dir)
-    return ledger.read() if ledger.exists() else _empty_file_entries(spark, landing_dir)
+    return ledger.read() if ledger.exists() else small_table(spark, [], LEDGER_SCHEMA)

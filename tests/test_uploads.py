@@ -4,18 +4,23 @@ import csv
 import io
 import random
 from collections import Counter
+from datetime import date, timedelta
 
 import pytest
+from pyspark.errors import PythonException
 
 from farmcredit.operators.bronze import BRONZE_COLUMNS
-from farmcredit.plans.uploads import ingest_csv_bronze, normalize_csv_headers, score_csv_to_gold
-from farmcredit.sources.landing import land_uploads, read_lines
+from farmcredit.plans.layers import read_gold
+from farmcredit.plans.source_files import load_source_files
+from farmcredit.plans.uploads import consolidate_farm_sources, ingest_csv_bronze, normalize_csv_headers, score_csv_to_gold
+from farmcredit.sources.files import Folder
+from farmcredit.sources.landing import files_of_batch, land_uploads, read_lines
 from farmcredit.sources.raw import read_raw
 from farmcredit.sources.tables import Table
 from farmcredit.streaming.uploads import load_ledger, start_bronze_loader, stream_csv_bronze
 from tests.awkward import CSV_FILES, HEADER
-from tests.builders import NOON, write_tables
-from tests.expected import assert_same_rows, defined_table
+from tests.builders import NOON, report, write_tables
+from tests.expected import assert_same_rows, defined_table, rows_of
 
 
 def uploads(texts):
@@ -64,6 +69,8 @@ def test_unreadable_lines_files_and_farmers_are_quarantined_with_a_reason(spark,
     assert reasons["short,1"] == "2 fields under a header of 4"
     assert reasons["Farmer ID,Farm Size (ha),farm_size_ha"].endswith('["Farm Size (ha)","farm_size_ha"]')
     assert {row.farmer_id for row in Table(spark, f"{tmp_path}/farms_quarantine").read().collect()} == {"x", None}
+    with pytest.raises(ValueError, match="not per farmer"):
+        read_gold(spark, str(tmp_path))
 
 
 def test_a_file_that_is_split_over_tasks_keeps_its_header(spark, empty_dir, tmp_path, settings):
@@ -83,5 +90,75 @@ def test_uploads_land_once_on_storage_that_only_hadoop_can_reach(spark, awkward_
     output_dir = "viewfs://uploads/data/output"
     start_bronze_loader(spark, "viewfs://uploads/data/landing", output_dir).awaitTermination()
     bronze, ledger = Table(spark, f"{output_dir}/crop_yields_bronze"), load_ledger(spark, output_dir)
-    assert_same_rows(bronze.read().drop("line_id").toArrow(), defined_table("ingest_csv_bronze", awkward_dir))
+    stored = bronze.read().select("file_name", *BRONZE_COLUMNS)
+    assert_same_rows(stored.toArrow(), defined_table("ingest_csv_bronze", awkward_dir))
     assert_same_rows(ledger.read().toArrow(), defined_table("stream_csv_bronze", awkward_dir))
+
+
+@pytest.mark.parametrize("csv_job", [ingest_csv_bronze, score_csv_to_gold, stream_csv_bronze])
+def test_a_file_name_of_any_length_is_loaded(spark, tmp_path, csv_job):
+    upload = uploads([f"{HEADER}\n1,1,1,1,1\n"])[0] | {"file_name": "खरीफ_फसल_उपज_" * 23 + ".csv"}
+    loaded = csv_job(spark, write_tables(tmp_path, crop_yield_files=[upload]))
+    assert [row.file_name for row in loaded.collect()] == [upload["file_name"]]
+
+
+def test_bronze_keeps_the_columns_of_weather_and_loan_files(spark, tmp_path):
+    texts = ["District ID,Rainfall (mm),Soil Quality\n4, 812 ,\n", 'Loan ID,Principal\n7,"1,250"\n']
+    ingest_csv_bronze(spark, write_tables(tmp_path / "raw", crop_yield_files=uploads(texts)), str(tmp_path))
+    bronze = Table(spark, f"{tmp_path}/crop_yields_bronze").read().orderBy("file_name")
+    assert bronze.select("district_id", "other_fields").collect() == [
+        ("4", {"rainfall_mm": " 812 ", "soil_quality": ""}),
+        (None, {"loan_id": "7", "principal": "1,250"}),
+    ]
+
+
+def test_a_landing_folder_that_the_tasks_do_not_see_is_an_error(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "create", lambda folder: None)
+    with pytest.raises(PythonException, match="not shared"):
+        land_uploads(read_raw(spark, awkward_dir, "crop_yield_files"), str(tmp_path))
+
+
+def test_a_batch_deals_only_with_its_own_files(spark, tmp_path, settings):
+    settings({"spark.sql.streaming.fileSource.log.compactInterval": "2"})
+    landing, output_dir = tmp_path / "landing", str(tmp_path / "output")
+    landing.mkdir()
+    for names in (["a.csv", "b +%.csv"], ["c.csv"]):
+        for name in names:
+            (landing / name).write_text(HEADER if "%" in name else "")
+        start_bronze_loader(spark, str(landing), output_dir).awaitTermination()
+    (taken,) = files_of_batch(spark, f"{output_dir}/checkpoints/crop_yields_bronze", 1).collect()
+    assert taken.file_path.endswith("/c.csv")
+    states = sorted(row[:2] for row in load_ledger(spark, output_dir).read().collect())
+    assert states == [("a.csv", "empty"), ("b +%.csv", "loaded"), ("c.csv", "empty")]
+
+
+def test_source_files_become_typed_records(spark, tmp_path):
+    files = {
+        "district_conditions/a.csv": 'DISTRICT ID,DISTRICT NAME,RAINFALL MM,SOIL QUALITY\n1," Hill, ""old""", 800.5,N/A\n',
+        "station_readings/a.csv": "RAINFALL MM,READING ID,RECEIVED AT,SOIL QUALITY\nNaN,2,2024-06-01 12:00:00,10.0\n",
+        "loan_history/a.csv": "LOAN ID,ISSUED ON,PRINCIPAL\n3,2024-07-01,-5\nshort\n",
+        "loan_history/b.csv": "PRINCIPAL,ISSUED ON,LOAN ID\n-5,2024-07-01,3\n",
+    }
+    for name, text in files.items():
+        (tmp_path / "landing" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "landing" / name).write_text(text)
+    records = rows_of(load_source_files(spark, f"{tmp_path}/landing", str(tmp_path)).orderBy("record_id"))
+    assert [[value for value in record.values() if value is not None] for record in records] == [
+        ["district_conditions", 1, 1, 1, ' Hill, "old"', 800.5],
+        ["station_readings", 2, 1, NOON, 10.0],
+        ["loan_history", 3, 2, date(2024, 7, 1), -5],
+    ]
+    assert Table(spark, f"{tmp_path}/loan_history_quarantine").read().first().line == "short"
+
+
+def test_the_later_source_leads_and_the_other_fills_its_gaps(spark, tmp_path):
+    texts = [f"{HEADER}\n1,9,9,9,9\n2,1,5,,2000\n", f"{HEADER}\n1,8,8,8,8\n1,,3,100.0,n/a\n4,,1,,500\n"]
+    reports = [report(1, 1, reported_at=NOON - timedelta(days=1)), report(2, 2, farm_size_ha="?"), report(3, 3)]
+    data_dir = write_tables(tmp_path / "raw", crop_yield_files=uploads(texts), farm_reports=reports * 2)
+    assert sorted(row[:-1] for row in consolidate_farm_sources(spark, data_dir, str(tmp_path)).collect()) == [
+        (1, "upload", 1, 3, 100, 2000, 2, 1),
+        (2, "form", 1, 5, 100, 2000, 1, 0),
+        (3, "form", 1, 2, 100, 2000, 0, 0),
+        (4, "upload", None, 1, 100, 500, 0, 0),
+    ]
+    assert read_gold(spark, str(tmp_path)).population.size == 4
