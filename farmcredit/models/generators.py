@@ -5,7 +5,6 @@ task. A generator is called with a ``TextRequest`` and returns text or raises.
 """
 
 import json
-import logging
 import os
 import time
 import urllib.error
@@ -36,98 +35,111 @@ Generator = Callable[[TextRequest], str]
 GeneratorFactory = Callable[[], Generator]
 
 
+class MissingAccessKeyError(LookupError):
+    """The executors' environment lacks the endpoint's access key."""
+
+
+class EndpointDownError(ConnectionError):
+    """A request wasn't sent, because the endpoint has just left several in a row unanswered."""
+
+
+def post_json(call: urllib.request.Request, timeout_seconds: float) -> dict:
+    """Send a request over HTTP and return its JSON answer."""
+    with urllib.request.urlopen(call, timeout=timeout_seconds) as response:
+        return json.load(response)
+
+
 @dataclass(frozen=True)
 class ChatEndpoint:
     """A factory for a hosted language model that speaks the common chat-completions protocol.
 
     The access key is read from the executors' environment, so it is never part of a plan or log.
+    Timeouts, lost connections and busy answers are tried again. Once ``patience`` requests in a row
+    have used up their attempts, a task sends none for ``rest_seconds``, so a hanging endpoint doesn't
+    cost its timeouts for every row.
     """
 
     url: str
     model: str
-    word_limit: int | None = None
+    transport: Callable[[urllib.request.Request, float], dict] = post_json
     attempts: int = 3
     backoff_seconds: float = 1.0
     timeout_seconds: float = 30.0
+    patience: int = 5
+    rest_seconds: float = 60.0
 
     def __call__(self) -> Generator:
+        if KEY_VARIABLE not in os.environ:
+            raise MissingAccessKeyError(KEY_VARIABLE)
         headers = {"Authorization": f"Bearer {os.environ[KEY_VARIABLE]}", "Content-Type": "application/json"}
+        outages = []
 
         def generate(request: TextRequest) -> str:
+            if len(outages) >= self.patience and time.monotonic() < max(outages, default=0) + self.rest_seconds:
+                raise EndpointDownError
             body = {
                 "model": self.model,
                 "messages": [{"role": "user", "content": request.prompt}],
                 "temperature": request.temperature,
                 "max_tokens": request.max_tokens,
             }
-            answer = self._post(urllib.request.Request(self.url, json.dumps(body).encode(), headers))
-            text = answer["choices"][0]["message"]["content"]
-            if self.word_limit and len(text.split()) >= self.word_limit:
-                raise ValueError(f"the reply is not under {self.word_limit} words")
-            return text
+            try:
+                answer = self._post(urllib.request.Request(self.url, json.dumps(body).encode(), headers))
+            except OSError as error:
+                if _may_pass(error):
+                    outages.append(time.monotonic())
+                raise
+            outages.clear()
+            return answer["choices"][0]["message"]["content"]
 
         return generate
 
     def _post(self, call: urllib.request.Request, attempt: int = 1) -> dict:
         try:
-            with urllib.request.urlopen(call, timeout=self.timeout_seconds) as response:
-                return json.load(response)
-        except urllib.error.HTTPError as error:
-            if error.code not in _BUSY_STATUSES or attempt >= self.attempts:
+            return self.transport(call, self.timeout_seconds)
+        except OSError as error:
+            if not _may_pass(error) or attempt >= self.attempts:
                 raise
         time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
         return self._post(call, attempt + 1)
 
 
-@dataclass(frozen=True)
-class DryRun:
-    """A factory for rehearsing an advice job without a language model.
-
-    It answers with ``template``, filled from the request, and fails for every key divisible by
-    ``fail_every`` so that the fallback is rehearsed too.
-    """
+def _may_pass(error: OSError) -> bool:
+    """Whether a failure may be over a moment later, as a refusal is not."""
+    return not isinstance(error, urllib.error.HTTPError) or error.code in _BUSY_STATUSES
 
-    template: str
-    fail_every: int = 7
 
-    def __call__(self) -> Generator:
-        def generate(request: TextRequest) -> str:
-            if request.key % self.fail_every == 0:
-                raise ConnectionError("rehearsed outage")
-            return self.template.format_map(request._asdict())
+def _reason(error: Exception) -> str:
+    """The kind of a failure. Its message is left out, as it might quote the prompt or the key."""
+    return f"HTTP {error.code}" if isinstance(error, urllib.error.HTTPError) else type(error).__name__
 
-        return generate
 
-
-def answer_prompts(
-    batches: Iterator[pa.RecordBatch], factory: GeneratorFactory, threads: int
-) -> Iterator[pa.RecordBatch]:
-    """Turn batches of key, fingerprint and prompt into key, fingerprint and reply.
-
-    Prompts that fail or get a blank answer give no row, and nor does any if the setup fails.
-    """
-    log = logging.getLogger(__name__)
+def _asker(factory: GeneratorFactory) -> Callable[[TextRequest], tuple[str | None, str | None]]:
+    """A function that never raises, but gives either a reply or the reason why there is none."""
     try:
         generate = factory()
     except Exception as error:
-        log.warning("the text generator could not be set up: %r", error)
-        return
+        outcome = None, f"not set up: {_reason(error)}"
+        return lambda request: outcome
 
-    failure_kinds = set()
-
-    def ask(request: TextRequest) -> str | None:
+    def ask(request: TextRequest) -> tuple[str | None, str | None]:
         try:
-            reply = generate(request)
-            return reply.encode().decode() if reply.strip() else None
+            reply = generate(request) or ""
+            return (reply.encode().decode(), None) if reply.strip() else (None, "blank reply")
         except Exception as error:
-            failure_kinds.add(type(error).__name__)
-            return None
+            return None, _reason(error)
+
+    return ask
+
 
+def answer_prompts(
+    batches: Iterator[pa.RecordBatch], factory: GeneratorFactory, threads: int
+) -> Iterator[pa.RecordBatch]:
+    """In batches that begin with a key, replace each ``prompt`` by a ``reply`` or a ``failure_reason``."""
+    ask = _asker(factory)
     with ThreadPoolExecutor(threads) as pool:
         apply = pool.map if threads > 1 else map
-        for batch in batches:
+        for batch in filter(len, batches):
             requests = map(TextRequest, batch.column(0).to_pylist(), batch["prompt"].to_pylist())
-            replies = pa.array(list(apply(ask, requests)), pa.string())
-            yield batch.drop_columns("prompt").append_column("reply", replies).drop_null()
-    if failure_kinds:
-        log.warning("some prompts got no reply: %s", ", ".join(sorted(failure_kinds)))
+            replies, reasons = (pa.array(column, pa.string()) for column in zip(*apply(ask, requests)))
+            yield batch.drop_columns("prompt").append_column("reply", replies).append_column("failure_reason", reasons)

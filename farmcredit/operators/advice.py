@@ -1,18 +1,16 @@
 """Asking a text generator for advice, with rule-based text wherever it gives none."""
 
+import logging
 import uuid
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farmcredit.models import generators
 from farmcredit.sources.tables import Table
-
-# Generators travel to the executors with their code, so they need not have this package installed.
-cloudpickle.register_pickle_by_value(generators)
+from farmcredit.sources.workspace import ship_library
 
 
 @dataclass(frozen=True)
@@ -30,27 +28,39 @@ class Advisor:
     instalments: int = 1
 
 
-def _gather_replies(requests: DataFrame, key: str, advisor: Advisor, replies: Table) -> None:
+def _stored_replies(replies: Table) -> DataFrame:
+    return replies.read().where("reply IS NOT NULL")
+
+
+def _gather_replies(requests: DataFrame, key: str, advisor: Advisor, replies: Table) -> DataFrame:
+    """Ask for the replies that aren't stored yet, store the outcomes, and return those that were failures."""
+    ship_library(requests.sparkSession)
     pending = requests.select(key, "fingerprint", "prompt")
     if replies.exists():
-        pending = pending.join(replies.read(), [key, "fingerprint"], "left_anti")
+        pending = pending.join(_stored_replies(replies), [key, "fingerprint"], "left_anti")
     ask = partial(generators.answer_prompts, factory=advisor.factory, threads=advisor.threads)
+    schema, outcomes = f"{key} bigint, fingerprint bigint, reply string, failure_reason string", []
     for instalment in range(advisor.instalments):
         share = pending.where(f"pmod(xxhash64({key}), {advisor.instalments}) = {instalment}")
-        replies.append(share.mapInArrow(ask, f"{key} bigint, fingerprint bigint, reply string"), uuid.uuid4().hex)
+        outcomes.append(replies.append(share.mapInArrow(ask, schema), uuid.uuid4().hex))
+    return reduce(DataFrame.union, outcomes).where("reply IS NULL")
 
 
 def advise(requests: DataFrame, key: str, advisor: Advisor | None, replies: Table) -> DataFrame:
-    """Add ``reply``, ``advice_source`` and ``advice`` to rows with a unique key, ``prompt`` and ``fallback``.
+    """Add ``reply``, ``failure_reason``, ``advice_source`` and ``advice`` to rows with a key, ``prompt`` and ``fallback``.
 
     Replies cost money and differ from call to call, so they are stored in ``replies`` before
-    use. A later run asks only where there was a failure or the prompt has changed.
+    use. A later run asks only where there was a failure or the prompt has changed. Failures are
+    also counted by reason in a warning.
     """
     if advisor:
         requests = requests.withColumn("fingerprint", F.xxhash64(F.lit(advisor.name), "prompt"))
-        _gather_replies(requests, key, advisor, replies)
-        answered = requests.join(replies.read(), [key, "fingerprint"], "left").drop("fingerprint")
+        failures = _gather_replies(requests, key, advisor, replies)
+        if counts := dict(failures.groupBy("failure_reason").count().collect()):
+            logging.getLogger(__name__).warning("prompts that %s left unanswered: %s", advisor.name, counts)
+        outcomes = _stored_replies(replies).union(failures)
+        answered = requests.join(outcomes, [key, "fingerprint"], "left").drop("fingerprint")
     else:
-        answered = requests.withColumn("reply", F.lit(None).cast("string"))
+        answered = requests.withColumns(dict.fromkeys(["reply", "failure_reason"], F.lit(None).cast("string")))
     source = F.expr("if(reply IS NULL, 'rules', 'generator')")
     return answered.withColumns({"advice_source": source, "advice": F.coalesce("reply", "fallback")}).drop("fallback")

@@ -7,21 +7,21 @@ from farmcredit.catalog import job
 from farmcredit.domain import APPROVAL_MODEL, FARM_SCORE, RISK_MODEL
 from farmcredit.functions import wording
 from farmcredit.models.forest import StoredForest
-from farmcredit.models.generators import ChatEndpoint, DryRun
+from farmcredit.models.generators import ChatEndpoint
 from farmcredit.operators.actions import with_advice
 from farmcredit.operators.advice import Advisor, advise
 from farmcredit.operators.assessment import explain
-from farmcredit.operators.importances import feature_text
 from farmcredit.plans import inputs
+from farmcredit.sources.files import Folder
+from farmcredit.sources.raw import raw_path
 from farmcredit.sources.tables import Table
 from farmcredit.sources.workspace import materialize, output_folder
 
 GENERATOR_SETTINGS = "spark.farmcredit.generator"
-APPLICANT_DRY_RUN = Advisor("dry run", DryRun("{key}|{temperature}|{max_tokens}"))
-FARMER_DRY_RUN = Advisor("dry run", DryRun("plan {key}"))
+FARMER_ADVICE_TABLE = "farmer_advice"
 
 
-def hosted_advisor(spark: SparkSession, word_limit: int | None = None) -> Advisor | None:
+def hosted_advisor(spark: SparkSession) -> Advisor | None:
     """The language model that the session's settings name, or None if they name none.
 
     Prompts hold personal finances, so nothing leaves the cluster unless ``url`` is set.
@@ -32,7 +32,7 @@ def hosted_advisor(spark: SparkSession, word_limit: int | None = None) -> Adviso
     model = spark.conf.get(f"{GENERATOR_SETTINGS}.model")
     return Advisor(
         model,
-        ChatEndpoint(url, model, word_limit),
+        ChatEndpoint(url, model),
         threads=int(spark.conf.get(f"{GENERATOR_SETTINGS}.threads", "4")),
         instalments=int(spark.conf.get(f"{GENERATOR_SETTINGS}.instalments", "8")),
     )
@@ -54,7 +54,7 @@ def build_applicant_prompts(spark: SparkSession, data_dir: str, model_path: str
         "application_id",
         "loan_status",
         F.concat_ws("|", *wording.application_details().values()).alias("details"),
-        wording.applicant_prompt(feature_text(forest.nodes)).alias("prompt"),
+        wording.applicant_prompt(forest.feature_text()).alias("prompt"),
     )
 
 
@@ -65,13 +65,14 @@ def _applicant_advice(
     requests = explain(materialize(_decided(spark, data_dir, forest))).select(
         "application_id",
         "loan_status",
-        wording.applicant_prompt(feature_text(forest.nodes)).alias("prompt"),
+        wording.applicant_prompt(forest.feature_text()).alias("prompt"),
         F.col("explanation").alias("fallback"),
     )
-    return advise(requests, "application_id", advisor, Table(spark, f"{output_dir}/applicant_replies")).drop("prompt")
+    replies = Table(spark, f"{output_dir}/applicant_replies")
+    return advise(requests, "application_id", advisor or hosted_advisor(spark), replies).drop("prompt")
 
 
-def _farmer_advice(
+def farmer_advice(
     spark: SparkSession,
     data_dir: str,
     output_dir: str,
@@ -79,16 +80,21 @@ def _farmer_advice(
     model_path: str | None,
     advisor: Advisor | None,
 ) -> DataFrame:
+    """Each farmer's prompt, the figures from the model that went into it, and the advice that came of it."""
     forest = inputs.stored_forest(spark, data_dir, RISK_MODEL, model_path)
-    gold = inputs.scored_farms(spark, data_dir, gold_dir)
+    gold, feature_text = inputs.scored_farms(spark, data_dir, gold_dir), forest.feature_text()
+    actions = inputs.farm_actions(spark, data_dir) if Folder(spark, raw_path(data_dir, "farm_actions")).exists() else []
     rated = gold.farms.withColumn("default_probability", forest.probability())
-    requests = materialize(with_advice(rated, gold.population, inputs.farm_actions(spark, data_dir))).select(
+    requests = materialize(with_advice(rated, gold.population, actions)).select(
         "farmer_id",
         FARM_SCORE,
-        wording.farmer_prompt(feature_text(forest.nodes)).alias("prompt"),
+        forest.headline()[0],
+        "default_probability",
+        F.lit(feature_text).alias("feature_text"),
+        wording.farmer_prompt(feature_text).alias("prompt"),
         F.col("advice").alias("fallback"),
     )
-    return advise(requests, "farmer_id", advisor, Table(spark, f"{output_dir}/farmer_replies"))
+    return advise(requests, "farmer_id", advisor or hosted_advisor(spark), Table(spark, f"{output_dir}/farmer_replies"))
 
 
 @job
@@ -97,16 +103,17 @@ def advise_applicants_with_fallback(
     data_dir: str,
     output_dir: str | None = None,
     model_path: str | None = None,
-    advisor: Advisor | None = APPLICANT_DRY_RUN,
+    advisor: Advisor | None = None,
 ) -> DataFrame:
     """Have a text generator explain each decision, with the rule-based explanation wherever it fails.
 
-    The default ``advisor`` is a dry run, and None uses the rules throughout. Replaces the table
-    ``applicant_advice``; replies are kept in ``applicant_replies`` and never asked for twice.
+    The generator is ``advisor``, or else the session's hosted model; without either, the rules speak throughout.
+    Replaces the table ``applicant_advice``, which also has each ``failure_reason``. Replies are kept in
+    ``applicant_replies`` and never asked for twice.
     """
     output_dir = output_folder(spark, output_dir)
     advice = _applicant_advice(spark, data_dir, output_dir, model_path, advisor)
-    return Table(spark, f"{output_dir}/applicant_advice").replace(advice)
+    return Table(spark, f"{output_dir}/applicant_advice").replace(advice).drop("failure_reason")
 
 
 @job
@@ -116,30 +123,37 @@ def advise_farmers_with_fallback(
     output_dir: str | None = None,
     gold_dir: str | None = None,
     model_path: str | None = None,
-    advisor: Advisor | None = FARMER_DRY_RUN,
+    advisor: Advisor | None = None,
 ) -> DataFrame:
     """Have a text generator write each farmer an action plan, with their ranked actions wherever it fails.
 
-    The default ``advisor`` is a dry run, and None uses the rules throughout. Replaces the table
-    ``farmer_advice``; replies are kept in ``farmer_replies`` and never asked for twice.
+    The generator is ``advisor``, or else the session's hosted model; without either, the rules speak throughout.
+    Replaces the table ``farmer_advice``, which also has each ``failure_reason``. Replies are kept in
+    ``farmer_replies`` and never asked for twice.
     """
     output_dir = output_folder(spark, output_dir)
-    advice = _farmer_advice(spark, data_dir, output_dir, gold_dir, model_path, advisor)
-    return Table(spark, f"{output_dir}/farmer_advice").replace(advice)
+    advice = farmer_advice(spark, data_dir, output_dir, gold_dir, model_path, advisor)
+    stored = Table(spark, f"{output_dir}/{FARMER_ADVICE_TABLE}").replace(advice)
+    return stored.select("farmer_id", FARM_SCORE, "prompt", "reply", "advice_source", "advice")
 
 
 @job
 def write_applicant_advice(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+    advisor: Advisor | None = None,
 ) -> DataFrame:
     """Have the hosted language model explain each decision in under 200 words.
 
-    Longer replies count as failures. Where no model is configured, all advice comes from the
-    rules, as ``advice_source`` shows. Replaces the table ``applicant_letters``.
+    A longer reply is kept as it is and flagged in ``is_too_long``. Where no model is configured or it fails,
+    advice comes from the rules, as ``advice_source`` and ``failure_reason`` show. Replaces ``applicant_letters``.
     """
-    output_dir, advisor = output_folder(spark, output_dir), hosted_advisor(spark, wording.ADVICE_WORD_LIMIT)
-    advice = _applicant_advice(spark, data_dir, output_dir, model_path, advisor)
-    return Table(spark, f"{output_dir}/applicant_letters").replace(advice.drop("reply"))
+    output_dir = output_folder(spark, output_dir)
+    advice = _applicant_advice(spark, data_dir, output_dir, model_path, advisor).drop("reply")
+    is_too_long = F.regexp_count("advice", F.lit(r"\S+")) >= wording.ADVICE_WORD_LIMIT
+    return Table(spark, f"{output_dir}/applicant_letters").replace(advice.withColumn("is_too_long", is_too_long))
 
 
 @job
@@ -149,12 +163,14 @@ def write_farmer_action_plans(
     output_dir: str | None = None,
     gold_dir: str | None = None,
     model_path: str | None = None,
+    advisor: Advisor | None = None,
 ) -> DataFrame:
     """Have the hosted language model write each farmer a step-by-step plan for raising their score.
 
-    Where no model is configured, all advice comes from the rules, as ``advice_source`` shows.
-    Replaces the table ``farmer_action_plans``.
+    Prompts quote the best ``farm_actions`` if there is such a table. Where no model is configured or it fails,
+    advice comes from the rules, as ``advice_source`` and ``failure_reason`` show. Replaces ``farmer_action_plans``.
     """
     output_dir = output_folder(spark, output_dir)
-    advice = _farmer_advice(spark, data_dir, output_dir, gold_dir, model_path, hosted_advisor(spark))
-    return Table(spark, f"{output_dir}/farmer_action_plans").replace(advice.drop("prompt", "reply"))
+    advice = farmer_advice(spark, data_dir, output_dir, gold_dir, model_path, advisor)
+    plans = advice.select("farmer_id", FARM_SCORE, "advice_source", "advice", "failure_reason")
+    return Table(spark, f"{output_dir}/farmer_action_plans").replace(plans)

@@ -2,14 +2,15 @@
 
 import io
 import json
+import os
 import urllib.error
+from unittest import mock
 
 import pytest
 
-from farmcredit.models.generators import KEY_VARIABLE, ChatEndpoint, TextRequest
+from farmcredit.models.generators import KEY_VARIABLE, ChatEndpoint, EndpointDownError, TextRequest
 from farmcredit.operators.advice import Advisor, advise
 from farmcredit.plans.advice import (
-    FARMER_DRY_RUN,
     advise_applicants_with_fallback,
     hosted_advisor,
     write_applicant_advice,
@@ -17,7 +18,9 @@ from farmcredit.plans.advice import (
 )
 from farmcredit.plans.assessments import explain_assessments
 from farmcredit.sources.local import small_table
+from farmcredit.sources.raw import raw_path
 from farmcredit.sources.tables import Table
+from tests.builders import application, deliver, report, stand_in, stump
 from tests.expected import defined_rows
 
 # The address and key are made up for the tests, which open no connection.
@@ -47,8 +50,8 @@ def test_a_restart_asks_only_about_failures_and_changed_prompts(spark, tmp_path)
     assert advised(spark, tmp_path, second, changed) == ["second", "first", "second", "second"]
 
 
-def test_replies_of_a_dry_run_never_pass_for_real_advice(spark, tmp_path):
-    assert advised(spark, tmp_path, FARMER_DRY_RUN, {1: "a", 7: "b"}) == ["plan 1", "by rule"]
+def test_replies_of_one_generator_never_pass_for_those_of_another(spark, tmp_path):
+    assert advised(spark, tmp_path, stand_in("plan {key}"), {1: "a", 7: "b"}) == ["plan 1", "by rule"]
     assert advised(spark, tmp_path, Advisor("small", replying("real")), {1: "a", 7: "b"}) == ["real"] * 2
     assert advised(spark, tmp_path, None, {1: "a", 7: "b"}) == ["by rule"] * 2
 
@@ -68,25 +71,60 @@ def test_applicants_fall_back_to_their_explanation(spark, awkward_dir):
         for row in explain_assessments(spark, awkward_dir).collect()
         if row.tier != "error"
     }
-    for row in advise_applicants_with_fallback(spark, awkward_dir).collect():
+    for row in advise_applicants_with_fallback(spark, awkward_dir, advisor=stand_in("{key}")).collect():
         assert row.advice == (row.reply or explanations[row.application_id])
+    assert advise_applicants_with_fallback(spark, awkward_dir).where("advice_source != 'rules'").isEmpty()
     unconfigured = write_applicant_advice(spark, awkward_dir).collect()
     assert {row.application_id: row.advice for row in unconfigured} == explanations
     assert all(row.advice_source == "rules" and len(row.advice.split()) < 200 for row in unconfigured)
 
 
-def test_a_hosted_model_without_its_key_counts_as_absent(spark, awkward_dir, settings):
+def test_a_hosted_model_without_its_key_counts_as_absent(spark, awkward_dir, settings, caplog):
     assert hosted_advisor(spark) is None
     settings({"spark.farmcredit.generator.url": URL, "spark.farmcredit.generator.model": "small"})
-    assert hosted_advisor(spark, 200).factory == ChatEndpoint(URL, "small", 200)
+    assert hosted_advisor(spark).factory == ChatEndpoint(URL, "small")
     plans = write_farmer_action_plans(spark, awkward_dir).collect()
     assert len(plans) == len(defined_rows("build_farm_gold", awkward_dir))
     assert all(row.advice_source == "rules" and row.advice for row in plans)
+    assert {row.failure_reason for row in plans} == {"not set up: MissingAccessKeyError"}
+    assert f"MissingAccessKeyError': {len(plans)}" in caplog.text
+
+
+def hosted(answer):
+    """The hosted model's client with the network replaced: it gets a text, or else fails with an HTTP status."""
+
+    def transport(call, timeout):
+        if isinstance(answer, int):
+            raise urllib.error.HTTPError(call.full_url, answer, "refused", {}, None)
+        return {"choices": [{"message": {"content": answer}}]}
+
+    def set_up():
+        with mock.patch.dict(os.environ, {KEY_VARIABLE: ACCESS_KEY}):
+            return ChatEndpoint(URL, "small", transport)()
+
+    return Advisor("small", set_up)
+
+
+@pytest.mark.parametrize("writing_job", [write_applicant_advice, write_farmer_action_plans])
+def test_hosted_replies_of_any_length_are_stored_and_never_asked_for_again(spark, tmp_path, writing_job):
+    tables = {
+        "loan_applications": [application(1)],
+        "farm_reports": [report(1, 1)],
+        "district_conditions": [],
+        "forest_nodes": [*stump("approval", "cibil_score", 600), *stump("default_risk", "soil_quality", 5)],
+    }
+    for name, rows in tables.items():
+        deliver(raw_path(tmp_path, name), name, rows)
+    long_reply = "word " * 250
+    for answer, source, reason in ((401, "rules", "HTTP 401"), (long_reply, "generator", None), (401, "generator", None)):
+        (row,) = writing_job(spark, str(tmp_path), str(tmp_path), advisor=hosted(answer)).collect()
+        assert (row.advice_source, row.failure_reason, row.advice == long_reply) == (source, reason, reason is None)
+    assert row.asDict().get("is_too_long", True)
 
 
 @pytest.fixture
 def endpoint(monkeypatch):
-    """Replace the network by a script of answers, each a text or an HTTP status, and record the calls."""
+    """Replace the network by a script of answers, each a text, an HTTP status or an error, and record the calls."""
     script, calls = [], []
 
     def respond(call, timeout):
@@ -94,16 +132,18 @@ def endpoint(monkeypatch):
         answer = script.pop(0)
         if isinstance(answer, int):
             raise urllib.error.HTTPError(URL, answer, "refused", {}, None)
+        if isinstance(answer, OSError):
+            raise answer
         return io.StringIO(json.dumps({"choices": [{"message": {"content": answer}}]}))
 
     monkeypatch.setenv(KEY_VARIABLE, ACCESS_KEY)
     monkeypatch.setattr("urllib.request.urlopen", respond)
-    return ChatEndpoint(URL, "small", word_limit=4, backoff_seconds=0)(), script, calls
+    return ChatEndpoint(URL, "small", backoff_seconds=0, patience=2)(), script, calls
 
 
 def test_endpoint_sends_the_prompt_with_its_settings_and_retries_when_busy(endpoint):
     generate, script, calls = endpoint
-    script += [429, 503, "Borrow a little"]
+    script += [429, TimeoutError(), "Borrow a little"]
     assert generate(TextRequest(15, "Why?")) == "Borrow a little"
     message = {"role": "user", "content": "Why?"}
     assert json.loads(calls[-1].data) == {
@@ -115,10 +155,19 @@ def test_endpoint_sends_the_prompt_with_its_settings_and_retries_when_busy(endpo
     assert calls[-1].get_header("Authorization") == f"Bearer {ACCESS_KEY}"
 
 
-@pytest.mark.parametrize("answers", [[401], [500, 500, 500], ["one word too many"]])
-def test_endpoint_gives_up_on_refusals_outages_and_long_replies(endpoint, answers):
+@pytest.mark.parametrize("answers", [[401], [500, 500, 500]])
+def test_endpoint_gives_up_on_refusals_and_outages(endpoint, answers):
     generate, script, calls = endpoint
     script += answers
-    with pytest.raises((urllib.error.HTTPError, ValueError)):
+    with pytest.raises(urllib.error.HTTPError):
         generate(TextRequest(15, "Why?"))
     assert len(calls) == len(answers)
+
+
+def test_a_hanging_endpoint_is_left_alone_for_a_while(endpoint):
+    generate, script, calls = endpoint
+    script += [TimeoutError()] * 6
+    for failure in (TimeoutError, TimeoutError, EndpointDownError):
+        with pytest.raises(failure):
+            generate(TextRequest(15, "Why?"))
+    assert len(calls) == 6

@@ -6,6 +6,7 @@ import pytest
 
 from farmcredit import definitions
 from farmcredit.catalog import jobs
+from tests.builders import stand_in
 from tests.expected import assert_same_rows, defined_table
 
 WHOLLY_DEFINED = sorted(jobs().keys() & definitions.names())
@@ -18,6 +19,10 @@ DEFINED_BUT_FOR_WORDING = {
     "publish_farmer_report": "farmer_report_figures",
     "serve_application_stream": "request_decisions",
 }
+OPTIONS = {
+    "advise_applicants_with_fallback": {"advisor": stand_in("{key}|{temperature}|{max_tokens}")},
+    "advise_farmers_with_fallback": {"advisor": stand_in("plan {key}")},
+}
 
 
 @pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
@@ -35,7 +40,7 @@ def results(request, spark, data_dir):
 
 
 def run(function, spark, data_dir):
-    return function(spark, data_dir).toArrow()
+    return function(spark, data_dir, **OPTIONS.get(function.__name__, {})).toArrow()
 
 
 @pytest.mark.parametrize("name", WHOLLY_DEFINED)
