@@ -19,7 +19,7 @@ _OPTION_HELP = {
     "output_dir": "folder for the job's tables; if it may be left out, a new one under spark.checkpoint.dir is used",
     "gold_dir": "folder in which gold was published; without it, scores are worked out from the raw reports",
     "landing_dir": "folder in which files arrive",
-    "model_path": "location of the stored model",
+    "model_path": "a node table, a saved model, or a mark such as best_default_model",
     "nodes_path": "where to publish the node table",
     "model_name": "name under which scoring jobs will look for the model",
 }
@@ -58,21 +58,21 @@ def _add_options(command: argparse.ArgumentParser, signature: inspect.Signature)
         command.add_argument("--save-as", help="publish the result as a table at this path instead of showing it")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, by default for those of the catalog."""
     parser = argparse.ArgumentParser(prog="farmcredit", description="Farm credit scoring and loan assessment.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, function in jobs().items():
+    for name, function in (offered or jobs()).items():
         about = inspect.getdoc(function).replace("``", "")
         summary = about.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=about), inspect.signature(function))
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
     """Run one job: wait for a stream, or show or store a table."""
-    options = vars(build_parser().parse_args(arguments))
-    function, table_path = jobs()[options.pop("job")], options.pop("save_as", None)
+    options = vars(build_parser(offered).parse_args(arguments))
+    function, table_path = (offered or jobs())[options.pop("job")], options.pop("save_as", None)
     spark = build_session()
     result = function(spark, **options)
     if isinstance(result, StreamingQuery):

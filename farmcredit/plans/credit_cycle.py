@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farmcredit.catalog import job
-from farmcredit.domain import FARM_SCORE
-from farmcredit.models.selection import BEST_MODEL_MARK, load_best_model
+from farmcredit.domain import FARM_SCORE, RISK_MODEL
+from farmcredit.models.forest import StoredForest
+from farmcredit.models.selection import BEST_MODEL_MARK
 from farmcredit.operators.actions import with_advice
+from farmcredit.operators.advice import Advisor
 from farmcredit.operators.outcomes import attach_outcomes, is_held_out
 from farmcredit.operators.scoring import STANDARD_DESIGN
 from farmcredit.plans import inputs
+from farmcredit.plans.advice import FARMER_ADVICE_TABLE, farmer_advice
 from farmcredit.plans.default_training import select_default_model
 from farmcredit.plans.farm_silver import build_farm_silver
 from farmcredit.plans.farmer_report import REPORT_TABLE
@@ -27,16 +30,15 @@ def _choose_model(spark: SparkSession, data_dir: str, output_dir: str) -> None:
 
 
 def _publish_report(spark: SparkSession, data_dir: str, output_dir: str) -> None:
-    gold, model = read_gold(spark, output_dir), load_best_model(spark, output_dir)
-    importances = model.importances()
+    gold, model = read_gold(spark, output_dir), StoredForest.load(spark, f"{output_dir}/{BEST_MODEL_MARK}", RISK_MODEL)
     fitted_loans = inputs.finished_loans(spark, data_dir).where(~is_held_out("farmer_id"))
-    rated = model.score(attach_outcomes(gold.farms, fitted_loans, how="left"), "default_probability")
+    rated = attach_outcomes(gold.farms, fitted_loans, how="left").withColumn("default_probability", model.probability())
     report = with_advice(rated, gold.population, inputs.farm_actions(spark, data_dir)).select(
         "farmer_id",
         FARM_SCORE,
         F.isnotnull("loans").alias("trained_on"),
         "default_probability",
-        F.lit(max(importances, key=importances.get)).alias("top_feature"),
+        F.lit(max(model.importances, key=model.importances.get)).alias("top_feature"),
         "best_action_id",
         "score_gain",
         "advice",
@@ -80,3 +82,18 @@ def run_farm_credit_cycle(spark: SparkSession, data_dir: str, output_dir: str |
     advance_cycle(spark, data_dir, output_dir, until=GOLD_TABLE)
     advance_cycle(spark, data_dir, output_dir)
     return Table(spark, f"{output_dir}/{REPORT_TABLE}").read().drop("advice")
+
+
+@job
+def advise_farmers_from_selected_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, advisor: Advisor | None = None
+) -> DataFrame:
+    """Finish the credit cycle in ``output_dir``, and turn the chosen model's findings into a plan for every farmer.
+
+    Each prompt quotes that model's probability and the importances saved beside it, whichever its family.
+    The generator, the fallback and the tables are those of ``advise_farmers_with_fallback``.
+    """
+    output_dir = output_folder(spark, output_dir)
+    advance_cycle(spark, data_dir, output_dir)
+    advice = farmer_advice(spark, data_dir, output_dir, output_dir, f"{output_dir}/{BEST_MODEL_MARK}", advisor)
+    return Table(spark, f"{output_dir}/{FARMER_ADVICE_TABLE}").replace(advice).drop("failure_reason")

@@ -1,23 +1,31 @@
 """Streams over farm reports."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farmcredit.catalog import job
 from farmcredit.domain import FARM_SCORE, RISK_MODEL
+from farmcredit.models.selection import BEST_MODEL_MARK, IN_SERVICE_MARK, put_into_service
+from farmcredit.models.trees import NoTrainingCasesError
 from farmcredit.operators.farms import attach_conditions, current_reports, parse_reports
 from farmcredit.operators.keyed import first_arrivals
 from farmcredit.operators.scoring import STANDARD_DESIGN, MeasuredFarms, ScoreDesign
 from farmcredit.plans import inputs
+from farmcredit.plans.default_training import select_default_model
 from farmcredit.plans.farm_gold import build_farm_gold
 from farmcredit.plans.layers import GOLD_TABLE, PublishedGold, publish_gold, read_gold
+from farmcredit.sources.deliveries import split_at
 from farmcredit.sources.raw import read_raw
-from farmcredit.sources.tables import KeyedTable, Table
+from farmcredit.sources.tables import KeyedTable, Table, VersionedFolder
 from farmcredit.sources.workspace import output_folder
-from farmcredit.streaming.runner import CATCH_UP, Pace, read_landing, replay, start
+from farmcredit.streaming.runner import CATCH_UP, Pace, land_rows, read_landing, replay, start
 
 SCORES_TABLE = "report_scores"
-SCORES_SCHEMA = f"report_id bigint, farmer_id bigint, percentile double, {FARM_SCORE} int, default_probability double"
+SCORES_SCHEMA = f"""report_id bigint, farmer_id bigint, percentile double, {FARM_SCORE} int, served_by string,
+                    model_family string, max_depth int, default_probability double"""
 LIVE_FARMS_TABLE = "live_farms"
 
 
@@ -45,7 +53,8 @@ def start_farm_service(
     """Clean, score and rate each arriving report once, appending to the Parquet folder ``report_scores``.
 
     Reports are scored against the population that is published in ``gold_dir`` when the stream
-    starts. District conditions come from ``data_dir``.
+    starts. District conditions come from ``data_dir``. Each answer records whether a ``stored`` model from
+    elsewhere gave it or a ``selected`` one that was trained here, and which.
     """
     forest = inputs.stored_forest(spark, data_dir, RISK_MODEL, model_path)
     gold = read_gold(spark, gold_dir)
@@ -54,9 +63,21 @@ def start_farm_service(
     reports = first_arrivals(_arriving_reports(spark, landing_dir, pace), "report_id")
     farms = attach_conditions(reports, inputs.district_conditions(spark, data_dir), "report_id")
     placed = population.look_up_percentile(population.score(population.fill(farms)), index, "report_id")
-    risk = forest.probability().alias("default_probability")
-    writer = placed.select("report_id", "farmer_id", "percentile", FARM_SCORE, risk).writeStream.format("parquet")
-    return start(spark, writer.option("path", f"{output_dir}/{SCORES_TABLE}"), output_dir, SCORES_TABLE, pace)
+    answers = placed.select(
+        "report_id",
+        "farmer_id",
+        "percentile",
+        FARM_SCORE,
+        F.lit("selected" if forest.settings else "stored").alias("served_by"),
+        *forest.headline(),
+        forest.probability().alias("default_probability"),
+    )
+    writer = answers.writeStream.format("parquet").option("path", f"{output_dir}/{SCORES_TABLE}")
+    return start(spark, writer, output_dir, SCORES_TABLE, pace)
+
+
+def _report_scores(spark: SparkSession, output_dir: str) -> DataFrame:
+    return spark.read.schema(SCORES_SCHEMA).parquet(f"{output_dir}/{SCORES_TABLE}")
 
 
 @job
@@ -80,7 +101,37 @@ def serve_farm_stream(
         f"{output_dir}/landing/{SCORES_TABLE}",
         lambda landing_dir: start_farm_service(spark, landing_dir, data_dir, gold_dir, output_dir, model_path),
     )
-    return spark.read.schema(SCORES_SCHEMA).parquet(f"{output_dir}/{SCORES_TABLE}")
+    return _report_scores(spark, output_dir).drop("served_by", "model_family", "max_depth")
+
+
+@job
+def roll_out_selected_default_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, switch_at: str = "2025-01-01"
+) -> DataFrame:
+    """Serve the farm reports before ``switch_at`` by the stored default model, and the rest by a newly selected one.
+
+    One row per report, naming the model that answered it. Earlier answers are never rewritten, and without
+    loans to train on the stored model stays. ``<output_dir>/default_model_in_service`` records the model in
+    service; any job takes it as its ``model_path``.
+    """
+    output_dir = output_folder(spark, output_dir)
+    landing_dir = f"{output_dir}/landing/{SCORES_TABLE}"
+
+    def serve(delivery: DataFrame) -> None:
+        land_rows(delivery, landing_dir)
+        start_farm_service(spark, landing_dir, data_dir, output_dir, output_dir, in_service).awaitTermination()
+
+    build_farm_gold(spark, data_dir, output_dir)
+    earlier, later = split_at(read_raw(spark, data_dir, "farm_reports"), "received_at", [switch_at])
+    in_service = f"{output_dir}/{IN_SERVICE_MARK}"
+    if not VersionedFolder(spark, in_service).exists():
+        put_into_service(spark, output_dir, inputs.model_location(data_dir, None))
+    serve(earlier)
+    with suppress(NoTrainingCasesError):
+        select_default_model(spark, data_dir, output_dir, gold_dir=output_dir)
+        put_into_service(spark, output_dir, f"{output_dir}/{BEST_MODEL_MARK}")
+    serve(later)
+    return _report_scores(spark, output_dir).drop("percentile")
 
 
 @job
@@ -96,13 +147,15 @@ def start_gold_refresh(
 
     Scores are ranks, so one new report can move every farm. District conditions come from ``data_dir``.
     """
-    live_farms = KeyedTable(spark, f"{output_dir}/{LIVE_FARMS_TABLE}", current_reports)
+    live_farms = KeyedTable(spark, f"{output_dir}/{LIVE_FARMS_TABLE}", ["farmer_id"], current_reports)
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
         live_farms.upsert(batch)
         conditions = inputs.district_conditions(spark, data_dir)
         measured = MeasuredFarms.of(attach_conditions(live_farms.read().drop("reported_at"), conditions, "farmer_id"))
         publish_gold(measured.filled(), measured.scales, output_dir, design)
+        for table in (live_farms, Table(spark, f"{output_dir}/{GOLD_TABLE}")):
+            table.expire(pace.keep_versions)
 
     writer = _arriving_reports(spark, landing_dir, pace).writeStream.foreachBatch(refresh)
     return start(spark, writer, output_dir, GOLD_TABLE, pace)
