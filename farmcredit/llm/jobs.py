@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farmcredit.llm.arrays.minhash import Similarity
-from farmcredit.llm.corpus import whole_text
+from farmcredit.llm.corpus import attach_findings, whole_text
 from farmcredit.llm.encoding import decode_tokens, encode_texts
 from farmcredit.llm.licenses import find_licenses, strictest_category
 from farmcredit.llm.lines import drop_shared_lines
@@ -92,11 +92,15 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licenses in every document, where they stand, and the category that allows the least."""
     differences = F.flatten(F.concat("notices.missing_words", "notices.added_words"))
-    return find_licenses(_texts(spark, data_dir)).select(
+    docs = _texts(spark, data_dir)
+    notice = F.struct("start", "end", "license", "category", "missing_words", "added_words")
+    found = find_licenses(docs).groupBy("doc_id", "text_hash").agg(F.collect_list(notice).alias("notices"))
+    listed = attach_findings(docs, found, "notices")
+    return listed.withColumn("notices", F.sort_array(F.coalesce("notices", F.array()))).select(
         "doc_id",
         F.size("notices").cast("long").alias("n_notices"),
         F.array_join(F.sort_array(F.array_distinct("notices.license")), ",").alias("licenses"),
-        strictest_category(F.col("notices")).alias("category"),
+        strictest_category(F.col("notices.category")).alias("category"),
         _listed("notices", "license").alias("spans"),
         F.size(differences).cast("long").alias("n_differing_words"),
     )

@@ -2,199 +2,128 @@
 
 A block of text that holds a license shrinks when that license's wording is the compressor's
 dictionary. The templates that save the most are then compared with the block word by word, because
-compression can't tell a license from one that differs from it in a version or a "not".
+compression can't tell a license from one that differs from it in a version or a "not". Only the
+blocks leave the scan, so a text with very many of them is spread over the tasks.
 """
 
 import re
 from collections.abc import Iterator, Sequence
-from difflib import Match, SequenceMatcher
-from functools import lru_cache
-from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from farmcredit.llm.corpus import on_all_cores, prepare_workers, whole_text
-from farmcredit.llm.license_templates import CATEGORIES, CUES, DECISIVE_WORDS, TEMPLATES, Template
+from farmcredit.llm.license_templates import CATEGORIES, CUES, TEMPLATES, Template
+from farmcredit.llm.wordings import compressible, compressor, occurrences
 
-_WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
-_SPELLINGS = {"licence": "license", "licenced": "licensed", "version": "", "v": ""}
+_ROW_KEY = ("doc_id", "text_hash")
 _CUE_REACH = 160
 _MIN_SAVED_SHARE = 0.25
+_BLOCKS = pa.list_(pa.struct({"block_start": pa.int64(), "block": pa.string()}))
+_WORDS = pa.list_(pa.string())
+_OCCURRENCES = pa.list_(
+    pa.struct({"start": "int64", "end": "int64", "similarity": "double", "missing_words": _WORDS, "added_words": _WORDS})
+)
 
 
-class Notice(NamedTuple):
-    """A license found from ``start`` to ``end``, and how its wording differs from the template."""
+def _around_cues(text: str, cues: str, overlap: int) -> Iterator[tuple[int, str]]:
+    stretches = []
+    for cue in re.finditer(cues, text, re.IGNORECASE):
+        if not stretches or cue.start() - _CUE_REACH > stretches[-1][1]:
+            stretches.append([max(cue.start() - _CUE_REACH, 0), 0])
+        stretches[-1][1] = cue.end() + _CUE_REACH
+    for first, last in stretches:
+        for start in range(first, max(last - overlap, first + 1), overlap):
+            yield start, text[start : min(start + 2 * overlap, last)]
 
-    license: str
-    category: str
-    start: int
-    end: int
-    saved_bytes: int
-    similarity: float
-    missing_words: list[str]
-    added_words: list[str]
 
+def candidate_blocks(docs: DataFrame, cues: str, overlap: int) -> DataFrame:
+    """Each ``block`` of text around cues, once per id and text. A long one is cut into blocks that ``overlap``."""
 
-_WORDS = pa.list_(pa.string())
-_NOTICE_TYPES = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), _WORDS, _WORDS)
-_NOTICES = pa.list_(pa.struct(zip(Notice._fields, _NOTICE_TYPES)))
-
-
-def _words(text: str, start: int, end: int) -> list[tuple[str, int, int]]:
-    """Words with their places, without regard to case, punctuation, layout and the way a version is written."""
-    matches = ((match[0].lower().removesuffix(".0"), *match.span()) for match in _WORD.finditer(text, start, end))
-    return [(word, *span) for spelled, *span in matches if (word := _SPELLINGS.get(spelled, spelled))]
-
-
-def _densest(matches: Sequence[Match]) -> Sequence[Match]:
-    """The run of matches that has the most matching words, less half the other words between them."""
-    best, best_score, first, score = matches[:0], 0, 0, 0
-    for place, match in enumerate(matches):
-        gap = (match.a - matches[place - 1].a - matches[place - 1].size) / 2 if place else 0
-        first, score = (first, score - gap + match.size) if score >= gap else (place, match.size)
-        if score >= best_score:
-            best, best_score = matches[first : place + 1], score
-    return best
-
-
-class _Wording:
-    """A template, ready to serve as a raw dictionary and to be compared with."""
-
-    def __init__(self, template: Template):
-        self.template = template
-        self.words = [word for word, _, _ in _words(template.text, 0, len(template.text))]
-        self.content = f" {' '.join(self.words)} ".encode()
-        self.compressor = _compressor(self.content)
-        self._matcher = SequenceMatcher(b=self.words, autojunk=False)
-
-    def confirm(self, block: Sequence[str], saved_bytes: int, min_similarity: float) -> Notice | None:
-        """The notice, with places in words, if the block has this wording but for harmless differences."""
-        self._matcher.set_seq1(block)
-        matches = _densest(self._matcher.get_matching_blocks()[:-1])
-        if not matches:
-            return None
-        start, end = matches[0].a, matches[-1].a + matches[-1].size
-        found = {match.a + step: match.b + step for match in matches for step in range(match.size)}
-        missing = [self.words[place] for place in sorted(set(range(len(self.words))) - set(found.values()))]
-        added = [block[place] for place in range(start, end) if place not in found]
-        similarity = len(found) / (len(self.words) + len(added) / 3)
-        is_another = DECISIVE_WORDS.intersection(missing + added) or any(word[0].isdigit() for word in missing)
-        if similarity < min_similarity or is_another or self._is_denied(block[max(start - 3, 0) : start + 1]):
-            return None
-        return Notice(self.template.license, self.template.category, start, end, saved_bytes, similarity, missing, added)
-
-    @staticmethod
-    def _is_denied(lead: Sequence[str]) -> bool:
-        """Whether the words up to a notice's first read like "not released under"."""
-        return bool(re.search(r"\b(not|never|no longer) (\w+ )?(under|licensed)$", " ".join(lead)))
-
-
-def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    """A compressor that only replaces repeats. Entropy coding is off, as its noise would drown a short notice.
-
-    The dictionary is padded, because zstandard indexes nothing in its last eight bytes.
+    @F.arrow_udf(from_arrow_type(_BLOCKS))
+    def cut_blocks(texts: pa.Array) -> pa.Array:
+        cued = pc.if_else(pc.match_substring_regex(texts, cues, ignore_case=True), texts, "")
+        return pa.array([list(_around_cues(text, cues, overlap)) for text in cued.to_pylist()], _BLOCKS)
+
+    texts = on_all_cores(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"))
+    return texts.select(*_ROW_KEY, F.inline(cut_blocks(whole_text()))).distinct()
+
+
+def winning_templates(blocks: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """Each block with the number of every ``template`` that wins, its ``saved_bytes`` and its ``rank`` by those.
+
+    A template wins if it saves a fair share of what it saves on its own wording, so that a short notice
+    isn't crowded out by a long license beside it.
     """
-    raw = zstandard.ZstdCompressionDict(dictionary + bytes(8), zstandard.DICT_TYPE_RAWCONTENT)
-    parameters = zstandard.ZstdCompressionParameters(
-        window_log=14, hash_log=12, min_match=6, target_length=1, strategy=zstandard.STRATEGY_FAST
+
+    @F.arrow_udf("array<int>")
+    def winners_savings(texts: pa.Array) -> pa.Array:
+        unaided, aided = compressor(), [compressor(template.text) for template in templates]
+
+        def savings(text: str) -> list[int]:
+            size = len(unaided.compress(content := compressible(text)))
+            return [size - len(with_template.compress(content)) for with_template in aided]
+
+        bars = [_MIN_SAVED_SHARE * savings(template.text)[number] for number, template in enumerate(templates)]
+        rows = [[saved if saved >= bar else None for saved, bar in zip(savings(text), bars)] for text in texts.to_pylist()]
+        return pa.array(rows, pa.list_(pa.int32()))
+
+    numbered = "transform(savings, (saved, template) -> struct(-saved AS sort_key, template, saved AS saved_bytes))"
+    ranked = blocks.withColumn("savings", winners_savings("block")).selectExpr(
+        "*", f"posexplode(sort_array(filter({numbered}, entry -> entry.saved_bytes > 0))) AS (place, winner)"
+    )
+    return ranked.selectExpr(*blocks.columns, "winner.template", "winner.saved_bytes", "place + 1 AS rank")
+
+
+def _confirmed(winners: DataFrame, templates: Sequence[Template], min_similarity: float) -> DataFrame:
+    """One row for each place at which a block has a winner's wording."""
+
+    @F.arrow_udf(from_arrow_type(_OCCURRENCES))
+    def confirm(blocks: pa.Array, numbers: pa.Array) -> pa.Array:
+        pairs = zip(blocks.to_pylist(), (templates[number].text for number in numbers.to_pylist()))
+        return pa.array([list(occurrences(*pair, min_similarity)) for pair in pairs], _OCCURRENCES)
+
+    return winners.select("*", F.inline(confirm("block", "template"))).select(
+        *_ROW_KEY,
+        F.get(F.lit([template.license for template in templates]), "template").alias("license"),
+        F.get(F.lit([template.category for template in templates]), "template").alias("category"),
+        *((F.col("block_start") + F.col(name)).alias(name) for name in ("start", "end")),
+        "saved_bytes",
+        "rank",
+        "similarity",
+        "missing_words",
+        "added_words",
     )
-    raw.precompute_compress(compression_params=parameters)
-    return zstandard.ZstdCompressor(dict_data=raw, compression_params=parameters)
-
-
-class LicenseMatcher:
-    """Finds the notices in one text after another."""
-
-    def __init__(self, templates: Sequence[Template] = TEMPLATES, cues: str = CUES, min_similarity: float = 0.75):
-        self._wordings, self._min_similarity = list(map(_Wording, templates)), min_similarity
-        self._cues, self._plain = re.compile(cues, re.IGNORECASE), _compressor(b"")
-        self._longest = 2 * max(len(template.text) for template in templates) + 2 * _CUE_REACH
-        self._full_savings = [max(self._savings(wording.content, [wording])[0], 1) for wording in self._wordings]
-        self._best_in = lru_cache(maxsize=1024)(self._best_in)
-
-    def _savings(self, content: bytes, wordings: Sequence[_Wording]) -> list[int]:
-        """The bytes that each wording saves. Padding keeps zstandard from storing a block as not worth compressing."""
-        content += bytes(64)
-        unaided = len(self._plain.compress(content))
-        return [unaided - len(wording.compressor.compress(content)) for wording in wordings]
-
-    def _blocks(self, text: str) -> Iterator[tuple[int, int]]:
-        """The stretches around cues. A long one is cut into blocks that overlap by more than any template."""
-        stretches = []
-        for cue in self._cues.finditer(text):
-            if not stretches or cue.start() - _CUE_REACH > stretches[-1][1]:
-                stretches.append([max(cue.start() - _CUE_REACH, 0), 0])
-            stretches[-1][1] = cue.end() + _CUE_REACH
-        for first, last in stretches:
-            for start in range(first, max(last - self._longest, first + 1), self._longest):
-                yield start, min(start + 2 * self._longest, last)
-
-    def _best_in(self, block: tuple[str, ...]) -> Notice | None:
-        """Go through the templates by the bytes they save, and return the best fit among the winners.
-
-        A winner saves a fair share of what it saves on its own wording, and at least half as much as
-        the first that is confirmed.
-        """
-        savings = self._savings(f" {' '.join(block)} ".encode(), self._wordings)
-        confirmed = []
-        for number in sorted(range(len(savings)), key=lambda number: -savings[number]):
-            if confirmed and 2 * savings[number] < confirmed[0].saved_bytes:
-                break
-            if savings[number] >= _MIN_SAVED_SHARE * self._full_savings[number]:
-                confirmed += filter(None, [self._wordings[number].confirm(block, savings[number], self._min_similarity)])
-        return max(confirmed, key=_weight, default=None)
-
-    def notices(self, text: str) -> list[Notice]:
-        """All notices of a whole text, in order. Of two that overlap, the weightier one counts."""
-        found = []
-        for block in self._blocks(text):
-            pending = [_words(text, *block)]
-            for words in pending:
-                spelled = tuple(word for word, _, _ in words)
-                if words and self._cues.search(text, words[0][1], words[-1][2]) and (best := self._best_in(spelled)):
-                    found.append(best._replace(start=words[best.start][1], end=words[best.end - 1][2]))
-                    pending += [words[: best.start], words[best.end :]]
-        kept = []
-        for notice in sorted(found, key=lambda notice: notice.start):
-            if kept and notice.start < kept[-1].end:
-                kept[-1] = max(kept[-1], notice, key=_weight)
-            else:
-                kept.append(notice)
-        return kept
-
-
-def _weight(notice: Notice) -> float:
-    return (notice.end - notice.start) * notice.similarity
 
 
 def find_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, cues: str = CUES, min_similarity: float = 0.75
 ) -> DataFrame:
-    """Add ``notices``: every ``Notice`` in the whole ``text``, with positions in code points and the end exclusive.
+    """One row per notice in the whole ``text`` of a ``doc_id`` and ``text_hash``, which is the text's ``xxhash64``.
 
-    Rows are scanned where they are read, each on its own, so ids may be null or repeated. A null or
-    empty text has no notices. Of templates that fit equally well, the first counts. Other columns stay;
-    an existing ``notices`` is replaced. ``cues`` must match somewhere in every template.
+    A notice has its ``license`` and ``category``, its ``start`` and exclusive ``end`` in code points, the
+    ``saved_bytes``, and its ``similarity``, ``missing_words`` and ``added_words`` against the template. Of
+    notices that overlap, the longest by similar wording counts, and then the one that ranked first.
+    ``cues`` must match in every template, at least every 300 characters.
+
+    A null or empty text has no notices. Ids may be null or repeated; rows with the same id and text
+    give their notices once. Other columns are ignored.
     """
     prepare_workers(docs.sparkSession)
-
-    @F.arrow_udf(from_arrow_type(_NOTICES))
-    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matcher = LicenseMatcher(templates, cues, min_similarity)
-        for texts in batches:
-            has_cue = pc.match_substring_regex(texts, cues, ignore_case=True).to_pylist()
-            yield pa.array([matcher.notices(texts[row].as_py()) if cued else [] for row, cued in enumerate(has_cue)], _NOTICES)
-
-    return on_all_cores(docs).withColumn("notices", scan(whole_text()))
+    overlap = 2 * max(len(template.text) for template in templates) + 2 * _CUE_REACH
+    notices = _confirmed(winning_templates(candidate_blocks(docs, cues, overlap), templates), templates, min_similarity)
+    claimed = notices.withColumn("claim", F.expr("struct((start - `end`) * similarity AS weight, rank, start)"))
+    nearby = Window.partitionBy(*_ROW_KEY).orderBy("start").rangeBetween(-2 * overlap, 2 * overlap)
+    rivalled = claimed.withColumn("rivals", F.collect_list(F.struct("start", "end", "claim")).over(nearby))
+    best = rivalled.where("NOT exists(rivals, rival -> rival.start < `end` AND start < rival.end AND rival.claim < claim)")
+    return best.drop("rank", "claim", "rivals").dropDuplicates([*_ROW_KEY, "start"])
 
 
-def strictest_category(notices: Column) -> Column:
-    """The category that allows the least among a text's notices, or null if it has none."""
+def strictest_category(categories: Column) -> Column:
+    """Of an array of categories, the one that allows the least; null if there is none."""
     order = F.lit(list(CATEGORIES))
-    ranks = F.transform(notices["category"], lambda category: F.array_position(order, category))
+    ranks = F.transform(categories, lambda category: F.array_position(order, category))
     return F.get(order, F.array_max(ranks).cast("int") - 1)

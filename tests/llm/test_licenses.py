@@ -1,12 +1,15 @@
 """Licenses are recognised inside other text, and told from their close relatives."""
 
+from collections import defaultdict
+
 import pytest
 
 from farmcredit.llm import jobs
 from farmcredit.llm.license_templates import TEMPLATES
-from farmcredit.llm.licenses import LicenseMatcher, find_licenses, strictest_category
+from farmcredit.llm.licenses import find_licenses
+from farmcredit.sources.raw import raw_path
 from tests.expected import rows_of
-from tests.llm.samples import assert_other_columns_stay, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.samples import documents, odd_rows, prose, tally, with_clashing_columns
 
 SAMPLE_NOTICES = {
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
@@ -15,58 +18,62 @@ SAMPLE_NOTICES = {
     "Released under the MIT License.": "MIT",
     "All rights reserved.": "LicenseRef-All-Rights-Reserved",
 }
+LOOKALIKES = [
+    "This is not licensed under the MIT License.",
+    "Licensed under the Apache License, Version 1.1.",
+    "Released under the Harvest License.",
+    "A tractor may be driven under the usual license, and all seats are reserved.",
+]
+REWORDED = "🌾 " + TEMPLATES[0].text.replace("free of charge", "free of any cost")
+LONG_RUN = "\n".join(list(SAMPLE_NOTICES) * 40)
+
+
+def amid_prose(template):
+    as_comment = template.text.upper().replace("\n", "\n * ")
+    return f"{prose(template.text, 80)} * {as_comment} {prose(template.license, 80)}"
 
 
 @pytest.fixture(scope="module")
-def matcher():
-    return LicenseMatcher()
+def notices_in(spark):
+    texts = [*(template.text for template in TEMPLATES), *map(amid_prose, TEMPLATES), *LOOKALIKES, REWORDED, LONG_RUN]
+    found = defaultdict(list)
+    for notice in rows_of(find_licenses(with_clashing_columns(documents(spark, list(enumerate(texts))))).sort("start")):
+        found[texts[notice["doc_id"]]].append(notice)
+    return found
 
 
-def test_every_template_is_found_alone_and_amid_prose(matcher):
-    for seed, template in enumerate(TEMPLATES):
-        as_comment = " * " + template.text.upper().replace("\n", "\n * ")
-        for text in (template.text, f"{prose(seed, 80)} {as_comment} {prose(-seed, 80)}"):
-            assert [(notice.license, notice.similarity) for notice in matcher.notices(text)] == [(template.license, 1)]
+def test_every_template_is_found_alone_and_amid_prose(notices_in):
+    for template in TEMPLATES:
+        for text in (template.text, amid_prose(template)):
+            assert tally(notices_in[text], "license", "similarity") == {(template.license, 1): 1}
 
 
-def test_differences_in_wording_are_reported(matcher):
-    text = "🌾 " + TEMPLATES[0].text.replace("free of charge", "free of any cost")
-    (notice,) = matcher.notices(text)
-    assert (notice.license, notice.missing_words, notice.added_words) == ("MIT", ["charge"], ["any", "cost"])
-    assert (notice.start, notice.end) == (2, len(text) - 1) and notice.saved_bytes > 200
+def test_differences_in_wording_are_reported(notices_in):
+    (notice,) = notices_in[REWORDED]
+    assert (notice["license"], notice["missing_words"], notice["added_words"]) == ("MIT", ["charge"], ["any", "cost"])
+    assert (notice["start"], notice["end"]) == (2, len(REWORDED) - 1) and notice["saved_bytes"] > 200
 
 
-@pytest.mark.parametrize(
-    "text",
-    [
-        "This is not licensed under the MIT License.",
-        "Licensed under the Apache License, Version 1.1.",
-        "Released under the Harvest License.",
-        "A tractor may be driven under the usual license, and all seats are reserved.",
-    ],
-)
-def test_lookalikes_are_not_confirmed(matcher, text):
-    assert matcher.notices(text) == []
+@pytest.mark.parametrize("text", LOOKALIKES)
+def test_lookalikes_are_not_confirmed(notices_in, text):
+    assert notices_in[text] == []
 
 
-def test_every_notice_of_a_long_run_is_found_once(matcher):
-    found = matcher.notices("\n".join(list(SAMPLE_NOTICES) * 40))
-    assert [notice.license for notice in found] == list(SAMPLE_NOTICES.values()) * 40
+def test_every_notice_of_a_long_run_is_found_once(notices_in):
+    assert [notice["license"] for notice in notices_in[LONG_RUN]] == list(SAMPLE_NOTICES.values()) * 40
 
 
-def test_odd_rows_are_scanned_one_by_one(spark):
+def test_odd_rows_each_get_their_result(spark, tmp_path):
     at_the_end = prose(0, 50_000) + " Released under the MIT License. All rights reserved."
-    rows = [*odd_rows(), (None, at_the_end), (None, at_the_end)]
-    scanned = find_licenses(with_clashing_columns(documents(spark, rows)))
-    found = rows_of(scanned.withColumn("category", strictest_category(scanned["notices"])))
-    assert len(found) == len(rows)
-    assert [(len(row["notices"]), row["category"]) for row in found if row["category"]] == [(2, "reserved")] * 2
-    assert_other_columns_stay(found, "notices")
+    documents(spark, [*odd_rows(), *[(None, at_the_end)] * 2]).write.parquet(raw_path(tmp_path, "documents"))
+    found = rows_of(jobs.scan_licenses(spark, str(tmp_path)))
+    assert tally(found, "n_notices", "category") == {(0, None): len(odd_rows()), (2, "reserved"): 2}
     assert rows_of(find_licenses(documents(spark, []))) == []
 
 
 def test_job_finds_what_a_plain_search_finds(spark, medium_dir):
-    found = rows_of(jobs.scan_licenses(spark, medium_dir).join(jobs.read_documents(spark, medium_dir), "doc_id", "full"))
+    docs = jobs.read_documents(spark, medium_dir)
+    found = rows_of(jobs.scan_licenses(spark, medium_dir).join(docs, "doc_id", "full"))
     assert {row["licenses"] for row in found} >= set(SAMPLE_NOTICES.values())
     for row in found:
         text = " ".join(row["text"].split())
