@@ -23,9 +23,9 @@ def digest(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
-def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """Replace ``text``, leaving null as null, and bring ``n_chars`` up to date if there is such a column."""
-    docs = docs.withColumn("text", F.when(F.isnotnull("text"), text))
+def rewritten(packed: DataFrame, text: Column) -> DataFrame:
+    """The rows that ``packed`` holds as the struct ``doc``, with a new ``text``. Any ``n_chars`` follows it."""
+    docs = packed.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
@@ -52,9 +52,8 @@ def attach_findings(docs: DataFrame, findings: DataFrame, column: str) -> DataFr
     ``findings`` has at most one row per ``doc_id`` and ``text_hash``, the ``xxhash64`` of the text.
     The hash tells apart rows that share an id or have none, and spreads them over the tasks.
     """
-    same_row = F.expr("doc.doc_id <=> found.doc_id AND xxhash64(doc.text) = found.text_hash")
-    joined = docs.drop(column).alias("doc").join(findings.alias("found"), same_row, "left")
-    return joined.select("doc.*", f"found.{column}")
+    rows = docs.drop(column).select(F.struct("*").alias("doc"), F.xxhash64("text").alias("own_hash"))
+    return rows.join(findings, F.expr("doc.doc_id <=> doc_id AND own_hash = text_hash"), "left").select("doc.*", column)
 
 
 def heavy_keys(counted: DataFrame, key: str) -> list:

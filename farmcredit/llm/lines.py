@@ -5,21 +5,18 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farmcredit.llm.corpus import attach_findings, digest, join_counted, on_all_cores, whole_text
+from farmcredit.functions.parsing import lower_ascii
+from farmcredit.llm.corpus import WORD, attach_findings, digest, join_counted, on_all_cores, rewritten, whole_text
 from farmcredit.llm.line_index import LineIndex
 from farmcredit.sources.workspace import scratch_folder, store
 
 
-def _lower_ascii(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """The place and ``line_hash`` of each line whose key has at least ``min_chars`` code points.
 
     A line's key is the line without white space at its ends and with A to Z in lower case.
     """
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _lower_ascii(whole_text()).alias("text"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), lower_ascii(whole_text()).alias("text"))
     lines = texts.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     key = F.btrim("line", F.lit(string.whitespace))
     return lines.where(F.length(key) >= min_chars).withColumn("line_hash", digest(key)).drop("line")
@@ -81,6 +78,17 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_documents: int =
         return _without_lines(docs, join_counted(repeats, widespread, "line_hash", "doc_id, text_hash, line_no"))
 
 
+def without_shared_lines(docs: DataFrame, min_chars: int = 20, min_documents: int = 3) -> DataFrame:
+    """The same columns with ``drop_shared_lines`` applied to ``text``, less the rows that it leaves without a word.
+
+    A text that loses no line stays as it is, even if it is null or empty.
+    """
+    packed = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("doc"))
+    cut, is_whole = drop_shared_lines(packed, min_chars, min_documents), F.size("dropped_lines") == 0
+    left = cut.where(is_whole | F.col("kept_text").rlike(WORD))
+    return rewritten(left, F.when(is_whole, F.col("text")).otherwise(F.col("kept_text")))
+
+
 def drop_seen_lines(batch: DataFrame, index: LineIndex, min_chars: int = 20) -> DataFrame:
     """For a corpus that grows: add a batch to a lasting index, and drop each line that another document keeps.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from farmcredit.llm.corpus import on_all_cores, prepare_workers, whole_text, with_text
+from farmcredit.llm.corpus import on_all_cores, prepare_workers, rewritten, whole_text
 from farmcredit.llm.trigrams import build_index, posting_key, search_index, trigram_query, trigrams_of
 from farmcredit.operators.joins import lookup_join
 from farmcredit.sources.workspace import store
@@ -104,5 +104,4 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Da
 
 def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None) -> DataFrame:
     """The same rows and columns, with what ``find_secrets`` finds replaced by ``PLACEHOLDER``. Null stays null."""
-    redacted = F.col("doc").withField("text", F.coalesce("findings.redacted", "doc.text"))
-    return with_text(_verified(docs, rules, index).select(redacted.alias("doc")).select("doc.*"), F.col("text"))
+    return rewritten(_verified(docs, rules, index), F.coalesce("findings.redacted", "doc.text"))
