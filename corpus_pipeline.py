@@ -6,11 +6,9 @@ An empty table passes through all of them as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from farmcredit.llm.corpus import WORD, with_text
 from farmcredit.llm.jobs import TRAINING_VOCABULARY, read_documents, with_checksums
-from farmcredit.llm.lines import drop_shared_lines
+from farmcredit.llm.lines import without_shared_lines
 from farmcredit.llm.near_duplicates import drop_near_duplicates
 from farmcredit.llm.packing import pack_documents
 from farmcredit.llm.quality import keep_good_documents
@@ -30,10 +28,7 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     A text that loses no line stays as it is, even if null or empty. Rows that share an id, or have
     none, count as one document.
     """
-    packed = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("doc"))
-    cut = drop_shared_lines(packed).where((F.size("dropped_lines") == 0) | F.col("kept_text").rlike(WORD))
-    unpacked = with_text(cut, F.col("kept_text")).select(F.col("doc").withField("text", F.col("text")).alias("doc"))
-    return with_text(unpacked.select("doc.*"), F.col("text"))
+    return without_shared_lines(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
