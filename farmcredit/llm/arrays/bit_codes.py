@@ -12,7 +12,8 @@ _ROUNDING_SLACK = 1e-9
 @lru_cache(maxsize=4)
 def _rotation(dimension: int) -> np.ndarray:
     """A fixed random rotation into the next multiple of 64 dimensions."""
-    basis, triangle = np.linalg.qr(np.random.RandomState(dimension).normal(size=(dimension + -dimension % 64, dimension)))
+    gaussian = np.random.RandomState(dimension).normal(size=(dimension + -dimension % 64, dimension))
+    basis, triangle = np.linalg.qr(gaussian)
     return (basis * np.sign(np.diag(triangle))).T
 
 

@@ -57,7 +57,7 @@ def attach_findings(docs: DataFrame, findings: DataFrame, column: str) -> DataFr
 
 
 def heavy_keys(counted: DataFrame, key: str) -> list:
-    """The keys with the most ``n_rows``, at most ``MAX_SPREAD`` of them. No other holds more than one part in so many."""
+    """Up to ``MAX_SPREAD`` keys with the most ``n_rows``. No other key can hold more than one part in so many."""
     heaviest = counted.where(F.col("n_rows") >= _HOT_ROWS).orderBy(F.desc("n_rows")).limit(MAX_SPREAD)
     return [row[key] for row in heaviest.select(key).collect()]
 

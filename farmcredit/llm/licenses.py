@@ -9,6 +9,7 @@ blocks leave the scan, so a text with very many of them is spread over the tasks
 import re
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -24,9 +25,8 @@ _CUE_REACH = 160
 _MIN_SAVED_SHARE = 0.25
 _BLOCKS = pa.list_(pa.struct({"block_start": pa.int64(), "block": pa.string()}))
 _WORDS = pa.list_(pa.string())
-_OCCURRENCES = pa.list_(
-    pa.struct({"start": "int64", "end": "int64", "similarity": "double", "missing_words": _WORDS, "added_words": _WORDS})
-)
+_OCCURRENCE = {"start": "int64", "end": "int64", "similarity": "double", "missing_words": _WORDS, "added_words": _WORDS}
+_OCCURRENCES = pa.list_(pa.struct(_OCCURRENCE))
 
 
 def _around_cues(text: str, cues: str, overlap: int) -> Iterator[tuple[int, str]]:
@@ -42,6 +42,7 @@ def _around_cues(text: str, cues: str, overlap: int) -> Iterator[tuple[int, str]
 
 def candidate_blocks(docs: DataFrame, cues: str, overlap: int) -> DataFrame:
     """Each ``block`` of text around cues, once per id and text. A long one is cut into blocks that ``overlap``."""
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf(from_arrow_type(_BLOCKS))
     def cut_blocks(texts: pa.Array) -> pa.Array:
@@ -67,9 +68,9 @@ def winning_templates(blocks: DataFrame, templates: Sequence[Template]) -> DataF
             size = len(unaided.compress(content := compressible(text)))
             return [size - len(with_template.compress(content)) for with_template in aided]
 
-        bars = [_MIN_SAVED_SHARE * savings(template.text)[number] for number, template in enumerate(templates)]
-        rows = [[saved if saved >= bar else None for saved, bar in zip(savings(text), bars)] for text in texts.to_pylist()]
-        return pa.array(rows, pa.list_(pa.int32()))
+        bars = _MIN_SAVED_SHARE * np.diag([savings(template.text) for template in templates])
+        saved = np.array(list(map(savings, texts.to_pylist())), np.int32)
+        return pa.array(list(saved * (saved >= bars)))
 
     numbered = "transform(savings, (saved, template) -> struct(-saved AS sort_key, template, saved AS saved_bytes))"
     ranked = blocks.withColumn("savings", winners_savings("block")).selectExpr(
@@ -112,14 +113,13 @@ def find_licenses(
     A null or empty text has no notices. Ids may be null or repeated; rows with the same id and text
     give their notices once. Other columns are ignored.
     """
-    prepare_workers(docs.sparkSession)
     overlap = 2 * max(len(template.text) for template in templates) + 2 * _CUE_REACH
     notices = _confirmed(winning_templates(candidate_blocks(docs, cues, overlap), templates), templates, min_similarity)
     claimed = notices.withColumn("claim", F.expr("struct((start - `end`) * similarity AS weight, rank, start)"))
     nearby = Window.partitionBy(*_ROW_KEY).orderBy("start").rangeBetween(-2 * overlap, 2 * overlap)
     rivalled = claimed.withColumn("rivals", F.collect_list(F.struct("start", "end", "claim")).over(nearby))
-    best = rivalled.where("NOT exists(rivals, rival -> rival.start < `end` AND start < rival.end AND rival.claim < claim)")
-    return best.drop("rank", "claim", "rivals").dropDuplicates([*_ROW_KEY, "start"])
+    is_beaten = F.expr("exists(rivals, rival -> rival.start < `end` AND start < rival.end AND rival.claim < claim)")
+    return rivalled.where(~is_beaten).drop("rank", "claim", "rivals").dropDuplicates([*_ROW_KEY, "start"])
 
 
 def strictest_category(categories: Column) -> Column:

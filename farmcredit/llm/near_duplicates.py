@@ -27,6 +27,7 @@ from farmcredit.sources.workspace import scratch_folder, store
 BLOCK_BYTES = 2 * 2**20
 # Every node counts as this much more than its text, which bounds the number of nodes in a block.
 _NODE_BYTES = 1024
+_SKETCH_SCHEMA = "doc_id long, digest binary, weight long, n_shingles long, signature binary, buckets array<long>"
 
 
 def _row_key(text_digest: Column | str, doc_id: str) -> Column:
@@ -52,15 +53,18 @@ def _sketched_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
             )
 
     texts = on_all_cores(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
-    sketches = texts.withColumn("digest", digest(F.col("text"))).mapInArrow(
-        sketch_batches, "doc_id long, digest binary, weight long, n_shingles long, signature binary, buckets array<long>"
-    )
-    distinct = sketches.groupBy(*sketches.columns[1:]).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
+    sketches = texts.withColumn("digest", digest(F.col("text"))).mapInArrow(sketch_batches, _SKETCH_SCHEMA)
+    equal_texts = sketches.groupBy(*sketches.drop("doc_id").columns)
+    distinct = equal_texts.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
     return distinct.withColumn("node", F.monotonically_increasing_id())
 
 
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Compare the nodes of one tile. Each ``label`` that joins a smaller one is returned as its child."""
+    """Compare the nodes of one tile. Each ``label`` that joins a smaller one is returned as its child.
+
+    Nodes meet those of the opposite ``side``: -1 and 1 are the two blocks, and 0 is a block on its own.
+    Survivors are confirmed a few at a time, because one link makes the rest of its group needless to try.
+    """
     initial, sides = tile["label"].to_numpy(), tile["side"].to_numpy()
     signatures = unpack(tile["signature"])[0].reshape(len(tile), -1)
     buckets = pc.list_flatten(tile["buckets"]).to_numpy().reshape(len(tile), -1)
@@ -105,7 +109,8 @@ class _Linker:
 
     def _with_parts(self, nodes: DataFrame, key: str) -> DataFrame:
         """Add the number of blocks, ``parts``, that the nodes of a key fill, and each node's ``part``."""
-        split = self._summary(nodes, [key], "parts > 1", parts=F.ceil(F.sum("weight") / self._block_bytes))
+        needed = F.least(F.ceil(F.sum("weight") / self._block_bytes), F.count("*"))
+        split = self._summary(nodes, [key], "parts > 1", parts=needed)
         counted = join_counted(nodes, split, key, "node", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
         return counted.withColumn("part", F.expr("pmod(xxhash64(node, parts), parts)"))
 

@@ -23,7 +23,7 @@ _TOTALS = ("holders", "uses", "led_documents", "led_bytes")
 _DOCUMENT_BYTES = 256
 
 
-def _leading_terms_and_sizes(texts: pa.Array, entries: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _leads_and_sizes(texts: pa.Array, entries: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A text's least term is a MinHash: two texts share it as often as their vocabularies overlap."""
     return reduce_each(np.minimum, entries, offsets) >> COUNT_BITS, np.diff(unpack(texts)[1]) + _DOCUMENT_BYTES
 
@@ -45,7 +45,7 @@ class _CorpusStatistics:
             totals = np.zeros((len(_TOTALS), N_TERMS), np.int64)
             for batch in batches:
                 entries, offsets = term_vectors(batch["text"])
-                terms, (leading, sizes) = entries >> COUNT_BITS, _leading_terms_and_sizes(batch["text"], entries, offsets)
+                terms, (leading, sizes) = entries >> COUNT_BITS, _leads_and_sizes(batch["text"], entries, offsets)
                 tallies = ((terms, None), (terms, entries & MAX_COUNT), (leading, None), (leading, sizes))
                 totals += np.array([np.bincount(keys, amounts, N_TERMS) for keys, amounts in tallies], np.int64)
             seen = np.flatnonzero(totals.any(axis=0))
@@ -114,7 +114,7 @@ def pack_documents(
         for batch in batches:
             ids, bounds = vocabulary.value.encode(batch["text"])
             entries, offsets = term_vectors(batch["text"])
-            leading, _ = _leading_terms_and_sizes(batch["text"], entries, offsets)
+            leading, _ = _leads_and_sizes(batch["text"], entries, offsets)
             yield pa.record_batch(
                 {
                     "shard": statistics.value.shards(leading, batch["salt"].to_numpy(), shard_bytes),

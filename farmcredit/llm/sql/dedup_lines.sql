@@ -1,3 +1,4 @@
+-- Every document without the long lines that three documents share, unless it is the last of them.
 WITH split AS (
     SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents
 ), placed AS (

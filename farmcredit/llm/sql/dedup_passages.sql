@@ -1,3 +1,4 @@
+-- Every document without the words of 20-word windows that also start earlier.
 WITH placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM document_words
 ), windows AS (
@@ -5,7 +6,8 @@ WITH placed AS (
     FROM placed
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
 ), judged AS (
-    SELECT doc_id, place, word, is_whole AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS repeats
+    SELECT doc_id, place, word,
+           is_whole AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS repeats
     FROM windows
 ), covered AS (
     SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS is_removed FROM judged

@@ -1,2 +1,3 @@
+-- Every document's words.
 SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
 FROM documents

@@ -77,7 +77,7 @@ def _clauses(sequence: Iterable[tuple]) -> Query:
 
 
 def trigram_query(pattern: str) -> Query:
-    """A query that every text with a match of an ASCII-mode pattern satisfies. It is empty if no trigram is mandatory."""
+    """What every text with a match of an ASCII-mode pattern satisfies. It is empty if no trigram is mandatory."""
     return _clauses(_parser.parse(pattern, re.ASCII))
 
 
@@ -140,7 +140,7 @@ def _satisfying_sql(query: Query) -> str:
 
 
 def search_index(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
-    """The ``key`` of each row that satisfies a query, with the numbers of those ``queries``. Empty ones are left out."""
+    """The ``key`` of each row that satisfies a query that isn't empty, with the numbers of those ``queries``."""
     entries = index.where(F.col("trigram").isin(trigrams_of(queries))).dropDuplicates(["segment", "trigram"])
     by_trigram = F.map_from_entries(F.collect_list(F.struct("trigram", "postings")))
     segments = entries.groupBy("segment").agg(by_trigram.alias("postings"))

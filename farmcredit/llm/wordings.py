@@ -1,4 +1,4 @@
-"""One license template as a compression dictionary, and as a wording to hold a block against. This runs inside tasks."""
+"""A license template as a compression dictionary, and as a wording to compare with. This runs inside tasks."""
 
 import re
 from collections.abc import Iterator, Sequence

@@ -8,7 +8,15 @@ import pytest
 from farmcredit.llm.line_index import LineIndex
 from farmcredit.llm.lines import drop_seen_lines, drop_shared_lines, hashed_lines
 from tests.expected import rows_of
-from tests.llm.samples import assert_other_columns_stay, documents, odd_rows, plan_of, prose, tally, with_clashing_columns
+from tests.llm.samples import (
+    assert_other_columns_stay,
+    documents,
+    odd_rows,
+    plan_of,
+    prose,
+    tally,
+    with_clashing_columns,
+)
 
 
 def plain_dedup(rows):

@@ -32,7 +32,8 @@ def gapless_sequences(pieces, window):
 
 
 def test_every_row_comes_back_whole(spark, json_file, ids_by_json):
-    rows = [*odd_rows(), *((doc_id, prose(doc_id, doc_id % 70 + 1)) for doc_id in range(100, 300)), *[(9, "same")] * 1200]
+    varied = [(doc_id, prose(doc_id, doc_id % 70 + 1)) for doc_id in range(100, 300)]
+    rows = [*odd_rows(), *varied, *[(9, "same")] * 1200]
     packed = pack_documents(with_clashing_columns(documents(spark, rows)), json_file, window=64, shard_bytes=30_000)
     sequences, unpacked = gapless_sequences(rows_of(packed), 64), []
     for piece in (piece for own in sequences.values() for piece in own):
@@ -68,7 +69,8 @@ def test_scores_equal_the_bm25_formula():
         return math.log(1 + (80 - spread + 0.5) / (spread + 0.5)) * count * 2.2 / (count + damping)
 
     for seed in range(10):
-        assert np.allclose(index.scores(seed), [sum(weight(term, words) for term in set(texts[seed])) for words in texts])
+        expected = [sum(weight(term, words) for term in set(texts[seed])) for words in texts]
+        assert np.allclose(index.scores(seed), expected)
 
 
 def test_empty_and_wordless_tables(spark, json_file):

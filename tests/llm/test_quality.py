@@ -7,7 +7,15 @@ from farmcredit.llm import jobs
 from farmcredit.llm.quality import Threshold, keep_good_documents, rate_quality
 from farmcredit.sources.raw import raw_path
 from tests.expected import by_key, rows_of
-from tests.llm.samples import WORD, assert_other_columns_stay, documents, odd_rows, plan_of, prose, with_clashing_columns
+from tests.llm.samples import (
+    WORD,
+    assert_other_columns_stay,
+    documents,
+    odd_rows,
+    plan_of,
+    prose,
+    with_clashing_columns,
+)
 
 
 def plain_counts(text):

@@ -53,7 +53,7 @@ def test_other_kinds_of_tokenizer_are_refused():
 def test_stitched_chunks_give_the_ids_of_the_whole_text(spark, rank_file, ids_by_ranks, chunk_bytes, overlap_bytes):
     chance = random.Random(1)
     tangled = ["".join(chance.choices(FRAGMENTS, k=400)) for _ in range(60)]
-    sparse = ["".join(piece * chance.choice([1, 1, 40]) for piece in chance.choices(FRAGMENTS, k=60)) for _ in range(60)]
+    sparse = ["".join(part * chance.choice([1, 1, 40]) for part in chance.choices(FRAGMENTS, k=60)) for _ in range(60)]
     rows = [*odd_rows(), *enumerate([*tangled, *sparse, *LONG_PRETOKENS], 100)]
     docs = with_clashing_columns(documents(spark, rows))
     found = rows_of(decode_tokens(encode_texts(docs, rank_file, chunk_bytes, overlap_bytes), rank_file))
@@ -65,7 +65,8 @@ def test_stitched_chunks_give_the_ids_of_the_whole_text(spark, rank_file, ids_by
 def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark, rank_file, ids_by_ranks):
     cut_short = ids_by_ranks("𐍈")[:1]
     lists = [(0, cut_short), (1, []), (2, None), (3, [5, None]), (4, [-1]), (5, [10**6])]
-    decoded = by_key(rows_of(decode_tokens(spark.createDataFrame(lists, "no int, token_ids array<int>"), rank_file)), "no")
+    table = spark.createDataFrame(lists, "no int, token_ids array<int>")
+    decoded = by_key(rows_of(decode_tokens(table, rank_file)), "no")
     assert 0 < len(decoded[0]["decoded"]) < 4 and "𐍈".encode().startswith(decoded[0]["decoded"])
     assert [decoded[no]["decoded"] for no in range(1, 6)] == [b"", None, None, None, None]
 
@@ -73,7 +74,8 @@ def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark, rank_file, ids
 def test_odd_rows_are_counted_one_by_one(spark, json_file, ids_by_json):
     rows = [*odd_rows(), (8, "before <|endoftext|> after")]
     found = rows_of(count_tokens(with_clashing_columns(documents(spark, rows)), json_file))
-    assert tally(found, "doc_id", "n_tokens") == Counter((doc_id, len(ids_by_json(text or ""))) for doc_id, text in rows)
+    expected = Counter((doc_id, len(ids_by_json(text or ""))) for doc_id, text in rows)
+    assert tally(found, "doc_id", "n_tokens") == expected
     assert_other_columns_stay(found, "n_tokens")
 
 
