@@ -35,7 +35,7 @@ def _without_nesting(text: str) -> str:
 
 
 def plain_members(text: str, names: Sequence[str]) -> str | None:
-    """An object of just those named members that are strings or 64-bit-sized integers; None unless the text is one object."""
+    """An object of just the named members that are strings or short integers; None unless the text is one object."""
     try:
         members = _decode(_without_nesting(text))
     except ValueError:

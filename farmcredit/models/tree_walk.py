@@ -67,7 +67,8 @@ class FlatTrees:
         return round_to_ticks((1 + np.tanh(totals / 2)) / 2 if self.is_boosted else self._outcome(totals))
 
     def _step(self, rows: np.ndarray, row_numbers: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        goes_left = rows.take(row_numbers * self._n_features + self._features.take(nodes)) <= self._thresholds.take(nodes)
+        values = rows.take(row_numbers * self._n_features + self._features.take(nodes))
+        goes_left = values <= self._thresholds.take(nodes)
         return self._children.take(2 * nodes + 1 - goes_left)
 
     def _levels(self, rows: np.ndarray) -> Iterator[np.ndarray]:
@@ -125,7 +126,7 @@ class FlatTrees:
         thresholds = np.unique(self._thresholds[(self._features == feature) & ~self._is_leaf])
         _, tried, alike = np.unique(np.searchsorted(thresholds, values), return_index=True, return_inverse=True)
         portions = in_portions(rows, max(len(tried) * len(self._roots) // 16, len(tried), len(self._roots)))
-        return np.concatenate([(self._sweep(portion, feature, values[tried]) > limit)[:, alike] for portion in portions])
+        return np.concatenate([self._sweep(some, feature, values[tried]) > limit for some in portions])[:, alike]
 
     def _leaf_boxes(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Some leaves at a time, each with three rows over the features.

@@ -55,8 +55,13 @@ class ActionTrials:
         scores = np.take_along_axis(scores, best, axis=1)
         gains = scores - self.score(farms)[:, None]
         actions = best[gains > 0]
-        fields = [self.ids[actions], scores[gains > 0], gains[gains > 0], self.descriptions.take(actions)]
-        return _listed(gains > 0, pa.StructArray.from_arrays(fields, ["action_id", "new_score", "score_gain", "action"]))
+        fields = {
+            "action_id": self.ids[actions],
+            "new_score": scores[gains > 0],
+            "score_gain": gains[gains > 0],
+            "action": self.descriptions.take(actions),
+        }
+        return _listed(gains > 0, pa.StructArray.from_arrays(fields.values(), list(fields)))
 
     def risk_drops(self, farms: np.ndarray, trees: FlatTrees) -> pa.Array:
         """For each farm, all actions that lower its probability of default, by falling drop and then by id."""

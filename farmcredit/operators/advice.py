@@ -47,7 +47,7 @@ def _gather_replies(requests: DataFrame, key: str, advisor: Advisor, replies: Ta
 
 
 def advise(requests: DataFrame, key: str, advisor: Advisor | None, replies: Table) -> DataFrame:
-    """Add ``reply``, ``failure_reason``, ``advice_source`` and ``advice`` to rows with a key, ``prompt`` and ``fallback``.
+    """Add ``reply``, ``failure_reason``, ``advice_source`` and ``advice`` to rows with ``prompt`` and ``fallback``.
 
     Replies cost money and differ from call to call, so they are stored in ``replies`` before
     use. A later run asks only where there was a failure or the prompt has changed. Failures are

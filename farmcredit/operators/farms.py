@@ -39,17 +39,15 @@ def reconcile(forms: DataFrame, uploads: DataFrame) -> DataFrame:
     The upload is the ``lead_source`` if it landed after the report was made. ``borrowed_count`` counts
     the fields that only the other record has, and ``conflict_count`` those in which the two differ.
     """
-    form = forms.select("farmer_id", F.struct(*REPORT_ORDER, *RECORD_FIELDS).alias("form"))
-    upload = uploads.select("farmer_id", F.struct("landed_at", *RECORD_FIELDS).alias("upload"))
-    upload_leads = F.expr("form IS NULL OR upload.landed_at > form.reported_at")
-
-    def record(if_upload_leads: str, otherwise: str) -> list[Column]:
-        return [F.when(upload_leads, F.col(if_upload_leads)[name]).otherwise(F.col(otherwise)[name]) for name in RECORD_FIELDS]
-
-    pairs = list(zip(record("upload", "form"), record("form", "upload")))
+    form = forms.select("farmer_id", *REPORT_ORDER, F.struct(*RECORD_FIELDS).alias("form"))
+    upload = uploads.select("farmer_id", "landed_at", F.struct(*RECORD_FIELDS).alias("upload"))
+    upload_leads = F.expr("form IS NULL OR landed_at > reported_at")
+    leading = F.when(upload_leads, F.col("upload")).otherwise(F.col("form"))
+    trailing = F.when(upload_leads, F.col("form")).otherwise(F.col("upload"))
+    pairs = [(leading[name], trailing[name]) for name in RECORD_FIELDS]
     return form.join(upload, "farmer_id", "full").select(
         "farmer_id",
-        "form.report_id",
+        "report_id",
         F.when(upload_leads, "upload").otherwise("form").alias("lead_source"),
         *(F.coalesce(*pair).alias(name) for name, pair in zip(RECORD_FIELDS, pairs)),
         sum((lead.isNull() & other.isNotNull()).cast("int") for lead, other in pairs).alias("borrowed_count"),

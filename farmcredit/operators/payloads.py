@@ -68,4 +68,5 @@ def parse_payloads(requests: DataFrame, payload: str = "payload") -> DataFrame:
         else parse_integer(f"_form.{field.name}", field.sql_type)
         for field in FORM_FIELDS
     }
-    return opened.withColumns({"is_malformed": F.isnull("_form"), **fields}).drop(payload, "_seal", "_envelope", "_form")
+    typed = opened.withColumns({"is_malformed": F.isnull("_form"), **fields})
+    return typed.drop(payload, "_seal", "_envelope", "_form")

@@ -123,7 +123,11 @@ class Population:
             running_totals(counts, "raw_ticks", ["farms", "ranges"], _RANK_BLOCK)
             .selectExpr("*", f"posexplode(array({spans})) AS (level, next_page)")
             .groupBy("level", F.expr(f"next_page DIV {RANGES_PER_PAGE} AS page"), "next_page")
-            .agg(*map(F.expr, ["min(raw_ticks) AS from_ticks", "sum(farms) AS farms", "min(farms_below) AS farms_below"]))
+            .agg(
+                F.expr("min(raw_ticks) AS from_ticks"),
+                F.expr("sum(farms) AS farms"),
+                F.expr("min(farms_below) AS farms_below"),
+            )
         )
         in_page = Window.partitionBy("level", "page").orderBy("from_ticks")
         return ranges.withColumn("until_ticks", F.lead("from_ticks", default=TICKS + 1).over(in_page))

@@ -121,7 +121,8 @@ def consolidate_farm_sources(
     """
     output_dir = output_folder(spark, output_dir)
     records = _farm_records(_crop_yield_bronze(spark, data_dir, output_dir, None), output_dir)
-    landings = read_raw(spark, data_dir, "crop_yield_files").groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+    files = read_raw(spark, data_dir, "crop_yield_files")
+    landings = files.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
     dated = lookup_join(records, materialize(landings), "file_name", row_id="line_id")
     uploads = latest_per_key(dated, ["farmer_id"], ["landed_at", "file_name", "split_start", "line_id"])
     forms = parse_reports(current_reports(read_raw(spark, data_dir, "farm_reports").select(*inputs.REPORT_COLUMNS)))

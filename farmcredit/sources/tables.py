@@ -221,5 +221,6 @@ class KeyedTable:
         touched = pending.select(key.alias("_touched"))
         if not fits_broadcast(touched):
             return self._fold(stored.unionByName(pending))
-        changed, unchanged = (stored.join(F.broadcast(touched), key == F.col("_touched"), how) for how in ("semi", "anti"))
+        is_touched = key == F.col("_touched")
+        changed, unchanged = (stored.join(F.broadcast(touched), is_touched, how) for how in ("semi", "anti"))
         return unchanged.unionByName(self._fold(changed.unionByName(pending)))

@@ -116,7 +116,8 @@ def test_hosted_replies_of_any_length_are_stored_and_never_asked_for_again(spark
     for name, rows in tables.items():
         deliver(raw_path(tmp_path, name), name, rows)
     long_reply = "word " * 250
-    for answer, source, reason in ((401, "rules", "HTTP 401"), (long_reply, "generator", None), (401, "generator", None)):
+    runs = [(401, "rules", "HTTP 401"), (long_reply, "generator", None), (401, "generator", None)]
+    for answer, source, reason in runs:
         (row,) = writing_job(spark, str(tmp_path), str(tmp_path), advisor=hosted(answer)).collect()
         assert (row.advice_source, row.failure_reason, row.advice == long_reply) == (source, reason, reason is None)
     assert row.asDict().get("is_too_long", True)

@@ -131,7 +131,8 @@ def test_only_finished_runs_with_a_finite_score_win(result_of):
 def test_the_farm_score_stands_in_for_a_missing_bureau_score(result_of):
     forms = [application(no, cibil_score=score) for no, score in {1: None, 2: 700, 4: 0, 9: 901}.items()]
     nodes = stump("approval", "cibil_score", 700)
-    assert result_of(assess_thin_file_applicants, loan_applications=forms, farm_reports=FOUR_FARMS, forest_nodes=nodes) == [
+    tables = {"loan_applications": forms, "farm_reports": FOUR_FARMS, "forest_nodes": nodes}
+    assert result_of(assess_thin_file_applicants, **tables) == [
         (1, 1, LOWEST, "", "Rejected", 0.9, "rejected"),
         (4, 4, HIGHEST, "", "Approved", 0.95, "strong"),
         (9, 9, None, "cibil_score", "Error", 0, "error"),
@@ -152,7 +153,8 @@ def test_only_a_whole_measured_year_replaces_the_long_run_rainfall(result_of):
 def test_actions_are_ranked_by_the_risk_they_take_away_even_at_a_loss_of_score(result_of):
     nodes = tree("default_risk", 0, ("crop_yield_kg_ha", 1500, (7, 3), ("synthetic_agri_cibil", 760, (5, 5), (9, 1))))
     actions = [action(no, "crop_yield_kg_ha", amount) for no, amount in {1: -1000, 2: 2000, 3: 0, 4: 2000}.items()]
-    assert result_of(rank_actions_by_default_risk, farm_reports=FOUR_FARMS, forest_nodes=nodes, farm_actions=actions) == [
+    tables = {"farm_reports": FOUR_FARMS, "forest_nodes": nodes, "farm_actions": actions}
+    assert result_of(rank_actions_by_default_risk, **tables) == [
         (2, 1, 2, HIGHEST, 78, 0.5, 0.1, 0.4),
         (2, 2, 4, HIGHEST, 78, 0.5, 0.1, 0.4),
         (2, 3, 1, LOWEST, -65, 0.5, 0.3, 0.2),
@@ -177,5 +179,6 @@ def test_two_features_that_only_act_together_share_the_risk(result_of):
 def test_backtest_scores_against_the_farms_known_before_the_year(result_of):
     newcomer = report(5, 5, crop_yield_kg_ha="500", received_at=datetime(2025, 1, 1))
     tested = [loan(no, farmer_id, no % 2, issued_on=NEXT_YEAR.date()) for no, farmer_id in {2: 4, 3: 4, 4: 5}.items()]
-    (row,) = result_of(backtest_default_model, farm_reports=[*FOUR_FARMS, newcomer], loan_history=[loan(1, 1, 0), *tested])
+    tables = {"farm_reports": [*FOUR_FARMS, newcomer], "loan_history": [loan(1, 1, 0), *tested]}
+    (row,) = result_of(backtest_default_model, **tables)
     assert row[:7] == (2025, 4, 1, 3, 1, round((2 * HIGHEST + LOWEST) / 3, 6), 0)

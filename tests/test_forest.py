@@ -104,7 +104,8 @@ def test_shapley_values_equal_the_mean_over_all_orders():
 def test_invalid_forms_never_reach_the_model(spark):
     forest = StoredForest(frame(spark, "forest_nodes", stump("approval", "loan_term", 9)), "approval")
     forest.trees = SimpleNamespace(value=SimpleNamespace(probability=lambda rows: np.full(len(rows), float(len(rows)))))
-    forms = frame(spark, "loan_applications", [application(1), application(2, loan_term=7), application(3, education=None)])
+    listed = [application(1), application(2, loan_term=7), application(3, education=None)]
+    forms = frame(spark, "loan_applications", listed)
     assert [row.p_approved for row in score_forms(forms.coalesce(1), forest).collect()] == [1, None, None]
 
 

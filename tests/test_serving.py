@@ -56,7 +56,8 @@ def test_a_boosted_winner_takes_over_the_stream_and_the_report(spark, tmp_path):
 
 
 def test_without_loans_the_stored_model_stays_in_service(spark, tmp_path):
-    answers = roll_out_selected_default_model(spark, write_tables(tmp_path, farm_reports=REPORTS[:2], forest_nodes=STORED))
+    data_dir = write_tables(tmp_path, farm_reports=REPORTS[:2], forest_nodes=STORED)
+    answers = roll_out_selected_default_model(spark, data_dir)
     assert [answer[3:] for answer in answers.collect()] == [("stored", None, None, 0.1)] * 2
 
 

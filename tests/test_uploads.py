@@ -12,7 +12,12 @@ from pyspark.errors import PythonException
 from farmcredit.operators.bronze import BRONZE_COLUMNS
 from farmcredit.plans.layers import read_gold
 from farmcredit.plans.source_files import load_source_files
-from farmcredit.plans.uploads import consolidate_farm_sources, ingest_csv_bronze, normalize_csv_headers, score_csv_to_gold
+from farmcredit.plans.uploads import (
+    consolidate_farm_sources,
+    ingest_csv_bronze,
+    normalize_csv_headers,
+    score_csv_to_gold,
+)
 from farmcredit.sources.files import Folder
 from farmcredit.sources.landing import files_of_batch, land_uploads, read_lines
 from farmcredit.sources.raw import read_raw
@@ -134,7 +139,7 @@ def test_a_batch_deals_only_with_its_own_files(spark, tmp_path, settings):
 
 def test_source_files_become_typed_records(spark, tmp_path):
     files = {
-        "district_conditions/a.csv": 'DISTRICT ID,DISTRICT NAME,RAINFALL MM,SOIL QUALITY\n1," Hill, ""old""", 800.5,N/A\n',
+        "district_conditions/a.csv": 'DISTRICT ID,DISTRICT NAME,RAINFALL MM,SOIL QUALITY\n1," A, ""B""", 800.5,N/A\n',
         "station_readings/a.csv": "RAINFALL MM,READING ID,RECEIVED AT,SOIL QUALITY\nNaN,2,2024-06-01 12:00:00,10.0\n",
         "loan_history/a.csv": "LOAN ID,ISSUED ON,PRINCIPAL\n3,2024-07-01,-5\nshort\n",
         "loan_history/b.csv": "PRINCIPAL,ISSUED ON,LOAN ID\n-5,2024-07-01,3\n",
@@ -144,7 +149,7 @@ def test_source_files_become_typed_records(spark, tmp_path):
         (tmp_path / "landing" / name).write_text(text)
     records = rows_of(load_source_files(spark, f"{tmp_path}/landing", str(tmp_path)).orderBy("record_id"))
     assert [[value for value in record.values() if value is not None] for record in records] == [
-        ["district_conditions", 1, 1, 1, ' Hill, "old"', 800.5],
+        ["district_conditions", 1, 1, 1, ' A, "B"', 800.5],
         ["station_readings", 2, 1, NOON, 10.0],
         ["loan_history", 3, 2, date(2024, 7, 1), -5],
     ]
