@@ -79,7 +79,7 @@ class Stretches:
         for groups in portions(offsets, _WINDOWS_SPELLED_AT_ONCE):
             yield windows[offsets[groups.start] : offsets[groups.stop]]
 
-    def judge(self) -> tuple[np.ndarray, np.ndarray]:
+    def firsts_and_repeats(self) -> tuple[np.ndarray, np.ndarray]:
         """For each window, whether it is the first of its words here, and whether it repeats an earlier place.
 
         Hashes only pick the windows to look at. Those are sorted by their words and places, so the

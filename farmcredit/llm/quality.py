@@ -145,12 +145,12 @@ def quality_report(
 ) -> Column:
     """One expression for a struct of a text's ``counts``, the measures that ``failed``, and whether it is ``kept``."""
 
-    def judge(counts: Column) -> Column:
+    def rate(counts: Column) -> Column:
         broken = [F.when(threshold.is_broken(counts), threshold.measure) for threshold in thresholds]
         failed = F.filter(F.array(*broken).cast("array<string>"), lambda measure: measure.isNotNull())
         return F.struct(counts.alias("counts"), failed.alias("failed"), (F.size(failed) == 0).alias("kept"))
 
-    return _let(_let(text, lambda once: _counts(once, stop_words)), judge)
+    return _let(_let(text, lambda once: _counts(once, stop_words)), rate)
 
 
 def rate_quality(

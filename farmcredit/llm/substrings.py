@@ -57,7 +57,7 @@ class _Routing:
         A window that repeats one of the same batch is settled already. Only its place is sent on, in
         a parcel without words, so a bucket gets a passage once per batch however many copies exist.
         """
-        is_first, is_repeat = stretches.judge()
+        is_first, is_repeat = stretches.firsts_and_repeats()
         firsts, lengths, minimisers = stretches.runs(is_first, stretches.minimisers(self.phrase_width, self.frequent))
         buckets = scramble(minimisers) % self.n_buckets
         order = np.argsort(buckets, kind="stable")
@@ -83,13 +83,13 @@ class _Routing:
             room -= places[-1][:, LENGTH].sum()
             if room < 0:
                 stretches = Stretches(np.concatenate(places), texts, self.width)
-                survivors, repeats = (stretches.runs(chosen)[:2] for chosen in stretches.judge())
+                survivors, repeats = (stretches.runs(chosen)[:2] for chosen in stretches.firsts_and_repeats())
                 yield stretches.places_of(*repeats)
                 places, texts = [stretches.places_of(*survivors)], stretches.texts_of(*survivors)
                 room = max(self.bucket_words, places[0][:, LENGTH].sum())
         if places:
             stretches = Stretches(np.concatenate(places), texts, self.width)
-            yield stretches.places_of(*stretches.runs(stretches.judge()[1])[:2])
+            yield stretches.places_of(*stretches.runs(stretches.firsts_and_repeats()[1])[:2])
 
 
 def _pack_places(places: np.ndarray) -> bytes:
@@ -101,7 +101,7 @@ def _unpack_places(packed: bytes) -> np.ndarray:
     return np.frombuffer(packed, np.uint8).reshape(8 * len(PLACE_COLUMNS), -1).T.copy().view(np.int64)
 
 
-def _survey(texts: DataFrame, phrase_width: int) -> tuple[int, pd.Index]:
+def _frequent_phrases(texts: DataFrame, phrase_width: int) -> tuple[int, pd.Index]:
     """The number of words in the corpus, and the hashes of its most frequent phrases."""
 
     def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +141,7 @@ def find_repeats(docs: DataFrame, width: int = 20, bucket_words: int = 400_000)
         whole_text().alias("text"),
     )
     dictionary, texts, phrase_width = _compression_dictionary(texts), on_all_cores(texts), max(width // 5, 1)
-    n_words, frequent = _survey(texts, phrase_width)
+    n_words, frequent = _frequent_phrases(texts, phrase_width)
     n_buckets = max(n_words // bucket_words, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     routing = spark.sparkContext.broadcast(_Routing(width, phrase_width, n_buckets, bucket_words, frequent, dictionary))
 

@@ -76,7 +76,7 @@ def test_rules_need_neither_python_nor_a_shuffle(spark, small_dir):
     assert "Python" not in plan and "Exchange" not in plan
 
 
-def test_verdicts_agree_with_the_labels(spark, medium_dir):
+def test_decisions_agree_with_the_labels(spark, medium_dir):
     labels = spark.read.parquet(raw_path(medium_dir, "labels"))
     rated = jobs.rate_documents(spark, medium_dir).join(jobs.read_documents(spark, medium_dir), "doc_id")
     found = rows_of(rated.join(labels, "doc_id", "left"))

@@ -63,7 +63,7 @@ def test_colliding_hashes_remove_nothing(monkeypatch):
     monkeypatch.setattr(Words, "hashes", lambda words: np.zeros(len(words), np.uint64))
     batch = pa.record_batch({"doc_id": [2, 1], "text_hash": [0, 0], "text": ["a b c d", "x b c d"]})
     (stretches,) = Stretches.of_documents(batch, 3)
-    assert stretches.judge()[1].tolist() == [False, True, False, False]
+    assert stretches.firsts_and_repeats()[1].tolist() == [False, True, False, False]
 
 
 def test_empty_table_gives_no_rows(spark):
