@@ -56,6 +56,12 @@ def explain_assessments(spark: SparkSession, data_dir: str, model_path: str | No
     return explain(assessed).select("application_id", "tier", "score_band", "reasons", "recommendations", "explanation")
 
 
+def latest_assessments(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table that ``upsert_latest_assessment`` keeps."""
+    fold = partial(latest_with_change_kind, key="applicant_id", order=APPLICATION_ORDER)
+    return KeyedTable(spark, f"{output_dir}/latest_assessments", ["applicant_id"], fold)
+
+
 @job
 def upsert_latest_assessment(
     spark: SparkSession,
@@ -77,8 +83,7 @@ def upsert_latest_assessment(
     def assess_latest(delivery: DataFrame) -> DataFrame:
         return assess(latest_applications(delivery), forest).select(*columns)
 
-    fold = partial(latest_with_change_kind, key="applicant_id", order=APPLICATION_ORDER)
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/latest_assessments", ["applicant_id"], fold)
+    table = latest_assessments(spark, output_folder(spark, output_dir))
     if not table.exists():
         first, pending = split_at(pending, "received_at", [first_load_before])
         table.merge(as_first_load(assess_latest(first), "application_id"))

@@ -105,6 +105,12 @@ def farm_input_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def current_farms(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table that ``merge_farm_updates`` keeps."""
+    fold = partial(latest_with_change_kind, key="farmer_id", order=REPORT_ORDER)
+    return KeyedTable(spark, f"{output_dir}/current_farms", ["farmer_id"], fold)
+
+
 @job
 def merge_farm_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cut_offs: Sequence[str] = DELIVERY_CUT_OFFS
@@ -118,8 +124,7 @@ def merge_farm_updates(
     delivery, and every other is merged into what is stored. Once the table exists, ``data_dir``
     need only hold new reports, and only those are written.
     """
-    fold = partial(latest_with_change_kind, key="farmer_id", order=REPORT_ORDER)
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/current_farms", ["farmer_id"], fold)
+    table = current_farms(spark, output_folder(spark, output_dir))
     reports = read_raw(spark, data_dir, "farm_reports").where("farmer_id IS NOT NULL")
     deliveries = [delivery.select(*inputs.REPORT_COLUMNS) for delivery in split_at(reports, "received_at", cut_offs)]
     if not table.exists():

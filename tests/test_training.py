@@ -183,7 +183,7 @@ def test_fits_need_loans_and_some_need_both_outcomes(spark, tmp_path, empty_dir)
 
 def test_the_layout_of_a_training_set_does_not_depend_on_the_cores(spark, monkeypatch):
     monkeypatch.delattr(type(spark.sparkContext), "defaultParallelism")
-    cases = spark.range(40_000).selectExpr("id", "id % 2 AS outcome")
+    cases = spark.range(40_000, numPartitions=3).selectExpr("id", "id % 2 AS outcome")
     assert TrainingSet.of(cases, ["id"], "outcome").examples.selectExpr("spark_partition_id()").distinct().count() == 4
 
 
