@@ -120,7 +120,10 @@ def _frequent_phrases(texts: DataFrame, phrase_width: int) -> tuple[int, pd.Inde
 
 
 def _compression_dictionary(texts: DataFrame) -> bytes:
-    """A dictionary that keeps parcels small even where each holds few words. A tiny corpus gets none."""
+    """A dictionary that keeps parcels small even where each holds few words. A tiny corpus gets none.
+
+    It is trained on the openings of a bounded number of texts, which decides sizes but no result.
+    """
     samples = [row[0].encode() for row in texts.select(F.left("text", F.lit(2000))).take(_DICTIONARY_SAMPLES)]
     try:
         return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=64, d=6).as_bytes()
@@ -154,7 +157,9 @@ def find_repeats(docs: DataFrame, width: int = 20, bucket_words: int = 400_000)
         for places in routing.value.repeats(parcels):
             yield pa.record_batch(dict(zip(PLACE_COLUMNS, places.T)))
 
-    buckets = texts.mapInArrow(send, "bucket long, places binary, words binary").groupBy("bucket")
+    # What a batch settles by itself depends on its rows, so a retried task must form the same batches.
+    in_order = texts.sortWithinPartitions("doc_id", "text_hash")
+    buckets = in_order.mapInArrow(send, "bucket long, places binary, words binary").groupBy("bucket")
     spans = buckets.applyInArrow(count, ", ".join(f"{name} long" for name in PLACE_COLUMNS))
     return spans.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
 

@@ -19,6 +19,7 @@ from farmcredit.llm.corpus import on_all_cores, prepare_workers, whole_text
 Clause = frozenset[bytes]
 Query = list[Clause]
 
+_INDEX_SCHEMA = "segment long, trigram int, postings array<long>"
 _MAX_SPELLINGS = 16
 _EMPTY = frozenset([b""])
 _REPEATS = (syntax.MAX_REPEAT, syntax.MIN_REPEAT, syntax.POSSESSIVE_REPEAT)
@@ -123,7 +124,8 @@ def build_index(docs: DataFrame, trigrams: Sequence[int] | None = None) -> DataF
             )
 
     keyed = on_all_cores(docs.select(posting_key().alias("key"), whole_text().alias("text")))
-    return keyed.mapInArrow(index_segments, "segment long, trigram int, postings array<long>")
+    # The order makes a retried task form the same segments again.
+    return keyed.sortWithinPartitions("key").mapInArrow(index_segments, _INDEX_SCHEMA)
 
 
 def _satisfying_sql(query: Query) -> str:
@@ -141,7 +143,8 @@ def _satisfying_sql(query: Query) -> str:
 
 def search_index(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
     """The ``key`` of each row that satisfies a query that isn't empty, with the numbers of those ``queries``."""
-    entries = index.where(F.col("trigram").isin(trigrams_of(queries))).dropDuplicates(["segment", "trigram"])
+    asked_about = index.where(F.col("trigram").isin(trigrams_of(queries)))
+    entries = asked_about.repartition("segment").dropDuplicates(["segment", "trigram"])
     by_trigram = F.map_from_entries(F.collect_list(F.struct("trigram", "postings")))
     segments = entries.groupBy("segment").agg(by_trigram.alias("postings"))
     answers = F.array(*(F.expr(_satisfying_sql(query)) if query else F.array() for query in queries))
