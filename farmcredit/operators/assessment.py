@@ -1,7 +1,6 @@
 """Assessing and explaining loan forms. Rows are independent, so tables and streams work alike."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from farmcredit.functions import decisions, form, wording
 from farmcredit.models.forest import StoredForest

@@ -5,6 +5,7 @@ that stops midway thus leaves the earlier table readable, and nothing is ever ov
 """
 
 import json
+import math
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -21,7 +22,7 @@ COMMIT_FILE = "_commit.json"
 _WHOLE = "whole"
 _VERSION_NAME = re.compile(r"(\d{8})-(.+)")
 # The label of a version that replaces batches: how often they were compacted, and the number of the first.
-_COMPACTED = re.compile(r"compacted-(\d+)-from-(\d{8})")
+_COMPACTED = re.compile(r"compacted-(\d+)-from-(\d+)")
 
 _drafted_in_this_run: set[str] = set()
 
@@ -32,6 +33,7 @@ class Version:
 
     spark: SparkSession
     path: str
+    number: int
     label: str
 
     @property
@@ -40,9 +42,9 @@ class Version:
         return int(match[1]) if (match := _COMPACTED.fullmatch(self.label)) else 0
 
     @property
-    def first_number(self) -> str:
+    def first_number(self) -> int:
         """The number of the oldest version whose rows this one stands for."""
-        return match[2] if (match := _COMPACTED.fullmatch(self.label)) else self.path.rpartition("/")[2][:8]
+        return int(match[2]) if (match := _COMPACTED.fullmatch(self.label)) else self.number
 
     def is_committed(self) -> bool:
         """Whether the version was written to its end."""
@@ -65,22 +67,23 @@ class VersionedFolder:
         self.path = path
         self._folder = Folder(spark, path)
 
-    def _numbered(self) -> list[re.Match]:
-        return [match for match in map(_VERSION_NAME.fullmatch, self._folder.names()) if match]
+    def _versions(self) -> list[Version]:
+        """Oldest first, committed or not."""
+        matches = filter(None, map(_VERSION_NAME.fullmatch, self._folder.names()))
+        return [Version(self.spark, f"{self.path}/{match[0]}", int(match[1]), match[2]) for match in matches]
 
     def draft(self, label: str = _WHOLE) -> Version:
         """An unused version, numbered after all others, abandoned ones included."""
-        number = max((int(match[1]) for match in self._numbered()), default=0) + 1
-        version = Version(self.spark, f"{self.path}/{number:08d}-{label}", label)
+        number = max((version.number for version in self._versions()), default=0) + 1
+        version = Version(self.spark, f"{self.path}/{number:08d}-{label}", number, label)
         _drafted_in_this_run.add(version.path)
         return version
 
     def live_versions(self) -> list[Version]:
         """Newest first: the last commit of each label that isn't compacted, back to the last whole version."""
-        live, covered_from = {}, "~"
-        for match in reversed(self._numbered()):
-            version = Version(self.spark, f"{self.path}/{match[0]}", match[2])
-            if match[1] < covered_from and version.label not in live and version.is_committed():
+        live, covered_from = {}, math.inf
+        for version in reversed(self._versions()):
+            if version.number < covered_from and version.label not in live and version.is_committed():
                 live[version.label], covered_from = version, version.first_number
                 if version.label == _WHOLE:
                     break
@@ -88,19 +91,19 @@ class VersionedFolder:
 
     def superseded(self) -> list[str]:
         """The paths of versions that newer ones have replaced. Once their readers are done, they may be expired."""
-        live = [version.path for version in self.live_versions()]
-        paths = (f"{self.path}/{match[0]}" for match in self._numbered())
-        return [path for path in paths if live and path < live[0] and path not in live]
+        live = {version.number for version in self.live_versions()}
+        older = (version for version in self._versions() if version.number < max(live, default=0))
+        return [version.path for version in older if version.number not in live]
 
     def expire(self, keep: int) -> None:
         """Remove what this very run wrote before the last ``keep`` superseded whole versions.
 
         Those stay for readers that are still busy with them. Versions of earlier runs are never touched.
         """
-        superseded = self.superseded()
-        wholes = [*(path for path in superseded if path.endswith(f"-{_WHOLE}")), f"{self.path}/~"]
-        for path in _drafted_in_this_run.intersection(superseded):
-            if len(wholes) > keep and path < wholes[-1 - keep]:
+        for path in reversed(self.superseded()):
+            if keep:
+                keep -= path.endswith(f"-{_WHOLE}")
+            elif path in _drafted_in_this_run:
                 Folder(self.spark, path).remove()
                 _drafted_in_this_run.discard(path)
 
