@@ -22,7 +22,9 @@ def _within_parser_limits(payload: str) -> Column:
         return pa.array([text and plain_members(text, APPLICATION_FEATURES) for text in texts.to_pylist()], pa.string())
 
     is_long = F.octet_length(payload) > _PARSER_LIMIT
-    return F.when(is_long, cut_down(F.when(is_long, F.col(payload)))).otherwise(F.col(payload))
+    # Unless marked so, the optimizer merges this call with a later one and copies the parsing into every field.
+    short = cut_down.asNondeterministic()(F.when(is_long, F.col(payload)))
+    return F.when(is_long, short).otherwise(F.col(payload))
 
 
 def _enveloped(payload: str) -> Column:

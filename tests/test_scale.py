@@ -20,7 +20,9 @@ from farmcredit.plans.farm_gold import build_farm_gold
 from farmcredit.plans.farmer_report import plan_steps_to_target_score, rank_farm_actions
 from farmcredit.plans.layers import read_gold
 from farmcredit.plans.lending import drought_stress_test, score_at_loan_issue, shortlist_thin_file_farms
+from farmcredit.sources.raw import read_raw
 from farmcredit.sources.workspace import store
+from farmcredit.streaming.applications import answer_requests
 from tests.builders import action, frame
 from tests.expected import assert_same_rows, defined_table
 
@@ -55,6 +57,12 @@ def test_forms_are_scored_once_and_free_text_is_never_read(spark, small_dir, pla
     assert "first(luxury_assets_value" not in plan
 
 
+def test_a_payload_is_not_parsed_anew_for_every_field(spark, small_dir, plan_of):
+    forest = inputs.stored_forest(spark, small_dir, "approval", None)
+    plan = plan_of(answer_requests(read_raw(spark, small_dir, "application_requests"), forest))
+    assert (plan.count("sha2"), plan.count("from_json")) == (1, 3)
+
+
 def test_form_checks_reach_the_scan(spark, small_dir, plan_of):
     pushed = re.search(r"PushedFilters: (.*)ReadSchema", plan_of(inputs.decided_cases(spark, small_dir)))[1]
     assert "GreaterThanOrEqual(income_annum,100000)" in pushed
