@@ -111,7 +111,7 @@ def find_licenses(
     ``cues`` must match in every template, at least every 300 characters.
 
     A null or empty text has no notices. Ids may be null or repeated; rows with the same id and text
-    give their notices once. Other columns are ignored.
+    give their notices once. An empty table gives no rows, and other columns are ignored.
     """
     overlap = 2 * max(len(template.text) for template in templates) + 2 * _CUE_REACH
     notices = _confirmed(winning_templates(candidate_blocks(docs, cues, overlap), templates), templates, min_similarity)

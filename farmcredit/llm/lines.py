@@ -61,8 +61,8 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_documents: int =
     their number doesn't change the result.
 
     A null or empty text is one empty line. Rows that share an id count as one document, and so do
-    all rows without one, below every id; each row still gets its own result. Other columns stay,
-    unless they have the name of an added one.
+    all rows without one, below every id; each row still gets its own result. Texts of any length are
+    read whole, and an empty table gives no rows. Other columns stay, unless named like an added one.
     """
     spark = docs.sparkSession
     with scratch_folder(spark) as scratch:

@@ -7,7 +7,8 @@ their signatures, confirms survivors on their full sets, and returns only links
 
 First every node meets its likeliest partners in a single block. After that, only buckets whose
 members are neither connected nor compared yet need tiles. A huge group of near copies thus costs
-in proportion to its size, and yet every candidate pair is accounted for.
+in proportion to its size, and yet every candidate pair is accounted for. Only texts that share
+buckets without being linked have to meet block by block.
 """
 
 from collections.abc import Iterator
@@ -209,9 +210,11 @@ def find_near_duplicates(
 
     ``component_id`` is the smallest id that links lead to, the row's own included, and a row is kept
     if that is its id. A text that is null or has no words has no shingles and is linked with nothing.
-    Every row is judged by its own text, also where ids repeat. A null id counts as the largest, so it is
-    a ``component_id`` only in a group without ids. Other columns are ignored. ``block_bytes`` bounds
-    the text that a task holds, and has no bearing on the result.
+    Every row counts by its own whole text, also where ids repeat. A null id counts as the largest, so it
+    is a ``component_id`` only in a group without ids. A pair right at the threshold is linked. An empty
+    table gives no rows, and other columns are ignored.
+
+    ``block_bytes`` bounds the text that a task holds, and has no bearing on the result.
     """
     groups = _grouped_texts(docs, similarity, block_bytes)
     rows = docs.select(F.col("doc_id").cast("long"), digest(whole_text()).alias("digest"))

@@ -101,7 +101,8 @@ def pack_documents(
     Every sequence is full, except the last of each shard of about ``shard_bytes`` of text.
 
     A null or empty text is the end id alone. Every row is packed, also where ids are null or rows
-    repeated. Equal scores go to the smaller id. Other columns are ignored.
+    repeated. A long text runs on through as many sequences as it needs. Equal scores go to the smaller
+    id. An empty table gives no rows, and other columns are ignored.
     """
     spark = docs.sparkSession
     vocabulary = share_vocabulary(spark, vocabulary_file)

@@ -160,8 +160,8 @@ def rate_quality(
 
     Rows are rated where they are read, each on its own, so ids may be null or repeated. A null or
     empty text has counts of 0, and so too few words. No text is too long: the cost is that of
-    sorting its words. Other columns stay; an existing ``quality`` is replaced. For other languages
-    than those of ``STOP_WORDS``, pass their stop words.
+    sorting its words. A value right on a bound passes, and an empty table gives no rows. Other columns
+    stay; an existing ``quality`` is replaced. For languages outside ``STOP_WORDS``, pass their stop words.
     """
     return on_all_cores(docs).withColumn("quality", quality_report(whole_text(), thresholds, stop_words))
 

@@ -95,8 +95,9 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Da
     trigram index names for it, or on all if it has no mandatory trigram. ``index`` may be a stored
     ``build_index`` of the same rows.
 
-    A null or empty text has no secrets. Each row gets its own result, also where ids are null or
-    repeated. Other columns stay; an existing ``secrets`` is replaced.
+    A null or empty text has no secrets, and a long one is searched whole. Each row gets its own result,
+    also where ids are null or repeated, and an empty table gives no rows. Other columns stay; an existing
+    ``secrets`` is replaced.
     """
     found = F.col("doc").withField("secrets", F.col("findings.spans"))
     return _verified(docs, rules, index).select(found.alias("doc")).select("doc.*")

@@ -182,8 +182,8 @@ def drop_repeated_passages(docs: DataFrame, width: int = 20, bucket_words: int =
 
     A null or empty text has no words, and a text shorter than a window loses none. Rows without an
     id come after all others. Rows with the same id and text are one document and get the same result;
-    different texts under one id are ordered by their hash. Other columns stay, except any named
-    ``deduplicated``.
+    different texts under one id are ordered by their hash. A very long text is taken in overlapping
+    stretches, and an empty table gives no rows. Other columns stay, except any named ``deduplicated``.
     """
     spans = F.collect_set(F.struct("start", "length")).alias("deduplicated")
     found = store(find_repeats(docs, width, bucket_words).groupBy("doc_id", "text_hash").agg(spans))

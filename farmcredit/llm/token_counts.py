@@ -22,7 +22,8 @@ def count_tokens(docs: DataFrame, vocabulary_file: str) -> DataFrame:
 
     No token is added at either end. A special string that the vocabulary defines counts as one
     token. Rows are counted where they are read, each on its own, so ids may be null or repeated.
-    A null or empty text has 0 tokens. Other columns stay; an existing ``n_tokens`` is replaced.
+    A null or empty text has 0 tokens, a long one is never cut, and an empty table gives no rows.
+    Other columns stay; an existing ``n_tokens`` is replaced.
     """
     vocabulary = share_vocabulary(docs.sparkSession, vocabulary_file)
 

@@ -66,18 +66,19 @@ class MergeRules:
         symbols, end = sequence.tolist(), len(sequence)
         before, after = list(range(-1, end)), list(range(1, end + 1))
 
-        def rank_at(place: int) -> int:
-            if place < 0 or symbols[place] == _GONE or after[place] == end:
-                return _NO_MERGE
-            return self._rank_by_key.get(symbols[place] << 32 | symbols[after[place]], _NO_MERGE)
+        def ticket(place: int) -> int:
+            """The rank of the pair that begins at a place, and below it the place, so that tickets sort by both."""
+            is_pair = symbols[place] != _GONE and after[place] < end
+            key = symbols[place] << 32 | symbols[after[place]] if is_pair else None
+            return self._rank_by_key.get(key, _NO_MERGE) << 32 | place
 
-        waiting = sorted((rank_at(place), place) for place in range(end))
-        while waiting[0][0] != _NO_MERGE:
-            rank, place = heapq.heappop(waiting)
-            if rank == rank_at(place):
+        waiting = sorted(map(ticket, range(end)))
+        while (first := heapq.heappop(waiting)) >> 32 != _NO_MERGE:
+            rank, place = divmod(first, 2**32)
+            if first == ticket(place):
                 absorbed = after[place]
                 symbols[place], symbols[absorbed] = int(self._results[rank]), _GONE
                 after[place], before[after[absorbed]] = after[absorbed], place
-                for changed in (before[place], place):
-                    heapq.heappush(waiting, (rank_at(changed), changed))
+                for changed in {max(before[place], 0), place}:
+                    heapq.heappush(waiting, ticket(changed))
         sequence[:] = symbols
