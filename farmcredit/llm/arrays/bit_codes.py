@@ -1,7 +1,7 @@
 """One-bit codes of randomly rotated vectors, after Gao and Long, "RaBitQ" (SIGMOD 2024)."""
 
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 
@@ -35,12 +35,6 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(_lengths(vectors), np.finfo(float).tiny)[..., None]
 
 
-def cosines(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Exact cosines in double precision. Equal vectors get equal results wherever they stand."""
-    vectors, query = _tamed(vectors), _tamed(query)
-    return (vectors * query).sum(axis=-1) / (_lengths(vectors) * _lengths(query))
-
-
 @dataclass(frozen=True)
 class CodedBlock:
     """Vectors, each coded by the signs of its rotated residual from the block's ``centroid``.
@@ -65,6 +59,16 @@ class CodedBlock:
         corrections = np.stack([_lengths(residuals), residuals @ centroid, fit])
         return cls(vec_ids, vectors, centroid, _packed(rotated > 0), corrections)
 
+    @cached_property
+    def _originals(self) -> tuple[np.ndarray, np.ndarray]:
+        vectors = _tamed(self.vectors)
+        return vectors, _lengths(vectors)
+
+    def _cosines(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Exact cosines in double precision. Equal vectors get equal results wherever they stand."""
+        (vectors, lengths), query = self._originals, _tamed(query)
+        return (vectors[rows] * query).sum(axis=1) / (lengths[rows] * _lengths(query))
+
     def estimate(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every vector's cosine with the query as estimated from bit counts, and the standard error of that."""
         unit = _directions(_tamed(query))
@@ -82,15 +86,17 @@ class CodedBlock:
     def nearest(self, query_id: int, query: np.ndarray, k: int, confidence: float) -> tuple[np.ndarray, np.ndarray]:
         """Ids and exact cosines of the ``k`` nearest vectors other than the query's own.
 
-        The best estimates are scored exactly and set a bar. Any other vector is reranked only if its
-        estimate is within ``confidence`` standard errors of that bar.
+        Vectors are reranked in growing batches, those with the highest upper bound first. That bound is
+        ``confidence`` standard errors above the estimate, and a vector is skipped once ``k`` exact scores beat it.
         """
         estimates, errors = self.estimate(query)
-        rows = np.flatnonzero(self.vec_ids != query_id)
-        if len(rows) > 4 * k:
-            promising = rows[np.argpartition(-estimates[rows], 4 * k)[: 4 * k]]
-            bar = np.sort(cosines(self.vectors[promising], query))[-k]
-            rows = np.union1d(promising, rows[(estimates + confidence * errors)[rows] >= bar - _ROUNDING_SLACK])
-        scores = cosines(self.vectors[rows], query)
-        best = np.lexsort([self.vec_ids[rows], -scores])[:k]
-        return self.vec_ids[rows[best]], scores[best]
+        bounds = estimates + confidence * errors + _ROUNDING_SLACK
+        waiting, size = np.flatnonzero(self.vec_ids != query_id), 16 * k
+        rows, scores = waiting[:0], np.empty(0)
+        while len(waiting):
+            waiting = waiting[np.argpartition(-bounds[waiting], min(size, len(waiting) - 1))]
+            rows, scores = np.append(rows, waiting[:size]), np.append(scores, self._cosines(waiting[:size], query))
+            best = np.lexsort([self.vec_ids[rows], -scores])[:k]
+            rows, scores, waiting = rows[best], scores[best], waiting[size:]
+            waiting, size = waiting[bounds[waiting] >= scores[-1]], 4 * size
+        return self.vec_ids[rows], scores
