@@ -39,6 +39,11 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out an input that is too small to be read by every core. Larger ones stay where they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from farmcredit.llm.corpus import on_all_cores, prepare_workers, whole_text
+from farmcredit.llm.corpus import on_all_cores, prepare_workers, shuffle_partitions, whole_text
 from farmcredit.llm.license_templates import CATEGORIES, CUES, TEMPLATES, Template
 from farmcredit.llm.wordings import compressible, compressor, occurrences
 
@@ -50,7 +50,9 @@ def candidate_blocks(docs: DataFrame, cues: str, overlap: int) -> DataFrame:
         return pa.array([list(_around_cues(text, cues, overlap)) for text in cued.to_pylist()], _BLOCKS)
 
     texts = on_all_cores(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"))
-    return texts.select(*_ROW_KEY, F.inline(cut_blocks(whole_text()))).distinct()
+    blocks = texts.select(*_ROW_KEY, F.inline(cut_blocks(whole_text()))).distinct()
+    # Blocks are small but costly, so Spark, which goes by bytes, would give them too few tasks.
+    return blocks.repartition(shuffle_partitions(docs.sparkSession), *_ROW_KEY, "block_start")
 
 
 def winning_templates(blocks: DataFrame, templates: Sequence[Template]) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator, Sequence
 from difflib import Match, SequenceMatcher
+from functools import lru_cache
 
 import zstandard
 
@@ -13,10 +14,11 @@ _SPELLINGS = {"licence": "license", "licenced": "licensed", "version": "", "v":
 _DENIAL = re.compile(r"\b(not|never|no longer) (\w+ )?(under|licensed)$")
 
 
-def placed_words(text: str) -> list[tuple[str, int, int]]:
+@lru_cache(maxsize=256)
+def placed_words(text: str) -> tuple[tuple[str, int, int], ...]:
     """Words with their places, without regard to case, punctuation, layout and the way a version is written."""
     matches = ((match[0].lower().removesuffix(".0"), *match.span()) for match in _WORD.finditer(text))
-    return [(word, *span) for spelled, *span in matches if (word := _SPELLINGS.get(spelled, spelled))]
+    return tuple((word, *span) for spelled, *span in matches if (word := _SPELLINGS.get(spelled, spelled)))
 
 
 def compressible(text: str) -> bytes:
