@@ -93,7 +93,7 @@ def encode_texts(
 
     A text that fits into one chunk has no seam, so it is its own piece and is never shuffled.
     A null or empty text has no ids. Every row gives one row, also where ids are null or repeated.
-    Other columns are ignored.
+    Of equal ranks the leftmost merges first. An empty table gives no rows. Other columns are ignored.
     """
     if not MIN_OVERLAP_BYTES <= overlap_bytes <= chunk_bytes // 2:
         raise ValueError(f"the overlap must be from {MIN_OVERLAP_BYTES} bytes to half a chunk")
@@ -126,11 +126,14 @@ def decode_tokens(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
     """
     vocabulary = share_vocabulary(encoded.sparkSession, vocabulary_file)
 
-    @F.arrow_udf("binary")
+    # Spark chains this call to an encoding right before it, and would encode twice if it needed the ids apart.
+    @F.arrow_udf("token_ids array<int>, content binary")
     def decode(lists: pa.Array) -> pa.Array:
         tokens, ids = vocabulary.value.tokens, lists.values
         known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
         spelled = pa.ListArray.from_arrays(lists.offsets, tokens.take(known))
-        return pc.if_else(lists.is_valid(), pc.binary_join(spelled, b""), None)
+        content = pc.if_else(lists.is_valid(), pc.binary_join(spelled, b""), None)
+        return pa.StructArray.from_arrays([lists, content], ["token_ids", "content"])
 
-    return encoded.withColumn("decoded", decode("token_ids"))
+    both = encoded.withColumn("decoded", decode("token_ids"))
+    return both.withColumns({"token_ids": F.col("decoded.token_ids"), "decoded": F.col("decoded.content")})

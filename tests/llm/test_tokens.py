@@ -15,7 +15,7 @@ from farmcredit.llm.encoding import decode_tokens, encode_texts
 from farmcredit.llm.token_counts import count_tokens, surviving_symbols
 from farmcredit.llm.tokenizer.vocabulary import read_vocabulary, vocabulary_path
 from tests.expected import by_key, rows_of
-from tests.llm.samples import assert_other_columns_stay, documents, odd_rows, tally, with_clashing_columns
+from tests.llm.samples import assert_other_columns_stay, documents, odd_rows, plan_of, tally, with_clashing_columns
 
 FRAGMENTS = [
     *["'", "'s", "'re", "'ll", "'ve", "'d", "'m", "'t", "'S", "r", "e", "l", "the", "é", "漢", "किसान", "𝐀", "🌾"],
@@ -95,3 +95,8 @@ def test_jobs_digest_every_sample_document(spark, small_dir, ids_by_ranks, ids_b
         digests = [hashlib.sha256(content.encode()).hexdigest() for content in (",".join(map(str, ids)), text)]
         assert list(encodings[doc_id].values()) == [doc_id, len(ids), *digests]
         assert list(counts[doc_id].values()) == [doc_id, len(text.encode()), n_tokens, n_tokens > 1024]
+
+
+def test_texts_are_encoded_once_on_their_way_to_being_decoded(spark, small_dir):
+    calls = plan_of(jobs.encode_documents(spark, small_dir)).count("encode(")
+    assert calls == len(["texts of one chunk", "stitched pieces"])
