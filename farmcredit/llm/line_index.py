@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farmcredit.llm.corpus import shuffle_partitions
 from farmcredit.sources.tables import VersionedFolder
 
 _RUN_SCHEMA = "line_hash binary, keeper bigint"
@@ -35,12 +36,9 @@ class LineIndex:
         self._spark, self._fan_in = spark, fan_in
         self._versions = VersionedFolder(spark, path)
         state = self._versions.current().notes() if self._versions.exists() else {}
-        self._buckets = state.get("buckets", self._shuffle_partitions())
+        self._buckets = state.get("buckets", shuffle_partitions(self._spark))
         self.levels: list[list[str]] = state.get("levels", [[]])
 
-    def _shuffle_partitions(self) -> int:
-        return int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-
     def _runs(self) -> list[str]:
         return [run for level in self.levels for run in level]
 
@@ -81,7 +79,7 @@ class LineIndex:
         """Take in a batch of (``line_hash``, ``doc_id``): the hashes that no run has become a new run."""
         self.compact()
         unseen = lines.groupBy("line_hash").agg(F.max("doc_id").alias("keeper"))
-        if self._buckets != self._shuffle_partitions():
+        if self._buckets != shuffle_partitions(self._spark):
             unseen = unseen.repartition(self._buckets, "line_hash")
         with self._tables(self._runs()) as tables:
             for table in reversed(tables):
