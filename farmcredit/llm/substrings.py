@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from farmcredit.llm.arrays.ragged import changes, offsets_of, scramble
 from farmcredit.llm.arrays.stretches import LENGTH, PLACE_COLUMNS, Stretches
 from farmcredit.llm.arrays.words import Words
-from farmcredit.llm.corpus import attach_findings, on_all_cores, prepare_workers, whole_text
+from farmcredit.llm.corpus import attach_findings, on_all_cores, prepare_workers, shuffle_partitions, whole_text
 from farmcredit.sources.workspace import store
 
 _NO_ID = 2**63 - 1
@@ -30,6 +30,7 @@ _FREQUENT_IN_CORPUS = 1000
 _MAX_FREQUENT_PHRASES = 2**18
 _DICTIONARY_BYTES = 2**16
 _DICTIONARY_SAMPLES = 1000
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -145,7 +146,7 @@ def find_repeats(docs: DataFrame, width: int = 20, bucket_words: int = 400_000)
     )
     dictionary, texts, phrase_width = _compression_dictionary(texts), on_all_cores(texts), max(width // 5, 1)
     n_words, frequent = _frequent_phrases(texts, phrase_width)
-    n_buckets = max(n_words // bucket_words, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_buckets = max(n_words // bucket_words, 2 * shuffle_partitions(spark))
     routing = spark.sparkContext.broadcast(_Routing(width, phrase_width, n_buckets, bucket_words, frequent, dictionary))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,6 +165,17 @@ def find_repeats(docs: DataFrame, width: int = 20, bucket_words: int = 400_000)
     return spans.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
 
 
+def _store_and_free_shuffles(rows: DataFrame) -> DataFrame:
+    """Have Spark drop the super-k-mers as soon as the spans are stored, and not at some later garbage collection."""
+    settings = rows.sparkSession.conf
+    earlier = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, True)
+    try:
+        return store(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, earlier)
+
+
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     words, found = Words(texts), spans.flatten()
     starts = words.offsets[pc.list_parent_indices(spans).to_numpy()] + found.field("start").to_numpy()
@@ -186,7 +198,7 @@ def drop_repeated_passages(docs: DataFrame, width: int = 20, bucket_words: int =
     stretches, and an empty table gives no rows. Other columns stay, except any named ``deduplicated``.
     """
     spans = F.collect_set(F.struct("start", "length")).alias("deduplicated")
-    found = store(find_repeats(docs, width, bucket_words).groupBy("doc_id", "text_hash").agg(spans))
+    found = _store_and_free_shuffles(find_repeats(docs, width, bucket_words).groupBy("doc_id", "text_hash").agg(spans))
     cut_out = F.arrow_udf(_cut_out, "n_words long, n_removed long, kept_text string")
     marked = attach_findings(on_all_cores(docs), found, "deduplicated")
     return marked.withColumn("deduplicated", cut_out(whole_text(), "deduplicated"))
