@@ -1,5 +1,6 @@
 """Quality rules: a table of thresholds, compiled into one projection of built-in Spark functions."""
 
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -70,18 +71,33 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _repeated_starts(windows: Column) -> Column:
-    """In rising order, the places of the windows that sort next to an equal one."""
+def _with_a_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose ``key`` another has too. Entries must sort by their key first."""
 
     def beside_equal(ordered: Column) -> Column:
         def has_twin(entry: Column, rank: Column) -> Column:
-            before, after = F.get(ordered, rank - 1), F.get(ordered, rank + 1)
-            return (entry["words"] == before["words"]) | (entry["words"] == after["words"])
+            return (key(entry) == key(F.get(ordered, rank - 1))) | (key(entry) == key(F.get(ordered, rank + 1)))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        return F.filter(ordered, has_twin)
 
-    numbered = F.transform(windows, lambda words, start: F.struct(words.alias("words"), start.alias("start")))
-    return _let(F.sort_array(numbered), beside_equal)
+    return _let(F.sort_array(entries), beside_equal)
+
+
+def _repeated_starts(words: Column, hashes: Column) -> Column:
+    """In rising order, the places of the windows that occur twice or more.
+
+    Half of a window's hash and its place fit into one number. Sorting those numbers picks the few
+    windows that are worth spelling out, and their words decide.
+    """
+
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        window = F.concat_ws(" ", *(words[start + step] for step in range(_WINDOW)))
+        return F.struct(window.alias("words"), start.alias("start"))
+
+    numbers = F.transform(hashes, lambda window_hash, start: F.shiftleft(window_hash, 32) + start)
+    suspects = F.transform(_with_a_twin(numbers, lambda number: F.shiftright(number, 32)), spelled)
+    return F.sort_array(_with_a_twin(suspects, lambda suspect: suspect["words"])["start"])
 
 
 def _covered_words(starts: Column) -> Column:
@@ -91,41 +107,45 @@ def _covered_words(starts: Column) -> Column:
 
 
 def _window_hashes(words: Column) -> Column:
-    """A hash of the five words from each place on, put together from those of two and of four."""
+    """A hash of each window, in order of place. There must be at least one."""
+    starts = F.sequence(F.lit(0), F.size(words) - _WINDOW)
+    return F.transform(starts, lambda start: F.xxhash64(*(words[start + step] for step in range(_WINDOW))))
 
-    def followed_by(head: Column, tail: Column, distance: int) -> Column:
-        return F.zip_with(head, F.slice(tail, distance + 1, F.size(tail)), lambda one, other: F.xxhash64(one, other))
 
-    return _let(followed_by(words, words, 1), lambda twos: followed_by(followed_by(twos, twos, 2), words, 4))
+def _repeat_words(words: Column) -> Column:
+    """How many words lie in a window that occurs twice or more. A text whose hashes all differ is never sorted."""
 
+    def covered(hashes: Column) -> Column:
+        may_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(may_repeat, _let(_repeated_starts(words, hashes), _covered_words)).otherwise(0)
 
-def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Windows are spelled out only if their hashes repeat."""
-    starts = F.sequence(F.lit(0), F.size(words) - _WINDOW)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", *(words[at + step] for step in range(_WINDOW))))
-    may_repeat = (F.size(words) > _WINDOW) & (F.size(F.array_distinct(_window_hashes(words))) < F.size(words))
-    return F.when(may_repeat, _let(_repeated_starts(windows), _covered_words)).otherwise(0)
+    return F.when(F.size(words) > _WINDOW, _let(_window_hashes(words), covered)).otherwise(0)
 
 
 def _ends_in_ellipsis(line: Column) -> Column:
     return F.right(line, F.lit(8)).rlike(r"(\.\.\.|…)\s*\z")
 
 
+def _without(text: Column, character_class: str) -> Column:
+    return F.regexp_replace(text, f"[{character_class}]+", "")
+
+
 def _counts(text: Column, stop_words: Sequence[str]) -> Column:
-    """A struct of all counts of a text. Lines count only if they have a word."""
+    """A struct of all counts of a text. Lines count only if they have a word.
 
-    def characters(kind: str) -> Column:
-        return F.length(F.regexp_replace(text, f"[^{kind}]+", ""))
+    Kinds of characters are looked up only in the ``unusual`` ones: those other than a to z and white space.
+    """
 
     def count_parts(parts: Column) -> Column:
-        words, lines = parts["words"], parts["lines"]
+        words, lines, unusual = parts["words"], parts["lines"], parts["unusual"]
+        word_chars = F.length(F.concat_ws("", words))
         spellings = sorted({spelling for word in stop_words for spelling in (word, word.capitalize(), word.upper())})
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": characters("#*$%&|<>"),
-            "n_letters": characters(r"\p{L}\p{M}"),
-            "n_capitals": characters(r"\p{Lu}"),
+            "word_chars": word_chars,
+            "n_symbols": F.length(_without(unusual, "^#*$%&|<>")),
+            "n_letters": word_chars - F.length(_without(unusual, r"\p{L}\p{M}")),
+            "n_capitals": F.length(_without(unusual, r"^\p{Lu}")),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
             "n_repeat_words": _repeat_words(words),
             "n_lines": F.size(lines),
@@ -137,7 +157,8 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
 
     all_words = F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
     filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return _let(F.struct(all_words.alias("words"), filled_lines.alias("lines")), count_parts)
+    unusual = _without(text, string.ascii_lowercase + string.whitespace)
+    return _let(F.struct(all_words.alias("words"), filled_lines.alias("lines"), unusual.alias("unusual")), count_parts)
 
 
 def quality_report(

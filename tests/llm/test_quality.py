@@ -1,8 +1,11 @@
 """The compiled quality rules count like a plain loop, and tell junk from prose."""
 
 import random
+import unicodedata
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from farmcredit.llm import jobs
 from farmcredit.llm.quality import Threshold, keep_good_documents, rate_quality
 from farmcredit.sources.raw import raw_path
@@ -44,6 +47,21 @@ def test_counts_equal_a_plain_loop(spark):
     assert_other_columns_stay(found, "quality")
 
 
+def test_letters_and_capitals_of_any_script_are_counted(spark):
+    texts = ["Ab1 ÉÇ\tß\u0301-\x0bΩω 漢字\xa0🌾 #Z", "plain words", "12 !?", ""]
+    for row in rows_of(rate_quality(documents(spark, list(enumerate(texts))))):
+        kinds, counts = list(map(unicodedata.category, row["text"])), row["quality"]["counts"]
+        assert counts["n_letters"] == sum(kind[0] in "LM" for kind in kinds)
+        assert counts["n_capitals"] == kinds.count("Lu")
+
+
+def test_colliding_hashes_repeat_no_window(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *words: F.lit(-1).cast("long"))
+    texts = [prose(1, 30), f"{prose(2, 30)} {prose(2, 7)}"]
+    found = rows_of(rate_quality(documents(spark, list(enumerate(texts)))).orderBy("doc_id"))
+    assert [row["quality"]["counts"]["n_repeat_words"] for row in found] == [0, 14]
+
+
 def test_each_rule_names_the_text_that_breaks_it(spark):
     clean = prose(0, 120, line_words=10)
     texts = {
