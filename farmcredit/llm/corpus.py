@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farmcredit.operators.joins import MAX_SPREAD, salted_join
-from farmcredit.sources.workspace import ship_library
+from farmcredit.sources.workspace import ship_library, store
 
 WORD = r"[^\x20\x09-\x0D]+"
 BATCH_BYTES = 4 * 2**20
@@ -44,11 +44,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _leaves_cores_idle(rows: DataFrame) -> bool:
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size < rows.sparkSession.sparkContext.defaultParallelism * BATCH_BYTES
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out an input that is too small to be read by every core. Larger ones stay where they are."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if size < cores * BATCH_BYTES else rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if _leaves_cores_idle(rows) else rows
+
+
+def stored_on_all_cores(rows: DataFrame, folder: str) -> DataFrame:
+    """``on_all_cores`` ahead of a costly filter, which Spark would apply before dealing out rows that aren't stored."""
+    return store(on_all_cores(rows), folder) if _leaves_cores_idle(rows) else rows
 
 
 def attach_findings(docs: DataFrame, findings: DataFrame, column: str) -> DataFrame:
