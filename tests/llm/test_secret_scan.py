@@ -9,6 +9,7 @@ import pytest
 from farmcredit.llm import jobs
 from farmcredit.llm.secret_scan import PLACEHOLDER, RULES, SecretRule, find_secrets, redact_secrets
 from farmcredit.llm.trigrams import build_index, posting_key, search_index, trigram_query
+from farmcredit.operators import joins
 from farmcredit.sources.workspace import store
 from tests.expected import by_key, rows_of
 from tests.llm.samples import assert_other_columns_stay, documents, odd_rows, prose, with_clashing_columns
@@ -121,3 +122,13 @@ def test_job_digests_the_base_spans(spark, medium_dir):
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert (row["spans"], row["base_sha256"]) == (listed, hashlib.sha256(listed.encode()).hexdigest())
         assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in jobs.BASE_SECRET_KINDS)
+
+
+def test_candidates_too_many_to_broadcast_reach_every_copy_of_a_row(spark, monkeypatch, settings):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [*odd_rows(), (9, MADE_UP["access"]), *[(None, MADE_UP["assign"])] * 300]
+    found = rows_of(find_secrets(with_clashing_columns(documents(spark, rows))))
+    assert len(found) == len(rows)
+    assert all([tuple(span.values()) for span in row["secrets"]] == plain_spans(row["text"]) for row in found)
+    assert_other_columns_stay(found, "secrets")
