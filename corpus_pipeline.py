@@ -7,6 +7,7 @@ An empty table passes through all of them as an empty table.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farmcredit.llm.corpus import stored_on_all_cores
 from farmcredit.llm.jobs import TRAINING_VOCABULARY, read_documents, with_checksums
 from farmcredit.llm.lines import without_shared_lines
 from farmcredit.llm.near_duplicates import drop_near_duplicates
@@ -63,9 +64,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet and read again by the next."""
-    docs = read_documents(spark, sf_dir)
     *earlier, (_, last_stage) = STAGES
     with scratch_folder(spark) as scratch:
+        docs = stored_on_all_cores(read_documents(spark, sf_dir), scratch)
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir), scratch)
         return store(last_stage(spark, docs, sf_dir))
