@@ -87,11 +87,17 @@ def _rejection_steps() -> Column:
     return F.concat_ws("\n", *lines, F.when(F.expr(f"reasons = '{DEFAULT_REASON}'"), defaults))
 
 
+def quoted_figures() -> dict[str, Column]:
+    """The figures that an assessed form's ``explanation`` quotes, whichever its tier. An error quotes none."""
+    texts = {"_quoted_confidence": format_percent("confidence"), "_quoted_ratio": format_ratio("loan_to_income")}
+    return {name: F.when(F.expr("tier != 'error'"), text) for name, text in texts.items()}
+
+
 def explanation() -> Column:
-    """The rule-based explanation of an assessed form that has its ``score_band`` and ``reasons``."""
-    ratio = format_ratio("loan_to_income")
+    """The rule-based explanation of an assessed form with its ``score_band``, ``reasons`` and ``quoted_figures``."""
+    ratio = F.col("_quoted_ratio")
     values = {
-        "confidence": format_percent("confidence"),
+        "confidence": F.col("_quoted_confidence"),
         "ratio": ratio,
         "income": format_money("income_annum"),
         "issues": _rejection_issues(ratio),

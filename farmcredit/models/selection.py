@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from farmcredit.domain import RISK_FEATURES
 from farmcredit.functions.decisions import prediction
 from farmcredit.models.runs import RunTable, Trial, trial_id
-from farmcredit.models.trees import RANDOM_FOREST, TrainingSet, TreeModel, TreeSettings
+from farmcredit.models.trees import RANDOM_FOREST, TrainingSet, TreeModel, TreeSettings, fit_together, sharing_a_fit
 from farmcredit.operators.metrics import classification_metrics, risk_metrics
 from farmcredit.operators.outcomes import as_weighted_cases, is_held_out
 from farmcredit.session import map_concurrently
@@ -19,6 +19,14 @@ from farmcredit.sources.tables import VersionedFolder
 BEST_MODEL_MARK = "best_default_model"
 IN_SERVICE_MARK = "default_model_in_service"
 
+# Every running fit caches its own copy of the cases, at a few hundred bytes each.
+_CACHED_CASES_PER_CORE = 1_000_000
+
+
+def _fits_at_once(spark: SparkSession, cases: int) -> int:
+    """Small fits need company to keep the cores busy. Large ones would push each other's caches out to disk."""
+    return math.ceil(_CACHED_CASES_PER_CORE * spark.sparkContext.defaultParallelism / max(cases, 1))
+
 
 def loan_training_set(outcomes: DataFrame, features: Sequence[str] = RISK_FEATURES) -> TrainingSet:
     """The training set in which every loan counted in ``outcomes`` weighs the same."""
@@ -120,15 +128,21 @@ def cross_validate(
 
     training_sets = map_concurrently(spark, prepare, range(folds))
 
-    def validate(task: tuple[TreeSettings, int]) -> FoldResult:
-        settings, fold = task
+    def validate(task: tuple[list[TreeSettings], int]) -> list[FoldResult]:
+        group, fold = task
         training, tested = training_sets[fold], cases.where(f"fold = {fold}")
         if not training.size:
-            return FoldResult(settings, fold, 0, tested.count())
-        rating = rate_on_cases(settings.fit(training), tested, label)
-        return FoldResult(settings, fold, training.size, rating.cases, rating.accuracy, rating.f1, rating.weighted_f1)
-
-    return map_concurrently(spark, validate, [(settings, fold) for settings in candidates for fold in range(folds)])
+            return [FoldResult(settings, fold, 0, tested.count()) for settings in group]
+        ratings = [rate_on_cases(model, tested, label) for model in fit_together(group, training)]
+        return [
+            FoldResult(settings, fold, training.size, rating.cases, rating.accuracy, rating.f1, rating.weighted_f1)
+            for settings, rating in zip(group, ratings)
+        ]
+
+    tasks = [(group, fold) for group in sharing_a_fit(candidates, features) for fold in range(folds)]
+    at_once = _fits_at_once(spark, max((training.size for training in training_sets), default=0))
+    results = [result for rated in map_concurrently(spark, validate, tasks, at_once) for result in rated]
+    return sorted(results, key=lambda result: (candidates.index(result.settings), result.fold))
 
 
 def mean_metrics(results: Sequence[FoldResult], settings: TreeSettings) -> dict[str, float]:

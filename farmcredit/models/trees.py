@@ -1,9 +1,11 @@
 """Training, saving and applying tree ensembles with Spark ML."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 
+import pyarrow as pa
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farmcredit.sources.tables import Version, VersionedFolder
-from farmcredit.sources.workspace import materialize
+from farmcredit.sources.workspace import materialize, scratch_folder
 
 RANDOM_FOREST, BOOSTED_TREES = FAMILIES = ("random_forest", "boosted_trees")
 _MODEL_CLASSES = {RANDOM_FOREST: RandomForestClassificationModel, BOOSTED_TREES: GBTClassificationModel}
@@ -25,6 +27,10 @@ _MODEL_CLASSES = {RANDOM_FOREST: RandomForestClassificationModel, BOOSTED_TREES:
 _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 2_500, 2_000_000
 # Declaring both classes saves a pass, and keeps two probabilities where only one outcome occurs.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# Spark ML grows a whole level of a forest in one pass while the level's class counts fit into this much memory.
+_LEVEL_BYTES, _BYTES_PER_BIN = 256 * 2**20, 16
+_NO_SPLIT = {"featureIndex": -1, "leftCategoriesOrThreshold": [], "numCategories": -1}
+_LEAF = {"gain": -1.0, "leftChild": -1, "rightChild": -1, "split": _NO_SPLIT}
 
 
 class ModelNotFoundError(LookupError):
@@ -114,6 +120,58 @@ class TreeSettings:
         return TreeModel(estimator.fit(training.examples), self, training.features)
 
 
+def sharing_a_fit(candidates: Sequence[TreeSettings], features: Sequence[str]) -> list[list[TreeSettings]]:
+    """Divide candidates into the groups that ``fit_together`` takes.
+
+    Forests that differ only in depth draw the same samples and features as long as they grow level by level, so
+    the shallower are the tops of the deepest. Boosted trees share nothing, as each corrects the whole ones before it.
+    """
+    groups = defaultdict(list)
+    for settings in candidates:
+        widest_level = settings.num_trees * 2**settings.max_depth * len(features) * settings.max_bins * _BYTES_PER_BIN
+        is_nested = settings.family == RANDOM_FOREST and widest_level <= _LEVEL_BYTES
+        groups[replace(settings, max_depth=0) if is_nested else settings].append(settings)
+    return list(groups.values())
+
+
+def fit_together(group: Sequence[TreeSettings], training: TrainingSet) -> list["TreeModel"]:
+    """The model that each candidate's own ``fit`` gives, for the passes over the data that the deepest takes."""
+    deepest = max(group, key=lambda settings: settings.max_depth).fit(training)
+    spark = training.examples.sparkSession
+    return [deepest if settings == deepest.settings else _top_of_forest(spark, deepest, settings) for settings in group]
+
+
+def _top_of_tree(nodes: Mapping[int, dict], depth: int, root: int = 0, first_id: int = 0) -> list[dict]:
+    """The saved nodes down to ``depth`` below ``root``, numbered in preorder.
+
+    As in a fitted tree, two leaves that predict the same class merge into their parent.
+    """
+    node = nodes[root] | {"id": first_id}
+    if depth and node["leftChild"] >= 0:
+        left = _top_of_tree(nodes, depth - 1, node["leftChild"], first_id + 1)
+        right = _top_of_tree(nodes, depth - 1, node["rightChild"], first_id + 1 + len(left))
+        if len(left) + len(right) > 2 or left[0]["prediction"] != right[0]["prediction"]:
+            return [node | {"leftChild": left[0]["id"], "rightChild": right[0]["id"]}, *left, *right]
+    return [node | _LEAF]
+
+
+def _top_of_forest(spark: SparkSession, forest: "TreeModel", settings: TreeSettings) -> "TreeModel":
+    """A forest down to the depth of ``settings``. Spark ML gives out and takes in nodes only as saved models."""
+    with scratch_folder(spark) as folder:
+        whole, top = f"{folder}/whole", f"{folder}/top"
+        forest.ensemble.write().session(spark).save(whole)
+        nodes, trees = spark.read.parquet(f"{whole}/data").toArrow(), defaultdict(dict)
+        for row in nodes.to_pylist():
+            trees[row["treeID"]][row["nodeData"]["id"]] = row["nodeData"]
+        tops = {tree_no: _top_of_tree(tree, settings.max_depth) for tree_no, tree in trees.items()}
+        kept = [{"treeID": tree_no, "nodeData": node} for tree_no, tree in tops.items() for node in tree]
+        spark.createDataFrame(pa.Table.from_pylist(kept, nodes.schema)).write.parquet(f"{top}/data")
+        spark.read.text(f"{whole}/metadata").write.text(f"{top}/metadata")
+        spark.read.parquet(f"{whole}/treesMetadata").write.parquet(f"{top}/treesMetadata")
+        ensemble = RandomForestClassificationModel.read().session(spark).load(top)
+    return TreeModel(ensemble.copy({ensemble.maxDepth: settings.max_depth}), settings, forest.features)
+
+
 def _saved_version(spark: SparkSession, path: str) -> Version:
     folder = VersionedFolder(spark, path)
     if not folder.exists():

@@ -50,8 +50,13 @@ def with_reasons(assessed: DataFrame) -> DataFrame:
 
 
 def explain(assessed: DataFrame) -> DataFrame:
-    """Add the rules' codes and the ``explanation`` that puts them into words."""
-    return with_reasons(assessed).withColumn("explanation", wording.explanation())
+    """Add the rules' codes and the ``explanation`` that puts them into words.
+
+    Figures are formatted once, ahead of the wording. Formatting them in each tier's text makes the
+    generated code too long for the JVM to compile.
+    """
+    figures = wording.quoted_figures()
+    return with_reasons(assessed).withColumns(figures).withColumn("explanation", wording.explanation()).drop(*figures)
 
 
 def latest_applications(applications: DataFrame) -> DataFrame:

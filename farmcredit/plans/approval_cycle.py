@@ -25,10 +25,11 @@ def run_loan_approval_cycle(spark: SparkSession, data_dir: str, output_dir: str
     if cross_validate_approval_models(spark, data_dir, output_dir).where("test_rows > 0").isEmpty():
         raise NoTrainingCasesError
     winner = StoredForest.load(spark, f"{output_dir}/{APPROVAL_MODEL_FOLDER}", APPROVAL_MODEL)
-    explained = explain(inputs.assessed_applications(spark, data_dir, winner, categories=True)).select(
+    assessed = inputs.assessed_applications(spark, data_dir, winner, derived=[violations().alias("violations")])
+    explained = explain(assessed).select(
         "application_id",
         *winner.headline(),
-        violations().alias("violations"),
+        "violations",
         "p_approved",
         *DECISION_COLUMNS,
         "reasons",

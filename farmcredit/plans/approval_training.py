@@ -15,7 +15,7 @@ from farmcredit.plans import inputs
 from farmcredit.plans.approval_monitoring import compare_approval_models
 from farmcredit.sources.local import small_table
 from farmcredit.sources.tables import Table
-from farmcredit.sources.workspace import materialize, output_folder
+from farmcredit.sources.workspace import materialize, output_folder, scratch_folder, store
 
 APPROVAL_MODEL_FOLDER = "approval_model"
 APPROVAL_FOREST = TreeSettings(RANDOM_FOREST, max_depth=8, num_trees=20, min_leaf_rows=5)
@@ -65,13 +65,15 @@ def cross_validate_approval_models(spark: SparkSession, data_dir: str, output_di
     ``approval_model``. Every candidate is logged in the table ``runs``.
     """
     output_dir, experiment = output_folder(spark, output_dir), "approval_tuning"
-    fold = F.expr(f"pmod(coalesce(applicant_id, decision_id), {FOLDS})")
-    cases = materialize(inputs.decided_cases(spark, data_dir).withColumn("fold", fold))
-    results = cross_validate(cases, APPLICATION_FEATURES, "approved", APPROVAL_CANDIDATES, FOLDS)
+    fold = F.expr(f"pmod(coalesce(applicant_id, decision_id), {FOLDS}) AS fold")
+    with scratch_folder(spark) as folder:
+        cases = store(inputs.decided_cases(spark, data_dir).select(*APPLICATION_FEATURES, "approved", fold), folder)
+        results = cross_validate(cases, APPLICATION_FEATURES, "approved", APPROVAL_CANDIDATES, FOLDS)
+        training = TrainingSet.of(cases, APPLICATION_FEATURES, "approved")
     means = {settings: mean_metrics(results, settings) for settings in APPROVAL_CANDIDATES}
     best = max(means, key=lambda settings: means[settings].get("weighted_f1", -1))
 
-    training, model_paths = TrainingSet.of(cases, APPLICATION_FEATURES, "approved"), {}
+    model_paths = {}
     if training.size:
         model_paths[best] = f"{output_dir}/{APPROVAL_MODEL_FOLDER}"
         best.fit(training).save(spark, model_paths[best])

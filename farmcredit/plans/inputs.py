@@ -1,6 +1,8 @@
 """The cleaned inputs that jobs start from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from farmcredit.domain import CATEGORY_FIELDS, REPORTED_MEASURES
 from farmcredit.functions.form import encoded_features, passes_checks
@@ -40,13 +42,14 @@ def valid_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assessed_applications(
-    spark: SparkSession, data_dir: str, forest: StoredForest, categories: bool = False
+    spark: SparkSession, data_dir: str, forest: StoredForest, categories: bool = False, derived: Sequence[Column] = ()
 ) -> DataFrame:
     """Every loan application once, with its decision, and with the form's two ``categories`` if asked.
 
-    Scoring comes before repeats are dropped, so that only the columns a job goes on to use are shuffled.
+    Scoring and the columns ``derived`` from the form come before repeats are dropped, so that only the columns
+    a job goes on to use are shuffled.
     """
-    scored = score_forms(received_applications(spark, data_dir), forest)
+    scored = score_forms(received_applications(spark, data_dir), forest).select("*", *derived)
     return decide(drop_copies(scored if categories else scored.drop(*CATEGORY_FIELDS), "application_id"))
 
 

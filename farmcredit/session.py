@@ -33,8 +33,10 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Apply ``work``, which submits Spark jobs, to all items at once; results keep the items' order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+def map_concurrently(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[Result]:
+    """Apply ``work``, which submits Spark jobs, to all items, several ``at_once``; results keep the items' order."""
+    with ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_JOBS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from farmcredit.domain import FARM_SCORE, MEASURES, REPORTED_MEASURES
+from farmcredit.functions.form import violations
+from farmcredit.operators import assessment
 from farmcredit.operators.actions import FarmAction, rank_actions
 from farmcredit.operators.joins import hot_keys, salted_join
 from farmcredit.operators.keyed import top_per_key
@@ -26,6 +28,9 @@ from farmcredit.streaming.applications import answer_requests
 from tests.builders import action, frame
 from tests.expected import assert_same_rows, defined_table
 
+# The JVM only interprets methods with more bytes of code than this.
+LONGEST_COMPILED_METHOD = 8000
+
 
 @pytest.fixture
 def plan_of(capsys, settings):
@@ -38,6 +43,17 @@ def plan_of(capsys, settings):
     return explain
 
 
+@pytest.fixture
+def longest_method_of(capsys, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def measure(frame):
+        frame.explain("codegen")
+        return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+
+    return measure
+
+
 @pytest.fixture(scope="module")
 def gold_dir(spark, awkward_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("gold"))
@@ -134,3 +150,11 @@ def test_one_outlier_and_a_crowd_leave_percentile_pages_small_and_tasks_even(spa
     ticks, percentiles = (column.to_numpy() for column in placed.select("raw_ticks", "percentile").toArrow().columns)
     below, up_to = (np.searchsorted(np.sort(ticks), ticks, side) for side in ("left", "right"))
     assert len(ticks) == size and (percentiles == (below + up_to) / 2 / size).all()
+
+
+def test_explanations_run_as_compiled_code(spark, awkward_dir, longest_method_of):
+    forest = inputs.stored_forest(spark, awkward_dir, "approval", None)
+    explained = assessment.explain(inputs.assessed_applications(spark, awkward_dir, forest, categories=True))
+    outcome = ("p_approved", *assessment.DECISION_COLUMNS, "reasons", "explanation")
+    published = explained.select("application_id", *forest.headline(), violations(), *outcome)
+    assert longest_method_of(published) <= LONGEST_COMPILED_METHOD

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+import threading
 from collections import Counter
 
 import pytest
@@ -9,8 +10,18 @@ import pytest
 from farmcredit.domain import APPLICATION_FEATURES, MEASURES, RISK_FEATURES
 from farmcredit.models.forest import StoredForest
 from farmcredit.models.runs import RunTable
-from farmcredit.models.selection import load_best_model
-from farmcredit.models.trees import FAMILIES, TrainingSet, TreeModel, TreeSettings
+from farmcredit.models.selection import cross_validate, load_best_model
+from farmcredit.models.trees import (
+    BOOSTED_TREES,
+    FAMILIES,
+    RANDOM_FOREST,
+    TrainingSet,
+    TreeModel,
+    TreeSettings,
+    as_node_table,
+    fit_together,
+    sharing_a_fit,
+)
 from farmcredit.plans import inputs
 from farmcredit.plans.approval_training import (
     compare_retrained_approval_model,
@@ -56,6 +67,26 @@ def held_out(loans):
     return [row for row in loans if row["is_holdout"]]
 
 
+@pytest.fixture
+def noisy_cases(spark):
+    features = [f"pmod(hash(id, '{name}'), 100) AS {name}" for name in "abcde"]
+    cases = spark.range(12_000).selectExpr(*features, "id % 2 AS fold", "1 + id % 3 AS times", "hash(id) % 60 AS noise")
+    return cases.selectExpr("*", "int(a + b - c + noise > 60) AS outcome")
+
+
+@pytest.fixture
+def fits(monkeypatch):
+    """The settings and the thread of every fit."""
+    seen, fit = [], TreeSettings.fit
+
+    def record(settings, training):
+        seen.append((settings, threading.get_ident()))
+        return fit(settings, training)
+
+    monkeypatch.setattr(TreeSettings, "fit", record)
+    return seen
+
+
 def test_approval_model_is_accurate_on_held_out_decisions_and_can_go_into_service(spark, medium_dir, tmp_path):
     cases = {row["decision_id"]: row["approved"] for row in defined_rows("scored_decisions", medium_dir)}
     rows = train_approval_model(spark, medium_dir, str(tmp_path)).collect()
@@ -99,6 +130,35 @@ def test_cross_validation_of_a_single_fold_and_label_has_no_metrics(spark, tmp_p
     assert {row[2:7] for row in rows} == {(0, 0, 1, None, None), (1, 1, 0, None, None), (2, 1, 0, None, None)}
 
 
+def test_forests_fitted_together_equal_those_fitted_alone(spark, tmp_path, noisy_cases):
+    def described(model):
+        model.save(spark, str(tmp_path))
+        reloaded, nodes = TreeModel.load(spark, str(tmp_path)), as_node_table(spark, str(tmp_path), "model").collect()
+        return sorted(nodes), reloaded.settings, reloaded.ensemble.getMaxDepth(), model.importances()
+
+    training = TrainingSet.of(noisy_cases, list("abcde"), "outcome", weight="times")
+    group = [TreeSettings(RANDOM_FOREST, depth, num_trees=20, min_leaf_rows=5) for depth in (3, 8, 5)]
+    for settings, model in zip(group, fit_together(group, training), strict=True):
+        assert described(model) == described(settings.fit(training))
+
+
+def test_only_forests_that_grow_alike_share_a_fit():
+    shallow, deep, too_wide = (TreeSettings(RANDOM_FOREST, depth, num_trees=20) for depth in (2, 8, 20))
+    others = [TreeSettings(RANDOM_FOREST, 4, 20, seed=1), *(TreeSettings(BOOSTED_TREES, depth, 20) for depth in (2, 8))]
+    groups = sharing_a_fit([shallow, too_wide, *others, deep], APPLICATION_FEATURES)
+    assert groups == [[shallow, deep], [too_wide], *([settings] for settings in others)]
+
+
+def test_cross_validation_grows_one_forest_a_fold_and_large_ones_in_turn(noisy_cases, fits, monkeypatch):
+    monkeypatch.setattr("farmcredit.models.selection._CACHED_CASES_PER_CORE", 1)
+    candidates = [TreeSettings(RANDOM_FOREST, depth, num_trees=3) for depth in (1, 5)]
+    results = cross_validate(noisy_cases, list("abcde"), "outcome", candidates, 2)
+    assert [(row.settings.max_depth, row.fold) for row in results] == [(1, 0), (1, 1), (5, 0), (5, 1)]
+    assert all(shallow.accuracy < deep.accuracy for shallow, deep in zip(results, results[2:]))
+    fitted, threads = zip(*fits)
+    assert fitted == (candidates[1],) * 2 and len(set(threads)) == 1
+
+
 def test_default_forest_rates_every_farmer(spark, medium_dir, loans, held_out):
     farmers = by_key(train_default_forest(spark, medium_dir).collect(), "farmer_id")
     assert set(farmers) == {row["farmer_id"] for row in defined_rows("build_farm_gold", medium_dir)}
