@@ -58,18 +58,24 @@ def run_trials(outcomes: DataFrame, candidates: Sequence[TreeSettings], output_d
     """
     spark, experiment = outcomes.sparkSession, "default_selection"
     training = loan_training_set(outcomes.where(~is_held_out("farmer_id")))
+    run_ids = {settings: trial_id(experiment, settings, training) for settings in candidates}
+    paths = {settings: f"{output_dir}/default_trials/{run_id}" for settings, run_id in run_ids.items()}
+
+    def run(group: list[TreeSettings]) -> list[Trial]:
+        saved = [settings for settings in group if VersionedFolder(spark, paths[settings]).exists()]
+        models = {settings: TreeModel.load(spark, paths[settings]) for settings in saved}
+        if missing := [settings for settings in group if settings not in saved]:
+            for model in fit_together(missing, training):
+                model.save(spark, paths[model.settings])
+                models[model.settings] = model
+        return [
+            Trial(run_ids[settings], settings, held_out_metrics(models[settings], outcomes, training), paths[settings])
+            for settings in group
+        ]
 
-    def run(settings: TreeSettings) -> Trial:
-        run_id = trial_id(experiment, settings, training)
-        model_path = f"{output_dir}/default_trials/{run_id}"
-        if VersionedFolder(spark, model_path).exists():
-            model = TreeModel.load(spark, model_path)
-        else:
-            model = settings.fit(training)
-            model.save(spark, model_path)
-        return Trial(run_id, settings, held_out_metrics(model, outcomes, training), model_path)
-
-    best, *others = sorted(map_concurrently(spark, run, candidates), key=_preference)
+    groups, at_once = sharing_a_fit(candidates, training.features), _fits_at_once(spark, training.size)
+    trials = {trial.settings: trial for rated in map_concurrently(spark, run, groups, at_once) for trial in rated}
+    best, *others = sorted((trials[settings] for settings in candidates), key=_preference)
     RunTable(spark, output_dir).log(experiment, [best, *others])
     mark = VersionedFolder(spark, f"{output_dir}/{BEST_MODEL_MARK}").draft()
     mark.commit({"run_id": best.run_id, "model_path": best.model_path})

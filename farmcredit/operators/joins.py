@@ -37,9 +37,9 @@ def salted_join(
     """
     ways = spread(lookup)
     is_hot = F.col(key).isin(list(hot))
-    salted = facts.withColumn(
-        "_salt", F.when(is_hot | F.isnull(key), F.expr(f"pmod(xxhash64({row_id}), {ways})")).otherwise(0)
-    )
+    # If the salt could be null, the optimizer would filter on it first, and compute the key over again for that.
+    salt = F.expr(f"coalesce(pmod(xxhash64({row_id}), {ways}), 0)")
+    salted = facts.withColumn("_salt", F.when(is_hot | F.isnull(key), salt).otherwise(0))
     last_salt = F.when(is_hot, ways - 1).otherwise(0)
     copies = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_salt))).withColumnRenamed(key, "_key")
     matches = F.expr(f"{key} = _key AND _salt = _copy")

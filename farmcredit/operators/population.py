@@ -135,7 +135,8 @@ class Population:
     def look_up_percentile(self, scored: DataFrame, index: DataFrame, row_id: str) -> DataFrame:
         """Add the exact ``percentile`` to any scored rows or stream. An empty population gives no rows.
 
-        A page that holds more than one task's share of the farms is spread over all tasks.
+        A page that holds more than one task's share of the farms is spread over all tasks. A row's page
+        is never null, or the optimizer would copy the whole scoring formula into a filter ahead of the join.
         """
         top = self._index_levels[0]
         is_hot = F.expr(f"sum(farms) * {spread(index)} > {self.size} AS is_hot")
@@ -145,7 +146,7 @@ class Population:
         located = count_reached(scored, edges or [TICKS + 1], {"next_page": "raw_ticks"})
         for level in self._index_levels:
             located = salted_join(
-                located.selectExpr(*scored.columns, "bigint(next_page) AS page"),
+                located.selectExpr(*scored.columns, "coalesce(bigint(next_page), -1) AS page"),
                 index.where(f"level = {level} AND {self.size} > 0"),
                 "page",
                 hot=[page.page for page in notable if page.level == level and page.is_hot],

@@ -158,3 +158,12 @@ def test_explanations_run_as_compiled_code(spark, awkward_dir, longest_method_of
     outcome = ("p_approved", *assessment.DECISION_COLUMNS, "reasons", "explanation")
     published = explained.select("application_id", *forest.headline(), violations(), *outcome)
     assert longest_method_of(published) <= LONGEST_COMPILED_METHOD
+
+
+def test_percentiles_are_looked_up_by_compiled_code(spark, awkward_dir, longest_method_of):
+    farms = store(inputs.current_farms(spark, awkward_dir))
+    scored = score_farms(farms)
+    population = scored.population
+    index = store(population.percentile_index(rank_raw_scores(scored.farms)))
+    placed = population.look_up_percentile(population.score(population.fill(farms)), index, "report_id")
+    assert longest_method_of(placed) <= LONGEST_COMPILED_METHOD

@@ -10,7 +10,7 @@ import pytest
 from farmcredit.domain import APPLICATION_FEATURES, MEASURES, RISK_FEATURES
 from farmcredit.models.forest import StoredForest
 from farmcredit.models.runs import RunTable
-from farmcredit.models.selection import cross_validate, load_best_model
+from farmcredit.models.selection import cross_validate, load_best_model, run_trials
 from farmcredit.models.trees import (
     BOOSTED_TREES,
     FAMILIES,
@@ -220,6 +220,17 @@ def test_selection_marks_its_best_trial_and_a_restart_repeats_none(
     assert len(logged_metrics(spark, tmp_path)) == 6
 
 
+def test_selection_grows_one_forest_for_all_depths_that_are_not_saved(tmp_path, noisy_cases, fits):
+    features = [f"{source} AS {name}" for source, name in zip("abcdee", RISK_FEATURES)]
+    outcomes = noisy_cases.selectExpr(*features, "d AS farmer_id", "times AS loans", "times * outcome AS defaults")
+    candidates = [TreeSettings(RANDOM_FOREST, depth, num_trees=3) for depth in (1, 3, 5)]
+    run_trials(outcomes, candidates[2:], str(tmp_path))
+    trials = run_trials(outcomes, candidates, str(tmp_path))
+    assert [settings.max_depth for settings, _ in fits] == [5, 3]
+    assert [trial.settings.max_depth for trial in trials] == [5, 3, 1]
+    assert all(TreeModel.load(outcomes.sparkSession, trial.model_path).settings == trial.settings for trial in trials)
+
+
 def test_learned_importances_are_ranked_shares(spark, medium_dir, loans):
     rows = learned_default_importances(spark, medium_dir).collect()
     for family in FAMILIES:
