Shuffle the as-of join once in score_at_loan_issue

Symptom: score_at_loan_issue wrote and read 147 MB of shuffle for 30 MB of input.
Evidence: The as-of join moved 1.3 million reports and loan days twice, 41 MB by farmer and day and then 45 MB by farmer, though grouping by day removed only 4% of the rows.
Fix: latest_known reduces only busy farmers to a row per day, finding them with a fixed-size sketch of the key column, and sends all others straight to its window; backtest_default_model uses the same join.
Effect: at 1 GB of input CPU 569 -> 476 s, shuffle 1.49 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.60 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1510 -> 1304 s, shuffle 9.06 -> 6.17 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 3.62 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 506 -> 534 s, shuffle 1.48 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.60 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 MAX_SPREAD = 1024
 MAX_BROADCAST_BYTES = 32 * 2**20
+# A key with fewer rows than a few years have days gains little from being reduced to a row per day.
+BUSY_KEY_ROWS = 1000
 
 
 def spread(rows: DataFrame) -> int:
@@ -63,23 +65,36 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, *, row_id: str, h
     return salted_join(facts, lookup, key, hot=hot, row_id=row_id, how=how)
 
 
+def _shrink_busy_keys(rows: DataFrame, key: str, day: str, value: str) -> DataFrame:
+    """The rows that have a key and a day. A busy key keeps only its greatest ``value`` of each day.
+
+    The sketch is fine enough to see any key with one row in ``MAX_SPREAD``. Unlike ``hot_keys`` it gives
+    counts, so rare keys stay off the list, and if none is busy the plan has no branch for them.
+    """
+    keyed = rows.where(f"{key} IS NOT NULL")
+    frequent = keyed.selectExpr(f"approx_top_k({key}, {MAX_SPREAD}, {4 * MAX_SPREAD})").first()[0]
+    is_busy = F.col(key).isin([item for item, count in frequent if count > BUSY_KEY_ROWS])
+    dated = keyed.where(f"{day} IS NOT NULL")
+    daily = dated.where(is_busy).groupBy(key, day).agg(F.max(value).alias(value))
+    return dated.where(~is_busy).unionByName(daily)
+
+
 def latest_known(requests: DataFrame, history: DataFrame, key: str, day: str, order: Sequence[str]) -> DataFrame:
     """An as-of join by day: for each distinct request, the history row that was current then.
 
     Both sides have ``key`` and the date ``day``; in ``history`` that is the first day on which
     a row was known. Of the rows known by a requested day, the one last in ``order`` is returned;
-    requests without one are left out. Both sides shrink to a row per key and day before the
-    window, so the calendar bounds the work for any one key.
+    requests without one are left out. Rows are shuffled once, by key. Only busy keys first shrink to a
+    row per side and day, so that the calendar bounds the work for them.
     """
     fields = [*order, *(name for name in history.columns if name not in (key, day, *order))]
-    events = history.select(key, day, F.struct(*fields).alias("known")).unionByName(
-        requests.selectExpr(key, day, "true AS requested"), allowMissingColumns=True
-    )
-    daily = (
-        events.where(f"{key} IS NOT NULL AND {day} IS NOT NULL")
-        .groupBy(key, day)
-        .agg(F.max("known").alias("known"), F.max("requested").alias("requested"))
+    learned = _shrink_busy_keys(history.select(key, day, F.struct(*fields).alias("known")), key, day, "known")
+    asked = _shrink_busy_keys(requests.selectExpr(key, day, "true AS requested"), key, day, "requested")
+    # A day's requests follow its history, and the last of them stands for all.
+    in_time = Window.partitionBy(key).orderBy(day, F.asc_nulls_first("requested"))
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    current = learned.unionByName(asked, allowMissingColumns=True).withColumns(
+        {"known": F.max("known").over(so_far), "next_day": F.lead(day).over(in_time)}
     )
-    so_far = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    current = daily.withColumn("known", F.max("known").over(so_far))
-    return current.where("requested AND known IS NOT NULL").select(key, day, "known.*")
+    answered = current.where(f"requested AND next_day IS DISTINCT FROM {day} AND known IS NOT NULL")
+    return answered.select(key, day, "known.*")

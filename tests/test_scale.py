@@ -11,7 +11,7 @@ from farmcredit.domain import FARM_SCORE, MEASURES, REPORTED_MEASURES
 from farmcredit.functions.form import violations
 from farmcredit.operators import assessment
 from farmcredit.operators.actions import FarmAction, rank_actions
-from farmcredit.operators.joins import hot_keys, salted_join
+from farmcredit.operators.joins import hot_keys, latest_known, salted_join
 from farmcredit.operators.keyed import top_per_key
 from farmcredit.operators.ordering import with_next_row
 from farmcredit.operators.population import RANGES_PER_PAGE, rank_raw_scores, score_farms
@@ -117,6 +117,23 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, settings):
     assert largest_task_share(with_next_row(rows.fillna(2), "key", ["moment", "id"], "next").dropna()) < 0.15
 
 
+def dated_rows(spark, key):
+    return spark.range(30_000).selectExpr(f"{key} AS key", "DATE '2024-01-01' + int(id % 10) AS day", "id")
+
+
+def test_an_as_of_join_of_evenly_spread_keys_has_one_shuffle_and_no_branch(spark, plan_of):
+    rows = dated_rows(spark, "id DIV 3")
+    plan = plan_of(latest_known(rows, rows, "key", "day", ["id"]))
+    assert (plan.count("Range"), plan.count("Exchange")) == (2, 1)
+
+
+def test_an_as_of_join_reduces_busy_keys_by_day_before_it_gathers_them(spark, plan_of):
+    rows = dated_rows(spark, "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END")
+    found = latest_known(rows, rows, "key", "day", ["id"])
+    assert len(re.findall(r"Exchange hashpartitioning\(key#\w+, day#", plan_of(found))) == 2
+    assert found.selectExpr("count_if(key = 0)", "count(*)").first() == (10, 10_010)
+
+
 def test_a_thousand_actions_rank_as_the_scoring_expression_says_in_a_plan_of_the_same_size(spark, gold_dir, plan_of):
     gold = read_gold(spark, gold_dir)
     listed = [action(no, MEASURES[no % 5], (no * 37 % 1000 - 200) / 8) for no in range(1000)]
